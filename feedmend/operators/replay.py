@@ -1,0 +1,205 @@
+"""Apply deliveries to the stored policy table, one after another.
+
+Files cannot be merged into one: a number that an earlier file fills in decides what a later one matches. But only the
+matching itself has to wait its turn. A batch of files is parsed and staged at once; then the policy table is split so
+that each file reads and rewrites only the policies of its feed that the batch can reach; and each file's results are
+written while the next file is being matched.
+"""
+
+import logging
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedmend.concurrency import run_together, submit
+from feedmend.feeds import Evidence, Feed, Feeds
+from feedmend.functions.numbers import is_placeholder
+from feedmend.operators.changes import list_exceptions
+from feedmend.operators.fixpoint import Settlement, settle
+from feedmend.operators.incomplete import look_up_incomplete, proposal_report
+from feedmend.operators.matching import bare_number, prepare_rows
+from feedmend.operators.policies import match_key, with_feed
+from feedmend.operators.skew import lookup
+from feedmend.operators.staging import canonical_rows, faulty_lines
+from feedmend.sources.archive import parse_files
+from feedmend.sources.layout import POSITION
+from feedmend.sources.tables import Tables, columns_of
+from feedmend.storage.scratch import Scratch
+from feedmend.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+# How many files callers should hand over at once.
+FILES_PER_BATCH = 32
+
+# Parts of the policy table besides one per feed: policies that only make a number ambiguous, and all the rest.
+_BYSTANDERS, _UNREACHED = "bystanders", "unreached"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    feed: Feed
+    path: str
+
+
+class FeedError(RuntimeError):
+    """A file of ``feed`` could not be processed. The files committed before it stay committed."""
+
+    def __init__(self, feed: Feed, step: str):
+        super().__init__(f"{feed.name} failed while {step}")
+        self.feed = feed
+
+
+@dataclass(frozen=True)
+class _Intake:
+    """Some files of one feed: all their lines as parsed, their canonical rows, and the rows prepared for matching."""
+
+    parsed: DataFrame
+    canonical: DataFrame
+    rows: DataFrame
+
+    def of_file(self, path: str) -> "_Intake":
+        in_file = F.col("file_path") == path
+        return _Intake(self.parsed.where(in_file), self.canonical.where(in_file), self.rows.where(in_file))
+
+
+class PolicyBook:
+    """The policy table in a warehouse, with each feed's cursor. It starts from the input table ``policies``."""
+
+    def __init__(self, tables: Tables, warehouse: Warehouse, today: date):
+        self._spark = tables.spark
+        self._tables = tables
+        self._warehouse = warehouse
+        self._today = today
+
+    @property
+    def cursors(self) -> dict[str, str]:
+        """The last file applied, by feed."""
+        return self._warehouse.state.get("cursors", {})
+
+    def policies(self) -> DataFrame:
+        return (self._warehouse if "policies" in self._warehouse else self._tables).read("policies")
+
+    def ledger(self) -> DataFrame:
+        """What each applied file did."""
+        if "ledger" in self._warehouse:
+            return self._warehouse.read("ledger")
+        return self._spark.createDataFrame([], _LEDGER_SCHEMA)
+
+    def apply(self, deliveries: Sequence[Delivery]) -> None:
+        """Reconcile the files in the given order, committing each with its cursor, ledger row and reports."""
+        feeds = tuple(dict.fromkeys(delivery.feed for delivery in deliveries))
+        with Scratch(self._spark) as scratch, ThreadPoolExecutor(max_workers=1) as committer:
+            reads = (partial(self._take_in, feed, deliveries, scratch) for feed in feeds)
+            intakes = dict(zip(feeds, run_together(self._spark, reads), strict=True))
+            parts = self._split_policies(feeds, [intake.canonical for intake in intakes.values()])
+
+            commit = None
+            for delivery in deliveries:
+                feed = delivery.feed
+                intake = intakes[feed].of_file(delivery.path)
+                before = parts[feed.name].withColumn("feed", F.lit(feed.name))
+                others = reduce(DataFrame.unionByName, (part for label, part in parts.items() if label != feed.name))
+                try:
+                    with _blaming(feed, f"reconciling {delivery.path}"):
+                        settlement = settle(intake.rows, before, self._today, scratch, (feed,), others)
+                finally:
+                    if commit:
+                        commit.result()
+                parts[feed.name] = settlement.policies.selectExpr(*columns_of("policies"))
+                commit = submit(committer, self._spark, partial(self._commit, delivery, intake, before, settlement))
+            commit.result()
+
+    def _take_in(self, feed: Feed, deliveries: Sequence[Delivery], scratch: Scratch) -> _Intake:
+        paths = [delivery.path for delivery in deliveries if delivery.feed is feed]
+        code_maps = self._tables.read("code_maps")
+        with _blaming(feed, "reading its files"):
+            parsed = scratch.keep(parse_files(self._tables, feed, paths))
+            canonical = scratch.keep(canonical_rows(feed, feed.records(parsed), code_maps))
+            rows = prepare_rows(canonical, code_maps, (feed,), file=["file_path"])
+            return _Intake(parsed, canonical, scratch.keep(rows, partition_by=["file_path"]))
+
+    def _split_policies(self, feeds: Feeds, rows: Sequence[DataFrame]) -> dict[str, DataFrame]:
+        """Store the table in parts, changing no value, and return the parts that the rows can reach.
+
+        A policy is reachable through its number or, if that is a placeholder, through its key. One that is not can
+        neither match nor make a listed number ambiguous, and since nothing will change it, that stays so.
+        """
+        spellings = F.explode(F.array("policy_number", bare_number(feeds), "identity_key")).alias("handle")
+        listed = reduce(DataFrame.unionByName, rows).select(spellings)
+        # A collision of hashes only makes one more policy count as reachable.
+        handles = listed.select(F.xxhash64(F.lower("handle")).alias("handle"), F.lit(True).alias("reached")).distinct()
+
+        handle = F.when(is_placeholder(), match_key(feeds)).otherwise(F.col("policy_number"))
+        policies = with_feed(self.policies(), self._tables.read("carriers"), feeds)
+        keyed = policies.withColumn("handle", F.when(handle.isNotNull(), F.xxhash64(F.lower(handle))))
+        marked = lookup(keyed, handles, ["handle"], scatter_by="policy_id")
+        part = F.when(F.col("reached"), F.coalesce("feed", F.lit(_BYSTANDERS))).otherwise(_UNREACHED)
+        with self._warehouse.transaction() as transaction:
+            transaction.replace("policies", marked, split_by=part, columns=columns_of("policies"))
+        labels = [_BYSTANDERS, *(feed.name for feed in feeds)]
+        return {label: self._warehouse.read("policies", [label]) for label in labels}
+
+    def _commit(self, delivery: Delivery, intake: _Intake, before: DataFrame, settlement: Settlement) -> None:
+        feed, path = delivery.feed, delivery.path
+        with _blaming(feed, f"committing {path}"), self._warehouse.transaction() as transaction:
+            transaction.state["cursors"] = {**self.cursors, feed.name: path}
+            transaction.put("ledger", path, _ledger_row(delivery, intake.rows, settlement))
+            transaction.put("staged_rows", feed.name, intake.rows.selectExpr(*columns_of("staged_rows")))
+            if settlement.altered:
+                transaction.put("policies", feed.name, settlement.policies.selectExpr(*columns_of("policies")))
+
+            unmapped = intake.rows.where("late_status IS NULL").select(*POSITION, "feed", "policy_number", "raw_status")
+            transaction.put("quarantined_statuses", path, unmapped, skip_empty=True)
+            transaction.put("quarantined_lines", path, faulty_lines(feed, intake.parsed), skip_empty=True)
+
+            records = feed.records(intake.parsed)
+            if settlement.exceptions:
+                report = _exception_report(feed, settlement, intake.rows, records)
+                transaction.put(f"{feed.name.lower()}_exceptions", path, report, format="csv")
+            if feed.proposes_unstaged:
+                outcomes = look_up_incomplete(feed, intake.canonical, before, self._tables.read("code_maps"))
+                report = proposal_report(outcomes, records)
+                transaction.put(f"{feed.name.lower()}_proposals", path, report, format="csv", skip_empty=True)
+        log.info("%s: %d policies altered, %d exceptions", path, settlement.altered, settlement.exceptions)
+
+
+_LEDGER_SCHEMA = (
+    "file_path string, feed string, staged bigint, altered bigint, numbered bigint, exceptions bigint, passes int, "
+    "limit_reached boolean"
+)
+
+
+def _ledger_row(delivery: Delivery, rows: DataFrame, settlement: Settlement) -> DataFrame:
+    return rows.agg(
+        F.lit(delivery.path).alias("file_path"),
+        F.lit(delivery.feed.name).alias("feed"),
+        F.count("*").alias("staged"),
+        F.lit(settlement.altered).cast("bigint").alias("altered"),
+        F.lit(settlement.numbered).cast("bigint").alias("numbered"),
+        F.lit(settlement.exceptions).cast("bigint").alias("exceptions"),
+        F.lit(settlement.passes).alias("passes"),
+        F.lit(settlement.limit_reached).alias("limit_reached"),
+    )
+
+
+def _exception_report(feed: Feed, settlement: Settlement, rows: DataFrame, records: DataFrame) -> DataFrame:
+    exceptions = list_exceptions(settlement.policies, rows, (feed,))
+    changes = exceptions.selectExpr("policy_id", "policy_number AS new_number", "status AS new_status", "line_no")
+    if feed.evidence is Evidence.NONE:
+        return changes.drop("line_no")
+    return lookup(changes, records, ["line_no"], "inner")
+
+
+@contextmanager
+def _blaming(feed: Feed, step: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise FeedError(feed, step) from error

@@ -1,0 +1,49 @@
+"""Streams over changes in the CRM."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedmend.operators.opportunities import cascade_delete, deletes_of, first_inserts, inserts_of, wanted_children
+from feedmend.operators.timeline import merge_heads, timeline_heads, timeline_items
+from feedmend.sources.tables import Tables, columns_of
+from feedmend.storage.scratch import Scratch
+from feedmend.storage.warehouse import Transaction, Warehouse
+from feedmend.streaming.runner import commit_batches, maintain_aggregate
+
+
+def stream_timeline_heads(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep each record's latest activity and its count of open items current as tasks are logged."""
+    items = timeline_items(Tables(spark, data_dir).stream("tasks", files_per_batch))
+    store = Warehouse(spark, warehouse)
+    return maintain_aggregate(items, store, "timeline_heads", ["parent_id"], timeline_heads, merge_heads)
+
+
+def stream_maintain_children(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep the opportunity table in step with inserts and deletes: add children, and cascade deletes.
+
+    Events may come twice or out of order. So the table is derived from each id's first insert and from the set of
+    deleted ids, which are both stored and do not depend on that order. A delete is final, also for rows that are
+    inserted below it later. Children have no id until the CRM assigns one.
+    """
+    tables, store = Tables(spark, data_dir), Warehouse(spark, warehouse)
+
+    def merge(events: DataFrame, transaction: Transaction, scratch: Scratch) -> None:
+        events = scratch.keep(events)
+        transaction.append("opportunity_events", events)
+        if "opportunity_events" in store:
+            events = events.unionByName(store.read("opportunity_events"))
+        transaction.replace("opportunities", apply_events(tables.read("opportunities"), events, scratch))
+
+    commit_batches(tables.stream("opportunity_events", files_per_batch), store, "opportunities", merge)
+    return store.read("opportunities")
+
+
+def apply_events(opportunities: DataFrame, events: DataFrame, scratch: Scratch) -> DataFrame:
+    """The opportunity table after the events."""
+    added = first_inserts(inserts_of(events)).join(opportunities, "opportunity_id", "left_anti")
+    remaining = cascade_delete(opportunities.unionByName(added, allowMissingColumns=True), deletes_of(events), scratch)
+    children = wanted_children(remaining.where("event_id IS NOT NULL"))
+    return remaining.select(*columns_of("opportunities")).unionByName(children, allowMissingColumns=True)
