@@ -1,11 +1,12 @@
 """Probabilistic record linkage on identity keys, by agreement patterns (Fellegi and Sunter, 1969).
 
 Rows that match one policy by number show which key fields carriers and clerks get wrong together. Such a set of fields
-is a *slip*, held as a bit mask over ``KEY_FIELDS``. A key is linked through the likeliest slip under which some policy
-agrees with it in all other fields.
+is a *slip*, held as a bit mask over ``KEY_FIELDS``. The same rows show how far each slip can be trusted: a policy that
+differs only in the surname is nearly always the right one, while one that differs only in the birth date is often a
+spouse's.
 
-All policies that agree in those fields are equally likely, so they are reduced to a count and one representative before
-the join. That takes every candidate into account without ever listing pairs.
+All policies that agree with a key in the same fields are equally likely, so they are reduced to a count and one
+representative before the join. That takes every candidate into account without ever listing pairs.
 """
 
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from feedmend.operators.skew import lookup
 
 KEY = ["feed", "identity_key"]
 NO_SLIP = 0
-# Keys that differ in more fields belong to different people.
+# Keys that differ in more fields belong to different people. This allows for 22 slips.
 MAX_SLIP_FIELDS = 2
 # A slip that leads to the right policy less often than this gives no link.
 MIN_RELIABILITY = 0.2
@@ -30,40 +31,39 @@ MIN_RELIABILITY = 0.2
 
 @dataclass(frozen=True)
 class IdentityLinker:
-    """Each known slip, likeliest first, with how often the right policy is among those that it finds."""
+    """Each known slip, with how often the right policy is among those that it finds."""
 
     reliability: dict[int, float]
 
     @classmethod
     def calibrate(cls, slips: list[int], examples: DataFrame, candidates: DataFrame) -> Self:
-        """Measure the slips on labelled examples, given the ``best_candidates`` of their keys."""
-        tried = lookup(examples, candidates, KEY, "inner").groupBy("slip")
-        counts = tried.agg(F.expr("(count_if(true_slip = slip) + 1) / (count(*) + 2)"))
-        measured = dict(counts.collect())
-        return cls({slip: measured.get(slip, 0.5) for slip in slips})
+        """Measure the slips on labelled examples, given the ``nearest_candidates`` of their keys."""
+        tried = lookup(examples, candidates, KEY, "inner").select("true_slip", F.inline("nearest"))
+        rates = tried.groupBy("slip").agg(F.expr("(count_if(true_slip = slip) + 1) / (count(*) + 2)"))
+        return cls(dict.fromkeys(slips, 0.5) | dict(rates.collect()))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
-        return cls({row.slip: row.reliability for row in table.orderBy("rank").collect()})
+        return cls(dict(table.select("slip", "reliability").collect()))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row per slip."""
-        rows = [
-            f"({rank}, {slip}, '{_field_names(slip)}', {reliability}D)"
-            for rank, (slip, reliability) in enumerate(self.reliability.items())
-        ]
-        return spark.sql(f"VALUES {', '.join(rows)} AS model(rank, slip, fields, reliability)").coalesce(1)
+        rows = [(slip, _slipped_fields(slip), reliability) for slip, reliability in self.reliability.items()]
+        return spark.createDataFrame(rows, "slip int, fields array<string>, reliability double")
 
     def link(self, rows: DataFrame, policies: DataFrame) -> DataFrame:
         """Add ``policy_id`` and ``score`` to the rows whose key is readable."""
-        return self.score(rows, best_candidates(rows, policies, list(self.reliability)))
+        return self.choose(rows, nearest_candidates(rows, policies, list(self.reliability)))
 
-    def score(self, rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    def choose(self, rows: DataFrame, candidates: DataFrame) -> DataFrame:
         """``link`` for candidates that are already known. Policies that fit equally well share the probability."""
-        slips = F.map_from_arrays(F.lit(list(self.reliability)), F.lit(list(self.reliability.values())))
-        rated = candidates.withColumn("reliability", F.try_element_at(slips, "slip"))
-        plausible = rated.where(F.col("reliability") >= MIN_RELIABILITY)
-        links = plausible.selectExpr(*KEY, "policy_id", "reliability / rivals AS score")
+        reliability = F.map_from_arrays(F.lit(list(self.reliability)), F.lit(list(self.reliability.values())))
+        plausible = F.filter("nearest", lambda found: reliability[found.slip] >= MIN_RELIABILITY)
+        scored = F.transform(
+            plausible,
+            lambda found: F.struct((reliability[found.slip] / found.rivals).alias("score"), found.id.alias("policy_id")),
+        )
+        links = candidates.select(*KEY, F.array_max(scored).alias("best")).select(*KEY, "best.policy_id", "best.score")
         return lookup(rows.where(key_fields("identity_key").isNotNull()), links, KEY)
 
 
@@ -79,20 +79,27 @@ def labelled_examples(rows: DataFrame, policies: DataFrame) -> DataFrame:
     return split.select(*KEY, "true_id", F.expr(slip).alias("true_slip"), is_held_out(*KEY).alias("held_out"))
 
 
-def learn_slips(examples: DataFrame) -> list[int]:
-    """The slips that occur, from fewer fields to more and then from common to rare. There are at most 22."""
-    small = examples.where(F.bit_count("true_slip") <= MAX_SLIP_FIELDS)
-    counts = {NO_SLIP: 0} | dict(small.groupBy("true_slip").count().collect())
-    return sorted(counts, key=lambda slip: (slip.bit_count(), -counts[slip], slip))
+def observed_slips(examples: DataFrame) -> list[int]:
+    small = examples.where(F.bit_count("true_slip") <= MAX_SLIP_FIELDS).select("true_slip").distinct()
+    return sorted({NO_SLIP, *(row.true_slip for row in small.collect())})
 
 
-def best_candidates(rows: DataFrame, policies: DataFrame, slips: list[int]) -> DataFrame:
-    """Per distinct key: the first ``slip`` that finds policies, how many (``rivals``), and the lowest ``policy_id``."""
-    blocks = _signatures(policies.select(*KEY, "policy_id"), slips).groupBy("signature")
-    policy_blocks = blocks.agg(F.min("policy_id").alias("policy_id"), F.count("*").alias("rivals"))
-    found = lookup(_signatures(rows.select(*KEY).distinct(), slips), policy_blocks, ["signature"], "inner")
-    best = found.groupBy(*KEY).agg(*(F.min_by(value, "rank").alias(value) for value in ("rank", "policy_id", "rivals")))
-    return best.withColumn("slip", F.get(F.lit(slips), F.col("rank"))).drop("rank")
+def nearest_candidates(rows: DataFrame, policies: DataFrame, slips: list[int]) -> DataFrame:
+    """Per distinct key, the array ``nearest``: the slips of the fewest fields under which it finds any policy.
+
+    Each entry holds the ``slip``, the number of policies found (``rivals``) and the lowest ``id`` among them.
+    """
+    by_signature = _signatures(policies.select(*KEY, "policy_id"), slips).groupBy("signature")
+    blocks = by_signature.agg(F.min("policy_id").alias("id"), F.count("*").alias("rivals"))
+
+    sides = rows.selectExpr(*KEY, "false AS held").union(policies.selectExpr(*KEY, "true"))
+    keys = sides.groupBy(*KEY).agg(F.expr("bool_or(held) AS held"), F.expr("bool_or(NOT held) AS listed"))
+    # Most keys are held exactly as they stand, and need not look any further.
+    probes = _signatures(keys.where("listed"), slips).where(~F.col("held") | (F.col("slip") == NO_SLIP))
+
+    found = lookup(probes, blocks, ["signature"], "inner").groupBy(*KEY)
+    entries = found.agg(F.expr("collect_list(struct(slip, rivals, id)) AS all"), F.expr("min(bit_count(slip)) AS fewest"))
+    return entries.selectExpr(*KEY, "filter(all, entry -> bit_count(entry.slip) = fewest) AS nearest")
 
 
 def accuracy_report(linked_examples: DataFrame) -> DataFrame:
@@ -102,14 +109,14 @@ def accuracy_report(linked_examples: DataFrame) -> DataFrame:
 
 
 def _signatures(keyed: DataFrame, slips: list[int]) -> DataFrame:
-    """One row per readable key and slip, with a hash of the fields that the slip leaves intact."""
-    hashes = []
+    """One row per readable key and ``slip``, with a ``signature``: a hash of the fields that the slip leaves intact."""
+    entries = []
     for slip in slips:
-        intact = ", ".join(f"fields[{i}]" for i in range(len(KEY_FIELDS)) if not slip >> i & 1)
-        hashes.append(F.expr(f"xxhash64({slip}, feed, {intact})"))
+        intact = ", ".join(f"fields[{i}]" for i, field in enumerate(KEY_FIELDS) if field not in _slipped_fields(slip))
+        entries.append(F.expr(f"struct({slip} AS slip, xxhash64({slip}, feed, {intact}) AS signature)"))
     readable = keyed.withColumn("fields", key_fields("identity_key")).where("fields IS NOT NULL")
-    return readable.select(*keyed.columns, F.posexplode(F.array(*hashes)).alias("rank", "signature"))
+    return readable.select(*keyed.columns, F.inline(F.array(*entries)))
 
 
-def _field_names(slip: int) -> str:
-    return ",".join(field for i, field in enumerate(KEY_FIELDS) if slip >> i & 1)
+def _slipped_fields(slip: int) -> list[str]:
+    return [field for i, field in enumerate(KEY_FIELDS) if slip >> i & 1]

@@ -35,11 +35,15 @@ def with_recency(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("recency", F.row_number().over(newest_first).cast("bigint") - 1)
 
 
-def crm_cursors(carriers: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
-    """``(feed, cursor_file, cursor_key)``: the newest file that the CRM has on record as processed."""
-    named = carriers.selectExpr("carrier_name AS feed", "last_file").where(feed_has(feeds))
+def list_cursors(carriers: DataFrame, feeds: Feeds = FEEDS, done: Mapping[str, str] | None = None) -> DataFrame:
+    """``(feed, cursor_file, cursor_key)``: the newest file that the CRM, or ``done`` by feed, names as processed."""
+    files = carriers.selectExpr("carrier_name AS feed", "last_file")
+    if done:
+        entries = F.map_from_arrays(F.lit(list(done)), F.lit(list(done.values())))
+        files = files.union(carriers.sparkSession.range(1, numPartitions=1).select(F.explode(entries)))
     key = sort_key(F.col("last_file"), feeds)
-    return named.groupBy("feed").agg(F.max_by("last_file", key).alias("cursor_file"), F.max(key).alias("cursor_key"))
+    by_feed = files.where(feed_has(feeds)).groupBy("feed")
+    return by_feed.agg(F.max_by("last_file", key).alias("cursor_file"), F.max(key).alias("cursor_key"))
 
 
 def mark_backlog(deliveries: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -51,12 +55,9 @@ def mark_backlog(deliveries: DataFrame, cursors: DataFrame) -> DataFrame:
 def list_backlog(
     feed_files: DataFrame, carriers: DataFrame, feeds: Feeds = FEEDS, done: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The deliveries past the CRM's cursor, and past ``done``, the last file per feed that a job has processed."""
-    backlog = mark_backlog(list_deliveries(feed_files, feeds), crm_cursors(carriers, feeds)).where("in_backlog")
-    if done:
-        done_key = per_feed(feeds, lambda feed: feed.sort_key(F.lit(done.get(feed.name)).cast("string")))
-        backlog = backlog.where(F.coalesce(F.col("sort_key") > done_key, F.lit(True)))
-    return backlog.drop("in_backlog")
+    """The deliveries that are newer than their feed's cursor."""
+    marked = mark_backlog(list_deliveries(feed_files, feeds), list_cursors(carriers, feeds, done))
+    return marked.where("in_backlog").drop("in_backlog")
 
 
 def drop_overtaken(deliveries: DataFrame) -> DataFrame:

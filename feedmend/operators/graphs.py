@@ -65,4 +65,4 @@ def connected_groups(memberships: DataFrame, scratch: Scratch) -> DataFrame:
 def _moved(rows: DataFrame, column: str, tops: DataFrame) -> DataFrame:
     """Replace the ids in one column by their tops, where they have one."""
     found = lookup(rows, tops.selectExpr(f"id AS {column}", "top"), [column])
-    return found.withColumn(column, F.coalesce("top", column)).drop("top")
+    return found.withColumn(column, F.coalesce("top", column)).select(*rows.columns)

@@ -69,6 +69,11 @@ class _Intake:
         return _Intake(self.parsed.where(in_file), self.canonical.where(in_file), self.rows.where(in_file))
 
 
+def stored_cursors(warehouse: Warehouse) -> dict[str, str]:
+    """The last file applied to a warehouse's policy table, by feed."""
+    return warehouse.state.get("cursors", {})
+
+
 class PolicyBook:
     """The policy table in a warehouse, with each feed's cursor. It starts from the input table ``policies``."""
 
@@ -80,8 +85,7 @@ class PolicyBook:
 
     @property
     def cursors(self) -> dict[str, str]:
-        """The last file applied, by feed."""
-        return self._warehouse.state.get("cursors", {})
+        return stored_cursors(self._warehouse)
 
     def policies(self) -> DataFrame:
         return (self._warehouse if "policies" in self._warehouse else self._tables).read("policies")

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.feeds import ALDER, FEEDS, HAZEL, MOORLAND, UPLAND, Feed
-from feedmend.operators.deliveries import (
-    crm_cursors,
-    feed_names,
-    list_deliveries,
-    mark_backlog,
-    with_recency,
-)
+from feedmend.operators.deliveries import feed_names, list_cursors, list_deliveries, mark_backlog, with_recency
+from feedmend.operators.replay import stored_cursors
 from feedmend.operators.staging import faulty_lines
 from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
@@ -21,10 +16,10 @@ from feedmend.storage.scratch import Scratch
 from feedmend.storage.warehouse import Warehouse
 
 
-def feed_backlog_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_backlog_status(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per feed: its cursor, how many deliveries there are, how many still wait, and the next and the newest one."""
     tables = Tables(spark, data_dir)
-    cursors = crm_cursors(tables.read("carriers"))
+    cursors = _cursors(tables, warehouse)
     deliveries = mark_backlog(list_deliveries(tables.read("feed_files")), cursors)
     counts = deliveries.groupBy("feed").agg(
         F.expr("count(*) AS deliveries"),
@@ -36,11 +31,11 @@ def feed_backlog_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.fillna(0)
 
 
-def feed_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_file_catalog(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every delivery with its rank from the newest, whether it still waits, and its number of lines."""
     tables = Tables(spark, data_dir)
     archive = Archive(tables)
-    deliveries = mark_backlog(with_recency(archive.deliveries()), crm_cursors(tables.read("carriers")))
+    deliveries = mark_backlog(with_recency(archive.deliveries()), _cursors(tables, warehouse))
     sized = deliveries.join(archive.line_counts(), "file_path", "left").fillna(0, ["line_count"])
     return sized.select("file_path", "feed", "sort_key", "recency", "in_backlog", "line_count")
 
@@ -116,6 +111,12 @@ def transcode(tables: Tables, warehouse: Warehouse, feed: Feed) -> DataFrame:
     return warehouse.read(table)
 
 
+def _cursors(tables: Tables, warehouse: str | None) -> DataFrame:
+    """The CRM's cursors, moved on by what updates have applied to ``warehouse``."""
+    done = stored_cursors(Warehouse(tables.spark, warehouse)) if warehouse else None
+    return list_cursors(tables.read("carriers"), done=done)
+
+
 def _parse_and_quarantine(tables: Tables, warehouse: Warehouse, feed: Feed) -> DataFrame:
     parsed = Scratch(tables.spark).keep(Archive(tables).parsed(feed))
     with warehouse.transaction() as transaction:

@@ -27,15 +27,15 @@ def learned_identity_linker(spark: SparkSession, data_dir: str, warehouse: str |
     examples = scratch.keep(linker.labelled_examples(rows, policies))
     training = examples.where("NOT held_out")
 
-    slips = linker.learn_slips(training)
-    candidates = scratch.keep(linker.best_candidates(rows, policies, slips))
+    slips = linker.observed_slips(training)
+    candidates = scratch.keep(linker.nearest_candidates(rows, policies, slips))
     model = linker.IdentityLinker.calibrate(slips, training, candidates)
 
-    accuracy = linker.accuracy_report(model.score(examples.where("held_out"), candidates))
+    accuracy = linker.accuracy_report(model.choose(examples.where("held_out"), candidates))
     with Warehouse(spark, warehouse).transaction() as transaction:
         transaction.replace("identity_linker", model.to_table(spark))
         transaction.replace("identity_linker_accuracy", accuracy)
-    return model.score(rows, candidates).select("feed", "line_no", "policy_id", "score")
+    return model.choose(rows, candidates).select("feed", "line_no", "policy_id", "score")
 
 
 def application_fallout_model(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -72,5 +72,5 @@ def frequent_policy_numbers(spark: SparkSession, data_dir: str, min_share: float
     candidates = sketch.select(F.explode("policy_number_freqItems").alias("policy_number"))
     shortlisted = numbers.join(F.broadcast(candidates), "policy_number", "left_semi")
     counts = shortlisted.groupBy("policy_number").agg(F.count("*").alias("holders"))
-    frequent = counts.where(F.col("holders") >= max(2, int(min_share * numbers.count())))
+    frequent = counts.where(F.col("holders") >= max(2, min_share * numbers.count()))
     return frequent.withColumn("is_placeholder", is_placeholder())

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POSITION = ("file_path", "line_no")
@@ -18,6 +18,15 @@ class Layout(ABC):
 
     fields: Sequence[str]
 
+    def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Raw files as ``(uri, block, position, line)``. Within a file, lines are in the order of block and position."""
+        return spark.read.text(list(paths)).selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS position",
+            "value AS line",
+        )
+
     @abstractmethod
     def parse(self, lines: DataFrame) -> DataFrame:
         """One row per line, from which ``records`` and ``faults`` select. Store it to get both from one parse."""

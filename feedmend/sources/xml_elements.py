@@ -1,11 +1,13 @@
 """XML files stored with one child element of the root on each line."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from feedmend.functions.text import strip
 from feedmend.sources.layout import MALFORMED, POSITION, Layout, evaluate_once, fault
 
 CORRUPT = "_corrupt_record"
@@ -35,6 +37,22 @@ class XmlElements(Layout):
         paths = [path for kind in kinds for path in self.kinds[kind].values()]
         return _nested(paths).add(CORRUPT, StringType())
 
+    def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Whole documents, laid out in any way, as one line per wanted element: kind by kind, in document order."""
+
+        def elements(block: int, kind: str) -> DataFrame:
+            rows = spark.read.schema(self.schema(kind)).options(**READ_OPTIONS).xml(list(paths), rowTag=kind)
+            xml = strip(F.to_xml(F.struct(*rows.drop(CORRUPT).columns), {"rowTag": kind, "indent": ""}))
+            line = F.coalesce(F.translate(CORRUPT, "\r\n", "  "), F.replace(xml, F.lit("\n"), F.lit("&#10;")))
+            return rows.select(
+                F.col("_metadata.file_path").alias("uri"),
+                F.lit(block).alias("block"),
+                F.monotonically_increasing_id().alias("position"),
+                line.alias("line"),
+            )
+
+        return reduce(DataFrame.unionByName, (elements(block, kind) for block, kind in enumerate(self.kinds)))
+
     def parse(self, lines: DataFrame) -> DataFrame:
         paths = {field: path for fields in self.kinds.values() for field, path in fields.items()}
         # The name is read apart from the rest, so that a filter on it spares the other kinds the parser.

@@ -33,6 +33,10 @@ class Folder:
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The folder's path without scheme and host."""
+        return self._system.makeQualified(self._location).toUri().getPath()
+
     def names(self) -> list[str]:
         """The names of the folder's direct children."""
         if not self._system.exists(self._location):
@@ -44,12 +48,12 @@ class Folder:
 
     def walk(self) -> Iterator[tuple[str, datetime]]:
         """The relative path and UTC modification time of every file below the folder, empty ones included."""
-        start = len(self._system.makeQualified(self._location).toString()) + 1
+        start = len(self.absolute_path()) + 1
         listing = self._system.listFiles(self._location, True)
         while listing.hasNext():
             status = listing.next()
             modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-            yield status.getPath().toString()[start:], modified.replace(tzinfo=None)
+            yield status.getPath().toUri().getPath()[start:], modified.replace(tzinfo=None)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))

@@ -52,8 +52,8 @@ class Warehouse:
         self._tables: dict[str, dict[str, Any]] = listing["tables"]
         self.state: dict[str, Any] = listing["state"]
 
-    def __contains__(self, table: str) -> bool:
-        return table in self._tables
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
 
     def parts(self, table: str) -> dict[str, str]:
         """The folder of each part of a table, by label, oldest first."""

@@ -41,6 +41,19 @@ def is_real(number) -> bool:
     return number is not None and not is_placeholder(number)
 
 
+def match_key(policy) -> str | None:
+    return policy["identity_key_alt" if policy["feed"] == "Moorland" else "identity_key"]
+
+
+def key_fields(feed, key) -> list[str] | None:
+    pieces = (key or "").split("_")
+    if feed == "Moorland":
+        return [*pieces, ""][:6] if len(pieces) in (5, 6) else None
+    if feed in FEED_NAMES and len(pieces) == 10:
+        return [pieces[0], "_".join(pieces[1:4]), *pieces[4:6], "_".join(pieces[6:9]), pieces[9]]
+    return None
+
+
 def sort_key(feed, path) -> str:
     tokens = path.split("_")
     if feed == "Hazel" and len(tokens) > 2 and re.fullmatch("[0-9]{8}", tokens[2]):

@@ -80,6 +80,11 @@ def policy(policy_id: int, feed: str, number: str | None, key: str | None, statu
     } | more
 
 
+def crm(policies: list[dict]) -> dict[str, list[dict]]:
+    """The policies with the carriers and code lists that go with them."""
+    return {"policies": policies, "carriers": carriers(), "code_maps": CODE_MAPS}
+
+
 def staged(feed: str, rows: list[tuple]) -> list[dict]:
     """Staged rows, in file order, from ``(number, key, raw status[, issued date[, termination date]])``."""
     names = ("policy_number", "identity_key", "raw_status", "issued_date", "term_date")
