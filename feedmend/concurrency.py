@@ -1,7 +1,8 @@
 """Submit independent Spark actions side by side, so that the cluster is not idle while one is planned or committed."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -9,13 +10,20 @@ from pyspark.sql import SparkSession
 MAX_ACTIONS = 8
 
 
-def submit[T](pool: Executor, spark: SparkSession, action: Callable[[], T]) -> Future[T]:
-    """Start ``action`` in ``pool`` under the caller's job group, tags and scheduler pool."""
-    return pool.submit(inheritable_thread_target(spark)(action))
+@contextmanager
+def action_pool(spark: SparkSession, size: int = MAX_ACTIONS) -> Iterator[Callable[[Callable], Future]]:
+    """Yield a function that starts actions, in the order given and under the caller's job group and scheduler pool.
+
+    When the block ends, actions that have not started are dropped and the others are waited for.
+    """
+    threads = ThreadPoolExecutor(size)
+    try:
+        yield lambda action: threads.submit(inheritable_thread_target(spark)(action))
+    finally:
+        threads.shutdown(cancel_futures=True)
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run all actions and return their results in order. If any fail, wait for the rest and raise the first error."""
-    with ThreadPoolExecutor(MAX_ACTIONS) as pool:
-        futures = [submit(pool, spark, action) for action in actions]
-    return [future.result() for future in futures]
+    """Run the actions and return their results in order, or raise the error of the first that fails."""
+    with action_pool(spark) as start:
+        return [future.result() for future in list(map(start, actions))]

@@ -103,7 +103,8 @@ def match(rows: DataFrame, policies: DataFrame, feeds: Feeds = FEEDS, others: Da
 
     if any(feed.resolves_ambiguity for feed in feeds):
         # Only a number that the file lists sends its holders to the identity tier.
-        doubted = placed.where(F.col("standing") == _AMBIGUOUS).select("feed", "number", "standing").distinct()
+        listed = rows.selectExpr("feed", "policy_number AS number")
+        doubted = having_key(standings.where(F.col("standing") == _AMBIGUOUS), listed, ["feed", "number"])
         numbered = policies.withColumn("number", real_number())
         policies = lookup(numbered, doubted, ["feed", "number"], scatter_by="policy_id")
     else:

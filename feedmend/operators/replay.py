@@ -1,15 +1,18 @@
 """Apply deliveries to the stored policy table, one after another.
 
-Files cannot be merged into one: a number that an earlier file fills in decides what a later one matches. But only the
-matching itself has to wait its turn. A batch of files is parsed and staged at once; then the policy table is split so
-that each file reads and rewrites only the policies of its feed that the batch can reach; and each file's results are
-written while the next file is being matched.
+Files cannot be merged into one: a number that an earlier file fills in decides what a later one matches. But little
+else has to wait its turn:
+
+* A batch of files is parsed and staged at once.
+* The policy table is then split, so that a file reads and rewrites only its feed's policies that the batch can reach.
+* Feeds that list no number in common cannot affect each other, and are matched side by side.
+* A file's results are written while the next is matched. Only the commits follow the given order strictly.
 """
 
 import logging
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -17,9 +20,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.concurrency import run_together, submit
+from feedmend.concurrency import action_pool, run_together
 from feedmend.feeds import Evidence, Feed, Feeds
-from feedmend.functions.numbers import is_placeholder
+from feedmend.functions.numbers import is_placeholder, is_real
 from feedmend.operators.changes import list_exceptions
 from feedmend.operators.fixpoint import Settlement, settle
 from feedmend.operators.incomplete import look_up_incomplete, proposal_report
@@ -31,13 +34,18 @@ from feedmend.sources.archive import parse_files
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Warehouse
+from feedmend.storage.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 # How many files callers should hand over at once.
 FILES_PER_BATCH = 32
 
+LEDGER_SCHEMA = (
+    "file_path string, feed string, staged bigint, altered bigint, numbered bigint, exceptions bigint, passes int, "
+    "limit_reached boolean"
+)
+
 # Parts of the policy table besides one per feed: policies that only make a number ambiguous, and all the rest.
 _BYSTANDERS, _UNREACHED = "bystanders", "unreached"
 
@@ -69,6 +77,16 @@ class _Intake:
         return _Intake(self.parsed.where(in_file), self.canonical.where(in_file), self.rows.where(in_file))
 
 
+@dataclass(frozen=True)
+class _Reconciled:
+    """One file, its feed's policies before it, and what it made of them."""
+
+    delivery: Delivery
+    intake: _Intake
+    before: DataFrame
+    settlement: Settlement
+
+
 def stored_cursors(warehouse: Warehouse) -> dict[str, str]:
     """The last file applied to a warehouse's policy table, by feed."""
     return warehouse.state.get("cursors", {})
@@ -94,31 +112,26 @@ class PolicyBook:
         """What each applied file did."""
         if "ledger" in self._warehouse:
             return self._warehouse.read("ledger")
-        return self._spark.createDataFrame([], _LEDGER_SCHEMA)
+        return self._spark.createDataFrame([], LEDGER_SCHEMA)
 
     def apply(self, deliveries: Sequence[Delivery]) -> None:
         """Reconcile the files in the given order, committing each with its cursor, ledger row and reports."""
         feeds = tuple(dict.fromkeys(delivery.feed for delivery in deliveries))
-        with Scratch(self._spark) as scratch, ThreadPoolExecutor(max_workers=1) as committer:
+        with Scratch(self._spark) as scratch, ExitStack() as pools:
             reads = (partial(self._take_in, feed, deliveries, scratch) for feed in feeds)
             intakes = dict(zip(feeds, run_together(self._spark, reads), strict=True))
-            parts = self._split_policies(feeds, [intake.canonical for intake in intakes.values()])
+            listed = reduce(DataFrame.unionByName, (intake.canonical for intake in intakes.values()))
+            parts = self._split_policies(feeds, listed)
 
-            commit = None
+            writers, lanes = pools.enter_context(action_pool(self._spark, len(deliveries))), {}
+            for group in _interfering_groups(feeds, listed):
+                lanes |= dict.fromkeys(group, pools.enter_context(action_pool(self._spark, 1)))
+            transactions = []
             for delivery in deliveries:
-                feed = delivery.feed
-                intake = intakes[feed].of_file(delivery.path)
-                before = parts[feed.name].withColumn("feed", F.lit(feed.name))
-                others = reduce(DataFrame.unionByName, (part for label, part in parts.items() if label != feed.name))
-                try:
-                    with _blaming(feed, f"reconciling {delivery.path}"):
-                        settlement = settle(intake.rows, before, self._today, scratch, (feed,), others)
-                finally:
-                    if commit:
-                        commit.result()
-                parts[feed.name] = settlement.policies.selectExpr(*columns_of("policies"))
-                commit = submit(committer, self._spark, partial(self._commit, delivery, intake, before, settlement))
-            commit.result()
+                reconcile = partial(self._reconcile, delivery, intakes[delivery.feed], parts, scratch)
+                transactions.append(writers(partial(self._write_results, lanes[delivery.feed](reconcile))))
+            for delivery, transaction in zip(deliveries, transactions, strict=True):
+                self._commit(delivery, transaction)
 
     def _take_in(self, feed: Feed, deliveries: Sequence[Delivery], scratch: Scratch) -> _Intake:
         paths = [delivery.path for delivery in deliveries if delivery.feed is feed]
@@ -129,20 +142,19 @@ class PolicyBook:
             rows = prepare_rows(canonical, code_maps, (feed,), file=["file_path"])
             return _Intake(parsed, canonical, scratch.keep(rows, partition_by=["file_path"]))
 
-    def _split_policies(self, feeds: Feeds, rows: Sequence[DataFrame]) -> dict[str, DataFrame]:
-        """Store the table in parts, changing no value, and return the parts that the rows can reach.
+    def _split_policies(self, feeds: Feeds, listed: DataFrame) -> dict[str, DataFrame]:
+        """Store the table in parts, changing no value, and return the parts that the listed rows can reach.
 
         A policy is reachable through its number or, if that is a placeholder, through its key. One that is not can
         neither match nor make a listed number ambiguous, and since nothing will change it, that stays so.
         """
-        spellings = F.explode(F.array("policy_number", bare_number(feeds), "identity_key")).alias("handle")
-        listed = reduce(DataFrame.unionByName, rows).select(spellings)
+        spellings = listed.select(F.explode(F.array("policy_number", bare_number(feeds), "identity_key")).alias("text"))
         # A collision of hashes only makes one more policy count as reachable.
-        handles = listed.select(F.xxhash64(F.lower("handle")).alias("handle"), F.lit(True).alias("reached")).distinct()
+        handles = spellings.selectExpr("xxhash64(lower(text)) AS handle", "true AS reached").distinct()
 
-        handle = F.when(is_placeholder(), match_key(feeds)).otherwise(F.col("policy_number"))
+        text = F.when(is_placeholder(), match_key(feeds)).otherwise(F.col("policy_number"))
         policies = with_feed(self.policies(), self._tables.read("carriers"), feeds)
-        keyed = policies.withColumn("handle", F.when(handle.isNotNull(), F.xxhash64(F.lower(handle))))
+        keyed = policies.withColumn("handle", F.when(text.isNotNull(), F.xxhash64(F.lower(text))))
         marked = lookup(keyed, handles, ["handle"], scatter_by="policy_id")
         part = F.when(F.col("reached"), F.coalesce("feed", F.lit(_BYSTANDERS))).otherwise(_UNREACHED)
         with self._warehouse.transaction() as transaction:
@@ -150,55 +162,79 @@ class PolicyBook:
         labels = [_BYSTANDERS, *(feed.name for feed in feeds)]
         return {label: self._warehouse.read("policies", [label]) for label in labels}
 
-    def _commit(self, delivery: Delivery, intake: _Intake, before: DataFrame, settlement: Settlement) -> None:
-        feed, path = delivery.feed, delivery.path
-        with _blaming(feed, f"committing {path}"), self._warehouse.transaction() as transaction:
-            transaction.state["cursors"] = {**self.cursors, feed.name: path}
-            transaction.put("ledger", path, _ledger_row(delivery, intake.rows, settlement))
-            transaction.put("staged_rows", feed.name, intake.rows.selectExpr(*columns_of("staged_rows")))
-            if settlement.altered:
-                transaction.put("policies", feed.name, settlement.policies.selectExpr(*columns_of("policies")))
-
-            unmapped = intake.rows.where("late_status IS NULL").select(*POSITION, "feed", "policy_number", "raw_status")
-            transaction.put("quarantined_statuses", path, unmapped, skip_empty=True)
-            transaction.put("quarantined_lines", path, faulty_lines(feed, intake.parsed), skip_empty=True)
-
-            records = feed.records(intake.parsed)
-            if settlement.exceptions:
-                report = _exception_report(feed, settlement, intake.rows, records)
-                transaction.put(f"{feed.name.lower()}_exceptions", path, report, format="csv")
-            if feed.proposes_unstaged:
-                outcomes = look_up_incomplete(feed, intake.canonical, before, self._tables.read("code_maps"))
-                report = proposal_report(outcomes, records)
-                transaction.put(f"{feed.name.lower()}_proposals", path, report, format="csv", skip_empty=True)
-        log.info("%s: %d policies altered, %d exceptions", path, settlement.altered, settlement.exceptions)
-
-
-_LEDGER_SCHEMA = (
-    "file_path string, feed string, staged bigint, altered bigint, numbered bigint, exceptions bigint, passes int, "
-    "limit_reached boolean"
-)
-
-
-def _ledger_row(delivery: Delivery, rows: DataFrame, settlement: Settlement) -> DataFrame:
-    return rows.agg(
-        F.lit(delivery.path).alias("file_path"),
-        F.lit(delivery.feed.name).alias("feed"),
+    def _reconcile(self, delivery: Delivery, files: _Intake, parts: dict[str, DataFrame], scratch: Scratch) -> _Reconciled:
+        """Settle one file, and leave its feed's policies in ``parts`` for the files after it."""
+        feed, intake = delivery.feed, files.of_file(delivery.path)
+        before = parts[feed.name].withColumn("feed", F.lit(feed.name))
+        others = reduce(DataFrame.unionByName, [parts[label] for label in parts if label != feed.name])
+        settlement = settle(intake.rows, before, self._today, scratch, (feed,), others)
+        parts[feed.name] = settlement.policies.selectExpr(*columns_of("policies"))
+        return _Reconciled(delivery, intake, before, settlement)
+
+    def _write_results(self, reconciling: Future[_Reconciled]) -> Transaction:
+        done = reconciling.result()
+        feed, path, intake = done.delivery.feed, done.delivery.path, done.intake
+        transaction = Transaction(self._warehouse)
+        transaction.put("ledger", path, _ledger_row(done))
+        transaction.put("staged_rows", feed.name, intake.rows.selectExpr(*columns_of("staged_rows")))
+        if done.settlement.altered:
+            transaction.put("policies", feed.name, done.settlement.policies.selectExpr(*columns_of("policies")))
+
+        unmapped = intake.rows.where("late_status IS NULL").select(*POSITION, "feed", "policy_number", "raw_status")
+        transaction.put("quarantined_statuses", path, unmapped, skip_empty=True)
+        transaction.put("quarantined_lines", path, faulty_lines(feed, intake.parsed), skip_empty=True)
+
+        if done.settlement.exceptions:
+            transaction.put(f"{feed.name.lower()}_exceptions", path, _exception_report(done), format="csv")
+        if feed.proposes_unstaged:
+            outcomes = look_up_incomplete(feed, intake.canonical, done.before, self._tables.read("code_maps"))
+            report = proposal_report(outcomes, feed.records(intake.parsed))
+            transaction.put(f"{feed.name.lower()}_proposals", path, report, format="csv", skip_empty=True)
+        transaction.write_files()
+        return transaction
+
+    def _commit(self, delivery: Delivery, writing: Future[Transaction]) -> None:
+        with _blaming(delivery.feed, f"applying {delivery.path}"):
+            transaction = writing.result()
+            transaction.state["cursors"] = {**self.cursors, delivery.feed.name: delivery.path}
+            self._warehouse.commit(transaction)
+        log.info("Applied %s as version %d", delivery.path, self._warehouse.version)
+
+
+def _interfering_groups(feeds: Feeds, listed: DataFrame) -> list[Feeds]:
+    """Group the feeds so that the order of files matters only within a group.
+
+    One feed affects another only through the count of a number's holders. It writes and erases only numbers that it
+    lists, and the other asks only about numbers that it lists itself.
+    """
+    if len(feeds) == 1:
+        return [feeds]
+    listers = listed.where(is_real()).groupBy("policy_number").agg(F.collect_set("feed").alias("feeds"))
+    sharing = {row.col for row in listers.where("size(feeds) > 1").select(F.explode("feeds")).distinct().collect()}
+    return [tuple(feed for feed in feeds if feed.name in sharing), *((f,) for f in feeds if f.name not in sharing)]
+
+
+def _ledger_row(done: _Reconciled) -> DataFrame:
+    return done.intake.rows.agg(
+        F.lit(done.delivery.path).alias("file_path"),
+        F.lit(done.delivery.feed.name).alias("feed"),
         F.count("*").alias("staged"),
-        F.lit(settlement.altered).cast("bigint").alias("altered"),
-        F.lit(settlement.numbered).cast("bigint").alias("numbered"),
-        F.lit(settlement.exceptions).cast("bigint").alias("exceptions"),
-        F.lit(settlement.passes).alias("passes"),
-        F.lit(settlement.limit_reached).alias("limit_reached"),
+        F.lit(done.settlement.altered).cast("bigint").alias("altered"),
+        F.lit(done.settlement.numbered).cast("bigint").alias("numbered"),
+        F.lit(done.settlement.exceptions).cast("bigint").alias("exceptions"),
+        F.lit(done.settlement.passes).alias("passes"),
+        F.lit(done.settlement.limit_reached).alias("limit_reached"),
     )
 
 
-def _exception_report(feed: Feed, settlement: Settlement, rows: DataFrame, records: DataFrame) -> DataFrame:
-    exceptions = list_exceptions(settlement.policies, rows, (feed,))
+def _exception_report(done: _Reconciled) -> DataFrame:
+    """The remaining changes with the full records behind them."""
+    feed = done.delivery.feed
+    exceptions = list_exceptions(done.settlement.policies, done.intake.rows, (feed,))
     changes = exceptions.selectExpr("policy_id", "policy_number AS new_number", "status AS new_status", "line_no")
     if feed.evidence is Evidence.NONE:
         return changes.drop("line_no")
-    return lookup(changes, records, ["line_no"], "inner")
+    return lookup(changes, feed.records(done.intake.parsed), ["line_no"], "inner")
 
 
 @contextmanager

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An update compiles more distinct stages than the default of 100, and would compile them again for every file.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs ship no classes. With isolation, compiling a stage asks the network for every name that it resolves.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression takes longer than planning a small file.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,6 @@ the cursors. Publishing that file is the commit. Nothing is overwritten, so earl
 that stops halfway leaves no trace that a reader could see. One job at a time may write to a warehouse.
 """
 
-import copy
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -80,9 +79,13 @@ class Warehouse:
         """Collect writes; when the block ends without error, run them side by side and publish one new version."""
         transaction = Transaction(self)
         yield transaction
-        written = run_together(self.spark, (partial(write.run, self) for write in transaction.writes))
-        tables = copy.deepcopy(self._tables)
-        for write, new_parts in zip(transaction.writes, written, strict=True):
+        transaction.write_files()
+        self.commit(transaction)
+
+    def commit(self, transaction: "Transaction") -> None:
+        """Publish a transaction whose files are written."""
+        tables = dict(self._tables)
+        for write, new_parts in zip(transaction.writes, transaction.written, strict=True):
             tables[write.table] = write.listing(tables.get(write.table, {}).get("parts", {}), new_parts)
         state = {**self.state, **transaction.state}
         self._log.publish_text(_file_name(self.version + 1), json.dumps({"tables": tables, "state": state}))
@@ -104,8 +107,13 @@ class Transaction:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self.writes: list[Write] = []
+        self.written: list[dict[str, str]] = []
         self.state: dict[str, Any] = {}
 
+    def write_files(self) -> None:
+        """Run the writes side by side. No reader sees their files before the commit."""
+        self.written = run_together(self._warehouse.spark, (partial(w.run, self._warehouse) for w in self.writes))
+
     def replace(self, table: str, rows: DataFrame, **layout: Any) -> None:
         """Make ``rows`` the whole table."""
         self.writes.append(Write(table, WHOLE, rows, supersedes=list(self._warehouse.parts(table)), **layout))
