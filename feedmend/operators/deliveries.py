@@ -1,6 +1,6 @@
 """Which listed files are deliveries, in which order they apply, and which of them still wait.
 
-Everything here but ``delivered_lines`` works on the file listing: one row per file, whatever the files' size.
+Everything here works on the file listing: one row per file, whatever the files' size.
 """
 
 from collections.abc import Mapping
@@ -66,7 +66,3 @@ def drop_overtaken(deliveries: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("feed").orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
     marked = ranked.withColumn("newest_before", F.max("sort_key").over(earlier))
     return marked.where("newest_before IS NULL OR sort_key > newest_before").select(*deliveries.columns)
-
-
-def delivered_lines(feed_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return feed_lines.join(deliveries, "file_path", "left_semi")

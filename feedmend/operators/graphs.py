@@ -20,12 +20,13 @@ def climb(links: DataFrame, scratch: Scratch) -> DataFrame:
     This is pointer jumping: each row points ever higher by adopting the pointer of the row that it points to. While
     any finite walk is open, every step finishes the shortest of them; so once a step finishes none, only cycles remain.
     """
-    walking = scratch.keep(links.selectExpr("id", "parent AS top", "1L AS steps", "false AS finished"))
+    walking = links.selectExpr("id", "parent AS top", "1L AS steps", "false AS finished")
     finished: list[DataFrame] = []
     while True:
         pointers = reduce(DataFrame.unionByName, finished, walking)
         onward = pointers.selectExpr("id AS top", "struct(top, steps, finished) AS next")
-        for _ in range(HOPS_PER_STEP):
+        # Most walks end after one link, so the first step does no more than set those aside.
+        for _ in range(HOPS_PER_STEP if finished else 1):
             walking = lookup(walking, onward, ["top"]).selectExpr(
                 "id",
                 "coalesce(next.top, top) AS top",

@@ -10,11 +10,12 @@ million rows of work, not their product; only ``Matching.pairs`` spells the matc
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmend.concurrency import run_together
 from feedmend.feeds import FEEDS, Feed, Feeds, feed_has, per_feed
 from feedmend.functions.numbers import is_placeholder, is_real, real_number
 from feedmend.functions.statuses import by_tenure, is_replaced
@@ -22,6 +23,7 @@ from feedmend.functions.text import without_prefix
 from feedmend.operators.codes import translate_statuses
 from feedmend.operators.policies import match_key
 from feedmend.operators.skew import having_key, lacking_key, lookup, pair_join, with_group_totals
+from feedmend.storage.scratch import Scratch
 
 EXACT, PREFIX, IDENTITY = "exact", "prefix", "identity"
 LINK = ("feed", "link")
@@ -65,6 +67,11 @@ class Matching:
     policies: DataFrame
     feeds: Feeds
 
+    def stored(self, scratch: Scratch) -> "Matching":
+        """Compute the links now, for several results to share. Policies outside the feeds are left out."""
+        sides = [partial(scratch.keep, side) for side in (self.rows, self.policies.where("feed IS NOT NULL"))]
+        return Matching(*run_together(self.rows.sparkSession, sides), self.feeds)
+
     def pairs(self) -> DataFrame:
         """Every matching row and policy, with the row's status translated for that policy."""
         rows = self.rows.select(*LINK, "line_no", "tier", "early_status", "late_status")

@@ -30,7 +30,7 @@ from feedmend.operators.matching import bare_number, prepare_rows
 from feedmend.operators.policies import match_key, with_feed
 from feedmend.operators.skew import lookup
 from feedmend.operators.staging import canonical_rows, faulty_lines
-from feedmend.sources.archive import parse_files
+from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.scratch import Scratch
@@ -137,7 +137,7 @@ class PolicyBook:
         paths = [delivery.path for delivery in deliveries if delivery.feed is feed]
         code_maps = self._tables.read("code_maps")
         with _blaming(feed, "reading its files"):
-            parsed = scratch.keep(parse_files(self._tables, feed, paths))
+            parsed = scratch.keep(Archive(self._tables).parsed(feed, paths))
             canonical = scratch.keep(canonical_rows(feed, feed.records(parsed), code_maps))
             rows = prepare_rows(canonical, code_maps, (feed,), file=["file_path"])
             return _Intake(parsed, canonical, scratch.keep(rows, partition_by=["file_path"]))

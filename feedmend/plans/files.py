@@ -103,9 +103,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, warehouse: str | No
 
 def transcode(tables: Tables, warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Store a feed's records as CSV with a header and its faulty lines in quarantine; return the CSV as read back."""
-    table = f"{feed.name.lower()}_records"
-    with Scratch(tables.spark) as scratch, warehouse.transaction() as transaction:
-        parsed = scratch.keep(Archive(tables).parsed(feed))
+    table, parsed = f"{feed.name.lower()}_records", Archive(tables).parsed(feed)
+    with warehouse.transaction() as transaction:
         transaction.replace(table, feed.layout.records(parsed), format="csv")
         transaction.put("archive_quarantine", feed.name, faulty_lines(feed, parsed))
     return warehouse.read(table)

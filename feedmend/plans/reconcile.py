@@ -69,7 +69,7 @@ def reconcile_settled(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def reconcile_feed(tables: Tables, warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Which of a feed's policies must change, and to what. Matches with an unmapped status are stored as rejects."""
-    matching = match_staged(tables, (feed,))
+    matching = match_staged(tables, (feed,)).stored(Scratch(tables.spark))
     with warehouse.transaction() as transaction:
         transaction.put("rejected_matches", feed.name, matching.rejects())
     changes = list_changes(with_offers(matching), (feed,))

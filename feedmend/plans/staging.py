@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.feeds import ALDER, FEEDS, HAZEL, MOORLAND, UPLAND, Feed, Feeds, feed_has
-from feedmend.operators.deliveries import list_deliveries
-from feedmend.operators.staging import STAGED_VALUES, canonical_rows
-from feedmend.sources.archive import Archive, parse_files
+from feedmend.operators.staging import STAGED_VALUES
+from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.warehouse import Warehouse
@@ -52,12 +51,11 @@ def replace_staged_rows(
     if "staged_rows" not in store:
         store.publish("staged_rows", tables.read("staged_rows").where(feed_has(FEEDS)), split_by=F.col("feed"))
 
-    by_feed = list_deliveries(tables.read("feed_files"), feeds).groupBy("feed")
-    newest = dict(by_feed.agg(F.max_by("file_path", "sort_key")).collect())
+    archive = Archive(tables)
+    newest = dict(archive.deliveries(feeds).groupBy("feed").agg(F.max_by("file_path", "sort_key")).collect())
     with store.transaction() as transaction:
         for feed in feeds:
             if feed.name in newest:
-                records = feed.records(parse_files(tables, feed, [newest[feed.name]]))
-                staged = canonical_rows(feed, records, tables.read("code_maps")).where("is_staged")
+                staged = archive.staged_rows((feed,), paths=[newest[feed.name]])
                 transaction.put("staged_rows", feed.name, staged.select(*columns_of("staged_rows")))
     return store.read("staged_rows")

@@ -1,20 +1,19 @@
 """The archive of delivered files, read feed by feed."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.feeds import FEEDS, Feed, Feeds
-from feedmend.operators.deliveries import delivered_lines, list_deliveries
+from feedmend.operators.deliveries import list_deliveries
 from feedmend.operators.staging import canonical_rows
+from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables
 
-
-def parse_files(tables: Tables, feed: Feed, paths: Sequence[str]) -> DataFrame:
-    """Parse a few named files. The names reach the scan, which skips the rest of the archive."""
-    return feed.layout.parse(tables.read("feed_lines").where(F.col("file_path").isin(*paths)))
+# With fewer splits per core than this, the lines of one feed or file lie in too few splits to keep all cores busy.
+_SPLITS_PER_CORE = 4
 
 
 class Archive:
@@ -28,23 +27,36 @@ class Archive:
     def deliveries(self, feeds: Feeds = FEEDS) -> DataFrame:
         return list_deliveries(self._files, feeds)
 
-    def lines(self, feed: Feed) -> DataFrame:
-        """Catalyst carries the feed's naming rule across the join, down to the scan of the lines."""
-        return delivered_lines(self._lines, self.deliveries((feed,)))
-
-    def parsed(self, feed: Feed) -> DataFrame:
-        return feed.layout.parse(self.lines(feed))
-
-    def records(self, feed: Feed) -> DataFrame:
-        return feed.records(self.parsed(feed))
-
-    def canonical_rows(self, feeds: Feeds = FEEDS) -> DataFrame:
+    def parsed(self, feed: Feed, paths: Sequence[str] | None = None) -> DataFrame:
+        """The feed's deliveries, or a few named files, as its layout parses them.
+
+        The names, or else the feed's naming rule, reach the scan and let it skip the rest of the archive. Parsing
+        costs many times more than a shuffle, so a small archive is first spread over the cores; a large one never is.
+        """
+        if paths is None:
+            lines = self._lines.join(self.deliveries((feed,)), "file_path", "left_semi")
+        else:
+            lines = self._lines.where(F.col("file_path").isin(*paths))
+        cores = self._tables.spark.sparkContext.defaultParallelism
+        if self._splits < _SPLITS_PER_CORE * cores:
+            lines = lines.repartition(cores, *POSITION)
+        return feed.layout.parse(lines)
+
+    def records(self, feed: Feed, paths: Sequence[str] | None = None) -> DataFrame:
+        return feed.records(self.parsed(feed, paths))
+
+    def canonical_rows(self, feeds: Feeds = FEEDS, paths: Sequence[str] | None = None) -> DataFrame:
         code_maps = self._tables.read("code_maps")
-        return reduce(DataFrame.unionByName, (canonical_rows(feed, self.records(feed), code_maps) for feed in feeds))
+        rows = (canonical_rows(feed, self.records(feed, paths), code_maps) for feed in feeds)
+        return reduce(DataFrame.unionByName, rows)
 
-    def staged_rows(self, feeds: Feeds = FEEDS) -> DataFrame:
-        return self.canonical_rows(feeds).where("is_staged").drop("is_staged", "plan")
+    def staged_rows(self, feeds: Feeds = FEEDS, paths: Sequence[str] | None = None) -> DataFrame:
+        return self.canonical_rows(feeds, paths).where("is_staged").drop("is_staged", "plan")
 
     def line_counts(self) -> DataFrame:
         """``(file_path, line_count)`` for every file that has lines."""
         return self._lines.groupBy("file_path").agg(F.count("*").alias("line_count"))
+
+    @cached_property
+    def _splits(self) -> int:
+        return self._lines.rdd.getNumPartitions()

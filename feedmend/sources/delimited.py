@@ -13,8 +13,8 @@ from feedmend.functions.text import empty_as_null
 from feedmend.operators.skew import lookup
 from feedmend.sources.layout import MALFORMED, POSITION, Layout, evaluate_once, fault
 
-# Possessive quantifiers keep matching linear and off the stack, however long the line.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# The atomic group and possessive quantifiers keep matching linear and off the stack, however long the line.
+_FIELD = r'(?>(?:"[^"]*")++|[^",]*)'
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 

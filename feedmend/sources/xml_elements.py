@@ -14,10 +14,12 @@ CORRUPT = "_corrupt_record"
 READ_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 _NAME = r"[\p{L}_:][\p{L}\p{M}\p{N}_:.-]*+"
-_ATTRIBUTES = r"""(?:\s++[^\s=<>/]++\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+'))*+\s*+"""
+_VALUE = r"""\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+')"""
+_ATTRIBUTES = rf"(?:\s++[^\s=<>/]++{_VALUE})*+\s*+"
 _SPACE_OR_COMMENTS = r"(?:\s++|<!--(?:[^-]++|-(?!-))*+-->|<\?.*?\?>)*+"
 _OPENING = rf"(?s)\A{_SPACE_OR_COMMENTS}<({_NAME})"
 _ONE_ELEMENT = rf"{_OPENING}({_ATTRIBUTES})(?:/>|>(.*)</\1\s*+>){_SPACE_OR_COMMENTS}\z"
+_NOTHING = "(?!)"
 _SEAL = "feedmend.line"
 
 
@@ -57,9 +59,8 @@ class XmlElements(Layout):
         paths = {field: path for fields in self.kinds.values() for field, path in fields.items()}
         # The name is read apart from the rest, so that a filter on it spares the other kinds the parser.
         named = lines.withColumn("element", F.regexp_extract("line", _OPENING, 1))
-        sealed = evaluate_once(named, sealed=_sealed("line"))
-        text = _hide_miscased(F.expr("nullif(sealed, line)"), {step for path in paths.values() for step in path})
-        parsed = evaluate_once(sealed, tree=F.from_xml(text, self.schema(*self.kinds), READ_OPTIONS))
+        text = _made_strict(F.col("line"), self.kinds, {step for path in paths.values() for step in path})
+        parsed = evaluate_once(named, tree=F.from_xml(text, self.schema(*self.kinds), READ_OPTIONS))
         sound = F.expr(f"tree IS NOT NULL AND tree.{CORRUPT} IS NULL")
         values = [_first_text("tree", path).alias(field) for field, path in paths.items()]
         return parsed.select(*POSITION, "element", sound.alias("is_record"), fault(~sound, MALFORMED), *values)
@@ -69,23 +70,27 @@ class XmlElements(Layout):
         return parsed.where((F.col("element") == kind) & F.col("is_record")).selectExpr(*POSITION, *self.kinds[kind])
 
 
-def _sealed(line: str) -> Column:
-    """Rename the outermost pair of tags; a line that does not look like one element stays as it is.
-
-    Spark stops reading where the root closes. Under a name that no data uses, the root can only close at the end of
-    the line, so trailing text or a second element is an error rather than silently lost.
-    """
-    return F.regexp_replace(line, _ONE_ELEMENT, f"<{_SEAL}$2>$3</{_SEAL}>")
+def _made_strict(line: Column, kinds: Iterable[str], steps: Iterable[str]) -> Column:
+    """Rewrite a line so that Spark reads it as strictly as XML demands; null if it is plainly not one element.
 
+    Spark stops reading where the root closes. So the outermost tags get a name that no data uses: the root can then
+    only close at the end of the line, and trailing text or a second element is an error rather than silently lost.
+    Spark also ignores the case of names, so those that differ from a wanted one only in case are renamed.
 
-def _hide_miscased(text: Column, steps: Iterable[str]) -> Column:
-    """Rename tags and attributes that differ from a wanted one only in case. XML tells them apart, Spark does not."""
-    tags = "|".join(sorted(step for step in steps if not step.startswith("@"))) or "(?!)"
-    attributes = "|".join(sorted(step[1:] for step in steps if step.startswith("@"))) or "(?!)"
-    tag = rf"</?(?!(?:{tags})[\s/>])(?i:{tags})(?=[\s/>])"
-    rest_of_tag = rf"""\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+'){_ATTRIBUTES}/?>"""
-    attribute = rf"\s(?!(?:{attributes})[\s=])(?i:{attributes})(?={rest_of_tag})"
-    return F.regexp_replace(F.regexp_replace(text, tag, "$0.other"), attribute, "$0.other")
+    Most lines hold nothing but wanted names, and are passed on as they are.
+    """
+    tags = "|".join(sorted(step for step in steps if not step.startswith("@"))) or _NOTHING
+    attributes = "|".join(sorted(step[1:] for step in steps if step.startswith("@"))) or _NOTHING
+
+    wanted_attributes = f'(?: (?:{attributes})="[^"<]*")*+'
+    wanted_tag = f"(?>[^<]*)</?(?:{tags}){wanted_attributes}/?>"
+    plain = rf"\A<({'|'.join(kinds)}){wanted_attributes}>(?:{wanted_tag})*+</\1>\z"
+
+    miscased_tag = rf"</?(?!(?:{tags})[\s/>])(?i:{tags})(?=[\s/>])"
+    miscased_attribute = rf"\s(?!(?:{attributes})[\s=])(?i:{attributes})(?={_VALUE}{_ATTRIBUTES}/?>)"
+    sealed = F.regexp_replace(line, _ONE_ELEMENT, f"<{_SEAL}$2>$3</{_SEAL}>")
+    rewritten = F.regexp_replace(sealed, f"{miscased_tag}|{miscased_attribute}", "$0.other")
+    return F.when(line.rlike(plain), line).when(line.rlike(_ONE_ELEMENT), rewritten)
 
 
 def _nested(paths: Sequence[Sequence[str]]) -> StructType:
