@@ -36,8 +36,8 @@ def _import(arguments: argparse.Namespace) -> None:
 
 
 def _update(arguments: argparse.Namespace) -> int:
-    tables = Tables(build_session(), arguments.data)
-    book = PolicyBook(tables, Warehouse(tables.spark, arguments.warehouse), arguments.today)
+    tables = Tables(build_session(), arguments.data, arguments.warehouse)
+    book = PolicyBook(tables, arguments.today)
     feeds = tuple(feed for feed in FEEDS if not arguments.feed or feed.name in arguments.feed)
     outcomes = update_feeds(tables, book, feeds)
     print(*outcomes, sep="\n")

@@ -26,6 +26,12 @@ def without_prefix(text: Column | str, prefix: Column) -> Column:
     return F.when(F.startswith(text, prefix), F.substr(text, F.length(prefix) + 1))
 
 
+def folder_name(text: Column | str) -> Column:
+    """A name that any file system accepts: what is readable at the end of the text, and a hash of all of it."""
+    readable = F.right(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit(80))
+    return F.concat_ws("-", readable, F.hex(F.xxhash64(text)))
+
+
 def tokens(*texts: Column | str) -> Column:
     """The distinct longest runs of ASCII letters, digits and hyphens in the texts, in lower case."""
     spaced = F.regexp_replace(F.concat_ws(" ", *texts), "[^A-Za-z0-9-]+", " ")

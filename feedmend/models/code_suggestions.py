@@ -35,7 +35,9 @@ def code_usage(codes: DataFrame, policies: DataFrame) -> DataFrame:
     """
     coverage = F.get(key_fields("identity_key"), KEY_FIELDS.index("coverage"))
     by_number = policies.where(is_real()).groupBy("feed", F.col("policy_number").alias("number"))
-    holders = by_number.agg(F.count("*").alias("holders"), F.min("status").alias("status"), F.min(coverage).alias("family"))
+    holders = by_number.agg(
+        F.count("*").alias("holders"), F.min("status").alias("status"), F.min(coverage).alias("family")
+    )
     uses = codes.groupBy(*CODE, real_number().alias("number")).count()
     tied = lookup(uses, holders.where("holders = 1"), ["feed", "number"], scatter_by="code")
     seen = F.when(F.col("kind") == STATUS, F.col("status")).otherwise(F.col("family"))

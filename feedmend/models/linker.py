@@ -12,7 +12,7 @@ representative before the join. That takes every candidate into account without
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.functions.keys import KEY_FIELDS
@@ -58,12 +58,15 @@ class IdentityLinker:
     def choose(self, rows: DataFrame, candidates: DataFrame) -> DataFrame:
         """``link`` for candidates that are already known. Policies that fit equally well share the probability."""
         reliability = F.map_from_arrays(F.lit(list(self.reliability)), F.lit(list(self.reliability.values())))
-        plausible = F.filter("nearest", lambda found: reliability[found.slip] >= MIN_RELIABILITY)
-        scored = F.transform(
-            plausible,
-            lambda found: F.struct((reliability[found.slip] / found.rivals).alias("score"), found.id.alias("policy_id")),
-        )
-        links = candidates.select(*KEY, F.array_max(scored).alias("best")).select(*KEY, "best.policy_id", "best.score")
+
+        def is_plausible(found: Column) -> Column:
+            return (found.slip == NO_SLIP) | (reliability[found.slip] >= MIN_RELIABILITY)
+
+        def scored(found: Column) -> Column:
+            return F.struct((reliability[found.slip] / found.rivals).alias("score"), found.id.alias("policy_id"))
+
+        best = F.array_max(F.transform(F.filter("nearest", is_plausible), scored))
+        links = candidates.withColumn("best", best).select(*KEY, "best.policy_id", "best.score")
         return lookup(rows.where(key_fields("identity_key").isNotNull()), links, KEY)
 
 
@@ -98,7 +101,9 @@ def nearest_candidates(rows: DataFrame, policies: DataFrame, slips: list[int]) -
     probes = _signatures(keys.where("listed"), slips).where(~F.col("held") | (F.col("slip") == NO_SLIP))
 
     found = lookup(probes, blocks, ["signature"], "inner").groupBy(*KEY)
-    entries = found.agg(F.expr("collect_list(struct(slip, rivals, id)) AS all"), F.expr("min(bit_count(slip)) AS fewest"))
+    entries = found.agg(
+        F.collect_list(F.struct("slip", "rivals", "id")).alias("all"), F.min(F.bit_count("slip")).alias("fewest")
+    )
     return entries.selectExpr(*KEY, "filter(all, entry -> bit_count(entry.slip) = fewest) AS nearest")
 
 

@@ -2,7 +2,7 @@
 
 A row is tried by its number (tier ``exact``), then by its number without the carrier's prefix (``prefix``), then by its
 identity key (``identity``). Which tier applies depends only on who holds the number, so it is decided before rows meet
-policies: every row and every policy gets a single ``link``, a number or a key, and they match if feed and link are equal.
+policies: every row and every policy gets one ``link``, a number or a key, and they match if feed and link are equal.
 
 Both sides can therefore be aggregated by link first. A number on a million rows and a million policies costs two
 million rows of work, not their product; only ``Matching.pairs`` spells the matches out.

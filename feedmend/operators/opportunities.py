@@ -60,7 +60,8 @@ def cascade_delete(opportunities: DataFrame, deleted: DataFrame, scratch: Scratc
 
 def find_roots(opportunities: DataFrame, scratch: Scratch) -> DataFrame:
     """Each opportunity's top ancestor, the steps up to it, the size of its family and how the walk ends."""
-    attached = lookup(opportunities, opportunities.selectExpr("opportunity_id AS parent_id"), ["parent_id"], "left_semi")
+    existing = opportunities.selectExpr("opportunity_id AS parent_id")
+    attached = lookup(opportunities, existing, ["parent_id"], "left_semi")
     walks = climb(_links(attached), scratch).selectExpr("id AS opportunity_id", "struct(top, steps) AS walk")
     placed = opportunities.join(walks, "opportunity_id", "left").selectExpr(
         "opportunity_id",

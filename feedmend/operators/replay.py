@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from feedmend.concurrency import action_pool, run_together
 from feedmend.feeds import Evidence, Feed, Feeds
 from feedmend.functions.numbers import is_placeholder, is_real
+from feedmend.functions.text import folder_name
 from feedmend.operators.changes import list_exceptions
 from feedmend.operators.fixpoint import Settlement, settle
 from feedmend.operators.incomplete import look_up_incomplete, proposal_report
@@ -74,7 +75,8 @@ class _Intake:
 
     def of_file(self, path: str) -> "_Intake":
         in_file = F.col("file_path") == path
-        return _Intake(self.parsed.where(in_file), self.canonical.where(in_file), self.rows.where(in_file))
+        rows = self.rows.where(in_file & (F.col("delivery") == folder_name(F.lit(path))))
+        return _Intake(self.parsed.where(in_file), self.canonical.where(in_file), rows)
 
 
 @dataclass(frozen=True)
@@ -95,10 +97,10 @@ def stored_cursors(warehouse: Warehouse) -> dict[str, str]:
 class PolicyBook:
     """The policy table in a warehouse, with each feed's cursor. It starts from the input table ``policies``."""
 
-    def __init__(self, tables: Tables, warehouse: Warehouse, today: date):
+    def __init__(self, tables: Tables, today: date):
         self._spark = tables.spark
         self._tables = tables
-        self._warehouse = warehouse
+        self._warehouse = tables.warehouse
         self._today = today
 
     @property
@@ -116,15 +118,19 @@ class PolicyBook:
 
     def apply(self, deliveries: Sequence[Delivery]) -> None:
         """Reconcile the files in the given order, committing each with its cursor, ledger row and reports."""
+        if not deliveries:
+            return
         feeds = tuple(dict.fromkeys(delivery.feed for delivery in deliveries))
         with Scratch(self._spark) as scratch, ExitStack() as pools:
             reads = (partial(self._take_in, feed, deliveries, scratch) for feed in feeds)
             intakes = dict(zip(feeds, run_together(self._spark, reads), strict=True))
             listed = reduce(DataFrame.unionByName, (intake.canonical for intake in intakes.values()))
-            parts = self._split_policies(feeds, listed)
+            parts, groups = run_together(
+                self._spark, [partial(step, feeds, listed) for step in (self._split_policies, _interfering_groups)]
+            )
 
             writers, lanes = pools.enter_context(action_pool(self._spark, len(deliveries))), {}
-            for group in _interfering_groups(feeds, listed):
+            for group in groups:
                 lanes |= dict.fromkeys(group, pools.enter_context(action_pool(self._spark, 1)))
             transactions = []
             for delivery in deliveries:
@@ -140,7 +146,8 @@ class PolicyBook:
             parsed = scratch.keep(Archive(self._tables).parsed(feed, paths))
             canonical = scratch.keep(canonical_rows(feed, feed.records(parsed), code_maps))
             rows = prepare_rows(canonical, code_maps, (feed,), file=["file_path"])
-            return _Intake(parsed, canonical, scratch.keep(rows, partition_by=["file_path"]))
+            by_file = scratch.keep(rows.withColumn("delivery", folder_name("file_path")), partition_by=["delivery"])
+            return _Intake(parsed, canonical, by_file)
 
     def _split_policies(self, feeds: Feeds, listed: DataFrame) -> dict[str, DataFrame]:
         """Store the table in parts, changing no value, and return the parts that the listed rows can reach.
@@ -162,7 +169,9 @@ class PolicyBook:
         labels = [_BYSTANDERS, *(feed.name for feed in feeds)]
         return {label: self._warehouse.read("policies", [label]) for label in labels}
 
-    def _reconcile(self, delivery: Delivery, files: _Intake, parts: dict[str, DataFrame], scratch: Scratch) -> _Reconciled:
+    def _reconcile(
+        self, delivery: Delivery, files: _Intake, parts: dict[str, DataFrame], scratch: Scratch
+    ) -> _Reconciled:
         """Settle one file, and leave its feed's policies in ``parts`` for the files after it."""
         feed, intake = delivery.feed, files.of_file(delivery.path)
         before = parts[feed.name].withColumn("feed", F.lit(feed.name))

@@ -39,9 +39,9 @@ def number_items(items: DataFrame) -> DataFrame:
 
 def with_names(items: DataFrame, crm_records: DataFrame) -> DataFrame:
     """Add the names of the contact (``recipient``) and of the owner (``assignee``)."""
-    for reference, name in (("contact_id", "recipient"), ("owner_id", "assignee")):
-        names = crm_records.selectExpr(f"record_id AS {reference}", f"record_name AS {name}")
-        items = lookup(items, names, [reference], scatter_by="task_id")
+    for pointer, name in (("contact_id", "recipient"), ("owner_id", "assignee")):
+        names = crm_records.selectExpr(f"record_id AS {pointer}", f"record_name AS {name}")
+        items = lookup(items, names, [pointer], scatter_by="task_id")
     return items
 
 

@@ -1,7 +1,8 @@
 """Batch jobs.
 
-Every job takes a session and the folder of the input tables, and returns a DataFrame. Jobs that store something also
-take ``warehouse``, the folder to store it in; without one they use a new folder under ``spark.checkpoint.dir``.
+Every job takes a session and the folder of the input tables, and returns a DataFrame. Most also take ``warehouse``:
+the folder in which they store results, and whose tables they prefer to input tables of the same name. Without one,
+results go to a new folder under ``spark.checkpoint.dir``.
 
 The ``*_sql`` modules state the same results in plain DuckDB SQL, which the tests compare the jobs with.
 """

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedmend.functions.dates import BUSINESS_DATE
 from feedmend.operators import timeline
+from feedmend.operators.timeline import CALL, EMAIL, MEETING, TASK
 from feedmend.sources.tables import Tables
-from feedmend.storage.warehouse import Warehouse
 
 
 def active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +40,14 @@ def timeline_pages(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, page_size: int = timeline.PAGE_SIZE
 ) -> DataFrame:
     """Every record's timeline as ordered, nested pages, stored ready to be served."""
-    items = timeline.number_items(timeline.timeline_items(Tables(spark, data_dir).read("tasks")))
-    return Warehouse(spark, warehouse).publish("timeline_pages", timeline.paginate(items, page_size))
+    tables = Tables(spark, data_dir, warehouse)
+    items = timeline.number_items(timeline.timeline_items(tables.read("tasks")))
+    return tables.warehouse.publish("timeline_pages", timeline.paginate(items, page_size))
 
 
 def account_activity_summary(spark: SparkSession, data_dir: str, today: date = BUSINESS_DATE) -> DataFrame:
     """Per active account, neglected ones included: its items by type, overdue work, and the last and next date."""
-    kinds = {"calls": timeline.CALL, "emails": timeline.EMAIL, "meetings": timeline.MEETING, "other_tasks": timeline.TASK}
+    kinds = {"calls": CALL, "emails": EMAIL, "meetings": MEETING, "other_tasks": TASK}
     day = F.col("activity_date")
     items = timeline.timeline_items(Tables(spark, data_dir).read("tasks"))
     totals = items.groupBy(F.col("parent_id").alias("account_id")).agg(

@@ -10,7 +10,6 @@ from feedmend.operators.history import file_differences, statements, status_spel
 from feedmend.sources.archive import Archive
 from feedmend.sources.tables import Tables
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Warehouse
 
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -52,8 +51,9 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_status_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The sequence of statuses that a carrier has reported for each number, stored as a table of spells."""
-    spells = status_spells(statements(Archive(Tables(spark, data_dir)).staged_rows()))
-    return Warehouse(spark, warehouse).publish("policy_status_history", spells)
+    tables = Tables(spark, data_dir, warehouse)
+    spells = status_spells(statements(Archive(tables).staged_rows()))
+    return tables.warehouse.publish("policy_status_history", spells)
 
 
 def approx_reported_policies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Warehouse
 
 # The lines of a case about a Moorland policy, and the fields that they show.
 MOORLAND_DETAILS = {
@@ -32,11 +31,11 @@ MOORLAND_DETAILS = {
 
 def match_incomplete_policies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Look up the incomplete policies in Moorland's waiting files by number, and store a report of proposed changes."""
-    tables, scratch = Tables(spark, data_dir), Scratch(spark)
+    tables, scratch = Tables(spark, data_dir, warehouse), Scratch(spark)
     records = _waiting_records(tables, MOORLAND, scratch)
     outcomes = scratch.keep(_incomplete_outcomes(tables, records))
     report = proposal_report(outcomes, records)
-    Warehouse(spark, warehouse).publish("incomplete_proposals", report, format="csv", skip_empty=True)
+    tables.warehouse.publish("incomplete_proposals", report, format="csv", skip_empty=True)
     return outcomes
 
 
@@ -45,11 +44,11 @@ def open_alder_review_cases(spark: SparkSession, data_dir: str, warehouse: str |
 
     A record that its file holds more than once gets no case.
     """
-    tables, scratch = Tables(spark, data_dir), Scratch(spark)
+    tables, scratch = Tables(spark, data_dir, warehouse), Scratch(spark)
     records, fields = _waiting_records(tables, ALDER, scratch), ALDER.layout.fields
     unmatched = records.join(_unmatched_rows(tables, ALDER, records), list(POSITION), "left_semi")
     wanted = cases.without_copies(unmatched, fields).withColumn("details", cases.json_details(fields))
-    return _open_cases(tables, Warehouse(spark, warehouse), ALDER, wanted, scratch).drop("details")
+    return _open_cases(tables, ALDER, wanted, scratch).drop("details")
 
 
 def open_moorland_review_cases(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -57,7 +56,7 @@ def open_moorland_review_cases(spark: SparkSession, data_dir: str, warehouse: st
 
     A number that a case in the CRM already mentions gets none. Any other gets cases from the oldest file only.
     """
-    tables, scratch = Tables(spark, data_dir), Scratch(spark)
+    tables, scratch = Tables(spark, data_dir, warehouse), Scratch(spark)
     records = _waiting_records(tables, MOORLAND, scratch)
     orphans = cases.held_by_nobody(_unmatched_rows(tables, MOORLAND, records), tables.read("policies"), (MOORLAND,))
     unmentioned = cases.with_mentions(orphans, tables.read("review_cases")).where("case_count = 0")
@@ -65,27 +64,27 @@ def open_moorland_review_cases(spark: SparkSession, data_dir: str, warehouse: st
 
     oldest = F.min_by("file_path", MOORLAND.sort_key(F.col("file_path")))
     first_seen = with_group_totals(qualifying, ["policy_number"], "line_no", oldest=oldest).where("file_path = oldest")
-    return _open_moorland_cases(tables, Warehouse(spark, warehouse), records, first_seen, scratch)
+    return _open_moorland_cases(tables, records, first_seen, scratch)
 
 
 def open_incomplete_review_cases(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Open a case for each incomplete policy in Moorland's waiting files whose number finds no policy."""
-    tables, scratch = Tables(spark, data_dir), Scratch(spark)
+    tables, scratch = Tables(spark, data_dir, warehouse), Scratch(spark)
     records = _waiting_records(tables, MOORLAND, scratch)
     unmatched = _incomplete_outcomes(tables, records).where(F.col("outcome") == UNMATCHED)
-    return _open_moorland_cases(tables, Warehouse(spark, warehouse), records, unmatched, scratch)
+    return _open_moorland_cases(tables, records, unmatched, scratch)
 
 
-def orphan_case_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_case_coverage(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """For each staged number that no policy holds: how many cases mention it, and the first of them."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, warehouse)
     numbers = tables.read("staged_rows").where(feed_has(FEEDS)).select("feed", "policy_number").distinct()
     return cases.with_mentions(cases.held_by_nobody(numbers, tables.read("policies")), tables.read("review_cases"))
 
 
-def closable_review_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def closable_review_cases(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The open cases about a missing policy that name a number which some policy holds by now."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, warehouse)
     is_open = (F.col("reason") == cases.MISSING_POLICY) & ~F.col("status").eqNullSafe(cases.CLOSED)
     mentions = cases.mentions(tables.read("review_cases").where(is_open), ["subject", "description"])
     by_number = tables.read("policies").where(is_real()).groupBy(F.lower("policy_number").alias("token"))
@@ -111,28 +110,27 @@ def _incomplete_outcomes(tables: Tables, records: DataFrame) -> DataFrame:
     return look_up_incomplete(MOORLAND, rows, policies_with_feed(tables, (MOORLAND,)), code_maps)
 
 
-def _open_moorland_cases(
-    tables: Tables, warehouse: Warehouse, records: DataFrame, positions: DataFrame, scratch: Scratch
-) -> DataFrame:
+def _open_moorland_cases(tables: Tables, records: DataFrame, positions: DataFrame, scratch: Scratch) -> DataFrame:
     wanted = records.join(positions, list(POSITION), "left_semi")
     detailed = wanted.withColumn("details", cases.labelled_details(MOORLAND_DETAILS))
-    return _open_cases(tables, warehouse, MOORLAND, detailed, scratch).drop("description")
+    return _open_cases(tables, MOORLAND, detailed, scratch).drop("description")
 
 
-def _open_cases(tables: Tables, warehouse: Warehouse, feed: Feed, records: DataFrame, scratch: Scratch) -> DataFrame:
+def _open_cases(tables: Tables, feed: Feed, records: DataFrame, scratch: Scratch) -> DataFrame:
     """Make a case of each record's ``details``, and append those not opened yet to the stored ``review_cases``.
 
-    That table starts as a copy of the CRM's. A new case has no ``case_id`` until the CRM assigns one; it is known by
-    the position of its record, so no record ever gets two.
+    That table starts as a copy of the CRM's. A new case is known by the position of its record, so no record ever gets
+    two, and has a negative ``case_id`` until the CRM assigns one.
     """
     heading = cases.case_heading(tables.read("crm_records"))
     numbered = records.withColumns({"policy_number": feed.policy_number(), **heading})
     drafts = scratch.keep(numbered.select(*POSITION, "policy_number", *heading, "details"))
     opened = drafts.withColumn("description", cases.describe(feed, "details"))
 
-    stored = opened.withColumn("case_id", F.lit(None).cast("bigint")).select(*columns_of("review_cases"), *POSITION)
-    with warehouse.transaction() as transaction:
-        if "review_cases" in warehouse:
+    provisional_id = F.bitwise_not(F.shiftrightunsigned(F.xxhash64(*POSITION), 1))
+    stored = opened.withColumn("case_id", provisional_id).select(*columns_of("review_cases"), *POSITION)
+    with tables.warehouse.transaction() as transaction:
+        if "review_cases" in tables.warehouse:
             transaction.append_new("review_cases", stored, key=POSITION)
         else:
             existing = tables.read("review_cases")

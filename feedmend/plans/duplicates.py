@@ -15,7 +15,6 @@ from feedmend.operators.skew import with_group_totals
 from feedmend.plans.reconcile import match_staged
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Warehouse
 
 # A number that more policies hold is a stand-in such as "TBD", and says nothing about who is insured.
 MAX_HOLDERS = 10
@@ -27,9 +26,9 @@ SLIP_PRONE_FIELDS = ("surname", "place", "effective")
 DATES = ("approval_date", "withdrawn_date", "termination_date")
 
 
-def duplicate_policy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_policy_clusters(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Groups of policies that are connected through any chain of shared numbers or identity keys."""
-    policies = Tables(spark, data_dir).read("policies")
+    policies = Tables(spark, data_dir, warehouse).read("policies")
     by_key = policies.selectExpr("policy_id AS id", "concat('@', identity_key) AS handle")
     by_number = _with_telling_number(policies).selectExpr("policy_id AS id", "concat('#', policy_number) AS handle")
     groups = connected_groups(by_key.unionByName(by_number), Scratch(spark))
@@ -49,9 +48,9 @@ def merge_duplicate_policies(spark: SparkSession, data_dir: str, warehouse: str
     one that is not pending, then the oldest. It takes over dates that it lacks. The result is stored as
     ``merged_policies``, together with ``policy_merges``, which points each retired id to its survivor.
     """
-    tables, store = Tables(spark, data_dir), Warehouse(spark, warehouse)
+    tables = Tables(spark, data_dir, warehouse)
     policies = tables.read("policies")
-    with Scratch(spark) as scratch, store.transaction() as transaction:
+    with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
         groups = connected_groups(_sameness_handles(policies.where(~is_replaced())), scratch)
         members = scratch.keep(groups.withColumnRenamed("id", "policy_id"))
         survivors = scratch.keep(_survivors(with_offers(match_staged(tables)).join(members, "policy_id")))
@@ -60,7 +59,7 @@ def merge_duplicate_policies(spark: SparkSession, data_dir: str, warehouse: str
         transaction.replace("merged_policies", single.unionByName(survivors.drop("group_id")))
         merges = members.join(survivors.selectExpr("group_id", "policy_id AS survivor_id"), "group_id")
         transaction.replace("policy_merges", merges.where("policy_id != survivor_id").drop("group_id"))
-    return store.read("merged_policies")
+    return tables.warehouse.read("merged_policies")
 
 
 def _with_telling_number(policies: DataFrame) -> DataFrame:
@@ -83,7 +82,8 @@ def _sameness_handles(policies: DataFrame) -> DataFrame:
     )
 
     one_number = F.min(real_number()).eqNullSafe(F.max(real_number()))
-    keyed = with_group_totals(policies, ["carrier_id", "identity_key"], "policy_id", same=one_number & (F.count("*") > 1))
+    same = one_number & (F.count("*") > 1)
+    keyed = with_group_totals(policies, ["carrier_id", "identity_key"], salt_by="policy_id", same=same)
     by_key = keyed.where("same").selectExpr("policy_id AS id", "concat(carrier_id, '@', identity_key) AS handle")
     return by_number.unionByName(by_key)
 

@@ -13,12 +13,11 @@ from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Warehouse
 
 
 def feed_backlog_status(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per feed: its cursor, how many deliveries there are, how many still wait, and the next and the newest one."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, warehouse)
     cursors = _cursors(tables, warehouse)
     deliveries = mark_backlog(list_deliveries(tables.read("feed_files")), cursors)
     counts = deliveries.groupBy("feed").agg(
@@ -33,7 +32,7 @@ def feed_backlog_status(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 def feed_file_catalog(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every delivery with its rank from the newest, whether it still waits, and its number of lines."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, warehouse)
     archive = Archive(tables)
     deliveries = mark_backlog(with_recency(archive.deliveries()), _cursors(tables, warehouse))
     sized = deliveries.join(archive.line_counts(), "file_path", "left").fillna(0, ["line_count"])
@@ -48,39 +47,42 @@ def search_feed_archive(
     deliveries = with_recency(list_deliveries(tables.read("feed_files"), (feed,)))
     searched = deliveries.where(F.col("recency").between(newest, oldest)).select("file_path", "recency")
     hits = tables.read("feed_lines").where(F.col("line").contains(text)).groupBy("file_path")
-    return searched.join(hits.agg(F.count("*").alias("hit_lines"), F.min("line_no").alias("first_line_no")), "file_path")
+    counts = hits.agg(F.count("*").alias("hit_lines"), F.min("line_no").alias("first_line_no"))
+    return searched.join(counts, "file_path")
 
 
 def read_alder_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Read Alder's headerless CSV by position and store it as CSV with a header."""
-    return transcode(Tables(spark, data_dir), Warehouse(spark, warehouse), ALDER)
+    return transcode(Tables(spark, data_dir, warehouse), ALDER)
 
 
 def read_hazel_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Read Hazel's CSV by each file's own header and store it under one common header."""
-    return transcode(Tables(spark, data_dir), Warehouse(spark, warehouse), HAZEL)
+    return transcode(Tables(spark, data_dir, warehouse), HAZEL)
 
 
 def read_upland_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Cut Upland's fixed-width lines into fields and store them as CSV with a header."""
-    return transcode(Tables(spark, data_dir), Warehouse(spark, warehouse), UPLAND)
+    return transcode(Tables(spark, data_dir, warehouse), UPLAND)
 
 
 def read_moorland_policies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Moorland's ``Policy`` elements as a flat table. Malformed lines are quarantined."""
-    return MOORLAND.policies(_parse_and_quarantine(Tables(spark, data_dir), Warehouse(spark, warehouse), MOORLAND))
+    return MOORLAND.policies(_parse_and_quarantine(Tables(spark, data_dir, warehouse), MOORLAND))
 
 
 def read_moorland_parties(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Moorland's ``Party`` elements as a flat table. Malformed lines are quarantined."""
-    return MOORLAND.parties(_parse_and_quarantine(Tables(spark, data_dir), Warehouse(spark, warehouse), MOORLAND))
+    return MOORLAND.parties(_parse_and_quarantine(Tables(spark, data_dir, warehouse), MOORLAND))
 
 
 def moorland_insured_policies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Moorland's policies with their insured person, stored with complete and incomplete ones apart."""
-    records = Archive(Tables(spark, data_dir)).records(MOORLAND).withColumn("complete", MOORLAND.is_staged())
-    insured = records.select(*POSITION, "policy_number", "eff_date", "first_name", "last_name", "birth_date", "complete")
-    return Warehouse(spark, warehouse).publish("moorland_insured_policies", insured, partition_by=["complete"])
+    tables = Tables(spark, data_dir, warehouse)
+    records = Archive(tables).records(MOORLAND).withColumn("complete", MOORLAND.is_staged())
+    person = ["first_name", "last_name", "birth_date"]
+    insured = records.select(*POSITION, "policy_number", "eff_date", *person, "complete")
+    return tables.warehouse.publish("moorland_insured_policies", insured, partition_by=["complete"])
 
 
 def moorland_product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,28 +98,29 @@ def moorland_product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Check every delivered line against its feed's layout, and store the faulty ones by feed with a reason."""
-    archive = Archive(Tables(spark, data_dir))
+    tables = Tables(spark, data_dir, warehouse)
+    archive = Archive(tables)
     faulty = reduce(DataFrame.unionByName, (faulty_lines(feed, archive.parsed(feed)) for feed in FEEDS))
-    return Warehouse(spark, warehouse).publish("archive_quarantine", faulty, split_by=F.col("feed"))
+    return tables.warehouse.publish("archive_quarantine", faulty, split_by=F.col("feed"))
 
 
-def transcode(tables: Tables, warehouse: Warehouse, feed: Feed) -> DataFrame:
+def transcode(tables: Tables, feed: Feed) -> DataFrame:
     """Store a feed's records as CSV with a header and its faulty lines in quarantine; return the CSV as read back."""
     table, parsed = f"{feed.name.lower()}_records", Archive(tables).parsed(feed)
-    with warehouse.transaction() as transaction:
+    with tables.warehouse.transaction() as transaction:
         transaction.replace(table, feed.layout.records(parsed), format="csv")
         transaction.put("archive_quarantine", feed.name, faulty_lines(feed, parsed))
-    return warehouse.read(table)
+    return tables.warehouse.read(table)
 
 
 def _cursors(tables: Tables, warehouse: str | None) -> DataFrame:
     """The CRM's cursors, moved on by what updates have applied to ``warehouse``."""
-    done = stored_cursors(Warehouse(tables.spark, warehouse)) if warehouse else None
+    done = stored_cursors(tables.warehouse) if warehouse else None
     return list_cursors(tables.read("carriers"), done=done)
 
 
-def _parse_and_quarantine(tables: Tables, warehouse: Warehouse, feed: Feed) -> DataFrame:
+def _parse_and_quarantine(tables: Tables, feed: Feed) -> DataFrame:
     parsed = Scratch(tables.spark).keep(Archive(tables).parsed(feed))
-    with warehouse.transaction() as transaction:
+    with tables.warehouse.transaction() as transaction:
         transaction.put("archive_quarantine", feed.name, faulty_lines(feed, parsed))
     return parsed

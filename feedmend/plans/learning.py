@@ -22,7 +22,7 @@ def learned_identity_linker(spark: SparkSession, data_dir: str, warehouse: str |
     The model is stored as ``identity_linker``, for ``IdentityLinker.from_table``, and its accuracy on held-out rows
     as ``identity_linker_accuracy``.
     """
-    tables, scratch = Tables(spark, data_dir), Scratch(spark)
+    tables, scratch = Tables(spark, data_dir, warehouse), Scratch(spark)
     rows, policies = tables.read("staged_rows"), keyed_policies(tables)
     examples = scratch.keep(linker.labelled_examples(rows, policies))
     training = examples.where("NOT held_out")
@@ -32,7 +32,7 @@ def learned_identity_linker(spark: SparkSession, data_dir: str, warehouse: str |
     model = linker.IdentityLinker.calibrate(slips, training, candidates)
 
     accuracy = linker.accuracy_report(model.choose(examples.where("held_out"), candidates))
-    with Warehouse(spark, warehouse).transaction() as transaction:
+    with tables.warehouse.transaction() as transaction:
         transaction.replace("identity_linker", model.to_table(spark))
         transaction.replace("identity_linker_accuracy", accuracy)
     return model.choose(rows, candidates).select("feed", "line_no", "policy_id", "score")
@@ -43,19 +43,19 @@ def application_fallout_model(spark: SparkSession, data_dir: str, warehouse: str
 
     The model is stored for ``load_fallout_model``, and its quality on held-out policies as ``fallout_model_quality``.
     """
-    store = Warehouse(spark, warehouse)
-    featured = fallout.with_features(Tables(spark, data_dir).read("policies"))
+    tables = Tables(spark, data_dir, warehouse)
+    featured = fallout.with_features(tables.read("policies"))
     labelled = featured.where("label IS NOT NULL").withColumn("held_out", is_held_out("policy_id"))
     counts = labelled.groupBy(*fallout.FEATURES, "label", "held_out").agg(F.count("*").alias("weight"))
     with Scratch(spark) as scratch:
         cells, measured = scratch.keep_and_measure(counts, cells=F.count("*"))
         if not measured["cells"]:
             return featured.selectExpr("policy_id", "label", "double(null) AS risk")
-        folder = OwnFolder(spark, f"{store.root}/models", "fallout")
+        folder = OwnFolder(spark, f"{tables.warehouse.root}/models", "fallout")
         fallout.fit(cells.where("NOT held_out")).save(folder.path)
         # A freshly fitted model drags its training summary, and with it the session, into every task.
         model = PipelineModel.load(folder.path)
-        with store.transaction() as transaction:
+        with tables.warehouse.transaction() as transaction:
             transaction.state["fallout_model"] = folder.name
             transaction.replace("fallout_model_quality", fallout.quality_report(model, cells.where("held_out")))
     return fallout.with_risk(model, featured).select("policy_id", "label", "risk")
@@ -66,12 +66,12 @@ def load_fallout_model(warehouse: Warehouse) -> PipelineModel:
     return PipelineModel.load(f"{warehouse.root}/models/{warehouse.state['fallout_model']}")
 
 
-def suggest_code_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_code_mappings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Propose a ``code_maps`` row for each unknown status and plan in the archive, for a person to approve.
 
     ``confidence`` is the model's probability for the proposal. It is low where the code seems to mean something new,
     and null, like the proposal, where there is no evidence at all.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, warehouse)
     usage = code_usage(used_codes(Archive(tables).canonical_rows()), keyed_policies(tables))
     return suggest(Scratch(spark).keep(usage), tables.read("code_maps"))

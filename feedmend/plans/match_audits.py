@@ -15,9 +15,9 @@ from feedmend.sources.tables import Tables
 NO_STATUS = "(none)"
 
 
-def unmatched_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_feed_rows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The staged rows that match no policy, each with the first reason that applies."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, warehouse)
     by_number = policies_with_feed(tables).groupBy(real_number().alias("number"))
     holders = by_number.agg(F.collect_set("feed").alias("holding_feeds"))
     unmatched = match_staged(tables).unmatched_rows().withColumn("number", real_number())
@@ -33,9 +33,9 @@ def unmatched_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.select("feed", "line_no", "policy_number", reason.alias("reason"))
 
 
-def conflicting_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_status_reports(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The numbers for which a staged file states different statuses. These cancel a match without notice."""
-    rows = Tables(spark, data_dir).read("staged_rows").where(feed_has(FEEDS) & is_real())
+    rows = Tables(spark, data_dir, warehouse).read("staged_rows").where(feed_has(FEEDS) & is_real())
     variants = rows.groupBy("feed", "policy_number", "raw_status").agg(
         F.count("*").alias("row_count"), F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
     )
@@ -48,12 +48,13 @@ def conflicting_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbers.where("variants > 1")
 
 
-def status_drift_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_drift_matrix(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Matched policies counted by the CRM's status and the carrier's, with each cell's share of its CRM status."""
-    matching = match_staged(Tables(spark, data_dir))
+    matching = match_staged(Tables(spark, data_dir, warehouse))
     readings = ["early_status", "late_status"]
     # The sets are no larger than the CRM's status vocabulary.
-    reported = matching.rows.fillna(NO_STATUS, readings).groupBy(*LINK).agg(*(F.collect_set(c).alias(c) for c in readings))
+    sets = [F.collect_set(reading).alias(reading) for reading in readings]
+    reported = matching.rows.fillna(NO_STATUS, readings).groupBy(*LINK).agg(*sets)
     crossed = lookup(matching.policies, reported, LINK, "inner").select(
         "feed",
         F.coalesce("status", F.lit(NO_STATUS)).alias("crm_status"),
@@ -64,9 +65,9 @@ def status_drift_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.withColumn("share", F.col("policy_count") / total)
 
 
-def policies_missing_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def policies_missing_from_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Active or pending policies that no staged row matches. A row with their identity hints at a mistyped number."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, warehouse)
     missing = match_staged(tables).unmatched_policies().where(F.col("status").isin(ACTIVE, PENDING))
     by_key = tables.read("staged_rows").where(is_real()).groupBy("feed", "identity_key")
     hints = by_key.agg(F.min("policy_number").alias("suggested_number"))
@@ -75,9 +76,9 @@ def policies_missing_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return hinted.select("policy_id", "feed", "policy_number", "status", "suggested_number")
 
 
-def match_coverage_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_coverage_by_carrier(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per issuing carrier: how many of its policies the feed reaches, each counted under its best tier."""
-    matching = match_staged(Tables(spark, data_dir))
+    matching = match_staged(Tables(spark, data_dir, warehouse))
     tiers = [EXACT, PREFIX, IDENTITY]
     best = matching.rows.groupBy(*LINK).agg(F.min(F.array_position(F.lit(tiers), F.col("tier"))).alias("best"))
     reached = lookup(matching.policies.where("feed IS NOT NULL"), best, LINK, scatter_by="policy_id")

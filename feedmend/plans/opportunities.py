@@ -13,32 +13,31 @@ from feedmend.operators.opportunities import (
 )
 from feedmend.sources.tables import Tables
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Warehouse
 
 
 def create_opportunity_children(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Append one child for each line of insurance that an inserted opportunity asks for, unless it is stored already."""
-    children = wanted_children(first_inserts(inserts_of(Tables(spark, data_dir).read("opportunity_events"))))
-    store = Warehouse(spark, warehouse)
-    with store.transaction() as transaction:
+    """Append one child for each line of insurance that an inserted opportunity asks for, unless it is stored."""
+    tables = Tables(spark, data_dir, warehouse)
+    children = wanted_children(first_inserts(inserts_of(tables.read("opportunity_events"))))
+    with tables.warehouse.transaction() as transaction:
         transaction.append_new("opportunity_children", children, key=children.columns)
-    return store.read("opportunity_children")
+    return tables.warehouse.read("opportunity_children")
 
 
 def cascade_delete_opportunities(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish a new version of the opportunity table without the deleted ids and all their descendants."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, warehouse)
     with Scratch(spark) as scratch:
         deleted = deletes_of(tables.read("opportunity_events"))
         remaining = cascade_delete(tables.read("opportunities"), deleted, scratch)
-        return Warehouse(spark, warehouse).publish("opportunities", remaining)
+        return tables.warehouse.publish("opportunities", remaining)
 
 
-def opportunity_child_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def opportunity_child_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The opportunities whose children are missing, doubled or not asked for."""
-    return child_discrepancies(Tables(spark, data_dir).read("opportunities"))
+    return child_discrepancies(Tables(spark, data_dir, warehouse).read("opportunities"))
 
 
-def opportunity_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def opportunity_roots(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each opportunity's top ancestor, depth and family size: how far a delete would reach, and where links break."""
-    return find_roots(Tables(spark, data_dir).read("opportunities"), Scratch(spark))
+    return find_roots(Tables(spark, data_dir, warehouse).read("opportunities"), Scratch(spark))

@@ -14,9 +14,9 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 QUANTILE_ACCURACY = 1000
 
 
-def feed_policy_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_policy_extract(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each feed's policies in the form that matching compares."""
-    policies = policies_with_feed(Tables(spark, data_dir)).where("feed IS NOT NULL")
+    policies = policies_with_feed(Tables(spark, data_dir, warehouse)).where("feed IS NOT NULL")
     return policies.withColumn("policy_number", normalized_number()).select(
         "policy_id",
         "feed",
@@ -28,14 +28,14 @@ def feed_policy_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def policy_number_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_number_multiplicity(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """How many policies, and of how many carriers, hold each real number."""
-    by_number = Tables(spark, data_dir).read("policies").where(is_real()).groupBy("policy_number")
+    by_number = Tables(spark, data_dir, warehouse).read("policies").where(is_real()).groupBy("policy_number")
     counts = by_number.agg(F.count("*").alias("holders"), F.count_distinct("carrier_id").alias("carrier_count"))
     return counts.withColumn("ambiguous", F.col("holders") > 1)
 
 
-def policy_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_date_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """One row for each date that a policy's status calls for and that it lacks, and for dates out of order."""
     status = F.col("status")
     checks = {
@@ -45,13 +45,13 @@ def policy_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "ends_before_approval": F.least("withdrawn_date", "termination_date") < F.col("approval_date"),
     }
     problem = F.explode(F.array(*(F.when(failed, name) for name, failed in checks.items()))).alias("problem")
-    checked = Tables(spark, data_dir).read("policies").select("policy_id", problem, "status", "synced")
+    checked = Tables(spark, data_dir, warehouse).read("policies").select("policy_id", problem, "status", "synced")
     return checked.where("problem IS NOT NULL")
 
 
-def days_in_force_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_in_force_quantiles(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """How long policies stay in force, by feed and status: exact counts, and quantiles from a mergeable sketch."""
-    policies = policies_with_feed(Tables(spark, data_dir)).where("feed IS NOT NULL AND status IS NOT NULL")
+    policies = policies_with_feed(Tables(spark, data_dir, warehouse)).where("feed IS NOT NULL AND status IS NOT NULL")
     finite = policies.where(F.abs("days_in_force") < float("inf"))
     groups = finite.groupBy("feed", "status").agg(
         F.count("*").alias("policy_count"),
@@ -61,16 +61,18 @@ def days_in_force_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumns({name: F.get("quantiles", i) for i, name in enumerate(QUANTILES)}).drop("quantiles")
 
 
-def frequent_policy_numbers(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+def frequent_policy_numbers(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, min_share: float = 0.002
+) -> DataFrame:
     """The values that at least ``min_share`` of the numbered policies hold: the stand-ins that clerks type.
 
     A frequent-items sketch names at most 2 / ``min_share`` candidates, among them every such value. Only those are
     broadcast and counted exactly, so the many numbers that occur once are never shuffled.
     """
-    numbers = Tables(spark, data_dir).read("policies").where("policy_number IS NOT NULL").select("policy_number")
+    numbers = Tables(spark, data_dir, warehouse).read("policies").select("policy_number").dropna()
     sketch = numbers.freqItems(["policy_number"], support=min_share / 2)
     candidates = sketch.select(F.explode("policy_number_freqItems").alias("policy_number"))
     shortlisted = numbers.join(F.broadcast(candidates), "policy_number", "left_semi")
     counts = shortlisted.groupBy("policy_number").agg(F.count("*").alias("holders"))
-    frequent = counts.where(F.col("holders") >= max(2, min_share * numbers.count()))
+    frequent = counts.where("holders > 1").where(F.try_divide("holders", F.lit(numbers.count())) >= min_share)
     return frequent.withColumn("is_placeholder", is_placeholder())

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from feedmend.sources.rates import parse_responses, rate_observations, unusable_responses
 from feedmend.sources.tables import Tables
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Warehouse
 
 QUOTE = ["base", "rate_date", "symbol"]
 
@@ -23,8 +22,9 @@ def flatten_rate_history(
     end: date = date(2019, 6, 1),
 ) -> DataFrame:
     """One row per answer, day and symbol for a base currency. Failed and unreadable answers are set aside."""
-    parsed = parse_responses(Tables(spark, data_dir).read("rate_responses"))
-    Warehouse(spark, warehouse).publish("unusable_rate_responses", unusable_responses(parsed))
+    tables = Tables(spark, data_dir, warehouse)
+    parsed = parse_responses(tables.read("rate_responses"))
+    tables.warehouse.publish("unusable_rate_responses", unusable_responses(parsed))
     wanted = (F.col("base") == base) & F.col("symbol").isin(*symbols) & F.col("rate_date").between(start, end)
     return rate_observations(parsed).where(wanted).select("response_id", "rate_date", "symbol", "rate")
 
@@ -35,12 +35,12 @@ def upsert_daily_rates(spark: SparkSession, data_dir: str, warehouse: str | None
     A second table remembers each distinct rate with its latest sighting. Merging into that is idempotent and
     commutative, so answers can be loaded in any order, in portions or twice, and ``versions`` still comes out right.
     """
-    store = Warehouse(spark, warehouse)
-    observed = rate_observations(parse_responses(Tables(spark, data_dir).read("rate_responses")))
-    with Scratch(spark) as scratch, store.transaction() as transaction:
+    tables = Tables(spark, data_dir, warehouse)
+    observed = rate_observations(parse_responses(tables.read("rate_responses")))
+    with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
         sightings = scratch.keep(_latest_sightings(observed.withColumn("seen", F.struct("fetched_at", "response_id"))))
-        if "rate_sightings" in store:
-            earlier = store.read("rate_sightings").join(sightings, QUOTE, "left_semi")
+        if "rate_sightings" in tables.warehouse:
+            earlier = tables.warehouse.read("rate_sightings").join(sightings, QUOTE, "left_semi")
             sightings = scratch.keep(_latest_sightings(sightings.unionByName(earlier)))
         latest = sightings.groupBy(*QUOTE).agg(
             F.max_by("rate", "seen").alias("rate"),
@@ -49,7 +49,7 @@ def upsert_daily_rates(spark: SparkSession, data_dir: str, warehouse: str | None
         )
         transaction.upsert("rate_sightings", sightings, key=[*QUOTE, "rate"])
         transaction.upsert("daily_rates", latest, key=QUOTE)
-    return store.read("daily_rates")
+    return tables.warehouse.read("daily_rates")
 
 
 def _latest_sightings(sightings: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from feedmend.functions.statuses import is_pending
 from feedmend.operators.changes import (
     PATCHED_FIELDS,
     accept_offers,
+    apply_patches,
     field_changes,
     list_changes,
     list_exceptions,
@@ -24,7 +25,6 @@ from feedmend.operators.matching import IDENTITY, Matching, match, prepare_rows
 from feedmend.operators.policies import with_feed
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,43 +42,43 @@ def match_staged(tables: Tables, feeds: Feeds = FEEDS) -> Matching:
     return match(prepared_rows(tables, feeds), policies_with_feed(tables, feeds), feeds)
 
 
-def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_candidates(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every staged row and policy that match, with the tier and the translated status, which is null if unmapped."""
-    return match_staged(Tables(spark, data_dir)).pairs()
+    return match_staged(Tables(spark, data_dir, warehouse)).pairs()
 
 
 def reconcile_two_tier(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Alder's changes: matched by number, then by identity, which fills in placeholders."""
-    return reconcile_feed(Tables(spark, data_dir), Warehouse(spark, warehouse), ALDER)
+    return reconcile_feed(Tables(spark, data_dir, warehouse), ALDER)
 
 
 def reconcile_ambiguous(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Hazel's changes: as Alder's, but a number that several policies hold is resolved by identity."""
-    return reconcile_feed(Tables(spark, data_dir), Warehouse(spark, warehouse), HAZEL)
+    return reconcile_feed(Tables(spark, data_dir, warehouse), HAZEL)
 
 
 def reconcile_prefixed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Moorland's changes: matched by number, by number without its prefix, then by identity."""
-    return reconcile_feed(Tables(spark, data_dir), Warehouse(spark, warehouse), MOORLAND)
+    return reconcile_feed(Tables(spark, data_dir, warehouse), MOORLAND)
 
 
 def reconcile_settled(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Upland's changes: as Hazel's, but ambiguous policies whose status the file confirms are left out."""
-    return reconcile_feed(Tables(spark, data_dir), Warehouse(spark, warehouse), UPLAND)
+    return reconcile_feed(Tables(spark, data_dir, warehouse), UPLAND)
 
 
-def reconcile_feed(tables: Tables, warehouse: Warehouse, feed: Feed) -> DataFrame:
+def reconcile_feed(tables: Tables, feed: Feed) -> DataFrame:
     """Which of a feed's policies must change, and to what. Matches with an unmapped status are stored as rejects."""
     matching = match_staged(tables, (feed,)).stored(Scratch(tables.spark))
-    with warehouse.transaction() as transaction:
+    with tables.warehouse.transaction() as transaction:
         transaction.put("rejected_matches", feed.name, matching.rejects())
     changes = list_changes(with_offers(matching), (feed,))
     return changes.select("policy_id", "policy_number", "feed_number", "status", "tier")
 
 
-def reconcile_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_run_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """A dry run: per feed, how many changes there are, and how many would be reported or blocked as pending."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, warehouse)
     staged = tables.read("staged_rows").groupBy("feed").agg(F.count("*").alias("staged"))
     changes = list_changes(with_offers(match_staged(tables)))
     counts = changes.groupBy("feed").agg(
@@ -90,18 +90,23 @@ def reconcile_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_names(spark).join(staged, "feed", "left").join(counts, "feed", "left").fillna(0)
 
 
-def status_patches(spark: SparkSession, data_dir: str, today: date = BUSINESS_DATE) -> DataFrame:
+def status_patches(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE
+) -> DataFrame:
     """All feeds' changes as sparse patches, each with the date that belongs to its new status."""
-    return list_patches(with_offers(match_staged(Tables(spark, data_dir))), today)
+    return list_patches(with_offers(match_staged(Tables(spark, data_dir, warehouse))), today)
 
 
 def apply_status_patches(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE
 ) -> DataFrame:
-    """Apply all feeds' patches once, publish the result as a new version of the policy table and read that back."""
-    patched = accept_offers(with_offers(match_staged(Tables(spark, data_dir))), today)
-    published = Warehouse(spark, warehouse).publish("policies", patched.select(*columns_of("policies")))
-    return published.select("policy_id", *PATCHED_FIELDS)
+    """Apply all feeds' patches once, publish them with the new version of the policy table, and read that back."""
+    tables = Tables(spark, data_dir, warehouse)
+    with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
+        patches = scratch.keep(list_patches(with_offers(match_staged(tables)), today))
+        transaction.replace("status_patches", patches)
+        transaction.replace("policies", apply_patches(tables.read("policies"), patches))
+    return tables.warehouse.read("policies").select("policy_id", *PATCHED_FIELDS)
 
 
 def policy_change_log(
@@ -115,12 +120,13 @@ def policy_change_log(
 
     A run is named by ``run_id``, by default its date. Repeating it appends nothing and returns what was logged.
     """
-    store, run_id = Warehouse(spark, warehouse), run_id or today.isoformat()
-    if run_id not in store.parts("policy_change_log"):
-        changes = field_changes(accept_offers(with_offers(match_staged(Tables(spark, data_dir))), today))
-        with store.transaction() as transaction:
+    tables = Tables(spark, data_dir, warehouse)
+    run_id = run_id or today.isoformat()
+    if run_id not in tables.warehouse.parts("policy_change_log"):
+        changes = field_changes(accept_offers(with_offers(match_staged(tables)), today))
+        with tables.warehouse.transaction() as transaction:
             transaction.put("policy_change_log", run_id, changes.withColumn("run_id", F.lit(run_id)))
-    return store.read("policy_change_log", [run_id]).drop("run_id")
+    return tables.warehouse.read("policy_change_log", [run_id]).drop("run_id")
 
 
 def reconcile_to_fixpoint(
@@ -130,23 +136,24 @@ def reconcile_to_fixpoint(
 
     The passes used, and whether their limit was reached, are logged and kept in the version's state.
     """
-    store = Warehouse(spark, warehouse)
-    with Scratch(spark) as scratch, store.transaction() as transaction:
-        _, settlement = _settle_staged(Tables(spark, data_dir), today, scratch)
+    tables = Tables(spark, data_dir, warehouse)
+    with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
+        _, settlement = _settle_staged(tables, today, scratch)
         transaction.replace("policies", settlement.policies.select(*columns_of("policies")))
         transaction.state["reconciliation"] = {"passes": settlement.passes, "limit_reached": settlement.limit_reached}
-    return store.read("policies").select("policy_id", *PATCHED_FIELDS)
+    return tables.warehouse.read("policies").select("policy_id", *PATCHED_FIELDS)
 
 
 def exception_report(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE
 ) -> DataFrame:
     """The changes that reconciliation cannot clear, stored as one CSV report for each feed that has any."""
+    tables = Tables(spark, data_dir, warehouse)
     scratch = Scratch(spark)
-    rows, settlement = _settle_staged(Tables(spark, data_dir), today, scratch)
+    rows, settlement = _settle_staged(tables, today, scratch)
     exceptions = scratch.keep(list_exceptions(settlement.policies, rows))
     reports = exceptions.hint("rebalance", "feed")
-    Warehouse(spark, warehouse).publish("exception_reports", reports, format="csv", split_by=F.col("feed"))
+    tables.warehouse.publish("exception_reports", reports, format="csv", split_by=F.col("feed"))
     return exceptions
 
 

@@ -4,39 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.feeds import ALDER, FEEDS, HAZEL, MOORLAND, UPLAND, Feed, Feeds, feed_has
+from feedmend.functions.text import folder_name
 from feedmend.operators.staging import STAGED_VALUES
 from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables, columns_of
-from feedmend.storage.warehouse import Warehouse
 
 
 def stage_alder_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stage every Alder record."""
-    return stage_archive(Tables(spark, data_dir), Warehouse(spark, warehouse), ALDER)
+    return stage_archive(Tables(spark, data_dir, warehouse), ALDER)
 
 
 def stage_hazel_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stage the Hazel records that have a birth date and are not of the excluded product."""
-    return stage_archive(Tables(spark, data_dir), Warehouse(spark, warehouse), HAZEL)
+    return stage_archive(Tables(spark, data_dir, warehouse), HAZEL)
 
 
 def stage_moorland_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stage Moorland's complete policies."""
-    return stage_archive(Tables(spark, data_dir), Warehouse(spark, warehouse), MOORLAND)
+    return stage_archive(Tables(spark, data_dir, warehouse), MOORLAND)
 
 
 def stage_upland_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stage the Upland records that have an effective date, with their numbers repaired."""
-    return stage_archive(Tables(spark, data_dir), Warehouse(spark, warehouse), UPLAND)
+    return stage_archive(Tables(spark, data_dir, warehouse), UPLAND)
 
 
-def stage_archive(tables: Tables, warehouse: Warehouse, feed: Feed) -> DataFrame:
+def stage_archive(tables: Tables, feed: Feed) -> DataFrame:
     """Build number, raw status, identity key and dates for all of a feed's deliveries, and store each file's apart."""
     staged = Archive(tables).staged_rows((feed,)).select(*POSITION, *STAGED_VALUES)
     # Rebalancing gathers a small file's rows in one task, and still splits a huge file over many.
-    balanced = staged.hint("rebalance", "file_path")
-    return warehouse.publish(f"{feed.name.lower()}_staged_files", balanced, partition_by=["file_path"])
+    by_file = staged.withColumn("delivery", folder_name("file_path")).hint("rebalance", "file_path")
+    stored = tables.warehouse.publish(f"{feed.name.lower()}_staged_files", by_file, partition_by=["delivery"])
+    return stored.drop("delivery")
 
 
 def replace_staged_rows(
@@ -47,15 +48,16 @@ def replace_staged_rows(
     The table has one part per feed, so the other feeds' files are not rewritten. An empty delivery empties its feed;
     a feed without deliveries keeps its rows. A new warehouse starts from the input table ``staged_rows``.
     """
-    tables, store = Tables(spark, data_dir), Warehouse(spark, warehouse)
-    if "staged_rows" not in store:
-        store.publish("staged_rows", tables.read("staged_rows").where(feed_has(FEEDS)), split_by=F.col("feed"))
+    tables = Tables(spark, data_dir, warehouse)
+    if "staged_rows" not in tables.warehouse:
+        given = tables.read("staged_rows").where(feed_has(FEEDS))
+        tables.warehouse.publish("staged_rows", given, split_by=F.col("feed"))
 
     archive = Archive(tables)
     newest = dict(archive.deliveries(feeds).groupBy("feed").agg(F.max_by("file_path", "sort_key")).collect())
-    with store.transaction() as transaction:
+    with tables.warehouse.transaction() as transaction:
         for feed in feeds:
             if feed.name in newest:
                 staged = archive.staged_rows((feed,), paths=[newest[feed.name]])
                 transaction.put("staged_rows", feed.name, staged.select(*columns_of("staged_rows")))
-    return store.read("staged_rows")
+    return tables.warehouse.read("staged_rows")

@@ -28,7 +28,9 @@ def _reordered(text: str) -> str:
 
 
 STAGED = rf"""{RECORDS},
-hazel_planned AS (SELECT *, if(contains(product, 'HMO'), replace(product, ' ', ''), product) AS plan FROM hazel_records),
+hazel_planned AS (
+    SELECT *, if(contains(product, 'HMO'), replace(product, ' ', ''), product) AS plan FROM hazel_records
+),
 alder_staged AS (
     SELECT file_path, line_no, policy AS policy_number, status_reason AS raw_status,
            insured_last || '_' || {_spelled(_month_first("insured_birth_date"), "_")} || '_' || {_ZIP} || '_Alder_'

@@ -18,7 +18,6 @@ from feedmend.operators.deliveries import list_backlog
 from feedmend.operators.policies import with_feed
 from feedmend.operators.replay import FILES_PER_BATCH, Delivery, FeedError, PolicyBook
 from feedmend.sources.tables import Tables
-from feedmend.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,36 +39,36 @@ def update_alder_policies(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE
 ) -> DataFrame:
     """Apply Alder's waiting files, oldest first, and return Alder's policies."""
-    return _update_one(Tables(spark, data_dir), Warehouse(spark, warehouse), ALDER, today)
+    return _update_one(Tables(spark, data_dir, warehouse), ALDER, today)
 
 
 def update_hazel_policies(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE
 ) -> DataFrame:
     """Apply Hazel's waiting files, by the dates in their names, and return Hazel's policies."""
-    return _update_one(Tables(spark, data_dir), Warehouse(spark, warehouse), HAZEL, today)
+    return _update_one(Tables(spark, data_dir, warehouse), HAZEL, today)
 
 
 def update_moorland_policies(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE
 ) -> DataFrame:
     """Apply Moorland's waiting files and return Moorland's policies. Incomplete records are only reported."""
-    return _update_one(Tables(spark, data_dir), Warehouse(spark, warehouse), MOORLAND, today)
+    return _update_one(Tables(spark, data_dir, warehouse), MOORLAND, today)
 
 
 def update_upland_policies(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE
 ) -> DataFrame:
     """Apply Upland's waiting files, oldest first, and return Upland's policies."""
-    return _update_one(Tables(spark, data_dir), Warehouse(spark, warehouse), UPLAND, today)
+    return _update_one(Tables(spark, data_dir, warehouse), UPLAND, today)
 
 
 def update_all_feeds(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE, feeds: Feeds = FEEDS
 ) -> DataFrame:
     """Update the feeds in turn against one policy table, and return the ledger of what each file did."""
-    tables = Tables(spark, data_dir)
-    book = PolicyBook(tables, Warehouse(spark, warehouse), today)
+    tables = Tables(spark, data_dir, warehouse)
+    book = PolicyBook(tables, today)
     _raise_failures(update_feeds(tables, book, feeds))
     return book.ledger().drop("passes", "limit_reached")
 
@@ -80,8 +79,7 @@ def update_feeds(tables: Tables, book: PolicyBook, feeds: Feeds = FEEDS) -> list
     while healthy := tuple(feed for feed in feeds if feed not in errors):
         batch = _next_batch(tables, book, healthy)
         try:
-            if batch:
-                book.apply(batch)
+            book.apply(batch)
         except FeedError as error:
             errors[error.feed] = error
             continue
@@ -101,8 +99,8 @@ def _next_batch(tables: Tables, book: PolicyBook, feeds: Feeds) -> list[Delivery
     return [Delivery(feeds[row.turn], row.file_path) for row in first]
 
 
-def _update_one(tables: Tables, warehouse: Warehouse, feed: Feed, today: date) -> DataFrame:
-    book = PolicyBook(tables, warehouse, today)
+def _update_one(tables: Tables, feed: Feed, today: date) -> DataFrame:
+    book = PolicyBook(tables, today)
     _raise_failures(update_feeds(tables, book, (feed,)))
     policies = with_feed(book.policies(), tables.read("carriers"), (feed,))
     return policies.where("feed IS NOT NULL").select("policy_id", *PATCHED_FIELDS)

@@ -34,7 +34,8 @@ def read_lines(landing: Folder, feed: Feed, paths: Sequence[str]) -> DataFrame:
     scanned = feed.layout.scan(landing.spark, literal_paths)
     absolute = F.url_decode(F.replace(F.regexp_replace("uri", r"\A[^:]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
     located = scanned.withColumn("file_path", F.substr(absolute, F.lit(len(landing.absolute_path()) + 2)))
-    return number_in_blocks(located, "file_path", ["block"], "position", "line_no").select("file_path", "line_no", "line")
+    numbered = number_in_blocks(located, "file_path", ["block"], "position", "line_no")
+    return numbered.select("file_path", "line_no", "line")
 
 
 def import_landing(tables: Tables, landing_dir: str, feeds: Feeds = FEEDS) -> int:

@@ -19,7 +19,7 @@ class Layout(ABC):
     fields: Sequence[str]
 
     def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """Raw files as ``(uri, block, position, line)``. Within a file, lines are in the order of block and position."""
+        """Raw files as ``(uri, block, position, line)``. Block and position give the order within a file."""
         return spark.read.text(list(paths)).selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS block",

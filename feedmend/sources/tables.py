@@ -1,7 +1,11 @@
 """The input tables: exports of the CRM and the archive of the carriers' files, as ``<name>.parquet`` in one folder."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmend.storage.warehouse import Warehouse
+
 SCHEMAS = {
     "feed_files": "file_path string, feed string, arrived_at timestamp_ntz",
     "feed_lines": "file_path string, line_no bigint, line string",
@@ -39,16 +43,28 @@ def columns_of(table: str) -> list[str]:
 
 
 class Tables:
-    """The tables in one folder. Each may be a single Parquet file or a folder of them."""
+    """What a job reads, and where it stores its results.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Each input table in ``folder`` may be a single Parquet file or a folder of them, and is never changed by a job. Once
+    a job has stored a table of the same name in the ``warehouse``, such as ``policies``, that is read in its place.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, warehouse: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._warehouse_root = warehouse
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """The named warehouse, or else a new one in the cluster's shared folder."""
+        return Warehouse(self.spark, self._warehouse_root)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        if self._warehouse_root and table in self.warehouse:
+            return self.warehouse.read(table).select(*columns_of(table))
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:

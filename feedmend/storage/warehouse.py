@@ -27,6 +27,7 @@ FORMAT_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",

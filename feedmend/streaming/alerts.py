@@ -9,7 +9,6 @@ from feedmend.operators.codes import translate_statuses
 from feedmend.operators.policies import with_feed
 from feedmend.operators.skew import lookup
 from feedmend.sources.tables import Tables
-from feedmend.storage.warehouse import Warehouse
 from feedmend.streaming.runner import maintain_aggregate
 
 ENDED = [WITHDRAWN, TERMINATED, DECEASED]
@@ -20,11 +19,11 @@ def stream_lapse_alerts(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep one alert per active policy that staged rows report as ended, with the first such row and their number."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, warehouse)
     policies = with_feed(tables.read("policies"), tables.read("carriers"))
     return maintain_aggregate(
         tables.stream("staged_rows", files_per_batch),
-        Warehouse(spark, warehouse),
+        tables.warehouse,
         "lapse_alerts",
         key=["policy_id"],
         contributions=lambda rows: lapse_alerts(rows, policies, tables.read("code_maps")),

@@ -6,7 +6,7 @@ from feedmend.operators.opportunities import cascade_delete, deletes_of, first_i
 from feedmend.operators.timeline import merge_heads, timeline_heads, timeline_items
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Transaction, Warehouse
+from feedmend.storage.warehouse import Transaction
 from feedmend.streaming.runner import commit_batches, maintain_aggregate
 
 
@@ -14,9 +14,9 @@ def stream_timeline_heads(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each record's latest activity and its count of open items current as tasks are logged."""
-    items = timeline_items(Tables(spark, data_dir).stream("tasks", files_per_batch))
-    store = Warehouse(spark, warehouse)
-    return maintain_aggregate(items, store, "timeline_heads", ["parent_id"], timeline_heads, merge_heads)
+    tables = Tables(spark, data_dir, warehouse)
+    items = timeline_items(tables.stream("tasks", files_per_batch))
+    return maintain_aggregate(items, tables.warehouse, "timeline_heads", ["parent_id"], timeline_heads, merge_heads)
 
 
 def stream_maintain_children(
@@ -28,17 +28,17 @@ def stream_maintain_children(
     deleted ids, which are both stored and do not depend on that order. A delete is final, also for rows that are
     inserted below it later. Children have no id until the CRM assigns one.
     """
-    tables, store = Tables(spark, data_dir), Warehouse(spark, warehouse)
+    tables = Tables(spark, data_dir, warehouse)
 
     def merge(events: DataFrame, transaction: Transaction, scratch: Scratch) -> None:
         events = scratch.keep(events)
-        transaction.append("opportunity_events", events)
-        if "opportunity_events" in store:
-            events = events.unionByName(store.read("opportunity_events"))
-        transaction.replace("opportunities", apply_events(tables.read("opportunities"), events, scratch))
+        transaction.append("received_opportunity_events", events)
+        if "received_opportunity_events" in tables.warehouse:
+            events = events.unionByName(tables.warehouse.read("received_opportunity_events"))
+        transaction.replace("live_opportunities", apply_events(tables.read("opportunities"), events, scratch))
 
-    commit_batches(tables.stream("opportunity_events", files_per_batch), store, "opportunities", merge)
-    return store.read("opportunities")
+    commit_batches(tables.stream("opportunity_events", files_per_batch), tables.warehouse, "live_opportunities", merge)
+    return tables.warehouse.read("live_opportunities")
 
 
 def apply_events(opportunities: DataFrame, events: DataFrame, scratch: Scratch) -> DataFrame:

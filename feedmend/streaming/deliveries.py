@@ -6,7 +6,6 @@ arrival, with files that arrived at the same instant together.
 
 from collections.abc import Mapping
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Transaction, Warehouse
+from feedmend.storage.warehouse import Transaction
 from feedmend.streaming.runner import commit_batches, maintain_aggregate, run_stream
 
 
@@ -29,18 +28,18 @@ def stream_new_files(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Take in the lines of each new delivery exactly once, and move its feed's cursor in the same commit."""
-    tables, store = Tables(spark, data_dir), Warehouse(spark, warehouse)
+    tables = Tables(spark, data_dir, warehouse)
 
     def take_in(listing: DataFrame, transaction: Transaction, scratch: Scratch) -> None:
-        cursors = store.state.get("intake cursors", {})
+        cursors = tables.warehouse.state.get("intake cursors", {})
         accepted = scratch.keep(_accepted(listing, tables, cursors))
         newest = accepted.groupBy("feed").agg(F.max_by("file_path", "sort_key"))
         transaction.state["intake cursors"] = cursors | dict(newest.collect())
         lines = tables.read("feed_lines").join(accepted, "file_path").select(*POSITION, "feed", "line")
         transaction.append("accepted_lines", lines, partition_by=["feed"])
 
-    commit_batches(tables.stream("feed_files", files_per_batch), store, "accepted_lines", take_in)
-    return store.read("accepted_lines")
+    commit_batches(tables.stream("feed_files", files_per_batch), tables.warehouse, "accepted_lines", take_in)
+    return tables.warehouse.read("accepted_lines")
 
 
 def stream_reconcile_feeds(
@@ -54,30 +53,33 @@ def stream_reconcile_feeds(
 
     Each file is committed with its cursor, so a replayed batch finds the files that it has applied behind it.
     """
-    tables, store = Tables(spark, data_dir), Warehouse(spark, warehouse)
-    book = PolicyBook(tables, store, today)
+    tables = Tables(spark, data_dir, warehouse)
+    book = PolicyBook(tables, today)
     feeds = {feed.name: feed for feed in FEEDS}
 
     def reconcile(listing: DataFrame, _batch_id: int) -> None:
-        in_turn = _accepted(listing, tables, book.cursors).orderBy("arrived_at", "feed", "sort_key")
-        for files in batched(in_turn.select("feed", "file_path").toLocalIterator(), FILES_PER_BATCH):
+        while True:
+            in_turn = _accepted(listing, tables, book.cursors).orderBy("arrived_at", "feed", "sort_key")
+            files = in_turn.head(FILES_PER_BATCH)
             book.apply([Delivery(feeds[file.feed], file.file_path) for file in files])
+            if len(files) < FILES_PER_BATCH:
+                return
 
-    run_stream(tables.stream("feed_files", files_per_batch), store, "policies", reconcile)
+    run_stream(tables.stream("feed_files", files_per_batch), tables.warehouse, "policies", reconcile)
     return book.policies().select("policy_id", *PATCHED_FIELDS)
 
 
 def stream_latest_feed_state(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the latest thing that each carrier said about each number. A late file counts, but overwrites no newer one."""
-    tables = Tables(spark, data_dir)
+    """Keep the latest thing that each carrier said about each number. Late files count, but overwrite nothing."""
+    tables = Tables(spark, data_dir, warehouse)
 
     def states(listing: DataFrame) -> DataFrame:
         return statements(Archive(tables, listing).staged_rows()).withColumn("file_count", F.lit(1))
 
     listing = tables.stream("feed_files", files_per_batch)
-    return maintain_aggregate(listing, Warehouse(spark, warehouse), "latest_feed_state", NUMBER, states, merge_latest)
+    return maintain_aggregate(listing, tables.warehouse, "latest_feed_state", NUMBER, states, merge_latest)
 
 
 def _accepted(listing: DataFrame, tables: Tables, cursors: Mapping[str, str]) -> DataFrame:

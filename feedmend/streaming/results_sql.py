@@ -40,7 +40,9 @@ FROM items GROUP BY ALL"""
 
 STREAM_MAINTAIN_CHILDREN = f"""
 WITH RECURSIVE {INSERTS},
-added AS (SELECT opportunity_id, parent_id, insurance_lines FROM inserts ANTI JOIN opportunities USING (opportunity_id)),
+added AS (
+    SELECT opportunity_id, parent_id, insurance_lines FROM inserts ANTI JOIN opportunities USING (opportunity_id)
+),
 everything AS (
     FROM (
         FROM opportunities

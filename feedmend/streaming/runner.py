@@ -36,7 +36,11 @@ def commit_batches(
 
 
 def merged_with_stored(
-    warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
 ) -> DataFrame:
     """The rows to upsert for a batch: ``merge`` reduces its rows, and the stored rows of the same keys, to one per key.

@@ -267,7 +267,8 @@ def changes(data, rows, policies) -> list[dict]:
             if code := codes.get(raw and raw.lower() if feed == "Moorland" else raw) or codes.get("*"):
                 early = policy["days_in_force"] is not None and policy["days_in_force"] < 90
                 status = early and code["mapped_early"] or code["mapped"]
-                translated.append(row | {"policy_id": policy["policy_id"], "of": policy, "tier": tier, "status": status})
+                offer = {"policy_id": policy["policy_id"], "of": policy, "tier": tier, "status": status}
+                translated.append(row | offer)
         found += filter(None, map(_change, grouped(translated, "policy_id").values()))
     return found
 
@@ -297,7 +298,8 @@ def one_pass(data, rows, policies) -> list[dict]:
         if status == PENDING and change["of"]["status"] != PENDING:
             continue
         source = sources.get((feed, change["feed_number"]), {})
-        patch = patches[change["policy_id"]] = {"policy_number": change["policy_number"], "status": status, "synced": True}
+        patch = {"policy_number": change["policy_number"], "status": status, "synced": True}
+        patches[change["policy_id"]] = patch
         if status == ACTIVE:
             patch["approval_date"] = feed in ("Alder", "Moorland") and source.get("issued_date") or TODAY
         elif status == WITHDRAWN:
@@ -326,7 +328,8 @@ def replay(data, files) -> tuple[list[dict], list[dict]]:
     for file in files:
         rows, before = stage(data, file), policies
         policies, passes, limit_reached = settle(data, rows, before)
-        altered = [(old["policy_number"], new["policy_number"]) for old, new in zip(before, policies, strict=True) if old != new]
+        versions = zip(before, policies, strict=True)
+        altered = [(old["policy_number"], new["policy_number"]) for old, new in versions if old != new]
         counts = {
             "staged": sum(row["is_staged"] for row in rows),
             "altered": len(altered),

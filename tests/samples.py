@@ -63,8 +63,11 @@ UPLAND_STARTS = {
 
 
 def carriers(**cursors: str) -> list[dict]:
-    parents = [{"carrier_id": i - 1, "carrier_name": name, "last_file": cursors.get(name)} for name, i in ISSUERS.items()]
-    return parents + [{"carrier_id": i, "carrier_name": f"{name} Life", "parent_id": i - 1} for name, i in ISSUERS.items()]
+    rows = []
+    for name, issuer in ISSUERS.items():
+        rows.append({"carrier_id": issuer - 1, "carrier_name": name, "last_file": cursors.get(name)})
+        rows.append({"carrier_id": issuer, "carrier_name": f"{name} Life", "parent_id": issuer - 1})
+    return rows
 
 
 def policy(policy_id: int, feed: str, number: str | None, key: str | None, status: str | None, **more) -> dict:

@@ -77,7 +77,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: DataFrame, expected: Iterable[dict]) -> None:
     """Compare as bags, on the columns of ``actual``."""
     columns = actual.columns
-    got, wanted = (Counter(tuple(_frozen(row[c]) for c in columns) for row in rows) for rows in (dicts(actual), expected))
+
+    def bag(rows: Iterable[dict]) -> Counter:
+        return Counter(tuple(_frozen(row[column]) for column in columns) for row in rows)
+
+    got, wanted = bag(dicts(actual)), bag(expected)
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, (
         f"{columns}\n{len(surplus)} surplus, such as {surplus[:3]}\n{len(missing)} missing, such as {missing[:3]}"

@@ -48,7 +48,8 @@ def _number(rng: Random, feed: str) -> str | None:
 
 def _raw_status(rng: Random, feed: str) -> str | None:
     if feed == "Hazel":
-        return _maybe(rng, rng.choice(["12/31/9999", "12/31/9999", "6/30/2023", "01/05/2024"]), "2/30/2023", " 1/1/2024")
+        ended = rng.choice(["12/31/9999", "12/31/9999", "6/30/2023", "01/05/2024"])
+        return _maybe(rng, ended, "2/30/2023", " 1/1/2024", "1/1/0001")
     code = rng.choice(list(samples.STATUS_CODES[feed]))
     return _maybe(rng, rng.choice([code, code.upper()]) if feed == "Moorland" else code, "X")
 
@@ -68,7 +69,9 @@ def _archive(rng: Random) -> dict[str, list[dict]]:
     files[samples.delivery_path("Upland", FILE_DAYS[2])] = []
     files[samples.delivery_path("Hazel", date(2023, 11, 1))] = ['UMID,"Member', "N1,A"]
     files |= {"Alder/Larkfen_Commissions.txt": _lines(rng, "Alder"), "Other/EP10.csv": _lines(rng, "Hazel")}
-    files |= {f"Moorland/archive_{n:03d}.xml": rng.sample(["<Note>DNTS</Note>", "DNTS<", "dnts"], n % 4) for n in range(99)}
+    notes = ["<Note>DNTS</Note>", "DNTS<", "dnts"]
+    files |= {f"Moorland/archive_{n:03d}.xml": rng.sample(notes, n % 4) for n in range(99)}
+    files["Moorland/übersicht 100%=*/" + "x" * 300] = _lines(rng, "Moorland")
     archive = samples.archive(files)
     for position, file in enumerate(archive["feed_files"]):
         file["arrived_at"] = datetime(2023, 12, 29) + timedelta(days=position % len(FILE_DAYS) + rng.randrange(3))
@@ -249,12 +252,13 @@ def _responses(rng: Random) -> list[dict]:
         days = members(["2017-12-31", "2018-01-01", "2019-06-01", "2018-02-30", "2018-1-5", "latest"], quotes)
         base = rng.choice(['"USD"', '"USD"', '"usd"', "null"])
         body = f'{{"rates": {days}, "note": [1, {{}}], "base": {base}}}'
+        damaged = [body[:-1], body + "}", body + " x", body.replace('"', "'"), "", None]
         responses.append(
             {
                 "response_id": response_id,
                 "fetched_at": datetime(2024, 1, 1 + rng.randrange(3)),
                 "status_code": rng.choice([200] * 6 + [206, 500]),
-                "body": rng.choice([body] * 10 + [body[:-1], body + "}", body + " x", body.replace('"', "'"), "", None]),
+                "body": rng.choice([body] * 10 + damaged),
             }
         )
     return responses

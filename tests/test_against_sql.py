@@ -1,7 +1,10 @@
 """Every job whose result SQL can state, against the DuckDB statement of the same name."""
 
+from functools import partial
+
 import pytest
 
+from feedmend.concurrency import action_pool
 from feedmend.jobs import JOBS
 from feedmend.plans import (
     accounts_sql,
@@ -38,11 +41,25 @@ MODULES = [
 STATEMENTS = {name.lower(): sql for module in MODULES for name, sql in vars(module).items() if name.lower() in JOBS}
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, data_dir, job):
-    expected = run_sql(data_dir, STATEMENTS[job])
-    actual = JOBS[job](spark, data_dir)
+def compare(spark, folder: str, job: str) -> None:
+    expected = run_sql(folder, STATEMENTS[job])
+    actual = JOBS[job](spark, folder)
 
     assert expected, "The tables do not exercise this job."
     assert actual.columns == list(expected[0])
     assert_same_rows(actual, expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, tangled_dir):
+    """Run the selected comparisons a few at a time: on tables this small, one alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "tangled": tangled_dir}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with action_pool(spark, 4) as start:
+        yield {(c["tables"], c["job"]): start(partial(compare, spark, folders[c["tables"]], c["job"])) for c in cases}
+
+
+@pytest.mark.parametrize("tables", ["sample", "tangled"])
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_agrees_with_its_sql(comparisons, tables, job):
+    comparisons[tables, job].result()

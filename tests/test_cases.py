@@ -27,9 +27,9 @@ def test_cases_are_appended_to_the_existing_ones_and_never_twice(spark, tangled_
     texts = {(row["file_path"], row["line_no"]): row.get("details") or row["description"] for row in opened}
 
     stored = Warehouse(spark, warehouse).read("review_cases")
-    existing = stored.where("case_id IS NOT NULL").select(*columns_of("review_cases"))
+    existing = stored.where("case_id >= 0").select(*columns_of("review_cases"))
     assert_same_rows(existing, read_tables(tangled_dir)["review_cases"])
-    new = stored.where("case_id IS NULL").collect()
+    new = stored.where("case_id < 0").collect()
     assert sorted((case.file_path, case.line_no) for case in new) == sorted(texts)
     assert all(case.description.endswith(texts[case.file_path, case.line_no]) for case in new)
 

@@ -42,6 +42,6 @@ def test_frequent_numbers_are_all_found_and_counted(spark, data_dir):
     expected = [
         {"policy_number": number, "holders": holders, "is_placeholder": brute_force.is_placeholder(number)}
         for number, holders in counts.items()
-        if holders >= max(2, 0.002 * counts.total())
+        if holders > 1 and 500 * holders >= counts.total()
     ]
     assert_same_rows(policies.frequent_policy_numbers(spark, data_dir), expected)

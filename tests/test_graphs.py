@@ -56,7 +56,8 @@ def test_groups_are_the_connected_components(spark, shape):
 
 def test_a_second_run_creates_no_child_twice(spark, given, warehouse):
     def insert(event_id, opportunity_id, lines):
-        return {"event_id": event_id, "event_type": "insert", "opportunity_id": opportunity_id, "insurance_lines": lines}
+        event = {"event_id": event_id, "event_type": "insert"}
+        return event | {"opportunity_id": opportunity_id, "insurance_lines": lines}
 
     folder = given(opportunity_events=[insert(2, 1, "Dental"), insert(1, 1, "Life;Life"), insert(3, 2, "life")])
     assert tuples(opportunities.create_opportunity_children(spark, folder, warehouse)) == [(1, "Life")]

@@ -74,7 +74,8 @@ def test_xml_documents_become_one_line_per_element(spark, tmp_path):
 
 
 def test_the_commands_lead_from_raw_files_to_a_new_policy_table(spark, given, tmp_path, warehouse, capsys):
-    data = given(**samples.crm([samples.policy(1, "Moorland", "Unknown", "De sample_1950-3-7_ZZ_Moorland_2021-2-1", PENDING)]))
+    waiting = samples.policy(1, "Moorland", "Unknown", "De sample_1950-3-7_ZZ_Moorland_2021-2-1", PENDING)
+    data = given(**samples.crm([waiting]))
     landing, output = land(tmp_path / "landing", {"Moorland/a.xml": DOCUMENT}), str(tmp_path / "output")
 
     assert main(["import", "--landing", landing, "--data", data]) == 0

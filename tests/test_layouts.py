@@ -86,13 +86,18 @@ def test_xml_fields_are_the_first_children_of_exactly_that_name(lines_of):
     }
     lines = [f"<Policy>{body}</Policy>" for body in cases] + ["<policy/>", "<PolicyList><Policy/></PolicyList>"]
     policies = MOORLAND.policies(MOORLAND.layout.parse(lines_of(lines)))
-    assert tuples(policies, "line_no", "policy_number", "party_id") == [(i, *v) for i, v in enumerate(cases.values(), 1)]
+    expected = [(line_no, *fields) for line_no, fields in enumerate(cases.values(), start=1)]
+    assert tuples(policies, "line_no", "policy_number", "party_id") == expected
 
 
 def test_the_last_party_of_the_same_file_wins_whole(spark, given):
     named = samples.moorland_party("p", LastName="SAMPLE", BirthDate="1950-03-07")
     policy = samples.moorland_policy("p", EffDate="soon")
-    contents = {"Moorland/a": [policy, policy, named], "Moorland/b": [named, policy, '<Party id="p"/>'], "Moorland/c": [policy]}
+    contents = {
+        "Moorland/a": [policy, policy, named],
+        "Moorland/b": [named, policy, '<Party id="p"/>'],
+        "Moorland/c": [policy],
+    }
     insured = files.moorland_insured_policies(spark, given(**samples.archive(contents)))
     assert tuples(insured, "file_path", "last_name", "complete") == [
         *[("Moorland/a", "SAMPLE", True)] * 2,
@@ -103,6 +108,7 @@ def test_the_last_party_of_the_same_file_wins_whole(spark, given):
 
 def test_transcoded_records_read_back_unchanged_and_faults_are_quarantined(spark, given, warehouse):
     values = [" padded\t", '"', 'a"",b', "\\", "back\\,slash", "#", "007", "null", "\\N", "a\rb", "é😀"]
+    values += ["".join(Random(n).choices('a ,"\\\t#\'\r\n\0', k=1 + n % 5)) for n in range(2000)]
     lines = [samples.alder_line(company=value, gender=value) for value in values] + ["too,few"]
     folder = given(**samples.archive({samples.delivery_path("Alder", samples.TODAY): lines}))
 
@@ -152,7 +158,7 @@ def test_staging_agrees_with_brute_force(spark, data_dir):
 def test_each_files_staged_rows_are_stored_apart(spark, tangled_dir, warehouse):
     staged = staging.stage_hazel_feed(spark, tangled_dir, warehouse)
     (folder,) = Warehouse(spark, warehouse).parts("hazel_staged_files").values()
-    folders = [name for name in Folder(spark, folder).names() if name.startswith("file_path=")]
+    folders = [name for name in Folder(spark, folder).names() if name.startswith("delivery=")]
     assert len(folders) == staged.select("file_path").distinct().count() > 1
 
 

@@ -84,8 +84,8 @@ def test_a_failing_feed_is_reported_and_the_others_go_on(spark, given, warehouse
         upland: [samples.upland_line(umid="421", status="A", eff_date="01012024")],
     }
     policies = [samples.policy(1, "Alder", "N1", None, PENDING), samples.policy(2, "Upland", "000000042-1", None, None)]
-    tables = Tables(spark, given(**samples.crm(policies), **samples.archive(lines)))
-    book = replay.PolicyBook(tables, Warehouse(spark, warehouse), TODAY)
+    tables = Tables(spark, given(**samples.crm(policies), **samples.archive(lines)), warehouse)
+    book = replay.PolicyBook(tables, TODAY)
     monkeypatch.setattr(ALDER, "raw_status", lambda: 1 / 0)
 
     outcomes = {outcome.feed: outcome for outcome in update.update_feeds(tables, book)}
