@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from feedmend.feeds import FEEDS
 from feedmend.jobs import JOBS
+from feedmend.operators.changes import patches_between
 from feedmend.operators.replay import PolicyBook
 from feedmend.plans.update import update_feeds
 from feedmend.session import build_session
@@ -44,6 +45,12 @@ def _update(arguments: argparse.Namespace) -> int:
     return int(any(outcome.error for outcome in outcomes))
 
 
+def _export(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    given, updated = (Tables(spark, arguments.data, stored).read("policies") for stored in (None, arguments.warehouse))
+    _deliver(patches_between(given, updated), arguments)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {"warehouse": arguments.warehouse, "today": arguments.today}
@@ -72,6 +79,8 @@ def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the input tables")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="folder of the stored results")
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--today", type=date.fromisoformat, default=date.today(), help="business date (default: today)")
     result = argparse.ArgumentParser(add_help=False)
@@ -87,19 +96,20 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--landing", required=True, help="folder with one subfolder per feed")
     importing.set_defaults(command=_import)
 
-    update = commands.add_parser("update", parents=[data, dated], help="apply all waiting files to the policy table")
-    update.add_argument("--warehouse", required=True, help="folder of the stored results")
+    update = commands.add_parser("update", parents=[data, stored, dated], help="apply all waiting files")
     update.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS], help="default: all")
     update.set_defaults(command=_update)
 
+    export = commands.add_parser("export", parents=[data, stored, result], help="give the patches that the CRM lacks")
+    export.set_defaults(command=_export)
+
     run = commands.add_parser("run", parents=[data, dated, result], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--warehouse", help="folder of the stored results (default: a new one)")
     run.set_defaults(command=_run)
 
-    show = commands.add_parser("show", parents=[result], help="list a warehouse, or read one of its tables")
+    show = commands.add_parser("show", parents=[stored, result], help="list a warehouse, or read one of its tables")
     show.add_argument("table", nargs="?")
-    show.add_argument("--warehouse", required=True, help="folder of the stored results")
     show.add_argument("--version", type=int, help="default: the newest")
     show.set_defaults(command=_show)
     return parser

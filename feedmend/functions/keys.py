@@ -1,6 +1,7 @@
 """Identity keys: who is insured for what, in one string that finds a policy whose number is not known yet."""
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,13 +28,20 @@ class KeyForm:
     date_pieces: int
     optional_coverage: bool = False
 
+    def is_readable(self, key: Column | str) -> Column:
+        """Whether underscores split the key into as many pieces as this form has."""
+        most = sum(self._widths)
+        return F.size(F.split(key, "_")).between(most - 1 if self.optional_coverage else most, most)
+
     def fields(self, key: Column | str) -> Column:
-        """The key's ``KEY_FIELDS`` as an array of text, or null if the key is not readable in this form."""
-        widths = [self.date_pieces if field in ("birth", "effective") else 1 for field in KEY_FIELDS]
-        pieces = F.split(key, "_")
-        fields = [F.array_join(F.slice(pieces, sum(widths[:i]) + 1, width), "_") for i, width in enumerate(widths)]
-        fewest = sum(widths[:-1] if self.optional_coverage else widths)
-        return F.when(F.size(pieces).between(fewest, sum(widths)), F.array(*fields))
+        """The key's ``KEY_FIELDS`` as an array of text, or null if the key is not readable."""
+        pieces, starts = F.split(key, "_"), accumulate(self._widths, initial=1)
+        fields = [F.array_join(F.slice(pieces, next(starts), width), "_") for width in self._widths]
+        return F.when(self.is_readable(key), F.array(*fields))
+
+    @property
+    def _widths(self) -> list[int]:
+        return [self.date_pieces if field in ("birth", "effective") else 1 for field in KEY_FIELDS]
 
 
 # Sample_1950_3_7_1234_Alder_2021_2_1_DVH

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedmend.functions.keys import KEY_FIELDS
 from feedmend.functions.numbers import is_real
 from feedmend.models.holdout import is_held_out
+from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.policies import key_fields
 from feedmend.operators.skew import lookup
 
@@ -115,12 +116,11 @@ def accuracy_report(linked_examples: DataFrame) -> DataFrame:
 
 def _signatures(keyed: DataFrame, slips: list[int]) -> DataFrame:
     """One row per readable key and ``slip``, with a ``signature``: a hash of the fields that the slip leaves intact."""
-    entries = []
-    for slip in slips:
-        intact = ", ".join(f"fields[{i}]" for i, field in enumerate(KEY_FIELDS) if field not in _slipped_fields(slip))
-        entries.append(F.expr(f"struct({slip} AS slip, xxhash64({slip}, feed, {intact}) AS signature)"))
-    readable = keyed.withColumn("fields", key_fields("identity_key")).where("fields IS NOT NULL")
-    return readable.select(*keyed.columns, F.inline(F.array(*entries)))
+    readable = evaluate_once(keyed, fields=key_fields("identity_key")).where("fields IS NOT NULL")
+    hashes = {field: F.xxhash64("feed", F.get("fields", i)) for i, field in enumerate(KEY_FIELDS)}
+    intact = [F.expr(f"if(bit_get(slip, {i}) = 0, {field}, 0L)") for i, field in enumerate(KEY_FIELDS)]
+    by_slip = evaluate_once(readable, **hashes).withColumn("slip", F.explode(F.lit(slips)))
+    return by_slip.select(*keyed.columns, "slip", F.xxhash64("slip", *intact).alias("signature"))
 
 
 def _slipped_fields(slip: int) -> list[str]:

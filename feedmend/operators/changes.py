@@ -10,13 +10,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.feeds import FEEDS, Evidence, Feeds, feed_has
+from feedmend.feeds import FEEDS, Evidence, Feed, Feeds, feed_has
 from feedmend.functions import statuses
 from feedmend.functions.numbers import is_real
 from feedmend.functions.statuses import by_tenure, is_pending, is_replaced
 from feedmend.operators.matching import IDENTITY, LINK, PREFIX, Matching, bare_number
 from feedmend.operators.policies import compare_status
-from feedmend.operators.skew import lookup, pair_join
+from feedmend.operators.skew import having_key, lacking_key, lookup, pair_join
 
 # The policy columns that a feed may write.
 PATCHED_FIELDS = ("policy_number", "status", "approval_date", "withdrawn_date", "termination_date", "synced")
@@ -61,6 +61,13 @@ def apply_patches(policies: DataFrame, patches: DataFrame, order_by: str | None
     return _merge(policies.join(by_policy, "policy_id", "left")).select(*policies.columns)
 
 
+def patches_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The smallest patches that turn one version of the policies into a later one: what the CRM has to be sent."""
+    paired = new.join(old.select("policy_id", patched_values().alias("previous")), "policy_id")
+    altered = paired.where(F.col("previous") != patched_values())
+    return altered.select("policy_id", *(F.nullif(field, f"previous.{field}").alias(field) for field in PATCHED_FIELDS))
+
+
 def field_changes(accepted: DataFrame) -> DataFrame:
     """One row for each field in which a policy differs from its ``previous`` values, with both values as text."""
     entries = ", ".join(
@@ -74,19 +81,27 @@ def field_changes(accepted: DataFrame) -> DataFrame:
 
 
 def list_exceptions(offered: DataFrame, rows: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
-    """The changes that need a person's attention, each with the prepared rows that its feed shows as evidence.
+    """The changes that need a person's attention, each paired with every row that its feed shows as evidence."""
+    changes = list_changes(offered.where(is_exception(feeds)), feeds)
+    listed = pair_join(changes, _evidence(rows, feeds), ["feed", "feed_number"], salt_by="policy_id", how="left")
+    return listed.select("feed", "policy_id", "policy_number", "status", "line_no", "raw_status", "identity_key")
+
 
-    Changes to pending are expected to remain, since pending never overwrites another status.
+def exceptions_with_records(offered: DataFrame, rows: DataFrame, records: DataFrame, feed: Feed) -> DataFrame:
+    """One file's exceptions, each with the full record that decided it, followed by the other evidence.
+
+    Those other records are listed once each, without a policy, rather than once for every change under their number:
+    for a stand-in number, that would multiply the size of the report.
     """
-    is_last = F.col("line_no") == F.col("last_line_no")
-    shown = feed_has(feeds, lambda feed: feed.evidence is Evidence.EVERY_ROW) | (
-        feed_has(feeds, lambda feed: feed.evidence is Evidence.LAST_ROW) & is_last
+    changes = list_changes(offered.where(is_exception((feed,))), (feed,))
+    report = changes.selectExpr(
+        "policy_id", "policy_number AS new_number", "status AS new_status", "deciding_line_no AS line_no"
     )
-    details = ["line_no", "raw_status", "identity_key"]
-    evidence = rows.where(shown).selectExpr("feed", "policy_number AS feed_number", *details)
-    changes = list_changes(offered.where(is_exception(feeds)), feeds)
-    listed = pair_join(changes, evidence, ["feed", "feed_number"], salt_by="policy_id", how="left")
-    return listed.select("feed", "policy_id", "policy_number", "status", *details)
+    if feed.evidence is Evidence.NONE:
+        return report
+    related = having_key(_evidence(rows, (feed,)), changes, ["feed_number"])
+    others = records.join(lacking_key(related, report, ["line_no"]), "line_no", "left_semi")
+    return lookup(report, records, ["line_no"], "inner").unionByName(others, allowMissingColumns=True)
 
 
 @cache
@@ -97,10 +112,17 @@ def patched_values() -> Column:
 
 @cache
 def is_exception(feeds: Feeds = FEEDS) -> Column:
-    """Whether an offered policy has a change other than to pending."""
+    """Whether an offered policy has a change other than to pending. Those are expected to remain."""
     return _change(feeds)["status"] != statuses.PENDING
 
 
+def _evidence(rows: DataFrame, feeds: Feeds) -> DataFrame:
+    shows_all = feed_has(feeds, lambda feed: feed.evidence is Evidence.EVERY_ROW)
+    shows_last = feed_has(feeds, lambda feed: feed.evidence is Evidence.LAST_ROW)
+    shown = rows.where(shows_all | (shows_last & F.expr("line_no = last_line_no")))
+    return shown.selectExpr("feed", "policy_number AS feed_number", "line_no", "raw_status", "identity_key")
+
+
 def _with_patch(offered: DataFrame, today: date, feeds: Feeds) -> DataFrame:
     return offered.withColumn("change", _change(feeds)).withColumn("patch", _patch(today, feeds)).drop("change")
 
@@ -112,7 +134,7 @@ def _merge(policies: DataFrame) -> DataFrame:
 
 @cache
 def _offer(feeds: Feeds) -> Column:
-    first_row = F.struct("policy_number", "tier", "early_status", "late_status", "dates")
+    first_row = F.struct("line_no", "policy_number", "tier", "early_status", "late_status", "dates")
     raw_status = F.struct("raw_status")
     parts = [
         F.min_by(first_row, "line_no").alias("first"),
@@ -137,7 +159,11 @@ def _change(feeds: Feeds) -> Column:
 
     number = F.when(tier == PREFIX, bare_number(feeds, "offer.first.policy_number")).otherwise(feed_number)
     change = F.struct(
-        number.alias("policy_number"), feed_number.alias("feed_number"), status.alias("status"), tier.alias("tier")
+        number.alias("policy_number"),
+        feed_number.alias("feed_number"),
+        status.alias("status"),
+        tier.alias("tier"),
+        F.col("offer.first.line_no").alias("deciding_line_no"),
     )
     return F.when(due & ~is_replaced(), change)
 

@@ -60,9 +60,13 @@ def list_backlog(
     return marked.where("in_backlog").drop("in_backlog")
 
 
-def drop_overtaken(deliveries: DataFrame) -> DataFrame:
-    """Leave out files that arrived after a newer one of their feed: applying them would bring back old statuses."""
+def mark_overtaken(deliveries: DataFrame) -> DataFrame:
+    """Add ``overtaken_by``: the newest file of the feed that arrived strictly earlier, if that is newer than this one.
+
+    Applying an overtaken file would bring back old statuses.
+    """
     ranked = deliveries.withColumn("arrival", F.dense_rank().over(Window.partitionBy("feed").orderBy("arrived_at")))
     earlier = Window.partitionBy("feed").orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
-    marked = ranked.withColumn("newest_before", F.max("sort_key").over(earlier))
-    return marked.where("newest_before IS NULL OR sort_key > newest_before").select(*deliveries.columns)
+    marked = ranked.withColumn("newest", F.max(F.struct("sort_key", "file_path")).over(earlier))
+    overtaken_by = "if(newest.sort_key > sort_key, newest.file_path, null) AS overtaken_by"
+    return marked.selectExpr(*deliveries.columns, overtaken_by)

@@ -56,17 +56,23 @@ def settle(
     def offered(current: DataFrame) -> DataFrame:
         return with_offers(match(rows, current.selectExpr(*columns), feeds, others))
 
+    def store(current: DataFrame, flags: dict[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+        # Observed aggregates are interpreted row by row, so the conditions are computed as columns beforehand.
+        flagged = current.withColumns(flags).drop("previous")
+        kept, counted = scratch.keep_and_measure(flagged, **{name: F.count_if(name) for name in flags})
+        return kept.drop(*flags), counted
+
     for passes in range(1, max_passes + 1):
-        policies, counts = scratch.keep_and_measure(accept_offers(offered(policies), today, feeds), **_counts(feeds))
+        policies, counts = store(accept_offers(offered(policies), today, feeds), _flags(feeds))
         if not counts["relinked"]:
             break
     else:
-        policies, final = scratch.keep_and_measure(offered(policies), exceptions=_counts(feeds)["exceptions"])
+        policies, final = store(offered(policies), {"exceptions": is_exception(feeds)})
         counts |= final
 
     needed = passes + 1 if counts["altered_by_pass"] else passes
     return Settlement(
-        policies.drop("original", "previous"),
+        policies.drop("original"),
         passes=min(needed, max_passes),
         limit_reached=needed > max_passes,
         altered=counts["altered"],
@@ -76,12 +82,12 @@ def settle(
 
 
 @cache
-def _counts(feeds: Feeds) -> dict[str, Column]:
+def _flags(feeds: Feeds) -> dict[str, Column]:
     renumbered = ~real_number().eqNullSafe(real_number("previous.policy_number"))
     return {
-        "relinked": F.count_if(renumbered | (is_replaced() != is_replaced("previous.status"))),
-        "altered_by_pass": F.count_if(F.col("previous") != patched_values()),
-        "altered": F.count_if(F.col("original") != patched_values()),
-        "numbered": F.count_if(is_placeholder("original.policy_number") & is_real()),
-        "exceptions": F.count_if(is_exception(feeds)),
+        "relinked": renumbered | (is_replaced() != is_replaced("previous.status")),
+        "altered_by_pass": F.col("previous") != patched_values(),
+        "altered": F.col("original") != patched_values(),
+        "numbered": is_placeholder("original.policy_number") & is_real(),
+        "exceptions": is_exception(feeds),
     }

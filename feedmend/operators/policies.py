@@ -23,7 +23,7 @@ def key_fields(key: Column | str, feeds: Feeds = FEEDS) -> Column:
     """The fields of an identity key as an array, or null if it is not readable in the form of the row's feed."""
     forms = dict.fromkeys(feed.key_form for feed in feeds)
     users = {form: tuple(feed for feed in feeds if feed.key_form == form) for form in forms}
-    return F.coalesce(*(F.when(feed_has(users[form]), form.fields(key)) for form in forms))
+    return F.coalesce(*(F.when(form.is_readable(key) & feed_has(users[form]), form.fields(key)) for form in forms))
 
 
 def compare_status(feeds: Feeds = FEEDS) -> Column:

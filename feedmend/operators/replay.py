@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.concurrency import action_pool, run_together
-from feedmend.feeds import Evidence, Feed, Feeds
+from feedmend.feeds import Feed, Feeds
 from feedmend.functions.numbers import is_placeholder, is_real
 from feedmend.functions.text import folder_name
-from feedmend.operators.changes import list_exceptions
+from feedmend.operators.changes import exceptions_with_records
 from feedmend.operators.fixpoint import Settlement, settle
 from feedmend.operators.incomplete import look_up_incomplete, proposal_report
 from feedmend.operators.matching import bare_number, prepare_rows
@@ -193,11 +193,13 @@ class PolicyBook:
         transaction.put("quarantined_statuses", path, unmapped, skip_empty=True)
         transaction.put("quarantined_lines", path, faulty_lines(feed, intake.parsed), skip_empty=True)
 
+        records = feed.records(intake.parsed)
         if done.settlement.exceptions:
-            transaction.put(f"{feed.name.lower()}_exceptions", path, _exception_report(done), format="csv")
+            report = exceptions_with_records(done.settlement.policies, intake.rows, records, feed)
+            transaction.put(f"{feed.name.lower()}_exceptions", path, report, format="csv")
         if feed.proposes_unstaged:
             outcomes = look_up_incomplete(feed, intake.canonical, done.before, self._tables.read("code_maps"))
-            report = proposal_report(outcomes, feed.records(intake.parsed))
+            report = proposal_report(outcomes, records)
             transaction.put(f"{feed.name.lower()}_proposals", path, report, format="csv", skip_empty=True)
         transaction.write_files()
         return transaction
@@ -236,16 +238,6 @@ def _ledger_row(done: _Reconciled) -> DataFrame:
     )
 
 
-def _exception_report(done: _Reconciled) -> DataFrame:
-    """The remaining changes with the full records behind them."""
-    feed = done.delivery.feed
-    exceptions = list_exceptions(done.settlement.policies, done.intake.rows, (feed,))
-    changes = exceptions.selectExpr("policy_id", "policy_number AS new_number", "status AS new_status", "line_no")
-    if feed.evidence is Evidence.NONE:
-        return changes.drop("line_no")
-    return lookup(changes, feed.records(done.intake.parsed), ["line_no"], "inner")
-
-
 @contextmanager
 def _blaming(feed: Feed, step: str) -> Iterator[None]:
     try:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from feedmend.functions.numbers import is_real, real_number
 from feedmend.operators.codes import unknown_only, used_codes
-from feedmend.operators.deliveries import sort_key
-from feedmend.operators.history import file_differences, statements, status_spells
+from feedmend.operators.deliveries import mark_overtaken, sort_key
+from feedmend.operators.history import NUMBER, file_differences, statements, status_spells
 from feedmend.sources.archive import Archive
 from feedmend.sources.tables import Tables
 from feedmend.storage.scratch import Scratch
@@ -49,6 +49,19 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_differences(Scratch(spark).keep(statements(Archive(Tables(spark, data_dir)).staged_rows())))
 
 
+def overtaken_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that arrived after a newer one, and that a stream therefore skips.
+
+    ``lost_numbers`` counts the real numbers that no newer file lists: for them, the carrier's last word went unheard.
+    """
+    archive = Archive(Tables(spark, data_dir))
+    by_number = archive.staged_rows().where(is_real()).groupBy(*NUMBER)
+    last_words = by_number.agg(F.max_by("file_path", sort_key(F.col("file_path"))).alias("file_path"))
+    losses = last_words.groupBy("file_path").agg(F.count("*").alias("lost_numbers"))
+    overtaken = mark_overtaken(archive.deliveries()).where("overtaken_by IS NOT NULL")
+    return overtaken.select("file_path", "feed", "overtaken_by").join(losses, "file_path", "left").fillna(0)
+
+
 def policy_status_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The sequence of statuses that a carrier has reported for each number, stored as a table of spells."""
     tables = Tables(spark, data_dir, warehouse)

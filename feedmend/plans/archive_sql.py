@@ -66,6 +66,16 @@ SELECT file_path, policy_number, feed, previous_file,
 FROM earlier FULL JOIN later USING (file_path, policy_number) JOIN steps USING (file_path)
 WHERE change_type IS NOT NULL"""
 
+OVERTAKEN_DELIVERIES = f"""
+WITH {STATEMENTS},
+last_words AS (FROM statements QUALIFY sort_key = max(sort_key) OVER (PARTITION BY feed, policy_number))
+SELECT late.file_path, late.feed, arg_max(newer.file_path, newer.sort_key) AS overtaken_by,
+       (SELECT count(*) FROM last_words WHERE file_path = late.file_path) AS lost_numbers
+FROM deliveries late
+JOIN deliveries newer
+  ON newer.feed = late.feed AND newer.arrived_at < late.arrived_at AND newer.sort_key > late.sort_key
+GROUP BY late.file_path, late.feed"""
+
 POLICY_STATUS_HISTORY = f"""
 WITH {STATEMENTS},
 islands AS (

@@ -9,6 +9,7 @@ from feedmend.functions.keys import KEY_FIELDS, ZIP_KEY
 from feedmend.functions.numbers import is_real, real_number
 from feedmend.functions.statuses import by_tenure, is_pending, is_replaced
 from feedmend.operators.changes import with_offers
+from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.graphs import connected_groups
 from feedmend.operators.policies import compare_status
 from feedmend.operators.skew import with_group_totals
@@ -74,7 +75,7 @@ def _sameness_handles(policies: DataFrame) -> DataFrame:
         F.concat_ws("_", F.lit("+".join(agreeing)), *(fields[name] for name in (*TELLING_FIELDS, *agreeing)))
         for agreeing in combinations(SLIP_PRONE_FIELDS, len(SLIP_PRONE_FIELDS) - 1)
     ]
-    readable = _with_telling_number(policies).withColumn("fields", ZIP_KEY.fields(F.lower("identity_key")))
+    readable = evaluate_once(_with_telling_number(policies), fields=ZIP_KEY.fields(F.lower("identity_key")))
     by_number = (
         readable.where("fields IS NOT NULL")
         .withColumn("person", F.explode(F.array(*but_for_a_slip)))

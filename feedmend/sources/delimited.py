@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.functions.text import empty_as_null
+from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.skew import lookup
-from feedmend.sources.layout import MALFORMED, POSITION, Layout, evaluate_once, fault
+from feedmend.sources.layout import MALFORMED, POSITION, Layout, fault
 
 # The atomic group and possessive quantifiers keep matching linear and off the stack, however long the line.
 _FIELD = r'(?>(?:"[^"]*")++|[^",]*)'

@@ -43,8 +43,3 @@ def fault(unfit: Column, reason: str) -> Column:
     """The ``fault`` column of a parse: the line and what is wrong with it, or null. Being blank takes precedence."""
     found = F.when(F.col("line").rlike(r"\A[ \t]*+\z"), BLANK).when(unfit, reason)
     return F.when(found.isNotNull(), F.struct(found.alias("reason"), "line")).alias("fault")
-
-
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator. Catalyst would copy a projected expression into every filter on it."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

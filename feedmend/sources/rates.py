@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.functions.dates import parse_date
-from feedmend.sources.layout import evaluate_once
+from feedmend.operators.evaluation import evaluate_once
 
 BODY_SCHEMA = "struct<base: string, rates: map<string, map<string, decimal(20, 10)>>>"
 HTTP_OK = 200

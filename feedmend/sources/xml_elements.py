@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from feedmend.functions.text import strip
-from feedmend.sources.layout import MALFORMED, POSITION, Layout, evaluate_once, fault
+from feedmend.operators.evaluation import evaluate_once
+from feedmend.sources.layout import MALFORMED, POSITION, Layout, fault
 
 CORRUPT = "_corrupt_record"
 READ_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}

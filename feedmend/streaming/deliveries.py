@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmend.feeds import FEEDS
 from feedmend.functions.dates import BUSINESS_DATE
 from feedmend.operators.changes import PATCHED_FIELDS
-from feedmend.operators.deliveries import drop_overtaken, list_backlog
+from feedmend.operators.deliveries import list_backlog, mark_overtaken
 from feedmend.operators.history import NUMBER, merge_latest, statements
 from feedmend.operators.replay import FILES_PER_BATCH, Delivery, PolicyBook
 from feedmend.sources.archive import Archive
@@ -84,4 +84,4 @@ def stream_latest_feed_state(
 
 def _accepted(listing: DataFrame, tables: Tables, cursors: Mapping[str, str]) -> DataFrame:
     """The deliveries that are newer than their feed's cursor and than everything that arrived before them."""
-    return drop_overtaken(list_backlog(listing, tables.read("carriers"), done=cursors))
+    return mark_overtaken(list_backlog(listing, tables.read("carriers"), done=cursors)).where("overtaken_by IS NULL")

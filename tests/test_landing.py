@@ -85,7 +85,9 @@ def test_the_commands_lead_from_raw_files_to_a_new_policy_table(spark, given, tm
     assert capsys.readouterr().out == "Moorland is up to date (last file applied: Moorland/a.xml)\n"
     assert main(["show", "--warehouse", warehouse]) == 0
     assert "ledger\tMoorland/a.xml" in capsys.readouterr().out
-    assert main(["show", "policies", "--warehouse", warehouse, "--output", output]) == 0
+    assert main(["show", "policies", "--warehouse", warehouse]) == 0
+    assert "007" in capsys.readouterr().out
+    assert main(["export", "--data", data, "--warehouse", warehouse, "--output", output]) == 0
     assert tuples(spark.read.parquet(output), "policy_number", "status", "approval_date") == [("007", ACTIVE, TODAY)]
 
 

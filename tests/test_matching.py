@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from feedmend.feeds import FEEDS
-from feedmend.operators.changes import PATCHED_FIELDS, apply_patches, list_changes, with_offers
+from feedmend.operators.changes import PATCHED_FIELDS, apply_patches, list_changes, patches_between, with_offers
 from feedmend.plans import reconcile
 from feedmend.sources.tables import Tables
 from feedmend.storage.warehouse import Warehouse
@@ -138,6 +138,7 @@ def test_applying_patches_publishes_a_version_and_replaying_them_alters_nothing(
     assert published.columns == policies.columns
     assert_same_rows(apply_patches(policies, patches), dicts(published))
     assert_same_rows(apply_patches(published, patches), dicts(published))
+    assert_same_rows(apply_patches(policies, patches_between(policies, published)), dicts(published))
     assert_same_rows(Warehouse(spark, warehouse, version=1).read("policies"), dicts(policies))
 
 

@@ -94,6 +94,18 @@ def test_a_failing_feed_is_reported_and_the_others_go_on(spark, given, warehouse
     assert tuples(book.policies(), "policy_id", "status") == [(1, PENDING), (2, ACTIVE)]
 
 
+def test_the_exception_report_on_a_stand_in_number_lists_each_record_once(spark, given, warehouse):
+    zips = range(1, 301)
+    lines = [f'TBD,"SAMPLE, PAT",3/7/1950,{zip_code},PDP,2/1/2021,12/31/9999' for zip_code in [*zips, 999]]
+    key = "Sample_1950_3_7_{}_Hazel_2021_2_1_Rx (Part D)"
+    policies = [samples.policy(z, "Hazel", "TBD", key.format(z), None) for z in zips]
+    archive = samples.archive({samples.delivery_path("Hazel", TODAY): [samples.HAZEL_HEADER, *lines]})
+    update.update_hazel_policies(spark, given(**samples.crm(policies), **archive), warehouse)
+
+    report = Warehouse(spark, warehouse).read("hazel_exceptions")
+    assert tuples(report, "policy_id", "zip") == sorted([*((z, str(z)) for z in zips), (None, "999")], key=repr)
+
+
 def test_unstaged_records_supply_dates_and_faults_are_set_aside(spark, given, warehouse):
     hazel, moorland = (samples.delivery_path(feed, TODAY) for feed in ("Hazel", "Moorland"))
     complete = {"PolicyStatus": "Issued", "EffDate": "2024-01-01"}
