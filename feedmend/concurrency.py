@@ -1,12 +1,19 @@
-"""Submit independent Spark actions side by side, so that the cluster is not idle while one is planned or committed."""
+"""Submit independent Spark actions side by side, so that the cluster is not idle while one is planned or committed.
+
+A DataFrame that such actions share must not apply ``regexp_replace`` or a map constructor to literals alone. These keep
+a buffer, and when Spark folds the same one into a constant in two threads at once, the constant comes out garbled.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 MAX_ACTIONS = 8
 
 
@@ -23,7 +30,7 @@ def action_pool(spark: SparkSession, size: int = MAX_ACTIONS) -> Iterator[Callab
         threads.shutdown(cancel_futures=True)
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run the actions and return their results in order, or raise the error of the first that fails."""
     with action_pool(spark) as start:
         return [future.result() for future in list(map(start, actions))]

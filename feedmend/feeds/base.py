@@ -92,7 +92,7 @@ class Feed(ABC):
         return F.lit(None).cast("date")
 
 
-type Feeds = tuple[Feed, ...]
+Feeds = tuple[Feed, ...]
 
 
 def feed_has(feeds: Feeds, trait: Callable[[Feed], object] = bool) -> Column:

@@ -24,7 +24,7 @@ MAX_PASSES = 10
 class Settlement:
     """The outcome of a reconciliation. Counts compare the policies at its end with those at its start."""
 
-    # The final policies, each with the offer that one more match makes it.
+    # The final policies, each with its ``original`` values and the ``offer`` that one more match makes it.
     policies: DataFrame
     # Includes the last pass, which alters nothing unless the limit was reached.
     passes: int
@@ -34,6 +34,9 @@ class Settlement:
     numbered: int
     exceptions: int
 
+    def altered_policies(self) -> DataFrame:
+        return self.policies.where(F.col("original") != patched_values())
+
 
 def settle(
     rows: DataFrame,
@@ -72,7 +75,7 @@ def settle(
 
     needed = passes + 1 if counts["altered_by_pass"] else passes
     return Settlement(
-        policies.drop("original"),
+        policies,
         passes=min(needed, max_passes),
         limit_reached=needed > max_passes,
         altered=counts["altered"],

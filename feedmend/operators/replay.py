@@ -4,7 +4,7 @@ Files cannot be merged into one: a number that an earlier file fills in decides
 else has to wait its turn:
 
 * A batch of files is parsed and staged at once.
-* The policy table is then split, so that a file reads and rewrites only its feed's policies that the batch can reach.
+* One scan then picks the policies that the batch can reach. Passes read only those, and only altered ones are stored.
 * Feeds that list no number in common cannot affect each other, and are matched side by side.
 * A file's results are written while the next is matched. Only the commits follow the given order strictly.
 """
@@ -20,16 +20,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.concurrency import action_pool, run_together
+from feedmend.concurrency import action_pool
 from feedmend.feeds import Feed, Feeds
 from feedmend.functions.numbers import is_placeholder, is_real
-from feedmend.functions.text import folder_name
 from feedmend.operators.changes import exceptions_with_records
 from feedmend.operators.fixpoint import Settlement, settle
 from feedmend.operators.incomplete import look_up_incomplete, proposal_report
 from feedmend.operators.matching import bare_number, prepare_rows
 from feedmend.operators.policies import match_key, with_feed
-from feedmend.operators.skew import lookup
+from feedmend.operators.skew import having_key
 from feedmend.operators.staging import canonical_rows, faulty_lines
 from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
@@ -47,8 +46,8 @@ LEDGER_SCHEMA = (
     "limit_reached boolean"
 )
 
-# Parts of the policy table besides one per feed: policies that only make a number ambiguous, and all the rest.
-_BYSTANDERS, _UNREACHED = "bystanders", "unreached"
+# Stands in for the feed of policies that can only make a number ambiguous.
+_NO_FEED = "none"
 
 
 @dataclass(frozen=True)
@@ -75,7 +74,7 @@ class _Intake:
 
     def of_file(self, path: str) -> "_Intake":
         in_file = F.col("file_path") == path
-        rows = self.rows.where(in_file & (F.col("delivery") == folder_name(F.lit(path))))
+        rows = self.rows.where(in_file & (F.col("file_hash") == F.xxhash64(F.lit(path))))
         return _Intake(self.parsed.where(in_file), self.canonical.where(in_file), rows)
 
 
@@ -122,23 +121,32 @@ class PolicyBook:
             return
         feeds = tuple(dict.fromkeys(delivery.feed for delivery in deliveries))
         with Scratch(self._spark) as scratch, ExitStack() as pools:
-            reads = (partial(self._take_in, feed, deliveries, scratch) for feed in feeds)
-            intakes = dict(zip(feeds, run_together(self._spark, reads), strict=True))
-            listed = reduce(DataFrame.unionByName, (intake.canonical for intake in intakes.values()))
-            parts, groups = run_together(
-                self._spark, [partial(step, feeds, listed) for step in (self._split_policies, _interfering_groups)]
-            )
+            start = pools.enter_context(action_pool(self._spark, len(deliveries) + 1))
+            tidying = start(self._tidy_up)
+            reads = {feed: start(partial(self._take_in, feed, deliveries, scratch)) for feed in feeds}
+            intakes = {feed: read.result() for feed, read in reads.items()}
+            tidying.result()
 
-            writers, lanes = pools.enter_context(action_pool(self._spark, len(deliveries))), {}
-            for group in groups:
+            listed = reduce(DataFrame.unionByName, (intake.canonical for intake in intakes.values()))
+            groups = start(partial(_interfering_groups, feeds, listed))
+            parts, lanes = self._reachable_policies(feeds, listed, scratch), {}
+            for group in groups.result():
                 lanes |= dict.fromkeys(group, pools.enter_context(action_pool(self._spark, 1)))
+
             transactions = []
             for delivery in deliveries:
                 reconcile = partial(self._reconcile, delivery, intakes[delivery.feed], parts, scratch)
-                transactions.append(writers(partial(self._write_results, lanes[delivery.feed](reconcile))))
+                transactions.append(start(partial(self._write_results, lanes[delivery.feed](reconcile))))
             for delivery, transaction in zip(deliveries, transactions, strict=True):
                 self._commit(delivery, transaction)
 
+    def _tidy_up(self) -> None:
+        """Copy the input policies into a new warehouse, or merge the small parts that earlier files have left."""
+        if "policies" not in self._warehouse:
+            self._warehouse.publish("policies", self.policies())
+        for table in ("policies", "ledger"):
+            self._warehouse.compact(table)
+
     def _take_in(self, feed: Feed, deliveries: Sequence[Delivery], scratch: Scratch) -> _Intake:
         paths = [delivery.path for delivery in deliveries if delivery.feed is feed]
         code_maps = self._tables.read("code_maps")
@@ -146,38 +154,34 @@ class PolicyBook:
             parsed = scratch.keep(Archive(self._tables).parsed(feed, paths))
             canonical = scratch.keep(canonical_rows(feed, feed.records(parsed), code_maps))
             rows = prepare_rows(canonical, code_maps, (feed,), file=["file_path"])
-            by_file = scratch.keep(rows.withColumn("delivery", folder_name("file_path")), partition_by=["delivery"])
+            by_file = scratch.keep(rows.withColumn("file_hash", F.xxhash64("file_path")), partition_by=["file_hash"])
             return _Intake(parsed, canonical, by_file)
 
-    def _split_policies(self, feeds: Feeds, listed: DataFrame) -> dict[str, DataFrame]:
-        """Store the table in parts, changing no value, and return the parts that the listed rows can reach.
+    def _reachable_policies(self, feeds: Feeds, listed: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
+        """The policies that the listed rows can reach, by the name of their feed.
 
         A policy is reachable through its number or, if that is a placeholder, through its key. One that is not can
         neither match nor make a listed number ambiguous, and since nothing will change it, that stays so.
         """
         spellings = listed.select(F.explode(F.array("policy_number", bare_number(feeds), "identity_key")).alias("text"))
         # A collision of hashes only makes one more policy count as reachable.
-        handles = spellings.selectExpr("xxhash64(lower(text)) AS handle", "true AS reached").distinct()
-
+        handle = F.xxhash64(F.lower("text"))
         text = F.when(is_placeholder(), match_key(feeds)).otherwise(F.col("policy_number"))
-        policies = with_feed(self.policies(), self._tables.read("carriers"), feeds)
-        keyed = policies.withColumn("handle", F.when(text.isNotNull(), F.xxhash64(F.lower(text))))
-        marked = lookup(keyed, handles, ["handle"], scatter_by="policy_id")
-        part = F.when(F.col("reached"), F.coalesce("feed", F.lit(_BYSTANDERS))).otherwise(_UNREACHED)
-        with self._warehouse.transaction() as transaction:
-            transaction.replace("policies", marked, split_by=part, columns=columns_of("policies"))
-        labels = [_BYSTANDERS, *(feed.name for feed in feeds)]
-        return {label: self._warehouse.read("policies", [label]) for label in labels}
+        policies = with_feed(self.policies(), self._tables.read("carriers"), feeds).withColumn("text", text)
+        findable = policies.where("text IS NOT NULL").withColumn("handle", handle)
+        reached = having_key(findable, spellings.withColumn("handle", handle), ["handle"]).drop("text", "handle")
+        by_feed = scratch.keep(reached.fillna(_NO_FEED, ["feed"]), partition_by=["feed"])
+        return {name: by_feed.where(F.col("feed") == name) for name in (_NO_FEED, *(feed.name for feed in feeds))}
 
     def _reconcile(
         self, delivery: Delivery, files: _Intake, parts: dict[str, DataFrame], scratch: Scratch
     ) -> _Reconciled:
         """Settle one file, and leave its feed's policies in ``parts`` for the files after it."""
         feed, intake = delivery.feed, files.of_file(delivery.path)
-        before = parts[feed.name].withColumn("feed", F.lit(feed.name))
+        before = parts[feed.name]
         others = reduce(DataFrame.unionByName, [parts[label] for label in parts if label != feed.name])
         settlement = settle(intake.rows, before, self._today, scratch, (feed,), others)
-        parts[feed.name] = settlement.policies.selectExpr(*columns_of("policies"))
+        parts[feed.name] = settlement.policies.selectExpr(*before.columns)
         return _Reconciled(delivery, intake, before, settlement)
 
     def _write_results(self, reconciling: Future[_Reconciled]) -> Transaction:
@@ -187,7 +191,8 @@ class PolicyBook:
         transaction.put("ledger", path, _ledger_row(done))
         transaction.put("staged_rows", feed.name, intake.rows.selectExpr(*columns_of("staged_rows")))
         if done.settlement.altered:
-            transaction.put("policies", feed.name, done.settlement.policies.selectExpr(*columns_of("policies")))
+            altered = done.settlement.altered_policies().selectExpr(*columns_of("policies"))
+            transaction.upsert("policies", altered, key=["policy_id"])
 
         unmapped = intake.rows.where("late_status IS NULL").select(*POSITION, "feed", "policy_number", "raw_status")
         transaction.put("quarantined_statuses", path, unmapped, skip_empty=True)

@@ -101,7 +101,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, warehouse: str | No
     tables = Tables(spark, data_dir, warehouse)
     archive = Archive(tables)
     faulty = reduce(DataFrame.unionByName, (faulty_lines(feed, archive.parsed(feed)) for feed in FEEDS))
-    return tables.warehouse.publish("archive_quarantine", faulty, split_by=F.col("feed"))
+    return tables.warehouse.publish("archive_quarantine", faulty, split_by="feed")
 
 
 def transcode(tables: Tables, feed: Feed) -> DataFrame:

@@ -36,6 +36,8 @@ def upsert_daily_rates(spark: SparkSession, data_dir: str, warehouse: str | None
     commutative, so answers can be loaded in any order, in portions or twice, and ``versions`` still comes out right.
     """
     tables = Tables(spark, data_dir, warehouse)
+    for table in ("rate_sightings", "daily_rates"):
+        tables.warehouse.compact(table)
     observed = rate_observations(parse_responses(tables.read("rate_responses")))
     with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
         sightings = scratch.keep(_latest_sightings(observed.withColumn("seen", F.struct("fetched_at", "response_id"))))

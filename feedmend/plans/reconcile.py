@@ -153,7 +153,7 @@ def exception_report(
     rows, settlement = _settle_staged(tables, today, scratch)
     exceptions = scratch.keep(list_exceptions(settlement.policies, rows))
     reports = exceptions.hint("rebalance", "feed")
-    tables.warehouse.publish("exception_reports", reports, format="csv", split_by=F.col("feed"))
+    tables.warehouse.publish("exception_reports", reports, format="csv", split_by="feed")
     return exceptions
 
 

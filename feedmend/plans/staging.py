@@ -51,7 +51,7 @@ def replace_staged_rows(
     tables = Tables(spark, data_dir, warehouse)
     if "staged_rows" not in tables.warehouse:
         given = tables.read("staged_rows").where(feed_has(FEEDS))
-        tables.warehouse.publish("staged_rows", given, split_by=F.col("feed"))
+        tables.warehouse.publish("staged_rows", given, split_by="feed")
 
     archive = Archive(tables)
     newest = dict(archive.deliveries(feeds).groupBy("feed").agg(F.max_by("file_path", "sort_key")).collect())

@@ -18,6 +18,10 @@ def _month_first(text: str) -> str:
     return valid_date(f"if(length({text}) = 7, '0' || {text}, {text})", r"\d{8}", "%m%d%Y")
 
 
+def _slashed(text: str) -> str:
+    return valid_date(text, r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y")
+
+
 def _spelled(day: str, separator: str) -> str:
     return f"year({day}) || '{separator}' || month({day}) || '{separator}' || day({day})"
 
@@ -42,7 +46,7 @@ hazel_staged AS (
     SELECT file_path, line_no, umid AS policy_number, term_date AS raw_status,
            {_capitalized("string_split(replace(member, ' ', ''), ',')[1]")} || '_' || {_reordered("dob")} || '_'
                || {_ZIP} || '_Hazel_' || {_reordered("eff_date")} || '_' || mapped AS identity_key,
-           NULL::DATE AS issued_date, {valid_date("term_date", r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y")} AS term_date
+           NULL::DATE AS issued_date, {_slashed("term_date")} AS term_date
     FROM hazel_planned LEFT JOIN code_maps ON feed = 'Hazel' AND kind = 'coverage' AND code = plan
     WHERE dob IS NOT NULL AND product IS DISTINCT FROM 'Current MES'
 ),

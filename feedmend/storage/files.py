@@ -43,6 +43,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._location)]
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def holds(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 

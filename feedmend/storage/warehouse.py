@@ -7,6 +7,7 @@ that stops halfway leaves no trace that a reader could see. One job at a time ma
 """
 
 import json
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from functools import partial, reduce
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +35,7 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
-WHOLE = "all"
+_WHOLE = "all"
 _SPLIT = "part"
 
 
@@ -61,23 +62,22 @@ class Warehouse:
         return {label: f"{self.root}/{table}/{folder}" for label, folder in parts.items()}
 
     def read(self, table: str, labels: Iterable[str] | None = None) -> DataFrame:
-        """A table, or those of the labelled parts that it has."""
+        """A table, or only its parts with the given labels."""
         entry, parts = self._tables[table], self.parts(table)
-        paths = [parts[label] for label in (parts if labels is None else labels) if label in parts]
+        paths = [parts[label] for label in (parts if labels is None else labels)]
         schema = StructType.fromJson(entry["schema"])
-
-        def load(folders: list[str]) -> DataFrame:
-            reader = self.spark.read.format(entry["format"]).options(**FORMAT_OPTIONS[entry["format"]])
-            return reader.schema(schema).load(folders)
-
-        if not paths or not (entry["key"] or entry["partition_by"]):
-            return load(paths)
-        combine = partial(_overlay, key=entry["key"]) if entry["key"] else DataFrame.unionByName
-        return reduce(combine, (load([path]) for path in paths)).select(*schema.names)
+        reader = self.spark.read.format(entry["format"]).options(**FORMAT_OPTIONS[entry["format"]]).schema(schema)
+        if len(paths) > 1 and entry["key"]:
+            rows = _newest_per_key([reader.load(path) for path in paths], entry["key"])
+        elif len(paths) > 1 and entry["partition_by"]:
+            rows = reduce(DataFrame.unionByName, map(reader.load, paths))
+        else:
+            rows = reader.load(paths)
+        return rows.selectExpr(*schema.names)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
-        """Collect writes; when the block ends without error, run them side by side and publish one new version."""
+        """Collect writes; when the block ends without error, run them and publish one new version."""
         transaction = Transaction(self)
         yield transaction
         transaction.write_files()
@@ -98,6 +98,21 @@ class Warehouse:
             transaction.replace(table, rows, **layout)
         return self.read(table)
 
+    def compact(self, table: str) -> None:
+        """Merge the newest parts of a table that grows by appends or upserts, without changing its content.
+
+        Afterwards each part is larger than all newer ones together. So the number of parts stays logarithmic, and a
+        large part is not rewritten until as much again has been added.
+        """
+        parts = self.parts(table)
+        sizes = [Folder(self.spark, path).size() for path in parts.values()]
+        first = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), None)
+        if first is not None:
+            labels = list(parts)[first:]
+            layout = {name: self._tables[table][name] for name in ("format", "key", "partition_by")}
+            with self.transaction() as transaction:
+                transaction.writes.append(Write(table, _new_label(), self.read(table, labels), labels, **layout))
+
 
 class Transaction:
     """The writes of one version. ``state`` takes small JSON values, such as cursors, to be published with them.
@@ -111,21 +126,16 @@ class Transaction:
         self.written: list[dict[str, str]] = []
         self.state: dict[str, Any] = {}
 
-    def write_files(self) -> None:
-        """Run the writes side by side. No reader sees their files before the commit."""
-        self.written = run_together(self._warehouse.spark, (partial(w.run, self._warehouse) for w in self.writes))
-
     def replace(self, table: str, rows: DataFrame, **layout: Any) -> None:
         """Make ``rows`` the whole table."""
-        self.writes.append(Write(table, WHOLE, rows, supersedes=list(self._warehouse.parts(table)), **layout))
+        self.writes.append(Write(table, _WHOLE, rows, supersedes=list(self._warehouse.parts(table)), **layout))
 
     def put(self, table: str, label: str, rows: DataFrame, **layout: Any) -> None:
         """Add one part, or replace the part of that label. Other parts are not touched."""
         self.writes.append(Write(table, label, rows, supersedes=[label], **layout))
 
     def append(self, table: str, rows: DataFrame, **layout: Any) -> None:
-        """Add rows to the table."""
-        self.put(table, f"version {self._warehouse.version + 1}", rows, **layout)
+        self.put(table, _new_label(), rows, **layout)
 
     def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key, which must not be null, the table does not hold yet."""
@@ -136,23 +146,21 @@ class Transaction:
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows or replace those with the same key, which must be unique and not null.
 
-        The rows become a part that hides older ones. Parts are merged as a binary counter carries, so after n upserts
-        there are at most log n of them and no row has been rewritten more than log n times.
+        Only these rows are written, as a part that hides their older versions.
         """
-        labels = list(self._warehouse.parts(table))
-        count = int(labels[-1]) + 1 if labels else 1
-        carried = labels[count.bit_count() - 1 :]
-        if carried:
-            rows = _overlay(self._warehouse.read(table, carried), rows, key)
-        self.writes.append(Write(table, str(count), rows, supersedes=carried, key=key))
+        self.append(table, rows, key=key)
+
+    def write_files(self) -> None:
+        """Run the writes side by side. No reader sees their files before the commit."""
+        self.written = run_together(self._warehouse.spark, (partial(w.run, self._warehouse) for w in self.writes))
 
 
 @dataclass(frozen=True)
 class Write:
     """Rows on their way into a table.
 
-    ``partition_by`` names columns to lay the files out by. ``split_by`` instead makes one part for each of its few
-    values, so that each can later be replaced alone. ``skip_empty`` leaves no files behind if there are no rows.
+    ``partition_by`` names columns to lay the files out by. ``split_by`` instead names a column with few values, each
+    of which becomes a part that can later be replaced alone. ``skip_empty`` leaves no files if there are no rows.
     """
 
     table: str
@@ -162,20 +170,18 @@ class Write:
     format: str = "parquet"
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    split_by: Column | None = None
-    columns: Sequence[str] = ("*",)
+    split_by: str | None = None
     skip_empty: bool = False
 
     def run(self, warehouse: Warehouse) -> dict[str, str]:
         """Write the rows to a new folder and return the parts that this made."""
         folder = OwnFolder(warehouse.spark, f"{warehouse.root}/{self.table}", self.label)
-        if self.split_by is not None:
-            self._save(self.rows.select(*self.columns, self.split_by.alias(_SPLIT)), folder, [_SPLIT])
+        if self.split_by:
+            self._save(self.rows.withColumn(_SPLIT, F.col(self.split_by)), folder, [_SPLIT])
             names = sorted(name for name in folder.names() if name.startswith(f"{_SPLIT}="))
             return {unquote(name.partition("=")[2]): f"{folder.name}/{name}" for name in names}
-        rows, observation = self.rows.select(*self.columns), Observation()
-        if self.skip_empty:
-            rows = rows.observe(observation, F.count("*").alias("rows"))
+        observation = Observation()
+        rows = self.rows.observe(observation, F.count("*").alias("rows")) if self.skip_empty else self.rows
         self._save(rows, folder, self.partition_by)
         if self.skip_empty and not observation.get["rows"]:
             folder.discard()
@@ -187,7 +193,7 @@ class Write:
         kept = {label: folder for label, folder in old_parts.items() if label not in self.supersedes}
         return {
             "format": self.format,
-            "schema": self.rows.select(*self.columns).schema.toNullable().jsonValue(),
+            "schema": self.rows.schema.toNullable().jsonValue(),
             "key": list(self.key),
             "partition_by": list(self.partition_by),
             "parts": kept | new_parts,
@@ -202,5 +208,13 @@ def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _overlay(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    return newer.unionByName(older.join(newer, list(key), "left_anti"))
+def _new_label() -> str:
+    return uuid.uuid4().hex
+
+
+def _newest_per_key(parts: Sequence[DataFrame], key: list[str]) -> DataFrame:
+    """The oldest part holds the bulk. It is only filtered by the others' keys, which are usually few."""
+    oldest, *newer = parts
+    updates = reduce(DataFrame.unionByName, (part.withColumn("_turn", F.lit(i)) for i, part in enumerate(newer)))
+    latest = updates.groupBy(*key).agg(F.max_by(F.struct(*oldest.columns), "_turn").alias("_row")).select("_row.*")
+    return latest.unionByName(oldest.join(updates, key, "left_anti"))

@@ -9,6 +9,8 @@ from feedmend.storage.scratch import Scratch
 from feedmend.storage.warehouse import Transaction
 from feedmend.streaming.runner import commit_batches, maintain_aggregate
 
+EVENT_LOG = "received_opportunity_events"
+
 
 def stream_timeline_heads(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
@@ -24,20 +26,20 @@ def stream_maintain_children(
 ) -> DataFrame:
     """Keep the opportunity table in step with inserts and deletes: add children, and cascade deletes.
 
-    Events may come twice or out of order. So the table is derived from each id's first insert and from the set of
-    deleted ids, which are both stored and do not depend on that order. A delete is final, also for rows that are
+    Events may come twice or out of order. So they are logged, and the table is derived from each id's first insert and
+    from the set of deleted ids, neither of which depends on that order. A delete is final, also for rows that are
     inserted below it later. Children have no id until the CRM assigns one.
     """
     tables = Tables(spark, data_dir, warehouse)
 
     def merge(events: DataFrame, transaction: Transaction, scratch: Scratch) -> None:
         events = scratch.keep(events)
-        transaction.append("received_opportunity_events", events)
-        if "received_opportunity_events" in tables.warehouse:
-            events = events.unionByName(tables.warehouse.read("received_opportunity_events"))
+        transaction.append(EVENT_LOG, events)
+        if EVENT_LOG in tables.warehouse:
+            events = events.unionByName(tables.warehouse.read(EVENT_LOG))
         transaction.replace("live_opportunities", apply_events(tables.read("opportunities"), events, scratch))
 
-    commit_batches(tables.stream("opportunity_events", files_per_batch), tables.warehouse, "live_opportunities", merge)
+    commit_batches(tables.stream("opportunity_events", files_per_batch), tables.warehouse, EVENT_LOG, merge)
     return tables.warehouse.read("live_opportunities")
 
 

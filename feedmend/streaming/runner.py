@@ -15,44 +15,27 @@ def run_stream(stream: DataFrame, warehouse: Warehouse, name: str, handle: Calla
 
 
 def commit_batches(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, Transaction, Scratch], None]
+    stream: DataFrame, warehouse: Warehouse, table: str, handle: Callable[[DataFrame, Transaction, Scratch], None]
 ) -> None:
-    """Give each batch one transaction, which also records the batch's id, so that a replayed batch is skipped."""
-    marker = f"last batch of {name}"
+    """Let each batch add to ``table`` in one transaction, which records the batch's id so that a replay is skipped."""
+    marker = f"last batch of {table}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if warehouse.state.get(marker) == batch_id:
             return
         if warehouse.state.get(marker, -1) > batch_id:
-            raise RuntimeError(f"The checkpoint of {name} is behind its tables; going on would count rows twice.")
+            raise RuntimeError(f"The checkpoint of {table} is behind the table; going on would count rows twice.")
+        warehouse.compact(table)
         with Scratch(warehouse.spark) as scratch, warehouse.transaction() as transaction:
             handle(batch, transaction, scratch)
             transaction.state[marker] = batch_id
 
-    run_stream(stream, warehouse, name, commit)
+    run_stream(stream, warehouse, table, commit)
     if marker not in warehouse.state:
         # Nothing has ever arrived. An empty batch creates the tables, so that they can be read.
         commit(warehouse.spark.createDataFrame([], stream.schema), -1)
 
 
-def merged_with_stored(
-    warehouse: Warehouse,
-    table: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    merge: Callable[[DataFrame], DataFrame],
-    scratch: Scratch,
-) -> DataFrame:
-    """The rows to upsert for a batch: ``merge`` reduces its rows, and the stored rows of the same keys, to one per key.
-
-    Only the keys of the batch are read back and rewritten. Since no state expires, no row is ever too late.
-    """
-    if table not in warehouse:
-        return merge(rows)
-    fresh = scratch.keep(merge(rows))
-    return merge(fresh.unionByName(warehouse.read(table).join(fresh, list(key), "left_semi")))
-
-
 def maintain_aggregate(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -61,10 +44,18 @@ def maintain_aggregate(
     contributions: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Keep ``table`` equal to the ``merge`` of the ``contributions`` of all batches so far, and return it."""
+    """Keep ``table`` equal to the ``merge`` of the ``contributions`` of all batches so far, and return it.
+
+    ``merge`` reduces rows to one per key, and must not depend on their order or grouping. Only the keys of a batch are
+    merged and rewritten. The table is the only state and nothing in it expires, so no row is ever too late.
+    """
 
     def upsert(batch: DataFrame, transaction: Transaction, scratch: Scratch) -> None:
-        transaction.upsert(table, merged_with_stored(warehouse, table, contributions(batch), key, merge, scratch), key)
+        rows = merge(contributions(batch))
+        if table in warehouse:
+            fresh = scratch.keep(rows)
+            rows = merge(fresh.unionByName(warehouse.read(table).join(fresh, list(key), "left_semi")))
+        transaction.upsert(table, rows, key)
 
     commit_batches(stream, warehouse, table, upsert)
     return warehouse.read(table)

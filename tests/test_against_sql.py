@@ -1,5 +1,6 @@
 """Every job whose result SQL can state, against the DuckDB statement of the same name."""
 
+import re
 from functools import partial
 
 import pytest
@@ -21,7 +22,7 @@ from feedmend.plans import (
     staging_sql,
 )
 from feedmend.streaming import results_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 MODULES = [
     accounts_sql,
@@ -48,6 +49,7 @@ def compare(spark, folder: str, job: str) -> None:
     assert expected, "The tables do not exercise this job."
     assert actual.columns == list(expected[0])
     assert_same_rows(actual, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", plan_of(actual))
 
 
 @pytest.fixture(scope="module")

@@ -45,7 +45,7 @@ def test_the_limit_stops_the_passes_and_exceptions_come_from_one_more_match(spar
     with Scratch(spark) as scratch:
         prepared, policies = scratch.keep(reconcile.prepared_rows(tables)), reconcile.policies_with_feed(tables)
         result = settle(prepared, policies, samples.TODAY, scratch, max_passes=max_passes)
-        assert_same_rows(result.policies.drop("offer"), expected)
+        assert_same_rows(result.policies.drop("original", "offer"), expected)
     assert (result.passes, result.limit_reached) == outcome
     assert result.exceptions == len(brute_force.exceptions(data, data["staged_rows"], expected))
 

@@ -40,16 +40,21 @@ def test_a_second_writer_cannot_overwrite_a_version(spark, warehouse):
     assert Warehouse(spark, warehouse).read("numbers").count() == 1
 
 
-def test_upserts_act_like_a_dict_and_leave_few_parts(spark, warehouse):
-    store, expected, rng = Warehouse(spark, warehouse), {}, Random(1)
-    for turn in range(1, 8):
-        batch = dict.fromkeys(rng.sample(range(10), 3), turn)
+def test_upserts_act_like_a_dict_and_compaction_spares_the_bulk(spark, warehouse):
+    store, expected, rng = Warehouse(spark, warehouse), dict.fromkeys(range(5000), 0), Random(1)
+    store.publish("latest", spark.range(5000).withColumn("turn", F.lit(0)))
+    bulk = store.parts("latest")
+    for turn in range(1, 10):
+        batch = dict.fromkeys(rng.sample(range(-5, 5), 3), turn)
         expected |= batch
         with store.transaction() as transaction:
-            rows = spark.range(10).where(F.col("id").isin(*batch)).withColumn("turn", F.lit(turn))
-            transaction.upsert("latest", rows, key=["id"])
-        assert tuples(store.read("latest")) == sorted(expected.items())
-        assert len(store.parts("latest")) == turn.bit_count()
+            rows = spark.range(-5, 5, numPartitions=1).where(F.col("id").isin(*batch))
+            transaction.upsert("latest", rows.withColumn("turn", F.lit(turn)), key=["id"])
+        if turn % 3 == 0:
+            store.compact("latest")
+            assert len(store.parts("latest")) == 2
+        assert sorted(tuples(store.read("latest"))) == sorted(expected.items())
+    assert bulk.items() < store.parts("latest").items()
 
 
 def test_an_empty_report_leaves_no_files_but_reads_as_empty(spark, warehouse):
