@@ -12,7 +12,7 @@ ITEM_TYPES = {"call": CALL, "meeting": MEETING, "email": EMAIL, "other": TASK}
 PAGE_SIZE = 50
 PAGE_ENTRY = ("task_id", "item_type", "activity_date", "subject", "complete")
 
-_FEWEST_ID_RANGES = 16
+_FEWEST_ID_RANGES, _MOST_ID_RANGES = 16, 2048
 
 
 def timeline_items(tasks: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def number_items(items: DataFrame) -> DataFrame:
     """Add ``item_no``, which counts a record's items from 1 by date and then by id.
 
     One record may hold much of the table, even on a single day after a bulk import. So its items are numbered in
-    blocks of one day and one range of ids, and the ranges are cut at quantiles: no block exceeds one task's share.
+    blocks of one day and one range of ids, and the ranges are cut at quantiles, about one per shuffle partition.
     """
     ranged = _with_id_ranges(items)
     return number_in_blocks(ranged, "parent_id", ["activity_date", "id_range"], "task_id", "item_no").drop("id_range")
@@ -75,7 +75,8 @@ def merge_heads(heads: DataFrame) -> DataFrame:
 
 
 def _with_id_ranges(items: DataFrame) -> DataFrame:
-    ranges = max(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_ID_RANGES)
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(max(partitions, _FEWEST_ID_RANGES), _MOST_ID_RANGES)
     cuts = items.approxQuantile("task_id", [i / ranges for i in range(1, ranges)], relativeError=0.25 / ranges)
     splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
     return Bucketizer(splits=splits, inputCol="task_id", outputCol="id_range").transform(items)

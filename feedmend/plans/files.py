@@ -46,7 +46,7 @@ def search_feed_archive(
     tables = Tables(spark, data_dir)
     deliveries = with_recency(list_deliveries(tables.read("feed_files"), (feed,)))
     searched = deliveries.where(F.col("recency").between(newest, oldest)).select("file_path", "recency")
-    hits = tables.read("feed_lines").where(F.col("line").contains(text)).groupBy("file_path")
+    hits = Archive(tables, searched).lines.where(F.col("line").contains(text)).groupBy("file_path")
     counts = hits.agg(F.count("*").alias("hit_lines"), F.min("line_no").alias("first_line_no"))
     return searched.join(counts, "file_path")
 

@@ -14,6 +14,8 @@ from feedmend.sources.tables import Tables
 
 # With fewer splits per core than this, the lines of one feed or file lie in too few splits to keep all cores busy.
 _SPLITS_PER_CORE = 4
+# Up to this many selected files are named in the scan's filter. More are picked by a join.
+MAX_NAMED_FILES = 1000
 
 
 class Archive:
@@ -21,22 +23,33 @@ class Archive:
 
     def __init__(self, tables: Tables, files: DataFrame | None = None):
         self._files = tables.read("feed_files") if files is None else files
-        self._lines = tables.read("feed_lines")
+        self._is_selection = files is not None
         self._tables = tables
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The lines of the selected files. Naming a few files lets the scan skip the rest of the archive."""
+        lines = self._tables.read("feed_lines")
+        if not self._is_selection:
+            return lines
+        paths = [file.file_path for file in self._files.select("file_path").head(MAX_NAMED_FILES + 1)]
+        if len(paths) > MAX_NAMED_FILES:
+            return lines.join(self._files, "file_path", "left_semi")
+        return lines.where(F.col("file_path").isin(paths))
+
     def deliveries(self, feeds: Feeds = FEEDS) -> DataFrame:
         return list_deliveries(self._files, feeds)
 
     def parsed(self, feed: Feed, paths: Sequence[str] | None = None) -> DataFrame:
         """The feed's deliveries, or a few named files, as its layout parses them.
 
-        The names, or else the feed's naming rule, reach the scan and let it skip the rest of the archive. Parsing
-        costs many times more than a shuffle, so a small archive is first spread over the cores; a large one never is.
+        Parsing costs many times more than a shuffle, so a small archive is first spread over the cores. A large one
+        has enough splits already, and is not shuffled.
         """
         if paths is None:
-            lines = self._lines.join(self.deliveries((feed,)), "file_path", "left_semi")
+            lines = self.lines.join(self.deliveries((feed,)), "file_path", "left_semi")
         else:
-            lines = self._lines.where(F.col("file_path").isin(*paths))
+            lines = self.lines.where(F.col("file_path").isin(*paths))
         cores = self._tables.spark.sparkContext.defaultParallelism
         if self._splits < _SPLITS_PER_CORE * cores:
             lines = lines.repartition(cores, *POSITION)
@@ -55,8 +68,8 @@ class Archive:
 
     def line_counts(self) -> DataFrame:
         """``(file_path, line_count)`` for every file that has lines."""
-        return self._lines.groupBy("file_path").agg(F.count("*").alias("line_count"))
+        return self.lines.groupBy("file_path").agg(F.count("*").alias("line_count"))
 
     @cached_property
     def _splits(self) -> int:
-        return self._lines.rdd.getNumPartitions()
+        return self._tables.read("feed_lines").rdd.getNumPartitions()

@@ -9,6 +9,7 @@ from feedmend.operators.codes import translate_statuses
 from feedmend.operators.policies import with_feed
 from feedmend.operators.skew import lookup
 from feedmend.sources.tables import Tables
+from feedmend.storage.scratch import Scratch
 from feedmend.streaming.runner import maintain_aggregate
 
 ENDED = [WITHDRAWN, TERMINATED, DECEASED]
@@ -26,18 +27,22 @@ def stream_lapse_alerts(
         tables.warehouse,
         "lapse_alerts",
         key=["policy_id"],
-        contributions=lambda rows: lapse_alerts(rows, policies, tables.read("code_maps")),
+        contributions=lambda rows, scratch: lapse_alerts(rows, policies, tables.read("code_maps"), scratch),
         merge=lambda alerts: _combine(alerts, POLICY),
     )
 
 
-def lapse_alerts(rows: DataFrame, policies: DataFrame, code_maps: DataFrame) -> DataFrame:
-    """The alerts that some staged rows raise. Rows are summed up per number and tenure before they meet a policy."""
+def lapse_alerts(rows: DataFrame, policies: DataFrame, code_maps: DataFrame, scratch: Scratch) -> DataFrame:
+    """The alerts that some staged rows raise.
+
+    Rows are summed up per number and tenure before they meet a policy. The sums are stored, so that Spark knows when
+    they are few and a small batch does not shuffle the policy table.
+    """
     readings = translate_statuses(rows.where(is_real()), code_maps).selectExpr(
         "*", "1L AS hits", "stack(2, true, early_status, false, late_status) AS (early, reported_status)"
     )
     on = ["feed", "policy_number", "early"]
-    endings = _combine(readings.where(F.col("reported_status").isin(ENDED)), on)
+    endings = scratch.keep(_combine(readings.where(F.col("reported_status").isin(ENDED)), on))
     active = policies.where(F.col("status") == ACTIVE).withColumn("early", is_early().eqNullSafe(True))
     return lookup(active, endings, on, "inner").select(*POLICY, "reported_status", "line_no", "hits")
 

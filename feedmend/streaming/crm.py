@@ -17,8 +17,14 @@ def stream_timeline_heads(
 ) -> DataFrame:
     """Keep each record's latest activity and its count of open items current as tasks are logged."""
     tables = Tables(spark, data_dir, warehouse)
-    items = timeline_items(tables.stream("tasks", files_per_batch))
-    return maintain_aggregate(items, tables.warehouse, "timeline_heads", ["parent_id"], timeline_heads, merge_heads)
+    return maintain_aggregate(
+        timeline_items(tables.stream("tasks", files_per_batch)).drop("subject", "description"),
+        tables.warehouse,
+        "timeline_heads",
+        key=["parent_id"],
+        contributions=lambda items, _: timeline_heads(items),
+        merge=merge_heads,
+    )
 
 
 def stream_maintain_children(

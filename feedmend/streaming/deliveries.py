@@ -35,7 +35,7 @@ def stream_new_files(
         accepted = scratch.keep(_accepted(listing, tables, cursors))
         newest = accepted.groupBy("feed").agg(F.max_by("file_path", "sort_key"))
         transaction.state["intake cursors"] = cursors | dict(newest.collect())
-        lines = tables.read("feed_lines").join(accepted, "file_path").select(*POSITION, "feed", "line")
+        lines = Archive(tables, accepted).lines.join(accepted, "file_path").select(*POSITION, "feed", "line")
         transaction.append("accepted_lines", lines, partition_by=["feed"])
 
     commit_batches(tables.stream("feed_files", files_per_batch), tables.warehouse, "accepted_lines", take_in)
@@ -75,7 +75,7 @@ def stream_latest_feed_state(
     """Keep the latest thing that each carrier said about each number. Late files count, but overwrite nothing."""
     tables = Tables(spark, data_dir, warehouse)
 
-    def states(listing: DataFrame) -> DataFrame:
+    def states(listing: DataFrame, _: Scratch) -> DataFrame:
         return statements(Archive(tables, listing).staged_rows()).withColumn("file_count", F.lit(1))
 
     listing = tables.stream("feed_files", files_per_batch)

@@ -41,7 +41,7 @@ def maintain_aggregate(
     warehouse: Warehouse,
     table: str,
     key: Sequence[str],
-    contributions: Callable[[DataFrame], DataFrame],
+    contributions: Callable[[DataFrame, Scratch], DataFrame],
     merge: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Keep ``table`` equal to the ``merge`` of the ``contributions`` of all batches so far, and return it.
@@ -51,7 +51,7 @@ def maintain_aggregate(
     """
 
     def upsert(batch: DataFrame, transaction: Transaction, scratch: Scratch) -> None:
-        rows = merge(contributions(batch))
+        rows = merge(contributions(batch, scratch))
         if table in warehouse:
             fresh = scratch.keep(rows)
             rows = merge(fresh.unionByName(warehouse.read(table).join(fresh, list(key), "left_semi")))

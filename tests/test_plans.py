@@ -31,6 +31,15 @@ def test_naming_rules_and_file_names_are_pushed_into_the_scan_of_the_lines(spark
     assert "In(file_path, [a,b])" in by_name
 
 
+@pytest.mark.parametrize("limit", [1, 2])
+def test_a_selection_of_files_is_named_in_the_scan_only_while_it_is_small(spark, given, scans, monkeypatch, limit):
+    monkeypatch.setattr("feedmend.sources.archive.MAX_NAMED_FILES", limit)
+    tables = Tables(spark, given(**samples.archive({name: [name] for name in "abc"})))
+    lines = Archive(tables, tables.read("feed_files").where("file_path < 'c'")).lines
+    assert tuples(lines, "line") == [("a",), ("b",)]
+    assert ("In(file_path, [a,b])" in scans(lines, "feed_lines")[0]) == (limit == 2)
+
+
 def test_counting_lines_does_not_read_them(spark, sample_dir, scans):
     (scan,) = scans(files.feed_file_catalog(spark, sample_dir), "feed_lines")
     assert scan.endswith("ReadSchema: struct<file_path:string>")
