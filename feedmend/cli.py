@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from feedmend.feeds import FEEDS
 from feedmend.jobs import JOBS
 from feedmend.operators.changes import patches_between
-from feedmend.operators.replay import PolicyBook
+from feedmend.plans.policy_book import PolicyBook
 from feedmend.plans.update import update_feeds
 from feedmend.session import build_session
 from feedmend.sources.landing import import_landing

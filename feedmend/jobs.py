@@ -21,13 +21,13 @@ from feedmend.plans import (
     staging,
     update,
 )
-from feedmend.streaming import alerts, crm, deliveries
+from feedmend.streaming import alerts, deliveries, opportunity_tree, timelines
 
 _MODULES = (
     *(files, staging, reconcile, update, cases),
     *(match_audits, identities, policies, archive, duplicates, learning),
     *(accounts, opportunities, rates),
-    *(deliveries, alerts, crm),
+    *(deliveries, alerts, timelines, opportunity_tree),
 )
 
 # A job is any function of these modules that starts with a session and the folder of the input tables.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedmend.feeds import ALDER, FEEDS, HAZEL, MOORLAND, UPLAND, Feed
 from feedmend.operators.deliveries import feed_names, list_cursors, list_deliveries, mark_backlog, with_recency
-from feedmend.operators.replay import stored_cursors
 from feedmend.operators.staging import faulty_lines
+from feedmend.plans.policy_book import stored_cursors
 from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables

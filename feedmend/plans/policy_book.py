@@ -123,19 +123,20 @@ class PolicyBook:
         with Scratch(self._spark) as scratch, ExitStack() as pools:
             start = pools.enter_context(action_pool(self._spark, len(deliveries) + 1))
             tidying = start(self._tidy_up)
-            reads = {feed: start(partial(self._take_in, feed, deliveries, scratch)) for feed in feeds}
-            intakes = {feed: read.result() for feed, read in reads.items()}
-            tidying.result()
+            reading = {feed: start(partial(self._read, feed, deliveries, scratch)) for feed in feeds}
+            read = {feed: future.result() for feed, future in reading.items()}
+            intakes = {feed: start(partial(self._prepare, feed, *read[feed], scratch)) for feed in feeds}
 
-            listed = reduce(DataFrame.unionByName, (intake.canonical for intake in intakes.values()))
+            listed = reduce(DataFrame.unionByName, (canonical for _, canonical in read.values()))
             groups = start(partial(_interfering_groups, feeds, listed))
+            tidying.result()
             parts, lanes = self._reachable_policies(feeds, listed, scratch), {}
             for group in groups.result():
                 lanes |= dict.fromkeys(group, pools.enter_context(action_pool(self._spark, 1)))
 
             transactions = []
             for delivery in deliveries:
-                reconcile = partial(self._reconcile, delivery, intakes[delivery.feed], parts, scratch)
+                reconcile = partial(self._reconcile, delivery, intakes[delivery.feed].result(), parts, scratch)
                 transactions.append(start(partial(self._write_results, lanes[delivery.feed](reconcile))))
             for delivery, transaction in zip(deliveries, transactions, strict=True):
                 self._commit(delivery, transaction)
@@ -147,13 +148,16 @@ class PolicyBook:
         for table in ("policies", "ledger"):
             self._warehouse.compact(table)
 
-    def _take_in(self, feed: Feed, deliveries: Sequence[Delivery], scratch: Scratch) -> _Intake:
+    def _read(self, feed: Feed, deliveries: Sequence[Delivery], scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The parsed lines and the canonical rows of the feed's files."""
         paths = [delivery.path for delivery in deliveries if delivery.feed is feed]
-        code_maps = self._tables.read("code_maps")
         with _blaming(feed, "reading its files"):
             parsed = scratch.keep(Archive(self._tables).parsed(feed, paths))
-            canonical = scratch.keep(canonical_rows(feed, feed.records(parsed), code_maps))
-            rows = prepare_rows(canonical, code_maps, (feed,), file=["file_path"])
+            return parsed, scratch.keep(canonical_rows(feed, feed.records(parsed), self._tables.read("code_maps")))
+
+    def _prepare(self, feed: Feed, parsed: DataFrame, canonical: DataFrame, scratch: Scratch) -> _Intake:
+        with _blaming(feed, "staging its files"):
+            rows = prepare_rows(canonical, self._tables.read("code_maps"), (feed,), file=["file_path"])
             by_file = scratch.keep(rows.withColumn("file_hash", F.xxhash64("file_path")), partition_by=["file_hash"])
             return _Intake(parsed, canonical, by_file)
 

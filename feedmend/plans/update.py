@@ -16,7 +16,7 @@ from feedmend.functions.dates import BUSINESS_DATE
 from feedmend.operators.changes import PATCHED_FIELDS
 from feedmend.operators.deliveries import list_backlog
 from feedmend.operators.policies import with_feed
-from feedmend.operators.replay import FILES_PER_BATCH, Delivery, FeedError, PolicyBook
+from feedmend.plans.policy_book import FILES_PER_BATCH, Delivery, FeedError, PolicyBook
 from feedmend.sources.tables import Tables
 
 log = logging.getLogger(__name__)

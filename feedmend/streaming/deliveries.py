@@ -15,7 +15,7 @@ from feedmend.functions.dates import BUSINESS_DATE
 from feedmend.operators.changes import PATCHED_FIELDS
 from feedmend.operators.deliveries import list_backlog, mark_overtaken
 from feedmend.operators.history import NUMBER, merge_latest, statements
-from feedmend.operators.replay import FILES_PER_BATCH, Delivery, PolicyBook
+from feedmend.plans.policy_book import FILES_PER_BATCH, Delivery, PolicyBook
 from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables

@@ -10,7 +10,7 @@ from feedmend.storage.files import Folder
 from feedmend.storage.warehouse import Warehouse
 from feedmend.streaming import results_sql
 from tests import brute_force
-from tests.support import assert_same_rows, read_tables, run_sql
+from tests.support import assert_same_rows, read_tables, run_sql, tuples
 
 
 def shuffled(rows):
@@ -64,6 +64,24 @@ def test_portions_and_a_crash_do_not_change_the_result(run_in_portions, tangled_
     assert_same_rows(run_in_portions(job, table, cut), run_sql(tangled_dir, getattr(results_sql, job.upper())))
 
 
+def test_a_small_batch_revises_only_the_opportunities_that_it_can_reach(spark, given, warehouse):
+    def after(*events):
+        fields = ("event_id", "event_type", "opportunity_id", "parent_id", "insurance_lines")
+        folder = given(opportunity_events=[dict(zip(fields, event, strict=False)) for event in events])
+        return set(tuples(JOBS["stream_maintain_children"](spark, folder, warehouse), "opportunity_id", "parent_id"))
+
+    chain = {(i, i - 1) for i in range(101, 110)}
+    given(opportunities=[{"opportunity_id": i, "parent_id": parent} for i, parent in {(1, None), (2, 1), *chain}])
+    assert after((1, "delete", 1)) == chain
+    assert after((5, "insert", 3, 2, "Life"), (6, "insert", 4, 3)) == chain
+    # The insert that counts comes late, and has put the row somewhere else all along.
+    revived = {(3, None), (None, 3), (4, 3)}
+    assert after((2, "insert", 3, None, "Dental")) == chain | revived
+    *_, newest_part = Warehouse(spark, warehouse).parts("opportunity_states").values()
+    assert tuples(spark.read.parquet(newest_part), "opportunity_id") == [(3,), (4,)]
+    assert after((7, "delete", 100)) == revived
+
+
 def test_files_are_reconciled_once_each_in_order_of_arrival(spark, run_in_portions, tangled_dir, warehouse):
     data = read_tables(tangled_dir)
     accepted = brute_force.accepted(data)

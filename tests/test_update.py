@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from feedmend.feeds import ALDER, FEEDS, HAZEL, UPLAND
-from feedmend.operators import replay
 from feedmend.plans import files, update
+from feedmend.plans.policy_book import PolicyBook
 from feedmend.sources.tables import Tables
 from feedmend.storage.files import Folder
 from feedmend.storage.warehouse import Warehouse
@@ -85,7 +85,7 @@ def test_a_failing_feed_is_reported_and_the_others_go_on(spark, given, warehouse
     }
     policies = [samples.policy(1, "Alder", "N1", None, PENDING), samples.policy(2, "Upland", "000000042-1", None, None)]
     tables = Tables(spark, given(**samples.crm(policies), **samples.archive(lines)), warehouse)
-    book = replay.PolicyBook(tables, TODAY)
+    book = PolicyBook(tables, TODAY)
     monkeypatch.setattr(ALDER, "raw_status", lambda: 1 / 0)
 
     outcomes = {outcome.feed: outcome for outcome in update.update_feeds(tables, book)}
