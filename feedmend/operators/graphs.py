@@ -46,12 +46,19 @@ def connected_groups(memberships: DataFrame, scratch: Scratch) -> DataFrame:
 
     Returns ``(id, group_id)`` for the members of groups of two or more; ``group_id`` is the group's lowest id.
 
-    Each id is tied only to the lowest id of its handle, so a handle with n ids makes n - 1 edges. Then every id hooks
-    onto its lowest neighbour, the resulting trees shrink to their tops, and this repeats on the edges between trees.
+    Each id is tied only to the lowest id of its handle, so a handle with n ids makes n - 1 edges.
     """
     stars = with_group_totals(memberships.where("handle IS NOT NULL"), ["handle"], salt_by="id", low=F.min("id"))
-    edges = stars.where("id > low").selectExpr("id AS high", "low")
-    absorbed = memberships.selectExpr("id", "id AS group_id").limit(0)
+    return connected_components(stars.where("id > low").selectExpr("id AS high", "low"), scratch)
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Turn ``(high, low)`` edges, with ``high > low``, into ``(id, group_id)``, the lowest id that each id reaches.
+
+    Every id hooks onto its lowest neighbour, the resulting trees shrink to their tops, and this repeats on the edges
+    between trees.
+    """
+    absorbed = edges.selectExpr("high AS id", "low AS group_id").limit(0)
     while True:
         edges, counts = scratch.keep_and_measure(edges, edges=F.count("*"))
         if not counts["edges"]:

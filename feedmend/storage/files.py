@@ -37,6 +37,10 @@ class Folder:
         """The folder's path without scheme and host."""
         return self._system.makeQualified(self._location).toUri().getPath()
 
+    def uri(self) -> str:
+        """The folder's full address, as libraries other than Spark need it."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's direct children."""
         if not self._system.exists(self._location):
@@ -67,11 +71,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._system.rename(draft, self._child(name)):

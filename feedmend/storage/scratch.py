@@ -16,8 +16,8 @@ from feedmend.storage.files import OwnFolder
 class Scratch:
     """A home for intermediate tables. As a context manager, it removes them when the block ends."""
 
-    def __init__(self, spark: SparkSession):
-        self._folder = OwnFolder.shared(spark, "scratch")
+    def __init__(self, spark: SparkSession, label: str = "scratch"):
+        self._folder = OwnFolder.shared(spark, label)
 
     def __enter__(self) -> Self:
         return self
@@ -36,3 +36,8 @@ class Scratch:
         observation = Observation()
         kept = self.keep(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
         return kept, observation.get
+
+
+def keep_result(rows: DataFrame) -> DataFrame:
+    """Store a job's result in a folder of its own, so that the intermediate tables behind it can be removed."""
+    return Scratch(rows.sparkSession, "result").keep(rows)
