@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.llm.arrays import equal_runs, offsets_of, ranges
-from feedmend.llm.corpus import ship_library, text_chunks
+from feedmend.llm.corpus import text_chunks
 from feedmend.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
+from feedmend.workers import ship_library
 
 # The usual parameters k1 and b.
 SATURATION = 1.2

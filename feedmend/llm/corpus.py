@@ -1,12 +1,8 @@
 """What the operators share on the Spark side: reading documents, sizing their work and running it in Python workers."""
 
-import io
 import math
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from pathlib import Path
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import feedmend
 from feedmend.llm.arrays import slices_up_to
-from feedmend.storage.files import OwnFolder
+from feedmend.workers import ship_library
 
 CHUNK_BYTES = 2 << 20
 
@@ -26,8 +21,6 @@ _ROW_BYTES = 64
 _SMALLEST_PARTITION_BYTES = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_shipped_to = WeakSet()
-
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text column as the operators read it: valid UTF-8 and never null."""
@@ -87,22 +80,6 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the Python workers import this library whether or not it is installed on their machines."""
-    if spark.sparkContext in _shipped_to:
-        return
-    package, content = Path(feedmend.__file__).parent, io.BytesIO()
-    # A package that is no folder was loaded from an archive, which ``--py-files`` has already sent to the workers.
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        folder = OwnFolder.shared(spark, "code")
-        folder.publish(f"{folder.name}.zip", content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.uri()}/{folder.name}.zip")
-    _shipped_to.add(spark.sparkContext)
-
-
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files when it ends, instead of at some later garbage collection.

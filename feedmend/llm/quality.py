@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.llm.arrays import slices_up_to
-from feedmend.llm.corpus import CHUNK_BYTES, map_chunks, ship_library, texts_of, whole_text
+from feedmend.llm.corpus import CHUNK_BYTES, map_chunks, texts_of, whole_text
 from feedmend.llm.discriminant import Moments, QuadraticDiscriminant
 from feedmend.llm.text_statistics import STATISTICS, text_statistics
+from feedmend.workers import ship_library
 
 MIN_SCORE = 0.3
 
 
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.1
+    documents: DataFrame, labels: DataFrame, pooling: float = 0.75, shrinkage: float = 0.1
 ) -> QuadraticDiscriminant:
     """Fit on every document that ``labels`` (``doc_id``, ``quality``) marks with 0 or 1. Only texts are looked at.
 

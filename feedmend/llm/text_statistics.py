@@ -19,7 +19,7 @@ STATISTICS = (
 
 _SHORT_WORD_CHARS = 3
 _PHRASE_WORDS = 3
-_SYMBOLS = b"#*$%&|<>~^{}\\"
+_IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>~^{}\\"))
 
 # Shares are taken over this many further words or lines, so that one oddity in a very short text does not dominate.
 _EXTRA_WORDS = 20
@@ -50,7 +50,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             np.log1p(per_text(words.char_lengths) / np.maximum(words.counts, 1)),
             share(per_text(words.char_lengths <= _SHORT_WORD_CHARS)),
             share(per_text(shouted)),
-            share(words_holding(np.isin(words.data, list(_SYMBOLS), kind="sort"))),
+            share(words_holding(_IS_SYMBOL.take(words.data))),
             share(_repeats(words.hashes, words.text_numbers, len(texts))),
             share(_repeats(phrases, words.text_numbers[starts], len(texts))),
             np.arcsin(np.sqrt(list(map(_repeated_line_share, texts.cast(pa.large_binary()).to_pylist())))),

@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmend.llm.arrays import binary_array, list_array
-from feedmend.llm.corpus import partition_count, ship_library, text_bytes, text_chunks, texts_of
+from feedmend.llm.corpus import partition_count, text_bytes, text_chunks, texts_of
 from feedmend.llm.tokens import ID_TYPE, broadcast_tokenizer, encoder_for
 from feedmend.storage.files import Folder
+from feedmend.workers import ship_library
 
 MANIFEST = "manifest"
 
