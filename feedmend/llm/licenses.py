@@ -8,6 +8,7 @@ save most are then aligned with the block word by word, and their exact differen
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from feedmend.llm.corpus import map_chunks, texts_of
 from feedmend.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, TERMS, Template
 
 # A template is aligned if it saves this share of what it saves on its own wording.
-MIN_SAVING = 0.3
+MIN_SAVING = 0.15
 
 # A notice may differ from its template in one word of so many.
 WORDS_PER_DIFFERENCE = 7
@@ -34,7 +35,7 @@ _CUE = re.compile("|".join(cue.replace(" ", r"\s+") for cue in CUES), re.IGNOREC
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _DENIALS, _DENIAL_REACH = {"not", "never"}, 3
 
-# The shortest matches, searched thoroughly. With a window this small, each block is compressed in microseconds.
+# Short matches and optimal parsing: a greedy parser's luck would vary more than a short template saves.
 _COMPRESSION = {"window_log": 14, "hash_log": 12, "chain_log": 12, "search_log": 4, "min_match": 4}
 
 
@@ -74,6 +75,27 @@ def _scan(chunk: pa.RecordBatch, templates: tuple[Template, ...]) -> dict:
 
 
 class LicenseScanner:
+    """A short template's saving would drown in a long block, so templates of each length get blocks of their own."""
+
+    def __init__(self, templates: Sequence[Template]):
+        def scale(template: Template) -> int:
+            return len(template.wording).bit_length()
+
+        self._scales = [TemplateSet(list(similar)) for _, similar in groupby(sorted(templates, key=scale), scale)]
+
+    def notices(self, text: str) -> list[Notice]:
+        """The confirmed notices of a text, in its order and without overlaps."""
+        chosen, taken = [], np.zeros(len(text), bool)
+        for _, notice in sorted((found for scale in self._scales for found in scale.search(text)), reverse=True):
+            if not taken[notice.start : notice.end].any():
+                taken[notice.start : notice.end] = True
+                chosen.append(notice)
+        return sorted(chosen)
+
+
+class TemplateSet:
+    """Templates of similar length, each with a compressor that has its wording as a raw dictionary."""
+
     def __init__(self, templates: Sequence[Template]):
         self._templates = templates
         self._wordings = [list(map(_spelling, _WORD.findall(template.wording))) for template in templates]
@@ -82,20 +104,10 @@ class LicenseScanner:
         self._best_savings = np.array([self._savings(own)[number] for number, own in enumerate(dictionaries)]).clip(1)
         self._reach = 2 * max(len(template.wording) for template in templates)
 
-    def notices(self, text: str) -> list[Notice]:
-        """The confirmed notices of a text, in its order and without overlaps."""
-        chosen: list[tuple[tuple, Notice]] = []
+    def search(self, text: str) -> Iterator[tuple[tuple, Notice]]:
+        """Every confirmed notice, after its merit. They may overlap and repeat."""
         for start, end in self._blocks(text):
-            # Only the last few notices can reach into this block.
-            nearby = []
-            while chosen and chosen[-1][1].end > start:
-                nearby.append(chosen.pop())
-            winners = []
-            for merit, notice in sorted([*nearby, *self._confirmed(text, start, end)], reverse=True):
-                if all(notice.end <= other.start or other.end <= notice.start for _, other in winners):
-                    winners.append((merit, notice))
-            chosen += sorted(winners, key=lambda winner: winner[1])
-        return [notice for _, notice in chosen]
+            yield from self._confirmed(text, start, end)
 
     def rank(self, words: list[str]) -> list[tuple[int, float]]:
         """The templates that help to compress the words, best first, each with its relative saving."""
@@ -126,7 +138,8 @@ class LicenseScanner:
             if not _tolerable([f"-{word}" for word in wording if word not in present], wording):
                 continue
             for first, stop, differences in _occurrences(wording, words):
-                if _tolerable(differences, wording) and _DENIALS.isdisjoint(words[max(first - _DENIAL_REACH, 0) : first]):
+                lead_in = words[max(first - _DENIAL_REACH, 0) : first]
+                if _tolerable(differences, wording) and _DENIALS.isdisjoint(lead_in):
                     span = found[first].start(), found[stop - 1].end()
                     merit = len(wording) - len(differences), saving
                     yield merit, Notice(*span, template.license, template.terms, saving, differences)
@@ -136,7 +149,7 @@ _scanner_for = lru_cache(maxsize=1)(LicenseScanner)
 
 
 def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_LAZY2, **_COMPRESSION)
+    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_BTOPT, **_COMPRESSION)
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
