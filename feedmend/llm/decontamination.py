@@ -47,7 +47,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
     Each row is judged by its own text, also if its id is null or shared.
     """
     leaks = find_leaks(documents, benchmark, rule).groupBy("row")
-    items = leaks.agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.min("edits").alias("edits"))
+    item_ids = F.sort_array(F.flatten(F.collect_list(F.array("item_id"))))
+    items = leaks.agg(item_ids.alias("item_ids"), F.min("edits").alias("edits"))
     return documents.select(row_key(documents).alias("row")).join(items, "row", "left").selectExpr(
         "row.doc_id", "edits IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids", "edits"
     )

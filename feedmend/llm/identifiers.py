@@ -10,7 +10,7 @@ from feedmend.llm.spans import let
 
 
 class Identifier(NamedTuple):
-    """``hint`` is part of every match and quick to look for. ``entity`` is a match's canonical form, or null if false."""
+    """``hint`` is in every match and quick to look for. ``entity`` gives a match's canonical form, or null if false."""
 
     kind: str
     hint: str

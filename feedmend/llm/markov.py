@@ -32,7 +32,7 @@ class CharacterModels:
     def count(cls, examples: DataFrame, order: int, scratch: Scratch) -> Self:
         """Count all characters of all ``(text, rejected)`` examples."""
         longest = examples.select(F.explode(_grams(order)).alias("gram"), "rejected").groupBy("gram")
-        counted = longest.agg(F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected"))
+        counted = longest.agg(F.expr("count_if(NOT rejected) AS accepted"), F.expr("count_if(rejected) AS rejected"))
         all_orders = _with_endings(counted, order).groupBy("ending", "context")
         grams = scratch.keep(all_orders.agg(*(F.sum(side).alias(side) for side in _SIDES)))
         contexts = grams.groupBy("context").agg(
@@ -67,7 +67,7 @@ def _grams(order: int) -> Column:
 
 def _with_endings(grams: DataFrame, order: int) -> DataFrame:
     sized = grams.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(order + 1))))
-    return sized.withColumn("ending", F.expr("right(gram, size)")).withColumn("context", F.expr("left(ending, size - 1)"))
+    return sized.selectExpr("*", "right(gram, size) AS ending", "left(right(gram, size), size - 1) AS context")
 
 
 def _probability(side: str) -> Column:

@@ -1,9 +1,9 @@
 """Approximate matching of passages in texts, filtered by the q-gram lemma.
 
 If ``w`` characters of a passage are within ``k`` edits of some stretch of a text, then the two share at least
-``w + 1 - q * (k + 1)`` q-grams, and these lie on ``k + 1`` neighbouring diagonals (Jokinen and Ukkonen, 1991). So shared
-q-grams are counted in bands of ``2 * (k + 1)`` diagonals that overlap by half, and only the windows of a passage that
-reach the bound in some band are aligned, within that band.
+``w + 1 - q * (k + 1)`` q-grams, and these lie on ``k + 1`` neighbouring diagonals (Jokinen and Ukkonen, 1991). So
+shared q-grams are counted in bands of ``2 * (k + 1)`` diagonals that overlap by half, and only the windows of a passage
+that reach the bound in some band are aligned, within that band.
 """
 
 from collections.abc import Iterator

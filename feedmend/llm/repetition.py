@@ -40,7 +40,7 @@ def judge_repetition(documents: DataFrame, rules: RepetitionRules = RepetitionRu
     * ``repeats``: the union of all occurrences of maximal repeats, found with a suffix array, as spans of word numbers.
       They cover ``n_repeat_words`` words with ``repeat_chars`` code points; ``longest_repeat`` is in words too.
     * ``base_failed``: the text has too few words, or too many of them are covered.
-    * ``kept``: it has not failed, the covered share of its characters is within the limit, and so is its longest repeat.
+    * ``kept``: it has not failed, and the covered share of its characters and its longest repeat are within limits.
 
     A null or empty text measures 0 throughout and fails. A value exactly at its limit passes. Null ids stay null, and
     repeated rows give repeated results.

@@ -93,11 +93,13 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         of_kind = matches(F.lit(kind), text, F.lit(pattern), policy.context_words)
         found.append(F.when(text.contains(hint), of_kind).otherwise(F.array()))
         entities.append(F.when(F.col("kind") == kind, F.concat(F.lit(f"{kind}:"), entity(F.col("value")))))
-    return locate(texts, "row", F.concat(*found)).withColumn("entity", F.coalesce(*entities)).where("entity IS NOT NULL")
+    located = locate(texts, "row", F.concat(*found))
+    return located.withColumn("entity", F.coalesce(*entities)).where("entity IS NOT NULL")
 
 
 def _terms(text: str) -> Column:
-    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{_TERM_CHARACTER}++"), 0))).alias(TERM)
+    terms = F.regexp_extract_all(F.lower(text), F.lit(f"{_TERM_CHARACTER}++"), 0)
+    return F.explode(F.array_distinct(terms)).alias(TERM)
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy, scratch: Scratch) -> DataFrame:
@@ -135,4 +137,5 @@ def _term_spans(texts: DataFrame, watched: DataFrame) -> DataFrame:
     whole_terms = F.concat(F.lit(f"(?<!{_TERM_CHARACTER})(?iu:"), choices, F.lit(f")(?!{_TERM_CHARACTER})"))
     searched = texts.join(watched.groupBy("row").agg(whole_terms.alias("pattern")), "row")
     found = locate(searched, "row", matches(F.lit(TERM), F.col("text"), F.col("pattern")))
-    return found.withColumn(TERM, F.lower("value")).join(watched, ["row", TERM], "left").fillna({"replacement": REMOVED})
+    replaced = found.withColumn(TERM, F.lower("value")).join(watched, ["row", TERM], "left")
+    return replaced.fillna({"replacement": REMOVED})

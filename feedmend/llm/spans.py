@@ -57,7 +57,8 @@ def replace_spans(text: Column, edits: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             first, last = (F.floor(offset / _PIECE_CHARS).cast("int") for offset in (start, end))
             around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
-            return F.when(start < end, F.substr(around, (start % _PIECE_CHARS + 1).cast("int"), (end - start).cast("int")))
+            position, length = (start % _PIECE_CHARS + 1).cast("int"), (end - start).cast("int")
+            return F.when(start < end, F.substr(around, position, length))
 
         def with_text_before(edit: Column, number: Column) -> Column:
             resumed = F.coalesce(F.get(edits, number - 1)["end"], F.lit(0))

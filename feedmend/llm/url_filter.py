@@ -34,13 +34,13 @@ def judge_urls(
 ) -> DataFrame:
     """Per row of ``pages`` (``page_id``, ``url``): ``host``, ``path``, ``rule``, ``verdict`` and the models' view.
 
-    ``rules`` maps a host with the start of a path, like ``example.com/en/``, to ``ALLOW`` or ``BLOCK``. A rule also fits
-    all subdomains, and the longest wins; of equally long ones, that with the longer host. Without a rule, a URL is
+    ``rules`` maps a host with the start of a path, like ``example.com/en/``, to ``ALLOW`` or ``BLOCK``. A rule also
+    fits all subdomains, and the longest wins; of equally long ones, that with the longer host. Without a rule, a URL is
     blocked if its ``block_probability`` is ``block_from`` or more. ``examples`` are ``(url, verdict)`` rows.
 
-    A URL that is null or lacks ``://`` has an empty host and path. Every distinct URL is learned once, and one with both
-    verdicts not at all. Unless both kinds are among the URLs kept back, the probability is null and the models block
-    nothing. Null ids stay null, and repeated rows give repeated results.
+    A URL that is null or lacks ``://`` has an empty host and path. Every distinct URL is learned once, and one with
+    both verdicts not at all. Unless both kinds are among the URLs kept back, the probability is null and the models
+    block nothing. Null ids stay null, and repeated rows give repeated results.
     """
     ruled = _apply_rules(pages.select("page_id", whole_text("url").alias("text")), rules)
     verdicts = ruled.select("text", "verdict")
