@@ -16,7 +16,7 @@ from feedmend.functions.numbers import is_real
 from feedmend.functions.statuses import by_tenure, is_pending, is_replaced
 from feedmend.operators.matching import IDENTITY, LINK, PREFIX, Matching, bare_number
 from feedmend.operators.policies import compare_status
-from feedmend.operators.skew import having_key, lacking_key, lookup, pair_join
+from feedmend.operators.skew import grid_join, having_key, lacking_key, lookup
 
 # The policy columns that a feed may write.
 PATCHED_FIELDS = ("policy_number", "status", "approval_date", "withdrawn_date", "termination_date", "synced")
@@ -45,7 +45,7 @@ def list_patches(offered: DataFrame, today: date, feeds: Feeds = FEEDS) -> DataF
 
 
 def accept_offers(offered: DataFrame, today: date, feeds: Feeds = FEEDS) -> DataFrame:
-    """Patch every policy from its offer, keeping the values it had in the struct ``previous``."""
+    """Patch every policy from its offer, keeping that ``patch``, and the values it had in the struct ``previous``."""
     return _merge(_with_patch(offered.withColumn("previous", patched_values()), today, feeds))
 
 
@@ -81,9 +81,14 @@ def field_changes(accepted: DataFrame) -> DataFrame:
 
 
 def list_exceptions(offered: DataFrame, rows: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
-    """The changes that need a person's attention, each paired with every row that its feed shows as evidence."""
+    """The changes that need a person's attention, each paired with every row that its feed shows as evidence.
+
+    A change comes from a row with its number, so it lacks evidence only if its feed shows none.
+    """
     changes = list_changes(offered.where(is_exception(feeds)), feeds)
-    listed = pair_join(changes, _evidence(rows, feeds), ["feed", "feed_number"], salt_by="policy_id", how="left")
+    shown = grid_join(changes, _evidence(rows, feeds), ["feed", "feed_number"], salt_by=("policy_id", "line_no"))
+    bare = changes.where(feed_has(feeds, lambda feed: feed.evidence is Evidence.NONE))
+    listed = shown.unionByName(bare, allowMissingColumns=True)
     return listed.select("feed", "policy_id", "policy_number", "status", "line_no", "raw_status", "identity_key")
 
 
@@ -129,7 +134,7 @@ def _with_patch(offered: DataFrame, today: date, feeds: Feeds) -> DataFrame:
 
 def _merge(policies: DataFrame) -> DataFrame:
     merged = {field: F.expr(f"coalesce(patch.{field}, {field})") for field in PATCHED_FIELDS}
-    return policies.withColumns(merged).drop("patch")
+    return policies.withColumns(merged)
 
 
 @cache

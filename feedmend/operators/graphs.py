@@ -5,12 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.operators.skew import lookup, with_group_totals
+from feedmend.operators.skew import SALTS, lookup, salted_lookup, with_group_totals
 from feedmend.storage.scratch import Scratch
 
-# Joins between two stored steps. With three, the distance covered grows fourfold from step to step.
-HOPS_PER_STEP = 3
-
 
 def climb(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Follow ``(id, parent)`` links, one per id, up to the first id that has no link of its own.
@@ -19,26 +16,27 @@ def climb(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     This is pointer jumping: each row points ever higher by adopting the pointer of the row that it points to. While
     any finite walk is open, every step finishes the shortest of them; so once a step finishes none, only cycles remain.
+    Each step salts the ids that very many rows point to by then.
     """
     walking = links.selectExpr("id", "parent AS top", "1L AS steps", "false AS finished")
     finished: list[DataFrame] = []
+    may_be_heavy = True
     while True:
         pointers = reduce(DataFrame.unionByName, finished, walking)
         onward = pointers.selectExpr("id AS top", "struct(top, steps, finished) AS next")
-        # Most walks end after one link, so the first step does no more than set those aside.
-        for _ in range(HOPS_PER_STEP if finished else 1):
-            walking = lookup(walking, onward, ["top"]).selectExpr(
-                "id",
-                "coalesce(next.top, top) AS top",
-                "steps + coalesce(next.steps, 0) AS steps",
-                "coalesce(next.finished, true) AS finished",
-            )
+        joined = salted_lookup(walking, onward, "top", "id") if may_be_heavy else lookup(walking, onward, ["top"])
+        walking = joined.selectExpr(
+            "id",
+            "coalesce(next.top, top) AS top",
+            "steps + coalesce(next.steps, 0) AS steps",
+            "coalesce(next.finished, true) AS finished",
+        )
         step, counts = scratch.keep_and_measure(walking, finished=F.count_if("finished"), all=F.count("*"))
         if counts["finished"] in (0, counts["all"]):
             walks = reduce(DataFrame.unionByName, finished, step)
             return walks.selectExpr("id", "if(finished, top, null) AS top", "if(finished, steps, null) AS steps")
         finished.append(step.where("finished"))
-        walking = step.where("NOT finished")
+        walking, may_be_heavy = step.where("NOT finished"), counts["all"] - counts["finished"] > SALTS
 
 
 def connected_groups(memberships: DataFrame, scratch: Scratch) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.operators.graphs import climb
-from feedmend.operators.skew import having_key, lookup, with_group_totals
+from feedmend.operators.skew import salted_lookup, with_group_totals
 from feedmend.storage.scratch import Scratch
 
 # The lines of insurance that get a child opportunity.
@@ -53,16 +53,16 @@ def cascade_delete(opportunities: DataFrame, deleted: DataFrame, scratch: Scratc
     stays unless its walk ends on a deleted id; on an intact cycle it never ends, and the cycle stays.
     """
     undeleted = opportunities.join(deleted, "opportunity_id", "left_anti")
-    tops = climb(_links(undeleted), scratch)
-    doomed = having_key(tops, deleted.selectExpr("opportunity_id AS top"), ["top"])
+    tops = climb(_links(undeleted), scratch).where("top IS NOT NULL")
+    doomed = salted_lookup(tops, deleted.selectExpr("opportunity_id AS top"), "top", "id", "left_semi")
     return undeleted.join(doomed.selectExpr("id AS opportunity_id"), "opportunity_id", "left_anti")
 
 
 def find_roots(opportunities: DataFrame, scratch: Scratch) -> DataFrame:
     """Each opportunity's top ancestor, the steps up to it, the size of its family and how the walk ends."""
-    existing = opportunities.selectExpr("opportunity_id AS parent_id")
-    attached = lookup(opportunities, existing, ["parent_id"], "left_semi")
-    walks = climb(_links(attached), scratch).selectExpr("id AS opportunity_id", "struct(top, steps) AS walk")
+    existing = opportunities.selectExpr("opportunity_id AS parent")
+    attached = scratch.keep(salted_lookup(_links(opportunities), existing, "parent", "id", "left_semi"))
+    walks = climb(attached, scratch).selectExpr("id AS opportunity_id", "struct(top, steps) AS walk")
     placed = opportunities.join(walks, "opportunity_id", "left").selectExpr(
         "opportunity_id",
         "if(walk IS NULL, opportunity_id, walk.top) AS root_id",

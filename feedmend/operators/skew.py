@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 1024
+# A key is heavy if it has more rows than there are salts, and more than one in so many of all rows.
+MAX_HEAVY_KEYS = 200
 
 
 def lookup(
@@ -32,6 +34,22 @@ def lookup(
     return joined.drop("_lane")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "left") -> DataFrame:
+    """Like ``lookup``, without relying on adaptive execution, which cannot split what a single map task has written.
+
+    A sketch names the heavy keys. Only their rows are salted, and only their entries in ``table`` are copied.
+    """
+    frequent, total = rows.agg(F.expr(f"approx_top_k({key}, {MAX_HEAVY_KEYS})"), F.count(key)).first()
+    heavy = [item for item, count in frequent or [] if item is not None and count > max(total / MAX_HEAVY_KEYS, SALTS)]
+    if not heavy:
+        return lookup(rows, table, [key], how)
+    is_heavy = F.col(key).isin(heavy)
+    salted = _salted(rows, salt_by).withColumn("_salt", F.when(is_heavy, F.col("_salt")).otherwise(0))
+    last_salt = F.when(is_heavy, SALTS - 1).otherwise(0)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def having_key(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``keys``, however often on either side."""
     return lookup(rows, keys.select(*on).distinct(), on, "left_semi")
@@ -64,6 +82,16 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], salt_by: str
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], salt_by: tuple[str, str]) -> DataFrame:
+    """An inner ``pair_join`` that spreads a key whichever side it is hot on. Both sides are evaluated twice."""
+    left = _salted(left, salt_by[0])
+    right = _salted(right, salt_by[1])
+    right_salts = _per_salt(right, on, {}).withColumnRenamed("_salt", "_right_salt")
+    left_copies = lookup(left, right_salts, on, "inner")
+    right_copies = lookup(right.withColumnRenamed("_salt", "_right_salt"), _per_salt(left, on, {}), on, "inner")
+    return left_copies.join(right_copies, [*on, "_salt", "_right_salt"]).drop("_salt", "_right_salt")
+
+
 def number_in_blocks(rows: DataFrame, group: str, block: Sequence[str], order: str, name: str) -> DataFrame:
     """Number the rows of each group from 1, sorted by ``block`` and then ``order``.
 

@@ -12,7 +12,7 @@ from feedmend.operators.opportunities import (
     wanted_children,
 )
 from feedmend.sources.tables import Tables
-from feedmend.storage.scratch import Scratch
+from feedmend.storage.scratch import Scratch, keep_result
 
 
 def create_opportunity_children(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -40,4 +40,5 @@ def opportunity_child_audit(spark: SparkSession, data_dir: str, warehouse: str |
 
 def opportunity_roots(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each opportunity's top ancestor, depth and family size: how far a delete would reach, and where links break."""
-    return find_roots(Tables(spark, data_dir, warehouse).read("opportunities"), Scratch(spark))
+    with Scratch(spark) as scratch:
+        return keep_result(find_roots(Tables(spark, data_dir, warehouse).read("opportunities"), scratch))

@@ -7,8 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedmend.jobs import JOBS
+from feedmend.operators.changes import list_exceptions, with_offers
+from feedmend.operators.graphs import climb
 from feedmend.operators.skew import lookup, pair_join, with_group_totals
 from feedmend.operators.timeline import number_items
+from feedmend.plans import reconcile
+from feedmend.sources.tables import Tables
+from feedmend.storage.scratch import Scratch
 from tests import samples
 from tests.support import settings, tuples
 
@@ -65,6 +70,33 @@ def test_pairs_are_complete_and_spread(rows, how):
     assert largest_share(pairs) < 0.2
 
 
+def test_one_exception_with_very_many_rows_behind_it_is_spread(spark, given):
+    key = "Sample_1950_3_7_1234_Hazel_2021_2_1_DVH"
+    policies = [samples.policy(1, "Hazel", "TBD", key, None), samples.policy(2, "Other", "TBD", None, None)]
+    staged = samples.staged("Hazel", [("TBD", key, samples.IN_FORCE["Hazel"])] * ROWS)
+    tables = Tables(spark, given(**samples.crm(policies), staged_rows=staged))
+    with settings(spark, NO_SHORTCUTS | {"spark.sql.shuffle.partitions": "32"}):
+        report = list_exceptions(with_offers(reconcile.match_staged(tables)), reconcile.prepared_rows(tables))
+        assert report.select("line_no").distinct().count() == report.count() == ROWS
+        assert largest_share(report) < 0.1
+
+
+def test_no_step_of_a_climb_gathers_the_descendants_of_one_ancestor(spark, monkeypatch):
+    """A third of the rows are children of row 0, and another third are their children."""
+    parent = "CASE id % 3 WHEN 0 THEN -id - 1 WHEN 1 THEN 0 ELSE id - 1 END AS parent"
+    keep, shares = Scratch.keep_and_measure, []
+
+    def measure(scratch, step, **aggregates):
+        shares.append(largest_share(step))
+        return keep(scratch, step, **aggregates)
+
+    monkeypatch.setattr(Scratch, "keep_and_measure", measure)
+    with settings(spark, NO_SHORTCUTS | {"spark.sql.shuffle.partitions": "32"}), Scratch(spark) as scratch:
+        tops = climb(spark.range(ROWS, numPartitions=1).selectExpr("id", parent), scratch)
+        assert tuples(tops.where("top = -1").groupBy("steps").count()) == [(1, 1), (2, ROWS // 3), (3, ROWS // 3)]
+    assert len(shares) > 1 and max(shares) < 0.1
+
+
 def test_one_record_with_all_its_items_on_one_day_is_numbered_by_many_tasks(rows):
     items = rows.select(F.xxhash64("id").alias("task_id"), F.lit(date(2024, 1, 1)).alias("activity_date"), "key")
     items = items.withColumnRenamed("key", "parent_id")
