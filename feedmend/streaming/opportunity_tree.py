@@ -18,8 +18,6 @@ from feedmend.streaming.runner import commit_batches
 
 STATES = "opportunity_states"
 ID = "opportunity_id"
-# Descendants are searched level by level. If they go deeper than this, one walk over the whole table is cheaper.
-MAX_LEVELS = 4
 
 
 def stream_maintain_children(
@@ -80,16 +78,17 @@ def _revised(stored: DataFrame, news: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _with_descendants(found: DataFrame, others: DataFrame, scratch: Scratch) -> DataFrame:
-    """``found`` with at least those of the ``others`` that descend from it."""
-    level, everything = found, found.unionByName(others)
-    by_parent = others.select("*", "entry.parent_id")
-    for _ in range(MAX_LEVELS):
+    """``found`` with those of the ``others`` that descend from it, level by level.
+
+    A row has one parent, so it is met once. A cycle can only lead back into ``found``, which ``others`` lacks.
+    """
+    level, by_parent = found, others.select("*", "entry.parent_id").where("parent_id IS NOT NULL")
+    while True:
         children = having_key(by_parent, level.selectExpr(f"{ID} AS parent_id"), ["parent_id"]).drop("parent_id")
         level, counts = scratch.keep_and_measure(children, children=F.count("*"))
         if not counts["children"]:
             return found
         found = found.unionByName(level)
-    return everything
 
 
 def _with_removed(states: DataFrame, gone: DataFrame, scratch: Scratch) -> DataFrame:

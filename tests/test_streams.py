@@ -82,6 +82,16 @@ def test_a_small_batch_revises_only_the_opportunities_that_it_can_reach(spark, g
     assert after((7, "delete", 100)) == revived
 
 
+def test_a_delete_twelve_levels_deep_writes_only_its_subtree(spark, given, warehouse):
+    cycle = [{"opportunity_id": i, "parent_id": (i - 1) % 13} for i in range(13)]
+    given(opportunities=cycle + [{"opportunity_id": i} for i in range(100, 1_100)])
+    for event_id, deleted in enumerate([100, 0]):
+        folder = given(opportunity_events=[{"event_id": event_id, "event_type": "delete", "opportunity_id": deleted}])
+        remaining = JOBS["stream_maintain_children"](spark, folder, warehouse)
+    *_, newest_part = Warehouse(spark, warehouse).parts("opportunity_states").values()
+    assert (remaining.count(), spark.read.parquet(newest_part).count()) == (999, 13)
+
+
 def test_files_are_reconciled_once_each_in_order_of_arrival(spark, run_in_portions, tangled_dir, warehouse):
     data = read_tables(tangled_dir)
     accepted = brute_force.accepted(data)
