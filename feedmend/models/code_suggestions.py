@@ -5,27 +5,32 @@ Two kinds of evidence are added up as log odds against "it means something new":
 * Spelling: the code resembles a listed one, by shared character trigrams.
 * Company: the CRM's values on the policies that carry the code are distributed like those under a known meaning. The
   CRM lags behind the carriers, so that distribution is learned from the listed codes rather than taken at face value.
+
+How much each counts is fitted on the listed codes, each of which is treated in turn as if it were unknown.
 """
 
-import math
+from dataclasses import dataclass
+from itertools import groupby
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.functions.keys import KEY_FIELDS
 from feedmend.functions.numbers import is_real, real_number
+from feedmend.models.holdout import FOLDS
 from feedmend.operators.codes import ANY_CODE, STATUS, unknown_only
 from feedmend.operators.policies import key_fields
 from feedmend.operators.skew import lookup
 
 CODE = ["feed", "kind", "code"]
 
-# Log odds of any one meaning before evidence, and what an identical spelling adds to them.
-PRIOR, SPELLING_WEIGHT = -2.0, 8.0
-# Policies under one code are not independent witnesses, so together they count as no more than this many.
-MAX_WITNESSES = 10
-# The share of policies whose CRM value is assumed to say nothing about the code.
-NOISE = 0.1
+# The last two are the mean log lift of a code's policies, and that times the logarithm of their number.
+FEATURES = ("constant", "similarity", "company", "weighty_company")
+
+# A weak pull towards zero, which keeps the weights finite when the listed codes are told apart perfectly.
+_RIDGE = 0.1
 
 
 def code_usage(codes: DataFrame, policies: DataFrame) -> DataFrame:
@@ -44,57 +49,117 @@ def code_usage(codes: DataFrame, policies: DataFrame) -> DataFrame:
     return tied.groupBy(*CODE, seen.alias("seen")).agg(F.sum("count").alias("records"), F.count(seen).alias("policies"))
 
 
-def suggest(usage: DataFrame, code_maps: DataFrame) -> DataFrame:
-    """One row per unknown code with its likeliest meaning, in the columns of ``code_maps``, and how sure that is."""
-    unknown_usage = unknown_only(usage, code_maps)
-    unknown = unknown_usage.groupBy(*CODE).agg(
-        F.sum("records").alias("record_count"), F.sum("policies").alias("policy_count")
-    )
+def gather_evidence(usage: DataFrame, code_maps: DataFrame) -> DataFrame:
+    """The ``features`` of each used code and meaning that anything speaks for. No code is evidence for itself."""
     listed = code_maps.where(F.col("code") != ANY_CODE)
-    evidence = _by_spelling(unknown, listed).join(_by_company(unknown_usage, usage, listed), [*CODE, "mapped"], "full")
-
-    lift_per_policy = F.try_divide(F.zeroifnull("lift"), "policy_count") + math.log(NOISE)
-    company = F.zeroifnull(lift_per_policy * F.least("policy_count", F.lit(MAX_WITNESSES)))
-    odds = F.exp(PRIOR + SPELLING_WEIGHT * F.zeroifnull("similarity") + company)
-    weighed = unknown.join(evidence, CODE, "left").withColumn("odds", F.when(F.isnotnull("mapped"), odds))
-    best = weighed.groupBy(*unknown.columns).agg(
-        F.max(F.struct("odds", "mapped", "similar_code")).alias("best"), (F.sum("odds") + 1).alias("all_odds")
-    )
-    chosen = best.selectExpr("*", "best.mapped", "best.similar_code", "best.odds / all_odds AS confidence")
-    early = code_maps.groupBy("kind", "mapped").agg(F.mode("mapped_early", deterministic=True).alias("mapped_early"))
-    return chosen.join(early, ["kind", "mapped"], "left").select(
-        *CODE, "mapped", "mapped_early", "confidence", "similar_code", "record_count", "policy_count"
-    )
-
-
-def _by_spelling(unknown: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per code and meaning: the Dice ``similarity`` to the closest spelling of it, its own name included."""
-    spellings = listed.select("kind", "mapped", F.explode(F.array("code", "mapped")).alias("similar_code")).distinct()
-    shared = _with_trigrams(unknown, "code").join(_with_trigrams(spellings, "similar_code"), ["kind", "trigram"])
-    pairs = shared.groupBy(*CODE, "mapped", "similar_code").agg(
+    used = usage.groupBy(*CODE).agg(F.sum("policies").alias("policy_count"))
+    found = _by_spelling(used, listed).join(_by_company(usage, listed), [*CODE, "mapped"], "full").join(used, CODE)
+    # The CRM may not have caught up with a code at all, so company can speak for a meaning but not against it.
+    company = F.greatest(F.try_divide("lift", "policy_count"), F.lit(0.0))
+    features = F.array(F.lit(1.0), F.zeroifnull("similarity"), company, company * F.log1p("policy_count"))
+    return found.select(*CODE, "mapped", "similar_code", features.alias("features"))
+
+
+@dataclass(frozen=True)
+class SuggestionModel:
+    """A choice among a code's meanings and "something new", with log odds that are linear in the ``FEATURES``."""
+
+    weights: list[float]
+    hidden_codes: int
+    hidden_accuracy: float | None
+
+    @classmethod
+    def fit(cls, evidence: DataFrame, code_maps: DataFrame) -> Self:
+        """Fit on the listed codes, and cross-validate. Their evidence has at most one row per pair of list entries."""
+        truths = code_maps.selectExpr(*CODE, "mapped AS truth")
+        rows = sorted(evidence.join(truths, CODE).selectExpr(*CODE, "mapped", "features", "mapped = truth").collect())
+        choices = []
+        for _, options in groupby(rows, key=lambda row: row[: len(CODE)]):
+            features, right = zip(*(option[-2:] for option in options), strict=True)
+            choices.append((np.array([*features, np.zeros(len(FEATURES))]), [*right, True].index(True)))
+        hits = []
+        for fold in range(FOLDS):
+            weights = _fit_choices([choice for number, choice in enumerate(choices) if number % FOLDS != fold])
+            hits += [np.argmax(features @ weights) == right for features, right in choices[fold::FOLDS]]
+        return cls(_fit_choices(choices).tolist(), len(hits), float(np.mean(hits)) if hits else None)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        schema = "weights map<string, double>, hidden_codes bigint, hidden_accuracy double"
+        row = dict(zip(FEATURES, self.weights, strict=True)), self.hidden_codes, self.hidden_accuracy
+        return spark.createDataFrame([row], schema)
+
+    def suggest(self, usage: DataFrame, evidence: DataFrame, code_maps: DataFrame) -> DataFrame:
+        """One row per unknown code with its likeliest meaning, in the columns of ``code_maps``, and its probability."""
+        unknown = unknown_only(usage, code_maps).groupBy(*CODE)
+        unknown = unknown.agg(F.sum("records").alias("record_count"), F.sum("policies").alias("policy_count"))
+        odds = F.exp(sum(F.get("features", place) * weight for place, weight in enumerate(self.weights)))
+        weighed = unknown.join(evidence.withColumn("odds", odds), CODE, "left")
+        best = weighed.groupBy(*unknown.columns).agg(
+            F.max(F.struct("odds", "mapped", "similar_code")).alias("best"), (F.sum("odds") + 1).alias("all_odds")
+        )
+        chosen = best.selectExpr("*", "best.mapped", "best.similar_code", "best.odds / all_odds AS confidence")
+        by_meaning = code_maps.groupBy("kind", "mapped")
+        early = by_meaning.agg(F.mode("mapped_early", deterministic=True).alias("mapped_early"))
+        return chosen.join(early, ["kind", "mapped"], "left").select(
+            *CODE, "mapped", "mapped_early", "confidence", "similar_code", "record_count", "policy_count"
+        )
+
+
+def _fit_choices(choices: list[tuple[np.ndarray, int]], steps: int = 20) -> np.ndarray:
+    """Maximum likelihood by Newton's method. A choice is its options' features and the number of the right one."""
+
+    def loss(weights: np.ndarray) -> float:
+        surprises = (np.logaddexp.reduce(options @ weights) - options[right] @ weights for options, right in choices)
+        return sum(surprises) + _RIDGE * weights @ weights / 2
+
+    weights = np.zeros(len(FEATURES))
+    for _ in range(steps):
+        slope, curvature = _RIDGE * weights, _RIDGE * np.eye(len(weights))
+        for options, right in choices:
+            chances = np.exp(options @ weights - np.logaddexp.reduce(options @ weights))
+            centred = options - chances @ options
+            slope, curvature = slope - centred[right], curvature + (centred.T * chances) @ centred
+        step = np.linalg.solve(curvature, slope)
+        weights = min((weights - step * size for size in (1, 0.3, 0.05)), key=loss)
+    return weights
+
+
+def _by_spelling(codes: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per code and meaning: the Dice ``similarity`` to the closest other spelling of it, its own name included."""
+    entries = listed.selectExpr("kind", "mapped", "feed AS listed_by", "code AS similar_code")
+    spellings = entries.union(listed.selectExpr("kind", "mapped", "null", "mapped")).distinct()
+    shared = _with_trigrams(codes, "code").join(_with_trigrams(spellings, "similar_code"), ["kind", "trigram"])
+    others = shared.where("NOT (feed <=> listed_by AND code = similar_code)")
+    pairs = others.groupBy(*CODE, "mapped", "listed_by", "similar_code").agg(
         F.expr("2 * count(*) / max(code_size + similar_code_size) AS similarity")
     )
     closest = pairs.groupBy(*CODE, "mapped").agg(F.max(F.struct("similarity", "similar_code")).alias("closest"))
     return closest.select(*CODE, "mapped", "closest.*")
 
 
-def _by_company(unknown_usage: DataFrame, usage: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per code and meaning: the summed log ``lift`` of its policies' values, over what noise alone would explain."""
-    known = usage.where("policies > 0").join(listed, CODE)
+def _by_company(usage: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per code and meaning: the summed log ``lift`` of its policies' values under the meaning's other codes.
+
+    Each meaning counts one further policy that is spread like all listed codes' policies, so no lift is infinite.
+    """
+    witnessed = usage.where("policies > 0")
+    known = witnessed.join(listed, CODE)
 
     def total(name: str, *by: str) -> DataFrame:
-        return known.groupBy("kind", *by).agg(F.sum("policies").alias(name))
+        return known.groupBy(*by).agg(F.sum("policies").alias(name))
 
+    shares = total("with_value", "kind", "seen").join(total("overall", "kind"), "kind")
+    own = total("of_code", *CODE, "mapped").withColumnRenamed("mapped", "own_meaning")
     table = (
-        total("together", "mapped", "seen")
-        .join(total("with_meaning", "mapped"), ["kind", "mapped"])
-        .join(total("with_value", "seen"), ["kind", "seen"])
-        .join(total("overall"), "kind")
+        witnessed.join(own, CODE, "left")
+        .join(shares.selectExpr("kind", "seen", "with_value / overall AS share"), ["kind", "seen"])
+        .join(total("with_meaning", "kind", "mapped"), "kind")
+        .join(total("together", "kind", "mapped", "seen"), ["kind", "mapped", "seen"], "left")
     )
-    ratio = F.expr("(together / with_meaning) / (with_value / overall)")
-    lifts = table.select("kind", "seen", "mapped", F.log1p(ratio * (1 - NOISE) / NOISE).alias("lift"))
-    witnessed = unknown_usage.join(lifts, ["kind", "seen"])
-    return witnessed.groupBy(*CODE, "mapped").agg(F.expr("sum(policies * lift) AS lift"))
+    together = "zeroifnull(together) - if(mapped = own_meaning, policies, 0)"
+    with_meaning = "with_meaning - if(mapped = own_meaning, of_code, 0)"
+    lift = f"sum(policies * ln(({together} + share) / ({with_meaning} + 1) / share)) AS lift"
+    return table.groupBy(*CODE, "mapped").agg(F.expr(lift))
 
 
 def _with_trigrams(rows: DataFrame, text: str) -> DataFrame:

@@ -24,11 +24,11 @@ from feedmend.operators.skew import lookup
 
 KEY = ["feed", "identity_key"]
 NO_SLIP = 0
-# Keys that differ in more fields belong to different people. This allows for 22 slips.
-MAX_SLIP_FIELDS = 2
 # A slip that leads to the right policy less often than this gives no link.
 MIN_RELIABILITY = 0.2
 
+_ENTRY = "struct<slip: int, rivals: long, mixed: long, lowest: long, highest: long, id: long>"
+
 
 @dataclass(frozen=True)
 class IdentityLinker:
@@ -38,10 +38,10 @@ class IdentityLinker:
 
     @classmethod
     def calibrate(cls, slips: list[int], examples: DataFrame, candidates: DataFrame) -> Self:
-        """Measure the slips on labelled examples, given the ``nearest_candidates`` of their keys."""
-        tried = lookup(examples, candidates, KEY, "inner").select("true_slip", F.inline("nearest"))
-        rates = tried.groupBy("slip").agg(F.expr("(count_if(true_slip = slip) + 1) / (count(*) + 2)"))
-        return cls(dict.fromkeys(slips, 0.5) | dict(rates.collect()))
+        """Measure the slips on labelled examples, given the ``all_candidates`` of their keys."""
+        tried = lookup(examples, candidates, KEY, "inner").select("true_slip", F.inline("found"))
+        rates = tried.groupBy("slip").agg(F.expr("count_if(true_slip = slip) / (count(*) + 1)"))
+        return cls(dict.fromkeys(slips, 0.0) | {NO_SLIP: 0.5} | dict(rates.collect()))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
@@ -54,7 +54,7 @@ class IdentityLinker:
 
     def link(self, rows: DataFrame, policies: DataFrame) -> DataFrame:
         """Add ``policy_id`` and ``score`` to the rows whose key is readable."""
-        return self.choose(rows, nearest_candidates(rows, policies, list(self.reliability)))
+        return self.choose(rows, all_candidates(rows, policies, list(self.reliability)))
 
     def choose(self, rows: DataFrame, candidates: DataFrame) -> DataFrame:
         """``link`` for candidates that are already known. Policies that fit equally well share the probability."""
@@ -66,7 +66,7 @@ class IdentityLinker:
         def scored(found: Column) -> Column:
             return F.struct((reliability[found.slip] / found.rivals).alias("score"), found.id.alias("policy_id"))
 
-        best = F.array_max(F.transform(F.filter("nearest", is_plausible), scored))
+        best = F.array_max(F.transform(F.filter("found", is_plausible), scored))
         links = candidates.withColumn("best", best).select(*KEY, "best.policy_id", "best.score")
         return lookup(rows.where(key_fields("identity_key").isNotNull()), links, KEY)
 
@@ -84,28 +84,46 @@ def labelled_examples(rows: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def observed_slips(examples: DataFrame) -> list[int]:
-    small = examples.where(F.bit_count("true_slip") <= MAX_SLIP_FIELDS).select("true_slip").distinct()
-    return sorted({NO_SLIP, *(row.true_slip for row in small.collect())})
+    """Every slip that an example shows, however many fields it has, and what any of them have in common."""
+    slips = {NO_SLIP}
+    for (seen,) in examples.select("true_slip").dropna().distinct().collect():
+        slips |= {seen, *(seen & known for known in slips)}
+    return sorted(slips)
 
 
-def nearest_candidates(rows: DataFrame, policies: DataFrame, slips: list[int]) -> DataFrame:
-    """Per distinct key, the array ``nearest``: the slips of the fewest fields under which it finds any policy.
+def all_candidates(rows: DataFrame, policies: DataFrame, slips: list[int]) -> DataFrame:
+    """Per distinct key, the array ``found``: each ``slip`` that is the smallest to explain some policies.
 
-    Each entry holds the ``slip``, the number of policies found (``rivals``) and the lowest ``id`` among them.
+    An entry also holds the number of those policies (``rivals``) and the ``id`` of one. A key that a policy holds
+    exactly has no slip to explain, and looks no further.
     """
     by_signature = _signatures(policies.select(*KEY, "policy_id"), slips).groupBy("signature")
-    blocks = by_signature.agg(F.min("policy_id").alias("id"), F.count("*").alias("rivals"))
+    ids = F.min("policy_id").alias("lowest"), F.max("policy_id").alias("highest"), F.bit_xor("policy_id").alias("mixed")
+    blocks = by_signature.agg(F.count("*").alias("rivals"), *ids)
 
     sides = rows.selectExpr(*KEY, "false AS held").union(policies.selectExpr(*KEY, "true"))
     keys = sides.groupBy(*KEY).agg(F.expr("bool_or(held) AS held"), F.expr("bool_or(NOT held) AS listed"))
-    # Most keys are held exactly as they stand, and need not look any further.
     probes = _signatures(keys.where("listed"), slips).where(~F.col("held") | (F.col("slip") == NO_SLIP))
 
-    found = lookup(probes, blocks, ["signature"], "inner").groupBy(*KEY)
-    entries = found.agg(
-        F.collect_list(F.struct("slip", "rivals", "id")).alias("all"), F.min(F.bit_count("slip")).alias("fewest")
-    )
-    return entries.selectExpr(*KEY, "filter(all, entry -> bit_count(entry.slip) = fewest) AS nearest")
+    block = F.struct("slip", "rivals", "mixed", "lowest", "highest")
+    met = lookup(probes, blocks, ["signature"], "inner").groupBy(*KEY).agg(F.collect_list(block).alias("blocks"))
+    nothing = F.array().cast(f"array<{_ENTRY}>")
+    explained = F.aggregate(F.sort_array("blocks"), nothing, _without_smaller_slips)
+    return met.select(*KEY, F.filter(explained, lambda entry: entry.id.isNotNull()).alias("found"))
+
+
+def _without_smaller_slips(done: Column, block: Column) -> Column:
+    """A slip's block also holds the policies of the slips within it, which sort before it. Take those out.
+
+    If one policy is left, the exclusive or of the ids names it. Several are named by an end of the block's range of
+    ids; in the rare case that both ends belong to smaller slips, there is nothing to choose one of the rivals by.
+    """
+    within = F.filter(done, lambda entry: entry.slip.bitwiseAND(block.slip) == entry.slip)
+    rivals = F.aggregate(within, block.rivals, lambda left, entry: left - entry.rivals)
+    mixed = F.aggregate(within, block.mixed, lambda left, entry: left.bitwiseXOR(entry.mixed))
+    own_ends = F.array_except(F.array(block.lowest, block.highest), F.concat(within["lowest"], within["highest"]))
+    chosen = F.when(rivals == 1, mixed).when(rivals > 1, F.get(own_ends, 0))
+    return F.array_append(done, block.withField("rivals", rivals).withField("mixed", mixed).withField("id", chosen))
 
 
 def accuracy_report(linked_examples: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmend.models import code_suggestions as codes
 from feedmend.models import fallout, linker
-from feedmend.models.code_suggestions import code_usage, suggest
 from feedmend.models.holdout import is_held_out
 from feedmend.operators.codes import used_codes
 from feedmend.plans.identities import keyed_policies
@@ -22,20 +22,21 @@ def learned_identity_linker(spark: SparkSession, data_dir: str, warehouse: str |
     The model is stored as ``identity_linker``, for ``IdentityLinker.from_table``, and its accuracy on held-out rows
     as ``identity_linker_accuracy``.
     """
-    tables, scratch = Tables(spark, data_dir, warehouse), Scratch(spark)
+    tables = Tables(spark, data_dir, warehouse)
     rows, policies = tables.read("staged_rows"), keyed_policies(tables)
-    examples = scratch.keep(linker.labelled_examples(rows, policies))
-    training = examples.where("NOT held_out")
-
-    slips = linker.observed_slips(training)
-    candidates = scratch.keep(linker.nearest_candidates(rows, policies, slips))
-    model = linker.IdentityLinker.calibrate(slips, training, candidates)
+    with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
+        examples = scratch.keep(linker.labelled_examples(rows, policies))
+        training = examples.where("NOT held_out")
+        slips = linker.observed_slips(training)
+        candidates = scratch.keep(linker.all_candidates(rows, policies, slips))
+        model = linker.IdentityLinker.calibrate(slips, training, candidates)
 
-    accuracy = linker.accuracy_report(model.choose(examples.where("held_out"), candidates))
-    with tables.warehouse.transaction() as transaction:
+        accuracy = linker.accuracy_report(model.choose(examples.where("held_out"), candidates))
+        links = model.choose(rows, candidates).select("feed", "line_no", "policy_id", "score")
         transaction.replace("identity_linker", model.to_table(spark))
         transaction.replace("identity_linker_accuracy", accuracy)
-    return model.choose(rows, candidates).select("feed", "line_no", "policy_id", "score")
+        transaction.replace("identity_links", links)
+    return tables.warehouse.read("identity_links")
 
 
 def application_fallout_model(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -69,9 +70,16 @@ def load_fallout_model(warehouse: Warehouse) -> PipelineModel:
 def suggest_code_mappings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Propose a ``code_maps`` row for each unknown status and plan in the archive, for a person to approve.
 
-    ``confidence`` is the model's probability for the proposal. It is low where the code seems to mean something new,
-    and null, like the proposal, where there is no evidence at all.
+    ``confidence`` is the fitted model's probability for the proposal. It is low where the code seems to mean something
+    new, and null, like the proposal, where there is no evidence at all. The weights, and how often they get a listed
+    code right that is hidden from them, are stored as ``code_suggestion_model``.
     """
     tables = Tables(spark, data_dir, warehouse)
-    usage = code_usage(used_codes(Archive(tables).canonical_rows()), keyed_policies(tables))
-    return suggest(Scratch(spark).keep(usage), tables.read("code_maps"))
+    code_maps = tables.read("code_maps")
+    with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
+        usage = scratch.keep(codes.code_usage(used_codes(Archive(tables).canonical_rows()), keyed_policies(tables)))
+        evidence = scratch.keep(codes.gather_evidence(usage, code_maps))
+        model = codes.SuggestionModel.fit(evidence, code_maps)
+        transaction.replace("code_suggestion_model", model.to_table(spark))
+        transaction.replace("code_suggestions", model.suggest(usage, evidence, code_maps))
+    return tables.warehouse.read("code_suggestions")
