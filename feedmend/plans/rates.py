@@ -23,10 +23,13 @@ def flatten_rate_history(
 ) -> DataFrame:
     """One row per answer, day and symbol for a base currency. Failed and unreadable answers are set aside."""
     tables = Tables(spark, data_dir, warehouse)
-    parsed = parse_responses(tables.read("rate_responses"))
-    tables.warehouse.publish("unusable_rate_responses", unusable_responses(parsed))
     wanted = (F.col("base") == base) & F.col("symbol").isin(*symbols) & F.col("rate_date").between(start, end)
-    return rate_observations(parsed).where(wanted).select("response_id", "rate_date", "symbol", "rate")
+    with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
+        parsed = scratch.keep(parse_responses(tables.read("rate_responses")))
+        history = rate_observations(parsed).where(wanted).select("response_id", "rate_date", "symbol", "rate")
+        transaction.replace("rate_history", history)
+        transaction.replace("unusable_rate_responses", unusable_responses(parsed))
+    return tables.warehouse.read("rate_history")
 
 
 def upsert_daily_rates(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from feedmend.functions.dates import parse_date
 from feedmend.operators.evaluation import evaluate_once
 
-BODY_SCHEMA = "struct<base: string, rates: map<string, map<string, decimal(20, 10)>>>"
+# Variants keep their JSON type. Asked for a string or a decimal, Spark would convert whatever it finds.
+BODY_SCHEMA = "struct<base: variant, rates: map<string, map<string, variant>>>"
+RATE_TYPE = "decimal(20, 10)"
 HTTP_OK = 200
 
 # Spark stops reading where the first JSON value ends. So the body is put in an envelope whose last member is only
@@ -21,14 +23,33 @@ _STRICT = {
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add the body's ``base`` and ``rates``, and ``problem``: 'failed', 'unreadable' or, for a usable answer, null."""
+    """Add the body's ``base`` and ``rates``, and ``problem``: 'failed', 'unreadable' or, for a usable answer, null.
+
+    A body is unreadable unless all of it is JSON whose base is a text and whose rates are numbers or null. A number too
+    large for ``RATE_TYPE`` reads as null, and does not affect the others. Only an unusable answer keeps its ``body``.
+    """
     failed = F.col("status_code") != HTTP_OK
     text = F.when(~failed, F.format_string(_ENVELOPE, "body"))
     parsed = evaluate_once(responses, envelope=F.from_json(text, _ENVELOPE_SCHEMA, _STRICT))
-    answer = F.get("envelope.bodies", 0)
+    base, rates = (F.get("envelope.bodies", 0)[member] for member in ("base", "rates"))
+
+    def is_no_number(rate: Column) -> Column:
+        return ~F.schema_of_variant(rate).rlike("^(DECIMAL|BIGINT|DOUBLE|VOID)")
+
+    def as_decimals(_: Column, quotes: Column) -> Column:
+        return F.transform_values(quotes, lambda _, rate: rate.try_cast(RATE_TYPE))
+
     whole = F.expr("envelope.sealed AND envelope._corrupt_record IS NULL AND size(envelope.bodies) = 1")
-    problem = F.when(failed, "failed").when(whole & answer["rates"].isNotNull(), None).otherwise("unreadable")
-    return parsed.withColumns({"base": answer["base"], "rates": answer["rates"], "problem": problem}).drop("envelope")
+    mistyped = F.exists(F.map_values(rates), lambda quotes: F.exists(F.map_values(quotes), is_no_number))
+    shaped = (F.schema_of_variant(base) == "STRING") & rates.isNotNull() & ~mistyped.eqNullSafe(True)
+    problem = F.when(failed, "failed").when(whole & shaped, None).otherwise("unreadable")
+    usable = F.isnull("problem")
+    columns = {
+        "base": F.when(usable, base.cast("string")),
+        "rates": F.when(usable, F.transform_values(rates, as_decimals)),
+        "body": F.when(~usable, F.col("body")),
+    }
+    return evaluate_once(parsed, problem=problem).withColumns(columns).drop("envelope")
 
 
 def unusable_responses(parsed: DataFrame) -> DataFrame:
@@ -38,7 +59,7 @@ def unusable_responses(parsed: DataFrame) -> DataFrame:
 def rate_observations(parsed: DataFrame) -> DataFrame:
     """One row per usable response, valid day and symbol that has a rate. A bad day loses only its own entry."""
     response = ["response_id", "fetched_at", "base"]
-    usable = parsed.where("problem IS NULL AND base IS NOT NULL")
+    usable = parsed.where("problem IS NULL")
     days = usable.select(*response, F.explode(_without_repeats("rates")).alias("day", "quotes"))
     dated = days.withColumn("rate_date", parse_date("day", "yyyy-MM-dd")).where("rate_date IS NOT NULL")
     rates = dated.select(*response, "rate_date", F.explode(_without_repeats("quotes")).alias("symbol", "rate"))

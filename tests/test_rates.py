@@ -27,6 +27,24 @@ def test_a_body_counts_only_if_all_of_it_is_valid(spark, given, warehouse):
     assert [row.body for row in set_aside.collect()] == broken
 
 
+def test_values_of_another_json_type_are_not_converted(spark, given, warehouse):
+    rate, base = "1.00000000005", '"USD"'
+    mistyped = [BODY.replace(rate, text) for text in ('"1,5"', '"1.5"', "true", "[1]", "{}")]
+    mistyped += [BODY.replace(base, text) for text in ("7", "null", '["USD"]')] + [BODY.replace("base", "other")]
+    folder = given(rate_responses=responses(mistyped))
+    assert rates.flatten_rate_history(spark, folder, warehouse).isEmpty()
+    assert rates.upsert_daily_rates(spark, folder, warehouse).isEmpty()
+    set_aside = Warehouse(spark, warehouse).read("unusable_rate_responses")
+    assert tuples(set_aside, "problem") == [("unreadable",)] * len(mistyped)
+
+
+def test_an_oversized_or_null_rate_loses_only_itself(spark, given):
+    quotes = '{"XXX": 12345678901.5, "YYY": 1e400, "ZZZ": null, "CAD": 125e-2, "USD": 1}'
+    folder = given(rate_responses=responses([f'{{"base": "USD", "rates": {{"2018-01-02": {quotes}, "x": null}}}}']))
+    for job in (rates.flatten_rate_history, rates.upsert_daily_rates):
+        assert tuples(job(spark, folder), "symbol", "rate") == [("CAD", Decimal("1.25")), ("USD", 1)]
+
+
 def test_a_repeated_member_counts_once(spark, given):
     body = '{"base": "USD", "rates": {"2018-01-02": {"CAD": 2, "CAD": 2}, "2018-01-02": {"CAD": 2}}}'
     assert tuples(rates.flatten_rate_history(spark, given(rate_responses=responses([body]))), "rate") == [(2,)]
