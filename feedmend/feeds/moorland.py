@@ -39,9 +39,16 @@ HEALTH_TYPE = "ACCIDENT AND HEALTH"
 DENTAL_CODE = "DNTS"
 
 
+def with_insured(policies: DataFrame, parties: DataFrame, file: str, order: str) -> DataFrame:
+    """Add the person of the last party, by ``order``, that has the policy's ``party_id`` in the same ``file``."""
+    party = [file, "party_id"]
+    persons = parties.groupBy(*party).agg(F.max_by(F.struct(*PERSON_PATHS), order).alias("person"))
+    return lookup(policies, persons, party, scatter_by=order).selectExpr(*policies.columns, "person.*")
+
+
 class Moorland(Feed):
     name = "Moorland"
-    layout = XmlElements({"Policy": POLICY_PATHS, "Party": PARTY_PATHS})
+    layout = XmlElements({"Policy": POLICY_PATHS, "Party": PARTY_PATHS}, merged=["Life"])
     key_form = STATE_KEY
     number_prefix = DRUG_PLAN_PREFIX
     ignores_status_case = True
@@ -59,11 +66,8 @@ class Moorland(Feed):
 
     def records(self, parsed: DataFrame) -> DataFrame:
         """Policies with their insured person. If a file repeats a party id, the last party wins whole."""
-        party = ["file_path", "party_id"]
-        last_person = F.max_by(F.struct(*PERSON_PATHS), "line_no").alias("person")
-        persons = self.parties(parsed).groupBy(*party).agg(last_person)
-        insured = lookup(self.policies(parsed), persons, party, scatter_by="line_no")
-        return insured.selectExpr(*POSITION, *POLICY_PATHS, "person.*")
+        insured = with_insured(self.policies(parsed), self.parties(parsed), *POSITION)
+        return insured.selectExpr(*POSITION, *POLICY_PATHS, *PERSON_PATHS)
 
     def is_staged(self) -> Column:
         """Only complete policies are staged: those that say who is insured, and from when."""

@@ -1,5 +1,6 @@
 """Jobs on the delivered files: what has arrived, what it says and which lines are faulty."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,12 +69,12 @@ def read_upland_files(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def read_moorland_policies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Moorland's ``Policy`` elements as a flat table. Malformed lines are quarantined."""
-    return MOORLAND.policies(_parse_and_quarantine(Tables(spark, data_dir, warehouse), MOORLAND))
+    return _store_records(Tables(spark, data_dir, warehouse), MOORLAND, "moorland_policies", MOORLAND.policies)
 
 
 def read_moorland_parties(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Moorland's ``Party`` elements as a flat table. Malformed lines are quarantined."""
-    return MOORLAND.parties(_parse_and_quarantine(Tables(spark, data_dir, warehouse), MOORLAND))
+    return _store_records(Tables(spark, data_dir, warehouse), MOORLAND, "moorland_parties", MOORLAND.parties)
 
 
 def moorland_insured_policies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -106,11 +107,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, warehouse: str | No
 
 def transcode(tables: Tables, feed: Feed) -> DataFrame:
     """Store a feed's records as CSV with a header and its faulty lines in quarantine; return the CSV as read back."""
-    table, parsed = f"{feed.name.lower()}_records", Archive(tables).parsed(feed)
-    with tables.warehouse.transaction() as transaction:
-        transaction.replace(table, feed.layout.records(parsed), format="csv")
-        transaction.put("archive_quarantine", feed.name, faulty_lines(feed, parsed))
-    return tables.warehouse.read(table)
+    return _store_records(tables, feed, f"{feed.name.lower()}_records", feed.layout.records, format="csv")
 
 
 def _cursors(tables: Tables, warehouse: str | None) -> DataFrame:
@@ -119,8 +116,12 @@ def _cursors(tables: Tables, warehouse: str | None) -> DataFrame:
     return list_cursors(tables.read("carriers"), done=done)
 
 
-def _parse_and_quarantine(tables: Tables, feed: Feed) -> DataFrame:
-    parsed = Scratch(tables.spark).keep(Archive(tables).parsed(feed))
-    with tables.warehouse.transaction() as transaction:
+def _store_records(
+    tables: Tables, feed: Feed, table: str, records_of: Callable[[DataFrame], DataFrame], format: str = "parquet"
+) -> DataFrame:
+    """Parse a feed's lines once, and commit its records together with the quarantine of its faulty lines."""
+    with Scratch(tables.spark) as scratch, tables.warehouse.transaction() as transaction:
+        parsed = scratch.keep(Archive(tables).parsed(feed))
+        transaction.replace(table, records_of(parsed), format=format)
         transaction.put("archive_quarantine", feed.name, faulty_lines(feed, parsed))
-    return parsed
+    return tables.warehouse.read(table)

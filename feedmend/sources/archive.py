@@ -50,6 +50,7 @@ class Archive:
             lines = self.lines.join(self.deliveries((feed,)), "file_path", "left_semi")
         else:
             lines = self.lines.where(F.col("file_path").isin(*paths))
+        lines = feed.layout.with_file_context(lines)
         cores = self._tables.spark.sparkContext.defaultParallelism
         if self._splits < _SPLITS_PER_CORE * cores:
             lines = lines.repartition(cores, *POSITION)

@@ -13,6 +13,7 @@ from feedmend.functions.text import empty_as_null
 from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.skew import lookup
 from feedmend.sources.layout import MALFORMED, POSITION, Layout, fault
+from feedmend.storage.scratch import Scratch, keep_result
 
 # The atomic group and possessive quantifiers keep matching linear and off the stack, however long the line.
 _FIELD = r'(?>(?:"[^"]*")++|[^",]*)'
@@ -44,8 +45,20 @@ class HeaderedCsv(Layout):
         self.headings = dict(headings)
         self.fields = tuple(headings)
 
+    def with_file_context(self, lines: DataFrame) -> DataFrame:
+        """The headers are stored first. Spark then knows how few they are, and brings them to the lines unshuffled."""
+        if "header" in lines.columns:
+            return lines
+        with Scratch(lines.sparkSession) as scratch:
+            lowest = lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+            firsts, found = scratch.keep_and_measure(lowest, latest=F.coalesce(F.max("line_no"), F.lit(0)))
+            # This filter reaches the scan, which can then skip nearly all of the text.
+            early = lines.where(F.col("line_no") <= found["latest"])
+            headers = keep_result(self._headers(early.join(firsts, list(POSITION), "left_semi")))
+        return lookup(lines, headers, ["file_path"], "inner")
+
     def parse(self, lines: DataFrame) -> DataFrame:
-        rows = evaluate_once(lookup(lines, self._headers(lines), ["file_path"], "inner"), cells=_cells("line"))
+        rows = evaluate_once(self.with_file_context(lines), cells=_cells("line"))
         fits = F.expr("coalesce(array_size(cells) = width, false)")
         values = [_unquoted(F.try_element_at("cells", f"{field}_at")).alias(field) for field in self.fields]
         is_record = fits & F.expr("line != header")

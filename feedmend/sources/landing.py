@@ -44,10 +44,10 @@ def import_landing(tables: Tables, landing_dir: str, feeds: Feeds = FEEDS) -> in
     Lines are written before the listing, so no job sees a file without its lines, and an import that stopped between
     the two can be run again. Returns the number of files added.
     """
-    landing, archive = Folder(tables.spark, landing_dir), Folder(tables.spark, tables.folder)
+    landing = Folder(tables.spark, landing_dir)
 
     def not_in(table: str, files: DataFrame) -> DataFrame:
-        if not archive.holds(f"{table}.parquet"):
+        if not tables.is_given(table):
             return files
         return files.join(tables.read(table).select("file_path").distinct(), "file_path", "left_anti")
 

@@ -6,8 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmend.operators.evaluation import evaluate_once
+from feedmend.sources.xml_documents import BYTE_ORDER_MARK
+
 POSITION = ("file_path", "line_no")
 BLANK, MALFORMED, SHORT = "blank", "malformed", "short"
+LINE = "line"
 
 
 class Layout(ABC):
@@ -27,6 +31,20 @@ class Layout(ABC):
             "value AS line",
         )
 
+    def split(self, files: DataFrame) -> DataFrame:
+        """Replace each row's ``content``, a whole file, by its lines: ``kind``, ``position`` from 0, and ``line``.
+
+        Lines end with CRLF, LF or CR, and a final line end starts no further line.
+        """
+        pieces = evaluate_once(without_byte_order_mark(files), pieces=F.split("content", r"\r\n?|\n"))
+        lines = F.expr("slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))")
+        columns = files.drop("content").columns
+        return pieces.select(*columns, F.lit(LINE).alias("kind"), F.posexplode(lines).alias("position", "line"))
+
+    def with_file_context(self, lines: DataFrame) -> DataFrame:
+        """Add what ``parse`` must know about each line's file. Callers that will shuffle the lines do this first."""
+        return lines
+
     @abstractmethod
     def parse(self, lines: DataFrame) -> DataFrame:
         """One row per line, from which ``records`` and ``faults`` select. Store it to get both from one parse."""
@@ -39,6 +57,13 @@ class Layout(ABC):
         return parsed.where("fault IS NOT NULL").select(*POSITION, "fault.*")
 
 
+def without_byte_order_mark(files: DataFrame) -> DataFrame:
+    """The files that have any ``content`` after one leading U+FEFF. Bytes that are not UTF-8 become U+FFFD."""
+    content = F.make_valid_utf8("content")
+    unmarked = F.when(F.col("content").startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    return files.where(~F.col("content").isin("", BYTE_ORDER_MARK)).withColumn("content", unmarked)
+
+
 def fault(unfit: Column, reason: str) -> Column:
     """The ``fault`` column of a parse: the line and what is wrong with it, or null. Being blank takes precedence."""
     found = F.when(F.col("line").rlike(r"\A[ \t]*+\z"), BLANK).when(unfit, reason)

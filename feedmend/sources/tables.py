@@ -1,9 +1,12 @@
 """The input tables: exports of the CRM and the archive of the carriers' files, as ``<name>.parquet`` in one folder."""
 
-from functools import cached_property
+import hashlib
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedmend.storage.files import Folder
 from feedmend.storage.warehouse import Warehouse
 
 SCHEMAS = {
@@ -35,13 +38,28 @@ SCHEMAS = {
         "insurance_lines string"
     ),
     "rate_responses": "response_id bigint, fetched_at timestamp_ntz, status_code int, body string",
+    "landing_files": "file_id bigint, file_path string, feed string, content string",
 }
+SCHEMAS["policy_export"] = SCHEMAS["policies"]
+SCHEMAS["next_staged_rows"] = f"{SCHEMAS['staged_rows']}, plan string"
 
 
 def columns_of(table: str) -> list[str]:
     return [field.split()[0] for field in SCHEMAS[table].split(",")]
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A short name for the content of some tables, whatever the order of their rows and files."""
+
+    def hashes(number: int, rows: DataFrame) -> DataFrame:
+        # A hash skips nulls, so the places of the nulls are hashed too.
+        row_hash = F.xxhash64(F.lit(number), *rows.columns, *map(F.isnull, rows.columns))
+        return rows.select(row_hash.cast("decimal(38, 0)").alias("row_hash"))
+
+    total = reduce(DataFrame.union, (hashes(*table) for table in enumerate(tables))).agg(F.sum("row_hash")).first()[0]
+    return hashlib.sha256(str(total).encode()).hexdigest()[:16]
+
+
 class Tables:
     """What a job reads, and where it stores its results.
 
@@ -62,6 +80,9 @@ class Tables:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def is_given(self, table: str) -> bool:
+        return Folder(self.spark, self.folder).holds(f"{table}.parquet")
+
     def read(self, table: str) -> DataFrame:
         if self._warehouse_root and table in self.warehouse:
             return self.warehouse.read(table).select(*columns_of(table))

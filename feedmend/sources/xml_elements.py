@@ -1,15 +1,17 @@
 """XML files stored with one child element of the root on each line."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from feedmend.functions.text import strip
 from feedmend.operators.evaluation import evaluate_once
-from feedmend.sources.layout import MALFORMED, POSITION, Layout, fault
+from feedmend.sources.layout import MALFORMED, POSITION, Layout, fault, without_byte_order_mark
+from feedmend.sources.xml_documents import Document, fields_at_any_depth
+from feedmend.workers import ship_library
+
+ELEMENT, UNREADABLE = "element", "unreadable"
 
 CORRUPT = "_corrupt_record"
 READ_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -22,76 +24,134 @@ _OPENING = rf"(?s)\A{_SPACE_OR_COMMENTS}<({_NAME})"
 _ONE_ELEMENT = rf"{_OPENING}({_ATTRIBUTES})(?:/>|>(.*)</\1\s*+>){_SPACE_OR_COMMENTS}\z"
 _NOTHING = "(?!)"
 _SEAL = "feedmend.line"
+# Marks the text of a field that holds elements. Unicode keeps this code point free for such internal use.
+_NO_TEXT = "\ufdd0"
+_TEXT_UP_TO_A_CHILD = r"(?s:[^<]++|<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>)*+<[^/]"
 
 
 class XmlElements(Layout):
     """Flattens elements of several kinds.
 
     ``kinds`` maps an element name to its fields, and each field to a path such as ``Person/LastName`` or ``@id``.
-    Every step takes the first child of that name. The first kind is the one that ``records`` returns by default.
+    Every step takes the first child of that name; the children of all ``merged`` elements of one name count as those
+    of one. With ``any_depth``, every step takes the first descendant instead. A field that holds elements is null.
     """
 
-    def __init__(self, kinds: Mapping[str, Mapping[str, str]]):
+    def __init__(self, kinds: Mapping[str, Mapping[str, str]], merged: Iterable[str] = (), any_depth: bool = False):
         self.kinds = {kind: {name: path.split("/") for name, path in paths.items()} for kind, paths in kinds.items()}
         self.fields = tuple(next(iter(kinds.values())))
+        self._merged, self._any_depth = frozenset(merged), any_depth
+        self._paths = {field: path for fields in self.kinds.values() for field, path in fields.items()}
 
     def schema(self, *kinds: str) -> StructType:
         """The nested, all-text schema of the given kinds of element."""
         paths = [path for kind in kinds for path in self.kinds[kind].values()]
         return _nested(paths).add(CORRUPT, StringType())
 
-    def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """Whole documents, laid out in any way, as one line per wanted element: kind by kind, in document order."""
+    def split(self, files: DataFrame, with_nested_records: bool = False) -> DataFrame:
+        """One ``ELEMENT`` for each child of a document's root, exactly as written. Other content is one ``UNREADABLE``.
+
+        ``with_nested_records`` repeats, after each child, the records that lie deeper inside it as lines of their own.
+        """
+        ship_library(files.sparkSession)
+        repeated = set(self.kinds) if with_nested_records else set()
 
-        def elements(block: int, kind: str) -> DataFrame:
-            rows = spark.read.schema(self.schema(kind)).options(**READ_OPTIONS).xml(list(paths), rowTag=kind)
-            xml = strip(F.to_xml(F.struct(*rows.drop(CORRUPT).columns), {"rowTag": kind, "indent": ""}))
-            line = F.coalesce(F.translate(CORRUPT, "\r\n", "  "), F.replace(xml, F.lit("\n"), F.lit("&#10;")))
-            return rows.select(
-                F.col("_metadata.file_path").alias("uri"),
-                F.lit(block).alias("block"),
-                F.monotonically_increasing_id().alias("position"),
-                line.alias("line"),
-            )
+        @F.udf("array<string>", useArrow=True)
+        def child_elements(text: str) -> list[str] | None:
+            if (document := Document.parse(text)) is None:
+                return None
+            elements = ((child, inner) for child in document.root for inner in child.iter())
+            return [document.source(inner) for child, inner in elements if inner is child or inner.tag in repeated]
 
-        return reduce(DataFrame.unionByName, (elements(block, kind) for block, kind in enumerate(self.kinds)))
+        parsed = evaluate_once(without_byte_order_mark(files), elements=child_elements("content"))
+        kind = F.when(F.isnull("elements"), UNREADABLE).otherwise(ELEMENT).alias("kind")
+        lines = F.posexplode(F.coalesce("elements", F.array("content"))).alias("position", "line")
+        return parsed.select(*files.drop("content").columns, kind, lines)
+
+    def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        documents = spark.read.text(list(paths), wholetext=True)
+        files = documents.selectExpr("_metadata.file_path AS uri", "0 AS block", "value AS content")
+        return self.split(files, with_nested_records=True).drop("kind")
+
+    def document_records(self, files: DataFrame) -> DataFrame:
+        """The records at any depth of each file's ``content``, with their fields at any depth.
+
+        ``element`` is a record's kind, and ``record_no`` counts those of a kind from 1 in document order. Content that
+        is no document gives one row in which both are null.
+        """
+        ship_library(files.sparkSession)
+        kinds = self.kinds
+
+        @F.udf(f"array<struct<element: string, record_no: bigint, {self._field_types()}>>", useArrow=True)
+        def all_records(text: str) -> list[dict]:
+            if (document := Document.parse(text)) is None:
+                return [{}]
+            return [
+                {"element": kind, "record_no": number, **fields_at_any_depth(element, paths)}
+                for kind, paths in kinds.items()
+                for number, element in enumerate(document.root.iter(kind), start=1)
+            ]
+
+        return without_byte_order_mark(files).select(*files.drop("content").columns, F.inline(all_records("content")))
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        paths = {field: path for fields in self.kinds.values() for field, path in fields.items()}
         # The name is read apart from the rest, so that a filter on it spares the other kinds the parser.
         named = lines.withColumn("element", F.regexp_extract("line", _OPENING, 1))
-        text = _made_strict(F.col("line"), self.kinds, {step for path in paths.values() for step in path})
-        parsed = evaluate_once(named, tree=F.from_xml(text, self.schema(*self.kinds), READ_OPTIONS))
-        sound = F.expr(f"tree IS NOT NULL AND tree.{CORRUPT} IS NULL")
-        values = [_first_text("tree", path).alias(field) for field, path in paths.items()]
+        if self._any_depth:
+            parsed, sound, values = self._with_deep_fields(named), F.isnotnull("tree"), ["tree.*"]
+        else:
+            text = _made_strict(F.col("line"), self.kinds, self._paths.values())
+            parsed = evaluate_once(named, tree=F.from_xml(text, self.schema(*self.kinds), READ_OPTIONS))
+            sound = F.expr(f"tree IS NOT NULL AND tree.{CORRUPT} IS NULL")
+            values = [_first_text("tree", path, self._merged).alias(field) for field, path in self._paths.items()]
         return parsed.select(*POSITION, "element", sound.alias("is_record"), fault(~sound, MALFORMED), *values)
 
     def records(self, parsed: DataFrame, kind: str | None = None) -> DataFrame:
         kind = kind or next(iter(self.kinds))
         return parsed.where((F.col("element") == kind) & F.col("is_record")).selectExpr(*POSITION, *self.kinds[kind])
 
+    def _field_types(self) -> str:
+        return ", ".join(f"{field}: string" for field in self._paths)
+
+    def _with_deep_fields(self, lines: DataFrame) -> DataFrame:
+        ship_library(lines.sparkSession)
+        kinds = self.kinds
+
+        @F.udf(f"struct<{self._field_types()}>", useArrow=True)
+        def deep_fields(line: str) -> dict | None:
+            document = Document.parse(line)
+            return document and fields_at_any_depth(document.root, kinds.get(document.root.tag, {}))
+
+        return evaluate_once(lines, tree=deep_fields(F.make_valid_utf8("line")))
+
 
-def _made_strict(line: Column, kinds: Iterable[str], steps: Iterable[str]) -> Column:
+def _made_strict(line: Column, kinds: Iterable[str], paths: Collection[Sequence[str]]) -> Column:
     """Rewrite a line so that Spark reads it as strictly as XML demands; null if it is plainly not one element.
 
     Spark stops reading where the root closes. So the outermost tags get a name that no data uses: the root can then
     only close at the end of the line, and trailing text or a second element is an error rather than silently lost.
-    Spark also ignores the case of names, so those that differ from a wanted one only in case are renamed.
+    Spark also ignores the case of names, so those that differ from a wanted one only in case are renamed. And it
+    gives the markup inside a field as if that were text, so such fields are marked.
 
     Most lines hold nothing but wanted names, and are passed on as they are.
     """
+    steps = {step for path in paths for step in path}
+    fields = "|".join(sorted({path[-1] for path in paths if not path[-1].startswith("@")})) or _NOTHING
     tags = "|".join(sorted(step for step in steps if not step.startswith("@"))) or _NOTHING
     attributes = "|".join(sorted(step[1:] for step in steps if step.startswith("@"))) or _NOTHING
 
     wanted_attributes = f'(?: (?:{attributes})="[^"<]*")*+'
-    wanted_tag = f"(?>[^<]*)</?(?:{tags}){wanted_attributes}/?>"
+    field_with_child = f"<(?:{fields}){_ATTRIBUTES}>(?={_TEXT_UP_TO_A_CHILD})"
+    whole_field = f"(?:{fields})>[^<]*+</(?:{fields})>"
+    wanted_tag = f"[^<]*+<(?:{whole_field}|(?:{fields})/>|/?(?!(?:{fields})[ />])(?:{tags}){wanted_attributes}/?>)"
     plain = rf"\A<({'|'.join(kinds)}){wanted_attributes}>(?:{wanted_tag})*+</\1>\z"
 
     miscased_tag = rf"</?(?!(?:{tags})[\s/>])(?i:{tags})(?=[\s/>])"
     miscased_attribute = rf"\s(?!(?:{attributes})[\s=])(?i:{attributes})(?={_VALUE}{_ATTRIBUTES}/?>)"
     sealed = F.regexp_replace(line, _ONE_ELEMENT, f"<{_SEAL}$2>$3</{_SEAL}>")
     rewritten = F.regexp_replace(sealed, f"{miscased_tag}|{miscased_attribute}", "$0.other")
-    return F.when(line.rlike(plain), line).when(line.rlike(_ONE_ELEMENT), rewritten)
+    marked = F.regexp_replace(rewritten, field_with_child, f"$0{_NO_TEXT}")
+    return F.when(line.rlike(plain), line).when(line.rlike(_ONE_ELEMENT), marked)
 
 
 def _nested(paths: Sequence[Sequence[str]]) -> StructType:
@@ -106,7 +166,11 @@ def _nested(paths: Sequence[Sequence[str]]) -> StructType:
     return StructType(fields)
 
 
-def _first_text(tree: str, path: Sequence[str]) -> Column:
-    for step in path:
-        tree = f"{tree}.`_{step[1:]}`" if step.startswith("@") else f"get({tree}.`{step}`, 0)"
-    return F.expr(f"nullif({tree}, '')")
+def _first_text(tree: str, path: Sequence[str], merged: Collection[str]) -> Column:
+    for above, step in zip([None, *path], path):
+        tree = f"{tree}.`_{step[1:]}`" if step.startswith("@") else f"{tree}.`{step}`"
+        if above in merged:
+            tree = f"flatten(array_compact({tree}))"
+        if step not in merged and not step.startswith("@"):
+            tree = f"get({tree}, 0)"
+    return F.expr(f"if(contains({tree}, '{_NO_TEXT}'), null, nullif({tree}, ''))")

@@ -137,13 +137,14 @@ def _upland(lines):
 
 def _moorland(lines):
     def texts(element):
-        return {child.tag: child.text or None for child in reversed([] if element is None else element)}
+        children = reversed([] if element is None else element)
+        return {child.tag: None if len(child) else child.text or None for child in children}
 
     elements = [(line_no, element) for line_no, line in lines if (element := xml_element(line)) is not None]
     persons = {e.get("id"): texts(e.find("Person")) for _, e in elements if e.tag == "Party" and e.get("id")}
     for line_no, element in elements:
         if element.tag == "Policy":
-            insured = element.find("Life[1]/Coverage[1]/LifeParticipant[1]")
+            insured = next((coverage.find("LifeParticipant") for coverage in element.iterfind("Life/Coverage")), None)
             yield line_no, texts(element) | persons.get(None if insured is None else insured.get("PartyID"), {})
 
 
@@ -289,7 +290,7 @@ def _change(offers):
     return None
 
 
-def one_pass(data, rows, policies) -> list[dict]:
+def pass_patches(data, rows, policies, today=TODAY) -> dict[int, dict]:
     in_order = sorted(rows, key=lambda row: row["line_no"])
     sources = {(r["feed"], r["policy_number"]): r for r in in_order if r["feed"] != "Moorland" or r["issued_date"]}
     patches = {}
@@ -298,23 +299,31 @@ def one_pass(data, rows, policies) -> list[dict]:
         if status == PENDING and change["of"]["status"] != PENDING:
             continue
         source = sources.get((feed, change["feed_number"]), {})
-        patch = {"policy_number": change["policy_number"], "status": status, "synced": True}
-        patches[change["policy_id"]] = patch
+        patch = patches[change["policy_id"]] = {"policy_number": change["policy_number"], "synced": True}
+        if status != PENDING:
+            patch["status"] = status
         if status == ACTIVE:
-            patch["approval_date"] = feed in ("Alder", "Moorland") and source.get("issued_date") or TODAY
+            patch["approval_date"] = feed in ("Alder", "Moorland") and source.get("issued_date") or today
         elif status == WITHDRAWN:
-            patch["withdrawn_date"] = feed == "Hazel" and source["term_date"] or TODAY
+            patch["withdrawn_date"] = feed == "Hazel" and source["term_date"] or today
         elif status in (TERMINATED, DECEASED):
-            patch["termination_date"] = feed in ("Alder", "Hazel") and source["term_date"] or TODAY
-    return [policy | patches.get(policy["policy_id"], {}) for policy in policies]
+            patch["termination_date"] = feed in ("Alder", "Hazel") and source["term_date"] or today
+    return patches
 
 
-def settle(data, rows, policies, max_passes=10) -> tuple[list[dict], int, bool]:
-    """The final policies, the passes used and whether the last of them still altered something."""
+def settle(data, rows, policies, max_passes=10, today=TODAY, log=None) -> tuple[list[dict], int, bool]:
+    """The final policies, the passes used and whether the last of them still altered something.
+
+    The list ``log`` receives each patch that alters its policy, as ``(pass, policy id, patch)``.
+    """
     for passes in range(1, max_passes + 1):
-        before, policies = policies, one_pass(data, rows, policies)
-        if policies == before:
+        before, patches = policies, pass_patches(data, rows, policies, today)
+        policies = [policy | patches.get(policy["policy_id"], {}) for policy in before]
+        altered = [new["policy_id"] for old, new in zip(before, policies, strict=True) if old != new]
+        if not altered:
             return policies, passes, False
+        if log is not None:
+            log += [(passes, policy_id, patches[policy_id]) for policy_id in altered]
     return policies, max_passes, True
 
 

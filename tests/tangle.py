@@ -23,7 +23,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     data = {"carriers": _carriers(), "code_maps": samples.CODE_MAPS, **_archive(rng)}
     delivered = [row for file in brute_force.deliveries(data) for row in brute_force.stage(data, file)]
     keys = {feed: [row["identity_key"] for row in delivered if row["feed"] == feed] for feed in FEED_NAMES}
-    return data | {
+    data |= {
         "policies": _policies(rng, keys),
         "staged_rows": [row for feed in FEED_NAMES for row in _staged(rng, feed, keys[feed])]
         + samples.staged("Other", [("N1", "K", "Active")] * 2),
@@ -33,6 +33,47 @@ def tables(seed: int) -> dict[str, list[dict]]:
         **_opportunities(rng),
         "rate_responses": _responses(rng),
     }
+    return data | {
+        "policy_export": _export(rng, data["policies"], _policies(rng, keys)),
+        "next_staged_rows": [row for feed in FEED_NAMES for row in _staged(rng, feed, keys[feed])],
+        "landing_files": _landing_files(rng),
+    }
+
+
+def _export(rng: Random, policies: list[dict], others: list[dict]) -> list[dict]:
+    """The policies after clerks have deleted some, entered some and overwritten fields at random."""
+    edited = [
+        policy | {field: value for field, value in other.items() if field != "policy_id" and rng.random() < 0.15}
+        for policy, other in zip(policies, others, strict=False)
+        if rng.random() < 0.95
+    ]
+    return edited + [other | {"policy_id": number} for number, other in enumerate(others[::20], start=10**9)]
+
+
+def _landing_files(rng: Random) -> list[dict]:
+    names = "Policy Party Person Life Coverage LifeParticipant PolNumber LastName n:Policy x".split()
+    texts = ["", " t\r\n", "é&amp;😀", "<![CDATA[<Policy/>]]>", "<!-- <Policy> -->", "<?p </x>?>"]
+
+    def element(depth: int) -> str:
+        name, attributes = rng.choice(names), rng.choice(["", " id='p'", ' PartyID="p"', ' note="/>"', "\n"])
+        inside = "".join(element(depth - 1) if depth and rng.random() < 0.7 else rng.choice(texts) for _ in range(3))
+        return f"<{name}{attributes}>{inside}</{name} >" if rng.random() < 0.9 else f"<{name}{attributes}/>"
+
+    def document() -> str:
+        records = "".join(_lines(rng, "Moorland")[:2])
+        whole = f'<Feed xmlns="urn:a" xmlns:n="urn:n">{element(3)} {element(2)}{records}</Feed>'
+        start = rng.choice(["", "", "\ufeff", '<?xml version="1.0" encoding="latin-1"?>\n', "<!DOCTYPE Feed>"])
+        return start + rng.choice([whole] * 6 + [whole[:-3], whole * 2])
+
+    def lines() -> str:
+        return "".join(rng.choices(["\ufeff", "a,b ", "\n", "\r", "\r\n", "\x0b\u2028"], k=rng.randrange(8)))
+
+    files = [(feed, lines()) for feed in [*FEED_NAMES, "Other"] * 8] + [("Moorland", document()) for _ in range(60)]
+    files += [("Alder", None), ("Moorland", None), ("Moorland", "<Policy><PolNumber>1</PolNumber></Policy>")]
+    return [
+        {"file_id": number, "file_path": f"{feed}/{number % 7}", "feed": feed, "content": content}
+        for number, (feed, content) in enumerate(files)
+    ]
 
 
 def _maybe(rng: Random, value, *odd):

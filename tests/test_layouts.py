@@ -10,6 +10,7 @@ from feedmend.plans import files, staging
 from feedmend.sources.archive import Archive
 from feedmend.sources.delimited import HeaderedCsv, PositionalCsv
 from feedmend.sources.tables import Tables
+from feedmend.sources.xml_elements import XmlElements
 from feedmend.storage.files import Folder
 from feedmend.storage.warehouse import Warehouse
 from tests import brute_force, samples
@@ -82,12 +83,25 @@ def test_xml_fields_are_the_first_children_of_exactly_that_name(lines_of):
         "<PolNumber>a&amp;lt;&#233;<![CDATA[<b>]]> ID=1</PolNumber>": ("a&lt;é<b> ID=1", None),
         f"<Life>{insured}<Coverage/></Life>": (None, "p"),
         f"<Life><Coverage/>{insured}</Life>": (None, None),
+        f"<Life/><Life><Rider/></Life><Life>{insured}</Life>": (None, "p"),
+        "<PolNumber>A<b>x</b></PolNumber><PolNumber>2</PolNumber>": (None, None),
+        "<PolNumber>A<PlanName>x</PlanName></PolNumber>": (None, None),
+        "<PolNumber>A&lt;b&gt;<!-- <c> -->x</PolNumber>": ("A<b>x", None),
         f"<Life>{insured.replace('PartyID', 'partyid')}</Life>": (None, None),
     }
     lines = [f"<Policy>{body}</Policy>" for body in cases] + ["<policy/>", "<PolicyList><Policy/></PolicyList>"]
     policies = MOORLAND.policies(MOORLAND.layout.parse(lines_of(lines)))
     expected = [(line_no, *fields) for line_no, fields in enumerate(cases.values(), start=1)]
-    assert tuples(policies, "line_no", "policy_number", "party_id") == expected
+    assert tuples(policies, "line_no", "policy_number", "party_id") == sorted(expected, key=repr)
+
+
+def test_a_feed_can_ask_for_its_xml_fields_at_any_depth(lines_of):
+    layout = XmlElements({"Policy": {"code": "ProductCode", "party": "Life/LifeParticipant/@PartyID"}}, any_depth=True)
+    coverage = '<Coverage><ProductCode>7</ProductCode><LifeParticipant PartyID="p"/></Coverage>'
+    deep = f"<Policy><Life>{coverage}</Life></Policy>"
+    parsed = layout.parse(lines_of([deep, "<Policy/>", "<Policy>", "<Party/>"]))
+    assert tuples(layout.records(parsed), "line_no", "code", "party") == [(1, "7", "p"), (2, None, None)]
+    assert tuples(layout.faults(parsed), "line_no") == [(3,)]
 
 
 def test_the_last_party_of_the_same_file_wins_whole(spark, given):
