@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from feedmend.feeds import FEEDS
 from feedmend.jobs import JOBS
 from feedmend.operators.changes import patches_between
+from feedmend.plans import outbox
 from feedmend.plans.policy_book import PolicyBook
+from feedmend.plans.refresh import crm_policies, refresh_policies
 from feedmend.plans.update import update_feeds
 from feedmend.session import build_session
 from feedmend.sources.landing import import_landing
@@ -46,14 +48,22 @@ def _update(arguments: argparse.Namespace) -> int:
 
 
 def _export(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    given, updated = (Tables(spark, arguments.data, stored).read("policies") for stored in (None, arguments.warehouse))
-    _deliver(patches_between(given, updated), arguments)
+    tables = Tables(build_session(), arguments.data, arguments.warehouse)
+    if arguments.everything:
+        _deliver(patches_between(crm_policies(tables), tables.read("policies")), arguments)
+    else:
+        _deliver(outbox.export(tables.warehouse) if arguments.output else outbox.unsent(tables.warehouse), arguments)
+
+
+def _refresh(arguments: argparse.Namespace) -> None:
+    tables = Tables(build_session(), arguments.data, arguments.warehouse)
+    refresh_policies(tables)
+    print(f"version {tables.warehouse.version} holds the export")
 
 
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
-    options = {"warehouse": arguments.warehouse, "today": arguments.today}
+    options = {"warehouse": arguments.warehouse, "today": arguments.today, "run_id": arguments.run_id}
     accepted = {name: value for name, value in options.items() if name in inspect.signature(job).parameters}
     _deliver(job(build_session(), arguments.data, **accepted), arguments)
 
@@ -100,12 +110,18 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS], help="default: all")
     update.set_defaults(command=_update)
 
-    export = commands.add_parser("export", parents=[data, stored, result], help="give the patches that the CRM lacks")
+    export = commands.add_parser("export", parents=[data, stored, result], help="hand over the unsent patches")
+    export.description = "With --output, the patches count as sent. Without it, they are only shown."
+    export.add_argument("--everything", action="store_true", help="instead give all differences from the last export")
     export.set_defaults(command=_export)
 
+    refresh = commands.add_parser("refresh", parents=[data, stored], help="merge the CRM's newer policy_export")
+    refresh.set_defaults(command=_refresh)
+
     run = commands.add_parser("run", parents=[data, dated, result], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--warehouse", help="folder of the stored results (default: a new one)")
+    run.add_argument("--run-id", help="name of the run in the change log (default: its date and inputs)")
     run.set_defaults(command=_run)
 
     show = commands.add_parser("show", parents=[stored, result], help="list a warehouse, or read one of its tables")

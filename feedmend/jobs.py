@@ -12,19 +12,21 @@ from feedmend.plans import (
     duplicates,
     files,
     identities,
+    landing,
     learning,
     match_audits,
     opportunities,
     policies,
     rates,
     reconcile,
+    refresh,
     staging,
     update,
 )
 from feedmend.streaming import alerts, deliveries, opportunity_tree, timelines
 
 _MODULES = (
-    *(files, staging, reconcile, update, cases),
+    *(landing, files, staging, reconcile, update, refresh, cases),
     *(match_audits, identities, policies, archive, duplicates, learning),
     *(accounts, opportunities, rates),
     *(deliveries, alerts, timelines, opportunity_tree),

@@ -1,11 +1,14 @@
 """Match and patch until policies and rows agree.
 
-One pass is not enough: a number that it fills in or corrects can open a match, close one or become ambiguous.
+One pass is not enough: a number that it fills in or corrects can open a match, close one or become ambiguous. But it
+can do so only nearby. So later passes store just the policies that differ from the first pass's, and in a large table
+they match just the neighbourhood of the policies that the pass before has relinked.
 """
 
+import re
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +16,20 @@ from pyspark.sql import functions as F
 from feedmend.feeds import FEEDS, Feeds
 from feedmend.functions.numbers import is_placeholder, is_real, real_number
 from feedmend.functions.statuses import is_replaced
-from feedmend.operators.changes import accept_offers, is_exception, patched_values, with_offers
+from feedmend.operators.changes import PATCHED_FIELDS, accept_offers, is_exception, patched_values, with_offers
+from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.matching import match
+from feedmend.operators.policies import match_key
 from feedmend.storage.scratch import Scratch
 
 MAX_PASSES = 10
 
+# Up to this many policies, matching them all is quicker than picking out those that matter. The result is the same.
+WORTH_NARROWING = 100_000
+
+_TOTALS = ("altered", "numbered", "exceptions")
+_OF_ONE_PASS = ("relinked", "altered_by_pass")
+
 
 @dataclass(frozen=True)
 class Settlement:
@@ -26,6 +37,8 @@ class Settlement:
 
     # The final policies, each with its ``original`` values and the ``offer`` that one more match makes it.
     policies: DataFrame
+    # Every patch that altered a policy, with its ``feed`` and ``pass_no``.
+    patches: DataFrame
     # Includes the last pass, which alters nothing unless the limit was reached.
     passes: int
     limit_reached: bool
@@ -54,38 +67,135 @@ def settle(
     the final match for the exception report has to be run.
     """
     policies = policies.withColumn("original", patched_values())
-    columns = policies.columns
-
-    def offered(current: DataFrame) -> DataFrame:
-        return with_offers(match(rows, current.selectExpr(*columns), feeds, others))
-
-    def store(current: DataFrame, flags: dict[str, Column]) -> tuple[DataFrame, dict[str, int]]:
-        # Observed aggregates are interpreted row by row, so the conditions are computed as columns beforehand.
-        flagged = current.withColumns(flags).drop("previous")
-        kept, counted = scratch.keep_and_measure(flagged, **{name: F.count_if(name) for name in flags})
-        return kept.drop(*flags), counted
-
-    for passes in range(1, max_passes + 1):
-        policies, counts = store(accept_offers(offered(policies), today, feeds), _flags(feeds))
-        if not counts["relinked"]:
-            break
-    else:
-        policies, final = store(offered(policies), {"exceptions": is_exception(feeds)})
-        counts |= final
-
-    needed = passes + 1 if counts["altered_by_pass"] else passes
+    accepted = accept_offers(with_offers(match(rows, policies, feeds, others)), today, feeds)
+    flagged = _flagged(accepted, feeds)
+    counters = {name: F.count_if(name) for name in _flags(feeds)}
+    latest, first_counts = scratch.keep_and_measure(flagged, policies=F.count("*"), **counters)
+    current = first = latest.withColumn("at_first", F.struct(*_TOTALS, _state().alias("state")))
+    history, gains = [(latest, first_counts)], dict.fromkeys(_TOTALS, 0)
+
+    def revise(offered: DataFrame) -> DataFrame:
+        """Beyond the limit, offers are made but no longer accepted."""
+        if len(history) < max_passes:
+            answered = accept_offers(offered, today, feeds)
+        else:
+            no_patch = F.lit(None).cast(first.schema["patch"].dataType)
+            answered = offered.withColumns({"previous": patched_values(), "patch": no_patch})
+        return _flagged(answered, feeds)
+
+    while history[-1][1]["relinked"]:
+        standing = current.select(*policies.columns, "at_first")
+        if first_counts["policies"] <= WORTH_NARROWING:
+            revised = _differing(revise(with_offers(match(rows, standing, feeds, others))))
+        else:
+            nearby = _Neighbourhood(latest.where("relinked"), rows, current, feeds, scratch)
+            revised = _differing(revise(nearby.offers(rows, standing, others)))
+            if len(history) > 1:
+                carried = nearby.outside(latest).withColumns(dict.fromkeys(_OF_ONE_PASS, F.lit(False)))
+                revised = revised.unionByName(carried)
+        latest, gains = scratch.keep_and_measure(revised, policies=F.count("*"), **_gains())
+        unrevised = first.join(latest.select("policy_id"), "policy_id", "left_anti")
+        current = latest.unionByName(unrevised) if gains["policies"] else first
+        history.append((latest, gains))
+
+    passes = min(len(history), max_passes)
+    needed = passes + 1 if history[passes - 1][1]["altered_by_pass"] else passes
+    patches = (
+        table.where("altered_by_pass").selectExpr(f"{number}L AS pass_no", "policy_id", "feed", "patch.*")
+        for number, (table, _) in enumerate(history, start=1)
+    )
     return Settlement(
-        policies,
+        current.select(*policies.columns, "offer"),
+        reduce(DataFrame.union, patches),
         passes=min(needed, max_passes),
         limit_reached=needed > max_passes,
-        altered=counts["altered"],
-        numbered=counts["numbered"],
-        exceptions=counts["exceptions"],
+        **{name: first_counts[name] + gains[name] for name in _TOTALS},
+    )
+
+
+class _Neighbourhood:
+    """The policies whose offers can have changed since some were relinked, and all that those offers depend on.
+
+    A link depends only on who holds and lists the same number, with or without a prefix. So links can have changed only
+    under the relinked policies' old and new numbers, and offers only there and under the keys that occur there. The
+    offers to the policies with these keys depend, in turn, on all the numbers that occur with the keys.
+
+    Numbers and keys are compared by hash; a collision only makes the neighbourhood larger.
+    """
+
+    def __init__(self, relinked: DataFrame, rows: DataFrame, policies: DataFrame, feeds: Feeds, scratch: Scratch):
+        self._feeds, handles = feeds, _handles(feeds)
+        members = rows.select(handles.row_number, handles.row_key).union(policies.select(handles.number, handles.key))
+        touched = relinked.select(F.explode(F.array(handles.number, handles.previous_number)).alias("near_number"))
+        self._keys = scratch.keep(members.join(touched, "near_number", "left_semi").select("near_key").distinct())
+        self._numbers = scratch.keep(members.join(self._keys, "near_key", "left_semi").select("near_number").distinct())
+
+    def offers(self, rows: DataFrame, policies: DataFrame, others: DataFrame | None) -> DataFrame:
+        """The neighbourhood's policies with their offers."""
+        handles = _handles(self._feeds)
+        rows = _among(rows, handles.row_number, self._numbers)
+        policies = _among(policies, handles.number, self._numbers)
+        if others is not None:
+            others = _among(others.where(is_real()), handles.other_number, self._numbers)
+        return _among(with_offers(match(rows, policies, self._feeds, others)), handles.key, self._keys)
+
+    def outside(self, policies: DataFrame) -> DataFrame:
+        return _among(policies, _handles(self._feeds).key, self._keys, "left_anti")
+
+
+@dataclass(frozen=True)
+class _Handles:
+    number: Column
+    previous_number: Column
+    key: Column
+    row_number: Column
+    row_key: Column
+    other_number: Column
+
+
+def _flagged(accepted: DataFrame, feeds: Feeds) -> DataFrame:
+    flagged = accepted.withColumns(_flags(feeds))
+    return flagged.withColumn("previous_number", F.expr("if(relinked, previous.policy_number, null)")).drop("previous")
+
+
+def _differing(flagged: DataFrame) -> DataFrame:
+    """The policies that a pass has altered, or has left otherwise than the first pass did."""
+    differs = F.col("altered_by_pass") | (_state() != F.col("at_first.state"))
+    return evaluate_once(flagged, differs=differs).where("differs").drop("differs")
+
+
+def _state() -> Column:
+    return F.struct(*PATCHED_FIELDS, "offer")
+
+
+def _among(rows: DataFrame, handle: Column, handles: DataFrame, how: str = "left_semi") -> DataFrame:
+    return rows.select("*", handle).join(handles, handles.columns, how).drop(*handles.columns)
+
+
+@cache
+def _handles(feeds: Feeds) -> _Handles:
+    """Where a real number is missing the key stands in for it, and the other way round."""
+    prefixes = "|".join(re.escape(feed.number_prefix) for feed in feeds if feed.number_prefix)
+
+    def stem(number: str = "policy_number") -> Column:
+        return F.regexp_replace(real_number(number), f"^(?:{prefixes})++", "") if prefixes else real_number(number)
+
+    def handle(name: str, *choices: Column | str) -> Column:
+        return F.xxhash64(F.coalesce(*choices)).alias(f"near_{name}")
+
+    return _Handles(
+        number=handle("number", stem(), match_key(feeds)),
+        previous_number=handle("number", stem("previous_number"), match_key(feeds)),
+        key=handle("key", match_key(feeds), stem()),
+        row_number=handle("number", stem(), "identity_key"),
+        row_key=handle("key", "identity_key", stem()),
+        other_number=handle("number", stem()),
     )
 
 
 @cache
 def _flags(feeds: Feeds) -> dict[str, Column]:
+    """Observed aggregates are interpreted row by row, so their conditions are computed as columns beforehand."""
     renumbered = ~real_number().eqNullSafe(real_number("previous.policy_number"))
     return {
         "relinked": renumbered | (is_replaced() != is_replaced("previous.status")),
@@ -94,3 +204,10 @@ def _flags(feeds: Feeds) -> dict[str, Column]:
         "numbered": is_placeholder("original.policy_number") & is_real(),
         "exceptions": is_exception(feeds),
     }
+
+
+@cache
+def _gains() -> dict[str, Column]:
+    """What the revised policies add to the first pass's totals, and what the latest pass did."""
+    added = {name: F.count_if(name) - F.count_if(f"at_first.{name}") for name in _TOTALS}
+    return added | {name: F.count_if(name) for name in _OF_ONE_PASS}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedmend.functions.numbers import is_real
 from feedmend.operators.deliveries import sort_key
 from feedmend.operators.skew import lookup
+from feedmend.storage.scratch import Scratch
 
 NUMBER = ("feed", "policy_number")
 
@@ -39,11 +40,11 @@ def status_spells(stated: DataFrame) -> DataFrame:
     )
 
 
-def file_differences(stated: DataFrame) -> DataFrame:
+def file_differences(stated: DataFrame, scratch: Scratch) -> DataFrame:
     """The numbers that each file adds, removes or changes against the last earlier file that lists any.
 
     Instead of joining files pairwise, each statement looks at its neighbours among the statements on its number.
-    ``stated`` is evaluated twice.
+    ``stated`` is evaluated twice. The list of files is stored, so that Spark knows how small it is.
     """
     in_order = Window.partitionBy("feed").orderBy(sort_key(F.col("file_path")))
     files = stated.select("feed", "file_path").distinct()
@@ -67,8 +68,8 @@ def file_differences(stated: DataFrame) -> DataFrame:
             listed_before = file_before AND NOT status_before <=> raw_status,
         file_after, file_path,   'removed', raw_status,    null,       NOT listed_after <=> file_after
     ) AS (file_path, previous_file, change_type, old_status, new_status, applies)"""
-    differences = lookup(compared, neighbours, ["file_path"]).selectExpr(*NUMBER, possible).where("applies")
-    return differences.select(
+    differences = lookup(compared, scratch.keep(neighbours), ["file_path"]).selectExpr(*NUMBER, possible)
+    return differences.where("applies").select(
         "file_path", "policy_number", "feed", "previous_file", "change_type", "old_status", "new_status"
     )
 

@@ -9,7 +9,7 @@ from feedmend.operators.deliveries import mark_overtaken, sort_key
 from feedmend.operators.history import NUMBER, file_differences, statements, status_spells
 from feedmend.sources.archive import Archive
 from feedmend.sources.tables import Tables
-from feedmend.storage.scratch import Scratch
+from feedmend.storage.scratch import Scratch, keep_result
 
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -46,7 +46,9 @@ def delivery_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that came, went or changed status from each delivery to the next."""
-    return file_differences(Scratch(spark).keep(statements(Archive(Tables(spark, data_dir)).staged_rows())))
+    with Scratch(spark) as scratch:
+        stated = scratch.keep(statements(Archive(Tables(spark, data_dir)).staged_rows()))
+        return keep_result(file_differences(stated, scratch))
 
 
 def overtaken_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

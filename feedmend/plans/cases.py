@@ -1,20 +1,40 @@
-"""Jobs on records that find no policy, and on the review cases about them."""
+"""Jobs on records that find no policy, and on the review cases about them.
 
-from pyspark.sql import DataFrame, SparkSession
+Each job that reads waiting files commits a cursor of its own, so on a shared warehouse it takes up every file once,
+whether it runs before or after the update.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.feeds import ALDER, FEEDS, MOORLAND, Feed, feed_has
+from feedmend.functions.dates import BUSINESS_DATE
 from feedmend.functions.numbers import is_real
 from feedmend.operators import cases
 from feedmend.operators.deliveries import list_backlog
 from feedmend.operators.incomplete import UNMATCHED, look_up_incomplete, proposal_report
-from feedmend.operators.skew import lookup, with_group_totals
+from feedmend.operators.skew import lacking_key, lookup, with_group_totals
 from feedmend.operators.staging import canonical_rows
+from feedmend.plans.policy_book import PolicyBook, ReconciledFile
 from feedmend.plans.reconcile import policies_with_feed
+from feedmend.plans.update import raise_failures, update_feeds
 from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables, columns_of
-from feedmend.storage.scratch import Scratch
+from feedmend.storage.scratch import Scratch, keep_result
+from feedmend.storage.warehouse import Transaction, newest_per_key
+
+# The cases that the current or latest run of ``update_and_open_cases`` has opened.
+RUN_CASES = "update_cases"
+_RUN_CASE_SCHEMA = (
+    "file_path string, line_no bigint, source string, policy_number string, owner_id bigint, record_type_id bigint, "
+    "status string, origin string, reason string, subject string, details string"
+)
 
 # The lines of a case about a Moorland policy, and the fields that they show.
 MOORLAND_DETAILS = {
@@ -31,11 +51,11 @@ MOORLAND_DETAILS = {
 
 def match_incomplete_policies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Look up the incomplete policies in Moorland's waiting files by number, and store a report of proposed changes."""
-    tables, scratch = Tables(spark, data_dir, warehouse), Scratch(spark)
-    records = _waiting_records(tables, MOORLAND, scratch)
-    outcomes = scratch.keep(_incomplete_outcomes(tables, records))
-    report = proposal_report(outcomes, records)
-    tables.warehouse.publish("incomplete_proposals", report, format="csv", skip_empty=True)
+    tables = Tables(spark, data_dir, warehouse)
+    with _taking_up(tables, MOORLAND, "incomplete proposals") as waiting:
+        outcomes = keep_result(_incomplete_outcomes(tables, waiting.rows, waiting.policies))
+        report = proposal_report(outcomes, waiting.records)
+        waiting.transaction.append("incomplete_proposals", report, format="csv", skip_empty=True)
     return outcomes
 
 
@@ -44,11 +64,10 @@ def open_alder_review_cases(spark: SparkSession, data_dir: str, warehouse: str |
 
     A record that its file holds more than once gets no case.
     """
-    tables, scratch = Tables(spark, data_dir, warehouse), Scratch(spark)
-    records, fields = _waiting_records(tables, ALDER, scratch), ALDER.layout.fields
-    unmatched = records.join(_unmatched_rows(tables, ALDER, records), list(POSITION), "left_semi")
-    wanted = cases.without_copies(unmatched, fields).withColumn("details", cases.json_details(fields))
-    return _open_cases(tables, ALDER, wanted, scratch).drop("details")
+    tables = Tables(spark, data_dir, warehouse)
+    with _taking_up(tables, ALDER, "alder cases") as waiting:
+        wanted = _unmatched_alder_records(tables, waiting.records, waiting.rows, waiting.policies)
+        return _open_cases(tables, waiting.transaction, ALDER, wanted).drop("details")
 
 
 def open_moorland_review_cases(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -56,23 +75,68 @@ def open_moorland_review_cases(spark: SparkSession, data_dir: str, warehouse: st
 
     A number that a case in the CRM already mentions gets none. Any other gets cases from the oldest file only.
     """
-    tables, scratch = Tables(spark, data_dir, warehouse), Scratch(spark)
-    records = _waiting_records(tables, MOORLAND, scratch)
-    orphans = cases.held_by_nobody(_unmatched_rows(tables, MOORLAND, records), tables.read("policies"), (MOORLAND,))
-    unmentioned = cases.with_mentions(orphans, tables.read("review_cases")).where("case_count = 0")
-    qualifying = scratch.keep(unmentioned.select(*POSITION, "policy_number"))
-
-    oldest = F.min_by("file_path", MOORLAND.sort_key(F.col("file_path")))
-    first_seen = with_group_totals(qualifying, ["policy_number"], "line_no", oldest=oldest).where("file_path = oldest")
-    return _open_moorland_cases(tables, records, first_seen, scratch)
+    tables = Tables(spark, data_dir, warehouse)
+    with _taking_up(tables, MOORLAND, "moorland cases") as waiting:
+        orphans = _moorland_orphans(tables, waiting.rows, waiting.policies, tables.read("policies"))
+        unmentioned = cases.with_mentions(orphans, tables.read("review_cases")).where("case_count = 0")
+        qualifying = waiting.scratch.keep(unmentioned.select(*POSITION, "policy_number"))
+        oldest = F.min_by("file_path", MOORLAND.sort_key(F.col("file_path")))
+        first = with_group_totals(qualifying, ["policy_number"], "line_no", oldest=oldest).where("file_path = oldest")
+        wanted = _moorland_records_at(first, waiting.records)
+        return _open_cases(tables, waiting.transaction, MOORLAND, wanted).drop("description")
 
 
 def open_incomplete_review_cases(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Open a case for each incomplete policy in Moorland's waiting files whose number finds no policy."""
-    tables, scratch = Tables(spark, data_dir, warehouse), Scratch(spark)
-    records = _waiting_records(tables, MOORLAND, scratch)
-    unmatched = _incomplete_outcomes(tables, records).where(F.col("outcome") == UNMATCHED)
-    return _open_moorland_cases(tables, records, unmatched, scratch)
+    tables = Tables(spark, data_dir, warehouse)
+    with _taking_up(tables, MOORLAND, "incomplete cases") as waiting:
+        unmatched = _incomplete_outcomes(tables, waiting.rows, waiting.policies).where(F.col("outcome") == UNMATCHED)
+        wanted = _moorland_records_at(unmatched, waiting.records)
+        return _open_cases(tables, waiting.transaction, MOORLAND, wanted).drop("description")
+
+
+def update_and_open_cases(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE
+) -> DataFrame:
+    """Update all feeds and, in each file's own commit, open the cases for its records that still find no policy.
+
+    The cases are those of the three ``open_*_review_cases`` jobs, which ``source`` tells apart, but judged against the
+    policies as the update leaves them; incomplete records, as it finds them. A Moorland policy gets no ``moorland``
+    case if this run has already opened any for its number. Returns the cases of this run, from its first attempt on.
+    """
+    tables = Tables(spark, data_dir, warehouse)
+    store, heading = tables.warehouse, cases.case_heading(tables.read("crm_records"))
+    if not store.state.get("opening cases"):
+        with store.transaction() as transaction:
+            transaction.replace(RUN_CASES, spark.createDataFrame([], _RUN_CASE_SCHEMA).limit(0))
+            transaction.state["opening cases"] = True
+    earlier = tables.read("review_cases")
+    if "review_cases" in store:
+        earlier = store.read("review_cases").join(store.read(RUN_CASES), list(POSITION), "left_anti")
+
+    with Scratch(spark) as scratch:
+        mentioned = scratch.keep(cases.mentions(earlier).select("token").distinct())
+
+        def open_file_cases(file: ReconciledFile, transaction: Transaction) -> None:
+            feed = file.delivery.feed
+            if feed is ALDER:
+                after = file.settlement.policies.select(*file.before.columns)
+                records = feed.records(file.intake.parsed)
+                unmatched = _unmatched_alder_records(tables, records, file.intake.canonical, after)
+                wanted = unmatched.withColumn("source", F.lit("alder"))
+            elif feed is MOORLAND:
+                wanted = _moorland_file_cases(tables, file, mentioned, scratch)
+            else:
+                return
+            opened = scratch.keep(_as_cases(feed, wanted, heading, "source"))
+            _append_cases(tables, transaction, opened)
+            shown = opened.withColumn("details", F.when(F.lit(feed is MOORLAND), F.col("details")))
+            transaction.append(RUN_CASES, shown.drop("description"), skip_empty=True)
+
+        raise_failures(update_feeds(tables, PolicyBook(tables, today, open_file_cases)))
+    with store.transaction() as transaction:
+        transaction.state["opening cases"] = False
+    return store.read(RUN_CASES)
 
 
 def orphan_case_coverage(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -93,46 +157,91 @@ def closable_review_cases(spark: SparkSession, data_dir: str, warehouse: str | N
     return named.agg(F.min("policy_id").alias("policy_id"), F.sum("holders").alias("policy_count"))
 
 
-def _waiting_records(tables: Tables, feed: Feed, scratch: Scratch) -> DataFrame:
-    backlog = list_backlog(tables.read("feed_files"), tables.read("carriers"), (feed,))
-    return scratch.keep(Archive(tables, backlog).records(feed))
+@dataclass(frozen=True)
+class _Waiting:
+    """The ``records`` and canonical ``rows`` of the files that a job has not seen, and the policies with their feed."""
+
+    records: DataFrame
+    rows: DataFrame
+    policies: DataFrame
+    transaction: Transaction
+    scratch: Scratch
+
 
+@contextmanager
+def _taking_up(tables: Tables, feed: Feed, job: str) -> Iterator[_Waiting]:
+    """The block's writes are committed together with the job's new cursor."""
+    cursor = f"cursor of {job}"
+    done = tables.warehouse.state.get(cursor, {})
+    backlog = list_backlog(tables.read("feed_files"), tables.read("carriers"), (feed,), done)
+    with Scratch(tables.spark) as scratch, tables.warehouse.transaction() as transaction:
+        backlog, found = scratch.keep_and_measure(backlog, newest=F.max_by("file_path", "sort_key"))
+        if found.get("newest"):
+            transaction.state[cursor] = {feed.name: found["newest"]}
+        records = scratch.keep(Archive(tables, backlog).records(feed))
+        rows = canonical_rows(feed, records, tables.read("code_maps"))
+        yield _Waiting(records, rows, policies_with_feed(tables, (feed,)), transaction, scratch)
 
-def _unmatched_rows(tables: Tables, feed: Feed, records: DataFrame) -> DataFrame:
-    code_maps = tables.read("code_maps")
-    rows = canonical_rows(feed, records, code_maps)
-    return cases.unmatched_in_file(feed, rows, policies_with_feed(tables, (feed,)), code_maps)
 
+def _incomplete_outcomes(tables: Tables, rows: DataFrame, policies: DataFrame) -> DataFrame:
+    return look_up_incomplete(MOORLAND, rows, policies, tables.read("code_maps"))
 
-def _incomplete_outcomes(tables: Tables, records: DataFrame) -> DataFrame:
-    code_maps = tables.read("code_maps")
-    rows = canonical_rows(MOORLAND, records, code_maps)
-    return look_up_incomplete(MOORLAND, rows, policies_with_feed(tables, (MOORLAND,)), code_maps)
 
+def _unmatched_alder_records(tables: Tables, records: DataFrame, rows: DataFrame, policies: DataFrame) -> DataFrame:
+    unmatched, fields = cases.unmatched_in_file(ALDER, rows, policies, tables.read("code_maps")), ALDER.layout.fields
+    single = cases.without_copies(records.join(unmatched, list(POSITION), "left_semi"), fields)
+    return single.withColumn("details", cases.json_details(fields))
 
-def _open_moorland_cases(tables: Tables, records: DataFrame, positions: DataFrame, scratch: Scratch) -> DataFrame:
+
+def _moorland_orphans(tables: Tables, rows: DataFrame, policies: DataFrame, all_policies: DataFrame) -> DataFrame:
+    unmatched = cases.unmatched_in_file(MOORLAND, rows, policies, tables.read("code_maps"))
+    return cases.held_by_nobody(unmatched, all_policies, (MOORLAND,))
+
+
+def _moorland_records_at(positions: DataFrame, records: DataFrame) -> DataFrame:
     wanted = records.join(positions, list(POSITION), "left_semi")
-    detailed = wanted.withColumn("details", cases.labelled_details(MOORLAND_DETAILS))
-    return _open_cases(tables, MOORLAND, detailed, scratch).drop("description")
+    return wanted.withColumn("details", cases.labelled_details(MOORLAND_DETAILS))
+
+
+def _moorland_file_cases(tables: Tables, file: ReconciledFile, mentioned: DataFrame, scratch: Scratch) -> DataFrame:
+    """The records of a file that is about to be committed which need a case, with its ``source`` and ``details``."""
+    rows, records, settlement = file.intake.canonical, MOORLAND.records(file.intake.parsed), file.settlement
+    incomplete = scratch.keep(_incomplete_outcomes(tables, rows, file.before).where(F.col("outcome") == UNMATCHED))
+
+    versions = tables.warehouse.read("policies"), settlement.altered_policies()
+    numbers = newest_per_key([version.select("policy_id", "policy_number") for version in versions], ["policy_id"])
+    orphans = _moorland_orphans(tables, rows, settlement.policies.select(*file.before.columns), numbers)
+    opened = tables.warehouse.read(RUN_CASES).select("policy_number").union(incomplete.select("feed_number"))
+    known = mentioned.union(opened.select(F.lower("policy_number")))
+    unknown = lacking_key(orphans.withColumn("token", F.lower("policy_number")), known, ["token"])
+
+    sources = incomplete.selectExpr(*POSITION, "'incomplete' AS source")
+    sources = sources.union(unknown.selectExpr(*POSITION, "'moorland'"))
+    return records.join(sources, list(POSITION)).withColumn("details", cases.labelled_details(MOORLAND_DETAILS))
 
 
-def _open_cases(tables: Tables, feed: Feed, records: DataFrame, scratch: Scratch) -> DataFrame:
-    """Make a case of each record's ``details``, and append those not opened yet to the stored ``review_cases``.
+def _open_cases(tables: Tables, transaction: Transaction, feed: Feed, records: DataFrame) -> DataFrame:
+    opened = keep_result(_as_cases(feed, records, cases.case_heading(tables.read("crm_records"))))
+    _append_cases(tables, transaction, opened)
+    return opened
+
+
+def _as_cases(feed: Feed, records: DataFrame, heading: dict[str, Column], *also: str) -> DataFrame:
+    """Make a case of each record's ``details``."""
+    headed = records.withColumns({"policy_number": feed.policy_number(), **heading})
+    description = cases.describe(feed, "details").alias("description")
+    return headed.select(*POSITION, *also, "policy_number", *heading, "details", description)
+
+
+def _append_cases(tables: Tables, transaction: Transaction, opened: DataFrame) -> None:
+    """Append the cases not opened yet to the stored ``review_cases``.
 
     That table starts as a copy of the CRM's. A new case is known by the position of its record, so no record ever gets
     two, and has a negative ``case_id`` until the CRM assigns one.
     """
-    heading = cases.case_heading(tables.read("crm_records"))
-    numbered = records.withColumns({"policy_number": feed.policy_number(), **heading})
-    drafts = scratch.keep(numbered.select(*POSITION, "policy_number", *heading, "details"))
-    opened = drafts.withColumn("description", cases.describe(feed, "details"))
-
     provisional_id = F.bitwise_not(F.shiftrightunsigned(F.xxhash64(*POSITION), 1))
     stored = opened.withColumn("case_id", provisional_id).select(*columns_of("review_cases"), *POSITION)
-    with tables.warehouse.transaction() as transaction:
-        if "review_cases" in tables.warehouse:
-            transaction.append_new("review_cases", stored, key=POSITION)
-        else:
-            existing = tables.read("review_cases")
-            transaction.replace("review_cases", existing.unionByName(stored, allowMissingColumns=True))
-    return opened
+    if "review_cases" in tables.warehouse:
+        transaction.append_new("review_cases", stored, key=POSITION)
+    else:
+        transaction.replace("review_cases", tables.read("review_cases").unionByName(stored, allowMissingColumns=True))

@@ -4,13 +4,14 @@ Files cannot be merged into one: a number that an earlier file fills in decides
 else has to wait its turn:
 
 * A batch of files is parsed and staged at once.
-* One scan then picks the policies that the batch can reach. Passes read only those, and only altered ones are stored.
+* One scan then picks the policies that the batch can reach. If they are many, each file narrows them to the ones that
+  it can reach itself. Only altered policies are stored.
 * Feeds that list no number in common cannot affect each other, and are matched side by side.
 * A file's results are written while the next is matched. Only the commits follow the given order strictly.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from feedmend.concurrency import action_pool
 from feedmend.feeds import Feed, Feeds
 from feedmend.functions.numbers import is_placeholder, is_real
+from feedmend.operators import fixpoint
 from feedmend.operators.changes import exceptions_with_records
 from feedmend.operators.fixpoint import Settlement, settle
 from feedmend.operators.incomplete import look_up_incomplete, proposal_report
@@ -30,11 +32,13 @@ from feedmend.operators.matching import bare_number, prepare_rows
 from feedmend.operators.policies import match_key, with_feed
 from feedmend.operators.skew import having_key
 from feedmend.operators.staging import canonical_rows, faulty_lines
+from feedmend.plans import outbox
+from feedmend.plans.staging import seed_staging
 from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Transaction, Warehouse
+from feedmend.storage.warehouse import Transaction, Warehouse, newest_per_key
 
 log = logging.getLogger(__name__)
 
@@ -65,25 +69,25 @@ class FeedError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Intake:
+class Intake:
     """Some files of one feed: all their lines as parsed, their canonical rows, and the rows prepared for matching."""
 
     parsed: DataFrame
     canonical: DataFrame
     rows: DataFrame
 
-    def of_file(self, path: str) -> "_Intake":
+    def of_file(self, path: str) -> "Intake":
         in_file = F.col("file_path") == path
         rows = self.rows.where(in_file & (F.col("file_hash") == F.xxhash64(F.lit(path))))
-        return _Intake(self.parsed.where(in_file), self.canonical.where(in_file), rows)
+        return Intake(self.parsed.where(in_file), self.canonical.where(in_file), rows)
 
 
 @dataclass(frozen=True)
-class _Reconciled:
-    """One file, its feed's policies before it, and what it made of them."""
+class ReconciledFile:
+    """One file, the policies of its feed that it can reach as they stood before it, and what it made of them."""
 
     delivery: Delivery
-    intake: _Intake
+    intake: Intake
     before: DataFrame
     settlement: Settlement
 
@@ -94,9 +98,15 @@ def stored_cursors(warehouse: Warehouse) -> dict[str, str]:
 
 
 class PolicyBook:
-    """The policy table in a warehouse, with each feed's cursor. It starts from the input table ``policies``."""
+    """The policy table in a warehouse, with each feed's cursor. It starts from the input table ``policies``.
 
-    def __init__(self, tables: Tables, today: date):
+    ``before_commit`` may add writes to each file's transaction. It is called when all earlier files are committed.
+    """
+
+    def __init__(
+        self, tables: Tables, today: date, before_commit: Callable[[ReconciledFile, Transaction], None] | None = None
+    ):
+        self._before_commit = before_commit
         self._spark = tables.spark
         self._tables = tables
         self._warehouse = tables.warehouse
@@ -130,22 +140,24 @@ class PolicyBook:
             listed = reduce(DataFrame.unionByName, (canonical for _, canonical in read.values()))
             groups = start(partial(_interfering_groups, feeds, listed))
             tidying.result()
-            parts, lanes = self._reachable_policies(feeds, listed, scratch), {}
+            policies, lanes = self._working_set(feeds, listed, scratch), {}
             for group in groups.result():
                 lanes |= dict.fromkeys(group, pools.enter_context(action_pool(self._spark, 1)))
 
-            transactions = []
-            for delivery in deliveries:
-                reconcile = partial(self._reconcile, delivery, intakes[delivery.feed].result(), parts, scratch)
-                transactions.append(start(partial(self._write_results, lanes[delivery.feed](reconcile))))
-            for delivery, transaction in zip(deliveries, transactions, strict=True):
-                self._commit(delivery, transaction)
+            steps = []
+            for file_no, delivery in enumerate(deliveries, start=outbox.next_file_no(self._warehouse)):
+                files = intakes[delivery.feed].result()
+                reconciling = lanes[delivery.feed](partial(policies.reconcile, delivery, files))
+                steps.append((delivery, reconciling, start(partial(self._write_results, reconciling, file_no))))
+            for step in steps:
+                self._commit(*step)
 
     def _tidy_up(self) -> None:
-        """Copy the input policies into a new warehouse, or merge the small parts that earlier files have left."""
+        """Copy the input tables into a new warehouse, or merge the small parts that earlier files have left."""
         if "policies" not in self._warehouse:
             self._warehouse.publish("policies", self.policies())
-        for table in ("policies", "ledger"):
+        seed_staging(self._tables)
+        for table in ("policies", "ledger", outbox.UNSENT):
             self._warehouse.compact(table)
 
     def _read(self, feed: Feed, deliveries: Sequence[Delivery], scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -155,45 +167,25 @@ class PolicyBook:
             parsed = scratch.keep(Archive(self._tables).parsed(feed, paths))
             return parsed, scratch.keep(canonical_rows(feed, feed.records(parsed), self._tables.read("code_maps")))
 
-    def _prepare(self, feed: Feed, parsed: DataFrame, canonical: DataFrame, scratch: Scratch) -> _Intake:
+    def _prepare(self, feed: Feed, parsed: DataFrame, canonical: DataFrame, scratch: Scratch) -> Intake:
         with _blaming(feed, "staging its files"):
             rows = prepare_rows(canonical, self._tables.read("code_maps"), (feed,), file=["file_path"])
             by_file = scratch.keep(rows.withColumn("file_hash", F.xxhash64("file_path")), partition_by=["file_hash"])
-            return _Intake(parsed, canonical, by_file)
-
-    def _reachable_policies(self, feeds: Feeds, listed: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
-        """The policies that the listed rows can reach, by the name of their feed.
-
-        A policy is reachable through its number or, if that is a placeholder, through its key. One that is not can
-        neither match nor make a listed number ambiguous, and since nothing will change it, that stays so.
-        """
-        spellings = listed.select(F.explode(F.array("policy_number", bare_number(feeds), "identity_key")).alias("text"))
-        # A collision of hashes only makes one more policy count as reachable.
-        handle = F.xxhash64(F.lower("text"))
-        text = F.when(is_placeholder(), match_key(feeds)).otherwise(F.col("policy_number"))
-        policies = with_feed(self.policies(), self._tables.read("carriers"), feeds).withColumn("text", text)
-        findable = policies.where("text IS NOT NULL").withColumn("handle", handle)
-        reached = having_key(findable, spellings.withColumn("handle", handle), ["handle"]).drop("text", "handle")
-        by_feed = scratch.keep(reached.fillna(_NO_FEED, ["feed"]), partition_by=["feed"])
-        return {name: by_feed.where(F.col("feed") == name) for name in (_NO_FEED, *(feed.name for feed in feeds))}
-
-    def _reconcile(
-        self, delivery: Delivery, files: _Intake, parts: dict[str, DataFrame], scratch: Scratch
-    ) -> _Reconciled:
-        """Settle one file, and leave its feed's policies in ``parts`` for the files after it."""
-        feed, intake = delivery.feed, files.of_file(delivery.path)
-        before = parts[feed.name]
-        others = reduce(DataFrame.unionByName, [parts[label] for label in parts if label != feed.name])
-        settlement = settle(intake.rows, before, self._today, scratch, (feed,), others)
-        parts[feed.name] = settlement.policies.selectExpr(*before.columns)
-        return _Reconciled(delivery, intake, before, settlement)
+            return Intake(parsed, canonical, by_file)
 
-    def _write_results(self, reconciling: Future[_Reconciled]) -> Transaction:
+    def _working_set(self, feeds: Feeds, listed: DataFrame, scratch: Scratch) -> "_WorkingSet":
+        reached = _reachable(with_feed(self.policies(), self._tables.read("carriers"), feeds), listed, feeds)
+        by_feed, counts = scratch.keep_and_measure(reached.fillna(_NO_FEED, ["feed"]), ["feed"], policies=F.count("*"))
+        versions = {name: [by_feed.where(F.col("feed") == name)] for name in (_NO_FEED, *(feed.name for feed in feeds))}
+        return _WorkingSet(versions, counts["policies"] > fixpoint.WORTH_NARROWING, self._today, scratch)
+
+    def _write_results(self, reconciling: Future[ReconciledFile], file_no: int) -> Transaction:
         done = reconciling.result()
         feed, path, intake = done.delivery.feed, done.delivery.path, done.intake
         transaction = Transaction(self._warehouse)
         transaction.put("ledger", path, _ledger_row(done))
         transaction.put("staged_rows", feed.name, intake.rows.selectExpr(*columns_of("staged_rows")))
+        outbox.post(transaction, path, file_no, done.settlement.patches if done.settlement.altered else None)
         if done.settlement.altered:
             altered = done.settlement.altered_policies().selectExpr(*columns_of("policies"))
             transaction.upsert("policies", altered, key=["policy_id"])
@@ -213,14 +205,57 @@ class PolicyBook:
         transaction.write_files()
         return transaction
 
-    def _commit(self, delivery: Delivery, writing: Future[Transaction]) -> None:
+    def _commit(self, delivery: Delivery, reconciling: Future[ReconciledFile], writing: Future[Transaction]) -> None:
         with _blaming(delivery.feed, f"applying {delivery.path}"):
             transaction = writing.result()
+            if self._before_commit:
+                self._before_commit(reconciling.result(), transaction)
+                transaction.write_files()
             transaction.state["cursors"] = {**self.cursors, delivery.feed.name: delivery.path}
             self._warehouse.commit(transaction)
         log.info("Applied %s as version %d", delivery.path, self._warehouse.version)
 
 
+@dataclass(frozen=True)
+class _WorkingSet:
+    """The policies that a batch can reach: for each feed a table, and after it the ones that files have altered."""
+
+    versions: dict[str, list[DataFrame]]
+    is_large: bool
+    today: date
+    scratch: Scratch
+
+    def reconcile(self, delivery: Delivery, files: Intake) -> ReconciledFile:
+        """Settle one file, and keep what it has altered for the files after it."""
+        feed, intake = delivery.feed, files.of_file(delivery.path)
+        current = {name: newest_per_key(tables, ["policy_id"]) for name, tables in self.versions.items()}
+        before, others = current.pop(feed.name), reduce(DataFrame.unionByName, current.values())
+        if self.is_large:
+            relevant = before.unionByName(others) if feed.resolves_ambiguity else before
+            reached = self.scratch.keep(_reachable(relevant, intake.canonical, (feed,)))
+            before, others = reached.where(F.col("feed") == feed.name), reached.where(F.col("feed") != feed.name)
+        settlement = settle(intake.rows, before, self.today, self.scratch, (feed,), others)
+        if not self.is_large:
+            self.versions[feed.name] = [settlement.policies.select(*before.columns)]
+        elif settlement.altered:
+            self.versions[feed.name].append(settlement.altered_policies().select(*before.columns))
+        return ReconciledFile(delivery, intake, before, settlement)
+
+
+def _reachable(policies: DataFrame, listed: DataFrame, feeds: Feeds) -> DataFrame:
+    """The policies that the listed rows can reach.
+
+    A policy is reachable through its number or, if that is a placeholder, through its key. One that is not can neither
+    match nor make a listed number ambiguous, and since nothing will change it, that stays so.
+    """
+    spellings = listed.select(F.explode(F.array("policy_number", bare_number(feeds), "identity_key")).alias("text"))
+    # A collision of hashes only makes one more policy count as reachable.
+    handle = F.xxhash64(F.lower("text"))
+    text = F.when(is_placeholder(), match_key(feeds)).otherwise(F.col("policy_number"))
+    findable = policies.withColumn("text", text).where("text IS NOT NULL").withColumn("handle", handle)
+    return having_key(findable, spellings.withColumn("handle", handle), ["handle"]).drop("text", "handle")
+
+
 def _interfering_groups(feeds: Feeds, listed: DataFrame) -> list[Feeds]:
     """Group the feeds so that the order of files matters only within a group.
 
@@ -234,7 +269,7 @@ def _interfering_groups(feeds: Feeds, listed: DataFrame) -> list[Feeds]:
     return [tuple(feed for feed in feeds if feed.name in sharing), *((f,) for f in feeds if f.name not in sharing)]
 
 
-def _ledger_row(done: _Reconciled) -> DataFrame:
+def _ledger_row(done: ReconciledFile) -> DataFrame:
     return done.intake.rows.agg(
         F.lit(done.delivery.path).alias("file_path"),
         F.lit(done.delivery.feed.name).alias("feed"),

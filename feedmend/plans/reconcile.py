@@ -23,11 +23,16 @@ from feedmend.operators.deliveries import feed_names
 from feedmend.operators.fixpoint import Settlement, settle
 from feedmend.operators.matching import IDENTITY, Matching, match, prepare_rows
 from feedmend.operators.policies import with_feed
-from feedmend.sources.tables import Tables, columns_of
-from feedmend.storage.scratch import Scratch
+from feedmend.plans import outbox
+from feedmend.sources.tables import Tables, columns_of, fingerprint
+from feedmend.storage.scratch import Scratch, keep_result
+from feedmend.storage.warehouse import Transaction
 
 log = logging.getLogger(__name__)
 
+# What patches are worked out from, besides the policies.
+_PATCH_SOURCES = ("staged_rows", "carriers", "code_maps")
+
 
 def prepared_rows(tables: Tables, feeds: Feeds = FEEDS) -> DataFrame:
     return prepare_rows(tables.read("staged_rows").where(feed_has(feeds)), tables.read("code_maps"), feeds)
@@ -69,10 +74,11 @@ def reconcile_settled(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def reconcile_feed(tables: Tables, feed: Feed) -> DataFrame:
     """Which of a feed's policies must change, and to what. Matches with an unmapped status are stored as rejects."""
-    matching = match_staged(tables, (feed,)).stored(Scratch(tables.spark))
-    with tables.warehouse.transaction() as transaction:
+    with Scratch(tables.spark) as scratch, tables.warehouse.transaction() as transaction:
+        matching = match_staged(tables, (feed,)).stored(scratch)
         transaction.put("rejected_matches", feed.name, matching.rejects())
-    changes = list_changes(with_offers(matching), (feed,))
+        transaction.put("proposed_changes", feed.name, list_changes(with_offers(matching), (feed,)))
+    changes = tables.warehouse.read("proposed_changes", [feed.name])
     return changes.select("policy_id", "policy_number", "feed_number", "status", "tier")
 
 
@@ -100,12 +106,23 @@ def status_patches(
 def apply_status_patches(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE
 ) -> DataFrame:
-    """Apply all feeds' patches once, publish them with the new version of the policy table, and read that back."""
+    """Apply all feeds' patches once, publish them with the new version of the policy table, and read that back.
+
+    The version remembers the rows and code lists that it came from. Run again on these and on its own result, the job
+    alters nothing, instead of working out a second set of patches.
+    """
     tables = Tables(spark, data_dir, warehouse)
-    with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
-        patches = scratch.keep(list_patches(with_offers(match_staged(tables)), today))
-        transaction.replace("status_patches", patches)
-        transaction.replace("policies", apply_patches(tables.read("policies"), patches))
+    sources, policies = [tables.read(name) for name in _PATCH_SOURCES], tables.read("policies")
+    applied = tables.warehouse.state.get("patched from")
+    if not applied or applied != fingerprint(*sources, policies):
+        with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
+            patches = scratch.keep(list_patches(with_offers(match_staged(tables)), today))
+            patched = apply_patches(policies, patches)
+            transaction.replace("status_patches", patches)
+            transaction.replace("policies", patched)
+            transaction.state["patched from"] = fingerprint(*sources, patched)
+            one_pass = patches.selectExpr("*", "1L AS pass_no")
+            outbox.post(transaction, "staged_rows", outbox.next_file_no(tables.warehouse), one_pass)
     return tables.warehouse.read("policies").select("policy_id", *PATCHED_FIELDS)
 
 
@@ -118,10 +135,11 @@ def policy_change_log(
 ) -> DataFrame:
     """What applying the patches once does, field by field, appended to an audit table.
 
-    A run is named by ``run_id``, by default its date. Repeating it appends nothing and returns what was logged.
+    A run is named by ``run_id``, by default after its date and the content of its inputs. Repeating it appends nothing
+    and returns what was logged.
     """
     tables = Tables(spark, data_dir, warehouse)
-    run_id = run_id or today.isoformat()
+    run_id = run_id or f"{today}-{fingerprint(*map(tables.read, (*_PATCH_SOURCES, 'policies')))}"
     if run_id not in tables.warehouse.parts("policy_change_log"):
         changes = field_changes(accept_offers(with_offers(match_staged(tables)), today))
         with tables.warehouse.transaction() as transaction:
@@ -138,9 +156,8 @@ def reconcile_to_fixpoint(
     """
     tables = Tables(spark, data_dir, warehouse)
     with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
-        _, settlement = _settle_staged(tables, today, scratch)
-        transaction.replace("policies", settlement.policies.select(*columns_of("policies")))
-        transaction.state["reconciliation"] = {"passes": settlement.passes, "limit_reached": settlement.limit_reached}
+        settlement = settle_staged(scratch.keep(prepared_rows(tables)), policies_with_feed(tables), today, scratch)
+        store_settlement(tables, transaction, settlement, "staged_rows")
     return tables.warehouse.read("policies").select("policy_id", *PATCHED_FIELDS)
 
 
@@ -149,16 +166,29 @@ def exception_report(
 ) -> DataFrame:
     """The changes that reconciliation cannot clear, stored as one CSV report for each feed that has any."""
     tables = Tables(spark, data_dir, warehouse)
-    scratch = Scratch(spark)
-    rows, settlement = _settle_staged(tables, today, scratch)
-    exceptions = scratch.keep(list_exceptions(settlement.policies, rows))
-    reports = exceptions.hint("rebalance", "feed")
-    tables.warehouse.publish("exception_reports", reports, format="csv", split_by="feed")
+    with Scratch(spark) as scratch:
+        rows = scratch.keep(prepared_rows(tables))
+        settlement = settle_staged(rows, policies_with_feed(tables), today, scratch)
+        exceptions = keep_result(list_exceptions(settlement.policies, rows))
+    tables.warehouse.publish("exception_reports", exceptions.hint("rebalance", "feed"), format="csv", split_by="feed")
     return exceptions
 
 
-def _settle_staged(tables: Tables, today: date, scratch: Scratch) -> tuple[DataFrame, Settlement]:
-    rows = scratch.keep(prepared_rows(tables))
-    settlement = settle(rows, policies_with_feed(tables), today, scratch)
+def settle_staged(rows: DataFrame, policies: DataFrame, today: date, scratch: Scratch) -> Settlement:
+    """Settle prepared rows of all feeds. Policies of no feed only count as holders of their numbers."""
+    own, foreign = policies.where("feed IS NOT NULL"), policies.where("feed IS NULL")
+    settlement = settle(rows, own, today, scratch, others=foreign)
     log.info("Reconciled in %d passes; limit reached: %s", settlement.passes, settlement.limit_reached)
-    return rows, settlement
+    return settlement
+
+
+def store_settlement(tables: Tables, transaction: Transaction, settlement: Settlement, source: str) -> None:
+    """Write the settled policies, their patches for the CRM, and how many passes it took."""
+    altered = settlement.altered_policies().select(*columns_of("policies"))
+    if "policies" in tables.warehouse:
+        transaction.upsert("policies", altered, key=["policy_id"])
+    else:
+        unaltered = tables.read("policies").join(altered, "policy_id", "left_anti")
+        transaction.replace("policies", unaltered.unionByName(altered))
+    outbox.post(transaction, source, outbox.next_file_no(tables.warehouse), settlement.patches)
+    transaction.state["reconciliation"] = {"passes": settlement.passes, "limit_reached": settlement.limit_reached}

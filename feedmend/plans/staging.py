@@ -49,10 +49,7 @@ def replace_staged_rows(
     a feed without deliveries keeps its rows. A new warehouse starts from the input table ``staged_rows``.
     """
     tables = Tables(spark, data_dir, warehouse)
-    if "staged_rows" not in tables.warehouse:
-        given = tables.read("staged_rows").where(feed_has(FEEDS))
-        tables.warehouse.publish("staged_rows", given, split_by="feed")
-
+    seed_staging(tables)
     archive = Archive(tables)
     newest = dict(archive.deliveries(feeds).groupBy("feed").agg(F.max_by("file_path", "sort_key")).collect())
     with tables.warehouse.transaction() as transaction:
@@ -61,3 +58,9 @@ def replace_staged_rows(
                 staged = archive.staged_rows((feed,), paths=[newest[feed.name]])
                 transaction.put("staged_rows", feed.name, staged.select(*columns_of("staged_rows")))
     return tables.warehouse.read("staged_rows")
+
+
+def seed_staging(tables: Tables) -> None:
+    """Copy all feeds' staged rows into a warehouse that has none, so that replacing one feed's keeps the others."""
+    if "staged_rows" not in tables.warehouse and tables.is_given("staged_rows"):
+        tables.warehouse.publish("staged_rows", tables.read("staged_rows").where(feed_has(FEEDS)), split_by="feed")

@@ -16,6 +16,7 @@ from feedmend.functions.dates import BUSINESS_DATE
 from feedmend.operators.changes import PATCHED_FIELDS
 from feedmend.operators.deliveries import list_backlog
 from feedmend.operators.policies import with_feed
+from feedmend.plans import outbox
 from feedmend.plans.policy_book import FILES_PER_BATCH, Delivery, FeedError, PolicyBook
 from feedmend.sources.tables import Tables
 
@@ -69,10 +70,23 @@ def update_all_feeds(
     """Update the feeds in turn against one policy table, and return the ledger of what each file did."""
     tables = Tables(spark, data_dir, warehouse)
     book = PolicyBook(tables, today)
-    _raise_failures(update_feeds(tables, book, feeds))
+    raise_failures(update_feeds(tables, book, feeds))
     return book.ledger().drop("passes", "limit_reached")
 
 
+def export_run_patches(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE
+) -> DataFrame:
+    """Update all feeds, and export the patches that the CRM has to apply to end up with the same policies.
+
+    They apply in the order of ``file_no`` and then ``round_no``, the pass over that file; null means "leave alone".
+    Each file's patches are committed with its policies, and each patch is in exactly one export.
+    """
+    tables = Tables(spark, data_dir, warehouse)
+    raise_failures(update_feeds(tables, PolicyBook(tables, today)))
+    return outbox.export(tables.warehouse)
+
+
 def update_feeds(tables: Tables, book: PolicyBook, feeds: Feeds = FEEDS) -> list[FeedOutcome]:
     """Work through the feeds' backlogs in turn. A feed that fails stops at its last good file; the others go on."""
     errors: dict[Feed, FeedError] = {}
@@ -101,11 +115,11 @@ def _next_batch(tables: Tables, book: PolicyBook, feeds: Feeds) -> list[Delivery
 
 def _update_one(tables: Tables, feed: Feed, today: date) -> DataFrame:
     book = PolicyBook(tables, today)
-    _raise_failures(update_feeds(tables, book, (feed,)))
+    raise_failures(update_feeds(tables, book, (feed,)))
     policies = with_feed(book.policies(), tables.read("carriers"), (feed,))
     return policies.where("feed IS NOT NULL").select("policy_id", *PATCHED_FIELDS)
 
 
-def _raise_failures(outcomes: list[FeedOutcome]) -> None:
+def raise_failures(outcomes: list[FeedOutcome]) -> None:
     if errors := [outcome.error for outcome in outcomes if outcome.error]:
         raise ExceptionGroup("Not every feed could be updated", errors)

@@ -6,7 +6,7 @@ not: there, the estimates of an iterative job multiply from one step to the next
 
 import uuid
 from collections.abc import Sequence
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -31,11 +31,13 @@ class Scratch:
         rows.write.partitionBy(*partition_by).parquet(path)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
-    def keep_and_measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, int]]:
+    def keep_and_measure(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), /, **aggregates: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``keep``, and evaluate whole-table aggregates in the same job."""
         observation = Observation()
-        kept = self.keep(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-        return kept, observation.get
+        observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+        return self.keep(observed, partition_by), observation.get
 
 
 def keep_result(rows: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ class Warehouse:
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.format(entry["format"]).options(**FORMAT_OPTIONS[entry["format"]]).schema(schema)
         if len(paths) > 1 and entry["key"]:
-            rows = _newest_per_key([reader.load(path) for path in paths], entry["key"])
+            rows = newest_per_key([reader.load(path) for path in paths], entry["key"])
         elif len(paths) > 1 and entry["partition_by"]:
             rows = reduce(DataFrame.unionByName, map(reader.load, paths))
         else:
@@ -151,8 +151,9 @@ class Transaction:
         self.append(table, rows, key=key)
 
     def write_files(self) -> None:
-        """Run the writes side by side. No reader sees their files before the commit."""
-        self.written = run_together(self._warehouse.spark, (partial(w.run, self._warehouse) for w in self.writes))
+        """Run the writes that have not run yet, side by side. No reader sees their files before the commit."""
+        waiting = (partial(write.run, self._warehouse) for write in self.writes[len(self.written) :])
+        self.written += run_together(self._warehouse.spark, waiting)
 
 
 @dataclass(frozen=True)
@@ -212,9 +213,14 @@ def _new_label() -> str:
     return uuid.uuid4().hex
 
 
-def _newest_per_key(parts: Sequence[DataFrame], key: list[str]) -> DataFrame:
-    """The oldest part holds the bulk. It is only filtered by the others' keys, which are usually few."""
+def newest_per_key(parts: Sequence[DataFrame], key: list[str]) -> DataFrame:
+    """Each key's row from the last part that has it.
+
+    The oldest part holds the bulk. It is only filtered by the others' keys, which are usually few.
+    """
     oldest, *newer = parts
+    if not newer:
+        return oldest
     updates = reduce(DataFrame.unionByName, (part.withColumn("_turn", F.lit(i)) for i, part in enumerate(newer)))
     latest = updates.groupBy(*key).agg(F.max_by(F.struct(*oldest.columns), "_turn").alias("_row")).select("_row.*")
     return latest.unionByName(oldest.join(updates, key, "left_anti"))

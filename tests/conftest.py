@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from feedmend.session import build_session
+from feedmend.storage.scratch import Scratch
+from feedmend.storage.warehouse import Write
 from tests import tangle
-from tests.support import write_tables
+from tests.support import Written, plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +44,31 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[Written]:
+    """The intermediate and warehouse tables that are written during a test, in order."""
+    tables, keep, save = [], Scratch.keep, Write._save
+
+    def keep_and_record(scratch, rows, *arguments, **options):
+        kept = keep(scratch, rows, *arguments, **options)
+        tables.append(Written(plan_of(rows), kept.count()))
+        return kept
+
+    def save_and_record(write, rows, *arguments):
+        save(write, rows, *arguments)
+        tables.append(Written(plan_of(write.rows), write.rows.count()))
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_record)
+    monkeypatch.setattr(Write, "_save", save_and_record)
+    return tables
+
+
+@pytest.fixture
+def as_if_large(monkeypatch) -> None:
+    """Reconcile with the plans for large tables."""
+    monkeypatch.setattr("feedmend.operators.fixpoint.WORTH_NARROWING", 0)
+
+
 @pytest.fixture
 def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +25,11 @@ _ARROW_TYPES = {
 }
 
 
+class Written(NamedTuple):
+    plan: str
+    rows: int
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Add one file to each given table, and create the others empty. Missing values are null."""
     for name, ddl in SCHEMAS.items():

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state, against the DuckDB statement of the same name."""
 
 import re
+from concurrent.futures import wait
 from functools import partial
 
 import pytest
@@ -21,6 +22,7 @@ from feedmend.plans import (
     reconcile_sql,
     staging_sql,
 )
+from feedmend.storage.files import Folder, shared_root
 from feedmend.streaming import results_sql
 from tests.support import assert_same_rows, plan_of, run_sql
 
@@ -56,7 +58,8 @@ def compare(spark, folder: str, job: str) -> None:
 def comparisons(request, spark, sample_dir, tangled_dir):
     """Run the selected comparisons a few at a time: on tables this small, one alone leaves most cores idle."""
     folders = {"sample": sample_dir, "tangled": tangled_dir}
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    cases = [item.callspec.params for item in selected]
     with action_pool(spark, 4) as start:
         yield {(c["tables"], c["job"]): start(partial(compare, spark, folders[c["tables"]], c["job"])) for c in cases}
 
@@ -65,3 +68,8 @@ def comparisons(request, spark, sample_dir, tangled_dir):
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_agrees_with_its_sql(comparisons, tables, job):
     comparisons[tables, job].result()
+
+
+def test_jobs_release_their_intermediate_tables(spark, comparisons):
+    wait(comparisons.values())
+    assert not [name for name in Folder(spark, shared_root(spark)).names() if name.startswith("scratch")]

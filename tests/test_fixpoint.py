@@ -8,10 +8,16 @@ from feedmend.sources.tables import Tables
 from feedmend.storage.scratch import Scratch
 from feedmend.storage.warehouse import Warehouse
 from tests import brute_force, samples
-from tests.support import assert_same_rows, dicts, read_tables
+from tests.support import assert_same_rows, dicts, read_tables, write_tables
 
 
-def test_policies_settle_as_by_brute_force(spark, data_dir, warehouse):
+@pytest.fixture(params=["small", "large"])
+def either_plan(request) -> None:
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+def test_policies_settle_as_by_brute_force(spark, data_dir, warehouse, either_plan):
     data = read_tables(data_dir)
     expected, passes, limit_reached = brute_force.settle(data, data["staged_rows"], brute_force.with_feed(data))
 
@@ -37,6 +43,7 @@ def domino(length: int) -> dict[str, list[dict]]:
     ("length", "max_passes", "outcome"),
     [(3, 1, (1, True)), (3, 2, (2, True)), (3, 3, (3, True)), (3, 4, (4, False)), (12, MAX_PASSES, (10, True))],
 )
+@pytest.mark.usefixtures("either_plan")
 def test_the_limit_stops_the_passes_and_exceptions_come_from_one_more_match(spark, given, length, max_passes, outcome):
     tables = Tables(spark, given(**domino(length)))
     data = read_tables(tables.folder)
@@ -66,3 +73,19 @@ def test_exceptions_are_reported_with_each_feeds_evidence(spark, data_dir, wareh
     assert_same_rows(report, expected)
     assert_same_rows(stored.read("exception_reports"), dicts(report))
     assert set(stored.parts("exception_reports")) == {row["feed"] for row in expected}
+
+
+def test_later_passes_write_as_much_as_has_changed_however_large_the_table(spark, tmp_path, written, either_plan):
+    later_rows = []
+    for size in (10, 2_000):
+        data = domino(3)
+        data["policies"] += [samples.policy(100 + i, "Alder", f"A{i}", f"AK{i}", None) for i in range(size)]
+        data["staged_rows"] += samples.staged("Alder", [(f"A{i}", f"AK{i}", "Active") for i in range(size)])
+        tables = Tables(spark, write_tables(tmp_path / str(size), **data))
+        with Scratch(spark) as scratch:
+            rows = scratch.keep(reconcile.prepared_rows(tables))
+            written.clear()
+            result = settle(rows, reconcile.policies_with_feed(tables), samples.TODAY, scratch)
+        assert (result.passes, result.altered, written[0].rows) == (4, size + 3, size + 3)
+        later_rows.append(sum(table.rows for table in written[1:]))
+    assert later_rows[0] == later_rows[1] < 50

@@ -73,6 +73,15 @@ def test_xml_documents_become_one_line_per_element(spark, tmp_path):
     assert set(tuples(files.quarantine_bad_lines(spark, tables.folder), "file_path")) == {("Moorland/b.xml",)}
 
 
+def test_importing_xml_loses_no_element(spark, tmp_path):
+    policy = "<Policy><Life><Coverage>\n<PaymentAmt unit='EUR'>12.50</PaymentAmt></Coverage></Life></Policy>"
+    tables, document = Tables(spark, tmp_path / "data"), f"<Feed>{policy}<Remark>call back</Remark></Feed>"
+    import_landing(tables, land(tmp_path / "landing", {"Moorland/a.xml": document}))
+    assert tuples(tables.read("feed_lines"), "line_no", "line") == [(1, policy), (2, "<Remark>call back</Remark>")]
+    for text in ("12.50", "call back"):
+        assert files.search_feed_archive(spark, tables.folder, text, newest=0).count() == 1
+
+
 def test_the_commands_lead_from_raw_files_to_a_new_policy_table(spark, given, tmp_path, warehouse, capsys):
     waiting = samples.policy(1, "Moorland", "Unknown", "De sample_1950-3-7_ZZ_Moorland_2021-2-1", PENDING)
     data = given(**samples.crm([waiting]))
@@ -89,6 +98,13 @@ def test_the_commands_lead_from_raw_files_to_a_new_policy_table(spark, given, tm
     assert "007" in capsys.readouterr().out
     assert main(["export", "--data", data, "--warehouse", warehouse, "--output", output]) == 0
     assert tuples(spark.read.parquet(output), "policy_number", "status", "approval_date") == [("007", ACTIVE, TODAY)]
+    assert main(["export", "--data", data, "--warehouse", warehouse, "--output", f"{output}-again"]) == 0
+    assert spark.read.parquet(f"{output}-again").isEmpty()
+
+    given(policy_export=[waiting | {"days_in_force": 300.0}])
+    assert main(["refresh", "--data", data, "--warehouse", warehouse]) == 0
+    assert main(["export", "--everything", "--data", data, "--warehouse", warehouse, "--output", f"{output}-all"]) == 0
+    assert tuples(spark.read.parquet(f"{output}-all"), "policy_number", "status") == [("007", ACTIVE)]
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

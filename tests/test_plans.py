@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmend.feeds import ALDER, UPLAND, Feed
 from feedmend.functions.keys import join_key
-from feedmend.plans import files, reconcile, update
+from feedmend.plans import files, rates, reconcile, update
 from feedmend.sources.archive import Archive
 from feedmend.sources.delimited import PositionalCsv
 from feedmend.sources.tables import Tables
@@ -40,6 +40,21 @@ def test_a_selection_of_files_is_named_in_the_scan_only_while_it_is_small(spark,
     assert ("In(file_path, [a,b])" in scans(lines, "feed_lines")[0]) == (limit == 2)
 
 
+@pytest.mark.parametrize("job", [files.read_alder_files, files.read_hazel_files, files.read_upland_files])
+def test_a_large_archive_is_parsed_once_and_its_lines_are_never_shuffled(spark, sample_dir, written, monkeypatch, job):
+    monkeypatch.setattr("feedmend.sources.archive._SPLITS_PER_CORE", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        job(spark, sample_dir)
+    (parsing,) = [table.plan for table in written if "AS fault#" in table.plan]
+    assert not re.search("Exchange (hash|range|Round)|Sort", parsing)
+    assert not any("SortMergeJoin" in table.plan for table in written)
+
+
+def test_rate_responses_are_parsed_once(spark, sample_dir, written):
+    rates.flatten_rate_history(spark, sample_dir)
+    assert sum(table.plan.count("from_json") for table in written) == 1
+
+
 def test_counting_lines_does_not_read_them(spark, sample_dir, scans):
     (scan,) = scans(files.feed_file_catalog(spark, sample_dir), "feed_lines")
     assert scan.endswith("ReadSchema: struct<file_path:string>")

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from feedmend.feeds import ALDER, FEEDS, HAZEL, UPLAND
+from feedmend.feeds import ALDER, FEEDS, HAZEL, MOORLAND, UPLAND
 from feedmend.plans import files, update
 from feedmend.plans.policy_book import PolicyBook
 from feedmend.sources.tables import Tables
@@ -33,6 +33,13 @@ def test_one_feed_ends_as_by_brute_force(spark, tangled_dir, feed):
     assert_same_rows(SINGLE_FEED_JOBS[feed](spark, tangled_dir), [p for p in policies if p["feed"] == feed])
 
 
+def test_large_tables_are_narrowed_to_each_file_with_the_same_result(spark, tangled_dir, warehouse, as_if_large):
+    data = read_tables(tangled_dir)
+    policies, ledger = brute_force.replay(data, backlog_of(data, "Hazel", "Moorland"))
+    assert_same_rows(update.update_all_feeds(spark, tangled_dir, warehouse, feeds=(HAZEL, MOORLAND)), ledger)
+    assert_same_rows(Warehouse(spark, warehouse).read("policies"), policies)
+
+
 def test_all_feeds_end_as_by_brute_force_and_a_second_run_does_nothing(spark, data_dir, warehouse):
     data = read_tables(data_dir)
     backlog = brute_force.backlog(data)
