@@ -62,6 +62,12 @@ def sketch(chunk: pa.RecordBatch, width: int, bands: TensoredBands) -> dict:
     }
 
 
+def shingle_lists(chunk: pa.RecordBatch, width: int) -> dict:
+    """Each text's ``id`` and the distinct hashes of its ``shingles``."""
+    shingles, sizes = _shingle_hashes(Words(chunk["text"], LOWER_CASE), width)
+    return {"id": chunk["doc_id"], "shingles": list_array(sizes, shingles.view(np.int64))}
+
+
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     """The shingles themselves, for exact comparisons. A text of fewer words has them all as one shingle."""
     words = text.lower().split()

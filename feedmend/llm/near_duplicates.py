@@ -6,8 +6,10 @@
    number of comparisons in proportion to its size.
 4. Buckets that still span several groups are settled exactly: members outside the largest group meet those of other
    groups, in tiles of bounded size, and a bound that never errs rules out most of them before any text is moved.
+5. Where those outsiders are many, as when documents share a long passage and little else, the members are first dealt
+   into new buckets by their rarest shingles (prefix filtering; Xiao et al., 2008). That loses no link either.
 
-Every link of steps 3 and 4 is confirmed on the two full sets of shingles. No bucket is capped.
+Every link of steps 3 to 5 is confirmed on the two full sets of shingles. No bucket is capped.
 """
 
 from collections.abc import Iterator
@@ -15,16 +17,19 @@ from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmend.llm.corpus import map_chunks, texts_of
-from feedmend.llm.minhash import PARITY_WORDS, SKETCHES, TensoredBands, shingle_set, sketch
+from feedmend.llm.corpus import map_chunks, prompt_shuffle_cleanup, texts_of
+from feedmend.llm.minhash import PARITY_WORDS, SKETCHES, TensoredBands, shingle_lists, shingle_set, sketch
+from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.graphs import connected_components
 from feedmend.operators.skew import lookup
 from feedmend.storage.scratch import Scratch, keep_result
 
 TILE_ROWS = 512
+# With more outsiders than this, a bucket is crowded: comparing them all would cost more than ranking their shingles.
+FEW_OUTSIDERS = 64
 
 _BUCKET = ["first_key", "second_key"]
 _TABLE_KEYS = """
@@ -54,7 +59,7 @@ def find_near_duplicates(
     null component. Rows that share an id are one document, linked through any of their texts.
     """
     texts = texts_of(documents)
-    with Scratch(documents.sparkSession) as scratch:
+    with Scratch(documents.sparkSession) as scratch, prompt_shuffle_cleanup(documents.sparkSession):
         sketch_chunk = partial(sketch, width=similarity.shingle_words, bands=bands)
         sketches = scratch.keep(map_chunks(texts, sketch_chunk, SKETCHES))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -65,7 +70,8 @@ def find_near_duplicates(
         candidates = scratch.keep(_sharing_half_keys(linkable.join(copies, ["doc_id", "digest"], "left_anti")))
         their_texts = scratch.keep(texts.join(candidates.selectExpr("id AS doc_id"), "doc_id", "left_semi"))
         groups = scratch.keep(connected_components(_confirm(_hub_pairs(candidates), their_texts, similarity), scratch))
-        late_links = _confirm(_pairs_across_groups(candidates, groups, similarity, scratch), their_texts, similarity)
+        grouped = candidates.join(groups, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
+        late_links = _confirm(_remaining_pairs(grouped, their_texts, similarity, scratch), their_texts, similarity)
 
         edges = late_links.union(groups.where("id > group_id")).union(copies.select("doc_id", "low"))
         components = connected_components(edges, scratch).withColumnRenamed("id", "doc_id")
@@ -117,43 +123,75 @@ def _hub_pairs(candidates: DataFrame) -> DataFrame:
     return spokes.selectExpr("greatest(id, hub.id) AS high", "least(id, hub.id) AS low").distinct()
 
 
-def _pairs_across_groups(candidates: DataFrame, groups: DataFrame, similarity: Similarity, scratch: Scratch):
-    """All pairs that share a bucket, are not connected yet and may be similar enough, each from its first table."""
-    grouped = candidates.join(groups, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
-    members = grouped.drop("rarity").selectExpr("*", _TABLE_KEYS)
-    shares = members.groupBy(*_BUCKET, "group_id").count().groupBy(*_BUCKET)
-    buckets = shares.agg(F.max(F.struct("count", "group_id")).alias("largest"), F.sum("count").alias("size"))
-    divided = buckets.where("size > largest.count").selectExpr(
-        *_BUCKET,
-        "largest.group_id AS largest",
-        f"ceil((size - largest.count) / {TILE_ROWS}) AS tile_rows",
-        f"ceil(size / {TILE_ROWS}) AS tile_columns",
-    )
-    members = lookup(members, scratch.keep(divided), _BUCKET, "inner")
-    member = "struct(id, group_id, n_shingles, parity, half_keys)"
-    outsiders = members.where("group_id != largest").selectExpr(
-        *_BUCKET,
-        "pmod(xxhash64(id), tile_rows) AS tile_row",
-        "explode(sequence(0, tile_columns - 1)) AS tile_column",
-        f"{member} AS a",
-    )
-    everyone = members.selectExpr(
-        *_BUCKET,
-        "explode(sequence(0, tile_rows - 1)) AS tile_row",
-        "pmod(xxhash64(id), tile_columns) AS tile_column",
-        f"{member} AS b",
-        "largest",
-    )
+def _remaining_pairs(grouped: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Pairs among which are all that share a bucket, are not connected yet and are similar enough."""
+    members = grouped.selectExpr("*", _TABLE_KEYS)
+    is_crowded = F.col("outsiders") > FEW_OUTSIDERS
+    divided, counts = scratch.keep_and_measure(_divided(members, _BUCKET), crowded=F.count_if(is_crowded))
+    in_first_table = "slice(array_intersect(a.half_keys, b.half_keys), 1, 2) = array(first_key, second_key)"
+    pairs = _across_groups(members, divided.where(~is_crowded), _BUCKET, similarity).where(in_first_table)
+    pairs = pairs.select("high", "low")
+    if counts["crowded"]:
+        crowd = lookup(members, divided.where(is_crowded), _BUCKET, "left_semi").selectExpr("id AS doc_id").distinct()
+        rare = _rarest_shingles(texts.join(crowd, "doc_id", "left_semi"), similarity, scratch)
+        redealt = scratch.keep(rare.join(grouped.drop("half_keys"), ["id", "n_shingles"]))
+        more = _across_groups(redealt, scratch.keep(_divided(redealt, ["shingle"])), ["shingle"], similarity)
+        pairs = pairs.union(more.select("high", "low")).distinct()
+    return pairs
+
+
+def _divided(members: DataFrame, bucket: list[str]) -> DataFrame:
+    """The buckets with several groups: their ``size``, their ``largest`` group, and how many are outside it."""
+    shares = members.groupBy(*bucket, "group_id").count().groupBy(*bucket)
+    sized = shares.agg(F.max(F.struct("count", "group_id")).alias("top"), F.sum("count").alias("size"))
+    described = sized.selectExpr(*bucket, "size", "top.group_id AS largest", "size - top.count AS outsiders")
+    return described.where("outsiders > 0")
+
+
+def _across_groups(members: DataFrame, divided: DataFrame, bucket: list[str], similarity: Similarity) -> DataFrame:
+    """Members ``a`` and ``b`` of a bucket whose groups differ, and whose sizes and parity bits allow for a link."""
+    member = F.struct(*members.drop(*bucket, "rarity").columns)
+    placed = lookup(members, divided, bucket, "inner")
+    rows, columns = f"ceil(outsiders / {TILE_ROWS})", f"ceil(size / {TILE_ROWS})"
+
+    def one_of(count: str, name: str) -> Column:
+        return F.expr(f"pmod(xxhash64(id), {count}) AS {name}")
+
+    def each_of(count: str, name: str) -> Column:
+        return F.expr(f"explode(sequence(0, {count} - 1)) AS {name}")
+
+    outsiders = placed.where("group_id != largest")
+    left = outsiders.select(*bucket, one_of(rows, "tile_row"), each_of(columns, "tile_column"), member.alias("a"))
+    tiles = each_of(rows, "tile_row"), one_of(columns, "tile_column")
+    right = placed.select(*bucket, *tiles, member.alias("b"), "largest")
     differing_bits = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(PARITY_WORDS))
-    percent = similarity.min_percent
-    worth_confirming = f"""
+    possible = f"""
         a.group_id != b.group_id AND (b.group_id = largest OR a.id < b.id)
-        AND greatest(abs(a.n_shingles - b.n_shingles), {differing_bits}) * {100 + percent}
-            <= (a.n_shingles + b.n_shingles) * {100 - percent}
-        AND slice(array_intersect(a.half_keys, b.half_keys), 1, 2) = array(first_key, second_key)
+        AND greatest(abs(a.n_shingles - b.n_shingles), {differing_bits}) * {100 + similarity.min_percent}
+            <= (a.n_shingles + b.n_shingles) * {100 - similarity.min_percent}
+    """
+    pairs = left.join(right, [*bucket, "tile_row", "tile_column"]).where(possible)
+    return pairs.selectExpr("*", "greatest(a.id, b.id) AS high", "least(a.id, b.id) AS low")
+
+
+def _rarest_shingles(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """``(id, n_shingles, shingle)`` for each shingle that could be the rarest one which a linked pair has in common.
+
+    The pair's overlap would then lie among the ``remaining`` shingles, from that one up to the commonest, so these
+    must be enough for a link with the smallest document that has the shingle in the same role.
     """
-    pairs = outsiders.join(everyone, [*_BUCKET, "tile_row", "tile_column"]).where(worth_confirming)
-    return pairs.selectExpr("greatest(a.id, b.id) AS high", "least(a.id, b.id) AS low")
+    list_chunk = partial(shingle_lists, width=similarity.shingle_words)
+    listed = scratch.keep(map_chunks(texts, list_chunk, "id long, shingles array<long>"))
+    described = evaluate_once(listed, version=F.hash("shingles"), n_shingles=F.size("shingles"))
+    held = described.select("id", "version", "n_shingles", F.explode("shingles").alias("shingle"))
+    shared = lookup(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"], "inner")
+    commonest_first = Window.partitionBy("id", "version").orderBy(F.desc("count"), "shingle")
+    ranked = shared.withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+    percent = similarity.min_percent
+    rarest = scratch.keep(ranked.where(f"100 * remaining >= {percent}L * n_shingles").drop("version", "count"))
+    smallest = rarest.groupBy("shingle").agg(F.min("n_shingles").alias("smallest"))
+    enough = f"{100 + percent} * remaining >= {percent}L * (n_shingles + smallest)"
+    return lookup(rarest, smallest, ["shingle"], "inner").where(enough).select("id", "n_shingles", "shingle")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -50,7 +50,12 @@ def test_sample_groups_equal_comparing_all_pairs(spark, sample_dir, sample_rows)
     assert bag(jobs.near_duplicate_groups(spark, sample_dir).collect()) == compare_all(sample_rows, 85)
 
 
-def test_families_chains_ties_and_odd_rows(spark, monkeypatch):
+@pytest.mark.parametrize("few_outsiders", [0, 1_000])
+def test_families_chains_ties_and_odd_rows(spark, monkeypatch, few_outsiders):
+    """Most of the hubs' links are withheld, and have to be found by the exact steps."""
+    hub_pairs = near_duplicates._hub_pairs
+    monkeypatch.setattr(near_duplicates, "_hub_pairs", lambda candidates: hub_pairs(candidates).where("high % 5 = 0"))
+    monkeypatch.setattr(near_duplicates, "FEW_OUTSIDERS", few_outsiders)
     monkeypatch.setattr(near_duplicates, "TILE_ROWS", 8)
     hundred = words(102, 104)
     at_the_limit = [(901, " ".join(hundred)), (902, " ".join(hundred[:89])), (903, " ".join(hundred[16:]))]
@@ -73,6 +78,20 @@ def test_a_large_family_needs_comparisons_in_proportion_to_its_size(spark, monke
     assert sum(compared) < 5 * 1_500
 
 
+def test_documents_that_share_only_a_long_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    across_groups, compared = near_duplicates._across_groups, []
+
+    def count_comparisons(members, divided, *rest):
+        compared.append(divided.selectExpr("sum(outsiders * size)").first()[0] or 0)
+        return across_groups(members, divided, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_across_groups", count_comparisons)
+    rows = [(number, f"{prose(105, 200)} {prose(1_000 + number, 30)}") for number in range(1_000)]
+    rows.append((1_000, f"{rows[7][1]} and more"))
+    assert [row.doc_id for row in find_near_duplicates(table(spark, rows)).where("NOT kept").collect()] == [1_000]
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_dropping_keeps_all_columns_and_each_id_once(spark):
     given = table(spark, odd_rows())
     kept = drop_near_duplicates(given)
