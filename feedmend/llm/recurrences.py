@@ -5,11 +5,12 @@ instead of as rows. Buckets are added as the corpus grows, and a window's bucket
 that its 64-bit fingerprint meets an equal one by accident stays near 1e-13 at every size.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from feedmend.llm.arrays import changes, equal_runs, mix
 from feedmend.llm.corpus import map_chunks
@@ -18,6 +19,9 @@ from feedmend.llm.words import Words
 # Stretches are cut at every so many words of their source, so that copies ask for the same pieces of it.
 PIECE_WINDOWS = 128
 
+# A bucket with more than this is read in several portions.
+_PORTION_BYTES = 32 << 20
+
 _BLOCKS = "bucket int, block binary"
 _WINDOW = np.dtype([("fingerprint", "<u8"), ("doc_id", "<i8"), ("place", "<i4"), ("repeated", "?")])
 _ECHO = np.dtype([("doc_id", "<i8"), ("shift", "<i4"), ("source_id", "<i8"), ("place", "<i4"), ("repeated", "?")])
@@ -30,13 +34,10 @@ def recurring_stretches(texts: DataFrame, width: int, buckets: int) -> DataFrame
     document, within an occurrence of one of these stretches.
     """
     windows = map_chunks(texts.where("doc_id IS NOT NULL"), partial(_windows, width, buckets), _BLOCKS)
-    echoes = _by_bucket(windows, buckets).applyInArrow(lambda blocks: _echoes(blocks, buckets), _BLOCKS)
+    echoes = windows.repartitionById(buckets, "bucket").mapInArrow(partial(_echoes, buckets), _BLOCKS)
+    by_document = echoes.repartitionById(buckets, "bucket").groupBy("bucket")
     schema = "doc_id long, source_id long, start int, n_words int"
-    return _by_bucket(echoes, buckets).applyInArrow(lambda blocks: _stretches(blocks, width), schema)
-
-
-def _by_bucket(blocks: DataFrame, buckets: int) -> GroupedData:
-    return blocks.repartitionById(buckets, "bucket").groupBy("bucket")
+    return by_document.applyInArrow(lambda blocks: _stretches(blocks, width), schema)
 
 
 def _windows(width: int, buckets: int, chunk: pa.RecordBatch) -> dict:
@@ -65,20 +66,40 @@ def _windows(width: int, buckets: int, chunk: pa.RecordBatch) -> dict:
     return _pack(records, np.concatenate([earliest, shared]), routes % buckets)
 
 
-def _echoes(blocks: pa.Table, buckets: int) -> pa.Table:
-    """Point every later holder of a window at its earliest, and route these records by the later document."""
-    windows = _unpack(blocks, _WINDOW)
-    order = np.argsort(windows["fingerprint"])
-    _, holders = equal_runs(windows["fingerprint"][order])
-    windows = windows.take(order[np.repeat(holders > 1, holders)])
-    windows = windows.take(np.lexsort((windows["place"], windows["doc_id"], windows["fingerprint"])))
-    sources = windows.take(np.repeat(*equal_runs(windows["fingerprint"])))
-    echoes = np.empty(len(windows), _ECHO)
-    echoes["doc_id"], echoes["repeated"] = windows["doc_id"], windows["repeated"]
-    echoes["source_id"], echoes["place"] = sources["doc_id"], sources["place"]
-    echoes["shift"] = windows["place"] - sources["place"]
-    later = np.flatnonzero(windows["doc_id"] > sources["doc_id"])
-    return pa.table(_pack(echoes, later, mix(windows["doc_id"][later]) % buckets))
+def _echoes(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point every later holder of a window at an earlier one, and route these records by the later document.
+
+    Only each window's earliest holder so far is remembered, so a window with countless holders needs no more memory.
+    """
+    earliest = np.empty(0, _WINDOW)
+    for portion in _portions(batches):
+        windows = np.concatenate([earliest, _unpack(portion, _WINDOW)])
+        order = np.argsort(windows["fingerprint"])
+        _, holders = equal_runs(windows["fingerprint"][order])
+        order = order[np.repeat(holders > 1, holders)]
+        order = order[np.lexsort([windows[name][order] for name in ("place", "doc_id", "fingerprint")])]
+        shared = windows.take(order)
+        sources = shared.take(np.repeat(*equal_runs(shared["fingerprint"])))
+        echoes = np.empty(len(shared), _ECHO)
+        echoes["doc_id"], echoes["repeated"] = shared["doc_id"], shared["repeated"]
+        echoes["source_id"], echoes["place"] = sources["doc_id"], sources["place"]
+        echoes["shift"] = shared["place"] - sources["place"]
+        later = np.flatnonzero(shared["doc_id"] > sources["doc_id"])
+        yield pa.record_batch(_pack(echoes, later, mix(shared["doc_id"][later]) % buckets))
+        earliest = windows.take(np.delete(np.arange(len(windows)), order[later]))
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.BinaryScalar]]:
+    blocks, size = [], 0
+    for batch in batches:
+        for block in batch["block"]:
+            blocks.append(block)
+            size += block.as_buffer().size
+            if size >= _PORTION_BYTES:
+                yield blocks
+                blocks, size = [], 0
+    if blocks:
+        yield blocks
 
 
 def _stretches(blocks: pa.Table, width: int) -> pa.Table:
@@ -86,7 +107,7 @@ def _stretches(blocks: pa.Table, width: int) -> pa.Table:
 
     A window that the later document repeats stays alone, because its other occurrences have other neighbours.
     """
-    echoes = _unpack(blocks, _ECHO)
+    echoes = _unpack(blocks["block"], _ECHO)
     echoes = echoes.take(np.lexsort([echoes[name] for name in ("place", "shift", "source_id", "doc_id")]))
     echoes = echoes[changes(*(echoes[name] for name in _ECHO.names))]
     places, numbers = echoes["place"], np.arange(len(echoes))
@@ -105,6 +126,6 @@ def _pack(records: np.ndarray, chosen: np.ndarray, buckets: np.ndarray) -> dict:
     return {"bucket": pa.array(keys[firsts] >> 32, pa.int32()), "block": pa.array(blocks, pa.binary())}
 
 
-def _unpack(blocks: pa.Table, record: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(block.as_buffer(), np.uint8).reshape(record.itemsize, -1) for block in blocks["block"]]
+def _unpack(blocks: Iterable[pa.BinaryScalar], record: np.dtype) -> np.ndarray:
+    planes = [np.frombuffer(block.as_buffer(), np.uint8).reshape(record.itemsize, -1) for block in blocks]
     return np.concatenate([block.T.ravel() for block in planes]).view(record)

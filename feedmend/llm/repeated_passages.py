@@ -55,10 +55,14 @@ def remove_repeated_passages(
         matches = _locate(doc_ids, originals, _automata(their_passages, automaton_bytes))
         return pa.Table.from_pylist(list(map(_without_matches, doc_ids, originals, matches)), layout)
 
-    anywhere = F.pmod(F.hash("text"), F.lit(shards))
-    sharded = texts.withColumn("shard", F.when(F.isnull("doc_id"), anywhere).otherwise(shard))
+    def leave_alone(chunk: pa.RecordBatch) -> dict:
+        results = [_without_matches(None, text, []) for text in chunk["text"].cast(pa.large_binary()).to_pylist()]
+        return {name: [result[name] for result in results] for name in layout.names}
+
+    sharded = texts.where("doc_id IS NOT NULL").withColumn("shard", shard)
     left, right = (rows.repartitionById(shards, "shard").groupBy("shard") for rows in (sharded, passages))
-    return left.cogroup(right).applyInArrow(clean_shard, _RESULT)
+    cleaned = left.cogroup(right).applyInArrow(clean_shard, _RESULT)
+    return cleaned.union(map_chunks(texts.where("doc_id IS NULL"), leave_alone, _RESULT))
 
 
 def _spaced(words: list[bytes]) -> bytes:
@@ -97,8 +101,6 @@ def _locate(doc_ids: list, texts: list[bytes], automata: Iterator[ahocorasick.Au
     matches = [[] for _ in texts]
     for automaton in automata:
         for doc_id, stream, found in zip(doc_ids, streams, matches):
-            if doc_id is None:
-                continue
             spans = [(end + 1 - size, end) for end, (holder, size) in automaton.iter(stream) if holder < doc_id]
             if spans:
                 found.append(np.stack(merge_spans(*np.array(spans).T)))
