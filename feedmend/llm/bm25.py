@@ -83,9 +83,13 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def keywords(texts: pa.Array, statistics: CorpusStatistics) -> np.ndarray:
-    """The hash of each text's weightiest term; of several the greatest, and 0 for a text without terms."""
-    postings = Postings(texts)
-    weights, greatest = statistics.weights(postings), np.zeros(len(texts))
+    """The hash of the term that best stands for each text's subject; of several the greatest, and 0 without terms.
+
+    That is its weightiest one. A term which it repeats counts double, and one which no other text has for nothing.
+    """
+    postings, greatest = Postings(texts), np.zeros(len(texts))
+    is_shared = statistics.document_frequencies[postings.slots] > 1
+    weights = statistics.weights(postings) * np.minimum(postings.frequencies, 2) * is_shared
     np.maximum.at(greatest, postings.texts, weights)
     best, found = weights == greatest[postings.texts], np.zeros(len(texts), np.int64)
     np.maximum.at(found, postings.texts[best], postings.terms[best])
