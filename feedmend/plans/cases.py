@@ -179,7 +179,7 @@ def _taking_up(tables: Tables, feed: Feed, job: str) -> Iterator[_Waiting]:
         if found.get("newest"):
             transaction.state[cursor] = {feed.name: found["newest"]}
         records = scratch.keep(Archive(tables, backlog).records(feed))
-        rows = canonical_rows(feed, records, tables.read("code_maps"))
+        rows = scratch.keep(canonical_rows(feed, records, tables.read("code_maps")))
         yield _Waiting(records, rows, policies_with_feed(tables, (feed,)), transaction, scratch)
 
 

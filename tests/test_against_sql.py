@@ -23,6 +23,8 @@ from feedmend.plans import (
     staging_sql,
 )
 from feedmend.storage.files import Folder, shared_root
+from feedmend.storage.scratch import Scratch
+from feedmend.storage.warehouse import Write
 from feedmend.streaming import results_sql
 from tests.support import assert_same_rows, plan_of, run_sql
 
@@ -44,6 +46,10 @@ MODULES = [
 STATEMENTS = {name.lower(): sql for module in MODULES for name, sql in vars(module).items() if name.lower() in JOBS}
 
 
+def assert_scalable(rows) -> None:
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", plan_of(rows))
+
+
 def compare(spark, folder: str, job: str) -> None:
     expected = run_sql(folder, STATEMENTS[job])
     actual = JOBS[job](spark, folder)
@@ -51,7 +57,7 @@ def compare(spark, folder: str, job: str) -> None:
     assert expected, "The tables do not exercise this job."
     assert actual.columns == list(expected[0])
     assert_same_rows(actual, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", plan_of(actual))
+    assert_scalable(actual)
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +66,11 @@ def comparisons(request, spark, sample_dir, tangled_dir):
     folders = {"sample": sample_dir, "tangled": tangled_dir}
     selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
     cases = [item.callspec.params for item in selected]
-    with action_pool(spark, 4) as start:
+    keep, save = Scratch.keep, Write._save
+    with pytest.MonkeyPatch.context() as patch, action_pool(spark, 4) as start:
+        # Most jobs return a table that they have stored, so the plans that matter are those they write.
+        patch.setattr(Scratch, "keep", lambda self, rows, *rest: assert_scalable(rows) or keep(self, rows, *rest))
+        patch.setattr(Write, "_save", lambda self, rows, *rest: assert_scalable(rows) or save(self, rows, *rest))
         yield {(c["tables"], c["job"]): start(partial(compare, spark, folders[c["tables"]], c["job"])) for c in cases}
 
 
