@@ -32,13 +32,16 @@ class DisclosurePolicy:
     """A term is a run of letters and digits, in any case.
 
     It occurs together with an entity where it stands within ``context_words`` words of it. It is sanitised if it does
-    so in ``min_texts`` different texts, which copies cannot feign, and discloses ``max_disclosure`` or more. It is then
-    generalised to its first ``stem_chars`` characters if these stay under the limit, and otherwise removed.
+    so in ``min_texts`` different texts and discloses ``max_disclosure`` or more. It is then generalised to its first
+    ``stem_chars`` characters if these stay under the limit, and otherwise removed.
+
+    Most people are mentioned only once, so by default one text is enough. More texts spare the rare words that stand
+    near an entity by chance, and protect only entities that recur.
     """
 
     max_disclosure: float = 0.9
     context_words: int = 10
-    min_texts: int = 2
+    min_texts: int = 1
     stem_chars: int = 3
 
 

@@ -82,11 +82,12 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     rows = [
         (1, "Ask Quillfeather of Harrowgate at q@example.com"),
         (2, f"Write to Q@example.com in HARROWGATE, ask Quillfeather. {'and so on ' * 9}Yours, quillfeather"),
-        # Copies of one text are no evidence, and a word that is common elsewhere discloses little.
+        # Copies count as one text, and a word that is common elsewhere discloses little.
         *((doc_id, "Zanzibar sells at z@example.com") for doc_id in (3, 4, 5)),
         *((doc_id, f"ask at the harbour {prose(doc_id, 5)}") for doc_id in range(10, 50)),
     ]
-    texts = dict(sanitise(table(spark, rows)).select("doc_id", "text").collect())
+    assert sanitise(table(spark, rows)).where("doc_id = 3").first().text == "[REDACTED] [REDACTED] at [EMAIL]"
+    texts = dict(sanitise(table(spark, rows), DisclosurePolicy(min_texts=2)).select("doc_id", "text").collect())
     assert texts.pop(1) == "Ask [REDACTED] of har* at [EMAIL]"
     assert texts.pop(2) == f"Write to [EMAIL] in har*, ask [REDACTED]. {'and so on ' * 9}Yours, [REDACTED]"
     assert texts == {doc_id: mask_by_hand(text) for doc_id, text in rows[2:]}
