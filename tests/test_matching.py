@@ -159,7 +159,8 @@ def test_the_change_log_undoes_the_patches_and_is_appended_once_per_run(spark, t
     reconcile.policy_change_log(spark, tangled_dir, warehouse)
     reconcile.policy_change_log(spark, tangled_dir, warehouse, run_id="second")
     runs = Warehouse(spark, warehouse).read("policy_change_log").groupBy("run_id").count()
-    assert tuples(runs) == [("2024-02-01", len(log)), ("second", len(log))]
+    (dated, first_size), named = tuples(runs)
+    assert dated.startswith("2024-02-01-") and (first_size, named) == (len(log), ("second", len(log)))
 
 
 def test_run_counts_list_every_feed_even_without_data(spark, given):

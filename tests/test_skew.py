@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedmend.jobs import JOBS
 from feedmend.operators.changes import list_exceptions, with_offers
 from feedmend.operators.graphs import climb
+from feedmend.operators.matching import match
 from feedmend.operators.skew import lookup, pair_join, with_group_totals
 from feedmend.operators.timeline import number_items
 from feedmend.plans import reconcile
@@ -75,10 +76,13 @@ def test_one_exception_with_very_many_rows_behind_it_is_spread(spark, given):
     policies = [samples.policy(1, "Hazel", "TBD", key, None), samples.policy(2, "Other", "TBD", None, None)]
     staged = samples.staged("Hazel", [("TBD", key, samples.IN_FORCE["Hazel"])] * ROWS)
     tables = Tables(spark, given(**samples.crm(policies), staged_rows=staged))
-    with settings(spark, NO_SHORTCUTS | {"spark.sql.shuffle.partitions": "32"}):
-        report = list_exceptions(with_offers(reconcile.match_staged(tables)), reconcile.prepared_rows(tables))
-        assert report.select("line_no").distinct().count() == report.count() == ROWS
-        assert largest_share(report) < 0.1
+    with Scratch(spark) as scratch:
+        rows = scratch.keep(reconcile.prepared_rows(tables))
+        offered = scratch.keep(with_offers(match(rows, reconcile.policies_with_feed(tables))))
+        with settings(spark, NO_SHORTCUTS | {"spark.sql.shuffle.partitions": "32"}):
+            report = list_exceptions(offered, rows)
+            assert sorted(row.line_no for row in report.collect()) == list(range(1, ROWS + 1))
+            assert largest_share(report) < 0.1
 
 
 def test_no_step_of_a_climb_gathers_the_descendants_of_one_ancestor(spark, monkeypatch):
@@ -92,7 +96,7 @@ def test_no_step_of_a_climb_gathers_the_descendants_of_one_ancestor(spark, monke
 
     monkeypatch.setattr(Scratch, "keep_and_measure", measure)
     with settings(spark, NO_SHORTCUTS | {"spark.sql.shuffle.partitions": "32"}), Scratch(spark) as scratch:
-        tops = climb(spark.range(ROWS, numPartitions=1).selectExpr("id", parent), scratch)
+        tops = climb(spark.range(ROWS, numPartitions=2).selectExpr("id", parent), scratch)
         assert tuples(tops.where("top = -1").groupBy("steps").count()) == [(1, 1), (2, ROWS // 3), (3, ROWS // 3)]
     assert len(shares) > 1 and max(shares) < 0.1
 
