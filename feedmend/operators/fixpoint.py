@@ -174,7 +174,7 @@ def _among(rows: DataFrame, handle: Column, handles: DataFrame, how: str = "left
 
 @cache
 def _handles(feeds: Feeds) -> _Handles:
-    """Where a real number is missing the key stands in for it, and the other way round."""
+    """Where a real number is missing the key stands in for it, and vice versa."""
     prefixes = "|".join(re.escape(feed.number_prefix) for feed in feeds if feed.number_prefix)
 
     def stem(number: str = "policy_number") -> Column:
