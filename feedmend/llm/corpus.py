@@ -1,7 +1,7 @@
 """What the operators share on the Spark side: reading documents, sizing their work and running it in Python workers."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmend.llm.arrays import slices_up_to
+from feedmend.storage.scratch import Scratch
 from feedmend.workers import ship_library
 
 CHUNK_BYTES = 2 << 20
@@ -19,6 +20,7 @@ CHUNK_BYTES = 2 << 20
 # Every row counts for this much at least, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
 _SMALLEST_PARTITION_BYTES = 1 << 20
+_DOCUMENTS_PER_FILE = 10_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,6 +50,20 @@ def partition_count(spark: SparkSession, total_bytes: int, bytes_each: int) -> i
     return max(math.ceil(total_bytes / bytes_each), busy, 1)
 
 
+class SizedScratch(Scratch):
+    """Intermediate tables with about a row per document at most, in no more files than so many documents call for.
+
+    Hundreds of nearly empty files are slow to commit, and their footers make a small table look too large to broadcast.
+    """
+
+    def __init__(self, spark: SparkSession, documents: int):
+        super().__init__(spark)
+        self._files = max(math.ceil(documents / _DOCUMENTS_PER_FILE), spark.sparkContext.defaultParallelism)
+
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        return super().keep(rows.coalesce(self._files), partition_by)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows into chunks of up to ``limit`` bytes of ``text``. Where they end depends on the rows alone."""
     waiting = None

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmend.llm.corpus import map_chunks, prompt_shuffle_cleanup, texts_of
+from feedmend.llm.corpus import SizedScratch, map_chunks, prompt_shuffle_cleanup, texts_of
 from feedmend.llm.minhash import PARITY_WORDS, SKETCHES, TensoredBands, shingle_lists, shingle_set, sketch
 from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.graphs import connected_components
@@ -58,8 +58,8 @@ def find_near_duplicates(
     A text without words has no shingles and is linked to nothing. Nor is a row with a null id, which is kept and has a
     null component. Rows that share an id are one document, linked through any of their texts.
     """
-    texts = texts_of(documents)
-    with Scratch(documents.sparkSession) as scratch, prompt_shuffle_cleanup(documents.sparkSession):
+    spark, texts = documents.sparkSession, texts_of(documents)
+    with SizedScratch(spark, documents.count()) as scratch, prompt_shuffle_cleanup(spark):
         sketch_chunk = partial(sketch, width=similarity.shingle_words, bands=bands)
         sketches = scratch.keep(map_chunks(texts, sketch_chunk, SKETCHES))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
