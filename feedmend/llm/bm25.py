@@ -5,6 +5,7 @@ A term is a word without ASCII punctuation, with A-Z in lower case.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -61,14 +62,18 @@ class CorpusStatistics:
         counters[summed["counter"].to_numpy()] = summed["count"].to_numpy()
         return cls(counters[:TERM_SLOTS].astype(np.float32), *counters[TERM_SLOTS:].tolist())
 
+    @cached_property
+    def rarities(self) -> np.ndarray:
+        """The inverse document frequency of each slot."""
+        return np.log1p((self.documents - self.document_frequencies + 0.5) / (self.document_frequencies + 0.5)).clip(0)
+
     def weights(self, postings: Postings) -> np.ndarray:
         """What each posting adds to its text's score for a query that holds its term."""
-        holders = self.document_frequencies
-        rarity = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
-        relative_lengths = postings.text_lengths * (self.documents / max(self.words, 1))
+        relative_lengths = postings.text_lengths.astype(np.float32) * (self.documents / max(self.words, 1))
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_lengths)
-        frequencies = postings.frequencies
-        return rarity[postings.slots] * (SATURATION + 1) * frequencies / (frequencies + damping[postings.texts])
+        frequencies = postings.frequencies.astype(np.float32)
+        saturated = (SATURATION + 1) * frequencies / (frequencies + damping.take(postings.texts))
+        return (self.rarities.take(postings.slots) * saturated).astype(float)
 
 
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from feedmend.llm.arrays import binary_array, list_array, offsets_of
+from feedmend.llm.arrays import binary_array, offsets_of
 from feedmend.llm.words import utf8_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -20,7 +20,8 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_PIECES = 700_000
 _LONGEST_REMEMBERED_BYTES = 48
-_PIECES_PER_CALL = 128
+_PIECES_PER_STRING = 64
+_STRINGS_PER_CALL = 16
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
@@ -66,22 +67,31 @@ class Encoder:
 
     def _encode_by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, byte_offsets = utf8_of(texts)
-        cuts = _safe_cuts(data, byte_offsets)
+        splits = _sure_splits(data)
+        splits[byte_offsets] = True
+        cuts = np.flatnonzero(splits)
         pieces = binary_array(cuts, data).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         new = np.flatnonzero(np.equal(encoded, None))
-        encoded[new] = self._encode_pieces(pieces.dictionary.take(new)).to_numpy(zero_copy_only=False)
-        self._remember(distinct[new], encoded[new])
+        new_data, new_offsets = utf8_of(pieces.dictionary.take(new))
+        encoded[new] = self._encode_pieces(new_data, new_offsets).to_numpy(zero_copy_only=False)
+        short = new[np.diff(new_offsets) <= _LONGEST_REMEMBERED_BYTES]
+        self._remember(distinct[short], encoded[short])
         id_bytes, piece_offsets = utf8_of(pa.array(encoded, pa.large_binary()).take(pieces.indices))
         return id_bytes.view(ID_TYPE), piece_offsets[np.searchsorted(cuts, byte_offsets)] // ID_TYPE.itemsize
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        """Encode many pieces per call, and tell their ids apart by the number of bytes that each token spells."""
-        per_call = np.diff(np.arange(0, len(pieces), _PIECES_PER_CALL), append=len(pieces))
-        calls = list_array(per_call, pieces.cast(pa.string())).to_numpy(zero_copy_only=False)
-        ids, _ = self._call([call.tolist() for call in calls], is_pretokenized=True)
-        return binary_array(np.searchsorted(offsets_of(self._token_bytes[ids]), utf8_of(pieces)[1]), ids)
+    def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Encode many pieces per call, and tell their ids apart by the number of bytes that each token spells.
+
+        Pieces are handed over as one string wherever the pattern is sure to split between them.
+        """
+        apart = ~_sure_splits(data)[offsets]
+        apart[::_PIECES_PER_STRING] = True
+        strings = binary_array(offsets[apart], data).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        calls = [strings[first : first + _STRINGS_PER_CALL] for first in range(0, len(strings), _STRINGS_PER_CALL)]
+        ids, _ = self._call(calls, is_pretokenized=True)
+        return binary_array(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def _call(self, inputs: list, is_pretokenized: bool) -> tuple[np.ndarray, np.ndarray]:
         parts = [np.empty(0, ID_TYPE)]
@@ -92,7 +102,7 @@ class Encoder:
 
     def _remember(self, pieces: np.ndarray, encoded: np.ndarray) -> None:
         """Frequent pieces turn up early, so a full memory gives up its newest entries."""
-        self._known.update(pair for pair in zip(pieces, encoded) if len(pair[0]) <= _LONGEST_REMEMBERED_BYTES)
+        self._known.update(zip(pieces.tolist(), encoded.tolist()))
         if len(self._known) > _REMEMBERED_PIECES:
             for _ in range(len(self._known) - _REMEMBERED_PIECES * 3 // 4):
                 self._known.popitem()
@@ -113,11 +123,11 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Offsets at which the byte-level pattern splits, whatever stands further left or right.
+def _sure_splits(data: np.ndarray) -> np.ndarray:
+    """For each offset inside the data, whether the byte-level pattern splits there whatever stands further away.
 
-    They are the texts' ends, an ASCII letter followed by another kind of ASCII character, and a space or line feed
-    after a character that is surely no white space: visible ASCII, or two bytes from U+00C0 on.
+    It does between an ASCII letter and another kind of ASCII character, and before a space or line feed that follows a
+    character which is surely no white space: visible ASCII, or two bytes from U+00C0 on.
     """
     letter = (data | 32) - np.uint8(97) < 26
     visible = data - np.uint8(33) < 94
@@ -125,5 +135,4 @@ def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     following = data[1:]
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (letter[:-1] > letter[1:]) & (following < 128) | visible[:-1] & ((following == 32) | (following == 10))
-    cut[text_offsets] = True
-    return np.flatnonzero(cut)
+    return cut
