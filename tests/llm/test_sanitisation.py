@@ -95,7 +95,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
 
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # Of 32 documents, 2 have the entity and 4 the term: log(2 * 32 / (2 * 4)) / log(32 / 2) is 0.75.
-    rows = [(1, "otter 10.0.0.1 a"), (2, "otter 10.0.0.1 b"), (3, "otter"), (4, "an otter")]
+    rows = [(1, "otter 10.0.0.1"), (2, "10.0.0.1, otter"), (3, "otter"), (4, "an otter")]
     given = table(spark, rows + [(doc_id, None) for doc_id in range(5, 33)])
     for limit, expected in ((0.74, [1, 2]), (0.76, [])):
         found = find_personal_data(given, DisclosurePolicy(max_disclosure=limit)).collect()
