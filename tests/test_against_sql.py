@@ -60,8 +60,17 @@ def compare(spark, folder: str, job: str) -> None:
     assert_scalable(actual)
 
 
+def scratch_folders(spark) -> set[str]:
+    return {name for name in Folder(spark, shared_root(spark)).names() if name.startswith("scratch")}
+
+
+@pytest.fixture(scope="module")
+def earlier_scratch_folders(spark) -> set[str]:
+    return scratch_folders(spark)
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, tangled_dir):
+def comparisons(request, spark, sample_dir, tangled_dir, earlier_scratch_folders):
     """Run the selected comparisons a few at a time: on tables this small, one alone leaves most cores idle."""
     folders = {"sample": sample_dir, "tangled": tangled_dir}
     selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
@@ -80,6 +89,6 @@ def test_job_agrees_with_its_sql(comparisons, tables, job):
     comparisons[tables, job].result()
 
 
-def test_jobs_release_their_intermediate_tables(spark, comparisons):
+def test_jobs_release_their_intermediate_tables(spark, comparisons, earlier_scratch_folders):
     wait(comparisons.values())
-    assert not [name for name in Folder(spark, shared_root(spark)).names() if name.startswith("scratch")]
+    assert scratch_folders(spark) == earlier_scratch_folders

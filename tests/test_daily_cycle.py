@@ -109,7 +109,7 @@ def test_a_refresh_merges_three_ways_and_a_second_alters_nothing(spark, data_dir
     merged = []
     for theirs in data["policy_export"]:
         base, own = given.get(theirs["policy_id"]), ours.get(theirs["policy_id"])
-        changed = [field for field in theirs if base and own[field] != base[field]]
+        changed = [field for field in PATCHED_FIELDS if base and own[field] != base[field]]
         kept = {field: own[field] for field in changed if theirs[field] == base[field] and theirs["status"] != REPLACED}
         conflicts = sum(theirs[field] not in (base[field], own[field]) for field in changed)
         merged.append(theirs | kept | {"is_new": base is None, "conflicts": conflicts})
