@@ -236,7 +236,8 @@ class _WorkingSet:
             before, others = reached.where(F.col("feed") == feed.name), reached.where(F.col("feed") != feed.name)
         settlement = settle(intake.rows, before, self.today, self.scratch, (feed,), others)
         if not self.is_large:
-            self.versions[feed.name] = [settlement.policies.select(*before.columns)]
+            # A small table is quicker to store once than to merge from its parts in every later pass.
+            self.versions[feed.name] = [self.scratch.keep(settlement.policies.select(*before.columns))]
         elif settlement.altered:
             self.versions[feed.name].append(settlement.altered_policies().select(*before.columns))
         return ReconciledFile(delivery, intake, before, settlement)
