@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedmend.llm.corpus import row_key, whole_text
 from feedmend.llm.identifiers import IDENTIFIERS
 from feedmend.llm.spans import locate, matches, replace_spans
-from feedmend.operators.skew import lookup
+from feedmend.operators.skew import having_key, lookup
 from feedmend.storage.scratch import Scratch, keep_result
 
 TERM = "term"
@@ -25,6 +25,8 @@ KINDS = (*(identifier.kind for identifier in IDENTIFIERS), TERM)
 REMOVED = "[REDACTED]"
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+# An entity in so many times more documents than a term is widespread. This picks a join, and changes no result.
+_WIDESPREAD = 8
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def _spans_by_row(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         mentions = scratch.keep(_mentions(texts, policy))
         masks = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
         revealing = _revealing_terms(texts, mentions, policy, scratch)
-        watched = scratch.keep(_terms_by_row(mentions, revealing))
+        watched = scratch.keep(_terms_by_row(texts, mentions, revealing, scratch))
         columns = "row", "kind", "start", "end", "replacement"
         spans = masks.select(*columns).union(_term_spans(texts, watched).select(*columns))
 
@@ -106,7 +108,7 @@ def _terms(text: str) -> Column:
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy, scratch: Scratch) -> DataFrame:
-    """``(entity, term, generalisable)`` for the terms that disclose too much of an entity."""
+    """``(entity, term, stem, generalisable, widespread)`` for the terms that disclose too much of an entity."""
     documents = float(texts.count())
     terms = scratch.keep(texts.select(_terms("text")).groupBy(TERM).agg(F.count("*").alias("with_term")))
     entities = mentions.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
@@ -125,14 +127,28 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePo
     # A stem is judged by the worst case: it is no commoner than its commonest term, and with the entity every time.
     stems = terms.groupBy(stem).agg(F.max("with_term").alias("with_stem"))
     harmless = (F.col("stem") != F.col(TERM)) & (disclosure("with_entity", "with_stem") < policy.max_disclosure)
-    return lookup(revealing, stems, ["stem"], "inner").select("entity", TERM, "stem", harmless.alias("generalisable"))
+    widespread = F.col("with_entity") > _WIDESPREAD * F.col("with_term")
+    return lookup(revealing, stems, ["stem"], "inner").select(
+        "entity", TERM, "stem", harmless.alias("generalisable"), widespread.alias("widespread")
+    )
 
 
-def _terms_by_row(mentions: DataFrame, revealing: DataFrame) -> DataFrame:
-    """``(row, term, replacement)`` for the terms that reveal any entity of each document."""
-    by_term = mentions.select("row", "entity").distinct().join(revealing, "entity").groupBy("row", TERM, "stem")
+def _terms_by_row(texts: DataFrame, mentions: DataFrame, revealing: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(row, term, replacement)`` for the terms that reveal any entity of a document, and may stand in it.
+
+    An address in a common footer gains rare neighbours in proportion to its documents, so handing each of them to all
+    those documents would be quadratic. The terms of a widespread entity go only to the documents that hold them.
+    """
+    revealing, counts = scratch.keep_and_measure(revealing, widespread=F.count_if("widespread"))
+    mentioned = mentions.select("row", "entity").distinct()
+    exposures = mentioned.join(revealing.where("NOT widespread"), "entity")
+    if counts["widespread"]:
+        rare = revealing.where("widespread")
+        concerned = scratch.keep(having_key(mentioned, rare, ["entity"]))
+        held = texts.join(concerned, "row", "left_semi").select("row", _terms("text"))
+        exposures = exposures.unionByName(held.join(rare, TERM).join(concerned, ["row", "entity"], "left_semi"))
     replacement = F.when(F.every("generalisable"), F.concat("stem", F.lit("*"))).otherwise(REMOVED)
-    return by_term.agg(replacement.alias("replacement")).drop("stem")
+    return exposures.groupBy("row", TERM, "stem").agg(replacement.alias("replacement")).drop("stem")
 
 
 def _term_spans(texts: DataFrame, watched: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import re
 
 from feedmend.llm import jobs
 from feedmend.llm.sanitisation import DisclosurePolicy, find_personal_data, sanitise
-from feedmend.storage.scratch import Scratch
 from tests.llm.corpora import bag, odd_rows, prose, table
 from tests.support import plan_of
 
@@ -102,10 +101,25 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
         assert sorted(row.doc_id for row in found if any(span.kind == "term" for span in row.spans)) == expected
 
 
-def test_no_step_runs_python(spark, sample_dir, monkeypatch):
-    keep, plans = Scratch.keep, []
-    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: plans.append(plan_of(rows)) or keep(scratch, rows))
-    plans.append(plan_of(sanitise(jobs.read_table(spark, sample_dir, "documents"))))
+def test_an_address_in_a_third_of_the_documents_costs_no_more_than_its_mentions(spark, written):
+    tickets = [(number, f"ticket t{number}x to help@example.com") for number in range(300)]
+    others = [(number, "ticket to ride and so on") for number in range(300, 900)]
+    # The first has a revealing term far from the address, and the second has it without the address.
+    distant = [(900, f"help@example.com {'and so on ' * 9}Wren"), (901, "Wren at 10.0.0.1")]
+    signed = [(number, "Wren help@example.com") for number in range(902, 932)]
+    given = table(spark, [*tickets, *others, *distant, *signed, (932, "at at"), (933, "at")])
+
+    texts = dict(sanitise(given).select("doc_id", "text").collect())
+    assert {texts[number] for number, _ in tickets} == {"ticket [REDACTED] to [EMAIL]"}
+    assert {texts[number] for number, _ in signed} == {"[REDACTED] [EMAIL]"}
+    assert [texts[900], texts[901]] == [f"[EMAIL] {'and so on ' * 9}[REDACTED]", "Wren at [IP]"]
+    assert all(texts[number] == text for number, text in others)
+    assert max(rows for _, rows in written) < len(texts)
+
+
+def test_no_step_runs_python(spark, sample_dir, written):
+    last = plan_of(sanitise(jobs.read_table(spark, sample_dir, "documents")))
+    plans = [*(plan for plan, _ in written), last]
     assert len(plans) > 3 and not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
 
 
