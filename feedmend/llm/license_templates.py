@@ -1,5 +1,6 @@
 """The wording by which documents commonly declare their licence, under SPDX identifiers where those exist."""
 
+from itertools import product
 from typing import NamedTuple
 
 # What a licence asks of those who reuse a text, from least to most.
@@ -19,7 +20,8 @@ CUES = ("licen", "reserved", "permission", "permitted", "domain", "cc by", "cc-b
 # Words whose presence, absence or change makes another licence of a notice, as does any word with a digit.
 DECISIVE_WORDS = frozenset(
     "not no never neither without lesser affero library "
-    "mit isc bsd apache mozilla gnu gpl lgpl agpl mpl nc nd sa noncommercial noderivatives sharealike".split()
+    "mit isc bsd apache boost eclipse mozilla gnu gpl lgpl agpl mpl "
+    "nc nd sa noncommercial noderivatives noderivs sharealike".split()
 )
 
 _BSD_CONDITIONS = (
@@ -27,6 +29,17 @@ _BSD_CONDITIONS = (
     "the following conditions are met"
 )
 
+# The two-clause licence ends before the last of these.
+_BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.",
+)
+_BSD_DISCLAIMER = "THIS SOFTWARE IS PROVIDED"
+
 _SOFTWARE = {
     ("MIT", PERMISSIVE): [
         "under the MIT License",
@@ -39,6 +52,11 @@ _SOFTWARE = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ],
+    ("Zlib", PERMISSIVE): [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions"
+    ],
+    ("BSL-1.0", PERMISSIVE): ["under the Boost Software License, Version 1.0"],
     ("BSD", PERMISSIVE): [_BSD_CONDITIONS],
     ("BSD-2-Clause", PERMISSIVE): ["under the BSD 2-Clause License"],
     ("BSD-3-Clause", PERMISSIVE): ["under the BSD 3-Clause License"],
@@ -47,6 +65,8 @@ _SOFTWARE = {
         "subject to the terms of the Mozilla Public License, v. 2.0",
         "under the Mozilla Public License, Version 2.0",
     ],
+    ("EPL-2.0", SHARE_ALIKE): ["under the terms of the Eclipse Public License 2.0"],
+    ("GFDL-1.3", SHARE_ALIKE): ["under the terms of the GNU Free Documentation License, Version 1.3"],
     ("Unlicense", PUBLIC_DOMAIN): ["This is free and unencumbered software released into the public domain"],
     ("CC0-1.0", PUBLIC_DOMAIN): ["under CC0 1.0", "CC0 1.0 Universal"],
 }
@@ -70,6 +90,16 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", NO_DERIVATIVES),
 )
 
+# Each version with its spelling of "NoDerivatives".
+_CREATIVE_COMMONS_VERSIONS = {"2.0": "NoDerivs", "2.5": "NoDerivs", "3.0": "NoDerivs", "4.0": "NoDerivatives"}
+
+
+def _bsd_wordings(clauses: int) -> list[str]:
+    """The licence up to the start of its disclaimer, with numbered clauses and with bullets."""
+    listed = _BSD_CLAUSES[:clauses]
+    numbered = [f"{number}. {clause}" for number, clause in enumerate(listed, start=1)]
+    return [" ".join([f"{_BSD_CONDITIONS}:", *style, _BSD_DISCLAIMER]) for style in (numbered, listed)]
+
 
 def _templates() -> tuple[Template, ...]:
     wordings = dict(_SOFTWARE)
@@ -78,8 +108,12 @@ def _templates() -> tuple[Template, ...]:
             f"under the {name}, version {version}",
             f"under the terms of the {name} as published by the Free Software Foundation, either version {version}",
         ]
-    for code, name, terms in _CREATIVE_COMMONS:
-        wordings[f"CC-{code}-4.0", terms] = [f"under CC {code} 4.0", f"Creative Commons {name} 4.0"]
+    for clauses in (2, 3):
+        bsd = f"BSD-{clauses}-Clause", PERMISSIVE
+        wordings[bsd] = [*wordings[bsd], *_bsd_wordings(clauses)]
+    for (code, name, terms), (version, spelling) in product(_CREATIVE_COMMONS, _CREATIVE_COMMONS_VERSIONS.items()):
+        title = f"Creative Commons {name.replace('NoDerivatives', spelling)} {version}"
+        wordings[f"CC-{code}-{version}", terms] = [f"under CC {code} {version}", title]
     named = [
         Template(identifier, terms, wording)
         for (identifier, terms), known in wordings.items()

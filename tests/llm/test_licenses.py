@@ -61,6 +61,27 @@ def test_wording_that_compresses_alike_but_says_something_else(text):
     assert licenses(text) == []
 
 
+def test_older_creative_commons_versions_are_told_apart():
+    assert licenses("Available under the Creative Commons Attribution-ShareAlike 3.0 terms.") == ["CC-BY-SA-3.0"]
+    assert licenses("Photo under CC BY-NC-ND 2.0; map under CC BY 2.5") == ["CC-BY-NC-ND-2.0", "CC-BY-2.5"]
+
+
+@pytest.mark.parametrize("marks", [("1.", "2.", "3."), "***"])
+def test_the_clauses_of_a_bsd_text_decide_which_licence_it_is(marks):
+    opening = f"""Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+        {marks[0]} Redistributions of source code must retain the above copyright notice, this
+        list of conditions and the following disclaimer.
+        {marks[1]} Redistributions in binary form must reproduce the above copyright notice,
+        this list of conditions and the following disclaimer in the documentation
+        and/or other materials provided with the distribution."""
+    third = f"""{marks[2]} Neither the name of Otterworks Ltd. nor the names of its contributors may be used to
+        endorse or promote products derived from this software without specific prior written permission."""
+    closing = 'THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS".'
+    assert licenses(f"{opening}\n{closing}") == ["BSD-2-Clause"]
+    assert licenses(f"{opening}\n{third}\n{closing}") == ["BSD-3-Clause"]
+
+
 def test_harmless_differences_are_reported_with_the_span():
     text = "😀 Offered UNDER THE GNU GENERAL PUBLIC LICENCE, in version 3. Enjoy!"
     (notice,) = SCANNER.notices(text)
