@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmend.feeds import FEEDS, feed_has
 from feedmend.models import code_suggestions as codes
 from feedmend.models import fallout, linker
 from feedmend.models.holdout import is_held_out
@@ -75,11 +76,28 @@ def suggest_code_mappings(spark: SparkSession, data_dir: str, warehouse: str | N
     code right that is hidden from them, are stored as ``code_suggestion_model``.
     """
     tables = Tables(spark, data_dir, warehouse)
+    return _suggest(tables, Archive(tables).canonical_rows(), keyed_policies(tables), "code_suggestion")
+
+
+def suggest_staged_code_mappings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Propose a ``code_maps`` row for each unknown code in ``next_staged_rows``, before those files are reconciled.
+
+    A row with an unknown status would be rejected, and one with an unknown plan has no identity key. The witnesses are
+    the policies of ``policy_export``, whose statuses clerks have often looked up by hand. The columns are those of
+    ``suggest_code_mappings``, and the weights are stored as ``staged_code_suggestion_model``.
+    """
+    tables = Tables(spark, data_dir, warehouse)
+    rows = tables.read("next_staged_rows").where(feed_has(FEEDS))
+    return _suggest(tables, rows, keyed_policies(tables, "policy_export"), "staged_code_suggestion")
+
+
+def _suggest(tables: Tables, rows: DataFrame, policies: DataFrame, name: str) -> DataFrame:
+    """Fit on the rows' listed codes, and store the model and its proposals for the others in one commit."""
     code_maps = tables.read("code_maps")
-    with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
-        usage = scratch.keep(codes.code_usage(used_codes(Archive(tables).canonical_rows()), keyed_policies(tables)))
+    with Scratch(tables.spark) as scratch, tables.warehouse.transaction() as transaction:
+        usage = scratch.keep(codes.code_usage(used_codes(rows), policies))
         evidence = scratch.keep(codes.gather_evidence(usage, code_maps))
         model = codes.SuggestionModel.fit(evidence, code_maps)
-        transaction.replace("code_suggestion_model", model.to_table(spark))
-        transaction.replace("code_suggestions", model.suggest(usage, evidence, code_maps))
-    return tables.warehouse.read("code_suggestions")
+        transaction.replace(f"{name}_model", model.to_table(tables.spark))
+        transaction.replace(f"{name}s", model.suggest(usage, evidence, code_maps))
+    return tables.warehouse.read(f"{name}s")

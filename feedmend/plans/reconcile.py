@@ -38,8 +38,8 @@ def prepared_rows(tables: Tables, feeds: Feeds = FEEDS) -> DataFrame:
     return prepare_rows(tables.read("staged_rows").where(feed_has(feeds)), tables.read("code_maps"), feeds)
 
 
-def policies_with_feed(tables: Tables, feeds: Feeds = FEEDS) -> DataFrame:
-    return with_feed(tables.read("policies"), tables.read("carriers"), feeds)
+def policies_with_feed(tables: Tables, feeds: Feeds = FEEDS, table: str = "policies") -> DataFrame:
+    return with_feed(tables.read(table), tables.read("carriers"), feeds)
 
 
 def match_staged(tables: Tables, feeds: Feeds = FEEDS) -> Matching:
