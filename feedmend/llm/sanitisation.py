@@ -27,6 +27,10 @@ REMOVED = "[REDACTED]"
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 # An entity in so many times more documents than a term is widespread. This picks a join, and changes no result.
 _WIDESPREAD = 8
+# Up to so many terms of a document are searched for by name. Beyond that, all its terms are looked up, to the same end.
+_FEW_TERMS = 256
+# The combining dot that a dotted capital I leaves in lower case, after which no pattern matches the capital.
+_DOT_ABOVE = "\u0307"
 
 
 @dataclass(frozen=True)
@@ -102,8 +106,13 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return located.withColumn("entity", F.coalesce(*entities)).where("entity IS NOT NULL")
 
 
+def _folded(text: str) -> Column:
+    """Lower case, with one form of sigma, since its final form depends on what follows the term."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _terms(text: str) -> Column:
-    terms = F.regexp_extract_all(F.lower(text), F.lit(f"{_TERM_CHARACTER}++"), 0)
+    terms = F.regexp_extract_all(_folded(text), F.lit(f"{_TERM_CHARACTER}++"), 0)
     return F.explode(F.array_distinct(terms)).alias(TERM)
 
 
@@ -152,9 +161,11 @@ def _terms_by_row(texts: DataFrame, mentions: DataFrame, revealing: DataFrame, s
 
 
 def _term_spans(texts: DataFrame, watched: DataFrame) -> DataFrame:
+    """Where the watched terms stand. One pattern that named all of a long contact list's would take quadratic time."""
     choices = F.array_join(F.sort_array(F.collect_list(TERM)), "|")
-    whole_terms = F.concat(F.lit(f"(?<!{_TERM_CHARACTER})(?iu:"), choices, F.lit(f")(?!{_TERM_CHARACTER})"))
-    searched = texts.join(watched.groupBy("row").agg(whole_terms.alias("pattern")), "row")
+    by_name = F.concat(F.lit(f"(?<!{_TERM_CHARACTER})(?iu:"), choices, F.lit(f")(?!{_TERM_CHARACTER})"))
+    nameable = (F.count("*") <= _FEW_TERMS) & F.every(~F.col(TERM).contains(_DOT_ABOVE))
+    pattern = F.when(nameable, by_name).otherwise(f"{_TERM_CHARACTER}++")
+    searched = texts.join(watched.groupBy("row").agg(pattern.alias("pattern")), "row")
     found = locate(searched, "row", matches(F.lit(TERM), F.col("text"), F.col("pattern")))
-    replaced = found.withColumn(TERM, F.lower("value")).join(watched, ["row", TERM], "left")
-    return replaced.fillna({"replacement": REMOVED})
+    return found.withColumn(TERM, _folded("value")).join(watched, ["row", TERM])

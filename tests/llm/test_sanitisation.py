@@ -117,6 +117,14 @@ def test_an_address_in_a_third_of_the_documents_costs_no_more_than_its_mentions(
     assert max(rows for _, rows in written) < len(texts)
 
 
+def test_every_name_of_a_long_contact_list_and_in_any_script_is_masked(spark):
+    contacts = "".join(f"Name{number} at n{number}@example.com and " for number in range(20_000))
+    rows = [(1, contacts), (2, "İLKNUR at i@example.com"), (3, "ΝΙΚΟΣ.and Νικος at g@example.com")]
+    texts = dict(sanitise(table(spark, rows + [(None, "at and")] * 20)).select("doc_id", "text").collect())
+    assert texts.pop(1).split(" and ") == ["[REDACTED] at [EMAIL]"] * 20_000 + [""]
+    assert texts == {2: "[REDACTED] at [EMAIL]", 3: "[REDACTED].and [REDACTED] at [EMAIL]", None: "at and"}
+
+
 def test_no_step_runs_python(spark, sample_dir, written):
     last = plan_of(sanitise(jobs.read_table(spark, sample_dir, "documents")))
     plans = [*(plan for plan, _ in written), last]
