@@ -18,12 +18,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmend.llm.arrays import binary_array, list_array
+from feedmend.llm.arrays import binary_array, list_array, offsets_of
 from feedmend.llm.corpus import partition_count, text_bytes, text_chunks, texts_of
 from feedmend.llm.tokens import ID_TYPE, broadcast_tokenizer, encoder_for
 from feedmend.storage.files import Folder
@@ -147,6 +148,29 @@ class TokenFile:
             unfinished, first_token = ids[offsets[-1] :], first_token + offsets[-1]
 
 
+class TokenSequences(Sequence):
+    """All sequences of a folder by number, as ``(ids, mask)``, for a trainer that has no Spark session.
+
+    Only the manifest is held in memory, and no file stays open, so the object can be handed to other processes.
+    """
+
+    def __init__(self, address: str):
+        system, path = FileSystem.from_uri(address)
+        self._address = address
+        self._manifest = pq.read_table(f"{path}/{MANIFEST}", filesystem=system).sort_by("part")
+        self._firsts = offsets_of(self._manifest["n_sequences"].to_numpy())
+
+    def __len__(self) -> int:
+        return int(self._firsts[-1])
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        number = range(len(self))[number]
+        place = int(self._firsts.searchsorted(number, "right")) - 1
+        (entry,) = self._manifest.slice(place, 1).to_pylist()
+        with TokenFile(f"{self._address}/{entry['file']}", entry["batch_offsets"]) as file:
+            return file.sequence(number - entry["first_sequence"])
+
+
 class _SequenceWriter:
     """Cuts a stream of documents into sequences, and writes a batch whenever enough of them have gathered."""
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from feedmend.llm import jobs
-from feedmend.llm.token_files import TokenFile, read_token_files, write_token_files
+from feedmend.llm.token_files import TokenFile, TokenSequences, read_token_files, write_token_files
 from tests.llm.corpora import bag, odd_rows, prose, table, token_ids
 
 SMALL = {"sequence_length": 64, "sequences_per_batch": 5, "text_bytes_per_file": 20_000}
@@ -63,3 +63,15 @@ def test_files_of_lost_attempts_are_not_read_and_nothing_is_overwritten(spark, t
 def test_empty_table(spark, tmp_path):
     assert write_token_files(table(spark, []), str(tmp_path), 2).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+def test_a_trainer_reads_any_sequence_of_a_folder_by_its_number(spark, tmp_path):
+    given, folder = table(spark, [(number, prose(number, 40)) for number in range(60)]), str(tmp_path)
+    manifest = write_token_files(given, folder, 2, sequence_length=32, sequences_per_batch=4, text_bytes_per_file=4_000)
+    sequences = TokenSequences(folder)
+    assert manifest.count() > 2 and len(sequences) == sum(entry.n_sequences for entry in manifest.collect())
+
+    unpadded = b"".join(ids[mask.to_pylist()].astype("<u4").tobytes() for ids, mask in list(sequences))
+    assert unpadded == b"".join(row.ids for row in sorted(read_token_files(spark, folder).collect()))
+    last, _ = sequences[-1]
+    assert len(last) == 32 and not last.flags.owndata
