@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedmend.llm.arrays import slices_up_to
+from feedmend.llm.arrays import equal_runs, slices_up_to
 from feedmend.storage.scratch import Scratch
 from feedmend.workers import ship_library
 
@@ -92,6 +92,32 @@ def map_chunks(
     return rows.mapInArrow(apply, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], columns_for: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
+    """Apply a function to batches of whole groups, many at a time. Groups must be of bounded size.
+
+    ``rows`` are partitioned and sorted by ``keys``, which are numbers and never null.
+    """
+    ship_library(rows.sparkSession)
+    layout = arrow_schema(schema)
+
+    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in filter(len, batches):
+            batch = pa.concat_batches([*waiting, batch])
+            last_start = equal_runs(*(batch[key].to_numpy() for key in keys))[0][-1]
+            waiting = [batch[last_start:]]
+            if last_start:
+                yield batch[:last_start]
+        yield from waiting
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pydict(columns_for(groups), layout) for groups in whole_groups(batches))
+
+    return rows.mapInArrow(apply, schema)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

@@ -4,12 +4,16 @@ The tables are ``<name>.parquet`` in one folder. The jobs return digests of the
 are small enough to keep and to compare from run to run.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.llm.decontamination import flag_contaminated
 from feedmend.llm.identifiers import IDENTIFIERS
+from feedmend.llm.infilling import rearrange, restore
 from feedmend.llm.licenses import scan_licenses
+from feedmend.llm.mixing import cyclic_weights, plan_mix
 from feedmend.llm.near_duplicates import Similarity, find_near_duplicates
 from feedmend.llm.packing import pack_by_retrieval
 from feedmend.llm.quality import MIN_SCORE, fit_quality_model, score_quality
@@ -19,11 +23,14 @@ from feedmend.llm.sanitisation import TERM, find_personal_data
 from feedmend.llm.token_files import read_token_files, write_token_files
 from feedmend.llm.tokens import ID_TYPE
 from feedmend.llm.url_filter import ALLOW, BLOCK, judge_urls
+from feedmend.llm.vector_codes import compress_vectors
+from feedmend.operators.skew import with_group_totals
 from feedmend.storage.files import OwnFolder
 
 PACKING_END_ID = 1
 TOKEN_FILE_END_ID = 2
 HOLDOUT_FOLDS = 5
+SOURCE_WEIGHTS = [5, 2, 1]
 
 URL_RULES = {
     "com/": ALLOW,
@@ -136,6 +143,30 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange nine texts in ten for filling in the middle, and fingerprint each output and what it restores to."""
+    rearranged = rearrange(read_table(spark, data_dir, "documents"))
+    restored = restore(rearranged.withColumn("output_sha256", F.sha2("text", 256)))
+    return restored.withColumn("restored_sha256", F.sha2("text", 256)).drop("text")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes, with its error, that of its label, and a fingerprint of the codebooks."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"), carry=["label"])
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel().tolist())).encode()).hexdigest()
+    labelled = compressed.codes.withColumn("label", F.struct("label"))
+    return with_group_totals(labelled, ["label"], salt_by="vec_id", label_error=F.sum("error")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share the corpus's words among its sources, weighted 5, 2 and 1 in turn, taking no document over three times."""
+    documents = read_table(spark, data_dir, "documents")
+    plan = plan_mix(documents, cyclic_weights(documents, SOURCE_WEIGHTS))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
 def _listed(spans: Column, label: str) -> Column:
     """Spans as ``label:start:end``, separated by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")
