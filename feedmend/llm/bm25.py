@@ -1,32 +1,38 @@
 """BM25 retrieval: statistics of the whole corpus, and an inverted index over one shard of it.
 
-A term is a word without ASCII punctuation, with A-Z in lower case.
+A term is a word without ASCII punctuation, with A-Z in lower case, and goes by its 64-bit hash. The documents that hold
+each term are counted exactly, in a table that grows with the vocabulary. Only its commonest terms, of which there is a
+bounded number, are broadcast. All others reach their documents by a join.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.llm.arrays import equal_runs, offsets_of, ranges
-from feedmend.llm.corpus import text_chunks
+from feedmend.llm.arrays import changes, equal_runs, offsets_of, ranges
+from feedmend.llm.corpus import map_chunks, text_chunks
 from feedmend.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
+from feedmend.operators.skew import lookup
+from feedmend.storage.scratch import Scratch, keep_result
 from feedmend.workers import ship_library
 
 # The usual parameters k1 and b.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
-# Document frequencies are counted per hash slot, so the statistics take one megabyte whatever the corpus holds.
-TERM_SLOTS = 1 << 18
+# So many terms are broadcast, in four megabytes. The number changes no result.
+COMMON_TERMS = 1 << 18
 
-# A posting is sorted as one number: 40 bits of the term's hash, then the text's number in its chunk.
-_TEXT_BITS = 24
+# A task adds up its counts, and hands them on, whenever it has so many.
+_PARTIAL_COUNTS = 1 << 21
+_TOTALS = ("documents", "words", "text_bytes")
 
 
 class Postings:
@@ -34,71 +40,125 @@ class Postings:
 
     def __init__(self, texts: pa.Array):
         words = Words(texts, LOWER_CASE_WITHOUT_PUNCTUATION)
-        keys = np.sort(words.hashes << _TEXT_BITS | words.text_numbers.view(np.uint64))
-        firsts, self.frequencies = equal_runs(keys)
-        keys = keys[firsts]
-        self.terms = (keys >> _TEXT_BITS).view(np.int64)
-        self.texts = (keys & (1 << _TEXT_BITS) - 1).view(np.int64)
-        self.slots = self.terms & TERM_SLOTS - 1
-        self.text_lengths = words.counts
-        self.text_bytes = len(words.data)
+        # Sorting each word's number along in its hash's last bits is quick, and nearly always gives the right order.
+        hashes, bits = words.hashes.view(np.int64), len(words.hashes).bit_length()
+        order = np.sort(hashes >> bits << bits | np.arange(len(hashes))) & (1 << bits) - 1
+        terms = hashes.take(order)
+        if (terms[1:] < terms[:-1]).any():
+            order, terms = np.argsort(hashes, kind="stable"), np.sort(hashes)
+        numbers = words.text_numbers.take(order)
+        firsts, self.frequencies = equal_runs(terms, numbers)
+        self.terms, self.texts = terms.take(firsts), numbers.take(firsts)
+        # Where each term's list of postings starts, and how long it is.
+        self.starts, self.lengths = equal_runs(self.terms)
+        self.text_lengths, self.text_bytes = words.counts, len(words.data)
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
     """What BM25 must know about all documents, so that a score means the same in every shard."""
 
-    document_frequencies: np.ndarray
+    # Some of the terms that several documents hold, ascending, and the numbers of these documents.
+    terms: np.ndarray
+    holders: np.ndarray
     documents: int
     words: int
     text_bytes: int
 
-    @classmethod
-    def count(cls, texts: DataFrame) -> Self:
-        ship_library(texts.sparkSession)
-        partial = texts.select("text").mapInArrow(_count_partition, "counter long, count long")
-        summed = partial.groupBy("counter").agg(F.sum("count").alias("count")).toArrow()
-        counters = np.zeros(TERM_SLOTS + 3, np.int64)
-        counters[summed["counter"].to_numpy()] = summed["count"].to_numpy()
-        return cls(counters[:TERM_SLOTS].astype(np.float32), *counters[TERM_SLOTS:].tolist())
-
-    @cached_property
-    def rarities(self) -> np.ndarray:
-        """The inverse document frequency of each slot."""
-        return np.log1p((self.documents - self.document_frequencies + 0.5) / (self.document_frequencies + 0.5)).clip(0)
-
-    def weights(self, postings: Postings) -> np.ndarray:
-        """What each posting adds to its text's score for a query that holds its term."""
-        relative_lengths = postings.text_lengths.astype(np.float32) * (self.documents / max(self.words, 1))
+    def with_terms(self, more: pa.StructArray) -> Self:
+        """The statistics with further entries ``(term, holders)``, which may repeat."""
+        terms, firsts = np.unique(more.field("term").to_numpy(), return_index=True)
+        places = np.searchsorted(self.terms, terms)
+        holders = np.insert(self.holders, places, more.field("holders").to_numpy()[firsts])
+        return replace(self, terms=np.insert(self.terms, places, terms), holders=holders)
+
+    def holders_of(self, terms: np.ndarray) -> np.ndarray:
+        """1 for a term that is not listed."""
+        if not len(self.terms):
+            return np.ones_like(terms)
+        places = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
+        return np.where(self.terms.take(places) == terms, self.holders.take(places), 1)
+
+    def rarity(self, holders: np.ndarray) -> np.ndarray:
+        """The inverse document frequency."""
+        return np.log((self.documents + 1) / (holders + 0.5))
+
+    def saturated(self, postings: Postings) -> np.ndarray:
+        """What each posting adds to its text's score for a query that holds its term, per unit of rarity."""
+        relative_lengths = postings.text_lengths * (self.documents / max(self.words, 1))
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_lengths)
-        frequencies = postings.frequencies.astype(np.float32)
-        saturated = (SATURATION + 1) * frequencies / (frequencies + damping.take(postings.texts))
-        return (self.rarities.take(postings.slots) * saturated).astype(float)
+        return (SATURATION + 1) * postings.frequencies / (postings.frequencies + damping.take(postings.texts))
+
+
+def describe_corpus(texts: DataFrame) -> tuple[Broadcast, DataFrame]:
+    """The ``CorpusStatistics`` with the common terms, and the texts with ``keyword``, ``holders`` and ``rare_terms``.
+
+    The keyword is the term that best stands for a text's subject: the weightiest that another text has too, counting
+    double if the text repeats it, and of several the greatest. ``holders`` is the number of its documents. Both are
+    null without such a term. ``rare_terms`` completes the statistics for this text.
+    """
+    spark = texts.sparkSession
+    ship_library(spark)
+    keyed = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    with Scratch(spark) as scratch:
+        counted = texts.select("text").mapInArrow(_count_partition, "term long, total int, holders long")
+        sums = counted.groupBy("term", "total").agg(F.sum("holders").alias("holders"))
+        totals = {name: F.expr(f"coalesce(max(if(total = {n}, holders, 0)), 0)") for n, name in enumerate(_TOTALS)}
+        table, totals = scratch.keep_and_measure(sums.where("holders > 1 OR term IS NULL"), **totals)
+        shared = table.where("term IS NOT NULL").drop("total")
+        common = shared.orderBy(F.desc("holders"), "term").limit(COMMON_TERMS).toArrow().sort_by("term")
+        statistics = CorpusStatistics(*(column.to_numpy() for column in common.columns), **totals)
+        broadcast = spark.sparkContext.broadcast(statistics)
+
+        schema = "row long, term long, pull double, known long"
+        listed = map_chunks(keyed.drop("doc_id"), partial(_possible_keywords, broadcast), schema)
+        probes = listed.withColumn("rare", F.when(F.col("known") == 1, F.col("term")))
+        found = lookup(probes, shared.withColumnRenamed("term", "rare"), ["rare"], scatter_by="row")
+        placed = found.withColumn("holders", F.coalesce("holders", "known")).where("holders > 1")
+        weight = F.col("pull") * F.log((statistics.documents + 1) / (F.col("holders") + 0.5))
+        described = placed.groupBy("row").agg(
+            F.max(F.struct(weight, "term", "holders")).alias("best"),
+            F.expr("collect_set(struct(term, holders)) FILTER (WHERE rare IS NOT NULL) AS rare_terms"),
+        )
+        findings = keep_result(described.selectExpr("row", "best.term AS keyword", "best.holders", "rare_terms"))
+    return broadcast, keyed.join(findings, "row", "left").drop("row")
 
 
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One counter for each slot, followed by the numbers of documents, words and bytes."""
-    counters = np.zeros(TERM_SLOTS + 3, np.int64)
-    for chunk in text_chunks(batches):
-        postings = Postings(chunk["text"])
-        counters[:TERM_SLOTS] += np.bincount(postings.slots, minlength=TERM_SLOTS)
-        counters[TERM_SLOTS:] += chunk.num_rows, postings.text_lengths.sum(), postings.text_bytes
-    used = np.flatnonzero(counters)
-    yield pa.record_batch([used, counters[used]], ["counter", "count"])
+    """Partial counts of each term's holders, and of the ``_TOTALS``, which have no term."""
 
+    def rows(terms: pa.Array | np.ndarray, totals: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"term": terms, "total": totals.cast(pa.int32()), "holders": counts})
 
-def keywords(texts: pa.Array, statistics: CorpusStatistics) -> np.ndarray:
-    """The hash of the term that best stands for each text's subject; of several the greatest, and 0 without terms.
+    def added_up() -> pa.RecordBatch:
+        terms, counts = np.hstack(waiting)
+        del waiting[1:]
+        order = np.argsort(terms, kind="stable")
+        firsts = np.flatnonzero(changes(terms[order]))
+        return rows(terms[order[firsts]], pa.nulls(len(firsts)), np.add.reduceat(counts[order], firsts))
 
-    That is its weightiest one. A term which it repeats counts double, and one which no other text has for nothing.
-    """
-    postings, greatest = Postings(texts), np.zeros(len(texts))
-    is_shared = statistics.document_frequencies[postings.slots] > 1
-    weights = statistics.weights(postings) * np.minimum(postings.frequencies, 2) * is_shared
+    waiting, totals = [np.empty((2, 0), np.int64)], np.zeros(len(_TOTALS), np.int64)
+    for chunk in text_chunks(batches):
+        postings = Postings(chunk["text"])
+        waiting.append(np.stack([postings.terms[postings.starts], postings.lengths]))
+        totals += chunk.num_rows, postings.text_lengths.sum(), postings.text_bytes
+        if sum(some.shape[1] for some in waiting) > _PARTIAL_COUNTS:
+            yield added_up()
+    yield added_up()
+    yield rows(pa.nulls(len(totals), pa.int64()), pa.array(range(len(totals))), totals)
+
+
+def _possible_keywords(statistics: Broadcast, chunk: pa.RecordBatch) -> dict:
+    """Each text's weightiest common terms, with their ``known`` holders, and all its other terms, with 1."""
+    postings, greatest = Postings(chunk["text"]), np.zeros(chunk.num_rows)
+    holders = statistics.value.holders_of(postings.terms[postings.starts])
+    pulls = statistics.value.saturated(postings) * np.minimum(postings.frequencies, 2)
+    weights = pulls * np.repeat(statistics.value.rarity(holders) * (holders > 1), postings.lengths)
     np.maximum.at(greatest, postings.texts, weights)
-    best, found = weights == greatest[postings.texts], np.zeros(len(texts), np.int64)
-    np.maximum.at(found, postings.texts[best], postings.terms[best])
-    return found
+    known = np.repeat(holders, postings.lengths)
+    some = np.flatnonzero((known == 1) | (weights == greatest.take(postings.texts)))
+    rows = chunk["row"].take(postings.texts[some])
+    return {"row": rows, "term": postings.terms[some], "pull": pulls[some], "known": known[some]}
 
 
 class InvertedIndex:
@@ -106,9 +166,10 @@ class InvertedIndex:
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
         postings = Postings(texts)
+        starts, lengths = postings.starts, postings.lengths
+        rarities = statistics.rarity(statistics.holders_of(postings.terms[starts]))
         self.size = len(texts)
-        self._texts, self._weights = postings.texts, statistics.weights(postings)
-        starts, lengths = equal_runs(postings.terms)
+        self._texts, self._weights = postings.texts, np.repeat(rarities, lengths) * statistics.saturated(postings)
         # For each text, the posting lists of its terms. A term that no other text has cannot retrieve anything.
         starts, lengths = starts[lengths > 1], lengths[lengths > 1]
         holders = self._texts[ranges(starts, lengths)]

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.llm.arrays import binary_array, list_array
-from feedmend.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, keywords
+from feedmend.llm.bm25 import InvertedIndex, describe_corpus
 from feedmend.llm.corpus import map_chunks, partition_count, texts_of
 from feedmend.llm.tokens import ID_TYPE, broadcast_tokenizer, encoder_for
-from feedmend.operators.skew import SALTS
 
 SEQUENCES = (
     "sequence_id long, n_tokens long, ids binary, "
@@ -45,6 +44,7 @@ def pack_by_retrieval(
     sequence_length: int = 2048,
     pad_id: int = 0,
     shard_bytes: int = 2 << 20,
+    escape_special: bool = False,
 ) -> DataFrame:
     """Encode all texts, end each with ``end_id``, and return one row per sequence.
 
@@ -54,29 +54,27 @@ def pack_by_retrieval(
 
     Every id of every row lies in exactly one piece: a null or empty text is ``end_id`` alone, a long text spans several
     sequences, a repeated row is packed each time, and a null ``doc_id`` stays null. Equal scores go to the document
-    that comes first in its shard, by keyword and then id. The result does not depend on the order of the rows.
+    that comes first in its shard, by keyword and then id. The result does not depend on the order of the rows. A
+    special token that a text spells out gives its own id, as the tokenizer has it, unless ``escape_special`` is set.
     """
     spark, texts = documents.sparkSession, texts_of(documents)
     tokenizer = broadcast_tokenizer(spark, tokenizer_path)
-    corpus = CorpusStatistics.count(texts)
-    statistics = spark.sparkContext.broadcast(corpus)
-
-    def route(chunk: pa.RecordBatch) -> dict:
-        found = keywords(chunk["text"], statistics.value)
-        share = statistics.value.document_frequencies[found % TERM_SLOTS] / statistics.value.documents
-        return {"doc_id": chunk["doc_id"], "text": chunk["text"], "keyword": found, "share": np.where(found, share, 1)}
+    statistics, routed = describe_corpus(texts)
+    corpus = statistics.value
 
     def pack(shard: pa.RecordBatch) -> dict:
-        ids, offsets = encoder_for(tokenizer.value).encode(shard["text"], end_id)
-        pieces = fill_windows(InvertedIndex(shard["text"], statistics.value), np.diff(offsets), sequence_length)
+        ids, offsets = encoder_for(tokenizer.value, escape_special).encode(shard["text"], end_id)
+        index = InvertedIndex(shard["text"], statistics.value.with_terms(shard["rare_terms"].flatten()))
+        pieces = fill_windows(index, np.diff(offsets), sequence_length)
         return _sequences(list(pieces), shard["doc_id"], ids, offsets, sequence_length, pad_id)
 
-    routed = map_chunks(texts, route, "doc_id long, text string, keyword long, share float")
-    # A keyword is salted in proportion to the documents that hold it, so none sends over 1 / SALTS of them one way.
-    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("share") * SALTS))
+    # A keyword gets a salt for each shard that its documents would fill, and stays together if one is enough.
+    shards_per_document = (corpus.text_bytes / max(corpus.documents, 1) + 1) / shard_bytes
+    salts = F.ceil(F.coalesce("holders", F.lit(corpus.documents)) * shards_per_document)
     partitions = partition_count(spark, corpus.text_bytes, shard_bytes * _SHARDS_PER_PARTITION)
-    shards = routed.repartition(partitions, "keyword", salt).sortWithinPartitions("keyword", "doc_id", "text")
-    sequences = map_chunks(shards.select("doc_id", "text"), pack, SEQUENCES, shard_bytes)
+    spread = routed.repartition(partitions, "keyword", F.pmod(F.xxhash64("doc_id"), salts))
+    shards = spread.sortWithinPartitions("keyword", "doc_id", "text").select("doc_id", "text", "rare_terms")
+    sequences = map_chunks(shards, pack, SEQUENCES, shard_bytes)
     # A partition's rows and their order are fixed, so a task that runs again hands out the same ids.
     return sequences.withColumn("sequence_id", F.monotonically_increasing_id())
 

@@ -44,12 +44,14 @@ def write_token_files(
     sequence_length: int = 2048,
     sequences_per_batch: int = 256,
     text_bytes_per_file: int = 32 << 20,
+    escape_special: bool = False,
 ) -> DataFrame:
     """Encode all texts, end each with ``end_id``, write them in the order of ``doc_id``, and return the manifest.
 
     Every row is written: a null or empty text as ``end_id`` alone, rows with a null id first, and rows that share an id
     in the order of their texts' hashes. A long text runs on through as many sequences as it needs. An empty table gives
-    an empty manifest. ``folder`` must be shared by all executors, and must not hold a manifest yet.
+    an empty manifest. ``folder`` must be shared by all executors, and must not hold a manifest yet. A special token
+    that a text spells out gives its own id, as the tokenizer has it, unless ``escape_special`` is set.
     """
     spark = documents.sparkSession
     target = Folder(spark, folder)
@@ -62,7 +64,7 @@ def write_token_files(
         chunks = text_chunks(batches)
         if (first := next(chunks, None)) is None:
             return
-        encoder, part = encoder_for(tokenizer.value), TaskContext.get().partitionId()
+        encoder, part = encoder_for(tokenizer.value, escape_special), TaskContext.get().partitionId()
         id_type = np.uint16 if max(encoder.id_limit - 1, end_id) < 1 << 16 else np.uint32
         name = f"part-{part:07d}-{uuid.uuid4().hex}.arrows"
         system, path = FileSystem.from_uri(address)

@@ -1,16 +1,18 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from feedmend.llm.arrays import binary_array, offsets_of
+from feedmend.llm.arrays import binary_array, equal_runs, offsets_of
 from feedmend.llm.words import utf8_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -31,23 +33,25 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> "Encoder":
+def encoder_for(definition: str, escape_special: bool) -> "Encoder":
     """The worker's encoder, which keeps what it has learned from one task to the next."""
-    return Encoder(definition)
+    return Encoder(definition, escape_special)
 
 
 class Encoder:
-    """Encodes texts without adding special tokens. Their spellings inside a text are ordinary text.
+    """Encodes texts without adding special tokens. With ``escape_special``, their spellings are ordinary text.
 
     A byte-level BPE tokenizer never merges across the places where its pattern splits a text. For such a tokenizer,
     texts are cut at some of those places and each distinct piece is encoded once. Any other gets the texts whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, escape_special: bool = False):
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = escape_special
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [] if escape_special else [token.content for token in added]
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
@@ -59,8 +63,17 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, each text followed by ``end_id``, and the texts' offsets in them."""
-        ids, offsets = self._encode_by_pieces(texts) if self._piecewise else self._encode_whole(texts)
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        # Pieces would cut a special token apart.
+        whole = np.full(len(texts), not self._piecewise)
+        for spelling in self._special if self._piecewise else ():
+            whole |= pc.match_substring_regex(texts, re.escape(spelling)).to_numpy(zero_copy_only=False)
+        ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+        for start, count in zip(*equal_runs(whole)):
+            some, offsets = (self._encode_whole if whole[start] else self._encode_by_pieces)(texts.slice(start, count))
+            ids.append(some)
+            lengths.append(np.diff(offsets))
+        offsets = offsets_of(np.concatenate(lengths))
+        return np.insert(np.concatenate(ids), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._call(texts.to_pylist(), is_pretokenized=False)

@@ -67,9 +67,7 @@ def bag(rows: Iterable) -> Counter:
 
 @cache
 def plain_tokenizer(name: str = "byte_bpe_50k.json") -> Tokenizer:
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
 
 
 def token_ids(text: str | None, end_id: int, name: str = "byte_bpe_50k.json") -> list[int]:

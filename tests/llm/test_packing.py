@@ -8,24 +8,25 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedmend.llm import jobs
-from feedmend.llm.bm25 import CorpusStatistics, InvertedIndex
+from feedmend.llm import bm25, jobs
+from feedmend.llm.bm25 import InvertedIndex, describe_corpus
 from feedmend.llm.corpus import texts_of
 from feedmend.llm.packing import fill_windows, pack_by_retrieval
 from tests.llm.corpora import bag, odd_rows, prose, split, table, token_ids
 
 
-def bm25(corpus: list[str], query: str, text: str) -> float:
-    def terms(of):
-        return split(re.sub(f"[{re.escape(string.punctuation)}]", " ", of).encode().lower().decode())
-
-    holders = Counter(term for other in corpus for term in set(terms(other)))
-    damping = 1.2 * (0.25 + 0.75 * len(terms(text)) * len(corpus) / sum(len(terms(other)) for other in corpus))
-    return sum(
-        math.log(1 + (len(corpus) - holders[term] + 0.5) / (holders[term] + 0.5)) * 2.2 * count / (count + damping)
-        for term, count in Counter(terms(text)).items()
-        if term in terms(query)
-    )
+def all_scores(corpus: list[str]) -> np.ndarray:
+    """The BM25 score of every text, by column, for every text as the query."""
+    texts = [split(re.sub(f"[{re.escape(string.punctuation)}]", " ", text).encode().lower().decode()) for text in corpus]
+    postings, scores = defaultdict(dict), np.zeros((len(texts), len(texts)))
+    for number, terms in enumerate(texts):
+        damping = 1.2 * (0.25 + 0.75 * len(terms) * len(texts) / sum(map(len, texts)))
+        for term, count in Counter(terms).items():
+            postings[term][number] = 2.2 * count / (count + damping)
+    for held in postings.values():
+        rarity = math.log(1 + (len(texts) - len(held) + 0.5) / (len(held) + 0.5))
+        scores[np.ix_([*held], [*held])] += rarity * np.array([*held.values()])
+    return scores
 
 
 def test_sample_pieces_hold_every_id_once_and_fill_their_sequences(spark, sample_dir, sample_rows):
@@ -45,9 +46,9 @@ def test_sample_pieces_hold_every_id_once_and_fill_their_sequences(spark, sample
 
 def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
     corpus = ["The cat, the hat.", "a CAT sat", "dogs bark", "", "the cat sat on the mat", "the end", "cat cat cat"]
-    statistics = CorpusStatistics.count(texts_of(table(spark, list(enumerate(corpus)))))
-    index = InvertedIndex(pa.array(corpus[:5]), statistics)
-    assert index.scores(0)[1:] == pytest.approx([bm25(corpus, corpus[0], text) for text in corpus[1:5]], rel=1e-5)
+    statistics, _ = describe_corpus(texts_of(table(spark, list(enumerate(corpus)))))
+    index = InvertedIndex(pa.array(corpus[:5]), statistics.value)
+    assert index.scores(0)[1:] == pytest.approx(all_scores(corpus)[0, 1:5])
 
     placed = [piece[:5] for piece in fill_windows(index, np.array([3, 4, 2, 1, 4]), window_length=8)]
     # The seed takes its two best neighbours. The rest of the second seeds the next window, where ties go to the first.
@@ -55,6 +56,48 @@ def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
     assert placed[3:] == [(1, 0, 1, 1, 3), (1, 3, 2, 0, 2), (1, 5, 3, 0, 1)]
 
 
+@pytest.mark.parametrize("common_terms", [5, 5_000])
+def test_sequences_equal_those_of_a_plain_greedy_packer(spark, monkeypatch, common_terms):
+    monkeypatch.setattr(bm25, "COMMON_TERMS", common_terms)
+    corpus = [prose(number, 20 + 3 * number) for number in range(60)]
+    given, scores = table(spark, list(enumerate(corpus))), all_scores(corpus)
+    unused = [row.doc_id for row in describe_corpus(texts_of(given))[1].orderBy("keyword", "doc_id").collect()]
+    expected, rest = [], []
+    while unused or rest:
+        if not rest:
+            rest = token_ids(corpus[last := unused.pop(0)], 1)
+        seed = last
+        while len(rest) < 600 and unused:
+            unused.remove(last := max(unused, key=scores[seed].__getitem__))
+            rest += token_ids(corpus[last], 1)
+        expected.append(rest[:600])
+        rest = rest[600:]
+    sequences = sorted(pack_by_retrieval(given, 1, sequence_length=600).collect())
+    assert [np.frombuffer(row.ids, "<u4")[: row.n_tokens].tolist() for row in sequences] == expected
+
+
+def test_routing_by_a_shared_topic_does_not_decay_with_the_vocabulary(spark):
+    unique_words = "array_join(transform(sequence(1, 10), word -> concat('u', id, 'x', word)), ' ')"
+    texts = spark.range(100_000).selectExpr("id AS doc_id", f"concat('topic', id DIV 20, ' ', {unique_words}) AS text")
+    routes = describe_corpus(texts)[1].selectExpr("doc_id DIV 20", "keyword", "holders").distinct().collect()
+    assert len(routes) == len({route.keyword for route in routes}) == 5_000 and {route.holders for route in routes} == {20}
+
+
+def test_small_shards_find_the_best_neighbours_of_the_whole_corpus(spark):
+    corpus = [f"{prose(number, 25)}{f' subject{number % 100} matter{number % 100}' * 3}" for number in range(1_000)]
+    sequences = pack_by_retrieval(table(spark, list(enumerate(corpus))), 1, sequence_length=256, shard_bytes=20_000)
+    scores, is_unused, found = all_scores(corpus), np.ones(len(corpus), bool), []
+    for sequence in sorted(sequences.collect()):
+        seed = sequence.pieces[0].doc_id
+        for piece in sequence.pieces:
+            # Once a subject is used up, only accidental words decide.
+            if piece.score is not None and is_unused[seed % 100 :: 100].any():
+                found.append(piece.score == pytest.approx(scores[seed, is_unused].max()))
+            is_unused[piece.doc_id] = False
+    print(f"recall {np.mean(found):.3f} of {len(found)}")
+    assert np.mean(found) >= 0.9
+
+
 def test_neighbours_share_their_seeds_subject_across_small_shards(spark):
     """By chance, one neighbour in twenty would."""
     rows = [(number, prose(number, 20) + f" subject{number % 20} matter{number % 20}" * 4) for number in range(400)]

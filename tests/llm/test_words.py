@@ -45,6 +45,13 @@ def test_encoding_equals_that_of_whole_texts(name, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [token_ids(t, 7, name) for t in texts]
 
 
+def test_a_special_token_in_a_text_gives_its_id_unless_it_is_escaped():
+    texts, definition = pa.array(["a", "a <|endoftext|> b", "b"]), plain_tokenizer().to_str()
+    ids, offsets = tokens.Encoder(definition).encode(texts, 1)
+    assert offsets.tolist() == [0, 2, 7, 9] and plain_tokenizer().token_to_id("<|endoftext|>") in ids
+    assert tokens.Encoder(definition, escape_special=True).encode(texts, 1)[1].tolist() == [0, 2, 12, 14]
+
+
 def test_encoding_stays_right_when_the_memory_of_pieces_is_full(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_PIECES", 50)
     for text in [prose(1, 200), prose(2, 200), prose(1, 200), *(text or "" for _, text in odd_rows())]:
