@@ -1,24 +1,36 @@
 """Find benchmark items in documents, also where they were reformatted, excerpted or slightly altered.
 
-The benchmark is the query set. It is indexed in blocks of bounded size, and every block meets every document where
-that is stored, so no document is shuffled. ``qgrams`` has the search itself.
+The benchmark is the query set. Tasks index it in blocks of bounded size and store these in the shared folder, from
+where each executor fetches them once. One scan of the corpus then holds every portion of text against every block, so
+no document is shuffled or read twice, and no item passes through the driver. ``qgrams`` has the search itself.
 """
 
+import math
+import pickle
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import lru_cache, partial
+from pathlib import PurePosixPath
 
+import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.llm.corpus import map_chunks, row_key, whole_text
+from feedmend.llm.corpus import map_chunks, row_key, text_bytes, whole_text
 from feedmend.llm.qgrams import MatchRule, QGramIndex, normalise
-from feedmend.storage.scratch import Scratch, keep_result
+from feedmend.storage.scratch import keep_result
+from feedmend.workers import ship_library
 
 BLOCK_CHARS = 2_000_000
+# An item like "yes" or "the capital" stands in innocent texts too. Its hits are listed, but by default condemn nothing.
+MIN_ITEM_CHARS = 16
 
-_LEAKS = "row struct<doc_id: long, text_hash: long>, item_id long, edits int"
+# So much text is searched for each time that a block is loaded.
+_PORTION_BYTES = 8 << 20
+_LEAKS = "row struct<doc_id: long, text_hash: long>, item_id long, item_chars long, edits int"
 
 
 def find_leaks(
@@ -26,62 +38,111 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that match under ``rule``.
 
-    The columns are ``row`` (the document's ``row_key``), ``item_id`` and ``edits``, the fewest that any window of the
-    item needs. The filter is lossless, so these are exactly the matches that aligning everything would find. Null and
-    empty texts match nothing on either side, repeated rows count once, and null ids stay null.
+    The columns are ``row`` (the document's ``row_key``), ``item_id``, ``item_chars`` (its normalised length) and
+    ``edits``, the fewest that any window of the item needs. The filter is lossless, so these are exactly the matches
+    that aligning everything would find. Items too short for it are searched exactly, as whole words. Null and empty
+    texts match nothing on either side, repeated rows count once, and null ids stay null.
     """
+    if block_chars < 2 * rule.window:
+        raise ValueError("A block must have room for two windows.")
     spark = documents.sparkSession
+    ship_library(spark)
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    spread = items.repartition(math.ceil(text_bytes(items) / block_chars) or 1)
+    files = keep_result(spread.mapInArrow(partial(_index, rule, block_chars), "block binary")).inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+
     texts = documents.select(row_key(documents).alias("row"), whole_text().alias("text"))
-    with Scratch(spark) as scratch:
-        found = [spark.createDataFrame([], _LEAKS).limit(0)]
-        for item_ids, passages in _blocks(benchmark, rule, block_chars):
-            block = spark.sparkContext.broadcast((pa.array(item_ids, pa.int64()), QGramIndex(passages, rule)))
-            found.append(scratch.keep(map_chunks(texts, partial(_search, block), _LEAKS)))
-            block.destroy()
-        return keep_result(reduce(DataFrame.union, found).groupBy("row", "item_id").agg(F.min("edits").alias("edits")))
+    found = map_chunks(texts, partial(_search, [PurePosixPath(file).name for file in files]), _LEAKS, _PORTION_BYTES)
+    by_item = found.groupBy("row", "item_id")
+    return keep_result(by_item.agg(F.max("item_chars").alias("item_chars"), F.min("edits").alias("edits")))
 
 
-def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """One row per input row: ``doc_id``, ``contaminated``, the ``item_ids`` found, and the fewest ``edits`` or null.
+def flag_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), min_item_chars: int = MIN_ITEM_CHARS
+) -> DataFrame:
+    """One row per input row: ``doc_id``, ``contaminated``, all ``item_ids`` found, and the fewest ``edits`` or null.
 
-    Each row is judged by its own text, also if its id is null or shared.
+    A document is contaminated if it holds an item of ``min_item_chars`` or more. Each row is judged by its own text,
+    also if its id is null or shared.
     """
     leaks = find_leaks(documents, benchmark, rule).groupBy("row")
-    item_ids = F.sort_array(F.flatten(F.collect_list(F.array("item_id"))))
-    items = leaks.agg(item_ids.alias("item_ids"), F.min("edits").alias("edits"))
+    item_ids = F.sort_array(F.flatten(F.collect_list(F.array("item_id")))).alias("item_ids")
+    items = leaks.agg(item_ids, F.min("edits").alias("edits"), (F.max("item_chars") >= min_item_chars).alias("telling"))
     return documents.select(row_key(documents).alias("row")).join(items, "row", "left").selectExpr(
-        "row.doc_id", "edits IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids", "edits"
+        "row.doc_id", "coalesce(telling, false) AS contaminated", "coalesce(item_ids, array()) AS item_ids", "edits"
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), min_item_chars: int = MIN_ITEM_CHARS
+) -> DataFrame:
     """The rows, with all their columns, that ``flag_contaminated`` does not flag."""
-    leaks = find_leaks(documents, benchmark, rule).select("row")
+    leaks = find_leaks(documents, benchmark, rule).where(F.col("item_chars") >= min_item_chars).select("row")
     return documents.join(leaks, row_key(documents) == leaks["row"], "left_anti")
 
 
-def _blocks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[tuple[list, list[str]]]:
-    """Ids and normalised texts, ``block_chars`` at most at a time. A longer item is cut so that no window is lost."""
-    if block_chars < 2 * rule.window:
-        raise ValueError("A block must have room for two windows.")
-    item_ids, passages, size = [], [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("long"), whole_text()).toLocalIterator():
-        text = normalise(text)
-        if len(text) < rule.min_length:
-            continue
-        for start in range(0, max(len(text) - rule.window, 0) + 1, block_chars - rule.window + 1):
+class _Block:
+    """Passages ``(item_id, item_chars, text)``: the long ones in a q-gram index, and the others in an automaton."""
+
+    def __init__(self, passages: list[tuple[int | None, int, str]], rule: MatchRule):
+        long = [passage for passage in passages if len(passage[2]) >= rule.min_length]
+        self._items = [passage[:2] for passage in long]
+        self._index = QGramIndex([text for *_, text in long], rule) if long else None
+        self._short = ahocorasick.Automaton()
+        for item_id, _, text in passages:
+            if len(text) < rule.min_length:
+                if text not in self._short:
+                    self._short.add_word(text, (len(text), set()))
+                self._short.get(text)[1].add(item_id)
+        self._short.make_automaton()
+
+    def search(self, texts: list[str]) -> Iterator[tuple[int, int | None, int, int]]:
+        """The number of a normalised text, an item's id and length, and the edits between them."""
+        if self._index:
+            for number, passage, edits in self._index.search(texts).T.tolist():
+                yield number, *self._items[passage], edits
+        for number, text in enumerate(texts if len(self._short) else ()):
+            hits = ((last + 1, size, item_ids) for last, (size, item_ids) in self._short.iter(text))
+            whole = ((size, ids) for end, size, ids in hits if _is_boundary(text, end - size) and _is_boundary(text, end))
+            yield from {(number, item_id, size, 0) for size, item_ids in whole for item_id in item_ids}
+
+
+def _is_boundary(text: str, offset: int) -> bool:
+    """False between two digits or cased letters. Scripts without case may also be without spaces."""
+    around = text[offset - 1 : offset + 1] if offset else ""
+    return len(around) < 2 or not all(character.islower() or character.isdigit() for character in around)
+
+
+def _index(rule: MatchRule, block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of ``block_chars`` at most. A longer item is cut so that no window is lost."""
+
+    def finished() -> pa.RecordBatch:
+        return pa.record_batch({"block": [pickle.dumps(_Block(passages, rule))]})
+
+    passages, size = [], 0
+    for item in (item for batch in batches for item in batch.to_pylist()):
+        text = normalise(item["text"])
+        for start in range(0, max(len(text) - rule.window + 1, bool(text)), block_chars - rule.window + 1):
             passage = text[start : start + block_chars]
             if size + len(passage) > block_chars:
-                yield item_ids, passages
-                item_ids, passages, size = [], [], 0
-            item_ids.append(item_id)
-            passages.append(passage)
+                yield finished()
+                passages, size = [], 0
+            passages.append((item["item_id"], len(text), passage))
             size += len(passage)
     if passages:
-        yield item_ids, passages
+        yield finished()
+
+
+@lru_cache(maxsize=1)
+def _blocks_in(file: str) -> list[_Block]:
+    return [pickle.loads(block.as_buffer()) for block in pq.read_table(SparkFiles.get(file), use_threads=False)["block"]]
 
 
-def _search(block: Broadcast, chunk: pa.RecordBatch) -> dict:
-    item_ids, index = block.value
-    texts, passages, edits = index.search([normalise(text) for text in chunk["text"].to_pylist()])
-    return {"row": chunk["row"].take(texts), "item_id": item_ids.take(passages), "edits": edits}
+def _search(files: list[str], chunk: pa.RecordBatch) -> dict:
+    texts = [normalise(text) for text in chunk["text"].to_pylist()]
+    hits = [hit for file in files for block in _blocks_in(file) for hit in block.search(texts)]
+    numbers, item_ids, item_chars, edits = zip(*hits) if hits else [()] * 4
+    rows = chunk["row"].take(np.array(numbers, np.int64))
+    return {"row": rows, "item_id": item_ids, "item_chars": item_chars, "edits": edits}

@@ -24,7 +24,7 @@ class MatchRule:
     """A text matches a passage if it holds any ``window`` consecutive characters of it, give or take ``max_edits``.
 
     The default window is about thirteen words. A shorter passage must occur whole, with proportionally fewer edits.
-    One under ``min_length`` characters would be found in innocent texts too, and is no evidence of a leak.
+    One under ``min_length`` characters has too few q-grams to filter by, and must occur exactly.
     """
 
     window: int = 80

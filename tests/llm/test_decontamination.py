@@ -82,10 +82,32 @@ def test_reformatted_altered_and_partial_copies_among_odd_rows(spark):
     given = table(spark, clean + leaks)
     flagged = [(row.doc_id, *row.item_ids, row.edits) for row in flag_contaminated(given, benchmark).collect()]
     expected = [(20, 1, 0), (21, 1, 0), (22, 1, 1), (None, None, 0), (10, 1, 0)]
-    assert bag(flagged) == bag(expected + [(doc_id, None) for doc_id, _ in clean])
+    assert bag(flagged) == bag(expected + [(4, 5, 0) if text == "one" else (doc_id, None) for doc_id, text in clean])
     assert bag(drop_contaminated(given, benchmark).collect()) == bag(table(spark, clean).collect())
 
 
+def test_short_items_are_found_as_whole_words_and_the_caller_decides_what_they_prove(spark):
+    question = "What is the capital of Tuvalu?"
+    benchmark = table(spark, [(1, question), (2, "cap"), (3, "CAP"), (4, "首都")], "item_id")
+    given = table(spark, [(1, question), (2, f"Q:{question.upper()}A"), (3, f"Some{question}"), (4, "a cap."), (5, "的首都是")])
+    assert sorted(flag_contaminated(given, benchmark).drop("edits").collect()) == [
+        (1, True, [1]),
+        (2, True, [1]),
+        (3, False, []),
+        (4, False, [2, 3]),
+        (5, False, [4]),
+    ]
+    assert [row.doc_id for row in drop_contaminated(given, benchmark, min_item_chars=1).collect()] == [3]
+
+
+def test_ten_blocks_cost_one_scan_of_the_corpus(spark, tmp_path, scanned):
+    items = [(number, prose(60 + number, 20)) for number in range(10)]
+    table(spark, items).write.parquet(str(tmp_path / "corpus"))
+    found = find_leaks(spark.read.parquet(str(tmp_path / "corpus")), table(spark, items, "item_id"), block_chars=200)
+    assert bag(found.select("row.doc_id", "item_id").collect()) == bag((number, number) for number in range(10))
+    assert sum(scans.total() for scans in scanned) == 10
+
+
 def test_blocks_and_cut_items_lose_no_window(spark):
     item = prose(54, 50)
     documents = table(spark, [(at, item[at : at + 82]) for at in range(len(item) - 81)])
