@@ -3,9 +3,9 @@
 from itertools import product
 from typing import NamedTuple
 
-# What a licence asks of those who reuse a text, from least to most.
-TERMS = ("public-domain", "permissive", "share-alike", "non-commercial", "no-derivatives", "reserved")
-PUBLIC_DOMAIN, PERMISSIVE, SHARE_ALIKE, NON_COMMERCIAL, NO_DERIVATIVES, RESERVED = TERMS
+# What a licence asks of those who reuse a text, from least to most. An unknown one may ask anything.
+TERMS = ("public-domain", "permissive", "share-alike", "non-commercial", "no-derivatives", "unknown", "reserved")
+PUBLIC_DOMAIN, PERMISSIVE, SHARE_ALIKE, NON_COMMERCIAL, NO_DERIVATIVES, UNKNOWN, RESERVED = TERMS
 
 
 class Template(NamedTuple):
@@ -14,8 +14,11 @@ class Template(NamedTuple):
     wording: str
 
 
+# This template names no licence itself. An expression of identifiers follows it.
+SPDX_TAG = Template("SPDX", UNKNOWN, "SPDX-License-Identifier")
+
 # Every template holds one of these, in any case. Only the text around them is examined.
-CUES = ("licen", "reserved", "permission", "permitted", "domain", "cc by", "cc-by", "cc0", "commons")
+CUES = ("licen", "reserved", "permission", "permitted", "domain", "cc by", "cc-by", "cc0", "commons", "gpl")
 
 # Words whose presence, absence or change makes another licence of a notice, as does any word with a digit.
 DECISIVE_WORDS = frozenset(
@@ -44,9 +47,13 @@ _SOFTWARE = {
     ("MIT", PERMISSIVE): [
         "under the MIT License",
         "under the terms of the MIT License",
+        "The MIT License (MIT)",
+        "MIT License Copyright",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ],
+    ("MIT-0", PUBLIC_DOMAIN): ["under the MIT No Attribution License"],
+    ("0BSD", PUBLIC_DOMAIN): ["BSD Zero Clause License"],
     ("ISC", PERMISSIVE): [
         "under the ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -60,10 +67,15 @@ _SOFTWARE = {
     ("BSD", PERMISSIVE): [_BSD_CONDITIONS],
     ("BSD-2-Clause", PERMISSIVE): ["under the BSD 2-Clause License"],
     ("BSD-3-Clause", PERMISSIVE): ["under the BSD 3-Clause License"],
-    ("Apache-2.0", PERMISSIVE): ["under the Apache License, Version 2.0", "under the Apache License 2.0"],
+    ("Apache-2.0", PERMISSIVE): [
+        "under the Apache License, Version 2.0",
+        "under the Apache License 2.0",
+        "Apache License, Version 2.0",
+    ],
     ("MPL-2.0", SHARE_ALIKE): [
         "subject to the terms of the Mozilla Public License, v. 2.0",
         "under the Mozilla Public License, Version 2.0",
+        "Mozilla Public License Version 2.0",
     ],
     ("EPL-2.0", SHARE_ALIKE): ["under the terms of the Eclipse Public License 2.0"],
     ("GFDL-1.3", SHARE_ALIKE): ["under the terms of the GNU Free Documentation License, Version 1.3"],
@@ -107,6 +119,9 @@ def _templates() -> tuple[Template, ...]:
         wordings[identifier, SHARE_ALIKE] = [
             f"under the {name}, version {version}",
             f"under the terms of the {name} as published by the Free Software Foundation, either version {version}",
+            f"{name} Version {version}",
+            f"{name} v{version}",
+            *(f"{lead} {identifier}" for lead in ("under", "under the", "GNU")),
         ]
     for clauses in (2, 3):
         bsd = f"BSD-{clauses}-Clause", PERMISSIVE
@@ -117,9 +132,10 @@ def _templates() -> tuple[Template, ...]:
     named = [
         Template(identifier, terms, wording)
         for (identifier, terms), known in wordings.items()
-        for wording in [*known, f"SPDX-License-Identifier: {identifier}"]
+        for wording in [*known, f"License: {identifier}"]
     ]
-    return (*named, Template("All-Rights-Reserved", RESERVED, "All rights reserved"))
+    brief = [Template(identifier, terms, f"licensed under {identifier}") for identifier, terms in _SOFTWARE]
+    return (*named, *brief, SPDX_TAG, Template("All-Rights-Reserved", RESERVED, "All rights reserved"))
 
 
 TEMPLATES = _templates()

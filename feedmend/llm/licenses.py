@@ -6,7 +6,7 @@ save most are then aligned with the block word by word, and their exact differen
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache, partial
 from itertools import groupby
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.llm.corpus import map_chunks, texts_of
-from feedmend.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, TERMS, Template
+from feedmend.llm.license_templates import CUES, DECISIVE_WORDS, SPDX_TAG, TEMPLATES, TERMS, UNKNOWN, Template
 
 # A template is aligned if it saves this share of what it saves on its own wording.
 MIN_SAVING = 0.15
@@ -32,8 +32,20 @@ _NOTICES = (
     "start: long, end: long, license: string, terms: string, saving: double, differences: array<string>>>"
 )
 _CUE = re.compile("|".join(cue.replace(" ", r"\s+") for cue in CUES), re.IGNORECASE)
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-_DENIALS, _DENIAL_REACH = {"not", "never"}, 3
+_WORD = re.compile(r"[vV]?\d+(?:\.\d+)*|(?:(?![vV]\d)[^\W\d_])+")
+
+# A clause ends at punctuation, at a blank line, before a line that starts with a capital, and at some conjunctions.
+_CLAUSE_END = re.compile(
+    r"[.!?;:,)]\s|\s[-–—|]\s|\n[^\w\n]*\n|\n\W*(?=[A-Z])|(?i:\b(?:and|but|except|unless|only|other than)\b)"
+)
+_DENIAL = re.compile(r"\b(?:not|cannot|never|neither|nor|no\W+longer|nothing|none)\b|n['’]t\b", re.IGNORECASE)
+_GOVERNED = re.compile(r"\b(?:under|subject)\b", re.IGNORECASE)
+_LONGEST_CLAUSE = 200
+
+_IDENTIFIER = r"[A-Za-z0-9](?:[\w.:-]*\w)?\+?"
+_OPERAND = rf"[( \t]*{_IDENTIFIER}(?:[ \t]*\))*"
+_EXPRESSION = re.compile(rf":\W*?{_OPERAND}(?:[ \t]*\b(?:AND|OR|WITH|and|or|with)\b(?:\W*?\n\W*?)?{_OPERAND})*")
+_LATER_VERSIONS = re.compile(r"(?:-only|-or-later|\+)\Z")
 
 # Short matches and optimal parsing: a greedy parser's luck would vary more than a short template saves.
 _COMPRESSION = {"window_log": 14, "hash_log": 12, "chain_log": 12, "search_log": 4, "min_match": 4}
@@ -53,7 +65,11 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
 
     A notice has its span in code points, the template's relative saving, and the words that it lacks (``-word``) or
     adds (``+word``). Case, punctuation and line breaks do not matter. Where templates compete for the same words, the
-    one that matches most of them wins, then the greater saving. A notice just after "not" or "never" does not count.
+    one that matches most of them wins, then the greater saving, then the later span and name. A notice that its own
+    clause denies does not count.
+
+    Each identifier in an SPDX expression is a notice, under its own spelling and with the terms of the whole: the
+    strictest for AND, and the mildest for OR. An identifier without a template has the terms ``unknown``.
 
     Rows are scanned on their own, whole, and without a shuffle. A text without a notice, also a null or empty one, has
     empty lists and null terms. Null ids stay null, and repeated rows give repeated results.
@@ -81,17 +97,22 @@ class LicenseScanner:
         def scale(template: Template) -> int:
             return len(template.wording).bit_length()
 
+        self._terms = {template.license.lower(): template.terms for template in templates}
         self._scales = [TemplateSet(list(similar)) for _, similar in groupby(sorted(templates, key=scale), scale)]
 
     def notices(self, text: str) -> list[Notice]:
         """The confirmed notices of a text, in its order and without overlaps."""
         chosen, taken = [], np.zeros(len(text), bool)
-        for _, notice in sorted((found for scale in self._scales for found in scale.search(text)), reverse=True):
+        for _, notice in sorted(self._candidates(text), reverse=True):
             if not taken[notice.start : notice.end].any():
-                taken[notice.start : notice.end] = True
-                chosen.append(notice)
+                named = _named_after(notice, text, self._terms) if notice.license == SPDX_TAG.license else [notice]
+                taken[notice.start : max(one.end for one in [notice, *named])] = True
+                chosen += named
         return sorted(chosen)
 
+    def _candidates(self, text: str) -> Iterator[tuple[tuple, Notice]]:
+        return (found for scale in self._scales for found in scale.search(text))
+
 
 class TemplateSet:
     """Templates of similar length, each with a compressor that has its wording as a raw dictionary."""
@@ -138,10 +159,9 @@ class TemplateSet:
             if not _tolerable([f"-{word}" for word in wording if word not in present], wording):
                 continue
             for first, stop, differences in _occurrences(wording, words):
-                lead_in = words[max(first - _DENIAL_REACH, 0) : first]
-                if _tolerable(differences, wording) and _DENIALS.isdisjoint(lead_in):
+                if _tolerable(differences, wording) and not _is_denied(text, found[first]):
                     span = found[first].start(), found[stop - 1].end()
-                    merit = len(wording) - len(differences), saving
+                    merit = template == SPDX_TAG, len(wording) - len(differences), saving
                     yield merit, Notice(*span, template.license, template.terms, saving, differences)
 
 
@@ -155,7 +175,38 @@ def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
 
 
 def _spelling(word: str) -> str:
-    return word.lower().replace("licenc", "licens")
+    """One spelling of "licence", and of the versions v3, 3 and 3.0."""
+    word = word.lower()
+    return word.removeprefix("v").removesuffix(".0") if word[-1].isdigit() else word.replace("licenc", "licens")
+
+
+def _is_denied(text: str, first_word: re.Match) -> bool:
+    """A denial reaches a notice through "under" or "subject to" in the same clause, or by standing right before it."""
+    clause = _CLAUSE_END.split(text[max(first_word.start() - _LONGEST_CLAUSE, 0) : first_word.end()])[-1]
+    *before, after = _DENIAL.split(clause)
+    return bool(before) and (bool(_GOVERNED.search(after)) or len(_WORD.findall(after)) == 1)
+
+
+def _named_after(tag: Notice, text: str, known_terms: Mapping[str, str]) -> list[Notice]:
+    """The licences of the expression that follows an SPDX tag. Exceptions, after WITH, only grant more."""
+    if not (expression := _EXPRESSION.match(text, tag.end)):
+        return []
+    # For each open parenthesis, the rank in ``TERMS`` of each alternative so far.
+    named, alternatives, previous = [], [[0]], ""
+    for token in re.compile(rf"[()]|{_IDENTIFIER}").finditer(text, *expression.span()):
+        word, rank = token[0].lower(), 0
+        if word == "(":
+            alternatives.append([0])
+        elif word == ")":
+            rank = min(alternatives.pop()) if len(alternatives) > 1 else 0
+        elif word == "or":
+            alternatives[-1].append(0)
+        elif word != "and" and "with" not in (word, previous):
+            named.append(token)
+            rank = TERMS.index(known_terms.get(_LATER_VERSIONS.sub("", word), UNKNOWN))
+        alternatives[-1][-1], previous = max(alternatives[-1][-1], rank), word
+    terms = TERMS[max(map(min, alternatives))]
+    return [Notice(*token.span(), token[0], terms, tag.saving, []) for token in named]
 
 
 def _tolerable(differences: list[str], wording: list[str]) -> bool:

@@ -1,15 +1,17 @@
 """The notices here are made up for the tests, and license nothing."""
 
+import random
 import textwrap
 
 import pytest
 
 from feedmend.llm import jobs
-from feedmend.llm.license_templates import TEMPLATES, Template
+from feedmend.llm.license_templates import SPDX_TAG, TEMPLATES, Template
 from feedmend.llm.licenses import LicenseScanner, TemplateSet, scan_licenses
 from tests.llm.corpora import bag, odd_rows, prose, table
 
 SCANNER = LicenseScanner(TEMPLATES)
+WORDED = [template for template in TEMPLATES if template != SPDX_TAG]
 
 SAMPLE_LINES = {
     "All rights reserved": "All-Rights-Reserved",
@@ -34,14 +36,14 @@ def test_sample_notices_equal_searching_for_their_lines(spark, sample_dir, sampl
 
 @pytest.mark.parametrize("filler", [0, 5, 300])
 def test_every_template_is_found_as_itself_when_wrapped_in_a_comment(filler):
-    for number, template in enumerate(TEMPLATES):
+    for number, template in enumerate(WORDED):
         comment = textwrap.indent(textwrap.fill(template.wording, 40), " * ")
         assert licenses(f"{prose(number, filler)}\n{comment}\n{prose(number + 1, filler)}") == [template.license]
 
 
 def test_compression_ranks_the_right_template_first_and_none_for_prose():
     templates = TemplateSet(TEMPLATES)
-    best, saving = templates.rank(f"{prose(1)} under the apache license version 2.0 {prose(2)}".split())[0]
+    best, saving = templates.rank(f"{prose(1)} under the apache license version 2 {prose(2)}".split())[0]
     assert TEMPLATES[best].license == "Apache-2.0" and saving > 0.5
     assert templates.rank(prose(1).split()) == []
 
@@ -51,6 +53,11 @@ def test_compression_ranks_the_right_template_first_and_none_for_prose():
     [
         "Licensed under the Apache License, Version 1.1.",
         "This is not released under the MIT License.",
+        "This isn't under the MIT License",
+        "It is no longer under the MIT License.",
+        "// The manual may not be copied or\n// changed under the terms of the GNU General Public License, version 3",
+        "It is neither under the MIT License nor under GPLv3.",
+        "Use the SPDX-License-Identifier tag.",
         "under the GNU Library General Public License, version 2",
         "She lost her driving licence, and all seats were reserved.",
         "Permission is not hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -61,6 +68,58 @@ def test_wording_that_compresses_alike_but_says_something_else(text):
     assert licenses(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Do not copy. All rights reserved.", "All-Rights-Reserved"),
+        ("Not for resale. All rights reserved.", "All-Rights-Reserved"),
+        ("DO NOT COPY ALL RIGHTS RESERVED", "All-Rights-Reserved"),
+        ("Generated file, do not edit.\nSPDX-License-Identifier: GPL-3.0", "GPL-3.0"),
+        ("# do not edit\n# Licensed under the MIT License", "MIT"),
+        ("You may not use this file except under the Apache License, Version 2.0", "Apache-2.0"),
+        ("It is not under the MIT License but under the GPL v2.", "GPL-2.0"),
+        ("License: MIT", "MIT"),
+        ("License: MIT-0", "MIT-0"),
+        ("Licence: CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("Licensed under GPLv3", "GPL-3.0"),
+        ("   GNU LESSER GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007", "LGPL-3.0"),
+    ],
+)
+def test_short_forms_titles_and_notices_after_an_unrelated_denial(text, expected):
+    assert licenses(text) == licenses(f"{prose(1)}.\n{text}\n{prose(2)}") == [expected]
+
+
+@pytest.mark.parametrize(
+    ("expression", "names", "terms"),
+    [
+        ("MIT AND GPL-3.0-only", "MIT GPL-3.0-only", "share-alike"),
+        ("MIT-0", "MIT-0", "public-domain"),
+        ("(GPL-2.0+ WITH Linux-syscall-note OR MIT)", "GPL-2.0+ MIT", "permissive"),
+        ("MIT OR ISC AND CC-BY-NC-4.0", "MIT ISC CC-BY-NC-4.0", "permissive"),
+        ("(MIT OR ISC) AND\n * CC-BY-NC-4.0", "MIT ISC CC-BY-NC-4.0", "non-commercial"),
+        ("MIT AND LicenseRef-Otterworks.", "MIT LicenseRef-Otterworks", "unknown"),
+    ],
+)
+def test_an_spdx_expression_is_read_whole(expression, names, terms):
+    text = f"/* SPDX-License-Identifier: {expression} */\nand more"
+    found = [(text[notice.start : notice.end], notice.license, notice.terms) for notice in SCANNER.notices(text)]
+    assert found == [(name, name, terms) for name in names.split()]
+
+
+def test_cues_and_compression_lose_nothing_that_aligning_every_template_finds(monkeypatch):
+    source, texts = random.Random(1), []
+    for number, template in enumerate(WORDED):
+        wording = template.wording.split()
+        # Long notices are damaged on purpose.
+        for _ in range(source.randint(0, len(wording) // 7)):
+            wording[source.randrange(len(wording))] += source.choice([" also", "s"])
+        texts.append(" ".join([prose(number, source.randrange(40)), *wording, prose(number + 1, 20)]))
+    filtered = list(map(licenses, texts))
+    monkeypatch.setattr(TemplateSet, "_blocks", lambda _, text: [(0, len(text))])
+    monkeypatch.setattr("feedmend.llm.licenses.MIN_SAVING", -float("inf"))
+    assert filtered == list(map(licenses, texts)) and sum(map(bool, filtered)) > 0.9 * len(texts)
+
+
 def test_older_creative_commons_versions_are_told_apart():
     assert licenses("Available under the Creative Commons Attribution-ShareAlike 3.0 terms.") == ["CC-BY-SA-3.0"]
     assert licenses("Photo under CC BY-NC-ND 2.0; map under CC BY 2.5") == ["CC-BY-NC-ND-2.0", "CC-BY-2.5"]
