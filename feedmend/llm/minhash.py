@@ -63,9 +63,17 @@ def sketch(chunk: pa.RecordBatch, width: int, bands: TensoredBands) -> dict:
 
 
 def shingle_lists(chunk: pa.RecordBatch, width: int) -> dict:
-    """Each text's ``id`` and the distinct hashes of its ``shingles``."""
-    shingles, sizes = _shingle_hashes(Words(chunk["text"], LOWER_CASE), width)
-    return {"id": chunk["doc_id"], "shingles": list_array(sizes, shingles.view(np.int64))}
+    """Replace each text by the distinct hashes of its full ``shingles``, and the ``places`` where they first stand."""
+    words = Words(chunk["text"], LOWER_CASE)
+    starts, counts = words.window_starts(width)
+    by_text = np.split(words.window_hashes(width)[starts].view(np.int64), offsets_of(counts)[1:-1])
+    shingles, places = zip(*(np.unique(own, return_index=True) for own in by_text))
+    sizes = np.array(list(map(len, shingles)))
+    return dict(zip(chunk.column_names, chunk.columns)) | {
+        "n_shingles": sizes,
+        "shingles": list_array(sizes, np.concatenate(shingles)),
+        "places": list_array(sizes, np.concatenate(places).astype(np.int32)),
+    }
 
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:

@@ -6,8 +6,8 @@
    number of comparisons in proportion to its size.
 4. Buckets that still span several groups are settled exactly: members outside the largest group meet those of other
    groups, in tiles of bounded size, and a bound that never errs rules out most of them before any text is moved.
-5. Where those outsiders are many, as when documents share a long passage and little else, the members are first dealt
-   into new buckets by their rarest shingles (prefix filtering; Xiao et al., 2008). That loses no link either.
+5. Where those outsiders are many, as among pages from one template, the members are first dealt into new buckets by
+   how they differ from their family's consensus (``families``). That loses no link either.
 
 Every link of steps 3 to 5 is confirmed on the two full sets of shingles. No bucket is capped.
 """
@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmend.llm.corpus import SizedScratch, map_chunks, prompt_shuffle_cleanup, texts_of
+from feedmend.llm.families import narrow_families
 from feedmend.llm.minhash import PARITY_WORDS, SKETCHES, TensoredBands, shingle_lists, shingle_set, sketch
-from feedmend.operators.evaluation import evaluate_once
-from feedmend.operators.graphs import connected_components
+from feedmend.operators.graphs import connected_components, connected_groups
 from feedmend.operators.skew import lookup
 from feedmend.storage.scratch import Scratch, keep_result
 
@@ -94,11 +94,15 @@ def drop_near_duplicates(
     Of rows that share an id, the one with the least text stays. Rows with a null id all stay, and so do texts without
     words.
     """
-    losers = find_near_duplicates(documents, similarity, bands).where("NOT kept").select("doc_id")
-    winners = documents.where("doc_id IS NOT NULL").join(losers, documents["doc_id"] == losers["doc_id"], "left_anti")
+    by_id = find_near_duplicates(documents, similarity, bands).where("doc_id IS NOT NULL").groupBy("doc_id", "kept")
+    notable = by_id.count().where("count > 1 OR NOT kept")
+    notable, found = Scratch(documents.sparkSession, "result").keep_and_measure(notable, repeated=F.count_if("kept"))
+    single = documents.join(notable, documents["doc_id"] == notable["doc_id"], "left_anti")
+    if not found["repeated"]:
+        return single
+    repeated = documents.join(notable.where("kept"), documents["doc_id"] == notable["doc_id"], "left_semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    once_each = winners.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
-    return once_each.union(documents.where("doc_id IS NULL"))
+    return repeated.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*").union(single)
 
 
 def _sharing_half_keys(sketches: DataFrame) -> DataFrame:
@@ -126,33 +130,59 @@ def _hub_pairs(candidates: DataFrame) -> DataFrame:
 def _remaining_pairs(grouped: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Pairs among which are all that share a bucket, are not connected yet and are similar enough."""
     members = grouped.selectExpr("*", _TABLE_KEYS)
-    is_crowded = F.col("outsiders") > FEW_OUTSIDERS
-    divided, counts = scratch.keep_and_measure(_divided(members, _BUCKET), crowded=F.count_if(is_crowded))
-    in_first_table = "slice(array_intersect(a.half_keys, b.half_keys), 1, 2) = array(first_key, second_key)"
-    pairs = _across_groups(members, divided.where(~is_crowded), _BUCKET, similarity).where(in_first_table)
-    pairs = pairs.select("high", "low")
-    if counts["crowded"]:
-        crowd = lookup(members, divided.where(is_crowded), _BUCKET, "left_semi").selectExpr("id AS doc_id").distinct()
-        rare = _rarest_shingles(texts.join(crowd, "doc_id", "left_semi"), similarity, scratch)
-        redealt = scratch.keep(rare.join(grouped.drop("half_keys"), ["id", "n_shingles"]))
-        more = _across_groups(redealt, scratch.keep(_divided(redealt, ["shingle"])), ["shingle"], similarity)
-        pairs = pairs.union(more.select("high", "low")).distinct()
-    return pairs
-
-
-def _divided(members: DataFrame, bucket: list[str]) -> DataFrame:
-    """The buckets with several groups: their ``size``, their ``largest`` group, and how many are outside it."""
-    shares = members.groupBy(*bucket, "group_id").count().groupBy(*bucket)
+    is_crowded = F.col("leaders") > FEW_OUTSIDERS
+    divided, counts = scratch.keep_and_measure(_divided(members), crowded=F.count_if(is_crowded))
+    few = lookup(members, divided.where(~is_crowded), _BUCKET, "inner").withColumn("leads", F.expr("group_id != largest"))
+    if not counts["crowded"]:
+        return _in_first_table(few, similarity)
+
+    crowds = lookup(members, divided.where(is_crowded), _BUCKET, "left_semi")
+    families = connected_groups(crowds.select("id", F.xxhash64(*_BUCKET).alias("handle")), scratch)
+    families = scratch.keep(families.toDF("id", "family"))
+    # A family settles all pairs of its members, so elsewhere only those outside a bucket's largest family need lead.
+    kin = few.join(families, "id", "left").withColumn("family", F.coalesce("family", "id"))
+    mixed = _divided(kin.withColumn("group_id", F.col("family"))).toDF(*_BUCKET, "size", "main_family", "strangers")
+    fewer = lookup(kin, mixed.drop("size"), _BUCKET, "inner").withColumns(
+        {"leads": F.expr("if(strangers < leaders, family != main_family, leads)"), "leaders": F.least("strangers", "leaders")}
+    )
+    return _in_first_table(fewer, similarity).union(_in_families(families, grouped, texts, similarity, scratch)).distinct()
+
+
+def _in_first_table(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of some buckets, each only from the first table in which it meets."""
+    columns = *_BUCKET, "id", "n_shingles", "parity", "half_keys", "group_id", "leads", "leaders", "size"
+    pairs = _across_groups(members.select(*columns), _BUCKET, similarity)
+    is_first = "slice(array_intersect(a.half_keys, b.half_keys), 1, 2) = array(first_key, second_key)"
+    return pairs.where(is_first).select("high", "low")
+
+
+def _in_families(
+    families: DataFrame, grouped: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    placed = families.join(grouped.select("id", "group_id").distinct(), "id").join(texts.toDF("id", "text"), "id")
+    schema = "id long, family long, group_id long, n_shingles long, shingles array<long>, places array<int>"
+    listed = map_chunks(placed, partial(shingle_lists, width=similarity.shingle_words), schema)
+    numbered = scratch.keep(listed.withColumn("member", F.monotonically_increasing_id()))
+    by_size, buckets = narrow_families(numbered, similarity.min_percent, scratch)
+    redealt = buckets.join(grouped.select("id", "n_shingles", "parity"), ["id", "n_shingles"])
+    return by_size.union(_across_groups(redealt, ["bucket"], similarity).select("high", "low"))
+
+
+def _divided(members: DataFrame) -> DataFrame:
+    """The buckets with several groups: their ``size``, their ``largest`` group, and the ``leaders`` outside it."""
+    shares = members.groupBy(*_BUCKET, "group_id").count().groupBy(*_BUCKET)
     sized = shares.agg(F.max(F.struct("count", "group_id")).alias("top"), F.sum("count").alias("size"))
-    described = sized.selectExpr(*bucket, "size", "top.group_id AS largest", "size - top.count AS outsiders")
-    return described.where("outsiders > 0")
+    described = sized.selectExpr(*_BUCKET, "size", "top.group_id AS largest", "size - top.count AS leaders")
+    return described.where("leaders > 0")
+
 
+def _across_groups(members: DataFrame, bucket: list[str], similarity: Similarity) -> DataFrame:
+    """Let each member that ``leads`` meet all of its bucket, which has so many ``leaders`` and this ``size``.
 
-def _across_groups(members: DataFrame, divided: DataFrame, bucket: list[str], similarity: Similarity) -> DataFrame:
-    """Members ``a`` and ``b`` of a bucket whose groups differ, and whose sizes and parity bits allow for a link."""
-    member = F.struct(*members.drop(*bucket, "rarity").columns)
-    placed = lookup(members, divided, bucket, "inner")
-    rows, columns = f"ceil(outsiders / {TILE_ROWS})", f"ceil(size / {TILE_ROWS})"
+    Returns the pairs ``a`` and ``b`` whose groups differ, and whose sizes and parity bits allow for a link.
+    """
+    member = F.struct(*members.drop(*bucket, "leaders", "size").columns)
+    rows, columns = f"ceil(leaders / {TILE_ROWS})", f"ceil(size / {TILE_ROWS})"
 
     def one_of(count: str, name: str) -> Column:
         return F.expr(f"pmod(xxhash64(id), {count}) AS {name}")
@@ -160,13 +190,12 @@ def _across_groups(members: DataFrame, divided: DataFrame, bucket: list[str], si
     def each_of(count: str, name: str) -> Column:
         return F.expr(f"explode(sequence(0, {count} - 1)) AS {name}")
 
-    outsiders = placed.where("group_id != largest")
-    left = outsiders.select(*bucket, one_of(rows, "tile_row"), each_of(columns, "tile_column"), member.alias("a"))
-    tiles = each_of(rows, "tile_row"), one_of(columns, "tile_column")
-    right = placed.select(*bucket, *tiles, member.alias("b"), "largest")
+    leaders = members.where("leads")
+    left = leaders.select(*bucket, one_of(rows, "tile_row"), each_of(columns, "tile_column"), member.alias("a"))
+    right = members.select(*bucket, each_of(rows, "tile_row"), one_of(columns, "tile_column"), member.alias("b"))
     differing_bits = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(PARITY_WORDS))
     possible = f"""
-        a.group_id != b.group_id AND (b.group_id = largest OR a.id < b.id)
+        a.group_id != b.group_id AND (NOT b.leads OR a.id < b.id)
         AND greatest(abs(a.n_shingles - b.n_shingles), {differing_bits}) * {100 + similarity.min_percent}
             <= (a.n_shingles + b.n_shingles) * {100 - similarity.min_percent}
     """
@@ -174,26 +203,6 @@ def _across_groups(members: DataFrame, divided: DataFrame, bucket: list[str], si
     return pairs.selectExpr("*", "greatest(a.id, b.id) AS high", "least(a.id, b.id) AS low")
 
 
-def _rarest_shingles(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """``(id, n_shingles, shingle)`` for each shingle that could be the rarest one which a linked pair has in common.
-
-    The pair's overlap would then lie among the ``remaining`` shingles, from that one up to the commonest, so these
-    must be enough for a link with the smallest document that has the shingle in the same role.
-    """
-    list_chunk = partial(shingle_lists, width=similarity.shingle_words)
-    listed = scratch.keep(map_chunks(texts, list_chunk, "id long, shingles array<long>"))
-    described = evaluate_once(listed, version=F.hash("shingles"), n_shingles=F.size("shingles"))
-    held = described.select("id", "version", "n_shingles", F.explode("shingles").alias("shingle"))
-    shared = lookup(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"], "inner")
-    commonest_first = Window.partitionBy("id", "version").orderBy(F.desc("count"), "shingle")
-    ranked = shared.withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
-    percent = similarity.min_percent
-    rarest = scratch.keep(ranked.where(f"100 * remaining >= {percent}L * n_shingles").drop("version", "count"))
-    smallest = rarest.groupBy("shingle").agg(F.min("n_shingles").alias("smallest"))
-    enough = f"{100 + percent} * remaining >= {percent}L * (n_shingles + smallest)"
-    return lookup(rarest, smallest, ["shingle"], "inner").where(enough).select("id", "n_shingles", "shingle")
-
-
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``(high, low)`` pairs whose full sets of shingles are similar enough."""
 

@@ -78,14 +78,45 @@ def test_a_large_family_needs_comparisons_in_proportion_to_its_size(spark, monke
     assert sum(compared) < 5 * 1_500
 
 
-def test_documents_that_share_only_a_long_passage_are_not_compared_with_each_other(spark, monkeypatch):
-    across_groups, compared = near_duplicates._across_groups, []
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs meet in each exact step."""
+    across_groups, counts = near_duplicates._across_groups, []
 
-    def count_comparisons(members, divided, *rest):
-        compared.append(divided.selectExpr("sum(outsiders * size)").first()[0] or 0)
-        return across_groups(members, divided, *rest)
+    def count_comparisons(members, *rest):
+        counts.append(members.selectExpr("sum(leaders)").first()[0] or 0)
+        return across_groups(members, *rest)
 
     monkeypatch.setattr(near_duplicates, "_across_groups", count_comparisons)
+    return counts
+
+
+def templated_pages(count: int) -> Rows:
+    """Each page has words of its own in four places of a template that is no page. Some reuse most of another's places."""
+    source, template, rows = random.Random(2), words(106, 300), []
+    for number in range(count):
+        places = source.sample(range(300), 4) if number % 25 != 1 else [*places[:3], places[3] + number % 7]
+        rows.append((number, " ".join(f"own{number}x{at}" if at in places else word for at, word in enumerate(template))))
+    return rows
+
+
+def test_four_times_the_templated_pages_cost_about_five_times_the_comparisons_and_lose_no_link(spark, compared):
+    costs = []
+    for count in (400, 1_600):
+        rows = templated_pages(count)
+        found = find_near_duplicates(table(spark, rows), Similarity(min_percent=85)).collect()
+        costs.append(sum(compared) - sum(costs))
+
+        numbers = {shingle: number for number, shingle in enumerate(shingles(" ".join(words(106, 300))))}
+        held = np.array([[shingle in own for shingle in numbers] for own in (shingles(text) for _, text in rows)], float)
+        shared, groups = held @ held.T, np.arange(count)
+        for one, other in np.argwhere(100 * shared >= 85 * (2 * 296 - shared)):
+            groups[groups == max(groups[one], groups[other])] = min(groups[one], groups[other])
+        assert [row.component_id for row in sorted(found)] == groups.tolist() != list(range(count))
+    assert costs[1] <= 5 * costs[0] and costs[1] < 20 * 1_600
+
+
+def test_documents_that_share_only_a_long_passage_are_not_compared_with_each_other(spark, compared):
     rows = [(number, f"{prose(105, 200)} {prose(1_000 + number, 30)}") for number in range(1_000)]
     rows.append((1_000, f"{rows[7][1]} and more"))
     assert [row.doc_id for row in find_near_duplicates(table(spark, rows)).where("NOT kept").collect()] == [1_000]
