@@ -1,30 +1,28 @@
 """Find, by fingerprints, the stretches of words that a document shares with one of a lower id.
 
 There is one record for every word of the corpus, so records cross the shuffles in packed blocks, about ten bytes each,
-instead of as rows. Buckets are added as the corpus grows, and a window's bucket comes from a second hash. So the chance
-that its 64-bit fingerprint meets an equal one by accident stays near 1e-13 at every size.
+instead of as rows (``exchange``). Buckets are added as the corpus grows, and a window's bucket comes from a second hash.
+So the chance that its 64-bit fingerprint meets an equal one by accident stays near 1e-13 at every size.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedmend.llm.arrays import changes, equal_runs, mix
-from feedmend.llm.corpus import map_chunks
+from feedmend.llm.corpus import text_chunks
+from feedmend.llm.exchange import BLOCKS, FAN_OUT, Exchange
 from feedmend.llm.words import Words
+from feedmend.workers import ship_library
 
 # Stretches are cut at every so many words of their source, so that copies ask for the same pieces of it.
 PIECE_WINDOWS = 128
 
-# A bucket with more than this is read in several portions.
-_PORTION_BYTES = 32 << 20
-
-_BLOCKS = "bucket int, block binary"
-_WINDOW = np.dtype([("fingerprint", "<u8"), ("doc_id", "<i8"), ("place", "<i4"), ("repeated", "?")])
-_ECHO = np.dtype([("doc_id", "<i8"), ("shift", "<i4"), ("source_id", "<i8"), ("place", "<i4"), ("repeated", "?")])
+_HOLDER = [("doc_id", "<i8"), ("place", "<i4"), ("bucket", "<u4"), ("repeated", "?")]
+_WINDOW = np.dtype([("fingerprint", "<u8"), *_HOLDER])
+_ECHO = np.dtype([("source_id", "<i8"), *_HOLDER, ("shift", "<i4")])
 
 
 def recurring_stretches(texts: DataFrame, width: int, buckets: int) -> DataFrame:
@@ -33,14 +31,24 @@ def recurring_stretches(texts: DataFrame, width: int, buckets: int) -> DataFrame
     Every window of ``width`` words that a document shares with an earlier one lies, wherever it stands in the
     document, within an occurrence of one of these stretches.
     """
-    windows = map_chunks(texts.where("doc_id IS NOT NULL"), partial(_windows, width, buckets), _BLOCKS)
-    echoes = windows.repartitionById(buckets, "bucket").mapInArrow(partial(_echoes, buckets), _BLOCKS)
-    by_document = echoes.repartitionById(buckets, "bucket").groupBy("bucket")
-    schema = "doc_id long, source_id long, start int, n_words int"
-    return by_document.applyInArrow(lambda blocks: _stretches(blocks, width), schema)
+    ship_library(texts.sparkSession)
+    by_window, by_document = Exchange(_WINDOW, buckets, FAN_OUT), Exchange(_ECHO, buckets, FAN_OUT)
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return by_window.pack(_windows(chunk, width, buckets) for chunk in text_chunks(batches))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return by_document.pack(echoes for bucket in by_window.unpack(batches) for echoes in _echoes(bucket, buckets))
 
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_stretches(np.concatenate(list(bucket)), width) for bucket in by_document.unpack(batches))
 
-def _windows(width: int, buckets: int, chunk: pa.RecordBatch) -> dict:
+    windows = by_window.deliver(texts.where("doc_id IS NOT NULL").mapInArrow(fingerprint, BLOCKS))
+    echoes = by_document.deliver(windows.mapInArrow(compare, BLOCKS))
+    return echoes.mapInArrow(chain, "doc_id long, source_id long, start int, n_words int")
+
+
+def _windows(chunk: pa.RecordBatch, width: int, buckets: int) -> np.ndarray:
     """One record per document and distinct window.
 
     Only a window's earliest holder in the chunk goes to the window's own bucket. Its holders in the chunk meet in a
@@ -63,17 +71,19 @@ def _windows(width: int, buckets: int, chunk: pa.RecordBatch) -> dict:
 
     routes = words.window_hashes(width, seed=3)[starts]
     routes = np.concatenate([routes[earliest], routes[shared] + mix(chunk["doc_id"].to_numpy()[:1])])
-    return _pack(records, np.concatenate([earliest, shared]), routes % buckets)
+    records = records.take(np.concatenate([earliest, shared]))
+    records["bucket"] = routes % buckets
+    return records
 
 
-def _echoes(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _echoes(portions: Iterable[np.ndarray], buckets: int) -> Iterator[np.ndarray]:
     """Point every later holder of a window at an earlier one, and route these records by the later document.
 
     Only each window's earliest holder so far is remembered, so a window with countless holders needs no more memory.
     """
     earliest = np.empty(0, _WINDOW)
-    for portion in _portions(batches):
-        windows = np.concatenate([earliest, _unpack(portion, _WINDOW)])
+    for portion in portions:
+        windows = np.concatenate([earliest, portion]) if len(earliest) else portion
         order = np.argsort(windows["fingerprint"])
         _, holders = equal_runs(windows["fingerprint"][order])
         order = order[np.repeat(holders > 1, holders)]
@@ -84,48 +94,22 @@ def _echoes(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         echoes["doc_id"], echoes["repeated"] = shared["doc_id"], shared["repeated"]
         echoes["source_id"], echoes["place"] = sources["doc_id"], sources["place"]
         echoes["shift"] = shared["place"] - sources["place"]
+        echoes["bucket"] = mix(shared["doc_id"]) % buckets
         later = np.flatnonzero(shared["doc_id"] > sources["doc_id"])
-        yield pa.record_batch(_pack(echoes, later, mix(shared["doc_id"][later]) % buckets))
+        yield echoes.take(later)
         earliest = windows.take(np.delete(np.arange(len(windows)), order[later]))
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.BinaryScalar]]:
-    blocks, size = [], 0
-    for batch in batches:
-        for block in batch["block"]:
-            blocks.append(block)
-            size += block.as_buffer().size
-            if size >= _PORTION_BYTES:
-                yield blocks
-                blocks, size = [], 0
-    if blocks:
-        yield blocks
-
-
-def _stretches(blocks: pa.Table, width: int) -> pa.Table:
+def _stretches(echoes: np.ndarray, width: int) -> pa.RecordBatch:
     """Chain windows that follow each other in both documents.
 
     A window that the later document repeats stays alone, because its other occurrences have other neighbours.
     """
-    echoes = _unpack(blocks["block"], _ECHO)
     echoes = echoes.take(np.lexsort([echoes[name] for name in ("place", "shift", "source_id", "doc_id")]))
     echoes = echoes[changes(*(echoes[name] for name in _ECHO.names))]
     places, numbers = echoes["place"], np.arange(len(echoes))
     apart = places - numbers, places // PIECE_WINDOWS, np.where(echoes["repeated"], numbers, -1)
     firsts, windows = equal_runs(echoes["doc_id"], echoes["source_id"], echoes["shift"], *apart)
     columns = [echoes[name][firsts] for name in ("doc_id", "source_id", "place")]
-    return pa.table([*columns, (windows + width - 1).astype(np.int32)], ["doc_id", "source_id", "start", "n_words"])
-
-
-def _pack(records: np.ndarray, chosen: np.ndarray, buckets: np.ndarray) -> dict:
-    """One block per bucket. It holds the records' first bytes, then their second bytes, and so on, to compress well."""
-    keys = np.sort(buckets.astype(np.int64) << 32 | chosen)
-    rows = records.view(np.uint8).reshape(-1, records.itemsize).take(keys & 0xFFFFFFFF, axis=0)
-    firsts, counts = equal_runs(keys >> 32)
-    blocks = [rows[first : first + count].T.copy().tobytes() for first, count in zip(firsts, counts)]
-    return {"bucket": pa.array(keys[firsts] >> 32, pa.int32()), "block": pa.array(blocks, pa.binary())}
-
-
-def _unpack(blocks: Iterable[pa.BinaryScalar], record: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(block.as_buffer(), np.uint8).reshape(record.itemsize, -1) for block in blocks]
-    return np.concatenate([block.T.ravel() for block in planes]).view(record)
+    lengths = (windows + width - 1).astype(np.int32)
+    return pa.record_batch([*columns, lengths], ["doc_id", "source_id", "start", "n_words"])

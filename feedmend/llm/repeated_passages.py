@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already holds.
 
 1. Fingerprints point out the stretches that recur (``recurrences``).
-2. Each stretch is cut from the earlier document itself, which confirms its wording and who held it first.
+2. Each stretch is cut once from the earlier document itself, which confirms its wording and who held it first.
 3. Documents are sharded by id. A shard compiles the passages that concern its documents into Aho-Corasick automata and
    streams all its documents through them, so each document meets one shard's automata however large the corpus is.
 
@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from feedmend.llm.arrays import merge_spans, offsets_of, slices_up_to
 from feedmend.llm.corpus import arrow_schema, map_chunks, partition_count, prompt_shuffle_cleanup, text_bytes, texts_of
+from feedmend.llm.exchange import MAX_PARTITIONS
 from feedmend.llm.recurrences import recurring_stretches
 from feedmend.llm.words import Words
+from feedmend.operators.skew import pair_join
 from feedmend.storage.scratch import Scratch, keep_result
 
+_STRETCH = ["source_id", "start", "n_words"]
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -43,10 +46,12 @@ def remove_repeated_passages(
     shards = partition_count(spark, text_bytes(texts), shard_bytes)
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
     with Scratch(spark) as scratch, prompt_shuffle_cleanup(spark):
-        stretches = recurring_stretches(texts, window_words, shards).groupBy("source_id", shard.alias("shard"))
-        requests = scratch.keep(stretches.agg(F.collect_set(F.array("start", "n_words")).alias("stretches")))
-        sources = requests.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
-        passages = keep_result(map_chunks(sources, _cut_passages, "shard int, source_id long, passage binary"))
+        stretches = recurring_stretches(texts, window_words, shards)
+        requests = scratch.keep(stretches.select(*_STRETCH, shard.alias("shard")).distinct())
+        wanted = requests.groupBy("source_id").agg(F.collect_set(F.array("start", "n_words")).alias("stretches"))
+        sources = scratch.keep(wanted).join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
+        cut = map_chunks(sources, _cut_passages, "source_id long, start int, n_words int, passage binary")
+        passages = keep_result(pair_join(requests, cut, _STRETCH, salt_by="shard").drop("start", "n_words"))
 
     layout = arrow_schema(_RESULT)
 
@@ -60,7 +65,8 @@ def remove_repeated_passages(
         return {name: [result[name] for result in results] for name in layout.names}
 
     sharded = texts.where("doc_id IS NOT NULL").withColumn("shard", shard)
-    left, right = (rows.repartitionById(shards, "shard").groupBy("shard") for rows in (sharded, passages))
+    partitions = min(shards, MAX_PARTITIONS)
+    left, right = (rows.repartitionById(partitions, "shard").groupBy("shard") for rows in (sharded, passages))
     cleaned = left.cogroup(right).applyInArrow(clean_shard, _RESULT)
     return cleaned.union(map_chunks(texts.where("doc_id IS NULL"), leave_alone, _RESULT))
 
@@ -71,15 +77,15 @@ def _spaced(words: list[bytes]) -> bytes:
 
 
 def _cut_passages(chunk: pa.RecordBatch) -> dict:
-    found = {"shard": [], "source_id": [], "passage": []}
+    found = {name: [] for name in (*_STRETCH, "passage")}
     for request in chunk.to_pylist():
         words = request["text"].encode().split(maxsplit=max(map(sum, request["stretches"])))
         for start, count in request["stretches"]:
             # Another text under the same id can be too short.
             if start + count <= len(words):
-                found["shard"].append(request["shard"])
-                found["source_id"].append(request["source_id"])
-                found["passage"].append(_spaced(words[start : start + count]))
+                passage = request["source_id"], start, count, _spaced(words[start : start + count])
+                for column, value in zip(found.values(), passage):
+                    column.append(value)
     return found
 
 
