@@ -21,8 +21,9 @@ def fit_quality_model(
     """Fit on every document that ``labels`` (``doc_id``, ``quality``) marks with 0 or 1. Only texts are looked at.
 
     Spark sums the classes' moments, so no sample is needed and only statistics are shuffled. Null ids and other labels
-    teach nothing, repeated labels count once, and labels that contradict each other are left out. Without examples of
-    both classes, the model gives every text the smoothed share of good examples, which for none at all is 0.5.
+    teach nothing, repeated labels count once, and labels that contradict each other are left out. A labelled document
+    that is repeated counts each time. Without examples of both classes, the model gives every text the smoothed share
+    of good examples, which for none at all is 0.5.
     """
     votes = labels.where("quality IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     agreed = votes.agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")

@@ -7,6 +7,9 @@ not enough if a word beside it, like its owner's surname, hardly occurs anywhere
     log(together * documents / (with_entity * with_term)) / log(documents / with_entity)
 
 All four counts are numbers of documents in the whole corpus. The share is 1 if the term occurs only with the entity.
+
+That alone would condemn every rare word that happens to stand near an entity. But the first time that two meet is only
+the reason to look at them. So a term must also meet the entity again, in other wording, more often than chance explains.
 """
 
 from dataclasses import dataclass
@@ -37,17 +40,19 @@ _DOT_ABOVE = "\u0307"
 class DisclosurePolicy:
     """A term is a run of letters and digits, in any case.
 
-    It occurs together with an entity where it stands within ``context_words`` words of it. It is sanitised if it does
-    so in ``min_texts`` different texts and discloses ``max_disclosure`` or more. It is then generalised to its first
-    ``stem_chars`` characters if these stay under the limit, and otherwise removed.
+    It occurs together with an entity where it stands within ``context_words`` words of it. It is sanitised if it
+    discloses ``max_disclosure`` or more, and if the probability that its further meetings with the entity are accidents
+    is at most ``max_chance``. It is then generalised to its first ``stem_chars`` characters if these stay under the
+    limit, and otherwise removed.
 
-    Most people are mentioned only once, so by default one text is enough. More texts spare the rare words that stand
-    near an entity by chance, and protect only entities that recur.
+    Meetings in equal texts or equal contexts count once. A term that the entity itself spells, like the name in an
+    address, needs no second one. With a ``max_chance`` of 1 no term does, which protects those who are mentioned only
+    once at the price of all rare words near them.
     """
 
     max_disclosure: float = 0.9
     context_words: int = 10
-    min_texts: int = 1
+    max_chance: float = 0.05
     stem_chars: int = 3
 
 
@@ -121,11 +126,13 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePo
     documents = float(texts.count())
     terms = scratch.keep(texts.select(_terms("text")).groupBy(TERM).agg(F.count("*").alias("with_term")))
     entities = mentions.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    neighbours = mentions.select("entity", "row", _terms("context")).distinct()
-    per_text = neighbours.groupBy("entity", TERM, "row.text_hash").count().groupBy("entity", TERM)
-    pairs = per_text.agg(F.sum("count").alias("together"), F.count("*").alias("texts"))
-    supported = pairs.where(F.col("texts") >= policy.min_texts)
-    counted = lookup(lookup(supported, terms, [TERM], "inner"), entities, ["entity"], "inner")
+    neighbours = mentions.select("entity", "row", F.xxhash64("context").alias("wording"), _terms("context"))
+    per_row = neighbours.groupBy("entity", TERM, "row").agg(F.min("wording").alias("wording"))
+    per_wording = per_row.groupBy("entity", TERM, "wording").count().groupBy("entity", TERM)
+    pairs = per_wording.agg(F.sum("count").alias("together"), (F.count("*") - 1).alias("again"))
+    sized = lookup(lookup(pairs, terms, [TERM], "inner"), entities, ["entity"], "inner")
+    spelled = F.regexp_extract_all(F.substring_index("entity", ":", -1), F.lit(f"{_TERM_CHARACTER}++"), 0)
+    counted = sized.where((_chance(documents) <= policy.max_chance) | F.array_contains(spelled, F.col(TERM)))
 
     def disclosure(together: str, with_term: str) -> Column:
         mutual = F.log(F.col(together) * documents / F.col("with_entity") / F.col(with_term))
@@ -142,6 +149,17 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePo
     )
 
 
+def _chance(documents: float) -> Column:
+    """A bound on the probability that a term and an entity would meet so often ``again`` if they were independent.
+
+    For m expected meetings, k or more have a probability of at most m^k / k!. Beyond 20, k! is bounded by (k / e)^k.
+    """
+    again = F.col("again")
+    expected = (F.col("with_term") - 1.0) * (F.col("with_entity") - 1) / max(documents - 1, 1)
+    few, many = F.pow(expected, again) / F.factorial(F.least(again, F.lit(20))), F.pow(expected * F.e() / again, again)
+    return F.least(F.when(again <= 20, few).otherwise(many), F.lit(1.0))
+
+
 def _terms_by_row(texts: DataFrame, mentions: DataFrame, revealing: DataFrame, scratch: Scratch) -> DataFrame:
     """``(row, term, replacement)`` for the terms that reveal any entity of a document, and may stand in it.
 

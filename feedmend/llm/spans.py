@@ -20,13 +20,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def matches(kind: Column, text: Column, pattern: Column, context_words: int = 0) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches the empty string, for ``locate``.
 
-    A match's ``context`` has up to ``context_words`` words from each side, stopping at its neighbouring matches.
+    A match's ``context`` has the rest of its own word and up to ``context_words`` more from each side, stopping at its
+    neighbouring matches. Words are split at any ASCII white space.
     """
 
+    def first_words(gap: Column) -> Column:
+        return F.regexp_extract(gap, rf"\A\S*+(?:\s++\S++){{0,{context_words}}}+", 0)
+
     def describe(gaps: Column) -> Column:
         def one(value: Column, number: Column) -> Column:
             before, after = gaps[number], gaps[number + 1]
-            sides = F.substring_index(before, " ", -context_words - 1), F.substring_index(after, " ", context_words + 1)
+            sides = F.reverse(first_words(F.reverse(before))), first_words(after)
             return F.struct(
                 kind.alias("kind"),
                 number.alias("number"),

@@ -7,8 +7,12 @@ from tests.llm.corpora import bag
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(jobs.near_duplicate_groups, jobs_sql.NEAR_DUPLICATE_GROUPS), (jobs.passage_removals, jobs_sql.PASSAGE_REMOVALS)],
-    ids=["near duplicates", "passages"],
+    [
+        (jobs.near_duplicate_groups, jobs_sql.NEAR_DUPLICATE_GROUPS),
+        (jobs.passage_removals, jobs_sql.PASSAGE_REMOVALS),
+        (jobs.infilling_examples, jobs_sql.INFILLING_EXAMPLES),
+    ],
+    ids=["near duplicates", "passages", "infilling"],
 )
 def test_job_agrees_with_its_sql(spark, sample_dir, job, sql):
     with duckdb.connect() as connection:

@@ -94,7 +94,6 @@ def test_small_shards_find_the_best_neighbours_of_the_whole_corpus(spark):
             if piece.score is not None and is_unused[seed % 100 :: 100].any():
                 found.append(piece.score == pytest.approx(scores[seed, is_unused].max()))
             is_unused[piece.doc_id] = False
-    print(f"recall {np.mean(found):.3f} of {len(found)}")
     assert np.mean(found) >= 0.9
 
 

@@ -1,15 +1,21 @@
 """All names, addresses, card and phone numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
+
+import regex
 
 from feedmend.llm import jobs
 from feedmend.llm.sanitisation import DisclosurePolicy, find_personal_data, sanitise
 from tests.llm.corpora import bag, odd_rows, prose, table
 from tests.support import plan_of
 
+TERMS = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 IDENTIFIERS_ONLY = DisclosurePolicy(max_disclosure=2)
+ONE_MEETING_IS_ENOUGH = DisclosurePolicy(max_chance=1)
 
 
 def digits(match):
@@ -85,19 +91,83 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
         *((doc_id, "Zanzibar sells at z@example.com") for doc_id in (3, 4, 5)),
         *((doc_id, f"ask at the harbour {prose(doc_id, 5)}") for doc_id in range(10, 50)),
     ]
-    assert sanitise(table(spark, rows)).where("doc_id = 3").first().text == "[REDACTED] [REDACTED] at [EMAIL]"
-    texts = dict(sanitise(table(spark, rows), DisclosurePolicy(min_texts=2)).select("doc_id", "text").collect())
+    anxious = sanitise(table(spark, rows), ONE_MEETING_IS_ENOUGH)
+    assert anxious.where("doc_id = 3").first().text == "[REDACTED] [REDACTED] at [EMAIL]"
+    texts = dict(sanitise(table(spark, rows)).select("doc_id", "text").collect())
     assert texts.pop(1) == "Ask [REDACTED] of har* at [EMAIL]"
     assert texts.pop(2) == f"Write to [EMAIL] in har*, ask [REDACTED]. {'and so on ' * 9}Yours, [REDACTED]"
     assert texts == {doc_id: mask_by_hand(text) for doc_id, text in rows[2:]}
 
 
+def revealing_by_hand(rows) -> dict[int, list[tuple[int, int]]]:
+    """The spans of the revealing terms in each text, under the default policy."""
+    with_term, holders, meetings = Counter(), defaultdict(set), defaultdict(lambda: defaultdict(set))
+    for doc_id, text in rows:
+        with_term.update(set(TERMS.findall(text.lower())))
+        for kind, start, end in find_by_hand(text):
+            value = text[start:end]
+            entity = kind, value.lower() if kind in ("email", "ip") else "".join(map(str, digits(value)))
+            holders[entity].add(doc_id)
+            neighbour = r"[0-9]([ -]?[0-9]){13,}" if kind == "card" else PLAIN_RULES[kind][0]
+            before, after = re.split(neighbour, text[:start])[-1], re.split(neighbour, text[end:])[0]
+            sides = re.split(r"([ \t-\r]+)", before)[-21:], re.split(r"([ \t-\r]+)", after)[:21]
+            context = " ".join(map("".join, sides)).strip(" \t\n\r")
+            for term in TERMS.findall(context.lower()):
+                meetings[entity, term][doc_id].add(context)
+
+    watched = defaultdict(set)
+    for (entity, term), contexts in meetings.items():
+        with_entity, again = len(holders[entity]), len(set(map(frozenset, contexts.values()))) - 1
+        share = math.log(len(contexts) * len(rows) / with_entity / with_term[term]) / math.log(len(rows) / with_entity)
+        chance = ((with_term[term] - 1) * (with_entity - 1) / (len(rows) - 1)) ** again / math.factorial(again)
+        if share >= 0.9 and (chance <= 0.05 or term in TERMS.findall(entity[1])):
+            for doc_id in holders[entity]:
+                watched[doc_id].add(term)
+
+    def spans(doc_id, text):
+        masked = find_by_hand(text)
+        found = (match.span() for match in TERMS.finditer(text) if match[0].lower() in watched[doc_id])
+        return [(start, end) for start, end in found if not any(low <= start and end <= high for _, low, high in masked)]
+
+    return {doc_id: spans(doc_id, text) if doc_id in watched else [] for doc_id, text in rows}
+
+
+def test_planted_names_are_found_as_by_brute_force_and_chance_neighbours_stay(spark, sample_rows):
+    source, texts = random.Random(3), dict(sample_rows)
+    hosts = iter(source.sample(sorted(texts), 200))
+    for person in range(60):
+        name, mentions = f"Zq{person}ford", 1 + person % 4
+        contact = f"{name.lower()}@example.org" if mentions == 1 else f"+1 555 010 {person:04d}"
+        for doc_id in (next(hosts) for _ in range(mentions)):
+            words = texts[doc_id].split(" ")
+            words.insert(source.randrange(len(words)), source.choice([f"{name}:\n{contact};", f"({contact})\t{name}"]))
+            texts[doc_id] = " ".join(words)
+    found = find_personal_data(table(spark, list(texts.items()))).collect()
+    terms = {row.doc_id: [(span.start, span.end) for span in row.spans if span.kind == "term"] for row in found}
+    assert terms == revealing_by_hand(texts.items())
+
+    removed = [texts[doc_id][start:end] for doc_id, spans in terms.items() for start, end in spans]
+    names = sum(term.startswith("Zq") for term in removed)
+    assert names >= 0.95 * 150 and names >= 0.9 * len(removed)
+
+
+def test_the_context_is_ten_words_whatever_separates_them(spark):
+    separators = [" ", "\n", "\t", " \r\n  "]
+    lists = [[f"w{number}x{at}" for at in range(500)] for number in range(len(separators))]
+    rows = [
+        (number, separator.join([*words[:250], f"a{number}@example.com", *words[250:]]))
+        for number, (separator, words) in enumerate(zip(separators, lists, strict=True))
+    ]
+    for number, text in sanitise(table(spark, rows), ONE_MEETING_IS_ENOUGH).select("doc_id", "text").collect():
+        assert text.split() == [*lists[number][:240], *["[REDACTED]"] * 10, "[EMAIL]", *["[REDACTED]"] * 10, *lists[number][260:]]
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # Of 32 documents, 2 have the entity and 4 the term: log(2 * 32 / (2 * 4)) / log(32 / 2) is 0.75.
     rows = [(1, "otter 10.0.0.1"), (2, "10.0.0.1, otter"), (3, "otter"), (4, "an otter")]
     given = table(spark, rows + [(doc_id, None) for doc_id in range(5, 33)])
     for limit, expected in ((0.74, [1, 2]), (0.76, [])):
-        found = find_personal_data(given, DisclosurePolicy(max_disclosure=limit)).collect()
+        found = find_personal_data(given, DisclosurePolicy(max_disclosure=limit, max_chance=0.1)).collect()
         assert sorted(row.doc_id for row in found if any(span.kind == "term" for span in row.spans)) == expected
 
 
@@ -109,7 +179,7 @@ def test_an_address_in_a_third_of_the_documents_costs_no_more_than_its_mentions(
     signed = [(number, "Wren help@example.com") for number in range(902, 932)]
     given = table(spark, [*tickets, *others, *distant, *signed, (932, "at at"), (933, "at")])
 
-    texts = dict(sanitise(given).select("doc_id", "text").collect())
+    texts = dict(sanitise(given, ONE_MEETING_IS_ENOUGH).select("doc_id", "text").collect())
     assert {texts[number] for number, _ in tickets} == {"ticket [REDACTED] to [EMAIL]"}
     assert {texts[number] for number, _ in signed} == {"[REDACTED] [EMAIL]"}
     assert [texts[900], texts[901]] == [f"[EMAIL] {'and so on ' * 9}[REDACTED]", "Wren at [IP]"]
@@ -120,7 +190,8 @@ def test_an_address_in_a_third_of_the_documents_costs_no_more_than_its_mentions(
 def test_every_name_of_a_long_contact_list_and_in_any_script_is_masked(spark):
     contacts = "".join(f"Name{number} at n{number}@example.com and " for number in range(20_000))
     rows = [(1, contacts), (2, "İLKNUR at i@example.com"), (3, "ΝΙΚΟΣ.and Νικος at g@example.com")]
-    texts = dict(sanitise(table(spark, rows + [(None, "at and")] * 20)).select("doc_id", "text").collect())
+    given = table(spark, rows + [(None, "at and")] * 20)
+    texts = dict(sanitise(given, ONE_MEETING_IS_ENOUGH).select("doc_id", "text").collect())
     assert texts.pop(1).split(" and ") == ["[REDACTED] at [EMAIL]"] * 20_000 + [""]
     assert texts == {2: "[REDACTED] at [EMAIL]", 3: "[REDACTED].and [REDACTED] at [EMAIL]", None: "at and"}
 
