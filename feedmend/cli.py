@@ -8,16 +8,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from feedmend.feeds import FEEDS
+from feedmend.feeds import FEEDS, Feeds
 from feedmend.jobs import JOBS
 from feedmend.operators.changes import patches_between
 from feedmend.plans import outbox
+from feedmend.plans.landing import ingest
 from feedmend.plans.policy_book import PolicyBook
 from feedmend.plans.refresh import crm_policies, refresh_policies
-from feedmend.plans.update import update_feeds
+from feedmend.plans.update import FeedOutcome, update_feeds
 from feedmend.session import build_session
-from feedmend.sources.landing import import_landing
+from feedmend.sources.imports import ImportedFiles
+from feedmend.sources.landing import import_landing, read_whole_files
 from feedmend.sources.tables import Tables
+from feedmend.storage.files import Folder
 from feedmend.storage.warehouse import Warehouse
 
 
@@ -35,14 +38,34 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _import(arguments: argparse.Namespace) -> None:
-    print(f"{import_landing(Tables(build_session(), arguments.data), arguments.landing)} new files")
+    tables = Tables(build_session(), arguments.data, arguments.warehouse)
+    if arguments.warehouse:
+        print(f"{ImportedFiles(tables.warehouse).add(_raw_files(tables, arguments))} new files")
+    else:
+        print(f"{import_landing(tables, arguments.landing)} new files")
+
+
+def _ingest(arguments: argparse.Namespace) -> int:
+    tables = Tables(build_session(), arguments.data, arguments.warehouse)
+    return _report(ingest(tables, _raw_files(tables, arguments), arguments.today, _chosen_feeds(arguments)))
 
 
 def _update(arguments: argparse.Namespace) -> int:
     tables = Tables(build_session(), arguments.data, arguments.warehouse)
-    book = PolicyBook(tables, arguments.today)
-    feeds = tuple(feed for feed in FEEDS if not arguments.feed or feed.name in arguments.feed)
-    outcomes = update_feeds(tables, book, feeds)
+    return _report(update_feeds(PolicyBook(tables, arguments.today), _chosen_feeds(arguments)))
+
+
+def _raw_files(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.landing:
+        return read_whole_files(Folder(tables.spark, arguments.landing))
+    return tables.read("landing_files")
+
+
+def _chosen_feeds(arguments: argparse.Namespace) -> Feeds:
+    return tuple(feed for feed in FEEDS if not arguments.feed or feed.name in arguments.feed)
+
+
+def _report(outcomes: list[FeedOutcome]) -> int:
     print(*outcomes, sep="\n")
     return int(any(outcome.error for outcome in outcomes))
 
@@ -93,6 +116,8 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="folder of the stored results")
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--today", type=date.fromisoformat, default=date.today(), help="business date (default: today)")
+    chosen = argparse.ArgumentParser(add_help=False)
+    chosen.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS], help="default: all")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     result.add_argument("--rows", type=int, default=20, help="without --output, how many rows to print")
@@ -104,10 +129,14 @@ def _parser() -> argparse.ArgumentParser:
 
     importing = commands.add_parser("import", parents=[data], help="add new files from the landing folders")
     importing.add_argument("--landing", required=True, help="folder with one subfolder per feed")
+    importing.add_argument("--warehouse", help="archive them here, as ingest does, instead of in the input tables")
     importing.set_defaults(command=_import)
 
-    update = commands.add_parser("update", parents=[data, stored, dated], help="apply all waiting files")
-    update.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS], help="default: all")
+    ingesting = commands.add_parser("ingest", parents=[data, stored, dated, chosen], help="import and apply raw files")
+    ingesting.add_argument("--landing", help="folder with one subfolder per feed (default: the table landing_files)")
+    ingesting.set_defaults(command=_ingest)
+
+    update = commands.add_parser("update", parents=[data, stored, dated, chosen], help="apply all waiting files")
     update.set_defaults(command=_update)
 
     export = commands.add_parser("export", parents=[data, stored, result], help="hand over the unsent patches")

@@ -3,22 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedmend.functions.text import as_column
+
 PLACEHOLDER = "Unknown"
 
 
-def is_placeholder(number: str = "policy_number") -> Column:
+def is_placeholder(number: Column | str = "policy_number") -> Column:
     """True for the placeholder in any case, null for a missing number."""
     return F.lower(number) == PLACEHOLDER.lower()
 
 
-def is_real(number: str = "policy_number") -> Column:
+def is_real(number: Column | str = "policy_number") -> Column:
     """True for anything but the placeholder, null for a missing number."""
     return ~is_placeholder(number)
 
 
-def real_number(number: str = "policy_number") -> Column:
+def real_number(number: Column | str = "policy_number") -> Column:
     """The number if it is real, else null."""
-    return F.when(is_real(number), F.col(number))
+    return F.when(is_real(number), as_column(number))
 
 
 def normalized_number(number: str = "policy_number") -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedmend.functions.text import as_column
+
 # Policy statuses as the CRM spells them.
 ACTIVE = "Active"
 PENDING = "Pending Carrier Approval"
@@ -20,16 +22,16 @@ def is_early() -> Column:
     return F.col("days_in_force") < EARLY_DAYS
 
 
-def by_tenure(early: str = "early_status", late: str = "late_status") -> Column:
+def by_tenure(early: Column | str = "early_status", late: Column | str = "late_status") -> Column:
     """Pick the reading of a carrier's status that fits the policy's ``days_in_force``; unknown tenure is not early."""
-    return F.when(is_early(), F.col(early)).otherwise(F.col(late))
+    return F.when(is_early(), as_column(early)).otherwise(as_column(late))
 
 
-def is_replaced(status: str = "status") -> Column:
+def is_replaced(status: Column | str = "status") -> Column:
     """Never null. A replaced policy is history, and no feed may write to it."""
-    return F.col(status).eqNullSafe(REPLACED)
+    return as_column(status).eqNullSafe(REPLACED)
 
 
-def is_pending(status: str = "status") -> Column:
+def is_pending(status: Column | str = "status") -> Column:
     """Never null."""
-    return F.col(status).eqNullSafe(PENDING)
+    return as_column(status).eqNullSafe(PENDING)

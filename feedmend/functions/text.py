@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
 
+def as_column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def empty_as_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 

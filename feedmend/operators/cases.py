@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedmend.feeds import FEEDS, Feed, Feeds
 from feedmend.functions.numbers import is_real
 from feedmend.functions.text import tokens
-from feedmend.operators.matching import bare_number, match, prepare_rows
-from feedmend.operators.skew import lacking_key, lookup
+from feedmend.operators.matching import LINK, bare_number, match, prepare_rows
+from feedmend.operators.skew import having_key, lacking_key, lookup
 
 # How the CRM routes and labels such a case.
 OWNER_GROUP = "Carrier Case Review"
@@ -54,12 +54,18 @@ def labelled_details(labels: Mapping[str, str]) -> Column:
     return F.concat_ws("\n", *lines)
 
 
-def unmatched_in_file(feed: Feed, rows: DataFrame, policies: DataFrame, code_maps: DataFrame) -> DataFrame:
-    """The canonical rows, of any number of files, whose number no staged row of their own file has matched."""
-    if feed.resolves_ambiguity:
+def unmatched_in_file(
+    feed: Feed, rows: DataFrame, policies: DataFrame, code_maps: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """The canonical rows, of any number of files, whose number no staged row of their own file has matched.
+
+    Here and in ``held_by_nobody``, a row meets only the policies that agree with it in the columns ``within``.
+    """
+    if feed.resolves_ambiguity and "file_path" not in within:
         raise ValueError(f"{feed.name}'s files must be matched one at a time: each makes other numbers ambiguous.")
-    matching = match(prepare_rows(rows, code_maps, (feed,), file=["file_path"]), policies, (feed,))
-    return lacking_key(rows, matching.matched_rows(), ["file_path", "policy_number"], scatter_by="line_no")
+    matching = match(prepare_rows(rows, code_maps, (feed,), file=["file_path"]), policies, (feed,), within)
+    matched = having_key(matching.rows, matching.policies, [*within, *LINK])
+    return lacking_key(rows, matched, ["file_path", "policy_number"], scatter_by="line_no")
 
 
 def without_copies(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -69,12 +75,12 @@ def without_copies(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return counted.where("copies = 1").select("file_path", "line_no", "record.*")
 
 
-def held_by_nobody(rows: DataFrame, policies: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
+def held_by_nobody(rows: DataFrame, policies: DataFrame, feeds: Feeds = FEEDS, within: Sequence[str] = ()) -> DataFrame:
     """The rows with a real number that no policy of any carrier holds, with or without the prefix, in any case."""
-    held = policies.select(F.lower("policy_number").alias("number"))
+    held = policies.select(*within, F.lower("policy_number").alias("number"))
     rows = rows.where(is_real())
     for number in (F.col("policy_number"), bare_number(feeds)):
-        rows = lacking_key(rows.withColumn("number", F.lower(number)), held, ["number"], scatter_by="policy_number")
+        rows = lacking_key(rows.withColumn("number", F.lower(number)), held, held.columns, scatter_by="policy_number")
     return rows.drop("number")
 
 

@@ -4,6 +4,7 @@ The rows of one link are first reduced to a single *offer*. Once each policy sta
 is an expression on that one row and needs no further shuffle.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import cache
 
@@ -14,9 +15,11 @@ from feedmend.feeds import FEEDS, Evidence, Feed, Feeds, feed_has
 from feedmend.functions import statuses
 from feedmend.functions.numbers import is_real
 from feedmend.functions.statuses import by_tenure, is_pending, is_replaced
-from feedmend.operators.matching import IDENTITY, LINK, PREFIX, Matching, bare_number
+from feedmend.operators.evaluation import for_value
+from feedmend.operators.matching import IDENTITY, LINK, PREFIX, Matching, bare_number, number_link
 from feedmend.operators.policies import compare_status
 from feedmend.operators.skew import grid_join, having_key, lacking_key, lookup
+from feedmend.sources.layout import POSITION
 
 # The policy columns that a feed may write.
 PATCHED_FIELDS = ("policy_number", "status", "approval_date", "withdrawn_date", "termination_date", "synced")
@@ -26,7 +29,49 @@ def with_offers(matching: Matching) -> DataFrame:
     """Every policy with the ``offer`` that its matching rows make, or null. Unmapped statuses offer nothing."""
     usable = matching.rows.where("link IS NOT NULL AND late_status IS NOT NULL")
     offers = usable.groupBy(*LINK).agg(_offer(matching.feeds))
-    return lookup(matching.policies, offers, LINK, scatter_by="policy_id").drop("link")
+    return lookup(matching.policies, offers, LINK, scatter_by="policy_id").drop("link", "doubted_in")
+
+
+def with_offers_by_file(matching: Matching) -> DataFrame:
+    """Every policy with its ``offers``: a ``file_no`` and an ``offer`` for each file that makes one, in their order.
+
+    A policy with an ambiguous number goes by its key only in the files that list that number.
+    """
+    usable = matching.rows.where("link IS NOT NULL AND late_status IS NOT NULL")
+    by_file = usable.groupBy(*LINK, "file_no").agg(_offer(matching.feeds)).groupBy(*LINK)
+    offers = by_file.agg(F.sort_array(F.collect_list(F.struct("file_no", "offer"))).alias("offers"))
+    offered = lookup(matching.policies, offers, LINK, scatter_by="policy_id")
+    made = F.expr("filter(offers, made -> coalesce(array_contains(doubted_in, made.file_no), true))")
+    offered = offered.withColumn("offers", made)
+    if any(feed.number_prefix and feed.resolves_ambiguity for feed in matching.feeds):
+        # The other files can still reach it by its number, if they put the prefix before that.
+        relinked = offered.withColumn("link", F.when(F.isnotnull("doubted_in"), number_link("policy_number")))
+        offered = lookup(relinked, offers.withColumnRenamed("offers", "more"), LINK, scatter_by="policy_id")
+        more = F.expr("filter(more, made -> NOT array_contains(doubted_in, made.file_no))")
+        offered = offered.withColumn("offers", F.sort_array(F.flatten(F.array_compact(F.array("offers", more)))))
+    return offered.drop("link", "doubted_in", "more")
+
+
+def answer(
+    offer: Column,
+    values: Column,
+    may_accept: Column,
+    today: date,
+    feeds: Feeds,
+    result: Callable[[Column, Column], Column],
+) -> Column:
+    """``accept_offers`` as one expression, for a policy whose ``PATCHED_FIELDS`` are the struct ``values``.
+
+    Gives an empty array if the offer makes no change, and otherwise one ``result`` of the patch and the new values.
+    """
+
+    def patched(patch: Column) -> Column:
+        return result(patch, F.struct(*(F.coalesce(patch[name], values[name]).alias(name) for name in PATCHED_FIELDS)))
+
+    def accepted(change: Column) -> Column:
+        return F.when(may_accept, _patch_from(change, offer, values["status"], today, feeds))
+
+    return F.transform(for_value(_change_from(offer, values["policy_number"], values["status"], feeds), accepted), patched)
 
 
 def list_changes(offered: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
@@ -93,20 +138,19 @@ def list_exceptions(offered: DataFrame, rows: DataFrame, feeds: Feeds = FEEDS) -
 
 
 def exceptions_with_records(offered: DataFrame, rows: DataFrame, records: DataFrame, feed: Feed) -> DataFrame:
-    """One file's exceptions, each with the full record that decided it, followed by the other evidence.
+    """Each file's exceptions, each with the full record that decided it, followed by the other evidence.
 
     Those other records are listed once each, without a policy, rather than once for every change under their number:
-    for a stand-in number, that would multiply the size of the report.
+    for a stand-in number, that would multiply the size of the report. All three tables have a ``file_path``.
     """
-    changes = list_changes(offered.where(is_exception((feed,))), (feed,))
-    report = changes.selectExpr(
-        "policy_id", "policy_number AS new_number", "status AS new_status", "deciding_line_no AS line_no"
-    )
+    changes = offered.where(is_exception((feed,))).withColumn("change", _change((feed,)))
+    changes = changes.select("file_path", "policy_id", "change.*").withColumnRenamed("deciding_line_no", "line_no")
+    report = changes.selectExpr(*POSITION, "policy_id", "policy_number AS new_number", "status AS new_status")
     if feed.evidence is Evidence.NONE:
         return report
-    related = having_key(_evidence(rows, (feed,)), changes, ["feed_number"])
-    others = records.join(lacking_key(related, report, ["line_no"]), "line_no", "left_semi")
-    return lookup(report, records, ["line_no"], "inner").unionByName(others, allowMissingColumns=True)
+    related = having_key(_evidence(rows, (feed,), "file_path"), changes, ["file_path", "feed_number"])
+    others = records.join(lacking_key(related, report, POSITION), list(POSITION), "left_semi")
+    return lookup(report, records, POSITION, "inner").unionByName(others, allowMissingColumns=True)
 
 
 @cache
@@ -121,11 +165,11 @@ def is_exception(feeds: Feeds = FEEDS) -> Column:
     return _change(feeds)["status"] != statuses.PENDING
 
 
-def _evidence(rows: DataFrame, feeds: Feeds) -> DataFrame:
+def _evidence(rows: DataFrame, feeds: Feeds, *also: str) -> DataFrame:
     shows_all = feed_has(feeds, lambda feed: feed.evidence is Evidence.EVERY_ROW)
     shows_last = feed_has(feeds, lambda feed: feed.evidence is Evidence.LAST_ROW)
     shown = rows.where(shows_all | (shows_last & F.expr("line_no = last_line_no")))
-    return shown.selectExpr("feed", "policy_number AS feed_number", "line_no", "raw_status", "identity_key")
+    return shown.selectExpr("feed", "policy_number AS feed_number", "line_no", "raw_status", "identity_key", *also)
 
 
 def _with_patch(offered: DataFrame, today: date, feeds: Feeds) -> DataFrame:
@@ -153,37 +197,47 @@ def _offer(feeds: Feeds) -> Column:
 
 @cache
 def _change(feeds: Feeds) -> Column:
-    tier, feed_number = F.col("offer.first.tier"), F.col("offer.first.policy_number")
-    status, current = by_tenure("offer.first.early_status", "offer.first.late_status"), compare_status(feeds)
+    return _change_from(F.col("offer"), F.col("policy_number"), F.col("status"), feeds)
+
+
+def _change_from(offer: Column, held_number: Column, held_status: Column, feeds: Feeds) -> Column:
+    first, current = offer["first"], compare_status(feeds, held_status)
+    tier, feed_number = first["tier"], first["policy_number"]
+    status = by_tenure(first["early_status"], first["late_status"])
 
     settled = F.lit(False)
     if any(feed.skips_settled for feed in feeds):
-        confirmed = F.array_contains(by_tenure("offer.early_statuses", "offer.late_statuses"), current)
-        settled = F.coalesce(feed_has(feeds, lambda feed: feed.skips_settled) & is_real() & confirmed, settled)
-    due = F.when(tier == IDENTITY, ~settled).otherwise(F.col("offer.unanimous") & ~status.eqNullSafe(current))
+        confirmed = F.array_contains(by_tenure(offer["early_statuses"], offer["late_statuses"]), current)
+        settles = feed_has(feeds, lambda feed: feed.skips_settled)
+        settled = F.coalesce(settles & is_real(held_number) & confirmed, settled)
+    due = F.when(tier == IDENTITY, ~settled).otherwise(offer["unanimous"] & ~status.eqNullSafe(current))
 
-    number = F.when(tier == PREFIX, bare_number(feeds, "offer.first.policy_number")).otherwise(feed_number)
+    number = F.when(tier == PREFIX, bare_number(feeds, feed_number)).otherwise(feed_number)
     change = F.struct(
         number.alias("policy_number"),
         feed_number.alias("feed_number"),
         status.alias("status"),
         tier.alias("tier"),
-        F.col("offer.first.line_no").alias("deciding_line_no"),
+        first["line_no"].alias("deciding_line_no"),
     )
-    return F.when(due & ~is_replaced(), change)
+    return F.when(due & ~is_replaced(held_status), change)
 
 
 @cache
 def _patch(today: date, feeds: Feeds) -> Column:
-    status, to_pending = F.col("change.status"), is_pending("change.status")
+    return _patch_from(F.col("change"), F.col("offer"), F.col("status"), today, feeds)
+
+
+def _patch_from(change: Column, offer: Column, held_status: Column, today: date, feeds: Feeds) -> Column:
+    status, to_pending = change["status"], is_pending(change["status"])
 
     def stamp(field: str, on: list[str], source: str) -> Column:
         reported = feed_has(feeds, lambda feed: field in feed.reported_dates)
-        day = F.coalesce(F.when(reported, F.col(f"offer.first.dates.{source}")), F.lit(today))
+        day = F.coalesce(F.when(reported, offer["first"]["dates"][source]), F.lit(today))
         return F.when(status.isin(on), day).alias(field)
 
     patch = F.struct(
-        F.col("change.policy_number").alias("policy_number"),
+        change["policy_number"].alias("policy_number"),
         F.when(~to_pending, status).alias("status"),
         stamp("approval_date", [statuses.ACTIVE], "issued_date"),
         stamp("withdrawn_date", [statuses.WITHDRAWN], "term_date"),
@@ -191,4 +245,4 @@ def _patch(today: date, feeds: Feeds) -> Column:
         F.lit(True).alias("synced"),
     )
     # Carriers' files lag behind the CRM, so "pending" must never undo a decision that is already recorded.
-    return F.when(F.isnotnull("change") & (~to_pending | is_pending()), patch)
+    return F.when(change.isNotNull() & (~to_pending | is_pending(held_status)), patch)

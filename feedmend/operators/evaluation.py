@@ -1,9 +1,16 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def for_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """An array of ``body`` of the value, or an empty one if that is null. The value is evaluated once, also in a lambda."""
+    return F.transform(F.array_compact(F.array(value)), body)
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a generator of one row.
 

@@ -1,54 +1,86 @@
-"""Match and patch until policies and rows agree.
+"""Match and patch, file after file, until policies and rows agree.
 
-One pass is not enough: a number that it fills in or corrects can open a match, close one or become ambiguous. But it
-can do so only nearby. So later passes store just the policies that differ from the first pass's, and in a large table
-they match just the neighbourhood of the policies that the pass before has relinked.
+One pass over a file is not enough, and files cannot be merged: a number that a pass fills in or corrects *relinks* its
+policy, which can open a match, close one or make a number ambiguous. But few patches relink, and none has an effect
+outside its circle (``closure``). So files and passes are not run one by one. A *sweep* matches all files at once, as if
+nothing were relinked, and lets each policy answer its offers in the order of the files.
+
+In a circle without a relink, that is the final result. Any other circle *halts* after the pass that holds its first
+relink: all up to there is right, and the rest is thrown away. The next sweep reads only the halted circles, each from
+its own file and pass on. So the number of sweeps follows the longest chain of relinks in one circle, not the number of
+files, and all sweeps but the first cost as much as has changed.
 """
 
-import re
 from dataclasses import dataclass
 from datetime import date
-from functools import cache, reduce
+from functools import cache, partial, reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from feedmend.concurrency import action_pool, run_together
 from feedmend.feeds import FEEDS, Feeds
 from feedmend.functions.numbers import is_placeholder, is_real, real_number
 from feedmend.functions.statuses import is_replaced
-from feedmend.operators.changes import PATCHED_FIELDS, accept_offers, is_exception, patched_values, with_offers
+from feedmend.operators.changes import PATCHED_FIELDS, answer, is_exception, patched_values, with_offers_by_file
+from feedmend.operators.closure import find_circles, least_in_circle, policy_anchor, row_anchor
 from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.matching import match
-from feedmend.operators.policies import match_key
+from feedmend.operators.skew import lookup
 from feedmend.storage.scratch import Scratch
 
 MAX_PASSES = 10
 
-# Up to this many policies, matching them all is quicker than picking out those that matter. The result is the same.
-WORTH_NARROWING = 100_000
-
-_TOTALS = ("altered", "numbered", "exceptions")
-_OF_ONE_PASS = ("relinked", "altered_by_pass")
+_MOMENT = "struct<file_no: bigint, pass_no: bigint>"
+_END = 2**62
 
 
 @dataclass(frozen=True)
 class Settlement:
-    """The outcome of a reconciliation. Counts compare the policies at its end with those at its start."""
-
-    # The final policies, each with its ``original`` values and the ``offer`` that one more match makes it.
-    policies: DataFrame
-    # Every patch that altered a policy, with its ``feed`` and ``pass_no``.
-    patches: DataFrame
-    # Includes the last pass, which alters nothing unless the limit was reached.
+    """What some files have made of the policies."""
+
+    # The policies before the first file.
+    start: DataFrame
+    # A row for each policy and ``file_no`` that had a change for it: the policy after that file, the ``offer`` that one
+    # more match makes it, the ``patches`` that altered it, and whether that left it ``altered``, ``numbered`` (from a
+    # placeholder to a real number) or an ``exception``.
+    outcomes: DataFrame
+    # The most that a file took. Includes the last pass, which alters nothing unless the limit was reached.
     passes: int
     limit_reached: bool
+    # How many outcomes are of each kind.
     altered: int
-    # Policies that went from a placeholder to a real number.
     numbered: int
     exceptions: int
 
-    def altered_policies(self) -> DataFrame:
-        return self.policies.where(F.col("original") != patched_values())
+    @property
+    def policies(self) -> DataFrame:
+        """The policies after the last file."""
+        altered = self.altered_policies()
+        return altered.unionByName(self.start.join(altered, "policy_id", "left_anti"))
+
+    @property
+    def patches(self) -> DataFrame:
+        """Every patch that altered a policy, with its ``feed``, ``file_no`` and ``pass_no``."""
+        listed = self.outcomes.select("file_no", "policy_id", "feed", F.inline("patches"))
+        return listed.select("file_no", "pass_no", "policy_id", "feed", "patch.*")
+
+    def altered_policies(self, *per: Column) -> DataFrame:
+        """The last version of each policy that was altered; with ``per``, the last for each value of that."""
+        by_policy = self.outcomes.where("altered").groupBy("policy_id", *per)
+        last = by_policy.agg(F.max_by(F.struct(*self.start.columns), "file_no").alias("last"))
+        return last.select("last.*", *last.columns[1:-1])
+
+    def versions(self, after: bool = False) -> DataFrame:
+        """All versions of the policies, for ``reachable_by_file``: as each file finds them or, ``after``, leaves them."""
+        since = F.col("file_no") + int(not after)
+        newer = self.outcomes.where("altered").select(*self.start.columns, since.alias("since"))
+        firsts = newer.groupBy("policy_id").agg(F.min("since").alias("until"))
+        given = self.start.join(firsts, "policy_id", "left").withColumn("since", F.lit(-_END))
+        successor = F.lead("since").over(Window.partitionBy("policy_id").orderBy("since"))
+        return given.unionByName(newer.withColumn("until", successor)).fillna({"until": _END})
 
 
 def settle(
@@ -57,157 +89,119 @@ def settle(
     today: date,
     scratch: Scratch,
     feeds: Feeds = FEEDS,
-    others: DataFrame | None = None,
     max_passes: int = MAX_PASSES,
 ) -> Settlement:
-    """Repeat passes until one alters nothing. The arguments are those of ``match``; ``rows`` should be stored.
+    """Take the files in the order of ``file_no``, and repeat passes over each until one alters nothing.
+
+    ``rows`` are prepared and should be stored; without a ``file_no`` they are one file. ``policies`` carry their
+    ``feed``, and include the holders of listed numbers under all other carriers.
 
     Links depend only on real numbers and on which policies are replaced. A pass that changes neither leaves every
     offer standing, and accepting an offer twice alters nothing. So neither the pass that would confirm the result nor
     the final match for the exception report has to be run.
     """
-    policies = policies.withColumn("original", patched_values())
-    accepted = accept_offers(with_offers(match(rows, policies, feeds, others)), today, feeds)
-    flagged = _flagged(accepted, feeds)
-    counters = {name: F.count_if(name) for name in _flags(feeds)}
-    latest, first_counts = scratch.keep_and_measure(flagged, policies=F.count("*"), **counters)
-    current = first = latest.withColumn("at_first", F.struct(*_TOTALS, _state().alias("state")))
-    history, gains = [(latest, first_counts)], dict.fromkeys(_TOTALS, 0)
-
-    def revise(offered: DataFrame) -> DataFrame:
-        """Beyond the limit, offers are made but no longer accepted."""
-        if len(history) < max_passes:
-            answered = accept_offers(offered, today, feeds)
-        else:
-            no_patch = F.lit(None).cast(first.schema["patch"].dataType)
-            answered = offered.withColumns({"previous": patched_values(), "patch": no_patch})
-        return _flagged(answered, feeds)
-
-    while history[-1][1]["relinked"]:
-        standing = current.select(*policies.columns, "at_first")
-        if first_counts["policies"] <= WORTH_NARROWING:
-            revised = _differing(revise(with_offers(match(rows, standing, feeds, others))))
-        else:
-            nearby = _Neighbourhood(latest.where("relinked"), rows, current, feeds, scratch)
-            revised = _differing(revise(nearby.offers(rows, standing, others)))
-            if len(history) > 1:
-                carried = nearby.outside(latest).withColumns(dict.fromkeys(_OF_ONE_PASS, F.lit(False)))
-                revised = revised.unionByName(carried)
-        latest, gains = scratch.keep_and_measure(revised, policies=F.count("*"), **_gains())
-        unrevised = first.join(latest.select("policy_id"), "policy_id", "left_anti")
-        current = latest.unionByName(unrevised) if gains["policies"] else first
-        history.append((latest, gains))
-
-    passes = min(len(history), max_passes)
-    needed = passes + 1 if history[passes - 1][1]["altered_by_pass"] else passes
-    patches = (
-        table.where("altered_by_pass").selectExpr(f"{number}L AS pass_no", "policy_id", "feed", "patch.*")
-        for number, (table, _) in enumerate(history, start=1)
-    )
-    return Settlement(
-        current.select(*policies.columns, "offer"),
-        reduce(DataFrame.union, patches),
-        passes=min(needed, max_passes),
-        limit_reached=needed > max_passes,
-        **{name: first_counts[name] + gains[name] for name in _TOTALS},
+    spark = rows.sparkSession
+    if "file_no" not in rows.columns:
+        rows = rows.withColumn("file_no", F.lit(1).cast("bigint"))
+    fixed = [*policies.drop(*PATCHED_FIELDS).columns, "anchor"]
+    waiting = policies.select("*", policy_anchor(feeds), F.lit(None).cast(_MOMENT).alias("halt"))
+    sweeps, halts = [], []
+    with action_pool(spark, 1) as start:
+        closure = start(partial(find_circles, rows, policies, feeds, scratch))
+        rows = rows.select("*", row_anchor(feeds))
+        for sweep_no in count():
+            visited = _sweep(rows, waiting, today, feeds, max_passes).select(*fixed, "visits", "relink")
+            sweep, found = scratch.keep_and_measure(visited, relinks=F.count("relink"))
+            sweeps.append(sweep.select(*fixed, F.lit(sweep_no).alias("sweep_no"), F.inline("visits")))
+            if not found["relinks"]:
+                break
+            relinks = sweep.where("relink IS NOT NULL").selectExpr("anchor", "relink AS halt")
+            halted = scratch.keep(least_in_circle(relinks, halts[-1] if halts else closure.result(), "halt"))
+            halts.append(halted.withColumn("sweep_no", F.lit(sweep_no)))
+            remaining = _still_to_do(rows, waiting, sweep, halted.drop("circle"))
+            rows, waiting = run_together(spark, (partial(scratch.keep, table) for table in remaining))
+
+    totals = {name: F.count_if(name) for name in ("altered", "numbered")} | {"exceptions": F.count_if("exception")}
+    outcomes, found = scratch.keep_and_measure(
+        _outcomes(sweeps, halts, policies.drop("policy_id", *PATCHED_FIELDS).columns, feeds),
+        **totals,
+        **pass_counts(max_passes),
     )
+    return Settlement(policies, outcomes, **found)
 
 
-class _Neighbourhood:
-    """The policies whose offers can have changed since some were relinked, and all that those offers depend on.
+def pass_counts(max_passes: int = MAX_PASSES) -> dict[str, Column]:
+    """Aggregates of outcomes: the ``passes`` that they took, and ``limit_reached``."""
+    last_to_alter = F.coalesce(F.max(F.array_max("patches.pass_no")), F.lit(0)).cast("int")
+    return {"passes": F.least(last_to_alter + 1, F.lit(max_passes)), "limit_reached": last_to_alter == max_passes}
 
-    A link depends only on who holds and lists the same number, with or without a prefix. So links can have changed only
-    under the relinked policies' old and new numbers, and offers only there and under the keys that occur there. The
-    offers to the policies with these keys depend, in turn, on all the numbers that occur with the keys.
 
-    Numbers and keys are compared by hash; a collision only makes the neighbourhood larger.
-    """
+def _sweep(rows: DataFrame, policies: DataFrame, today: date, feeds: Feeds, max_passes: int) -> DataFrame:
+    """The policies that some files have a change for, with these ``visits`` and the moment of the first ``relink``."""
+    offered = with_offers_by_file(match(rows, policies, feeds)).withColumn("given", patched_values())
+    types = (offered.schema[name].dataType for name in ("offers", "given"))
+    visited = evaluate_once(offered, visits=_visits(today, feeds, max_passes, *types)).where("array_size(visits) > 0")
+    return visited.withColumn("relink", _first_relink())
 
-    def __init__(self, relinked: DataFrame, rows: DataFrame, policies: DataFrame, feeds: Feeds, scratch: Scratch):
-        self._feeds, handles = feeds, _handles(feeds)
-        members = rows.select(handles.row_number, handles.row_key).union(policies.select(handles.number, handles.key))
-        touched = relinked.select(F.explode(F.array(handles.number, handles.previous_number)).alias("near_number"))
-        self._keys = scratch.keep(members.join(touched, "near_number", "left_semi").select("near_key").distinct())
-        self._numbers = scratch.keep(members.join(self._keys, "near_key", "left_semi").select("near_number").distinct())
-
-    def offers(self, rows: DataFrame, policies: DataFrame, others: DataFrame | None) -> DataFrame:
-        """The neighbourhood's policies with their offers."""
-        handles = _handles(self._feeds)
-        rows = _among(rows, handles.row_number, self._numbers)
-        policies = _among(policies, handles.number, self._numbers)
-        if others is not None:
-            others = _among(others.where(is_real()), handles.other_number, self._numbers)
-        return _among(with_offers(match(rows, policies, self._feeds, others)), handles.key, self._keys)
-
-    def outside(self, policies: DataFrame) -> DataFrame:
-        return _among(policies, _handles(self._feeds).key, self._keys, "left_anti")
-
-
-@dataclass(frozen=True)
-class _Handles:
-    number: Column
-    previous_number: Column
-    key: Column
-    row_number: Column
-    row_key: Column
-    other_number: Column
 
+@cache
+def _visits(today: date, feeds: Feeds, max_passes: int, offers: ArrayType, values: DataType) -> Column:
+    """Answer the offers in turn. Beyond the limit of passes, offers are still made but no longer accepted."""
 
-def _flagged(accepted: DataFrame, feeds: Feeds) -> DataFrame:
-    flagged = accepted.withColumns(_flags(feeds))
-    return flagged.withColumn("previous_number", F.expr("if(relinked, previous.policy_number, null)")).drop("previous")
-
-
-def _differing(flagged: DataFrame) -> DataFrame:
-    """The policies that a pass has altered, or has left otherwise than the first pass did."""
-    differs = F.col("altered_by_pass") | (_state() != F.col("at_first.state"))
-    return evaluate_once(flagged, differs=differs).where("differs").drop("differs")
-
+    def visit(done: Column, made: Column) -> Column:
+        previous = F.coalesce(F.try_element_at(done, F.lit(-1))["current"], "given")
+        pass_no = F.when(F.col("halt.file_no") == made["file_no"], F.col("halt.pass_no") + 1).otherwise(1)
 
-def _state() -> Column:
-    return F.struct(*PATCHED_FIELDS, "offer")
+        def record(patch: Column, current: Column) -> Column:
+            return F.struct(made["file_no"], made["offer"], pass_no, previous, patch, current).cast(visit_type)
 
+        answered = answer(made["offer"], previous, pass_no <= max_passes, today, feeds, record)
+        return F.concat(done, answered)
 
-def _among(rows: DataFrame, handle: Column, handles: DataFrame, how: str = "left_semi") -> DataFrame:
-    return rows.select("*", handle).join(handles, handles.columns, how).drop(*handles.columns)
+    visit_type = StructType(list(offers.elementType.toNullable())).add("pass_no", "long")
+    for name in ("previous", "patch", "current"):
+        visit_type.add(name, values.toNullable())
+    return F.aggregate("offers", F.array().cast(ArrayType(visit_type)), visit)
 
 
 @cache
-def _handles(feeds: Feeds) -> _Handles:
-    """Where a real number is missing the key stands in for it, and vice versa."""
-    prefixes = "|".join(re.escape(feed.number_prefix) for feed in feeds if feed.number_prefix)
-
-    def stem(number: str = "policy_number") -> Column:
-        return F.regexp_replace(real_number(number), f"^(?:{prefixes})++", "") if prefixes else real_number(number)
-
-    def handle(name: str, *choices: Column | str) -> Column:
-        return F.xxhash64(F.coalesce(*choices)).alias(f"near_{name}")
-
-    return _Handles(
-        number=handle("number", stem(), match_key(feeds)),
-        previous_number=handle("number", stem("previous_number"), match_key(feeds)),
-        key=handle("key", match_key(feeds), stem()),
-        row_number=handle("number", stem(), "identity_key"),
-        row_key=handle("key", "identity_key", stem()),
-        other_number=handle("number", stem()),
+def _first_relink() -> Column:
+    def links(values: Column) -> Column:
+        return F.struct(real_number(values["policy_number"]).alias("number"), is_replaced(values["status"]).alias("out"))
+
+    first = F.get(F.filter("visits", lambda visit: links(visit["previous"]) != links(visit["current"])), 0)
+    return first.dropFields("offer", "previous", "patch", "current")
+
+
+def _still_to_do(rows: DataFrame, policies: DataFrame, sweep: DataFrame, halted: DataFrame) -> list[DataFrame]:
+    """The halted circles' rows from the file of the ``halt`` on, and their policies as they stand at the halt."""
+    until_halt = F.filter("visits", lambda visit: visit["file_no"] <= F.col("halt.file_no"))
+    current = F.coalesce(F.try_element_at(until_halt, F.lit(-1))["current"], patched_values())
+    visited = lookup(policies.drop("halt"), halted, ["anchor"], "inner").join(sweep["policy_id", "visits"], "policy_id", "left")
+    return [
+        lookup(rows, halted, ["anchor"], "inner").where("file_no >= halt.file_no").drop("halt"),
+        visited.withColumn("current", current).select(*policies.drop(*PATCHED_FIELDS).columns, "current.*"),
+    ]
+
+
+def _outcomes(sweeps: list[DataFrame], halts: list[DataFrame], fixed: list[str], feeds: Feeds) -> DataFrame:
+    """Gather, for each policy and file, the visits that did not lie beyond a halt."""
+    visits = reduce(DataFrame.unionByName, sweeps)
+    if halts:
+        visits = lookup(visits, reduce(DataFrame.unionByName, halts), ["sweep_no", "anchor"])
+    else:
+        visits = visits.withColumn("halt", F.lit(None).cast(_MOMENT))
+    by_file = visits.where("halt IS NULL OR file_no <= halt.file_no").groupBy("policy_id", "file_no")
+    gathered = by_file.agg(
+        *(F.first(name).alias(name) for name in fixed),
+        F.min_by("previous", "pass_no").alias("original"),
+        F.max_by("current", "pass_no").alias("current"),
+        F.expr("first(offer) FILTER (WHERE halt IS NULL OR file_no < halt.file_no) AS offer"),
+        F.expr("collect_list(struct(pass_no, patch)) FILTER (WHERE previous != current) AS patches"),
     )
-
-
-@cache
-def _flags(feeds: Feeds) -> dict[str, Column]:
-    """Observed aggregates are interpreted row by row, so their conditions are computed as columns beforehand."""
-    renumbered = ~real_number().eqNullSafe(real_number("previous.policy_number"))
-    return {
-        "relinked": renumbered | (is_replaced() != is_replaced("previous.status")),
-        "altered_by_pass": F.col("previous") != patched_values(),
-        "altered": F.col("original") != patched_values(),
+    kinds = {
+        "altered": F.col("original") != F.col("current"),
         "numbered": is_placeholder("original.policy_number") & is_real(),
-        "exceptions": is_exception(feeds),
+        "exception": is_exception(feeds),
     }
-
-
-@cache
-def _gains() -> dict[str, Column]:
-    """What the revised policies add to the first pass's totals, and what the latest pass did."""
-    added = {name: F.count_if(name) - F.count_if(f"at_first.{name}") for name in _TOTALS}
-    return added | {name: F.count_if(name) for name in _OF_ONE_PASS}
+    return gathered.select("*", "current.*").withColumns(kinds).drop("original", "current")

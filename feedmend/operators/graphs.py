@@ -9,18 +9,17 @@ from feedmend.operators.skew import SALTS, lookup, salted_lookup, with_group_tot
 from feedmend.storage.scratch import Scratch
 
 
-def climb(links: DataFrame, scratch: Scratch) -> DataFrame:
+def climb(links: DataFrame, scratch: Scratch, may_be_heavy: bool = True) -> DataFrame:
     """Follow ``(id, parent)`` links, one per id, up to the first id that has no link of its own.
 
     Returns ``(id, top, steps)`` for every link. Both are null if the walk never ends because it meets a cycle.
 
     This is pointer jumping: each row points ever higher by adopting the pointer of the row that it points to. While
     any finite walk is open, every step finishes the shortest of them; so once a step finishes none, only cycles remain.
-    Each step salts the ids that very many rows point to by then.
+    Each step salts the ids that very many rows point to by then, unless there are too few rows for that.
     """
     walking = links.selectExpr("id", "parent AS top", "1L AS steps", "false AS finished")
     finished: list[DataFrame] = []
-    may_be_heavy = True
     while True:
         pointers = reduce(DataFrame.unionByName, finished, walking)
         onward = pointers.selectExpr("id AS top", "struct(top, steps, finished) AS next")
@@ -62,7 +61,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         if not counts["edges"]:
             return absorbed.unionByName(absorbed.selectExpr("group_id AS id", "group_id").distinct())
         hooks = edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("parent"))
-        tops = climb(hooks, scratch)
+        tops = climb(hooks, scratch, may_be_heavy=counts["edges"] > SALTS)
         absorbed = _moved(absorbed, "group_id", tops).unionByName(tops.selectExpr("id", "top AS group_id"))
         between_trees = _moved(_moved(edges, "high", tops), "low", tops).where("high != low")
         edges = between_trees.selectExpr("greatest(high, low) AS high", "least(high, low) AS low").distinct()

@@ -1,5 +1,7 @@
 """Records without identity data. They can only be looked up by number, so their changes are proposed, not applied."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,21 +16,24 @@ from feedmend.sources.layout import POSITION
 UNMATCHED, PROPOSED = "unmatched", "proposed"
 
 
-def look_up_incomplete(feed: Feed, canonical: DataFrame, policies: DataFrame, code_maps: DataFrame) -> DataFrame:
+def look_up_incomplete(
+    feed: Feed, canonical: DataFrame, policies: DataFrame, code_maps: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """For each canonical row that is not staged: the policy its number finds, the status it reports, the ``outcome``.
 
     The number is tried as written and then without the feed's prefix, both ignoring case. Of several policies the one
-    with the lowest id is taken; replaced ones are not considered. ``policies`` carry their ``feed``.
+    with the lowest id is taken; replaced ones are not considered. ``policies`` carry their ``feed``. A row meets only
+    those that agree with it in the columns ``within``.
     """
     rows = translate_statuses(canonical.where("NOT is_staged"), code_maps, (feed,))
     holders = (
         policies.where((F.col("feed") == feed.name) & is_real() & ~is_replaced())
-        .groupBy(F.lower("policy_number").alias("number"))
+        .groupBy(*within, F.lower("policy_number").alias("number"))
         .agg(F.min_by(F.struct("policy_id", "status", "days_in_force"), "policy_id").alias("holder"))
     )
     for attempt, number in (("as_written", F.col("policy_number")), ("without_prefix", bare_number((feed,)))):
         keyed = rows.withColumn("number", F.lower(number))
-        rows = lookup(keyed, holders.withColumnRenamed("holder", attempt), ["number"], scatter_by="line_no")
+        rows = lookup(keyed, holders.withColumnRenamed("holder", attempt), [*within, "number"], scatter_by="line_no")
 
     found = rows.withColumn("holder", F.coalesce("as_written", "without_prefix")).selectExpr(
         "*", "holder.policy_id", "holder.days_in_force", "holder.status AS old_status"

@@ -32,7 +32,7 @@ LINK = ("feed", "link")
 _HELD, _AMBIGUOUS, _HELD_WITHOUT_PREFIX = "held", "ambiguous", "held without prefix"
 
 
-def bare_number(feeds: Feeds = FEEDS, number: str = "policy_number") -> Column:
+def bare_number(feeds: Feeds = FEEDS, number: Column | str = "policy_number") -> Column:
     """The number without its feed's prefix; null if it has none."""
     return without_prefix(number, _prefix(feeds))
 
@@ -98,42 +98,46 @@ class Matching:
         )
 
 
-def match(rows: DataFrame, policies: DataFrame, feeds: Feeds = FEEDS, others: DataFrame | None = None) -> Matching:
+def match(rows: DataFrame, policies: DataFrame, feeds: Feeds = FEEDS, within: Sequence[str] = ()) -> Matching:
     """Link prepared rows and policies, both of which carry their ``feed``.
 
-    Ambiguity is counted across all carriers. Policies that cannot match themselves may be passed apart as ``others``,
-    of which only ``policy_number`` is read.
+    Ambiguity is counted across all carriers. If the rows have a ``file_no``, a policy with an ambiguous number learns
+    which files it is ``doubted_in``. ``within`` names columns of both tables that keep separate matches apart.
     """
-    standings = _standings(policies, others, feeds)
-    placed = lookup(rows.withColumn("number", real_number()), standings, ["feed", "number"], scatter_by="line_no")
+    number, standings = [*within, "feed", "number"], _standings(policies, feeds, within)
+    placed = lookup(rows.withColumn("number", real_number()), standings, number, scatter_by="line_no")
     linked_rows = placed.withColumn("tier", _tier(feeds)).withColumn("link", _row_link(feeds))
 
     if any(feed.resolves_ambiguity for feed in feeds):
-        # Only a number that the file lists sends its holders to the identity tier.
-        listed = rows.selectExpr("feed", "policy_number AS number")
-        doubted = having_key(standings.where(F.col("standing") == _AMBIGUOUS), listed, ["feed", "number"])
-        numbered = policies.withColumn("number", real_number())
-        policies = lookup(numbered, doubted, ["feed", "number"], scatter_by="policy_id")
+        # Only a number that a file lists sends its holders to the identity tier.
+        doubting = rows.where(feed_has(feeds, lambda feed: feed.resolves_ambiguity))
+        files = F.collect_set("file_no") if "file_no" in rows.columns else F.array().cast("array<bigint>")
+        listed = doubting.withColumnRenamed("policy_number", "number").groupBy(*number).agg(files.alias("doubted_in"))
+        doubted = lookup(standings.where(F.col("standing") == _AMBIGUOUS).drop("standing"), listed, number, "inner")
+        policies = lookup(policies.withColumn("number", real_number()), doubted, number, scatter_by="policy_id")
     else:
-        policies = policies.withColumn("standing", F.lit(None))
+        policies = policies.withColumn("doubted_in", F.lit(None).cast("array<bigint>"))
     linked_policies = policies.withColumn("link", _policy_link(feeds))
-    return Matching(linked_rows.drop("number", "standing"), linked_policies.drop("number", "standing"), feeds)
+    return Matching(linked_rows.drop("number", "standing"), linked_policies.drop("number"), feeds)
 
 
-def _standings(policies: DataFrame, others: DataFrame | None, feeds: Feeds) -> DataFrame:
+def number_link(number: Column | str) -> Column:
+    return F.concat(F.lit("#"), number)
+
+
+def _standings(policies: DataFrame, feeds: Feeds, within: Sequence[str]) -> DataFrame:
     """``(feed, number, standing)`` for every number under which a row would find policies of that feed."""
-    held = policies.where(is_real()).select(F.col("policy_number").alias("number"), _visible_feed(feeds).alias("feed"))
+    number = F.col("policy_number").alias("number")
+    held = policies.where(is_real()).select(*within, number, _visible_feed(feeds).alias("feed"))
     if not any(feed.resolves_ambiguity for feed in feeds):
         held = held.where("feed IS NOT NULL")
-    elif others is not None:
-        held = held.unionByName(others.where(is_real()).selectExpr("policy_number AS number", "null AS feed"))
     if any(feed.number_prefix for feed in feeds):
         forms = F.array("number", F.concat(_prefix(feeds), "number"))
-        claims = held.select("feed", F.posexplode(forms).alias("prefixes", "number"))
+        claims = held.select(*within, "feed", F.posexplode(forms).alias("prefixes", "number"))
     else:
         claims = held.withColumn("prefixes", F.lit(0))
-    by_feed = claims.groupBy("number").agg(*map(_standing, feeds))
-    return by_feed.unpivot("number", None, "feed", "standing").where("standing IS NOT NULL")
+    by_feed = claims.groupBy(*within, "number").agg(*map(_standing, feeds))
+    return by_feed.unpivot([*within, "number"], None, "feed", "standing").where("standing IS NOT NULL")
 
 
 # A reconciliation builds the same expressions in every pass, so they are cached.
@@ -177,22 +181,18 @@ def _tier(feeds: Feeds) -> Column:
 def _row_link(feeds: Feeds) -> Column:
     tier = F.col("tier")
     return (
-        F.when(tier == EXACT, _number_link("policy_number"))
-        .when(tier == PREFIX, _number_link(bare_number(feeds)))
+        F.when(tier == EXACT, number_link("policy_number"))
+        .when(tier == PREFIX, number_link(bare_number(feeds)))
         .when(tier == IDENTITY, _key_link("identity_key"))
     )
 
 
 @cache
 def _policy_link(feeds: Feeds) -> Column:
-    by_identity = is_placeholder() | F.isnotnull("standing")
-    link = F.when(by_identity, _key_link(match_key(feeds))).otherwise(_number_link("policy_number"))
+    by_identity = is_placeholder() | F.isnotnull("doubted_in")
+    link = F.when(by_identity, _key_link(match_key(feeds))).otherwise(number_link("policy_number"))
     return F.when(_visible_feed(feeds).isNotNull(), link)
 
 
-def _number_link(number: Column | str) -> Column:
-    return F.concat(F.lit("#"), number)
-
-
 def _key_link(key: Column | str) -> Column:
     return F.concat(F.lit("@"), key)

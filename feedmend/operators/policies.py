@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmend.feeds import FEEDS, Feeds, feed_has, per_feed
 from feedmend.functions.statuses import DECEASED, TERMINATED
+from feedmend.functions.text import as_column
 
 
 def with_feed(policies: DataFrame, carriers: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
@@ -26,8 +27,8 @@ def key_fields(key: Column | str, feeds: Feeds = FEEDS) -> Column:
     return F.coalesce(*(F.when(form.is_readable(key) & feed_has(users[form]), form.fields(key)) for form in forms))
 
 
-def compare_status(feeds: Feeds = FEEDS) -> Column:
+def compare_status(feeds: Feeds = FEEDS, status: Column | str = "status") -> Column:
     """The policy's status in as much detail as its feed can report."""
-    status = F.col("status")
+    status = as_column(status)
     unreportable = feed_has(feeds, lambda feed: feed.omits_deaths) & (status == DECEASED)
     return F.when(unreportable, TERMINATED).otherwise(status)

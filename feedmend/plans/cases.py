@@ -4,30 +4,32 @@ Each job that reads waiting files commits a cursor of its own, so on a shared wa
 whether it runs before or after the update.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmend.concurrency import run_together
 from feedmend.feeds import ALDER, FEEDS, MOORLAND, Feed, feed_has
 from feedmend.functions.dates import BUSINESS_DATE
 from feedmend.functions.numbers import is_real
 from feedmend.operators import cases
 from feedmend.operators.deliveries import list_backlog
 from feedmend.operators.incomplete import UNMATCHED, look_up_incomplete, proposal_report
-from feedmend.operators.skew import lacking_key, lookup, with_group_totals
+from feedmend.operators.skew import lacking_key, lookup, with_group_totals, with_group_totals
 from feedmend.operators.staging import canonical_rows
-from feedmend.plans.policy_book import PolicyBook, ReconciledFile
+from feedmend.plans.policy_book import PolicyBook, ReconciledBatch
 from feedmend.plans.reconcile import policies_with_feed
 from feedmend.plans.update import raise_failures, update_feeds
 from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.scratch import Scratch, keep_result
-from feedmend.storage.warehouse import Transaction, newest_per_key
+from feedmend.storage.warehouse import Transaction
 
 # The cases that the current or latest run of ``update_and_open_cases`` has opened.
 RUN_CASES = "update_cases"
@@ -109,31 +111,15 @@ def update_and_open_cases(
     if not store.state.get("opening cases"):
         with store.transaction() as transaction:
             transaction.replace(RUN_CASES, spark.createDataFrame([], _RUN_CASE_SCHEMA).limit(0))
+            if "review_cases" not in store:
+                unplaced = {"file_path": F.lit(None).cast("string"), "line_no": F.lit(None).cast("bigint")}
+                transaction.replace("review_cases", tables.read("review_cases").withColumns(unplaced))
             transaction.state["opening cases"] = True
-    earlier = tables.read("review_cases")
-    if "review_cases" in store:
-        earlier = store.read("review_cases").join(store.read(RUN_CASES), list(POSITION), "left_anti")
+    earlier = store.read("review_cases").join(store.read(RUN_CASES), list(POSITION), "left_anti")
 
     with Scratch(spark) as scratch:
         mentioned = scratch.keep(cases.mentions(earlier).select("token").distinct())
-
-        def open_file_cases(file: ReconciledFile, transaction: Transaction) -> None:
-            feed = file.delivery.feed
-            if feed is ALDER:
-                after = file.settlement.policies.select(*file.before.columns)
-                records = feed.records(file.intake.parsed)
-                unmatched = _unmatched_alder_records(tables, records, file.intake.canonical, after)
-                wanted = unmatched.withColumn("source", F.lit("alder"))
-            elif feed is MOORLAND:
-                wanted = _moorland_file_cases(tables, file, mentioned, scratch)
-            else:
-                return
-            opened = scratch.keep(_as_cases(feed, wanted, heading, "source"))
-            _append_cases(tables, transaction, opened)
-            shown = opened.withColumn("details", F.when(F.lit(feed is MOORLAND), F.col("details")))
-            transaction.append(RUN_CASES, shown.drop("description"), skip_empty=True)
-
-        raise_failures(update_feeds(tables, PolicyBook(tables, today, open_file_cases)))
+        raise_failures(update_feeds(PolicyBook(tables, today, also=partial(_batch_cases, tables, heading, mentioned))))
     with store.transaction() as transaction:
         transaction.state["opening cases"] = False
     return store.read(RUN_CASES)
@@ -187,15 +173,20 @@ def _incomplete_outcomes(tables: Tables, rows: DataFrame, policies: DataFrame) -
     return look_up_incomplete(MOORLAND, rows, policies, tables.read("code_maps"))
 
 
-def _unmatched_alder_records(tables: Tables, records: DataFrame, rows: DataFrame, policies: DataFrame) -> DataFrame:
-    unmatched, fields = cases.unmatched_in_file(ALDER, rows, policies, tables.read("code_maps")), ALDER.layout.fields
+def _unmatched_alder_records(
+    tables: Tables, records: DataFrame, rows: DataFrame, policies: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    unmatched = cases.unmatched_in_file(ALDER, rows, policies, tables.read("code_maps"), within)
+    fields = ALDER.layout.fields
     single = cases.without_copies(records.join(unmatched, list(POSITION), "left_semi"), fields)
     return single.withColumn("details", cases.json_details(fields))
 
 
-def _moorland_orphans(tables: Tables, rows: DataFrame, policies: DataFrame, all_policies: DataFrame) -> DataFrame:
-    unmatched = cases.unmatched_in_file(MOORLAND, rows, policies, tables.read("code_maps"))
-    return cases.held_by_nobody(unmatched, all_policies, (MOORLAND,))
+def _moorland_orphans(
+    tables: Tables, rows: DataFrame, policies: DataFrame, all_policies: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    unmatched = cases.unmatched_in_file(MOORLAND, rows, policies, tables.read("code_maps"), within)
+    return cases.held_by_nobody(unmatched, all_policies, (MOORLAND,), within)
 
 
 def _moorland_records_at(positions: DataFrame, records: DataFrame) -> DataFrame:
@@ -203,21 +194,37 @@ def _moorland_records_at(positions: DataFrame, records: DataFrame) -> DataFrame:
     return wanted.withColumn("details", cases.labelled_details(MOORLAND_DETAILS))
 
 
-def _moorland_file_cases(tables: Tables, file: ReconciledFile, mentioned: DataFrame, scratch: Scratch) -> DataFrame:
-    """The records of a file that is about to be committed which need a case, with its ``source`` and ``details``."""
-    rows, records, settlement = file.intake.canonical, MOORLAND.records(file.intake.parsed), file.settlement
-    incomplete = scratch.keep(_incomplete_outcomes(tables, rows, file.before).where(F.col("outcome") == UNMATCHED))
-
-    versions = tables.warehouse.read("policies"), settlement.altered_policies()
-    numbers = newest_per_key([version.select("policy_id", "policy_number") for version in versions], ["policy_id"])
-    orphans = _moorland_orphans(tables, rows, settlement.policies.select(*file.before.columns), numbers)
-    opened = tables.warehouse.read(RUN_CASES).select("policy_number").union(incomplete.select("feed_number"))
-    known = mentioned.union(opened.select(F.lower("policy_number")))
-    unknown = lacking_key(orphans.withColumn("token", F.lower("policy_number")), known, ["token"])
-
-    sources = incomplete.selectExpr(*POSITION, "'incomplete' AS source")
-    sources = sources.union(unknown.selectExpr(*POSITION, "'moorland'"))
-    return records.join(sources, list(POSITION)).withColumn("details", cases.labelled_details(MOORLAND_DETAILS))
+def _batch_cases(
+    tables: Tables, heading: dict[str, Column], mentioned: DataFrame, done: ReconciledBatch
+) -> dict[str, DataFrame]:
+    """The cases that a batch of files opens, by table. Each file is judged against its own view of the policies."""
+    code_maps, within, wanted = tables.read("code_maps"), ["file_path"], {}
+    if rows := done.canonical.get(ALDER):
+        after = done.scratch.keep(done.policies_by_file(rows, after=True))
+        wanted[ALDER, "alder"] = _unmatched_alder_records(tables, done.records(ALDER), rows, after, within)
+    if rows := done.canonical.get(MOORLAND):
+        after = done.scratch.keep(done.policies_by_file(rows, after=True))
+        incomplete = done.incomplete_outcomes(MOORLAND, code_maps).where(F.col("outcome") == UNMATCHED)
+        orphans = _moorland_orphans(tables, rows, after, after, within)
+        for source, positions in {"incomplete": incomplete, "moorland": orphans}.items():
+            wanted[MOORLAND, source] = _moorland_records_at(positions, done.records(MOORLAND))
+    if not wanted:
+        return {}
+
+    def drafted(feed: Feed, source: str) -> DataFrame:
+        return done.scratch.keep(_as_cases(feed, wanted[feed, source].withColumn("source", F.lit(source)), heading, "source"))
+
+    drafts = reduce(DataFrame.union, run_together(tables.spark, (partial(drafted, *kind) for kind in wanted)))
+    # Within a file, the cases of incomplete records come before those that yield to any earlier case.
+    yields = F.col("source") == "moorland"
+    order = {"token": F.lower("policy_number"), "turn": F.struct("file_no", yields.alias("yields"))}
+    ranked = with_group_totals(done.batch.numbered(drafts).withColumns(order), ["token"], "line_no", first=F.min("turn"))
+    known = mentioned.union(tables.warehouse.read(RUN_CASES).select(F.lower("policy_number")))
+    unknown = lacking_key(ranked.where(yields & F.expr("turn = first")), known, ["token"]).select(*drafts.columns)
+    opened = done.scratch.keep(drafts.where(~yields).union(unknown))
+    shown = opened.withColumn("details", F.when(F.col("source") != "alder", F.col("details"))).drop("description")
+    new = opened.join(tables.warehouse.read("review_cases"), list(POSITION), "left_anti")
+    return {RUN_CASES: shown, "review_cases": _as_stored(new)}
 
 
 def _open_cases(tables: Tables, transaction: Transaction, feed: Feed, records: DataFrame) -> DataFrame:
@@ -233,14 +240,18 @@ def _as_cases(feed: Feed, records: DataFrame, heading: dict[str, Column], *also:
     return headed.select(*POSITION, *also, "policy_number", *heading, "details", description)
 
 
+def _as_stored(opened: DataFrame) -> DataFrame:
+    provisional_id = F.bitwise_not(F.shiftrightunsigned(F.xxhash64(*POSITION), 1))
+    return opened.withColumn("case_id", provisional_id).select(*columns_of("review_cases"), *POSITION)
+
+
 def _append_cases(tables: Tables, transaction: Transaction, opened: DataFrame) -> None:
     """Append the cases not opened yet to the stored ``review_cases``.
 
     That table starts as a copy of the CRM's. A new case is known by the position of its record, so no record ever gets
     two, and has a negative ``case_id`` until the CRM assigns one.
     """
-    provisional_id = F.bitwise_not(F.shiftrightunsigned(F.xxhash64(*POSITION), 1))
-    stored = opened.withColumn("case_id", provisional_id).select(*columns_of("review_cases"), *POSITION)
+    stored = _as_stored(opened)
     if "review_cases" in tables.warehouse:
         transaction.append_new("review_cases", stored, key=POSITION)
     else:

@@ -1,14 +1,19 @@
 """Jobs on whole raw files, which the table ``landing_files`` holds one to a row."""
 
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmend.feeds import FEEDS, MOORLAND, feed_has
+from feedmend.feeds import FEEDS, MOORLAND, Feeds
 from feedmend.feeds.moorland import PERSON_PATHS, POLICY_PATHS, with_insured
+from feedmend.operators.changes import PATCHED_FIELDS
+from feedmend.plans.inbox import ImportedInbox
+from feedmend.plans.policy_book import PolicyBook
+from feedmend.plans.refresh import EXPORT_DATE
+from feedmend.plans.update import FeedOutcome, raise_failures, update_feeds
+from feedmend.sources.imports import LINES, ImportedFiles
 from feedmend.sources.tables import Tables
-from feedmend.sources.xml_elements import UNREADABLE
 from feedmend.storage.scratch import Scratch
 
 
@@ -20,18 +25,28 @@ def import_landing_files(spark: SparkSession, data_dir: str, warehouse: str | No
     listed in ``imported_files``, also an empty one, in the same commit as its lines.
     """
     tables = Tables(spark, data_dir, warehouse)
-    files = tables.read("landing_files").where(feed_has(FEEDS))
-    if "imported_files" in tables.warehouse:
-        files = files.join(tables.warehouse.read("imported_files"), "file_id", "left_anti")
-    pieces = reduce(DataFrame.union, (feed.layout.split(files.where(F.col("feed") == feed.name)) for feed in FEEDS))
-    with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
-        numbered = pieces.selectExpr("file_id", "position + 1L AS line_no", "file_path", "feed", "kind", "line")
-        lines = scratch.keep(numbered)
-        unreadable = lines.where(F.col("kind") == UNREADABLE).withColumnRenamed("line", "content")
-        transaction.append("imported_lines", lines, skip_empty=True)
-        transaction.append("imported_files", files.drop("content"), skip_empty=True)
-        transaction.append("quarantined_files", unreadable.select(*files.columns), skip_empty=True)
-    return tables.warehouse.read("imported_lines")
+    ImportedFiles(tables.warehouse).add(tables.read("landing_files"))
+    return tables.warehouse.read(LINES)
+
+
+def update_from_landing_files(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = EXPORT_DATE
+) -> DataFrame:
+    """Import the raw files, apply those that are newer than their feed's cursor, and return the whole policy table.
+
+    Feeds take their turns as in the daily update, and files that sort equal go by ``file_id``. The records and fields
+    of XML documents count at any depth. Empty and unreadable files alter nothing and stop nothing. The job can be
+    started again at any point, and a second run alters nothing.
+    """
+    tables = Tables(spark, data_dir, warehouse)
+    raise_failures(ingest(tables, tables.read("landing_files"), today))
+    return PolicyBook(tables, today).policies().select("policy_id", *PATCHED_FIELDS)
+
+
+def ingest(tables: Tables, files: DataFrame, today: date, feeds: Feeds = FEEDS) -> list[FeedOutcome]:
+    """The whole way from raw files to updated policies, with each feed's success or failure."""
+    ImportedFiles(tables.warehouse).add(files, feeds)
+    return update_feeds(PolicyBook(tables, today, ImportedInbox(tables)), feeds)
 
 
 def read_xml_documents(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -43,7 +58,7 @@ def read_xml_documents(spark: SparkSession, data_dir: str, warehouse: str | None
     tables = Tables(spark, data_dir, warehouse)
     files = tables.read("landing_files").where(F.col("feed") == MOORLAND.name)
     with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
-        records = scratch.keep(MOORLAND.layout.document_records(files.select("file_id", "content")))
+        records = scratch.keep(MOORLAND.layout.split(files.select("file_id", "content"), with_lines=False))
         policies = records.where("element = 'Policy'").select("file_id", "record_no", *POLICY_PATHS)
         parties = records.where("element = 'Party'").selectExpr("file_id", "record_no", "id AS party_id", *PERSON_PATHS)
         insured = with_insured(policies, parties, "file_id", "record_no")

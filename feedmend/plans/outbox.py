@@ -1,6 +1,8 @@
 """The patches that have been applied to a warehouse's policies, but not yet handed to the CRM."""
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.operators.changes import PATCHED_FIELDS
@@ -8,43 +10,47 @@ from feedmend.storage.warehouse import Transaction, Warehouse
 
 UNSENT = "unsent_patches"
 EXPORTS = "patch_exports"
+FILE_COUNT = "unsent files"
 
-_FILE_COUNT = "unsent files"
 _SCHEMA = (
     "file_path string, round_no bigint, policy_id bigint, file_no bigint, feed string, policy_number string, "
     "status string, approval_date date, withdrawn_date date, termination_date date, synced boolean"
 )
 
 
-def next_file_no(warehouse: Warehouse) -> int:
+def unsent_files(warehouse: Warehouse) -> int:
     """Files are numbered from 1 after each export, whether or not they alter anything."""
-    return warehouse.state.get(_FILE_COUNT, 0) + 1
+    return warehouse.state.get(FILE_COUNT, 0)
+
+
+def entries(warehouse: Warehouse, patches: DataFrame, *also: Column) -> DataFrame:
+    """``Settlement.patches`` with their ``file_path`` as rows of ``UNSENT``. Commit the new ``FILE_COUNT`` with them."""
+    file_no = (F.col("file_no") + unsent_files(warehouse)).alias("file_no")
+    round_no = F.col("pass_no").alias("round_no")
+    return patches.select("file_path", round_no, "policy_id", file_no, "feed", *PATCHED_FIELDS, *also)
 
 
-def post(transaction: Transaction, file_path: str, file_no: int, patches: DataFrame | None) -> None:
-    """Record a file's ``Settlement.patches``, if it has any, in the transaction that applies them."""
-    transaction.state[_FILE_COUNT] = file_no
-    if patches is not None:
-        path, number = F.lit(file_path).alias("file_path"), F.lit(file_no).cast("bigint").alias("file_no")
-        rows = patches.select(path, F.col("pass_no").alias("round_no"), "policy_id", number, "feed", *PATCHED_FIELDS)
-        transaction.append(UNSENT, rows)
+def post(transaction: Transaction, file_path: str, patches: DataFrame) -> None:
+    """Record one file's patches in the transaction that applies them."""
+    placed = patches.withColumns({"file_path": F.lit(file_path), "file_no": F.lit(1).cast("bigint")})
+    transaction.append(UNSENT, entries(transaction.warehouse, placed))
+    transaction.state[FILE_COUNT] = unsent_files(transaction.warehouse) + 1
 
 
 def unsent(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(UNSENT) if UNSENT in warehouse else warehouse.spark.createDataFrame([], _SCHEMA).limit(0)
 
 
-def export(warehouse: Warehouse) -> DataFrame:
-    """Move the unsent patches into an export of their own, in one commit, and return it.
+def export(warehouse: Warehouse, state: dict[str, Any] | None = None) -> DataFrame:
+    """Move the unsent patches into an export of their own, in one commit with any further ``state``, and return it.
 
     The export is the part of ``patch_exports`` that is labelled with the version which it brings the CRM up to.
     """
-    patches = unsent(warehouse)
-    if next_file_no(warehouse) == 1:
-        return patches
-    label = f"version {warehouse.version}"
-    with warehouse.transaction() as transaction:
-        transaction.put(EXPORTS, label, patches)
-        transaction.replace(UNSENT, patches.limit(0), skip_empty=True)
-        transaction.state[_FILE_COUNT] = 0
-    return warehouse.read(EXPORTS, [label])
+    patches, label, is_due = unsent(warehouse), f"version {warehouse.version}", unsent_files(warehouse) > 0
+    if is_due or state:
+        with warehouse.transaction() as transaction:
+            transaction.state |= {FILE_COUNT: 0, **(state or {})}
+            if is_due:
+                transaction.put(EXPORTS, label, patches)
+                transaction.replace(UNSENT, patches.limit(0), skip_empty=True)
+    return warehouse.read(EXPORTS, [label]) if is_due else patches

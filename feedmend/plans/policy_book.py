@@ -1,64 +1,45 @@
-"""Apply deliveries to the stored policy table, one after another.
+"""Apply deliveries to the stored policy table, with the result of taking them one after another.
 
-Files cannot be merged into one: a number that an earlier file fills in decides what a later one matches. But little
-else has to wait its turn:
-
-* A batch of files is parsed and staged at once.
-* One scan then picks the policies that the batch can reach. If they are many, each file narrows them to the ones that
-  it can reach itself. Only altered policies are stored.
-* Feeds that list no number in common cannot affect each other, and are matched side by side.
-* A file's results are written while the next is matched. Only the commits follow the given order strictly.
+A batch of files is parsed and staged at once, reads the buckets of policies that it can reach (``policy_store``), and
+is reconciled at once (``fixpoint``). Each table of results is then written in one job, in a folder per commit. So the
+number of Spark jobs does not grow with the number of files. Only the commits follow the given order one by one.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.concurrency import action_pool
+from feedmend.concurrency import run_together
 from feedmend.feeds import Feed, Feeds
-from feedmend.functions.numbers import is_placeholder, is_real
-from feedmend.operators import fixpoint
 from feedmend.operators.changes import exceptions_with_records
-from feedmend.operators.fixpoint import Settlement, settle
+from feedmend.operators.fixpoint import Settlement, pass_counts, settle
 from feedmend.operators.incomplete import look_up_incomplete, proposal_report
-from feedmend.operators.matching import bare_number, prepare_rows
-from feedmend.operators.policies import match_key, with_feed
-from feedmend.operators.skew import having_key
+from feedmend.operators.matching import prepare_rows
+from feedmend.operators.reach import reachable_by_file
 from feedmend.operators.staging import canonical_rows, faulty_lines
 from feedmend.plans import outbox
+from feedmend.plans.inbox import Delivery, Inbox
+from feedmend.plans.policy_store import PolicyStore
 from feedmend.plans.staging import seed_staging
-from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import Transaction, Warehouse, newest_per_key
+from feedmend.storage.warehouse import PORTION, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
-# How many files callers should hand over at once.
-FILES_PER_BATCH = 32
-
 LEDGER_SCHEMA = (
     "file_path string, feed string, staged bigint, altered bigint, numbered bigint, exceptions bigint, passes int, "
     "limit_reached boolean"
 )
 
-# Stands in for the feed of policies that can only make a number ambiguous.
-_NO_FEED = "none"
-
-
-@dataclass(frozen=True)
-class Delivery:
-    feed: Feed
-    path: str
-
 
 class FeedError(RuntimeError):
     """A file of ``feed`` could not be processed. The files committed before it stay committed."""
@@ -68,28 +49,59 @@ class FeedError(RuntimeError):
         self.feed = feed
 
 
-@dataclass(frozen=True)
-class Intake:
-    """Some files of one feed: all their lines as parsed, their canonical rows, and the rows prepared for matching."""
+class Batch:
+    """Deliveries in their order, numbered from 1. Each is committed with the next of ``commits`` at or after it."""
 
-    parsed: DataFrame
-    canonical: DataFrame
-    rows: DataFrame
+    def __init__(self, deliveries: Sequence[Delivery], commits_each_file: bool):
+        self.deliveries = deliveries
+        self.feeds: Feeds = tuple(dict.fromkeys(delivery.feed for delivery in deliveries))
+        self.commits = {
+            number: delivery
+            for number, delivery in enumerate(deliveries, start=1)
+            if commits_each_file or number == len(deliveries) or deliveries[number].feed is not delivery.feed
+        }
+        self._names = F.lit([delivery.name for delivery in deliveries])
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``file_no`` to rows that have a ``file_path``."""
+        return rows.withColumn("file_no", F.array_position(self._names, F.col("file_path")))
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Add ``file_path`` to rows that have a ``file_no``."""
+        return rows.withColumn("file_path", self.by_file(self._names))
+
+    @staticmethod
+    def by_file(values: Column) -> Column:
+        return F.element_at(values, F.col("file_no").cast("int"))
 
-    def of_file(self, path: str) -> "Intake":
-        in_file = F.col("file_path") == path
-        rows = self.rows.where(in_file & (F.col("file_hash") == F.xxhash64(F.lit(path))))
-        return Intake(self.parsed.where(in_file), self.canonical.where(in_file), rows)
+    @cached_property
+    def commit_no(self) -> Column:
+        files = range(1, len(self.deliveries) + 1)
+        return self.by_file(F.lit([min(last for last in self.commits if last >= file) for file in files])).alias(PORTION)
 
 
 @dataclass(frozen=True)
-class ReconciledFile:
-    """One file, the policies of its feed that it can reach as they stood before it, and what it made of them."""
+class ReconciledBatch:
+    """A batch with each feed's ``parsed`` lines and ``canonical`` rows, all prepared ``rows``, and what they did."""
 
-    delivery: Delivery
-    intake: Intake
-    before: DataFrame
+    batch: Batch
+    parsed: Mapping[Feed, DataFrame]
+    canonical: Mapping[Feed, DataFrame]
+    rows: DataFrame
     settlement: Settlement
+    scratch: Scratch
+
+    def records(self, feed: Feed) -> DataFrame:
+        return feed.records(self.parsed[feed])
+
+    def policies_by_file(self, rows: DataFrame, after: bool = False) -> DataFrame:
+        """For each file, the policies that these rows of it can reach, as it finds them or, ``after``, leaves them."""
+        return reachable_by_file(self.settlement.versions(after), self.batch.numbered(rows), self.batch.feeds)
+
+    def incomplete_outcomes(self, feed: Feed, code_maps: DataFrame) -> DataFrame:
+        """What the records that are not staged find among the policies, before their own file is applied."""
+        rows = self.canonical[feed].where("NOT is_staged")
+        return look_up_incomplete(feed, rows, self.policies_by_file(rows), code_maps, within=["file_path"])
 
 
 def stored_cursors(warehouse: Warehouse) -> dict[str, str]:
@@ -100,13 +112,19 @@ def stored_cursors(warehouse: Warehouse) -> dict[str, str]:
 class PolicyBook:
     """The policy table in a warehouse, with each feed's cursor. It starts from the input table ``policies``.
 
-    ``before_commit`` may add writes to each file's transaction. It is called when all earlier files are committed.
+    Files come from the ``inbox``, by default the input tables' archive. ``also`` may name further rows to append, by
+    table. They have a ``file_path``, and are committed with that file.
     """
 
     def __init__(
-        self, tables: Tables, today: date, before_commit: Callable[[ReconciledFile, Transaction], None] | None = None
+        self,
+        tables: Tables,
+        today: date,
+        inbox: Inbox | None = None,
+        also: Callable[[ReconciledBatch], Mapping[str, DataFrame]] = lambda _: {},
     ):
-        self._before_commit = before_commit
+        self.inbox = inbox or Inbox(tables)
+        self._also = also
         self._spark = tables.spark
         self._tables = tables
         self._warehouse = tables.warehouse
@@ -126,161 +144,116 @@ class PolicyBook:
         return self._spark.createDataFrame([], LEDGER_SCHEMA)
 
     def apply(self, deliveries: Sequence[Delivery]) -> None:
-        """Reconcile the files in the given order, committing each with its cursor, ledger row and reports."""
+        """Reconcile the files in the given order, and commit them with their cursors, ledger rows and reports.
+
+        If work that several feeds share fails, they are tried apart, to find the one at fault.
+        """
         if not deliveries:
             return
-        feeds = tuple(dict.fromkeys(delivery.feed for delivery in deliveries))
-        with Scratch(self._spark) as scratch, ExitStack() as pools:
-            start = pools.enter_context(action_pool(self._spark, len(deliveries) + 1))
-            tidying = start(self._tidy_up)
-            reading = {feed: start(partial(self._read, feed, deliveries, scratch)) for feed in feeds}
-            read = {feed: future.result() for feed, future in reading.items()}
-            intakes = {feed: start(partial(self._prepare, feed, *read[feed], scratch)) for feed in feeds}
-
-            listed = reduce(DataFrame.unionByName, (canonical for _, canonical in read.values()))
-            groups = start(partial(_interfering_groups, feeds, listed))
-            tidying.result()
-            policies, lanes = self._working_set(feeds, listed, scratch), {}
-            for group in groups.result():
-                lanes |= dict.fromkeys(group, pools.enter_context(action_pool(self._spark, 1)))
-
-            steps = []
-            for file_no, delivery in enumerate(deliveries, start=outbox.next_file_no(self._warehouse)):
-                files = intakes[delivery.feed].result()
-                reconciling = lanes[delivery.feed](partial(policies.reconcile, delivery, files))
-                steps.append((delivery, reconciling, start(partial(self._write_results, reconciling, file_no))))
-            for step in steps:
-                self._commit(*step)
-
-    def _tidy_up(self) -> None:
+        batch = Batch(deliveries, self.inbox.commits_each_file)
+        try:
+            with Scratch(self._spark) as scratch:
+                results = self._write_results(self._reconcile(batch, scratch))
+        except FeedError:
+            raise
+        except Exception as error:
+            if len(batch.feeds) == 1:
+                raise FeedError(batch.feeds[0], "reconciling its files") from error
+            log.warning("A batch of several feeds failed, so they are applied apart", exc_info=True)
+            for _, of_one_feed in groupby(deliveries, lambda delivery: delivery.feed):
+                self.apply(list(of_one_feed))
+        else:
+            self._commit(batch, results)
+
+    def _reconcile(self, batch: Batch, scratch: Scratch) -> ReconciledBatch:
+        reading = (partial(self._read, feed, batch, scratch) for feed in batch.feeds)
+        store, *read = run_together(self._spark, [partial(self._tidy_up, batch.feeds), *reading])
+        parsed, canonical = (dict(zip(batch.feeds, tables, strict=True)) for tables in zip(*read, strict=True))
+
+        listed = reduce(DataFrame.unionByName, canonical.values())
+        prepared = prepare_rows(batch.numbered(listed), self._tables.read("code_maps"), batch.feeds, file=["file_no"])
+        storing = partial(scratch.keep, prepared), lambda: scratch.keep(store.reachable_from(listed))
+        rows, policies = run_together(self._spark, storing)
+        settlement = settle(rows, policies, self._today, scratch, batch.feeds)
+        return ReconciledBatch(batch, parsed, canonical, rows, settlement, scratch)
+
+    def _tidy_up(self, feeds: Feeds) -> PolicyStore:
         """Copy the input tables into a new warehouse, or merge the small parts that earlier files have left."""
-        if "policies" not in self._warehouse:
-            self._warehouse.publish("policies", self.policies())
         seed_staging(self._tables)
-        for table in ("policies", "ledger", outbox.UNSENT):
+        for table in ("ledger", outbox.UNSENT):
             self._warehouse.compact(table)
+        return PolicyStore(self._tables, feeds)
 
-    def _read(self, feed: Feed, deliveries: Sequence[Delivery], scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    def _read(self, feed: Feed, batch: Batch, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The parsed lines and the canonical rows of the feed's files."""
-        paths = [delivery.path for delivery in deliveries if delivery.feed is feed]
         with _blaming(feed, "reading its files"):
-            parsed = scratch.keep(Archive(self._tables).parsed(feed, paths))
+            parsed = scratch.keep(self.inbox.parsed(feed, [file for file in batch.deliveries if file.feed is feed]))
             return parsed, scratch.keep(canonical_rows(feed, feed.records(parsed), self._tables.read("code_maps")))
 
-    def _prepare(self, feed: Feed, parsed: DataFrame, canonical: DataFrame, scratch: Scratch) -> Intake:
-        with _blaming(feed, "staging its files"):
-            rows = prepare_rows(canonical, self._tables.read("code_maps"), (feed,), file=["file_path"])
-            by_file = scratch.keep(rows.withColumn("file_hash", F.xxhash64("file_path")), partition_by=["file_hash"])
-            return Intake(parsed, canonical, by_file)
-
-    def _working_set(self, feeds: Feeds, listed: DataFrame, scratch: Scratch) -> "_WorkingSet":
-        reached = _reachable(with_feed(self.policies(), self._tables.read("carriers"), feeds), listed, feeds)
-        by_feed, counts = scratch.keep_and_measure(reached.fillna(_NO_FEED, ["feed"]), ["feed"], policies=F.count("*"))
-        versions = {name: [by_feed.where(F.col("feed") == name)] for name in (_NO_FEED, *(feed.name for feed in feeds))}
-        return _WorkingSet(versions, counts["policies"] > fixpoint.WORTH_NARROWING, self._today, scratch)
-
-    def _write_results(self, reconciling: Future[ReconciledFile], file_no: int) -> Transaction:
-        done = reconciling.result()
-        feed, path, intake = done.delivery.feed, done.delivery.path, done.intake
-        transaction = Transaction(self._warehouse)
-        transaction.put("ledger", path, _ledger_row(done))
-        transaction.put("staged_rows", feed.name, intake.rows.selectExpr(*columns_of("staged_rows")))
-        outbox.post(transaction, path, file_no, done.settlement.patches if done.settlement.altered else None)
-        if done.settlement.altered:
-            altered = done.settlement.altered_policies().selectExpr(*columns_of("policies"))
-            transaction.upsert("policies", altered, key=["policy_id"])
-
-        unmapped = intake.rows.where("late_status IS NULL").select(*POSITION, "feed", "policy_number", "raw_status")
-        transaction.put("quarantined_statuses", path, unmapped, skip_empty=True)
-        transaction.put("quarantined_lines", path, faulty_lines(feed, intake.parsed), skip_empty=True)
-
-        records = feed.records(intake.parsed)
-        if done.settlement.exceptions:
-            report = exceptions_with_records(done.settlement.policies, intake.rows, records, feed)
-            transaction.put(f"{feed.name.lower()}_exceptions", path, report, format="csv")
-        if feed.proposes_unstaged:
-            outcomes = look_up_incomplete(feed, intake.canonical, done.before, self._tables.read("code_maps"))
-            report = proposal_report(outcomes, records)
-            transaction.put(f"{feed.name.lower()}_proposals", path, report, format="csv", skip_empty=True)
-        transaction.write_files()
+    def _write_results(self, done: ReconciledBatch) -> Transaction:
+        """Plan and write all tables side by side."""
+        batch, settlement, transaction = done.batch, done.settlement, Transaction(self._warehouse)
+
+        def write(reports: Callable[[ReconciledBatch], Mapping[str, DataFrame]], format: str = "parquet") -> None:
+            for table, rows in reports(done).items():
+                by_commit = batch.numbered(rows).select("*", batch.commit_no).drop("file_no")
+                transaction.write_now(table, by_commit, format=format)
+
+        def write_policies() -> None:
+            altered = settlement.altered_policies(batch.commit_no).drop("feed")
+            transaction.write_now("policies", altered, key=["policy_id"])
+            patches = outbox.entries(self._warehouse, batch.named(settlement.patches), batch.commit_no)
+            transaction.write_now(outbox.UNSENT, patches)
+            newest = done.rows.where(F.col("file_no").isin(*batch.commits))
+            transaction.write_now("staged_rows", newest.select(*columns_of("staged_rows"), batch.commit_no))
+
+        code_maps = self._tables.read("code_maps")
+        for_people = [partial(_proposals, feed, code_maps) for feed in batch.feeds if feed.proposes_unstaged]
+        for_people += [partial(_exceptions, feed) for feed in batch.feeds if settlement.exceptions]
+        writing = [partial(write, report, "csv") for report in for_people]
+        writing += [write_policies, *(partial(write, report) for report in (self._also, _ledger, _quarantines))]
+        run_together(self._spark, writing)
         return transaction
 
-    def _commit(self, delivery: Delivery, reconciling: Future[ReconciledFile], writing: Future[Transaction]) -> None:
-        with _blaming(delivery.feed, f"applying {delivery.path}"):
-            transaction = writing.result()
-            if self._before_commit:
-                self._before_commit(reconciling.result(), transaction)
-                transaction.write_files()
-            transaction.state["cursors"] = {**self.cursors, delivery.feed.name: delivery.path}
-            self._warehouse.commit(transaction)
-        log.info("Applied %s as version %d", delivery.path, self._warehouse.version)
-
-
-@dataclass(frozen=True)
-class _WorkingSet:
-    """The policies that a batch can reach: for each feed a table, and after it the ones that files have altered."""
-
-    versions: dict[str, list[DataFrame]]
-    is_large: bool
-    today: date
-    scratch: Scratch
-
-    def reconcile(self, delivery: Delivery, files: Intake) -> ReconciledFile:
-        """Settle one file, and keep what it has altered for the files after it."""
-        feed, intake = delivery.feed, files.of_file(delivery.path)
-        current = {name: newest_per_key(tables, ["policy_id"]) for name, tables in self.versions.items()}
-        before, others = current.pop(feed.name), reduce(DataFrame.unionByName, current.values())
-        if self.is_large:
-            relevant = before.unionByName(others) if feed.resolves_ambiguity else before
-            reached = self.scratch.keep(_reachable(relevant, intake.canonical, (feed,)))
-            before, others = reached.where(F.col("feed") == feed.name), reached.where(F.col("feed") != feed.name)
-        settlement = settle(intake.rows, before, self.today, self.scratch, (feed,), others)
-        if not self.is_large:
-            # A small table is quicker to store once than to merge from its parts in every later pass.
-            self.versions[feed.name] = [self.scratch.keep(settlement.policies.select(*before.columns))]
-        elif settlement.altered:
-            self.versions[feed.name].append(settlement.altered_policies().select(*before.columns))
-        return ReconciledFile(delivery, intake, before, settlement)
-
-
-def _reachable(policies: DataFrame, listed: DataFrame, feeds: Feeds) -> DataFrame:
-    """The policies that the listed rows can reach.
-
-    A policy is reachable through its number or, if that is a placeholder, through its key. One that is not can neither
-    match nor make a listed number ambiguous, and since nothing will change it, that stays so.
-    """
-    spellings = listed.select(F.explode(F.array("policy_number", bare_number(feeds), "identity_key")).alias("text"))
-    # A collision of hashes only makes one more policy count as reachable.
-    handle = F.xxhash64(F.lower("text"))
-    text = F.when(is_placeholder(), match_key(feeds)).otherwise(F.col("policy_number"))
-    findable = policies.withColumn("text", text).where("text IS NOT NULL").withColumn("handle", handle)
-    return having_key(findable, spellings.withColumn("handle", handle), ["handle"]).drop("text", "handle")
-
-
-def _interfering_groups(feeds: Feeds, listed: DataFrame) -> list[Feeds]:
-    """Group the feeds so that the order of files matters only within a group.
-
-    One feed affects another only through the count of a number's holders. It writes and erases only numbers that it
-    lists, and the other asks only about numbers that it lists itself.
-    """
-    if len(feeds) == 1:
-        return [feeds]
-    listers = listed.where(is_real()).groupBy("policy_number").agg(F.collect_set("feed").alias("feeds"))
-    sharing = {row.col for row in listers.where("size(feeds) > 1").select(F.explode("feeds")).distinct().collect()}
-    return [tuple(feed for feed in feeds if feed.name in sharing), *((f,) for f in feeds if f.name not in sharing)]
-
-
-def _ledger_row(done: ReconciledFile) -> DataFrame:
-    return done.intake.rows.agg(
-        F.lit(done.delivery.path).alias("file_path"),
-        F.lit(done.delivery.feed.name).alias("feed"),
-        F.count("*").alias("staged"),
-        F.lit(done.settlement.altered).cast("bigint").alias("altered"),
-        F.lit(done.settlement.numbered).cast("bigint").alias("numbered"),
-        F.lit(done.settlement.exceptions).cast("bigint").alias("exceptions"),
-        F.lit(done.settlement.passes).alias("passes"),
-        F.lit(done.settlement.limit_reached).alias("limit_reached"),
-    )
+    def _commit(self, batch: Batch, results: Transaction) -> None:
+        files_before = outbox.unsent_files(self._warehouse)
+        for number, last in batch.commits.items():
+            with _blaming(last.feed, f"applying {last.name}"):
+                transaction = results.portion(number, last.name, staged_rows=last.feed.name)
+                transaction.state |= self.inbox.state_after(last) | {outbox.FILE_COUNT: files_before + number}
+                self._warehouse.commit(transaction)
+            log.info("Applied the files up to %s as version %d", last.name, self._warehouse.version)
+
+
+def _proposals(feed: Feed, code_maps: DataFrame, done: ReconciledBatch) -> dict[str, DataFrame]:
+    report = proposal_report(done.incomplete_outcomes(feed, code_maps), done.records(feed))
+    return {f"{feed.name.lower()}_proposals": report}
+
+
+def _exceptions(feed: Feed, done: ReconciledBatch) -> dict[str, DataFrame]:
+    of_feed = F.col("feed") == feed.name
+    offered = done.batch.named(done.settlement.outcomes.where(of_feed & F.col("exception")))
+    report = exceptions_with_records(offered, done.rows.where(of_feed), done.records(feed), feed)
+    return {f"{feed.name.lower()}_exceptions": report}
+
+
+def _quarantines(done: ReconciledBatch) -> dict[str, DataFrame]:
+    unmapped = done.rows.where("late_status IS NULL").select(*POSITION, "feed", "policy_number", "raw_status")
+    faulty = reduce(DataFrame.union, (faulty_lines(feed, parsed) for feed, parsed in done.parsed.items()))
+    return {"quarantined_statuses": unmapped, "quarantined_lines": faulty}
+
+
+def _ledger(done: ReconciledBatch) -> dict[str, DataFrame]:
+    batch = done.batch
+    files = done.rows.sparkSession.range(1, len(batch.deliveries) + 1, numPartitions=1).toDF("file_no")
+    events = done.settlement.outcomes.select("file_no", "altered", "numbered", "exception", "patches")
+    for more in (files, done.rows.selectExpr("file_no", "true AS staged")):
+        events = events.unionByName(more, allowMissingColumns=True)
+    counts = {name: F.count_if(name) for name in ("staged", "altered", "numbered")}
+    counts |= {"exceptions": F.count_if("exception"), **pass_counts()}
+    totals = events.groupBy("file_no").agg(*(value.alias(name) for name, value in counts.items()))
+    feed = batch.by_file(F.lit([delivery.feed.name for delivery in batch.deliveries]))
+    return {"ledger": batch.named(totals).select("file_path", feed.alias("feed"), *counts)}
 
 
 @contextmanager

@@ -121,8 +121,7 @@ def apply_status_patches(
             transaction.replace("status_patches", patches)
             transaction.replace("policies", patched)
             transaction.state["patched from"] = fingerprint(*sources, patched)
-            one_pass = patches.selectExpr("*", "1L AS pass_no")
-            outbox.post(transaction, "staged_rows", outbox.next_file_no(tables.warehouse), one_pass)
+            outbox.post(transaction, "staged_rows", patches.selectExpr("*", "1L AS pass_no"))
     return tables.warehouse.read("policies").select("policy_id", *PATCHED_FIELDS)
 
 
@@ -169,15 +168,14 @@ def exception_report(
     with Scratch(spark) as scratch:
         rows = scratch.keep(prepared_rows(tables))
         settlement = settle_staged(rows, policies_with_feed(tables), today, scratch)
-        exceptions = keep_result(list_exceptions(settlement.policies, rows))
+        exceptions = keep_result(list_exceptions(settlement.outcomes.where("exception"), rows))
     tables.warehouse.publish("exception_reports", exceptions.hint("rebalance", "feed"), format="csv", split_by="feed")
     return exceptions
 
 
 def settle_staged(rows: DataFrame, policies: DataFrame, today: date, scratch: Scratch) -> Settlement:
     """Settle prepared rows of all feeds. Policies of no feed only count as holders of their numbers."""
-    own, foreign = policies.where("feed IS NOT NULL"), policies.where("feed IS NULL")
-    settlement = settle(rows, own, today, scratch, others=foreign)
+    settlement = settle(rows, policies, today, scratch)
     log.info("Reconciled in %d passes; limit reached: %s", settlement.passes, settlement.limit_reached)
     return settlement
 
@@ -190,5 +188,5 @@ def store_settlement(tables: Tables, transaction: Transaction, settlement: Settl
     else:
         unaltered = tables.read("policies").join(altered, "policy_id", "left_anti")
         transaction.replace("policies", unaltered.unionByName(altered))
-    outbox.post(transaction, source, outbox.next_file_no(tables.warehouse), settlement.patches)
+    outbox.post(transaction, source, settlement.patches)
     transaction.state["reconciliation"] = {"passes": settlement.passes, "limit_reached": settlement.limit_reached}

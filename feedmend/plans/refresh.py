@@ -36,7 +36,7 @@ def refresh_policies_from_export(
     has already run on the same input, so the job can be started again at any point.
     """
     tables = Tables(spark, data_dir, warehouse)
-    raise_failures(update_feeds(tables, PolicyBook(tables, today)))
+    raise_failures(update_feeds(PolicyBook(tables, today)))
     refresh_policies(tables)
     _reconcile_next_rows(tables, export_date)
     policies, findings = (tables.warehouse.read(name) for name in ("policies", FINDINGS))

@@ -9,19 +9,19 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedmend.feeds import ALDER, FEEDS, HAZEL, MOORLAND, UPLAND, Feed, Feeds, per_feed
+from feedmend.feeds import ALDER, FEEDS, HAZEL, MOORLAND, UPLAND, Feed, Feeds
 from feedmend.functions.dates import BUSINESS_DATE
 from feedmend.operators.changes import PATCHED_FIELDS
-from feedmend.operators.deliveries import list_backlog
 from feedmend.operators.policies import with_feed
 from feedmend.plans import outbox
-from feedmend.plans.policy_book import FILES_PER_BATCH, Delivery, FeedError, PolicyBook
+from feedmend.plans.policy_book import FeedError, PolicyBook
 from feedmend.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+_EXPORTING = "exporting a run"
+
 
 @dataclass(frozen=True)
 class FeedOutcome:
@@ -70,7 +70,7 @@ def update_all_feeds(
     """Update the feeds in turn against one policy table, and return the ledger of what each file did."""
     tables = Tables(spark, data_dir, warehouse)
     book = PolicyBook(tables, today)
-    raise_failures(update_feeds(tables, book, feeds))
+    raise_failures(update_feeds(book, feeds))
     return book.ledger().drop("passes", "limit_reached")
 
 
@@ -80,24 +80,27 @@ def export_run_patches(
     """Update all feeds, and export the patches that the CRM has to apply to end up with the same policies.
 
     They apply in the order of ``file_no`` and then ``round_no``, the pass over that file; null means "leave alone".
-    Each file's patches are committed with its policies, and each patch is in exactly one export.
+    Each file's patches are committed with its policies, and each patch is in exactly one export. Those that other jobs
+    have left unsent first get an export of their own in ``patch_exports``, which the CRM has to apply before this one.
     """
     tables = Tables(spark, data_dir, warehouse)
-    raise_failures(update_feeds(tables, PolicyBook(tables, today)))
-    return outbox.export(tables.warehouse)
+    if not tables.warehouse.state.get(_EXPORTING):
+        outbox.export(tables.warehouse, {_EXPORTING: True})
+    raise_failures(update_feeds(PolicyBook(tables, today)))
+    return outbox.export(tables.warehouse, {_EXPORTING: False})
 
 
-def update_feeds(tables: Tables, book: PolicyBook, feeds: Feeds = FEEDS) -> list[FeedOutcome]:
+def update_feeds(book: PolicyBook, feeds: Feeds = FEEDS) -> list[FeedOutcome]:
     """Work through the feeds' backlogs in turn. A feed that fails stops at its last good file; the others go on."""
     errors: dict[Feed, FeedError] = {}
     while healthy := tuple(feed for feed in feeds if feed not in errors):
-        batch = _next_batch(tables, book, healthy)
+        batch = book.inbox.next_batch(healthy)
         try:
             book.apply(batch)
         except FeedError as error:
             errors[error.feed] = error
             continue
-        if len(batch) < FILES_PER_BATCH:
+        if len(batch) < book.inbox.files_per_batch:
             break
 
     outcomes = [FeedOutcome(feed, book.cursors.get(feed.name), errors.get(feed)) for feed in feeds]
@@ -106,16 +109,9 @@ def update_feeds(tables: Tables, book: PolicyBook, feeds: Feeds = FEEDS) -> list
     return outcomes
 
 
-def _next_batch(tables: Tables, book: PolicyBook, feeds: Feeds) -> list[Delivery]:
-    backlog = list_backlog(tables.read("feed_files"), tables.read("carriers"), feeds, done=book.cursors)
-    turn = per_feed(feeds, lambda feed: F.lit(feeds.index(feed)))
-    first = backlog.withColumn("turn", turn).orderBy("turn", "sort_key").head(FILES_PER_BATCH)
-    return [Delivery(feeds[row.turn], row.file_path) for row in first]
-
-
 def _update_one(tables: Tables, feed: Feed, today: date) -> DataFrame:
     book = PolicyBook(tables, today)
-    raise_failures(update_feeds(tables, book, (feed,)))
+    raise_failures(update_feeds(book, (feed,)))
     policies = with_feed(book.policies(), tables.read("carriers"), (feed,))
     return policies.where("feed IS NOT NULL").select("policy_id", *PATCHED_FIELDS)
 

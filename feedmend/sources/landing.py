@@ -1,4 +1,4 @@
-"""From raw files in landing folders to the archive tables ``feed_files`` and ``feed_lines``.
+"""Raw files in landing folders: whole, for a warehouse, or as rows of the input tables ``feed_files`` and ``feed_lines``.
 
 The landing area has one folder per feed, named like the feed.
 """
@@ -7,7 +7,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.feeds import FEEDS, Feed, Feeds
@@ -28,12 +28,20 @@ def list_landing(landing: Folder) -> DataFrame:
     return landing.spark.createDataFrame(files, SCHEMAS["feed_files"])
 
 
+def read_whole_files(landing: Folder) -> DataFrame:
+    """A ``landing_files`` row for each file that has content, except hidden ones. A file's id is the hash of its path."""
+    options = {"recursiveFileLookup": "true", "wholetext": "true"}
+    scanned = landing.spark.read.format("text").options(**options).load(_literal(landing.path))
+    located = scanned.select(_relative_path(landing, "_metadata.file_path"), "value")
+    return located.where("contains(file_path, '/')").selectExpr(
+        "xxhash64(file_path) AS file_id", "file_path", "substring_index(file_path, '/', 1) AS feed", "value AS content"
+    )
+
+
 def read_lines(landing: Folder, feed: Feed, paths: Sequence[str]) -> DataFrame:
     """The ``feed_lines`` rows of some files, numbered from 1. A large text file is read and numbered by many tasks."""
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{landing.path}/{path}") for path in paths]
-    scanned = feed.layout.scan(landing.spark, literal_paths)
-    absolute = F.url_decode(F.replace(F.regexp_replace("uri", r"\A[^:]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
-    located = scanned.withColumn("file_path", F.substr(absolute, F.lit(len(landing.absolute_path()) + 2)))
+    scanned = feed.layout.scan(landing.spark, [_literal(f"{landing.path}/{path}") for path in paths])
+    located = scanned.select("*", _relative_path(landing, "uri"))
     numbered = number_in_blocks(located, "file_path", ["block"], "position", "line_no")
     return numbered.select("file_path", "line_no", "line")
 
@@ -62,3 +70,13 @@ def import_landing(tables: Tables, landing_dir: str, feeds: Feeds = FEEDS) -> in
         # One listing file, so that a stream sees the files of one import together.
         new_files.coalesce(1).write.mode("append").parquet(tables.path("feed_files"))
     return counts["files"]
+
+
+def _literal(path: str) -> str:
+    """The path with all that a glob would read as a pattern escaped."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _relative_path(landing: Folder, uri: str) -> Column:
+    absolute = F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(absolute, F.lit(len(landing.absolute_path()) + 2)).alias("file_path")

@@ -1,67 +1,173 @@
-"""Whole XML documents, laid out in any way.
+"""Whole XML documents, laid out in any way, read as a stream of events.
 
 Spark's XML reader can neither tell whether a whole document is well-formed, nor give an element's source text, nor
-find a field at any depth. So this one step uses Python's parser, a document at a time, inside Spark's tasks.
+find a field at any depth. So this one step uses Python's parser, inside Spark's tasks. It builds no tree: besides the
+text itself, a task holds only the records that are still open and one batch of output.
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple, Self
-from xml.etree.ElementTree import Element, TreeBuilder
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from xml.parsers import expat
 
-BYTE_ORDER_MARK = "\ufeff"
-
-_START_TAG = re.compile(rb"""<(?:[^"'>]++|"[^"]*+"|'[^']*+')*+>""")
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from feedmend.workers import ship_library
 
-class Document(NamedTuple):
-    """A tree whose tags have no namespace prefix, with the offsets at which each element's two tags were met."""
-
-    data: bytes
-    root: Element
-    offsets: dict[Element, list[int]]
+BYTE_ORDER_MARK = "\ufeff"
 
-    @classmethod
-    def parse(cls, text: str) -> Self | None:
-        """None unless the text is well-formed and has no DOCTYPE, whose entities could expand without bound."""
-        if text.startswith(BYTE_ORDER_MARK):
-            return None
-        data, parser, tree, offsets = text.encode(), expat.ParserCreate("utf-8"), TreeBuilder(), {}
+# For each kind of record, its fields and the steps that lead to them.
+Kinds = Mapping[str, Mapping[str, Sequence[str]]]
 
-        def start(name: str, attributes: dict[str, str]) -> None:
-            offsets[tree.start(name.rpartition(":")[2], attributes)] = [parser.CurrentByteIndex]
+_SLICE_BYTES = 1 << 16
+_BATCH_ROWS = 2048
+_BATCH_CHARS = 1 << 20
+_TAG = re.compile(rb"""<(?:[^"'>]++|"[^"]*+"|'[^']*+')*+>""")
 
-        def end(name: str) -> None:
-            offsets[tree.end(name.rpartition(":")[2])].append(parser.CurrentByteIndex)
 
-        def refuse(*_) -> None:
-            raise expat.ExpatError("DOCTYPE")
+@dataclass(slots=True)
+class Element:
+    """A record or a child of the root, which has depth 0. Names have no namespace prefix."""
 
-        parser.StartElementHandler, parser.EndElementHandler = start, end
-        parser.CharacterDataHandler, parser.StartDoctypeDeclHandler = tree.data, refuse
-        try:
-            parser.Parse(data, True)
-        except expat.ExpatError:
-            return None
-        return cls(data, tree.close(), offsets)
+    name: str
+    depth: int
+    # The offsets at which the parser met its two tags.
+    opening: int
+    closing: int = 0
+    # Records are numbered by kind, from 1 in document order. Fields without a value are left out.
+    record_no: int | None = None
+    fields: dict[str, str] | None = None
 
-    def source(self, element: Element) -> str:
+    def source(self, data: memoryview) -> str:
         """The element exactly as it is written."""
-        start, closing = self.offsets[element]
-        tag = _START_TAG.match(self.data, start)
-        return self.data[start : tag.end() if tag[0].endswith(b"/>") else self.data.index(b">", closing) + 1].decode()
-
-
-def fields_at_any_depth(element: Element, paths: Mapping[str, Sequence[str]]) -> dict[str, str | None]:
-    """Each step of a path takes the first descendant of its name. What is missing, empty or holds elements is null."""
-
-    def follow(node: Element | None, path: Sequence[str]) -> str | None:
-        for step in path:
-            if step.startswith("@"):
-                return node.get(step[1:]) or None
-            if (node := node.find(f".//{step}")) is None:
-                return None
-        return None if len(node) else node.text or None
-
-    return {field: follow(element, path) for field, path in paths.items()}
+        tag = _TAG.match(data, self.opening)
+        end = tag.end() if tag[0].endswith(b"/>") else _TAG.match(data, self.closing).end()
+        return str(data[self.opening : end], "utf-8")
+
+
+def is_document(data: memoryview) -> bool:
+    """Whether the text is well-formed and has no DOCTYPE, whose entities could expand without bound."""
+
+    def refuse(*_) -> None:
+        raise expat.ExpatError("DOCTYPE")
+
+    parser = expat.ParserCreate("utf-8")
+    parser.StartDoctypeDeclHandler = refuse
+    try:
+        for _ in _feed(parser, data):
+            pass
+    except expat.ExpatError:
+        return False
+    return data[:3] != BYTE_ORDER_MARK.encode()
+
+
+def read_elements(data: memoryview, kinds: Kinds) -> Iterator[Element]:
+    """A document's records at any depth, and the other children of its root, each as soon as it closes.
+
+    Each step of a field's path takes the first descendant of its name. What is missing, empty or holds elements has no
+    value.
+    """
+    reader = _Reader(kinds)
+    for _ in _feed(reader.parser, data):
+        yield from reader.closed
+        reader.closed.clear()
+
+
+def map_documents(files: DataFrame, rows_of: Callable[[memoryview], Iterator[dict]], schema: str) -> DataFrame:
+    """Replace each row's ``content``, which is not null, by the rows that a function yields for it, in small batches."""
+    ship_library(files.sparkSession)
+    added = StructType.fromDDL(schema)
+    layout = to_arrow_schema(added)
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = batch.drop_columns("content")
+            for owners, rows in bounded_batches(batch["content"], rows_of):
+                parts = kept.take(owners), pa.RecordBatch.from_pylist(rows, layout)
+                yield pa.record_batch({name: part[name] for part in parts for name in part.column_names})
+
+    return files.mapInArrow(expand, StructType([*files.drop("content").schema, *added]).toNullable())
+
+
+def bounded_batches(
+    contents: pa.Array, rows_of: Callable[[memoryview], Iterator[dict]]
+) -> Iterator[tuple[list[int], list[dict]]]:
+    """Rows, after the numbers of the contents that they come from. A batch may span documents, and a document batches."""
+    owners, rows, chars = [], [], 0
+    for owner, content in enumerate(contents):
+        for row in rows_of(memoryview(content.as_buffer()).cast("B") if content.as_buffer() else memoryview(b"")):
+            owners.append(owner)
+            rows.append(row)
+            chars += sum(len(value) for value in row.values() if isinstance(value, str))
+            if len(rows) == _BATCH_ROWS or chars >= _BATCH_CHARS:
+                yield owners, rows
+                owners, rows, chars = [], [], 0
+    if rows:
+        yield owners, rows
+
+
+def _feed(parser: expat.XMLParserType, data: memoryview) -> Iterator[None]:
+    for start in range(0, len(data) + 1, _SLICE_BYTES):
+        parser.Parse(data[start : start + _SLICE_BYTES], start + _SLICE_BYTES > len(data))
+        yield
+
+
+class _Reader:
+    """Follows all fields of all open records at once.
+
+    A *search* stands for one field of one record, and waits under the name of its path's next step. The next element
+    of that name takes it up. It is given up when the element inside which it waits closes.
+    """
+
+    def __init__(self, kinds: Kinds):
+        self.parser = expat.ParserCreate("utf-8")
+        self.parser.StartElementHandler, self.parser.EndElementHandler = self._start, self._end
+        self.parser.CharacterDataHandler, self.parser.buffer_text = self._add_text, True
+        self.closed: list[Element] = []
+        self._kinds, self._counts = kinds, Counter()
+        self._searches: dict[str, list[tuple]] = defaultdict(list)
+        # For each open element: its ``Element`` if it is wanted, and the names that searches wait for inside it.
+        self._open: list[tuple[Element | None, list[str]]] = []
+        # The fields that the innermost element fills if it closes before another one opens, and its text so far.
+        self._filling, self._text = [], []
+
+    def _start(self, name: str, attributes: dict[str, str]) -> None:
+        name, depth = name.rpartition(":")[2], len(self._open)
+        element, arrived, awaited = None, self._searches.pop(name, []), []
+        if depth == 1 or name in self._kinds:
+            element = Element(name, depth, self.parser.CurrentByteIndex)
+        if name in self._kinds:
+            self._counts[name] += 1
+            element.record_no, element.fields = self._counts[name], {}
+            arrived += [(depth, element.fields, field, path) for field, path in self._kinds[name].items()]
+        self._filling, self._text = [], []
+        for _, fields, field, path in arrived:
+            if not path:
+                self._filling.append((fields, field))
+            elif not path[0].startswith("@"):
+                self._searches[path[0]].append((depth, fields, field, path[1:]))
+                awaited.append(path[0])
+            elif value := attributes.get(path[0][1:]):
+                fields[field] = value
+        self._open.append((element, awaited))
+
+    def _add_text(self, piece: str) -> None:
+        if self._filling:
+            self._text.append(piece)
+
+    def _end(self, _: str) -> None:
+        for fields, field in self._filling if self._text else ():
+            fields[field] = "".join(self._text)
+        self._filling = []
+        element, awaited = self._open.pop()
+        for name in awaited:
+            waiting = self._searches.get(name)
+            if waiting and waiting[-1][0] == len(self._open):
+                waiting.pop()
+        if element:
+            element.closing = self.parser.CurrentByteIndex
+            self.closed.append(element)

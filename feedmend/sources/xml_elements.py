@@ -1,6 +1,7 @@
 """XML files stored with one child element of the root on each line."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from feedmend.operators.evaluation import evaluate_once
 from feedmend.sources.layout import MALFORMED, POSITION, Layout, fault, without_byte_order_mark
-from feedmend.sources.xml_documents import Document, fields_at_any_depth
-from feedmend.workers import ship_library
+from feedmend.sources.xml_documents import is_document, map_documents, read_elements
 
 ELEMENT, UNREADABLE = "element", "unreadable"
 
@@ -42,57 +42,57 @@ class XmlElements(Layout):
         self.fields = tuple(next(iter(kinds.values())))
         self._merged, self._any_depth = frozenset(merged), any_depth
         self._paths = {field: path for fields in self.kinds.values() for field, path in fields.items()}
+        self.record_columns = ("element", "record_no", *self._paths)
 
     def schema(self, *kinds: str) -> StructType:
         """The nested, all-text schema of the given kinds of element."""
         paths = [path for kind in kinds for path in self.kinds[kind].values()]
         return _nested(paths).add(CORRUPT, StringType())
 
-    def split(self, files: DataFrame, with_nested_records: bool = False) -> DataFrame:
-        """One ``ELEMENT`` for each child of a document's root, exactly as written. Other content is one ``UNREADABLE``.
+    def split(self, files: DataFrame, with_lines: bool = True) -> DataFrame:
+        """Take each file's ``content`` apart, in one pass, into lines and into records.
 
-        ``with_nested_records`` repeats, after each child, the records that lie deeper inside it as lines of their own.
+        A document has a line of kind ``ELEMENT`` for each child of its root, exactly as written. Its records and their
+        fields are found at any depth: ``element`` is a record's kind, and ``record_no`` counts those of a kind from 1
+        in document order. A row is a line, a record or both. Content that is no document is one ``UNREADABLE`` line.
         """
-        ship_library(files.sparkSession)
-        repeated = set(self.kinds) if with_nested_records else set()
-
-        @F.udf("array<string>", useArrow=True)
-        def child_elements(text: str) -> list[str] | None:
-            if (document := Document.parse(text)) is None:
-                return None
-            elements = ((child, inner) for child in document.root for inner in child.iter())
-            return [document.source(inner) for child, inner in elements if inner is child or inner.tag in repeated]
+        kinds = self.kinds
 
-        parsed = evaluate_once(without_byte_order_mark(files), elements=child_elements("content"))
-        kind = F.when(F.isnull("elements"), UNREADABLE).otherwise(ELEMENT).alias("kind")
-        lines = F.posexplode(F.coalesce("elements", F.array("content"))).alias("position", "line")
-        return parsed.select(*files.drop("content").columns, kind, lines)
+        def pieces(data: memoryview) -> Iterator[dict]:
+            if not is_document(data):
+                yield {"kind": UNREADABLE, "position": 0, "line": str(data, "utf-8") if with_lines else None}
+                return
+            positions = count()
+            for found in read_elements(data, kinds):
+                row = {"element": found.name, "record_no": found.record_no, **found.fields} if found.record_no else {}
+                if with_lines and found.depth == 1:
+                    row |= {"kind": ELEMENT, "position": next(positions), "line": found.source(data)}
+                if row:
+                    yield row
+
+        schema = f"kind string, position int, line string, element string, record_no bigint, {self._field_types()}"
+        return map_documents(without_byte_order_mark(files), pieces, schema)
 
     def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        documents = spark.read.text(list(paths), wholetext=True)
-        files = documents.selectExpr("_metadata.file_path AS uri", "0 AS block", "value AS content")
-        return self.split(files, with_nested_records=True).drop("kind")
+        """Records that lie deeper than the root's children are repeated after these, as lines of their own."""
+        names = dict.fromkeys(self.kinds, {})
 
-    def document_records(self, files: DataFrame) -> DataFrame:
-        """The records at any depth of each file's ``content``, with their fields at any depth.
+        def lines(data: memoryview) -> Iterator[dict]:
+            if not is_document(data):
+                return iter([{"position": 0, "line": str(data, "utf-8")}])
+            inner = (found for found in read_elements(data, names) if found.depth)
+            return ({"position": found.opening, "line": found.source(data)} for found in inner)
 
-        ``element`` is a record's kind, and ``record_no`` counts those of a kind from 1 in document order. Content that
-        is no document gives one row in which both are null.
-        """
-        ship_library(files.sparkSession)
-        kinds = self.kinds
-
-        @F.udf(f"array<struct<element: string, record_no: bigint, {self._field_types()}>>", useArrow=True)
-        def all_records(text: str) -> list[dict]:
-            if (document := Document.parse(text)) is None:
-                return [{}]
-            return [
-                {"element": kind, "record_no": number, **fields_at_any_depth(element, paths)}
-                for kind, paths in kinds.items()
-                for number, element in enumerate(document.root.iter(kind), start=1)
-            ]
+        documents = spark.read.text(list(paths), wholetext=True)
+        files = documents.selectExpr("_metadata.file_path AS uri", "0 AS block", "value AS content")
+        return map_documents(without_byte_order_mark(files), lines, "position bigint, line string")
 
-        return without_byte_order_mark(files).select(*files.drop("content").columns, F.inline(all_records("content")))
+    def as_parsed(self, records: DataFrame) -> DataFrame:
+        """The records that ``split`` has found, in the form of a ``parse``, with ``record_no`` as ``line_no``."""
+        no_fault = "CAST(NULL AS struct<reason: string, line: string>) AS fault"
+        return records.selectExpr(
+            "file_path", "record_no AS line_no", "element", "true AS is_record", no_fault, *self._paths
+        )
 
     def parse(self, lines: DataFrame) -> DataFrame:
         # The name is read apart from the rest, so that a filter on it spares the other kinds the parser.
@@ -111,18 +111,17 @@ class XmlElements(Layout):
         return parsed.where((F.col("element") == kind) & F.col("is_record")).selectExpr(*POSITION, *self.kinds[kind])
 
     def _field_types(self) -> str:
-        return ", ".join(f"{field}: string" for field in self._paths)
+        return ", ".join(f"{field} string" for field in self._paths)
 
     def _with_deep_fields(self, lines: DataFrame) -> DataFrame:
-        ship_library(lines.sparkSession)
         kinds = self.kinds
 
-        @F.udf(f"struct<{self._field_types()}>", useArrow=True)
-        def deep_fields(line: str) -> dict | None:
-            document = Document.parse(line)
-            return document and fields_at_any_depth(document.root, kinds.get(document.root.tag, {}))
+        def outermost(data: memoryview) -> Iterator[dict]:
+            roots = (found.fields for found in read_elements(data, kinds) if not found.depth)
+            yield {"tree": next(roots, {}) if is_document(data) else None}
 
-        return evaluate_once(lines, tree=deep_fields(F.make_valid_utf8("line")))
+        documents = lines.withColumn("content", F.make_valid_utf8("line"))
+        return map_documents(documents, outermost, f"tree struct<{self._field_types()}>")
 
 
 def _made_strict(line: Column, kinds: Iterable[str], paths: Collection[Sequence[str]]) -> Column:

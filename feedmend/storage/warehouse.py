@@ -10,8 +10,9 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 
@@ -36,7 +37,10 @@ FORMAT_OPTIONS = {
     },
 }
 _WHOLE = "all"
-_SPLIT = "part"
+
+# Columns that place rows on their way into a table, and are none of its own. Each ``PORTION`` becomes a part, and each
+# ``BUCKET`` a folder within the part, which readers can skip.
+PORTION, BUCKET = "part", "bucket"
 
 
 class Warehouse:
@@ -61,19 +65,28 @@ class Warehouse:
         parts = self._tables[table]["parts"] if table in self else {}
         return {label: f"{self.root}/{table}/{folder}" for label, folder in parts.items()}
 
-    def read(self, table: str, labels: Iterable[str] | None = None) -> DataFrame:
-        """A table, or only its parts with the given labels."""
+    def sizes(self, table: str) -> dict[str, int]:
+        """The bytes of each part."""
+        return {label: Folder(self.spark, path).size() for label, path in self.parts(table).items()}
+
+    def read(self, table: str, labels: Iterable[str] | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """A table, or only its parts with the given labels. Of a part that has buckets, only the given ones are read."""
         entry, parts = self._tables[table], self.parts(table)
         paths = [parts[label] for label in (parts if labels is None else labels)]
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.format(entry["format"]).options(**FORMAT_OPTIONS[entry["format"]]).schema(schema)
+
+        def load(path: str | list[str]) -> DataFrame:
+            rows = reader.load(path)
+            if buckets is not None and BUCKET in rows.columns:
+                rows = rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+            return rows.selectExpr(*schema.names)
+
         if len(paths) > 1 and entry["key"]:
-            rows = newest_per_key([reader.load(path) for path in paths], entry["key"])
-        elif len(paths) > 1 and entry["partition_by"]:
-            rows = reduce(DataFrame.unionByName, map(reader.load, paths))
-        else:
-            rows = reader.load(paths)
-        return rows.selectExpr(*schema.names)
+            return newest_per_key(list(map(load, paths)), entry["key"])
+        if len(paths) > 1 and entry["partition_by"]:
+            return reduce(DataFrame.unionByName, map(load, paths))
+        return load(paths)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -104,8 +117,8 @@ class Warehouse:
         Afterwards each part is larger than all newer ones together. So the number of parts stays logarithmic, and a
         large part is not rewritten until as much again has been added.
         """
-        parts = self.parts(table)
-        sizes = [Folder(self.spark, path).size() for path in parts.values()]
+        parts = self.sizes(table)
+        sizes = list(parts.values())
         first = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), None)
         if first is not None:
             labels = list(parts)[first:]
@@ -121,14 +134,15 @@ class Transaction:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         self.writes: list[Write] = []
         self.written: list[dict[str, str]] = []
         self.state: dict[str, Any] = {}
+        self._recording = Lock()
 
-    def replace(self, table: str, rows: DataFrame, **layout: Any) -> None:
+    def replace(self, table: str, rows: DataFrame, label: str = _WHOLE, **layout: Any) -> None:
         """Make ``rows`` the whole table."""
-        self.writes.append(Write(table, _WHOLE, rows, supersedes=list(self._warehouse.parts(table)), **layout))
+        self.writes.append(Write(table, label, rows, supersedes=list(self.warehouse.parts(table)), **layout))
 
     def put(self, table: str, label: str, rows: DataFrame, **layout: Any) -> None:
         """Add one part, or replace the part of that label. Other parts are not touched."""
@@ -139,8 +153,8 @@ class Transaction:
 
     def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key, which must not be null, the table does not hold yet."""
-        if table in self._warehouse:
-            rows = rows.join(self._warehouse.read(table), list(key), "left_anti").select(*rows.columns)
+        if table in self.warehouse:
+            rows = rows.join(self.warehouse.read(table), list(key), "left_anti").select(*rows.columns)
         self.append(table, rows, skip_empty=True)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -152,8 +166,28 @@ class Transaction:
 
     def write_files(self) -> None:
         """Run the writes that have not run yet, side by side. No reader sees their files before the commit."""
-        waiting = (partial(write.run, self._warehouse) for write in self.writes[len(self.written) :])
-        self.written += run_together(self._warehouse.spark, waiting)
+        waiting = (partial(write.run, self.warehouse) for write in self.writes[len(self.written) :])
+        self.written += run_together(self.warehouse.spark, waiting)
+
+    def write_now(self, table: str, rows: DataFrame, **layout: Any) -> None:
+        """``append`` and write at once. Several threads may do so together, while no other write is waiting."""
+        write = Write(table, _new_label(), rows, supersedes=[], **layout)
+        parts = write.run(self.warehouse)
+        with self._recording:
+            self.writes.append(write)
+            self.written.append(parts)
+
+    def portion(self, number: int, label: str, **labels: str) -> "Transaction":
+        """One ``PORTION`` of every written table, to be committed apart from the others, under ``label``.
+
+        It replaces any part of that label, also if it has no rows. ``labels`` names exceptions by table.
+        """
+        portion = Transaction(self.warehouse)
+        for write, parts in zip(self.writes, self.written, strict=True):
+            own_label = labels.get(write.table, label)
+            portion.writes.append(replace(write, supersedes=[own_label]))
+            portion.written.append({own_label: parts[str(number)]} if str(number) in parts else {})
+        return portion
 
 
 @dataclass(frozen=True)
@@ -177,13 +211,15 @@ class Write:
     def run(self, warehouse: Warehouse) -> dict[str, str]:
         """Write the rows to a new folder and return the parts that this made."""
         folder = OwnFolder(warehouse.spark, f"{warehouse.root}/{self.table}", self.label)
-        if self.split_by:
-            self._save(self.rows.withColumn(_SPLIT, F.col(self.split_by)), folder, [_SPLIT])
-            names = sorted(name for name in folder.names() if name.startswith(f"{_SPLIT}="))
+        rows = self.rows.withColumn(PORTION, F.col(self.split_by)) if self.split_by else self.rows
+        if PORTION in rows.columns:
+            self._save(rows, folder, [PORTION])
+            if not (names := sorted(name for name in folder.names() if name.startswith(f"{PORTION}="))):
+                folder.discard()
             return {unquote(name.partition("=")[2]): f"{folder.name}/{name}" for name in names}
         observation = Observation()
-        rows = self.rows.observe(observation, F.count("*").alias("rows")) if self.skip_empty else self.rows
-        self._save(rows, folder, self.partition_by)
+        rows = rows.observe(observation, F.count("*").alias("rows")) if self.skip_empty else rows
+        self._save(rows, folder, [BUCKET] if BUCKET in rows.columns else self.partition_by)
         if self.skip_empty and not observation.get["rows"]:
             folder.discard()
             return {}
@@ -192,9 +228,10 @@ class Write:
     def listing(self, old_parts: dict[str, str], new_parts: dict[str, str]) -> dict[str, Any]:
         """The table's entry in the next version."""
         kept = {label: folder for label, folder in old_parts.items() if label not in self.supersedes}
+        schema = StructType([field for field in self.rows.schema if field.name not in (PORTION, BUCKET)])
         return {
             "format": self.format,
-            "schema": self.rows.schema.toNullable().jsonValue(),
+            "schema": schema.toNullable().jsonValue(),
             "key": list(self.key),
             "partition_by": list(self.partition_by),
             "parts": kept | new_parts,

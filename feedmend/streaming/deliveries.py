@@ -15,7 +15,8 @@ from feedmend.functions.dates import BUSINESS_DATE
 from feedmend.operators.changes import PATCHED_FIELDS
 from feedmend.operators.deliveries import list_backlog, mark_overtaken
 from feedmend.operators.history import NUMBER, merge_latest, statements
-from feedmend.plans.policy_book import FILES_PER_BATCH, Delivery, PolicyBook
+from feedmend.plans.inbox import Delivery
+from feedmend.plans.policy_book import PolicyBook
 from feedmend.sources.archive import Archive
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables
@@ -60,9 +61,9 @@ def stream_reconcile_feeds(
     def reconcile(listing: DataFrame, _batch_id: int) -> None:
         while True:
             in_turn = _accepted(listing, tables, book.cursors).orderBy("arrived_at", "feed", "sort_key")
-            files = in_turn.head(FILES_PER_BATCH)
+            files = in_turn.head(book.inbox.files_per_batch)
             book.apply([Delivery(feeds[file.feed], file.file_path) for file in files])
-            if len(files) < FILES_PER_BATCH:
+            if len(files) < book.inbox.files_per_batch:
                 return
 
     run_stream(tables.stream("feed_files", files_per_batch), tables.warehouse, "policies", reconcile)

@@ -214,7 +214,7 @@ def _stage_upland(r, coverages):
 
 
 def stage(data, file) -> list[dict]:
-    """One row per record of the file; ``is_staged`` marks those that take part in matching."""
+    """One row per record of the file, which may bring its own ``records``. ``is_staged`` marks those that match."""
     feed = file["feed"]
     convert = {"Alder": _stage_alder, "Hazel": _stage_hazel, "Moorland": _stage_moorland, "Upland": _stage_upland}[feed]
     coverages = {m["code"]: m["mapped"] for m in data["code_maps"] if (m["feed"], m["kind"]) == (feed, "coverage")}
@@ -222,7 +222,7 @@ def stage(data, file) -> list[dict]:
     return [
         {"feed": feed, "file_path": file["file_path"], "line_no": record["line_no"]}
         | dict(zip(names, convert(record, coverages), strict=True))
-        for record in records(data, file)
+        for record in (file["records"] if "records" in file else records(data, file))
     ]
 
 
@@ -331,12 +331,12 @@ def exceptions(data, rows, policies) -> list[dict]:
     return [change for change in changes(data, rows, policies) if change["status"] != PENDING]
 
 
-def replay(data, files) -> tuple[list[dict], list[dict]]:
+def replay(data, files, today=TODAY) -> tuple[list[dict], list[dict]]:
     """The policies after the files, and the ledger."""
     policies, ledger = with_feed(data), []
     for file in files:
         rows, before = stage(data, file), policies
-        policies, passes, limit_reached = settle(data, rows, before)
+        policies, passes, limit_reached = settle(data, rows, before, today=today)
         versions = zip(before, policies, strict=True)
         altered = [(old["policy_number"], new["policy_number"]) for old, new in versions if old != new]
         counts = {

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from feedmend.session import build_session
 from feedmend.storage.scratch import Scratch
 from feedmend.storage.warehouse import Write
 from tests import tangle
-from tests.support import Written, plan_of, write_tables
+from tests.support import Written, plan_of, rows_scanned, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -64,9 +65,23 @@ def written(monkeypatch) -> list[Written]:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch) -> None:
-    """Reconcile with the plans for large tables."""
-    monkeypatch.setattr("feedmend.operators.fixpoint.WORTH_NARROWING", 0)
+def scanned(monkeypatch) -> list[Counter]:
+    """The ``rows_scanned`` for each intermediate or warehouse table that is written during a test."""
+    scans, keep, save = [], Scratch.keep, Write._save
+    for owner, name, write in ((Scratch, "keep", keep), (Write, "_save", save)):
+
+        def record_and_write(writer, rows, *arguments, write=write, **options):
+            scans.append(rows_scanned(rows))
+            return write(writer, rows, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, record_and_write)
+    return scans
+
+
+@pytest.fixture
+def small_buckets(monkeypatch) -> None:
+    """Lay even a small policy table out in many buckets."""
+    monkeypatch.setattr("feedmend.plans.policy_store.POLICIES_PER_BUCKET", 25)
 
 
 @pytest.fixture

@@ -75,6 +75,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> Counter:
+    """For each Parquet file that computing ``rows`` would open after pruning, its rows times the number of its scans."""
+    scanned, leaves = Counter(), rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+            for file in leaf.selectedPartitions().toPartitionArray():
+                path = file.toPath().toUri().getPath()
+                scanned[path] += pq.read_metadata(path).num_rows
+    return scanned
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows.collect()]
 

@@ -54,6 +54,18 @@ def test_a_restarted_run_exports_each_patch_once_and_a_later_run_none(spark, tan
     assert_same_rows(Warehouse(spark, warehouse).read(outbox.EXPORTS), expected)
 
 
+def test_a_run_exports_only_its_own_files_and_other_jobs_patches_go_first(spark, given, warehouse):
+    policies = [samples.policy(number, "Alder", f"N{number}", None, PENDING) for number in (1, 2)]
+    staged = samples.staged("Alder", [("N1", None, "Active")])
+    folder = given(**samples.crm(policies), **alder_file(TODAY, "N2"), staged_rows=staged)
+    reconcile.apply_status_patches(spark, folder, warehouse)
+    patches, columns = update.export_run_patches(spark, folder, warehouse), ("file_path", "file_no", "policy_id")
+    stored = Warehouse(spark, warehouse)
+    exports = [tuples(stored.read(outbox.EXPORTS, [label]), *columns) for label in stored.parts(outbox.EXPORTS)]
+    assert exports == [[("staged_rows", 1, 1)], [(samples.delivery_path("Alder", TODAY), 1, 2)]]
+    assert tuples(patches, *columns) == exports[1]
+
+
 def cases_by_hand(data):
     texts = " ".join(value for case in data["review_cases"] for value in case.values() if isinstance(value, str))
     known, policies = set(re.findall("[a-z0-9-]+", texts.encode().lower().decode())), brute_force.with_feed(data)
@@ -133,11 +145,10 @@ def test_after_a_refresh_new_policies_match_and_unsent_patches_yield_to_clerks(s
 
     given(**alder_file(NEXT_WEEK, "N4"))
     patches = update.export_run_patches(spark, folder, warehouse, today=NEXT_WEEK)
-    assert tuples(patches, "file_no", "policy_id", "status", "approval_date") == [
-        (1, 1, ACTIVE, TODAY),
-        (1, 2, None, TODAY),
-        (2, 5, ACTIVE, NEXT_WEEK),
-    ]
+    stored, columns = Warehouse(spark, warehouse), ("file_no", "policy_id", "status", "approval_date")
+    earlier, _ = stored.parts(outbox.EXPORTS)
+    assert tuples(stored.read(outbox.EXPORTS, [earlier]), *columns) == [(1, 1, ACTIVE, TODAY), (1, 2, None, TODAY)]
+    assert tuples(patches, *columns) == [(1, 5, ACTIVE, NEXT_WEEK)]
     assert Warehouse(spark, warehouse).read("ledger").count() == 2
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from feedmend.operators import fixpoint
 from feedmend.operators.fixpoint import MAX_PASSES, settle
 from feedmend.plans import reconcile
 from feedmend.sources.tables import Tables
@@ -11,13 +12,7 @@ from tests import brute_force, samples
 from tests.support import assert_same_rows, dicts, read_tables, write_tables
 
 
-@pytest.fixture(params=["small", "large"])
-def either_plan(request) -> None:
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
-
-
-def test_policies_settle_as_by_brute_force(spark, data_dir, warehouse, either_plan):
+def test_policies_settle_as_by_brute_force(spark, data_dir, warehouse):
     data = read_tables(data_dir)
     expected, passes, limit_reached = brute_force.settle(data, data["staged_rows"], brute_force.with_feed(data))
 
@@ -43,7 +38,6 @@ def domino(length: int) -> dict[str, list[dict]]:
     ("length", "max_passes", "outcome"),
     [(3, 1, (1, True)), (3, 2, (2, True)), (3, 3, (3, True)), (3, 4, (4, False)), (12, MAX_PASSES, (10, True))],
 )
-@pytest.mark.usefixtures("either_plan")
 def test_the_limit_stops_the_passes_and_exceptions_come_from_one_more_match(spark, given, length, max_passes, outcome):
     tables = Tables(spark, given(**domino(length)))
     data = read_tables(tables.folder)
@@ -52,7 +46,7 @@ def test_the_limit_stops_the_passes_and_exceptions_come_from_one_more_match(spar
     with Scratch(spark) as scratch:
         prepared, policies = scratch.keep(reconcile.prepared_rows(tables)), reconcile.policies_with_feed(tables)
         result = settle(prepared, policies, samples.TODAY, scratch, max_passes=max_passes)
-        assert_same_rows(result.policies.drop("original", "offer"), expected)
+        assert_same_rows(result.policies, expected)
     assert (result.passes, result.limit_reached) == outcome
     assert result.exceptions == len(brute_force.exceptions(data, data["staged_rows"], expected))
 
@@ -75,17 +69,18 @@ def test_exceptions_are_reported_with_each_feeds_evidence(spark, data_dir, wareh
     assert set(stored.parts("exception_reports")) == {row["feed"] for row in expected}
 
 
-def test_later_passes_write_as_much_as_has_changed_however_large_the_table(spark, tmp_path, written, either_plan):
-    later_rows = []
+def test_later_passes_read_as_much_as_has_changed_however_large_the_table(spark, tmp_path, scanned, monkeypatch):
+    sweep, starts, later_rows = fixpoint._sweep, [], []
+    monkeypatch.setattr(fixpoint, "_sweep", lambda *arguments: starts.append(len(scanned)) or sweep(*arguments))
     for size in (10, 2_000):
         data = domino(3)
-        data["policies"] += [samples.policy(100 + i, "Alder", f"A{i}", f"AK{i}", None) for i in range(size)]
+        data["policies"] += [samples.policy(100 + i, "Alder", f"A{i}", f"AK{i}", samples.ACTIVE) for i in range(size)]
         data["staged_rows"] += samples.staged("Alder", [(f"A{i}", f"AK{i}", "Active") for i in range(size)])
         tables = Tables(spark, write_tables(tmp_path / str(size), **data))
         with Scratch(spark) as scratch:
             rows = scratch.keep(reconcile.prepared_rows(tables))
-            written.clear()
+            starts.clear()
             result = settle(rows, reconcile.policies_with_feed(tables), samples.TODAY, scratch)
-        assert (result.passes, result.altered, written[0].rows) == (4, size + 3, size + 3)
-        later_rows.append(sum(table.rows for table in written[1:]))
-    assert later_rows[0] == later_rows[1] < 50
+        assert (result.passes, result.altered, len(starts)) == (4, 3, 4)
+        later_rows.append(sum(scans.total() for scans in scanned[starts[1] :]))
+    assert later_rows[0] == later_rows[1] < 500

@@ -107,6 +107,18 @@ def test_the_commands_lead_from_raw_files_to_a_new_policy_table(spark, given, tm
     assert tuples(spark.read.parquet(f"{output}-all"), "policy_number", "status") == [("007", ACTIVE)]
 
 
+def test_one_command_leads_from_landing_folders_to_policies(spark, given, tmp_path, warehouse, capsys):
+    waiting = samples.policy(1, "Moorland", "Unknown", "De sample_1950-3-7_ZZ_Moorland_2021-2-1", PENDING)
+    contents = {"Moorland/a [1].xml": DOCUMENT, "Moorland/.uploading": "<Fe", "Other/b": "x", "readme": "x"}
+    places = ["--data", given(**samples.crm([waiting])), "--landing", land(tmp_path / "in [x]", contents)]
+    assert main(["import", *places, "--warehouse", warehouse]) == 0
+    assert main(["ingest", *places, "--warehouse", warehouse, "--feed", "Moorland"]) == 0
+    assert capsys.readouterr().out == "1 new files\nMoorland is up to date (last file applied: Moorland/a [1].xml)\n"
+    tables = Tables(spark, places[1], warehouse)
+    assert tuples(tables.read("policies"), "policy_number", "status") == [("007", ACTIVE)]
+    assert tables.warehouse.read("imported_files").count() == 1 and tables.read("feed_files").isEmpty()
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

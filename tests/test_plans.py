@@ -11,6 +11,7 @@ from feedmend.plans import files, rates, reconcile, update
 from feedmend.sources.archive import Archive
 from feedmend.sources.delimited import PositionalCsv
 from feedmend.sources.tables import Tables
+from feedmend.storage.warehouse import Warehouse
 from tests import samples
 from tests.samples import ACTIVE, PENDING
 from tests.support import plan_of, settings, tuples
@@ -91,8 +92,11 @@ def test_a_new_feed_needs_only_its_description_and_codes(spark, given, warehouse
         policies=[samples.policy(i, "Other", number, key, PENDING) for i, (number, key) in enumerate(held)],
         carriers=samples.carriers(),
         code_maps=[{"feed": "Other", "kind": "status", "code": "on", "mapped": ACTIVE}],
-        **samples.archive({"Other/first": ["X-1,,on", "2,Sample,on"]}),
+        # The second file does not list the ambiguous number itself, and so reaches both holders through the prefix.
+        **samples.archive({"Other/first": ["X-1,,on", "2,Sample,on"], "Other/second": ["X-2,,on"]}),
     )
     update.update_all_feeds(spark, folder, warehouse, feeds=(Other(),))
-    updated = Tables(spark, folder, warehouse).read("policies")
+    last = Warehouse(spark, warehouse)
+    updated = Warehouse(spark, warehouse, last.version - 1).read("policies")
     assert tuples(updated, "policy_id", "status") == [(0, ACTIVE), (1, ACTIVE), (2, PENDING)]
+    assert tuples(last.read("policies"), "status") == [(ACTIVE,)] * 3

@@ -1,18 +1,19 @@
 """The daily update, from delivered lines to policy versions, cursors and reports."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from feedmend.feeds import ALDER, FEEDS, HAZEL, MOORLAND, UPLAND
 from feedmend.plans import files, update
+from feedmend.plans.inbox import Inbox
 from feedmend.plans.policy_book import PolicyBook
 from feedmend.sources.tables import Tables
 from feedmend.storage.files import Folder
 from feedmend.storage.warehouse import Warehouse
 from tests import brute_force, samples
 from tests.samples import ACTIVE, PENDING, TERMINATED, TODAY
-from tests.support import assert_same_rows, read_tables, tuples
+from tests.support import assert_same_rows, read_tables, tuples, write_tables
 
 SINGLE_FEED_JOBS = {
     "Alder": update.update_alder_policies,
@@ -33,13 +34,63 @@ def test_one_feed_ends_as_by_brute_force(spark, tangled_dir, feed):
     assert_same_rows(SINGLE_FEED_JOBS[feed](spark, tangled_dir), [p for p in policies if p["feed"] == feed])
 
 
-def test_large_tables_are_narrowed_to_each_file_with_the_same_result(spark, tangled_dir, warehouse, as_if_large):
+def test_a_table_in_many_buckets_gives_the_same_result(spark, tangled_dir, warehouse, small_buckets):
     data = read_tables(tangled_dir)
     policies, ledger = brute_force.replay(data, backlog_of(data, "Hazel", "Moorland"))
     assert_same_rows(update.update_all_feeds(spark, tangled_dir, warehouse, feeds=(HAZEL, MOORLAND)), ledger)
     assert_same_rows(Warehouse(spark, warehouse).read("policies"), policies)
 
 
+def hazel_file(day: int, *records: tuple[str, int, str]) -> dict[str, list[str]]:
+    """A file of ``(number, zip, termination date)``."""
+    lines = [f'{number},"SAMPLE, PAT",3/7/1950,{zip_code},PDP,2/1/2021,{ended}' for number, zip_code, ended in records]
+    return {samples.delivery_path("Hazel", TODAY + timedelta(day)): [samples.HAZEL_HEADER, *lines]}
+
+
+def hazel_policy(zip_code: int, number: str) -> dict:
+    return samples.policy(zip_code, "Hazel", number, f"Sample_1950_3_7_{zip_code}_Hazel_2021_2_1_Rx (Part D)", PENDING)
+
+
+def test_a_file_reads_only_the_buckets_that_it_can_reach(spark, given, warehouse, small_buckets, scanned):
+    policies = [hazel_policy(1, "Unknown"), *(hazel_policy(i, f"H{i}") for i in range(2, 1_001))]
+    folder = given(**samples.crm(policies), **samples.archive(hazel_file(0, ("NEW", 1, "12/31/9999"))))
+    update.update_hazel_policies(spark, folder, warehouse)
+    scanned.clear()
+
+    # The first policy has moved from the bucket of its key to that of its number.
+    given(**samples.archive(hazel_file(1, ("NEW", 7, "6/30/2023"), ("H2", 2, "12/31/9999"))))
+    updated = update.update_hazel_policies(spark, folder, warehouse).where(f"status != '{PENDING}'")
+    assert tuples(updated, "policy_id", "policy_number", "status") == [(1, "NEW", TERMINATED), (2, "H2", ACTIVE)]
+    buckets = [path for scans in scanned for path in scans if "/bucket=" in path]
+    assert 0 < len(buckets) <= 4
+    assert sum(scans.total() for scans in scanned) < len(policies) / 3
+
+
+def test_the_layout_follows_a_change_of_carriers(spark, given, tmp_path, warehouse, small_buckets):
+    adopted = hazel_policy(1, "Unknown") | {"carrier_id": 99}
+    policies = [adopted, *(hazel_policy(i, f"H{i}") for i in range(2, 200))]
+    folder = given(**samples.crm(policies), **samples.archive(hazel_file(0)))
+    update.update_hazel_policies(spark, folder, warehouse)
+    given(carriers=[{"carrier_id": 99, "parent_id": samples.ISSUERS["Hazel"] - 1}])
+    given(**samples.archive(hazel_file(1, ("NEW", 1, "12/31/9999"))))
+    assert (1, "NEW") in tuples(update.update_hazel_policies(spark, folder, warehouse), "policy_id", "policy_number")
+
+
+def test_thirty_files_take_no_more_jobs_than_two(spark, tmp_path, scanned):
+    jobs = []
+    for count in (2, 30):
+        lines = {}
+        for day in range(1, count + 1):
+            # Every file fills in a number of its own, and turns the status of a shared policy around.
+            lines |= hazel_file(day, (f"H{day}", day, "12/31/9999"), ("ALL", 99, ["12/31/9999", "6/30/2023"][day % 2]))
+        policies = [hazel_policy(99, "ALL"), *(hazel_policy(day, "Unknown") for day in range(1, count + 1))]
+        scanned.clear()
+        folder = write_tables(tmp_path / str(count), **samples.crm(policies), **samples.archive(lines))
+        assert tuples(update.update_all_feeds(spark, folder), "altered", "numbered") == [(2, 1)] * count
+        jobs.append(len(scanned))
+    assert jobs[0] == jobs[1]
+
+
 def test_all_feeds_end_as_by_brute_force_and_a_second_run_does_nothing(spark, data_dir, warehouse):
     data = read_tables(data_dir)
     backlog = brute_force.backlog(data)
@@ -79,12 +130,13 @@ def test_a_run_that_stops_at_a_commit_carries_on_to_the_same_end(spark, tangled_
     assert halfway.state["cursors"] == {"Hazel": backlog[0]["file_path"]}
     assert_same_rows(halfway.read("policies"), brute_force.replay(data, backlog[:1])[0])
 
-    monkeypatch.setattr(update, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(Inbox, "files_per_batch", 1)
     assert_same_rows(update.update_all_feeds(spark, tangled_dir, warehouse, feeds=(HAZEL,)), ledger)
     assert_same_rows(Warehouse(spark, warehouse).read("policies"), policies)
 
 
-def test_a_failing_feed_is_reported_and_the_others_go_on(spark, given, warehouse, monkeypatch):
+@pytest.mark.parametrize("broken", ["raw_status", "reported_dates"], ids=["while reading", "in shared work"])
+def test_a_failing_feed_is_reported_and_the_others_go_on(spark, given, warehouse, monkeypatch, broken):
     alder, upland = (samples.delivery_path(feed, TODAY) for feed in ("Alder", "Upland"))
     lines = {
         alder: [samples.alder_line(policy="N1", status_reason="Active")],
@@ -92,10 +144,10 @@ def test_a_failing_feed_is_reported_and_the_others_go_on(spark, given, warehouse
     }
     policies = [samples.policy(1, "Alder", "N1", None, PENDING), samples.policy(2, "Upland", "000000042-1", None, None)]
     tables = Tables(spark, given(**samples.crm(policies), **samples.archive(lines)), warehouse)
-    book = PolicyBook(tables, TODAY)
-    monkeypatch.setattr(ALDER, "raw_status", lambda: 1 / 0)
+    book = PolicyBook(tables, TODAY + timedelta(1))
+    monkeypatch.setattr(type(ALDER), broken, property(lambda _: 1 / 0))
 
-    outcomes = {outcome.feed: outcome for outcome in update.update_feeds(tables, book)}
+    outcomes = {outcome.feed: outcome for outcome in update.update_feeds(book)}
     assert isinstance(outcomes[ALDER].error.__cause__, ZeroDivisionError)
     assert (outcomes[ALDER].cursor, outcomes[UPLAND].cursor, outcomes[UPLAND].error) == (None, upland, None)
     assert tuples(book.policies(), "policy_id", "status") == [(1, PENDING), (2, ACTIVE)]

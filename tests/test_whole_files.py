@@ -1,14 +1,22 @@
 """Jobs on whole raw files, against Python's namespace-aware XML parser."""
 
 import re
+import tracemalloc
+from datetime import date
 from xml.etree import ElementTree
 
+import pyarrow as pa
+
+from feedmend.feeds import MOORLAND
 from feedmend.feeds.moorland import PERSON_PATHS, POLICY_PATHS
 from feedmend.plans import landing
+from feedmend.plans.inbox import ImportedInbox
+from feedmend.sources.xml_documents import bounded_batches, is_document, read_elements
 from feedmend.storage.warehouse import Warehouse
-from tests import brute_force
-from tests.samples import FEED_NAMES
+from tests import brute_force, samples
+from tests.samples import ACTIVE, DECLINED, FEED_NAMES, PENDING
 from tests.support import assert_same_rows, dicts, read_tables, tuples
+from tests.test_daily_cycle import NEXT_WEEK, stop_once_at
 
 
 def text_of(file) -> str:
@@ -76,6 +84,82 @@ def test_policies_and_their_persons_are_found_at_any_depth(spark, data_dir, ware
     assert_same_rows(Warehouse(spark, warehouse).read("unreadable_documents"), unreadable)
 
 
+def test_a_large_document_is_read_in_memory_that_follows_its_largest_record():
+    policy = samples.moorland_policy("p", PolNumber="N1", PlanName="é" * 1_000)
+    contents, count = pa.array([f"<Feed>{f'<Holding>{policy}</Holding>' * 6_000}</Feed>"]), 0
+
+    def rows_of(data):
+        assert is_document(data)
+        return (found.fields or {"line": found.source(data)} for found in read_elements(data, MOORLAND.layout.kinds))
+
+    tracemalloc.start()
+    for _, rows in bounded_batches(contents, rows_of):
+        count += rows.count({"policy_number": "N1", "plan_name": "é" * 1_000, "party_id": "p"})
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 6_000 and peak < 3 << 20 < contents.nbytes / 3
+
+
+def with_records(file) -> dict:
+    """A raw file with the records that an update reads from it, under its name in the ledger."""
+    if file["feed"] != "Moorland":
+        lines = enumerate(text_of(file).encode().splitlines(), start=1)
+        archive = {"feed_lines": [file | {"line_no": number, "line": line.decode()} for number, line in lines]}
+        records = brute_force.records(archive, file)
+    elif (root := document_of(file)) is None:
+        records = []
+    else:
+        parties, records = {party.get("id"): party for party in root.iter("Party") if party.get("id")}, []
+        for number, policy in enumerate(root.iter("Policy"), start=1):
+            party = parties.get(value(policy, POLICY_PATHS["party_id"]))
+            person = {path.removeprefix("Person/"): value(party, path) for path in PERSON_PATHS.values()}
+            records.append({"line_no": number, **person, **{path: value(policy, path) for path in POLICY_PATHS.values()}})
+    return file | {"records": records, "file_path": f"{file['file_path']}#{file['file_id']}"}
+
+
+def test_raw_files_update_the_policies_as_by_brute_force_and_only_once(spark, sample_dir, warehouse):
+    data = read_tables(sample_dir)
+    backlog = brute_force.backlog(data | {"feed_files": sorted(data["landing_files"], key=lambda file: file["file_id"])})
+    policies, ledger = brute_force.replay(data, map(with_records, backlog), NEXT_WEEK)
+    assert sum(row["numbered"] for row in ledger) > 0
+
+    assert_same_rows(landing.update_from_landing_files(spark, sample_dir, warehouse), policies)
+    stored = Warehouse(spark, warehouse)
+    assert_same_rows(stored.read("ledger"), ledger)
+    reports = (stored.read(f"{feed.lower()}_exceptions").where("policy_id IS NOT NULL") for feed in FEED_NAMES)
+    reported = dict(row for report in reports for row in tuples(report.groupBy("file_path").count()))
+    assert reported == {row["file_path"]: row["exceptions"] for row in ledger if row["exceptions"]}
+    assert_same_rows(landing.update_from_landing_files(spark, sample_dir, warehouse), policies)
+    assert Warehouse(spark, warehouse).version == stored.version
+
+
+def test_nested_fields_count_and_a_restart_between_files_of_one_path_skips_none(spark, given, warehouse, monkeypatch):
+    def document(number: str, status: str, issued: str) -> str:
+        """Made up. The policy is the root, and its party and dates lie deep inside it."""
+        dates = samples.xml_children(EffDate="2021-02-01", IssueDate=issued)
+        coverage = f'<Life><Coverage>{dates}<LifeParticipant PartyID="p"/></Coverage></Life>'
+        party = samples.moorland_party("p", LastName="SAMPLE", BirthDate="1950-03-07")
+        unsure = samples.moorland_policy(PolNumber="M1", PolicyStatus="Declined")
+        own = samples.xml_children(PolNumber=number, PolicyStatus=status, Jurisdiction="ZZ")
+        return f"<Policy>{own}{coverage}<Notes>{party}{unsure}</Notes></Policy>"
+
+    contents = [None, document("M1", "Issued", "2023-05-05"), "<Feed>", document("M2", "Declined", "")]
+    files = [{"file_id": i, "file_path": "Moorland/a", "feed": "Moorland", "content": c} for i, c in enumerate(contents)]
+    waiting = samples.policy(1, "Moorland", "Unknown", "Sample_1950-3-7_ZZ_Moorland_2021-2-1", PENDING)
+    folder = given(**samples.crm([waiting, samples.policy(2, "Moorland", "M2", None, PENDING)]), landing_files=files)
+    monkeypatch.setattr(ImportedInbox, "files_per_batch", 2)
+
+    stop_once_at("Moorland/a#3", lambda: landing.update_from_landing_files(spark, folder, warehouse), monkeypatch)
+    updated = landing.update_from_landing_files(spark, folder, warehouse)
+    expected = [("M1", ACTIVE, date(2023, 5, 5)), ("M2", DECLINED, None)]
+    assert tuples(updated, "policy_number", "status", "approval_date") == expected
+    stored = Warehouse(spark, warehouse)
+    assert tuples(stored.read("ledger"), "file_path", "altered") == [(f"Moorland/a#{i}", i % 2) for i in range(4)]
+    assert tuples(stored.read("quarantined_files"), "file_id") == [(2,)]
+    # Only the later file finds the number that the earlier one has filled in.
+    assert tuples(stored.read("moorland_proposals"), "file_path", "policy_id") == [("Moorland/a#3", 1)]
+
+
 def test_first_means_first_in_document_order_and_the_last_party_wins(spark, given):
     # The document is made up.
     content = """<Feed><Party id="p"><Person><LastName>EARLY</LastName></Person></Party><Holding><Policy>
