@@ -4,13 +4,21 @@ One *state* is stored for every id ever seen: its ``entry`` (the given row, or e
 id), whether it was ``deleted``, and whether it is ``removed``, by its own delete or by an ancestor's. The first two do
 not depend on the order of events, and the third is worked out again wherever a batch can have changed it. Removed rows
 are remembered, because a late insert with a lower event id can still move a row away from a deleted parent.
+
+A state also points to the ``top`` of its family, where the walk up from it ends, and knows its ``depth`` below that. So
+one join finds all that can descend from a batch's ids, however deep, and a batch scans the states three times in all.
+Rows that lead into a cycle have neither, and count as one family.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmend.concurrency import run_together
+from feedmend.operators.graphs import climb
 from feedmend.operators.opportunities import cascade_delete, wanted_children
-from feedmend.operators.skew import having_key
+from feedmend.operators.skew import having_key, lookup
 from feedmend.sources.tables import Tables
 from feedmend.storage.scratch import Scratch
 from feedmend.storage.warehouse import Transaction
@@ -19,6 +27,8 @@ from feedmend.streaming.runner import commit_batches
 STATES = "opportunity_states"
 ID = "opportunity_id"
 
+_STATE = ("entry", "deleted", "top", "depth", "removed")
+
 
 def stream_maintain_children(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
@@ -32,10 +42,11 @@ def stream_maintain_children(
     def merge(events: DataFrame, transaction: Transaction, scratch: Scratch) -> None:
         news = _event_states(events)
         if STATES in tables.warehouse:
-            states = _revised(tables.warehouse.read(STATES), scratch.keep(news), scratch)
+            states = _revised(tables.warehouse.read(STATES), scratch.keep(_merged(news)), scratch)
         else:
             everything = scratch.keep(_merged(news.union(_given_states(tables.read("opportunities")))))
-            states = _with_removed(everything, everything.where("deleted").select(ID), scratch)
+            nothing_above = everything.selectExpr(ID, f"{ID} AS top", "0L AS depth", "false AS removed").limit(0)
+            states = _placed(everything, nothing_above, scratch)
         transaction.upsert(STATES, states, key=[ID])
 
     commit_batches(tables.stream("opportunity_events", files_per_batch), tables.warehouse, STATES, merge)
@@ -66,31 +77,39 @@ def _merged(states: DataFrame) -> DataFrame:
 
 
 def _revised(stored: DataFrame, news: DataFrame, scratch: Scratch) -> DataFrame:
-    """The new states of the ids in a batch and of their descendants. No other row can change."""
-    known = stored.drop("removed")
-    touched = scratch.keep(_merged(news.unionByName(known.join(news, ID, "left_semi"))))
-    affected = _with_descendants(touched, known.join(touched, ID, "left_anti"), scratch)
+    """The states that a batch alters. They are among its own ids and the deeper members of their families."""
+    known = stored.select(ID, "entry", "deleted", F.struct(*_STATE).alias("old"))
+    paired = news.join(known.join(news, ID, "left_semi").select(ID, "old"), ID, "left")
+    merged = "least(entry, old.entry) AS entry", "deleted OR coalesce(old.deleted, false) AS deleted"
+    touched = scratch.keep(paired.selectExpr(ID, *merged, "old"))
+
+    # An id that was unknown so far is the top of the rows that have been waiting below it.
+    places = touched.selectExpr(f"struct(if(old IS NULL, {ID}, old.top) AS top) AS family", "nvl2(old, old.depth, 0) AS depth")
+    families = places.groupBy("family").agg(F.min("depth").alias("shallowest"))
+    members = lookup(known.withColumn("family", F.struct("old.top")), families, ["family"], "inner")
+    below = members.where("old.top IS NULL OR old.depth > shallowest").join(touched, ID, "left_anti")
+    region = touched.unionByName(scratch.keep(below.select(*touched.columns)))
 
-    parents = affected.selectExpr(f"entry.parent_id AS {ID}")
-    removed_above = having_key(stored.where("removed"), parents, [ID]).join(affected, ID, "left_anti")
-    gone = scratch.keep(affected.where("deleted").select(ID).union(removed_above.select(ID)))
-    return _with_removed(affected, gone, scratch)
+    parents = region.selectExpr(f"entry.parent_id AS {ID}")
+    above = scratch.keep(having_key(stored, parents, [ID]).join(region, ID, "left_anti").drop("entry", "deleted"))
+    return _placed(region, above, scratch).where(~F.col("old").eqNullSafe(F.struct(*_STATE))).drop("old")
 
 
-def _with_descendants(found: DataFrame, others: DataFrame, scratch: Scratch) -> DataFrame:
-    """``found`` with those of the ``others`` that descend from it, level by level.
+def _placed(region: DataFrame, above: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``top``, ``depth`` and ``removed`` to states, given those of their parents that are not among them.
 
-    A row has one parent, so it is met once. A cycle can only lead back into ``found``, which ``others`` lacks.
+    Both walks jump pointers, so their steps grow with the logarithm of the depth.
     """
-    level, by_parent = found, others.select("*", "entry.parent_id").where("parent_id IS NOT NULL")
-    while True:
-        children = having_key(by_parent, level.selectExpr(f"{ID} AS parent_id"), ["parent_id"]).drop("parent_id")
-        level, counts = scratch.keep_and_measure(children, children=F.count("*"))
-        if not counts["children"]:
-            return found
-        found = found.unionByName(level)
-
-
-def _with_removed(states: DataFrame, gone: DataFrame, scratch: Scratch) -> DataFrame:
-    remaining = cascade_delete(states.select(ID, "entry.parent_id"), gone, scratch).selectExpr(ID, "false AS removed")
-    return states.join(remaining, ID, "left").fillna(True, ["removed"])
+    rows = region.select(ID, "entry.parent_id")
+    gone = region.where("deleted").select(ID).union(above.where("removed").select(ID))
+    links = rows.where("parent_id IS NOT NULL").toDF("id", "parent")
+    walking = partial(climb, links, scratch), partial(cascade_delete, rows, gone, scratch)
+    walks, remaining = run_together(region.sparkSession, walking)
+
+    onward = above.selectExpr(f"{ID} AS top", "struct(top, depth) AS further")
+    places = lookup(walks, onward, ["top"], scatter_by="id").selectExpr(
+        f"id AS {ID}", "struct(nvl2(further, further.top, top) AS top, steps + nvl2(further, further.depth, 0) AS depth) AS at"
+    )
+    return region.join(places, ID, "left").join(remaining.selectExpr(ID, "true AS remains"), ID, "left").selectExpr(
+        *region.columns, f"nvl2(at, at.top, {ID}) AS top", "nvl2(at, at.depth, 0) AS depth", "remains IS NULL AS removed"
+    )

@@ -92,6 +92,17 @@ def test_a_delete_twelve_levels_deep_writes_only_its_subtree(spark, given, wareh
     assert (remaining.count(), spark.read.parquet(newest_part).count()) == (999, 13)
 
 
+def test_a_delete_a_thousand_levels_deep_scans_the_states_three_times(spark, given, warehouse, scanned):
+    given(opportunities=[{"opportunity_id": i, "parent_id": i - 1 if i <= 1_100 else None} for i in range(1, 3_001)])
+    for event_id, deleted in enumerate([3_000, 101]):
+        scanned.clear()
+        folder = given(opportunity_events=[{"event_id": event_id, "event_type": "delete", "opportunity_id": deleted}])
+        remaining = JOBS["stream_maintain_children"](spark, folder, warehouse)
+    assert sorted(tuples(remaining, "opportunity_id")) == [(i,) for i in (*range(1, 101), *range(1_101, 3_000))]
+    assert sum(rows for scans in scanned for path, rows in scans.items() if "/opportunity_states/" in path) == 3 * 3_000
+    assert len(scanned) < 30
+
+
 def test_files_are_reconciled_once_each_in_order_of_arrival(spark, run_in_portions, tangled_dir, warehouse):
     data = read_tables(tangled_dir)
     accepted = brute_force.accepted(data)
