@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmend.sources.rates import parse_responses, rate_observations, unusable_responses
+from feedmend.sources.rates import parse_responses, rate_entries, unusable_responses
 from feedmend.sources.tables import Tables
 from feedmend.storage.scratch import Scratch
 
@@ -23,15 +23,30 @@ def flatten_rate_history(
 ) -> DataFrame:
     """One row per answer, day and symbol for a base currency. Failed and unreadable answers are set aside."""
     tables = Tables(spark, data_dir, warehouse)
-    wanted = (F.col("base") == base) & F.col("symbol").isin(*symbols) & F.col("rate_date").between(start, end)
+    of_base = parse_responses(tables.read("rate_responses")).where(F.isnotnull("problem") | (F.col("base") == base))
+    wanted = F.col("symbol").isin(*symbols) & F.col("rate_date").between(start, end) & F.isnull("problem")
     with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
-        parsed = scratch.keep(parse_responses(tables.read("rate_responses")))
-        history = rate_observations(parsed).where(wanted).select("response_id", "rate_date", "symbol", "rate")
+        kept = scratch.keep(rate_entries(of_base).where(F.isnull("symbol") | wanted).drop("day_key", "rate_text"))
+        history = kept.where("symbol IS NOT NULL").select("response_id", "rate_date", "symbol", "rate")
         transaction.replace("rate_history", history)
-        transaction.replace("unusable_rate_responses", unusable_responses(parsed))
+        transaction.replace("unusable_rate_responses", unusable_responses(kept))
     return tables.warehouse.read("rate_history")
 
 
+def quarantine_bad_rates(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Set aside every answer and every single rate that cannot be loaded, with the reason, so that none vanishes.
+
+    A 'failed' or 'unreadable' answer is one row, whose body the table ``quarantined_rates`` keeps. That includes one
+    with a null in place of a day's rates, although the loading jobs use its other days. Any other answer gives a row
+    for each entry with a 'bad_day', with 'no_rate', or with a rate that is 'too_large' for ten whole digits.
+    """
+    tables = Tables(spark, data_dir, warehouse)
+    entries = rate_entries(parse_responses(tables.read("rate_responses"), allow_null_days=False))
+    faulty = entries.where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
+    columns = "response_id", "base", "day_key", "symbol", "rate_text", "reason", "body"
+    return tables.warehouse.publish("quarantined_rates", faulty.select(*columns)).drop("body")
+
+
 def upsert_daily_rates(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the answers into the stored table of the latest rate per base, day and symbol.
 
@@ -41,7 +56,7 @@ def upsert_daily_rates(spark: SparkSession, data_dir: str, warehouse: str | None
     tables = Tables(spark, data_dir, warehouse)
     for table in ("rate_sightings", "daily_rates"):
         tables.warehouse.compact(table)
-    observed = rate_observations(parse_responses(tables.read("rate_responses")))
+    observed = rate_entries(parse_responses(tables.read("rate_responses"))).where("problem IS NULL")
     with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
         sightings = scratch.keep(_latest_sightings(observed.withColumn("seen", F.struct("fetched_at", "response_id"))))
         if "rate_sightings" in tables.warehouse:

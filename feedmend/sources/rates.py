@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from feedmend.functions.dates import parse_date
 from feedmend.operators.evaluation import evaluate_once
 
-# Variants keep their JSON type. Asked for a string or a decimal, Spark would convert whatever it finds.
-BODY_SCHEMA = "struct<base: variant, rates: map<string, map<string, variant>>>"
 RATE_TYPE = "decimal(20, 10)"
 HTTP_OK = 200
+FAILED, UNREADABLE = "failed", "unreadable"
+
+# Asked for text, Spark rewrites a number and converts any other value too. So the numbers that are members' values are
+# first put in quotes, behind a code point that Unicode keeps free for such internal use.
+_NUMBER_MARK = "﷐"
+_UP_TO_A_NUMBER = r'(?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+-?[0-9]))*+:\s*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
+BODY_SCHEMA = "struct<base: variant, rates: map<string, map<string, string>>>"
 
 # Spark stops reading where the first JSON value ends. So the body is put in an envelope whose last member is only
 # reached if nothing trails the body.
@@ -22,48 +28,58 @@ _STRICT = {
 }
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame, allow_null_days: bool = True) -> DataFrame:
     """Add the body's ``base`` and ``rates``, and ``problem``: 'failed', 'unreadable' or, for a usable answer, null.
 
-    A body is unreadable unless all of it is JSON whose base is a text and whose rates are numbers or null. A number too
-    large for ``RATE_TYPE`` reads as null, and does not affect the others. Only an unusable answer keeps its ``body``.
+    A body is unreadable unless all of it is JSON whose base is a text and whose rates are numbers or null. Only an
+    unusable answer keeps its ``body``.
     """
     failed = F.col("status_code") != HTTP_OK
-    text = F.when(~failed, F.format_string(_ENVELOPE, "body"))
+    marked = F.regexp_replace("body", rf"\G({_UP_TO_A_NUMBER})({_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+    text = F.when(~failed, F.format_string(_ENVELOPE, marked))
     parsed = evaluate_once(responses, envelope=F.from_json(text, _ENVELOPE_SCHEMA, _STRICT))
     base, rates = (F.get("envelope.bodies", 0)[member] for member in ("base", "rates"))
 
-    def is_no_number(rate: Column) -> Column:
-        return ~F.schema_of_variant(rate).rlike("^(DECIMAL|BIGINT|DOUBLE|VOID)")
-
-    def as_decimals(_: Column, quotes: Column) -> Column:
-        return F.transform_values(quotes, lambda _, rate: rate.try_cast(RATE_TYPE))
+    def is_mistyped(quotes: Column) -> Column:
+        has_no_number = F.exists(F.map_values(quotes), lambda rate: ~rate.startswith(_NUMBER_MARK))
+        return has_no_number if allow_null_days else has_no_number | quotes.isNull()
 
     whole = F.expr("envelope.sealed AND envelope._corrupt_record IS NULL AND size(envelope.bodies) = 1")
-    mistyped = F.exists(F.map_values(rates), lambda quotes: F.exists(F.map_values(quotes), is_no_number))
-    shaped = (F.schema_of_variant(base) == "STRING") & rates.isNotNull() & ~mistyped.eqNullSafe(True)
-    problem = F.when(failed, "failed").when(whole & shaped, None).otherwise("unreadable")
+    named = (F.schema_of_variant(base) == "STRING") & ~base.cast("string").startswith(_NUMBER_MARK)
+    shaped = named & rates.isNotNull() & ~F.exists(F.map_values(rates), is_mistyped).eqNullSafe(True)
+    problem = F.when(failed, FAILED).when(whole & shaped, None).otherwise(UNREADABLE)
     usable = F.isnull("problem")
     columns = {
         "base": F.when(usable, base.cast("string")),
-        "rates": F.when(usable, F.transform_values(rates, as_decimals)),
+        "rates": F.when(usable, rates),
         "body": F.when(~usable, F.col("body")),
     }
     return evaluate_once(parsed, problem=problem).withColumns(columns).drop("envelope")
 
 
-def unusable_responses(parsed: DataFrame) -> DataFrame:
-    return parsed.where("problem IS NOT NULL").drop("base", "rates")
+def rate_entries(parsed: DataFrame) -> DataFrame:
+    """One row per usable response, ``day_key`` and ``symbol``, and one per unusable response.
+
+    An entry has its ``rate_date``, its ``rate_text`` as written, and its ``rate``, rounded half up. If it cannot be
+    loaded, its ``problem`` is 'bad_day', 'no_rate' or 'too_large'. That never affects the other entries.
+    """
+    days = parsed.select("*", F.explode_outer(_without_repeats("rates")).alias("day_key", "quotes")).drop("rates")
+    dated = evaluate_once(days, rate_date=parse_date("day_key", "yyyy-MM-dd"))
+    entries = dated.select("*", F.explode_outer(_without_repeats("quotes")).alias("symbol", "marked")).drop("quotes")
+    written = entries.where("symbol IS NOT NULL OR problem IS NOT NULL").withColumn("rate_text", F.expr("substr(marked, 2)"))
+    fault = F.when(F.isnull("rate_date"), "bad_day").when(F.isnull("marked"), "no_rate").when(F.isnull("rate"), "too_large")
+    return written.withColumn("rate", _rounded("rate_text")).withColumn("problem", F.coalesce("problem", fault)).drop("marked")
+
+
+def unusable_responses(entries: DataFrame) -> DataFrame:
+    unusable = entries.where(F.col("problem").isin(FAILED, UNREADABLE))
+    return unusable.select("response_id", "fetched_at", "status_code", "body", "problem")
 
 
-def rate_observations(parsed: DataFrame) -> DataFrame:
-    """One row per usable response, valid day and symbol that has a rate. A bad day loses only its own entry."""
-    response = ["response_id", "fetched_at", "base"]
-    usable = parsed.where("problem IS NULL")
-    days = usable.select(*response, F.explode(_without_repeats("rates")).alias("day", "quotes"))
-    dated = days.withColumn("rate_date", parse_date("day", "yyyy-MM-dd")).where("rate_date IS NOT NULL")
-    rates = dated.select(*response, "rate_date", F.explode(_without_repeats("quotes")).alias("symbol", "rate"))
-    return rates.where("rate IS NOT NULL")
+def _rounded(number: str) -> Column:
+    """Null if too large. Extreme exponents are sorted out first, since a decimal would spell out all their digits."""
+    magnitude = F.abs(F.col(number).cast("double"))
+    return F.when(magnitude < 1e-11, F.lit(0).cast(RATE_TYPE)).when(magnitude < 1e11, F.col(number).try_cast(RATE_TYPE))
 
 
 def _without_repeats(members: str) -> Column:

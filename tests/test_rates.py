@@ -1,6 +1,8 @@
 """Exchange-rate answers. The bodies are made up, and most are damaged on purpose."""
 
-from datetime import datetime
+import json
+import re
+from datetime import date, datetime
 from decimal import Decimal
 
 from feedmend.plans import rates, rates_sql
@@ -45,6 +47,64 @@ def test_an_oversized_or_null_rate_loses_only_itself(spark, given):
         assert tuples(job(spark, folder), "symbol", "rate") == [("CAD", Decimal("1.25")), ("USD", 1)]
 
 
+class Number(str):
+    """A JSON number as it is written."""
+
+
+def is_day(key: str) -> bool:
+    try:
+        return bool(re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", key) and date.fromisoformat(key))
+    except ValueError:
+        return False
+
+
+def faults_by_hand(response):
+    """``(base, day, symbol, rate, reason)``."""
+    try:
+        body = json.loads(response["body"], parse_int=Number, parse_float=Number)
+        entries = [(day, *quote) for day, quotes in body["rates"].items() for quote in quotes.items()]
+        readable = type(body["base"]) is str and all(isinstance(rate, Number | None) for *_, rate in entries)
+    except (ValueError, TypeError, KeyError, AttributeError):
+        readable = False
+    if response["status_code"] != 200 or not readable:
+        yield None, None, None, None, "unreadable" if response["status_code"] == 200 else "failed"
+        return
+    for day, symbol, rate in entries:
+        too_large = rate and Decimal(rate).copy_abs() >= Decimal("9999999999.99999999995")
+        if reason := "bad_day" if not is_day(day) else "no_rate" if rate is None else too_large and "too_large":
+            yield body["base"], day, symbol, rate and str(rate), reason
+
+
+def assert_quarantined_as_by_hand(spark, folder, warehouse):
+    found = rates.quarantine_bad_rates(spark, folder, warehouse)
+    expected = [
+        dict(zip(found.columns, (response["response_id"], *fault), strict=True), body=None if fault[2] else response["body"])
+        for response in read_tables(folder)["rate_responses"]
+        for fault in faults_by_hand(response)
+    ]
+    assert_same_rows(found, expected)
+    assert_same_rows(Warehouse(spark, warehouse).read("quarantined_rates"), expected)
+
+
+def test_faulty_answers_and_entries_are_quarantined(spark, data_dir, warehouse):
+    assert_quarantined_as_by_hand(spark, data_dir, warehouse)
+
+
+def test_a_quarantined_number_stays_as_written_whatever_its_size(spark, given, warehouse):
+    numbers = ["1E+10", "-1.50e400", "9" * 2_000, "9999999999.99999999995", "9999999999.99999999994" + "9" * 50]
+    numbers += ["0e400", "1e-999999999", "1e999999999", "-0", "01", "1.", "+1", ".5", "1e", "- 1", "NaN", '"1"', "1 2"]
+    bodies = [BODY.replace("1.00000000005", number) for number in numbers]
+    bodies += [BODY.replace('{"CAD": 1.00000000005}', day) for day in ("null", "1", "[]", "{}", '""', "{1: 2}")]
+    bodies.append(r'{"a\": 1": [1, {"b" : 2}], "base": " U\u00e9: 3", "rates": {"x: 4": {"\\": 1.10, "C":	-2e0}}}')
+    assert_quarantined_as_by_hand(spark, given(rate_responses=responses(bodies)), warehouse)
+
+
+def test_unwanted_rates_are_never_stored(spark, sample_dir, written):
+    rates.flatten_rate_history(spark, sample_dir)
+    parsed, *results = written
+    assert parsed.rows == sum(table.rows for table in results)
+
+
 def test_a_repeated_member_counts_once(spark, given):
     body = '{"base": "USD", "rates": {"2018-01-02": {"CAD": 2, "CAD": 2}, "2018-01-02": {"CAD": 2}}}'
     assert tuples(rates.flatten_rate_history(spark, given(rate_responses=responses([body]))), "rate") == [(2,)]
