@@ -6,7 +6,8 @@ differs only in the surname is nearly always the right one, while one that diffe
 spouse's.
 
 All policies that agree with a key in the same fields are equally likely, so they are reduced to a count and one
-representative before the join. That takes every candidate into account without ever listing pairs.
+representative before the join. That takes every candidate into account without listing pairs. Only where the chosen
+slip's representative turns out to fit a smaller slip are that slip's policies looked up.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from feedmend.functions.numbers import is_real
 from feedmend.models.holdout import is_held_out
 from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.policies import key_fields
-from feedmend.operators.skew import lookup
+from feedmend.operators.skew import grid_join, lookup
 
 KEY = ["feed", "identity_key"]
 NO_SLIP = 0
@@ -54,21 +55,31 @@ class IdentityLinker:
 
     def link(self, rows: DataFrame, policies: DataFrame) -> DataFrame:
         """Add ``policy_id`` and ``score`` to the rows whose key is readable."""
-        return self.choose(rows, all_candidates(rows, policies, list(self.reliability)))
+        return with_links(rows, self.choose(all_candidates(rows, policies, list(self.reliability)), policies))
 
-    def choose(self, rows: DataFrame, candidates: DataFrame) -> DataFrame:
-        """``link`` for candidates that are already known. Policies that fit equally well share the probability."""
+    def choose(self, candidates: DataFrame, policies: DataFrame) -> DataFrame:
+        """The ``policy_id`` and ``score`` of each key that has a plausible candidate, whatever the ids are.
+
+        Policies that fit equally well share the probability. Of equally likely slips, the first by its mask is taken.
+        """
         reliability = F.map_from_arrays(F.lit(list(self.reliability)), F.lit(list(self.reliability.values())))
 
         def is_plausible(found: Column) -> Column:
             return (found.slip == NO_SLIP) | (reliability[found.slip] >= MIN_RELIABILITY)
 
         def scored(found: Column) -> Column:
-            return F.struct((reliability[found.slip] / found.rivals).alias("score"), found.id.alias("policy_id"))
+            return F.struct((reliability[found.slip] / found.rivals).alias("score"), -found.slip, found.alias("entry"))
 
         best = F.array_max(F.transform(F.filter("found", is_plausible), scored))
-        links = candidates.withColumn("best", best).select(*KEY, "best.policy_id", "best.score")
-        return lookup(rows.where(key_fields("identity_key").isNotNull()), links, KEY)
+        chosen = evaluate_once(candidates, best=best).select(*KEY, "best.score", "best.entry.*").where("score IS NOT NULL")
+        named = chosen.where("id IS NOT NULL").select(*KEY, "score", F.col("id").alias("policy_id"))
+        unnamed = chosen.where("id IS NULL")
+        return named if unnamed.isEmpty() else named.union(_representatives(unnamed, policies, list(self.reliability)))
+
+
+def with_links(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Give the rows whose key is readable the link of that key, or nulls."""
+    return lookup(rows.where(key_fields("identity_key").isNotNull()), links.select(*KEY, "policy_id", "score"), KEY)
 
 
 def labelled_examples(rows: DataFrame, policies: DataFrame) -> DataFrame:
@@ -78,9 +89,7 @@ def labelled_examples(rows: DataFrame, policies: DataFrame) -> DataFrame:
         F.count("*").alias("holders"), F.min("policy_id").alias("true_id"), F.min("identity_key").alias("true_key")
     )
     labelled = lookup(rows.where(is_real()), holders.where("holders = 1"), number, "inner")
-    split = labelled.withColumns({"ours": key_fields("true_key"), "theirs": key_fields("identity_key")})
-    slip = " + ".join(f"int(ours[{i}] != theirs[{i}]) * {1 << i}" for i in range(len(KEY_FIELDS)))
-    return split.select(*KEY, "true_id", F.expr(slip).alias("true_slip"), is_held_out(*KEY).alias("held_out"))
+    return _with_true_slip(labelled).select(*KEY, "true_id", "true_slip", is_held_out(*KEY).alias("held_out"))
 
 
 def observed_slips(examples: DataFrame) -> list[int]:
@@ -94,8 +103,8 @@ def observed_slips(examples: DataFrame) -> list[int]:
 def all_candidates(rows: DataFrame, policies: DataFrame, slips: list[int]) -> DataFrame:
     """Per distinct key, the array ``found``: each ``slip`` that is the smallest to explain some policies.
 
-    An entry also holds the number of those policies (``rivals``) and the ``id`` of one. A key that a policy holds
-    exactly has no slip to explain, and looks no further.
+    An entry also holds the number of those policies (``rivals``) and nearly always the ``id`` of one. A key that a
+    policy holds exactly has no slip to explain, and looks no further.
     """
     by_signature = _signatures(policies.select(*KEY, "policy_id"), slips).groupBy("signature")
     ids = F.min("policy_id").alias("lowest"), F.max("policy_id").alias("highest"), F.bit_xor("policy_id").alias("mixed")
@@ -109,14 +118,14 @@ def all_candidates(rows: DataFrame, policies: DataFrame, slips: list[int]) -> Da
     met = lookup(probes, blocks, ["signature"], "inner").groupBy(*KEY).agg(F.collect_list(block).alias("blocks"))
     nothing = F.array().cast(f"array<{_ENTRY}>")
     explained = F.aggregate(F.sort_array("blocks"), nothing, _without_smaller_slips)
-    return met.select(*KEY, F.filter(explained, lambda entry: entry.id.isNotNull()).alias("found"))
+    return met.select(*KEY, F.filter(explained, lambda entry: entry.rivals > 0).alias("found"))
 
 
 def _without_smaller_slips(done: Column, block: Column) -> Column:
     """A slip's block also holds the policies of the slips within it, which sort before it. Take those out.
 
     If one policy is left, the exclusive or of the ids names it. Several are named by an end of the block's range of
-    ids; in the rare case that both ends belong to smaller slips, there is nothing to choose one of the rivals by.
+    ids; in the rare case that both ends belong to smaller slips, the id is left to ``_representatives``.
     """
     within = F.filter(done, lambda entry: entry.slip.bitwiseAND(block.slip) == entry.slip)
     rivals = F.aggregate(within, block.rivals, lambda left, entry: left - entry.rivals)
@@ -126,6 +135,23 @@ def _without_smaller_slips(done: Column, block: Column) -> Column:
     return F.array_append(done, block.withField("rivals", rivals).withField("mixed", mixed).withField("id", chosen))
 
 
+def _representatives(chosen: DataFrame, policies: DataFrame, slips: list[int]) -> DataFrame:
+    """For each key and its ``score``, the lowest ``policy_id`` among those that differ from it in exactly its ``slip``."""
+    wanted = chosen.select(*KEY, "score", F.col("slip").alias("wanted"))
+    probes = _signatures(wanted, slips).where("slip = wanted")
+    holders = _signatures(policies.groupBy(*KEY).agg(F.min("policy_id").alias("policy_id")), slips)
+    members = holders.selectExpr("signature", "identity_key AS true_key", "policy_id")
+    met = grid_join(probes, members, ["signature"], salt_by=("identity_key", "policy_id"))
+    return _with_true_slip(met).where("true_slip = wanted").groupBy(*KEY, "score").agg(F.min("policy_id"))
+
+
+def _with_true_slip(paired: DataFrame) -> DataFrame:
+    """Add the fields in which ``true_key`` differs from ``identity_key``."""
+    split = paired.withColumns({"ours": key_fields("true_key"), "theirs": key_fields("identity_key")})
+    slip = " + ".join(f"int(ours[{i}] != theirs[{i}]) * {1 << i}" for i in range(len(KEY_FIELDS)))
+    return split.withColumn("true_slip", F.expr(slip))
+
+
 def accuracy_report(linked_examples: DataFrame) -> DataFrame:
     """How often the true policy was chosen, by the number of key fields in which it differs from the row."""
     by_distance = linked_examples.groupBy(F.bit_count("true_slip").alias("differing_fields"))

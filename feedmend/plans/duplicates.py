@@ -12,15 +12,13 @@ from feedmend.operators.changes import with_offers
 from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.graphs import connected_groups
 from feedmend.operators.policies import compare_status
-from feedmend.operators.skew import lookup, with_group_totals
+from feedmend.operators.skew import with_group_totals
 from feedmend.plans.reconcile import match_staged
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.scratch import Scratch, keep_result
 
 # A number that more policies hold is a stand-in such as "TBD", and says nothing about who is insured.
 MAX_HOLDERS = 10
-# For a merge, it is people that count and not entries: one policy can have been entered any number of times.
-MAX_HOUSEHOLD = 10
 
 # Spouses and second plans often share a number. They differ in these key fields, so those must agree for a merge.
 TELLING_FIELDS = ("birth", "coverage")
@@ -45,8 +43,8 @@ def merge_duplicate_policies(spark: SparkSession, data_dir: str, warehouse: str
 
     A merge cannot be taken back lightly, so this is far stricter than ``duplicate_policy_clusters``. Two policies of
     one carrier are the same if they share a real number and their keys differ by at most one slip, or if they share
-    a key under which there is at most one real number. A number that more people hold than one household has is a
-    stand-in and proves nothing. Policies with different real numbers are never merged, nor are replaced ones.
+    a key under which there is at most one real number. Policies with different real numbers are never merged, nor are
+    replaced ones.
 
     The survivor is the entry with a real number, then the one whose status the carrier's staged file confirms, then
     one that is not pending, then the oldest. It takes over dates that it lacks. The result is stored as
@@ -79,12 +77,8 @@ def _sameness_handles(policies: DataFrame) -> DataFrame:
         for agreeing in combinations(SLIP_PRONE_FIELDS, len(SLIP_PRONE_FIELDS) - 1)
     ]
     split = evaluate_once(policies.where(is_real()), fields=ZIP_KEY.fields(F.lower("identity_key")))
-    readable = split.where("fields IS NOT NULL")
-    people = readable.groupBy("policy_number", fields["birth"]).count().groupBy("policy_number")
-    shared = people.agg(F.sum("count").alias("entries"), F.count("*").alias("people"))
-    telling = shared.where((F.col("entries") > 1) & (F.col("people") <= MAX_HOUSEHOLD))
     by_number = (
-        lookup(readable, telling, ["policy_number"], "left_semi")
+        split.where("fields IS NOT NULL")
         .withColumn("person", F.explode(F.array(*but_for_a_slip)))
         .selectExpr("policy_id AS id", "concat(carrier_id, '#', person, '_', policy_number) AS handle")
     )

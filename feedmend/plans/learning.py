@@ -32,8 +32,9 @@ def learned_identity_linker(spark: SparkSession, data_dir: str, warehouse: str |
         candidates = scratch.keep(linker.all_candidates(rows, policies, slips))
         model = linker.IdentityLinker.calibrate(slips, training, candidates)
 
-        accuracy = linker.accuracy_report(model.choose(examples.where("held_out"), candidates))
-        links = model.choose(rows, candidates).select("feed", "line_no", "policy_id", "score")
+        by_key = scratch.keep(model.choose(candidates, policies))
+        accuracy = linker.accuracy_report(linker.with_links(examples.where("held_out"), by_key))
+        links = linker.with_links(rows, by_key).select("feed", "line_no", "policy_id", "score")
         transaction.replace("identity_linker", model.to_table(spark))
         transaction.replace("identity_linker_accuracy", accuracy)
         transaction.replace("identity_links", links)
