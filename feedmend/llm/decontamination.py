@@ -94,7 +94,7 @@ class _Block:
         for item_id, _, text in passages:
             if len(text) < rule.min_length:
                 if text not in self._short:
-                    self._short.add_word(text, (len(text), set()))
+                    self._short.add_word(text, (text, set()))
                 self._short.get(text)[1].add(item_id)
         self._short.make_automaton()
 
@@ -104,9 +104,12 @@ class _Block:
             for number, passage, edits in self._index.search(texts).T.tolist():
                 yield number, *self._items[passage], edits
         for number, text in enumerate(texts if len(self._short) else ()):
-            hits = ((last + 1, size, item_ids) for last, (size, item_ids) in self._short.iter(text))
-            whole = ((size, ids) for end, size, ids in hits if _is_boundary(text, end - size) and _is_boundary(text, end))
-            yield from {(number, item_id, size, 0) for size, item_ids in whole for item_id in item_ids}
+            found = {
+                spelling: item_ids
+                for last, (spelling, item_ids) in self._short.iter(text)
+                if _is_boundary(text, last + 1 - len(spelling)) and _is_boundary(text, last + 1)
+            }
+            yield from ((number, item_id, len(spelling), 0) for spelling in found for item_id in found[spelling])
 
 
 def _is_boundary(text: str, offset: int) -> bool:
@@ -137,7 +140,8 @@ def _index(rule: MatchRule, block_chars: int, batches: Iterator[pa.RecordBatch])
 
 @lru_cache(maxsize=1)
 def _blocks_in(file: str) -> list[_Block]:
-    return [pickle.loads(block.as_buffer()) for block in pq.read_table(SparkFiles.get(file), use_threads=False)["block"]]
+    stored = pq.read_table(SparkFiles.get(file), use_threads=False)
+    return [pickle.loads(block.as_buffer()) for block in stored["block"]]
 
 
 def _search(files: list[str], chunk: pa.RecordBatch) -> dict:

@@ -72,8 +72,9 @@ class Exchange:
         """For each bucket that a partition has received, its records in portions of bounded size."""
         rows = chain.from_iterable(zip(batch["range"].to_pylist(), batch["block"]) for batch in batches)
         for _, blocks in groupby(rows, itemgetter(0)):
-            planes = (np.frombuffer(block.as_buffer(), np.uint8).reshape(self.record.itemsize, -1) for _, block in blocks)
-            yield (portion.view(self.record) for portion in _joined((some.T.ravel() for some in planes), _PORTION_BYTES))
+            planes = (np.frombuffer(block.as_buffer(), np.uint8) for _, block in blocks)
+            records = (some.reshape(self.record.itemsize, -1).T.ravel() for some in planes)
+            yield (portion.view(self.record) for portion in _joined(records, _PORTION_BYTES))
 
     def _refine(self, shuffle: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portions in self.unpack(batches):

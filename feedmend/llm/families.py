@@ -27,7 +27,7 @@ _PROGRESS = ("gained", "ahead", "steps")
 
 
 def narrow_families(documents: DataFrame, min_percent: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Take stored rows ``(member, id, family, group_id, shingles, places)``, whose groups are already connected.
+    """Take stored rows ``(member, id, family, group_id, n_shingles, shingles, places)``. A group is connected.
 
     Returns pairs ``(high, low)`` that their sizes link, and rows ``(bucket, id, n_shingles, group_id, leads, leaders,
     size)``. Any other link between two groups of a family joins a member of some bucket with one that ``leads`` there.
@@ -36,7 +36,8 @@ def narrow_families(documents: DataFrame, min_percent: int, scratch: Scratch) ->
     hubs = members.groupBy("family").agg(F.min(F.struct("excess", "id", "group_id")).alias("hub"))
     sure = lookup(members, hubs, ["family"], "inner").where("excess + hub.excess <= 0 AND group_id != hub.group_id")
     joining = scratch.keep(sure.groupBy("family", "group_id", "hub").agg(F.min("id").alias("spoke")))
-    regrouped = lookup(members, joining, ["family", "group_id"]).withColumn("group_id", F.coalesce("hub.group_id", "group_id"))
+    joined = lookup(members, joining, ["family", "group_id"])
+    regrouped = joined.withColumn("group_id", F.coalesce("hub.group_id", "group_id"))
     whole = regrouped.selectExpr(*_MEMBER, "0L AS gained", "ahead", "steps", "family AS bucket", "family AS parent")
 
     is_crowded, settled = F.expr("forks > 0 AND leaders * size > 2 * forks"), []
@@ -47,7 +48,8 @@ def narrow_families(documents: DataFrame, min_percent: int, scratch: Scratch) ->
         savings = costs.groupBy("parent").agg(F.sum("leaders").alias("saved")).where("saved > 0").select("parent")
         split = lookup(level, savings.selectExpr("parent AS bucket", "true AS saves"), ["bucket"])
         settled.append(split.where(~is_crowded | F.isnull("saves")).select(*level.columns))
-        level, found = scratch.keep_and_measure(lookup(finer, savings, ["parent"], "left_semi"), crowded=F.count_if(is_crowded))
+        cheaper = lookup(finer, savings, ["parent"], "left_semi")
+        level, found = scratch.keep_and_measure(cheaper, crowded=F.count_if(is_crowded))
     buckets = reduce(DataFrame.unionByName, settled, level)
     return (
         joining.selectExpr("greatest(spoke, hub.id) AS high", "least(spoke, hub.id) AS low"),
@@ -69,19 +71,23 @@ def _differences(documents: DataFrame, min_percent: int, scratch: Scratch) -> tu
             f"if(agreed, places DIV (holders * {REGION_WORDS}), shingle) AS region",
         )
     )
-    regions = shared.where("agreed").groupBy("family", "region").agg(F.count("*").alias("full"), F.max("differing"))
+    by_region = shared.where("agreed").groupBy("family", "region")
+    regions = by_region.agg(F.count("*").alias("full"), F.max("differing").alias("differing"))
     expected = pair_join(documents.select("family", "member"), regions, ["family"], salt_by="member")
     present = lookup(held, shared, ["family", "shingle"], "inner")
     # Each consensus shingle counts as a difference, unless the member holds it. Any other counts if it does.
     tallies = present.selectExpr("member", "region", "if(agreed, -1L, 1L) AS weight", "differing", "agreed").union(
-        expected.selectExpr("member", "region", "full", "`max(differing)`", "true")
+        expected.selectExpr("member", "region", "full", "differing", "true")
     )
     scale = 100 + min_percent
     weighed = tallies.groupBy("member", "region", "agreed").agg(
         (F.sum("weight") * scale).alias("weight"), F.max("differing").alias("differing")
     )
     commonest_first = Window.partitionBy("member").orderBy(F.desc("differing"), "region", "agreed")
-    onward = {"steps": F.row_number().over(commonest_first) - 1, "ahead": F.sum("weight").over(commonest_first) - F.col("weight")}
+    onward = {
+        "steps": F.row_number().over(commonest_first) - 1,
+        "ahead": F.sum("weight").over(commonest_first) - F.col("weight"),
+    }
     steps = scratch.keep(weighed.where("weight > 0").withColumns(onward))
 
     totals = steps.groupBy("member").agg(
@@ -95,7 +101,7 @@ def _differences(documents: DataFrame, min_percent: int, scratch: Scratch) -> tu
 
 def _dealt(members: DataFrame, steps: DataFrame) -> DataFrame:
     """Put members into a bucket for each region that a pair could share next, and into one for sharing no more."""
-    onward = members.join(steps.select("member", F.struct("region", "weight", "ahead", "steps").alias("next")), "member")
+    onward = members.join(steps.selectExpr("member", "struct(region, weight, ahead, steps) AS next"), "member")
     possible = onward.where("next.steps < steps AND 2 * (gained + next.weight + next.ahead) >= excess + least_excess")
     ending = members.selectExpr(*_MEMBER, "gained", "0L AS ahead", "0L AS steps", "xxhash64(bucket)", "bucket")
     going_on = possible.selectExpr(
@@ -119,7 +125,8 @@ def _measured(members: DataFrame) -> DataFrame:
         F.count("*").alias("size"), F.count_if("may_be_lesser").alias("lesser"), F.sum("steps").alias("forks")
     )
     sums = (F.sum(name).alias(name) for name in ("size", "lesser", "forks"))
-    divided = shares.groupBy("bucket").agg(F.max(F.struct("size", "group_id")).alias("top"), *sums).where("size > top.size")
+    largest = F.max(F.struct("size", "group_id")).alias("top")
+    divided = shares.groupBy("bucket").agg(largest, *sums).where("size > top.size")
     return lookup(possible, divided, ["bucket"], "inner").selectExpr(
         *(*members.columns, "least_excess", "size", "forks"),
         "least(lesser, size - top.size) AS leaders",

@@ -48,11 +48,11 @@ def rearrange(
     """Cut ``percent`` of the texts at two random code points, and put the marked pieces in a new order.
 
     Returns per row ``doc_id``, ``n`` (the input's code points), ``form``, ``prefix_chars``, ``middle_chars`` and the
-    new ``text``. The form is ``spm`` (suffix, prefix, middle) for ``spm_percent`` of the texts that are cut, and ``psm``
-    for the others. Any piece may be empty. Texts that are left ``plain`` have null lengths.
+    new ``text``. The form is ``spm`` (suffix, prefix, middle) for ``spm_percent`` of the texts that are cut, and
+    ``psm`` for the others. Any piece may be empty. Texts that are left ``plain`` have null lengths.
 
-    Null and empty texts, texts that hold a mark, and rows with a null id always stay plain. The draws depend on ``seed``
-    and the id alone, so reruns agree and repeated rows come out alike.
+    Null and empty texts, texts that hold a mark, and rows with a null id always stay plain. The draws depend on
+    ``seed`` and the id alone, so reruns agree and repeated rows come out alike.
     """
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
     draws = [F.conv(F.substring(digest, start, 8), 16, 10).cast("long") for start in (1, 9, 17, 25)]

@@ -44,7 +44,8 @@ _LONGEST_CLAUSE = 200
 
 _IDENTIFIER = r"[A-Za-z0-9](?:[\w.:-]*\w)?\+?"
 _OPERAND = rf"[( \t]*{_IDENTIFIER}(?:[ \t]*\))*"
-_EXPRESSION = re.compile(rf":\W*?{_OPERAND}(?:[ \t]*\b(?:AND|OR|WITH|and|or|with)\b(?:\W*?\n\W*?)?{_OPERAND})*")
+_OPERATOR = r"[ \t]*+\b(?:AND|OR|WITH|and|or|with)\b(?:[ \t\r]*+\n[^\w(\n]*+)?"
+_EXPRESSION = re.compile(rf":[ \t'\"]*+{_OPERAND}(?:{_OPERATOR}{_OPERAND})*")
 _LATER_VERSIONS = re.compile(r"(?:-only|-or-later|\+)\Z")
 
 # Short matches and optimal parsing: a greedy parser's luck would vary more than a short template saves.
@@ -107,7 +108,7 @@ class LicenseScanner:
             if not taken[notice.start : notice.end].any():
                 named = _named_after(notice, text, self._terms) if notice.license == SPDX_TAG.license else [notice]
                 taken[notice.start : max(one.end for one in [notice, *named])] = True
-                chosen += named
+                chosen += [] if _is_denied(text, notice.start) else named
         return sorted(chosen)
 
     def _candidates(self, text: str) -> Iterator[tuple[tuple, Notice]]:
@@ -159,7 +160,7 @@ class TemplateSet:
             if not _tolerable([f"-{word}" for word in wording if word not in present], wording):
                 continue
             for first, stop, differences in _occurrences(wording, words):
-                if _tolerable(differences, wording) and not _is_denied(text, found[first]):
+                if _tolerable(differences, wording):
                     span = found[first].start(), found[stop - 1].end()
                     merit = template == SPDX_TAG, len(wording) - len(differences), saving
                     yield merit, Notice(*span, template.license, template.terms, saving, differences)
@@ -180,9 +181,9 @@ def _spelling(word: str) -> str:
     return word.removeprefix("v").removesuffix(".0") if word[-1].isdigit() else word.replace("licenc", "licens")
 
 
-def _is_denied(text: str, first_word: re.Match) -> bool:
+def _is_denied(text: str, start: int) -> bool:
     """A denial reaches a notice through "under" or "subject to" in the same clause, or by standing right before it."""
-    clause = _CLAUSE_END.split(text[max(first_word.start() - _LONGEST_CLAUSE, 0) : first_word.end()])[-1]
+    clause = _CLAUSE_END.split(text[max(start - _LONGEST_CLAUSE, 0) : _WORD.match(text, start).end()])[-1]
     *before, after = _DENIAL.split(clause)
     return bool(before) and (bool(_GOVERNED.search(after)) or len(_WORD.findall(after)) == 1)
 

@@ -67,7 +67,8 @@ def plan_mix(
     if block_documents < 4:
         raise ValueError("A block must have room for what two blocks leave open.")
     spark = documents.sparkSession
-    named = documents.select(row_key(documents).alias("key"), F.col("source").cast("string"), whole_text().alias("text"))
+    source, text = F.col("source").cast("string"), whole_text().alias("text")
+    named = documents.select(row_key(documents).alias("key"), source, text)
     with Scratch(spark) as scratch:
         counted = map_chunks(named.select("key.*", "source", "text"), _with_sizes, _SIZED)
         sized, corpus = scratch.keep_and_measure(counted, words=F.sum("size"), documents=F.count("*"))
@@ -128,10 +129,12 @@ def _with_sizes(chunk: pa.RecordBatch) -> dict:
 
 
 def _with_targets(sources: DataFrame, words: float, max_repeats: int) -> DataFrame:
-    """Share the words by weight, stop the sources that would give too much, and share the rest anew until none would."""
+    """Share the words by weight, stop the sources that would give too much, and share the rest anew until none does."""
     limit, is_full, full = F.col("source_size") * max_repeats, F.lit(False), None
+    # A sum of decimals does not depend on the order of the rows.
+    exact_weight = F.col("weight").cast("decimal(38, 18)")
     while True:
-        spent, open_weight = F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("weight").cast("decimal(38,18)")))
+        spent, open_weight = F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, exact_weight))
         now_full, spent, open_weight = sources.agg(F.count_if(is_full), spent, open_weight).first()
         fair_share = F.col("weight") * (words - (spent or 0)) / float(open_weight or 1)
         if now_full == full:

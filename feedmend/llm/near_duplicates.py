@@ -28,7 +28,7 @@ from feedmend.operators.skew import lookup
 from feedmend.storage.scratch import Scratch, keep_result
 
 TILE_ROWS = 512
-# With more outsiders than this, a bucket is crowded: comparing them all would cost more than ranking their shingles.
+# With more outsiders than this, a bucket is crowded: comparing them all would cost more than sorting out a family.
 FEW_OUTSIDERS = 64
 
 _BUCKET = ["first_key", "second_key"]
@@ -102,7 +102,8 @@ def drop_near_duplicates(
         return single
     repeated = documents.join(notable.where("kept"), documents["doc_id"] == notable["doc_id"], "left_semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    return repeated.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*").union(single)
+    firsts = repeated.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1")
+    return firsts.select("row.*").union(single)
 
 
 def _sharing_half_keys(sketches: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def _remaining_pairs(grouped: DataFrame, texts: DataFrame, similarity: Similarit
     members = grouped.selectExpr("*", _TABLE_KEYS)
     is_crowded = F.col("leaders") > FEW_OUTSIDERS
     divided, counts = scratch.keep_and_measure(_divided(members), crowded=F.count_if(is_crowded))
-    few = lookup(members, divided.where(~is_crowded), _BUCKET, "inner").withColumn("leads", F.expr("group_id != largest"))
+    few = lookup(members, divided.where(~is_crowded), _BUCKET, "inner").selectExpr("*", "group_id != largest AS leads")
     if not counts["crowded"]:
         return _in_first_table(few, similarity)
 
@@ -142,10 +143,10 @@ def _remaining_pairs(grouped: DataFrame, texts: DataFrame, similarity: Similarit
     # A family settles all pairs of its members, so elsewhere only those outside a bucket's largest family need lead.
     kin = few.join(families, "id", "left").withColumn("family", F.coalesce("family", "id"))
     mixed = _divided(kin.withColumn("group_id", F.col("family"))).toDF(*_BUCKET, "size", "main_family", "strangers")
-    fewer = lookup(kin, mixed.drop("size"), _BUCKET, "inner").withColumns(
-        {"leads": F.expr("if(strangers < leaders, family != main_family, leads)"), "leaders": F.least("strangers", "leaders")}
-    )
-    return _in_first_table(fewer, similarity).union(_in_families(families, grouped, texts, similarity, scratch)).distinct()
+    leads, leaders = F.expr("if(strangers < leaders, family != main_family, leads)"), F.least("strangers", "leaders")
+    fewer = lookup(kin, mixed.drop("size"), _BUCKET, "inner").withColumns({"leads": leads, "leaders": leaders})
+    within_families = _in_families(families, grouped, texts, similarity, scratch)
+    return _in_first_table(fewer, similarity).union(within_families).distinct()
 
 
 def _in_first_table(members: DataFrame, similarity: Similarity) -> DataFrame:

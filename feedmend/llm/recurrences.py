@@ -1,8 +1,8 @@
 """Find, by fingerprints, the stretches of words that a document shares with one of a lower id.
 
 There is one record for every word of the corpus, so records cross the shuffles in packed blocks, about ten bytes each,
-instead of as rows (``exchange``). Buckets are added as the corpus grows, and a window's bucket comes from a second hash.
-So the chance that its 64-bit fingerprint meets an equal one by accident stays near 1e-13 at every size.
+instead of as rows (``exchange``). Buckets are added as the corpus grows, and a window's bucket comes from a second
+hash. So the chance that its 64-bit fingerprint meets an equal one by accident stays near 1e-13 at every size.
 """
 
 from collections.abc import Iterable, Iterator

@@ -9,7 +9,7 @@ not enough if a word beside it, like its owner's surname, hardly occurs anywhere
 All four counts are numbers of documents in the whole corpus. The share is 1 if the term occurs only with the entity.
 
 That alone would condemn every rare word that happens to stand near an entity. But the first time that two meet is only
-the reason to look at them. So a term must also meet the entity again, in other wording, more often than chance explains.
+the reason to look at them. So a term must also meet the entity again, in other wording, too often for an accident.
 """
 
 from dataclasses import dataclass
@@ -45,7 +45,7 @@ class DisclosurePolicy:
     is at most ``max_chance``. It is then generalised to its first ``stem_chars`` characters if these stay under the
     limit, and otherwise removed.
 
-    Meetings in equal texts or equal contexts count once. A term that the entity itself spells, like the name in an
+    Meetings in equal contexts, as in copies, count once. A term that the entity itself spells, like the name in an
     address, needs no second one. With a ``max_chance`` of 1 no term does, which protects those who are mentioned only
     once at the price of all rare words near them.
     """

@@ -89,7 +89,8 @@ def test_reformatted_altered_and_partial_copies_among_odd_rows(spark):
 def test_short_items_are_found_as_whole_words_and_the_caller_decides_what_they_prove(spark):
     question = "What is the capital of Tuvalu?"
     benchmark = table(spark, [(1, question), (2, "cap"), (3, "CAP"), (4, "首都")], "item_id")
-    given = table(spark, [(1, question), (2, f"Q:{question.upper()}A"), (3, f"Some{question}"), (4, "a cap."), (5, "的首都是")])
+    texts = [question, f"Q:{question.upper()}A", f"Some{question}", "a cap.", "的首都是"]
+    given = table(spark, list(enumerate(texts, start=1)))
     assert sorted(flag_contaminated(given, benchmark).drop("edits").collect()) == [
         (1, True, [1]),
         (2, True, [1]),

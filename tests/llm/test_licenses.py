@@ -57,6 +57,7 @@ def test_compression_ranks_the_right_template_first_and_none_for_prose():
         "It is no longer under the MIT License.",
         "// The manual may not be copied or\n// changed under the terms of the GNU General Public License, version 3",
         "It is neither under the MIT License nor under GPLv3.",
+        "It was never released under the\nGNU General Public License, version 3",
         "Use the SPDX-License-Identifier tag.",
         "under the GNU Library General Public License, version 2",
         "She lost her driving licence, and all seats were reserved.",

@@ -95,7 +95,8 @@ def test_odd_rows_are_planned_and_the_mix_holds_what_was_planned(spark):
 
 
 def test_whole_documents_miss_by_less_than_one_and_unweighted_sources_give_nothing(spark):
-    weights = spark.createDataFrame([("hot", 1.0), ("Z", 3.0), ("é", None), ("absent", 9.0)], "source string, weight double")
+    named = {"hot": 1.0, "Z": 3.0, "é": None, "absent": 9.0}
+    weights = spark.createDataFrame(list(named.items()), "source string, weight double")
     plan = plan_mix(documents(spark, uneven_rows()), weights, share=0.5, whole_documents=True).collect()
     words = sum(row.size for row in plan)
     assert all(row.taken == row.copies * row.size for row in plan)

@@ -92,11 +92,12 @@ def compared(monkeypatch) -> list[int]:
 
 
 def templated_pages(count: int) -> Rows:
-    """Each page has words of its own in four places of a template that is no page. Some reuse most of another's places."""
+    """Each page has words of its own in four places of a template that is no page. Some nearly share their places."""
     source, template, rows = random.Random(2), words(106, 300), []
     for number in range(count):
         places = source.sample(range(300), 4) if number % 25 != 1 else [*places[:3], places[3] + number % 7]
-        rows.append((number, " ".join(f"own{number}x{at}" if at in places else word for at, word in enumerate(template))))
+        page = (f"own{number}x{at}" if at in places else word for at, word in enumerate(template))
+        rows.append((number, " ".join(page)))
     return rows
 
 
@@ -107,8 +108,8 @@ def test_four_times_the_templated_pages_cost_about_five_times_the_comparisons_an
         found = find_near_duplicates(table(spark, rows), Similarity(min_percent=85)).collect()
         costs.append(sum(compared) - sum(costs))
 
-        numbers = {shingle: number for number, shingle in enumerate(shingles(" ".join(words(106, 300))))}
-        held = np.array([[shingle in own for shingle in numbers] for own in (shingles(text) for _, text in rows)], float)
+        template, pages = shingles(prose(106, 300)), (shingles(text) for _, text in rows)
+        held = np.array([[shingle in page for shingle in template] for page in pages], float)
         shared, groups = held @ held.T, np.arange(count)
         for one, other in np.argwhere(100 * shared >= 85 * (2 * 296 - shared)):
             groups[groups == max(groups[one], groups[other])] = min(groups[one], groups[other])

@@ -17,7 +17,8 @@ from tests.llm.corpora import bag, odd_rows, prose, split, table, token_ids
 
 def all_scores(corpus: list[str]) -> np.ndarray:
     """The BM25 score of every text, by column, for every text as the query."""
-    texts = [split(re.sub(f"[{re.escape(string.punctuation)}]", " ", text).encode().lower().decode()) for text in corpus]
+    punctuation = f"[{re.escape(string.punctuation)}]"
+    texts = [split(re.sub(punctuation, " ", text).encode().lower().decode()) for text in corpus]
     postings, scores = defaultdict(dict), np.zeros((len(texts), len(texts)))
     for number, terms in enumerate(texts):
         damping = 1.2 * (0.25 + 0.75 * len(terms) * len(texts) / sum(map(len, texts)))
@@ -80,7 +81,8 @@ def test_routing_by_a_shared_topic_does_not_decay_with_the_vocabulary(spark):
     unique_words = "array_join(transform(sequence(1, 10), word -> concat('u', id, 'x', word)), ' ')"
     texts = spark.range(100_000).selectExpr("id AS doc_id", f"concat('topic', id DIV 20, ' ', {unique_words}) AS text")
     routes = describe_corpus(texts)[1].selectExpr("doc_id DIV 20", "keyword", "holders").distinct().collect()
-    assert len(routes) == len({route.keyword for route in routes}) == 5_000 and {route.holders for route in routes} == {20}
+    assert len(routes) == len({route.keyword for route in routes}) == 5_000
+    assert {route.holders for route in routes} == {20}
 
 
 def test_small_shards_find_the_best_neighbours_of_the_whole_corpus(spark):

@@ -127,7 +127,7 @@ def revealing_by_hand(rows) -> dict[int, list[tuple[int, int]]]:
     def spans(doc_id, text):
         masked = find_by_hand(text)
         found = (match.span() for match in TERMS.finditer(text) if match[0].lower() in watched[doc_id])
-        return [(start, end) for start, end in found if not any(low <= start and end <= high for _, low, high in masked)]
+        return [span for span in found if not any(start <= span[0] and span[1] <= end for _, start, end in masked)]
 
     return {doc_id: spans(doc_id, text) if doc_id in watched else [] for doc_id, text in rows}
 
@@ -159,7 +159,8 @@ def test_the_context_is_ten_words_whatever_separates_them(spark):
         for number, (separator, words) in enumerate(zip(separators, lists, strict=True))
     ]
     for number, text in sanitise(table(spark, rows), ONE_MEETING_IS_ENOUGH).select("doc_id", "text").collect():
-        assert text.split() == [*lists[number][:240], *["[REDACTED]"] * 10, "[EMAIL]", *["[REDACTED]"] * 10, *lists[number][260:]]
+        gone = ["[REDACTED]"] * 10
+        assert text.split() == [*lists[number][:240], *gone, "[EMAIL]", *gone, *lists[number][260:]]
 
 
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):

@@ -114,5 +114,5 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 def test_blocks_along_the_curve_have_short_shortlists():
     points = np.random.default_rng(2).integers(256, size=(20_000, 3))
     along_curve = points[np.lexsort(hilbert_keys(points, 8).T[::-1])]
-    blocks = [Block(0, some.min(axis=0), some.max(axis=0), some.sum(axis=0), some) for some in np.split(along_curve, 500)]
+    blocks = [Block(0, some.min(0), some.max(0), some.sum(0), some) for some in np.split(along_curve, 500)]
     assert np.mean([len(block.shortlist(points[:256])) for block in blocks]) < 256 / 8
