@@ -18,7 +18,7 @@ from feedmend.plans.refresh import crm_policies, refresh_policies
 from feedmend.plans.update import FeedOutcome, update_feeds
 from feedmend.session import build_session
 from feedmend.sources.imports import ImportedFiles
-from feedmend.sources.landing import import_landing, read_whole_files
+from feedmend.sources.landing import import_landing, read_new_files
 from feedmend.sources.tables import Tables
 from feedmend.storage.files import Folder
 from feedmend.storage.warehouse import Warehouse
@@ -57,7 +57,7 @@ def _update(arguments: argparse.Namespace) -> int:
 
 def _raw_files(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
     if arguments.landing:
-        return read_whole_files(Folder(tables.spark, arguments.landing))
+        return read_new_files(Folder(tables.spark, arguments.landing), ImportedFiles(tables.warehouse))
     return tables.read("landing_files")
 
 

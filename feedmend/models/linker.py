@@ -71,7 +71,8 @@ class IdentityLinker:
             return F.struct((reliability[found.slip] / found.rivals).alias("score"), -found.slip, found.alias("entry"))
 
         best = F.array_max(F.transform(F.filter("found", is_plausible), scored))
-        chosen = evaluate_once(candidates, best=best).select(*KEY, "best.score", "best.entry.*").where("score IS NOT NULL")
+        chosen = evaluate_once(candidates, best=best).where("best IS NOT NULL")
+        chosen = chosen.select(*KEY, "best.score", "best.entry.*")
         named = chosen.where("id IS NOT NULL").select(*KEY, "score", F.col("id").alias("policy_id"))
         unnamed = chosen.where("id IS NULL")
         return named if unnamed.isEmpty() else named.union(_representatives(unnamed, policies, list(self.reliability)))
@@ -136,7 +137,7 @@ def _without_smaller_slips(done: Column, block: Column) -> Column:
 
 
 def _representatives(chosen: DataFrame, policies: DataFrame, slips: list[int]) -> DataFrame:
-    """For each key and its ``score``, the lowest ``policy_id`` among those that differ from it in exactly its ``slip``."""
+    """For each key and its ``score``, the lowest id of the policies that differ from it in exactly its ``slip``."""
     wanted = chosen.select(*KEY, "score", F.col("slip").alias("wanted"))
     probes = _signatures(wanted, slips).where("slip = wanted")
     holders = _signatures(policies.groupBy(*KEY).agg(F.min("policy_id").alias("policy_id")), slips)

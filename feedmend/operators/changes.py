@@ -71,7 +71,8 @@ def answer(
     def accepted(change: Column) -> Column:
         return F.when(may_accept, _patch_from(change, offer, values["status"], today, feeds))
 
-    return F.transform(for_value(_change_from(offer, values["policy_number"], values["status"], feeds), accepted), patched)
+    change = _change_from(offer, values["policy_number"], values["status"], feeds)
+    return F.transform(for_value(change, accepted), patched)
 
 
 def list_changes(offered: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:

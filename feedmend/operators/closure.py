@@ -45,7 +45,7 @@ def find_circles(rows: DataFrame, policies: DataFrame, feeds: Feeds, scratch: Sc
 
 
 def least_in_circle(marks: DataFrame, circles: DataFrame, column: str) -> DataFrame:
-    """``(anchor, circle, column)`` for all anchors of the circles in which ``marks`` has a value: the least of these."""
+    """``(anchor, circle, column)`` for all anchors of the circles that have ``marks``, with the least of these."""
     circles = circles.select("anchor", "circle").where("anchor != circle")
     placed = lookup(marks, circles, ["anchor"]).withColumn("circle", F.coalesce("circle", "anchor"))
     least = placed.groupBy("circle").agg(F.min(column).alias(column))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def for_value(value: Column, body: Callable[[Column], Column]) -> Column:
-    """An array of ``body`` of the value, or an empty one if that is null. The value is evaluated once, also in a lambda."""
+    """An array of ``body`` of the value, or an empty one if that is null. The value is evaluated only once."""
     return F.transform(F.array_compact(F.array(value)), body)
 
 

@@ -74,7 +74,7 @@ class Settlement:
         return last.select("last.*", *last.columns[1:-1])
 
     def versions(self, after: bool = False) -> DataFrame:
-        """All versions of the policies, for ``reachable_by_file``: as each file finds them or, ``after``, leaves them."""
+        """The policies' versions for ``reachable_by_file``: as each file finds them or, ``after``, leaves them."""
         since = F.col("file_no") + int(not after)
         newer = self.outcomes.where("altered").select(*self.start.columns, since.alias("since"))
         firsts = newer.groupBy("policy_id").agg(F.min("since").alias("until"))
@@ -167,7 +167,8 @@ def _visits(today: date, feeds: Feeds, max_passes: int, offers: ArrayType, value
 @cache
 def _first_relink() -> Column:
     def links(values: Column) -> Column:
-        return F.struct(real_number(values["policy_number"]).alias("number"), is_replaced(values["status"]).alias("out"))
+        number, replaced = real_number(values["policy_number"]), is_replaced(values["status"])
+        return F.struct(number.alias("number"), replaced.alias("replaced"))
 
     first = F.get(F.filter("visits", lambda visit: links(visit["previous"]) != links(visit["current"])), 0)
     return first.dropFields("offer", "previous", "patch", "current")
@@ -177,7 +178,8 @@ def _still_to_do(rows: DataFrame, policies: DataFrame, sweep: DataFrame, halted:
     """The halted circles' rows from the file of the ``halt`` on, and their policies as they stand at the halt."""
     until_halt = F.filter("visits", lambda visit: visit["file_no"] <= F.col("halt.file_no"))
     current = F.coalesce(F.try_element_at(until_halt, F.lit(-1))["current"], patched_values())
-    visited = lookup(policies.drop("halt"), halted, ["anchor"], "inner").join(sweep["policy_id", "visits"], "policy_id", "left")
+    waiting = lookup(policies.drop("halt"), halted, ["anchor"], "inner")
+    visited = waiting.join(sweep.select("policy_id", "visits"), "policy_id", "left")
     return [
         lookup(rows, halted, ["anchor"], "inner").where("file_no >= halt.file_no").drop("halt"),
         visited.withColumn("current", current).select(*policies.drop(*PATCHED_FIELDS).columns, "current.*"),

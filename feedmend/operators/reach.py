@@ -36,7 +36,7 @@ def reachable(policies: DataFrame, rows: DataFrame, feeds: Feeds) -> DataFrame:
 def reachable_by_file(versions: DataFrame, rows: DataFrame, feeds: Feeds) -> DataFrame:
     """Give each ``file_path`` its own copy of the policies that it can reach, as they stand for that file.
 
-    A version of a policy stands for the files whose ``file_no`` is from its ``since`` up to, but without, its ``until``.
+    A version of a policy stands for the files from its ``since`` up to, but without, its ``until``, by ``file_no``.
     """
     listers = listed_handles(rows, feeds).groupBy("handle").agg(F.collect_set(F.struct("file_no", "file_path")))
     listed = lookup(_findable(versions, feeds), listers.toDF("handle", "files"), ["handle"], "inner")

@@ -212,13 +212,15 @@ def _batch_cases(
         return {}
 
     def drafted(feed: Feed, source: str) -> DataFrame:
-        return done.scratch.keep(_as_cases(feed, wanted[feed, source].withColumn("source", F.lit(source)), heading, "source"))
+        records = wanted[feed, source].withColumn("source", F.lit(source))
+        return done.scratch.keep(_as_cases(feed, records, heading, "source"))
 
     drafts = reduce(DataFrame.union, run_together(tables.spark, (partial(drafted, *kind) for kind in wanted)))
     # Within a file, the cases of incomplete records come before those that yield to any earlier case.
     yields = F.col("source") == "moorland"
     order = {"token": F.lower("policy_number"), "turn": F.struct("file_no", yields.alias("yields"))}
-    ranked = with_group_totals(done.batch.numbered(drafts).withColumns(order), ["token"], "line_no", first=F.min("turn"))
+    in_turn = done.batch.numbered(drafts).withColumns(order)
+    ranked = with_group_totals(in_turn, ["token"], salt_by="line_no", first=F.min("turn"))
     known = mentioned.union(tables.warehouse.read(RUN_CASES).select(F.lower("policy_number")))
     unknown = lacking_key(ranked.where(yields & F.expr("turn = first")), known, ["token"]).select(*drafts.columns)
     opened = done.scratch.keep(drafts.where(~yields).union(unknown))

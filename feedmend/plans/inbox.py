@@ -28,7 +28,7 @@ class Delivery:
 
 
 class Inbox:
-    """The deliveries in ``feed_files`` and ``feed_lines``. These are few and large, and each is committed on its own."""
+    """The deliveries in ``feed_files`` and ``feed_lines``. These are few and large, and each has its own commit."""
 
     files_per_batch = 32
     commits_each_file = True

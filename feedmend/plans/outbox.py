@@ -24,7 +24,7 @@ def unsent_files(warehouse: Warehouse) -> int:
 
 
 def entries(warehouse: Warehouse, patches: DataFrame, *also: Column) -> DataFrame:
-    """``Settlement.patches`` with their ``file_path`` as rows of ``UNSENT``. Commit the new ``FILE_COUNT`` with them."""
+    """``Settlement.patches`` with their ``file_path`` as rows of ``UNSENT``, to commit with a new ``FILE_COUNT``."""
     file_no = (F.col("file_no") + unsent_files(warehouse)).alias("file_no")
     round_no = F.col("pass_no").alias("round_no")
     return patches.select("file_path", round_no, "policy_id", file_no, "feed", *PATCHED_FIELDS, *also)

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,8 +76,8 @@ class Batch:
 
     @cached_property
     def commit_no(self) -> Column:
-        files = range(1, len(self.deliveries) + 1)
-        return self.by_file(F.lit([min(last for last in self.commits if last >= file) for file in files])).alias(PORTION)
+        numbers = [last for before, last in pairwise([0, *self.commits]) for _ in range(before, last)]
+        return self.by_file(F.lit(numbers)).alias(PORTION)
 
 
 @dataclass(frozen=True)

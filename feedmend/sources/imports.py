@@ -54,7 +54,9 @@ class ImportedFiles:
         """
         table = _records_of(feed) if _sends_documents(feed) else LINES
         rows = self._warehouse.read(table).where(F.col("file_id").isin(*file_ids)).withColumn("file_path", name)
-        return feed.layout.as_parsed(rows) if _sends_documents(feed) else feed.layout.parse(rows.select(*POSITION, "line"))
+        if _sends_documents(feed):
+            return feed.layout.as_parsed(rows)
+        return feed.layout.parse(rows.select(*POSITION, "line"))
 
 
 def _sends_documents(feed: Feed) -> bool:

@@ -1,4 +1,4 @@
-"""Raw files in landing folders: whole, for a warehouse, or as rows of the input tables ``feed_files`` and ``feed_lines``.
+"""Raw files in landing folders: whole, for a warehouse, or as rows of ``feed_files`` and ``feed_lines``.
 
 The landing area has one folder per feed, named like the feed.
 """
@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.feeds import FEEDS, Feed, Feeds
+from feedmend.feeds import FEEDS, Feed, Feeds, feed_has
 from feedmend.operators.deliveries import list_deliveries
 from feedmend.operators.skew import number_in_blocks
+from feedmend.sources.imports import ImportedFiles
 from feedmend.sources.tables import SCHEMAS, Tables
 from feedmend.storage.files import Folder
 from feedmend.storage.scratch import Scratch
@@ -28,14 +29,16 @@ def list_landing(landing: Folder) -> DataFrame:
     return landing.spark.createDataFrame(files, SCHEMAS["feed_files"])
 
 
-def read_whole_files(landing: Folder) -> DataFrame:
-    """A ``landing_files`` row for each file that has content, except hidden ones. A file's id is the hash of its path."""
-    options = {"recursiveFileLookup": "true", "wholetext": "true"}
-    scanned = landing.spark.read.format("text").options(**options).load(_literal(landing.path))
-    located = scanned.select(_relative_path(landing, "_metadata.file_path"), "value")
-    return located.where("contains(file_path, '/')").selectExpr(
-        "xxhash64(file_path) AS file_id", "file_path", "substring_index(file_path, '/', 1) AS feed", "value AS content"
-    )
+def read_new_files(landing: Folder, archive: ImportedFiles, feeds: Feeds = FEEDS) -> DataFrame:
+    """A ``landing_files`` row for each file that has content and is not in the archive. Its id is its path's hash."""
+    spark, file_id = landing.spark, F.xxhash64("file_path").alias("file_id")
+    new = archive.not_imported(list_landing(landing).where(feed_has(feeds)).select("*", file_id))
+    files = [spark.createDataFrame([], SCHEMAS["landing_files"]).limit(0)]
+    for feed, paths in new.groupBy("feed").agg(F.collect_list("file_path")).collect():
+        scanned = spark.read.text([_literal(f"{landing.path}/{path}") for path in paths], wholetext=True)
+        located = scanned.select(_relative_path(landing, "_metadata.file_path"), "value")
+        files.append(located.select(file_id, "file_path", F.lit(feed), "value"))
+    return reduce(DataFrame.union, files)
 
 
 def read_lines(landing: Folder, feed: Feed, paths: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ FAILED, UNREADABLE = "failed", "unreadable"
 
 # Asked for text, Spark rewrites a number and converts any other value too. So the numbers that are members' values are
 # first put in quotes, behind a code point that Unicode keeps free for such internal use.
-_NUMBER_MARK = "﷐"
+_NUMBER_MARK = "\ufdd0"
 _UP_TO_A_NUMBER = r'(?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+-?[0-9]))*+:\s*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
 BODY_SCHEMA = "struct<base: variant, rates: map<string, map<string, string>>>"
@@ -66,9 +66,11 @@ def rate_entries(parsed: DataFrame) -> DataFrame:
     days = parsed.select("*", F.explode_outer(_without_repeats("rates")).alias("day_key", "quotes")).drop("rates")
     dated = evaluate_once(days, rate_date=parse_date("day_key", "yyyy-MM-dd"))
     entries = dated.select("*", F.explode_outer(_without_repeats("quotes")).alias("symbol", "marked")).drop("quotes")
-    written = entries.where("symbol IS NOT NULL OR problem IS NOT NULL").withColumn("rate_text", F.expr("substr(marked, 2)"))
-    fault = F.when(F.isnull("rate_date"), "bad_day").when(F.isnull("marked"), "no_rate").when(F.isnull("rate"), "too_large")
-    return written.withColumn("rate", _rounded("rate_text")).withColumn("problem", F.coalesce("problem", fault)).drop("marked")
+    listed = entries.where("symbol IS NOT NULL OR problem IS NOT NULL")
+    rated = listed.withColumn("rate_text", F.expr("substr(marked, 2)")).withColumn("rate", _rounded("rate_text"))
+    lacking = {"rate_date": "bad_day", "rate_text": "no_rate", "rate": "too_large"}
+    faults = (F.when(F.isnull(column), fault) for column, fault in lacking.items())
+    return rated.withColumn("problem", F.coalesce("problem", *faults)).drop("marked")
 
 
 def unusable_responses(entries: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def read_elements(data: memoryview, kinds: Kinds) -> Iterator[Element]:
 
 
 def map_documents(files: DataFrame, rows_of: Callable[[memoryview], Iterator[dict]], schema: str) -> DataFrame:
-    """Replace each row's ``content``, which is not null, by the rows that a function yields for it, in small batches."""
+    """Replace each row's ``content``, which is not null, by the rows that a function yields for it."""
     ship_library(files.sparkSession)
     added = StructType.fromDDL(schema)
     layout = to_arrow_schema(added)
@@ -96,10 +96,10 @@ def map_documents(files: DataFrame, rows_of: Callable[[memoryview], Iterator[dic
 def bounded_batches(
     contents: pa.Array, rows_of: Callable[[memoryview], Iterator[dict]]
 ) -> Iterator[tuple[list[int], list[dict]]]:
-    """Rows, after the numbers of the contents that they come from. A batch may span documents, and a document batches."""
+    """Rows, after the numbers of the contents that they come from. One document may fill many batches."""
     owners, rows, chars = [], [], 0
     for owner, content in enumerate(contents):
-        for row in rows_of(memoryview(content.as_buffer()).cast("B") if content.as_buffer() else memoryview(b"")):
+        for row in rows_of(memoryview(content.as_buffer() or b"").cast("B")):
             owners.append(owner)
             rows.append(row)
             chars += sum(len(value) for value in row.values() if isinstance(value, str))

@@ -70,7 +70,7 @@ class Warehouse:
         return {label: Folder(self.spark, path).size() for label, path in self.parts(table).items()}
 
     def read(self, table: str, labels: Iterable[str] | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
-        """A table, or only its parts with the given labels. Of a part that has buckets, only the given ones are read."""
+        """A table, or only its parts with the given labels. Of a part that has buckets, only the given ones."""
         entry, parts = self._tables[table], self.parts(table)
         paths = [parts[label] for label in (parts if labels is None else labels)]
         schema = StructType.fromJson(entry["schema"])

@@ -84,8 +84,8 @@ def _revised(stored: DataFrame, news: DataFrame, scratch: Scratch) -> DataFrame:
     touched = scratch.keep(paired.selectExpr(ID, *merged, "old"))
 
     # An id that was unknown so far is the top of the rows that have been waiting below it.
-    places = touched.selectExpr(f"struct(if(old IS NULL, {ID}, old.top) AS top) AS family", "nvl2(old, old.depth, 0) AS depth")
-    families = places.groupBy("family").agg(F.min("depth").alias("shallowest"))
+    by_family = touched.groupBy(F.expr(f"struct(nvl2(old, old.top, {ID}) AS top) AS family"))
+    families = by_family.agg(F.expr("min(nvl2(old, old.depth, 0)) AS shallowest"))
     members = lookup(known.withColumn("family", F.struct("old.top")), families, ["family"], "inner")
     below = members.where("old.top IS NULL OR old.depth > shallowest").join(touched, ID, "left_anti")
     region = touched.unionByName(scratch.keep(below.select(*touched.columns)))
@@ -107,9 +107,8 @@ def _placed(region: DataFrame, above: DataFrame, scratch: Scratch) -> DataFrame:
     walks, remaining = run_together(region.sparkSession, walking)
 
     onward = above.selectExpr(f"{ID} AS top", "struct(top, depth) AS further")
-    places = lookup(walks, onward, ["top"], scatter_by="id").selectExpr(
-        f"id AS {ID}", "struct(nvl2(further, further.top, top) AS top, steps + nvl2(further, further.depth, 0) AS depth) AS at"
-    )
-    return region.join(places, ID, "left").join(remaining.selectExpr(ID, "true AS remains"), ID, "left").selectExpr(
-        *region.columns, f"nvl2(at, at.top, {ID}) AS top", "nvl2(at, at.depth, 0) AS depth", "remains IS NULL AS removed"
-    )
+    place = "struct(nvl2(further, further.top, top) AS top, steps + nvl2(further, further.depth, 0) AS depth)"
+    places = lookup(walks, onward, ["top"], scatter_by="id").selectExpr(f"id AS {ID}", f"{place} AS place")
+    found = region.join(places, ID, "left").join(remaining.selectExpr(ID, "true AS remains"), ID, "left")
+    own = f"nvl2(place, place.top, {ID}) AS top", "nvl2(place, place.depth, 0) AS depth", "remains IS NULL AS removed"
+    return found.selectExpr(*region.columns, *own)

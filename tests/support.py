@@ -76,7 +76,7 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def rows_scanned(rows: DataFrame) -> Counter:
-    """For each Parquet file that computing ``rows`` would open after pruning, its rows times the number of its scans."""
+    """For each Parquet file that computing ``rows`` would open after pruning, its rows times its scans."""
     scanned, leaves = Counter(), rows._jdf.queryExecution().sparkPlan().collectLeaves()
     for leaf in map(leaves.apply, range(leaves.size())):
         if leaf.getClass().getSimpleName() == "FileSourceScanExec":

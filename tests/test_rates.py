@@ -78,7 +78,8 @@ def faults_by_hand(response):
 def assert_quarantined_as_by_hand(spark, folder, warehouse):
     found = rates.quarantine_bad_rates(spark, folder, warehouse)
     expected = [
-        dict(zip(found.columns, (response["response_id"], *fault), strict=True), body=None if fault[2] else response["body"])
+        dict(zip(found.columns, (response["response_id"], *fault), strict=True))
+        | {"body": None if fault[2] else response["body"]}
         for response in read_tables(folder)["rate_responses"]
         for fault in faults_by_hand(response)
     ]

@@ -113,13 +113,15 @@ def with_records(file) -> dict:
         for number, policy in enumerate(root.iter("Policy"), start=1):
             party = parties.get(value(policy, POLICY_PATHS["party_id"]))
             person = {path.removeprefix("Person/"): value(party, path) for path in PERSON_PATHS.values()}
-            records.append({"line_no": number, **person, **{path: value(policy, path) for path in POLICY_PATHS.values()}})
+            fields = {path: value(policy, path) for path in POLICY_PATHS.values()}
+            records.append({"line_no": number, **person, **fields})
     return file | {"records": records, "file_path": f"{file['file_path']}#{file['file_id']}"}
 
 
 def test_raw_files_update_the_policies_as_by_brute_force_and_only_once(spark, sample_dir, warehouse):
     data = read_tables(sample_dir)
-    backlog = brute_force.backlog(data | {"feed_files": sorted(data["landing_files"], key=lambda file: file["file_id"])})
+    by_id = sorted(data["landing_files"], key=lambda file: file["file_id"])
+    backlog = brute_force.backlog(data | {"feed_files": by_id})
     policies, ledger = brute_force.replay(data, map(with_records, backlog), NEXT_WEEK)
     assert sum(row["numbered"] for row in ledger) > 0
 
@@ -144,7 +146,8 @@ def test_nested_fields_count_and_a_restart_between_files_of_one_path_skips_none(
         return f"<Policy>{own}{coverage}<Notes>{party}{unsure}</Notes></Policy>"
 
     contents = [None, document("M1", "Issued", "2023-05-05"), "<Feed>", document("M2", "Declined", "")]
-    files = [{"file_id": i, "file_path": "Moorland/a", "feed": "Moorland", "content": c} for i, c in enumerate(contents)]
+    one_path = {"file_path": "Moorland/a", "feed": "Moorland"}
+    files = [one_path | {"file_id": number, "content": content} for number, content in enumerate(contents)]
     waiting = samples.policy(1, "Moorland", "Unknown", "Sample_1950-3-7_ZZ_Moorland_2021-2-1", PENDING)
     folder = given(**samples.crm([waiting, samples.policy(2, "Moorland", "M2", None, PENDING)]), landing_files=files)
     monkeypatch.setattr(ImportedInbox, "files_per_batch", 2)
