@@ -8,6 +8,7 @@ bounded number, are broadcast. All others reach their documents by a join.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.llm.arrays import changes, equal_runs, offsets_of, ranges
-from feedmend.llm.corpus import map_chunks, text_chunks
+from feedmend.llm.corpus import map_chunks, prompt_shuffle_cleanup, text_chunks
 from feedmend.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
 from feedmend.operators.skew import lookup
 from feedmend.storage.scratch import Scratch, keep_result
@@ -27,7 +28,7 @@ from feedmend.workers import ship_library
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
-# So many terms are broadcast, in four megabytes. The number changes no result.
+# At most so many terms are broadcast, in four megabytes. The number changes no result.
 COMMON_TERMS = 1 << 18
 
 # A task adds up its counts, and hands them on, whenever it has so many.
@@ -100,13 +101,13 @@ def describe_corpus(texts: DataFrame) -> tuple[Broadcast, DataFrame]:
     spark = texts.sparkSession
     ship_library(spark)
     keyed = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, prompt_shuffle_cleanup(spark):
         counted = texts.select("text").mapInArrow(_count_partition, "term long, total int, holders long")
         sums = counted.groupBy("term", "total").agg(F.sum("holders").alias("holders"))
         totals = {name: F.expr(f"coalesce(max(if(total = {n}, holders, 0)), 0)") for n, name in enumerate(_TOTALS)}
         table, totals = scratch.keep_and_measure(sums.where("holders > 1 OR term IS NULL"), **totals)
         shared = table.where("term IS NOT NULL").drop("total")
-        common = shared.orderBy(F.desc("holders"), "term").limit(COMMON_TERMS).toArrow().sort_by("term")
+        common = _commonest(shared).toArrow().sort_by("term")
         statistics = CorpusStatistics(*(column.to_numpy() for column in common.columns), **totals)
         broadcast = spark.sparkContext.broadcast(statistics)
 
@@ -124,6 +125,14 @@ def describe_corpus(texts: DataFrame) -> tuple[Broadcast, DataFrame]:
     return broadcast, keyed.join(findings, "row", "left").drop("row")
 
 
+def _commonest(shared: DataFrame) -> DataFrame:
+    """Up to ``COMMON_TERMS`` terms, chosen by a histogram of a few hundred rows instead of by sorting the table."""
+    band = F.floor(F.log2("holders") * 8).alias("band")
+    bands = sorted(shared.groupBy(band).count().collect(), reverse=True)
+    left_out = (row.band for row, total in zip(bands, accumulate(count for _, count in bands)) if total > COMMON_TERMS)
+    return shared.where(band > next(left_out, 0))
+
+
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of each term's holders, and of the ``_TOTALS``, which have no term."""
 
