@@ -78,8 +78,7 @@ def compress_vectors(
     usable = embeddings.where(_is_finite(F.col("embedding")))
     vectors = usable.select(F.struct("vec_id", *carry).alias("given"), "embedding")
     grid = _Grid.around(vectors, quantiser)
-    first = vectors.orderBy(F.asc_nulls_last("given.vec_id"), "embedding").select("embedding").head(quantiser.entries)
-    seeds = grid.points(pa.array([row.embedding for row in first], pa.list_(pa.float64())))
+    seeds = grid.points(_first_vectors(vectors, quantiser.entries))
     codebooks = np.ascontiguousarray(seeds.swapaxes(0, 1), grid.distance)
 
     with Scratch(spark) as scratch:
@@ -150,6 +149,16 @@ def _is_finite(vector: Column) -> Column:
     return ~(odd[0] | odd[1] | odd[2])
 
 
+def _first_vectors(vectors: DataFrame, count: int) -> pa.Array:
+    """Those with the lowest ids. The ids are found first, so that not every task hands in as many vectors."""
+    vec_id = F.col("given.vec_id")
+    lowest = vectors.select(vec_id).dropna().orderBy("vec_id").limit(count)
+    found, last = lowest.agg(F.count("*"), F.max("vec_id")).first()
+    early = vectors.where(vec_id <= last) if found == count else vectors
+    first = early.orderBy(vec_id.asc_nulls_last(), "embedding").select("embedding").head(count)
+    return pa.array([row.embedding for row in first], pa.list_(pa.float64()))
+
+
 def _row_bytes(matrix: np.ndarray) -> pa.BinaryArray:
     return binary_array(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
