@@ -79,6 +79,11 @@ def test_odd_urls(spark):
     assert {row.verdict for row in found} == {"allow", "block"}
 
 
+def test_of_equally_long_rules_that_with_the_longer_host_wins(spark):
+    rules = {"test/ab/": "block", "xy.test/": "allow"}
+    assert judge_urls(pages(spark, [(1, "http://xy.test/ab/")]), rules).first()[3:5] == ("xy.test/", "allow")
+
+
 def test_urls_of_unseen_hosts_are_judged_by_how_they_read(spark):
     def url(number, spam):
         name = "".join(words(number, 2))
