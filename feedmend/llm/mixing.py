@@ -20,7 +20,7 @@ from feedmend.llm import cube
 from feedmend.llm.arrays import changes, mix
 from feedmend.llm.corpus import map_chunks, map_groups, partition_count, row_key, whole_text
 from feedmend.llm.words import Words
-from feedmend.operators.skew import lookup, number_in_blocks
+from feedmend.operators.skew import number_in_blocks, pair_join
 from feedmend.storage.scratch import Scratch, keep_result
 
 BLOCK_DOCUMENTS = 4096
@@ -151,9 +151,9 @@ def _dealt(sized: DataFrame, sources: DataFrame, block_documents: int, seed: int
         (rate - F.floor(rate)).alias("chance"),
         F.ceil(F.col("documents") / block_documents).alias("blocks"),
     )
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
-    placed = lookup(sized.select("*", _stratum()), terms, ["stratum"], "inner").drop("stratum")
-    return placed.withColumns({"source_hash": F.xxhash64("source"), "draw": draw, "block": F.pmod(draw, "blocks")})
+    drawn = sized.select("*", _stratum(), F.xxhash64(F.lit(seed), "doc_id", "text_hash").alias("draw"))
+    placed = pair_join(drawn, terms, ["stratum"], salt_by="draw").drop("stratum")
+    return placed.withColumns({"source_hash": F.xxhash64("source"), "block": F.pmod("draw", "blocks")})
 
 
 def _decide(blocks: pa.RecordBatch, level: int, whole_documents: bool) -> dict:

@@ -133,18 +133,20 @@ def _remaining_pairs(grouped: DataFrame, texts: DataFrame, similarity: Similarit
     members = grouped.selectExpr("*", _TABLE_KEYS)
     is_crowded = F.col("leaders") > FEW_OUTSIDERS
     divided, counts = scratch.keep_and_measure(_divided(members), crowded=F.count_if(is_crowded))
-    few = lookup(members, divided.where(~is_crowded), _BUCKET, "inner").selectExpr("*", "group_id != largest AS leads")
+    few, is_outsider = divided.where(~is_crowded), F.expr("group_id != largest")
     if not counts["crowded"]:
-        return _in_first_table(few, similarity)
+        return _in_first_table(lookup(members, few, _BUCKET, "inner").withColumn("leads", is_outsider), similarity)
 
     crowds = lookup(members, divided.where(is_crowded), _BUCKET, "left_semi")
     families = connected_groups(crowds.select("id", F.xxhash64(*_BUCKET).alias("handle")), scratch)
     families = scratch.keep(families.toDF("id", "family"))
     # A family settles all pairs of its members, so elsewhere only those outside a bucket's largest family need lead.
-    kin = few.join(families, "id", "left").withColumn("family", F.coalesce("family", "id"))
-    mixed = _divided(kin.withColumn("group_id", F.col("family"))).toDF(*_BUCKET, "size", "main_family", "strangers")
-    leads, leaders = F.expr("if(strangers < leaders, family != main_family, leads)"), F.least("strangers", "leaders")
-    fewer = lookup(kin, mixed.drop("size"), _BUCKET, "inner").withColumns({"leads": leads, "leaders": leaders})
+    kin = grouped.join(families, "id", "left").withColumn("family", F.coalesce("family", "id"))
+    members = kin.selectExpr("*", _TABLE_KEYS)
+    mixed = _divided(members.withColumn("group_id", F.col("family"))).toDF(*_BUCKET, "size", "main_family", "strangers")
+    leads = F.when(F.expr("strangers < leaders"), F.expr("family != main_family")).otherwise(is_outsider)
+    placed = lookup(members, scratch.keep(few.join(mixed.drop("size"), _BUCKET)), _BUCKET, "inner")
+    fewer = placed.withColumns({"leads": leads, "leaders": F.least("strangers", "leaders")})
     within_families = _in_families(families, grouped, texts, similarity, scratch)
     return _in_first_table(fewer, similarity).union(within_families).distinct()
 
