@@ -9,6 +9,9 @@ In a circle without a relink, that is the final result. Any other circle *halts*
 relink: all up to there is right, and the rest is thrown away. The next sweep reads only the halted circles, each from
 its own file and pass on. So the number of sweeps follows the longest chain of relinks in one circle, not the number of
 files, and all sweeps but the first cost as much as has changed.
+
+A stand-in number can tie up a circle so large that every file relinks in it, and nearly all of a sweep would be thrown
+away. So while relinks keep coming, sweeps look fewer and fewer files ahead.
 """
 
 from dataclasses import dataclass
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from feedmend.concurrency import action_pool, run_together
+from feedmend.concurrency import action_pool
 from feedmend.feeds import FEEDS, Feeds
 from feedmend.functions.numbers import is_placeholder, is_real, real_number
 from feedmend.functions.statuses import is_replaced
@@ -32,6 +35,8 @@ from feedmend.operators.skew import lookup
 from feedmend.storage.scratch import Scratch
 
 MAX_PASSES = 10
+# A sweep looks at least so many files beyond a halt. The number changes no result.
+MIN_LOOKAHEAD = 4
 
 _MOMENT = "struct<file_no: bigint, pass_no: bigint>"
 _END = 2**62
@@ -104,22 +109,27 @@ def settle(
     if "file_no" not in rows.columns:
         rows = rows.withColumn("file_no", F.lit(1).cast("bigint"))
     fixed = [*policies.drop(*PATCHED_FIELDS).columns, "anchor"]
-    waiting = policies.select("*", policy_anchor(feeds), F.lit(None).cast(_MOMENT).alias("halt"))
-    sweeps, halts = [], []
-    with action_pool(spark, 1) as start:
+    no_halt = F.lit(None).cast(_MOMENT).alias("halt")
+    sweeps, halts, lookahead, files_left = [], [], 0, 0
+    with action_pool(spark, 2) as start:
         closure = start(partial(find_circles, rows, policies, feeds, scratch))
-        rows = rows.select("*", row_anchor(feeds))
+        rows = rows.select("*", row_anchor(feeds), no_halt)
+        waiting = policies.select("*", policy_anchor(feeds), no_halt)
         for sweep_no in count():
-            visited = _sweep(rows, waiting, today, feeds, max_passes).select(*fixed, "visits", "relink")
+            is_due = F.isnull("halt") | (_files_ahead() <= lookahead)
+            visited = _sweep(rows.where(is_due), waiting, today, feeds, max_passes).select(*fixed, "visits", "relink")
             sweep, found = scratch.keep_and_measure(visited, relinks=F.count("relink"))
             sweeps.append(sweep.select(*fixed, F.lit(sweep_no).alias("sweep_no"), F.inline("visits")))
-            if not found["relinks"]:
+            if not found["relinks"] and lookahead >= files_left:
                 break
-            relinks = sweep.where("relink IS NOT NULL").selectExpr("anchor", "relink AS halt")
-            halted = scratch.keep(least_in_circle(relinks, halts[-1] if halts else closure.result(), "halt"))
+            circles = halts[-1] if halts else closure.result()
+            halted = scratch.keep(least_in_circle(_possible_halts(sweep, rows.where(~is_due)), circles, "halt"))
             halts.append(halted.withColumn("sweep_no", F.lit(sweep_no)))
-            remaining = _still_to_do(rows, waiting, sweep, halted.drop("circle"))
-            rows, waiting = run_together(spark, (partial(scratch.keep, table) for table in remaining))
+            storing = start(partial(scratch.keep, _at_halt(waiting, sweep, halted)))
+            rows, left = scratch.keep_and_measure(_from_halt(rows, halted), files=F.max(_files_ahead()))
+            waiting, files_left = storing.result(), left["files"]
+            adjusted = lookahead // 2 if found["relinks"] else lookahead * 4
+            lookahead = max(adjusted, MIN_LOOKAHEAD) if sweep_no else files_left
 
     totals = {name: F.count_if(name) for name in ("altered", "numbered")} | {"exceptions": F.count_if("exception")}
     outcomes, found = scratch.keep_and_measure(
@@ -174,16 +184,28 @@ def _first_relink() -> Column:
     return first.dropFields("offer", "previous", "patch", "current")
 
 
-def _still_to_do(rows: DataFrame, policies: DataFrame, sweep: DataFrame, halted: DataFrame) -> list[DataFrame]:
-    """The halted circles' rows from the file of the ``halt`` on, and their policies as they stand at the halt."""
+def _files_ahead() -> Column:
+    return F.col("file_no") - F.col("halt.file_no")
+
+
+def _possible_halts(sweep: DataFrame, postponed: DataFrame) -> DataFrame:
+    """After a pass that relinks, and before the first pass of a file that the sweep has not looked at."""
+    relinks = sweep.where("relink IS NOT NULL").selectExpr("anchor", "relink AS halt")
+    return relinks.union(postponed.selectExpr("anchor", "struct(file_no, 0L AS pass_no)"))
+
+
+def _from_halt(rows: DataFrame, halted: DataFrame) -> DataFrame:
+    """The halted circles' rows, from the file of their ``halt`` on."""
+    return lookup(rows.drop("halt"), halted.drop("circle"), ["anchor"], "inner").where(_files_ahead() >= 0)
+
+
+def _at_halt(policies: DataFrame, sweep: DataFrame, halted: DataFrame) -> DataFrame:
+    """The halted circles' policies, as they stand at their ``halt``."""
     until_halt = F.filter("visits", lambda visit: visit["file_no"] <= F.col("halt.file_no"))
     current = F.coalesce(F.try_element_at(until_halt, F.lit(-1))["current"], patched_values())
-    waiting = lookup(policies.drop("halt"), halted, ["anchor"], "inner")
+    waiting = lookup(policies.drop("halt"), halted.drop("circle"), ["anchor"], "inner")
     visited = waiting.join(sweep.select("policy_id", "visits"), "policy_id", "left")
-    return [
-        lookup(rows, halted, ["anchor"], "inner").where("file_no >= halt.file_no").drop("halt"),
-        visited.withColumn("current", current).select(*policies.drop(*PATCHED_FIELDS).columns, "current.*"),
-    ]
+    return visited.withColumn("current", current).select(*policies.drop(*PATCHED_FIELDS).columns, "current.*")
 
 
 def _outcomes(sweeps: list[DataFrame], halts: list[DataFrame], fixed: list[str], feeds: Feeds) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from feedmend.feeds import ALDER, FEEDS, HAZEL, MOORLAND, UPLAND
+from feedmend.operators import fixpoint
 from feedmend.plans import files, update
 from feedmend.plans.inbox import Inbox
 from feedmend.plans.policy_book import PolicyBook
@@ -91,6 +92,24 @@ def test_thirty_files_take_no_more_jobs_than_two(spark, tmp_path, scanned):
     assert jobs[0] == jobs[1]
 
 
+def test_sweeps_look_less_far_ahead_while_every_file_relinks_in_one_circle(spark, given, monkeypatch):
+    lines = {}
+    for day in range(1, 25):
+        # The stand-in ties all files together. The first four fill in a number each, and all turn its holder around.
+        lines |= hazel_file(day, (f"H{day}", day, "12/31/9999"), ("TBD", day, ["12/31/9999", "6/30/2023"][day % 2]))
+    policies = [hazel_policy(99, "TBD"), *(hazel_policy(day, "Unknown") for day in range(1, 5))]
+    folder, sweep, files_swept = given(**samples.crm(policies), **samples.archive(lines)), fixpoint._sweep, []
+
+    def count_files(rows, *rest):
+        files_swept.append(rows.count() // 2)
+        return sweep(rows, *rest)
+
+    monkeypatch.setattr(fixpoint, "_sweep", count_files)
+    data = read_tables(folder)
+    assert_same_rows(update.update_all_feeds(spark, folder), brute_force.replay(data, brute_force.backlog(data))[1])
+    assert files_swept == [24, 24, 12, 6, 5, 16]
+
+
 def test_all_feeds_end_as_by_brute_force_and_a_second_run_does_nothing(spark, data_dir, warehouse):
     data = read_tables(data_dir)
     backlog = brute_force.backlog(data)
