@@ -6,7 +6,7 @@ whether it runs before or after the update.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from feedmend.concurrency import run_together
 from feedmend.feeds import ALDER, FEEDS, MOORLAND, Feed, feed_has
 from feedmend.functions.dates import BUSINESS_DATE
-from feedmend.functions.numbers import is_real
+from feedmend.functions.numbers import is_placeholder, is_real
 from feedmend.operators import cases
 from feedmend.operators.deliveries import list_backlog
 from feedmend.operators.incomplete import UNMATCHED, look_up_incomplete, proposal_report
+from feedmend.operators.matching import bare_number
 from feedmend.operators.skew import lacking_key, lookup, with_group_totals, with_group_totals
 from feedmend.operators.staging import canonical_rows
 from feedmend.plans.policy_book import PolicyBook, ReconciledBatch
@@ -199,13 +200,13 @@ def _batch_cases(
 ) -> dict[str, DataFrame]:
     """The cases that a batch of files opens, by table. Each file is judged against its own view of the policies."""
     code_maps, within, wanted = tables.read("code_maps"), ["file_path"], {}
-    if rows := done.canonical.get(ALDER):
+    if (rows := done.canonical.get(ALDER)) is not None:
         after = done.scratch.keep(done.policies_by_file(rows, after=True))
         wanted[ALDER, "alder"] = _unmatched_alder_records(tables, done.records(ALDER), rows, after, within)
-    if rows := done.canonical.get(MOORLAND):
+    if (rows := done.canonical.get(MOORLAND)) is not None:
         after = done.scratch.keep(done.policies_by_file(rows, after=True))
         incomplete = done.incomplete_outcomes(MOORLAND, code_maps).where(F.col("outcome") == UNMATCHED)
-        orphans = _moorland_orphans(tables, rows, after, after, within)
+        orphans = _moorland_orphans(tables, rows, after, _holders_by_file(tables, done, after), within)
         for source, positions in {"incomplete": incomplete, "moorland": orphans}.items():
             wanted[MOORLAND, source] = _moorland_records_at(positions, done.records(MOORLAND))
     if not wanted:
@@ -229,6 +230,17 @@ def _batch_cases(
     return {RUN_CASES: shown, "review_cases": _as_stored(new)}
 
 
+def _holders_by_file(tables: Tables, done: ReconciledBatch, reached: DataFrame) -> DataFrame:
+    """The numbers held after each file. Any placeholder holds a prefixed one, although only keys reach placeholders."""
+    held = reached.select("file_path", "policy_number")
+    if done.canonical[MOORLAND].where(is_placeholder(bare_number((MOORLAND,)))).isEmpty():
+        return held
+    versions = replace(done.settlement, start=policies_with_feed(tables)).versions(after=True)
+    spans = versions.where(is_placeholder()).select("since", "until", "policy_number").distinct()
+    files = spans.withColumn("file_no", F.explode(F.sequence(F.lit(1), F.lit(len(done.batch.deliveries)))))
+    return held.union(done.batch.named(files.where("since <= file_no AND file_no < until")).select(*held.columns))
+
+
 def _open_cases(tables: Tables, transaction: Transaction, feed: Feed, records: DataFrame) -> DataFrame:
     opened = keep_result(_as_cases(feed, records, cases.case_heading(tables.read("crm_records"))))
     _append_cases(tables, transaction, opened)

@@ -114,6 +114,15 @@ def test_cases_are_opened_with_each_file_also_across_a_restart(spark, data_dir,
     assert stored.read("review_cases").count() == len(data["review_cases"]) + len(expected)
 
 
+def test_a_number_gets_one_case_in_a_batch_and_none_if_an_unreached_placeholder_holds_it(spark, given):
+    party = samples.moorland_party("p", LastName="SAMPLE", BirthDate="1950-03-07")
+    lines = [party, *(samples.moorland_policy("p", PolNumber=n, EffDate="2021-02-01") for n in ("MOOUNKNOWN", "M1"))]
+    first, second = (samples.delivery_path("Moorland", day) for day in (TODAY, NEXT_WEEK))
+    crm = samples.crm([samples.policy(1, "Other", "Unknown", None, None)])
+    opened = cases.update_and_open_cases(spark, given(**crm, **samples.archive({first: lines, second: lines})))
+    assert tuples(opened, "file_path", "policy_number") == [(first, "M1")]
+
+
 def test_a_refresh_merges_three_ways_and_a_second_alters_nothing(spark, data_dir, warehouse):
     data = read_tables(data_dir)
     updated, ledger = brute_force.replay(data, brute_force.backlog(data))
