@@ -141,6 +141,7 @@ def _remaining_pairs(grouped: DataFrame, texts: DataFrame, similarity: Similarit
     families = connected_groups(crowds.select("id", F.xxhash64(*_BUCKET).alias("handle")), scratch)
     families = scratch.keep(families.toDF("id", "family"))
     # A family settles all pairs of its members, so elsewhere only those outside a bucket's largest family need lead.
+    # It is looked up per document, before each becomes a row for every table.
     kin = grouped.join(families, "id", "left").withColumn("family", F.coalesce("family", "id"))
     members = kin.selectExpr("*", _TABLE_KEYS)
     mixed = _divided(members.withColumn("group_id", F.col("family"))).toDF(*_BUCKET, "size", "main_family", "strangers")
