@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedmend.feeds import Feeds
 from feedmend.functions.numbers import real_number
+from feedmend.operators.contraction import contracted
 from feedmend.operators.graphs import connected_components
 from feedmend.operators.policies import match_key
 from feedmend.operators.skew import lookup
@@ -40,7 +41,7 @@ def find_circles(rows: DataFrame, policies: DataFrame, feeds: Feeds, scratch: Sc
     tied = ties(rows, row_anchor(feeds)).union(ties(policies, policy_anchor(feeds)))
     spans = tied.groupBy("number").agg(F.min("anchor").alias("low"), F.max("anchor").alias("last"))
     shared = lookup(tied, spans.where("last > low"), ["number"], "inner").where("anchor > low")
-    circles = connected_components(shared.selectExpr("anchor AS high", "low"), scratch)
+    circles = connected_components(contracted(shared.selectExpr("anchor AS high", "low")), scratch)
     return scratch.keep(circles.toDF("anchor", "circle"))
 
 

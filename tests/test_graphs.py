@@ -1,13 +1,15 @@
 """Climbing and connected groups, against walking link by link."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
 
-from feedmend.operators.graphs import climb, connected_groups
+from feedmend.operators.contraction import contracted
+from feedmend.operators.graphs import climb, connected_components, connected_groups
 from feedmend.plans import opportunities
 from feedmend.storage.scratch import Scratch
-from tests.support import tuples
+from tests.support import settings, tuples
 
 
 def walk(parents, start):
@@ -54,6 +56,34 @@ def test_groups_are_the_connected_components(spark, shape):
     assert tuples(found) == sorted(((node, min(group)) for node, group in groups.items() if len(group) > 1), key=repr)
 
 
+def components(edges) -> set[frozenset]:
+    groups = {}
+    for one, other in edges:
+        merged = groups.get(one, frozenset([one])) | groups.get(other, frozenset([other]))
+        groups |= dict.fromkeys(merged, merged)
+    return {group for group in groups.values() if len(group) > 1}
+
+
+@pytest.mark.parametrize(("count", "block_edges"), [(0, 10), (600, 10), (600, 1_000)])
+def test_contraction_keeps_the_components_however_the_edges_are_dealt(spark, count, block_edges):
+    rng = Random(3)
+    edges = [sorted(rng.choices(range(-500, 500), k=2), reverse=True) for _ in range(count)]
+    edges += edges[:50] + [(high, high) for high, _ in edges[:5]]
+    in_many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, in_many_tasks | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        stars = tuples(contracted(spark.createDataFrame(edges, "high bigint, low bigint"), block_edges))
+    assert components(stars) == components(edges)
+    assert len(stars) <= len(edges) and all(high > low for high, low in stars)
+
+
+def test_a_long_chain_within_a_block_takes_a_single_step(spark, scanned):
+    ids = Random(4).sample(range(10_000), 900)
+    edges = spark.createDataFrame([(max(pair), min(pair)) for pair in pairwise(ids)], "high bigint, low bigint")
+    found = tuples(connected_components(contracted(edges), Scratch(spark)))
+    assert found == sorted(((node, min(ids)) for node in ids), key=repr)
+    assert len(scanned) == 3
+
+
 def test_a_second_run_creates_no_child_twice(spark, given, warehouse):
     def insert(event_id, opportunity_id, lines):
         event = {"event_id": event_id, "event_type": "insert"}
