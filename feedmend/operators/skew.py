@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 SALTS = 1024
 # A key is heavy if it has more rows than there are salts, and more than one in so many of all rows.
 MAX_HEAVY_KEYS = 200
+# Where the rows of each key are counted, fewer than so many of the commonest keys are broadcast.
+MAX_COMMON_KEYS = 100_000
 
 
 def lookup(
@@ -50,6 +52,18 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def counted_lookup(rows: DataFrame, table: DataFrame, key: str, total: int, limit: int = MAX_COMMON_KEYS) -> DataFrame:
+    """An inner ``lookup`` in a table of narrow rows that has each key's ``count`` of rows, out of this ``total``.
+
+    Fewer than ``limit`` keys can each have over one in ``limit`` of the total. These are broadcast, so their rows stay
+    where they are, and no key that is shuffled has more than that share. Both sides are evaluated more than once.
+    """
+    is_common = F.col("count") > total // limit
+    common, rare = table.where(is_common).drop("count"), table.where(~is_common).drop("count")
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(common), key).unionByName(others.join(rare, key))
+
+
 def having_key(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``keys``, however often on either side."""
     return lookup(rows, keys.select(*on).distinct(), on, "left_semi")
@@ -92,7 +106,7 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], salt_by: tup
     return left_copies.join(right_copies, [*on, "_salt", "_right_salt"]).drop("_salt", "_right_salt")
 
 
-def number_in_blocks(rows: DataFrame, group: str, block: Sequence[str], order: str, name: str) -> DataFrame:
+def number_in_blocks(rows: DataFrame, group: str, block: Sequence[str], order: Column | str, name: str) -> DataFrame:
     """Number the rows of each group from 1, sorted by ``block`` and then ``order``.
 
     Only a block is sorted in one task. Its numbers start after the running total of the blocks before it, and that

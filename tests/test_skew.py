@@ -10,7 +10,7 @@ from feedmend.jobs import JOBS
 from feedmend.operators.changes import list_exceptions, with_offers
 from feedmend.operators.graphs import climb
 from feedmend.operators.matching import match
-from feedmend.operators.skew import lookup, pair_join, with_group_totals
+from feedmend.operators.skew import counted_lookup, lookup, pair_join, with_group_totals
 from feedmend.operators.timeline import number_items
 from feedmend.plans import reconcile
 from feedmend.sources.tables import Tables
@@ -35,6 +35,14 @@ def largest_share(rows) -> float:
     return max(map(partitions.count, set(partitions))) / len(partitions)
 
 
+@pytest.mark.parametrize("limit", [2, ROWS + 1], ids=["only the hot key is common", "all keys are common"])
+def test_a_counted_lookup_leaves_the_rows_of_common_keys_where_they_are(rows, limit):
+    table = rows.groupBy("key").count().where("key != 3").selectExpr("*", "key + 1 AS value")
+    found = counted_lookup(rows, table, "key", ROWS, limit)
+    assert sorted(tuples(found, "id", "value")) == [(i, 1 if i % 3 else i + 1) for i in range(ROWS) if i != 3]
+    assert largest_share(found) < 0.1
+
+
 def test_group_totals_equal_a_window_without_gathering_the_group(rows):
     totals = with_group_totals(rows, ["key"], salt_by="id", total=F.sum("id"))
     windowed = rows.select("key", "id", F.sum("id").over(Window.partitionBy("key")))
