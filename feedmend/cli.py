@@ -87,6 +87,8 @@ def _refresh(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {"warehouse": arguments.warehouse, "today": arguments.today, "run_id": arguments.run_id}
+    if arguments.text is not None:
+        options["text"] = arguments.text
     accepted = {name: value for name, value in options.items() if name in inspect.signature(job).parameters}
     _deliver(job(build_session(), arguments.data, **accepted), arguments)
 
@@ -151,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--warehouse", help="folder of the stored results (default: a new one)")
     run.add_argument("--run-id", help="name of the run in the change log (default: its date and inputs)")
+    run.add_argument("--text", help="what a search looks for")
     run.set_defaults(command=_run)
 
     show = commands.add_parser("show", parents=[stored, result], help="list a warehouse, or read one of its tables")

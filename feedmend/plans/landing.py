@@ -5,16 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmend.feeds import FEEDS, MOORLAND, Feeds
+from feedmend.feeds import FEEDS, MOORLAND, Feeds, feed_has
 from feedmend.feeds.moorland import PERSON_PATHS, POLICY_PATHS, with_insured
+from feedmend.functions.numbers import is_real
+from feedmend.functions.statuses import PENDING
 from feedmend.operators.changes import PATCHED_FIELDS
+from feedmend.operators.deliveries import list_deliveries, sort_key
+from feedmend.operators.search import as_token, files_containing, mentions_of, ranked_by_recency
+from feedmend.operators.skew import pair_join
 from feedmend.plans.inbox import ImportedInbox
 from feedmend.plans.policy_book import PolicyBook
 from feedmend.plans.refresh import EXPORT_DATE
 from feedmend.plans.update import FeedOutcome, raise_failures, update_feeds
-from feedmend.sources.imports import LINES, ImportedFiles
+from feedmend.sources.imports import FILES, LINES, ImportedFiles
 from feedmend.sources.tables import Tables
-from feedmend.storage.scratch import Scratch
+from feedmend.storage.scratch import Scratch, keep_result
 
 
 def import_landing_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -49,6 +54,46 @@ def ingest(tables: Tables, files: DataFrame, today: date, feeds: Feeds = FEEDS)
     return update_feeds(PolicyBook(tables, today, ImportedInbox(tables)), feeds)
 
 
+def search_landing_files(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    text: str = "DNTS",
+    feeds: Feeds = FEEDS,
+    newest: int = 0,
+    oldest: int | None = None,
+) -> DataFrame:
+    """Import the new raw files, and list the archived deliveries in which a line contains ``text``.
+
+    Each comes with its ``recency`` in its feed, its number of such lines and the first of them. ``newest`` and
+    ``oldest`` narrow the range of recency. Empty files have a rank too, and unreadable documents are searched whole.
+    """
+    tables = Tables(spark, data_dir, warehouse)
+    ImportedFiles(tables.warehouse).add(tables.read("landing_files"))
+    hits = files_containing(tables.warehouse.read(LINES).where(feed_has(feeds)), text)
+    in_range = F.col("recency") >= newest if oldest is None else F.col("recency").between(newest, oldest)
+    with Scratch(spark) as scratch:
+        deliveries = ranked_by_recency(list_deliveries(tables.warehouse.read(FILES), feeds), scratch).where(in_range)
+        return keep_result(deliveries.select("file_id", "file_path", "feed", "recency").join(hits, "file_id"))
+
+
+def trace_pending_policies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Import the new raw files, and find for each pending policy with a real number where they last mention it.
+
+    An application stays pending if the news about it stood in a faulty line, an unreadable document or a file with an
+    unexpected name, so all of these count, from every feed. A number is mentioned where it is a whole run of ASCII
+    letters, digits and hyphens, in any case; one with other characters never is. The last file is that with the
+    greatest sort key, then id. A policy without a mention has counts of 0 and no place.
+    """
+    tables = Tables(spark, data_dir, warehouse)
+    ImportedFiles(tables.warehouse).add(tables.read("landing_files"))
+    pending = tables.read("policies").where((F.col("status") == PENDING) & is_real())
+    wanted = pending.select("policy_id", "policy_number", as_token("policy_number"))
+    mentions = mentions_of(wanted, tables.warehouse.read(LINES), sort_key(F.col("file_path")))
+    traced = pair_join(wanted, mentions, ["token"], salt_by="policy_id", how="left")
+    return traced.drop("token").fillna(0, ["hit_files", "hit_lines"])
+
+
 def read_xml_documents(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every policy in Moorland's whole documents with its insured person, finding elements and fields at any depth.
 
