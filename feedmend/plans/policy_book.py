@@ -197,13 +197,13 @@ class PolicyBook:
         def write(reports: Callable[[ReconciledBatch], Mapping[str, DataFrame]], format: str = "parquet") -> None:
             for table, rows in reports(done).items():
                 by_commit = batch.numbered(rows).select("*", batch.commit_no).drop("file_no")
-                transaction.write_now(table, by_commit, format=format)
+                transaction.write_now(table, _gathered(by_commit), format=format)
 
         def write_policies() -> None:
             altered = settlement.altered_policies(batch.commit_no).drop("feed")
-            transaction.write_now("policies", altered, key=["policy_id"])
+            transaction.write_now("policies", _gathered(altered), key=["policy_id"])
             patches = outbox.entries(self._warehouse, batch.named(settlement.patches), batch.commit_no)
-            transaction.write_now(outbox.UNSENT, patches)
+            transaction.write_now(outbox.UNSENT, _gathered(patches))
             newest = done.rows.where(F.col("file_no").isin(*batch.commits))
             transaction.write_now("staged_rows", newest.select(*columns_of("staged_rows"), batch.commit_no))
 
@@ -225,6 +225,11 @@ class PolicyBook:
             log.info("Applied the files up to %s as version %d", last.name, self._warehouse.version)
 
 
+def _gathered(by_commit: DataFrame) -> DataFrame:
+    """Give each commit as many files as its rows fill, instead of a small one from every task."""
+    return by_commit.hint("rebalance", PORTION)
+
+
 def _proposals(feed: Feed, code_maps: DataFrame, done: ReconciledBatch) -> dict[str, DataFrame]:
     report = proposal_report(done.incomplete_outcomes(feed, code_maps), done.records(feed))
     return {f"{feed.name.lower()}_proposals": report}
