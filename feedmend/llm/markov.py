@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.operators.skew import lookup
+from feedmend.operators.skew import counted_lookup, lookup
 from feedmend.storage.scratch import Scratch
 
 _SIDES = ("accepted", "rejected")
@@ -27,6 +27,7 @@ class CharacterModels:
     order: int
     grams: DataFrame
     contexts: DataFrame
+    scratch: Scratch
 
     @classmethod
     def count(cls, examples: DataFrame, order: int, scratch: Scratch) -> Self:
@@ -39,25 +40,40 @@ class CharacterModels:
             *(F.sum(side).alias(f"{side}_total") for side in _SIDES),
             *(F.count_if(F.col(side) > 0).alias(f"{side}_kinds") for side in _SIDES),
         )
-        return cls(order, grams.drop("context"), scratch.keep(contexts))
+        return cls(order, grams.drop("context"), scratch.keep(contexts), scratch)
 
     def log_ratios(self, texts: DataFrame) -> DataFrame:
         """For ``(key, text)``, the mean over its characters and its end of log P(rejected) - log P(accepted).
 
-        Each distinct gram is evaluated once. Grams like ``https`` are in nearly every text; adaptive execution splits
-        their partitions when the values are joined back.
+        Each distinct gram is evaluated once. Grams like ``https`` are in nearly every text, so the values of the
+        commonest are brought to the texts, and only the occurrences of the others are shuffled.
         """
         occurrences = texts.select("key", F.explode(_grams(self.order)).alias("gram"))
-        levels = _with_endings(occurrences.select("gram").distinct(), self.order)
-        levels = lookup(lookup(levels, self.contexts, ["context"]), self.grams, ["ending"]).fillna(0)
-        counts = [f"{side}{suffix}" for side in _SIDES for suffix in ("", "_total", "_kinds")]
-        evidence = levels.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("size", *counts))).alias("levels"))
-        values = evidence.select("gram", F.log(_probability("rejected") / _probability("accepted")).alias("value"))
+        ratio = F.log(F.col("rejected_probability") / F.col("accepted_probability"))
         # Decimals add up to the same total in any order.
-        exact = values.withColumn("value", F.col("value").cast("decimal(14,10)"))
-        by_text = lookup(occurrences, exact, ["gram"], "inner").groupBy("key")
+        values = self._probabilities(occurrences.groupBy("gram").count()).select(
+            F.col("ending").alias("gram"), "count", ratio.cast("decimal(14,10)").alias("value")
+        )
+        values, found = self.scratch.keep_and_measure(values, occurrences=F.sum("count"))
+        by_text = counted_lookup(occurrences, values, "gram", found.get("occurrences") or 0).groupBy("key")
         return by_text.agg(F.avg("value").cast("double").alias("log_ratio"))
 
+    def _probabilities(self, counted: DataFrame) -> DataFrame:
+        """Each ``(gram, count)`` as an ``ending``, with both models' probability of its last character.
+
+        Distinct endings are evaluated from the shortest up, each from the one before. So in every join, no key has
+        more rows than there are different characters.
+        """
+        endings = _with_endings(counted, self.order).groupBy("size", "ending", "context")
+        known = lookup(endings.agg(F.sum("count").alias("count")), self.contexts, ["context"])
+        evidence = self.scratch.keep(lookup(known, self.grams, ["ending"]).fillna(0))
+        blended = {f"{side}_probability": _blended(side) for side in _SIDES}
+        level = evidence.where("size = 1").withColumns(dict.fromkeys(blended, F.lit(_UNINFORMED))).withColumns(blended)
+        for size in range(2, self.order + 2):
+            longer = evidence.where(F.col("size") == size).withColumn("shorter", F.substr("ending", F.lit(2)))
+            level = longer.join(level.selectExpr("ending AS shorter", *blended), "shorter").withColumns(blended)
+        return level
+
 
 def _grams(order: int) -> Column:
     """Each character of ``text``, and its end, with the ``order`` characters before."""
@@ -70,9 +86,7 @@ def _with_endings(grams: DataFrame, order: int) -> DataFrame:
     return sized.selectExpr("*", "right(gram, size) AS ending", "left(right(gram, size), size - 1) AS context")
 
 
-def _probability(side: str) -> Column:
-    def blend(shorter: Column, level: Column) -> Column:
-        count, total, kinds = level[side], level[f"{side}_total"], level[f"{side}_kinds"]
-        return F.when(total > 0, (count + kinds * shorter) / (total + kinds)).otherwise(shorter)
-
-    return F.aggregate("levels", F.lit(_UNINFORMED), blend)
+def _blended(side: str) -> Column:
+    """Blend what followed an ending's context into the probability that the next shorter ending has."""
+    count, total, kinds, shorter = (F.col(f"{side}{suffix}") for suffix in ("", "_total", "_kinds", "_probability"))
+    return F.when(total > 0, (count + kinds * shorter) / (total + kinds)).otherwise(shorter)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmend.llm.corpus import whole_text
 from feedmend.llm.markov import CharacterModels
-from feedmend.operators.skew import lookup
+from feedmend.operators.skew import counted_lookup
 from feedmend.storage.scratch import Scratch, keep_result
 
 ALLOW, BLOCK = "allow", "block"
@@ -47,20 +47,22 @@ def judge_urls(
     if examples is not None:
         verdicts = verdicts.union(examples.select(whole_text("url"), "verdict"))
     blocked = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict") == BLOCK)
-    distinct = verdicts.groupBy("text").agg(F.when(F.min(blocked) == F.max(blocked), F.min(blocked)).alias("rejected"))
+    rejected = F.when(F.min(blocked) == F.max(blocked), F.min(blocked))
+    distinct = verdicts.groupBy("text").agg(rejected.alias("rejected"), F.count("*").alias("count"))
     kept_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     # Two hashes stand in for the URL in the shuffles that have a row for each of its characters.
     key = F.struct(F.xxhash64("text").alias("long"), F.hash("text").alias("short"))
 
     with Scratch(pages.sparkSession) as scratch:
-        urls = scratch.keep(distinct.withColumns({"key": key, "kept_back": kept_back}))
+        keyed = distinct.withColumns({"key": key, "kept_back": kept_back})
+        urls, found = scratch.keep_and_measure(keyed, rows=F.sum("count"))
         models = CharacterModels.count(urls.where("rejected IS NOT NULL AND NOT kept_back"), order, scratch)
         scored = scratch.keep(urls.join(models.log_ratios(urls), "key"))
         probability = _calibrated(scored.where("rejected IS NOT NULL AND kept_back"))
-        views = scored.select("text", "log_ratio", probability.alias("block_probability"))
+        views = scored.select("key", "count", "log_ratio", probability.alias("block_probability"))
         by_models = F.when(F.col("block_probability") >= block_from, BLOCK).otherwise(ALLOW)
-        judged = lookup(ruled, views, ["text"]).withColumn("verdict", F.coalesce("verdict", by_models))
-        return keep_result(judged.drop("text"))
+        judged = counted_lookup(ruled.withColumn("key", key).drop("text"), views, "key", found.get("rows") or 0)
+        return keep_result(judged.withColumn("verdict", F.coalesce("verdict", by_models)).drop("key"))
 
 
 def _apply_rules(urls: DataFrame, rules: Mapping[str, str]) -> DataFrame:
