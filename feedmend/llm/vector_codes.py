@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.llm.arrays import binary_array, list_array
@@ -29,6 +29,7 @@ from feedmend.workers import ship_library
 
 _CURVE_BITS = 6
 _PARTITION_BYTES = 32 << 20
+_CODEBOOKS = "shape array<int>, components array<long>, scale long"
 
 
 @dataclass(frozen=True)
@@ -58,9 +59,40 @@ class CompressedVectors:
         """The vector that a code stands for."""
         return self.codebooks[np.arange(len(code)), list(code)].ravel() / self.scale
 
+    def decoded(self) -> DataFrame:
+        """``codes`` with the vector that each stands for as ``embedding``. No row is shuffled."""
+        entries = self.codes.sparkSession.sparkContext.broadcast(self.codebooks / self.scale)
+        parts, _, width = self.codebooks.shape
+        ship_library(self.codes.sparkSession)
+
+        @F.arrow_udf("array<double>")
+        def vectors(codes: pa.Array) -> pa.Array:
+            chosen = entries.value[np.arange(parts), utf8_of(codes)[0].reshape(-1, parts)]
+            return list_array(np.full(len(codes), parts * width), pa.array(chosen.ravel()))
+
+        return self.codes.withColumn("embedding", vectors("code"))
+
+    def encode(self, embeddings: DataFrame, carry: Sequence[str] = ()) -> "CompressedVectors":
+        """Give further vectors their codes from the same codebooks, so that old and new codes can be compared."""
+        return compress_vectors(embeddings, Quantiser(rounds=0, scale=self.scale), carry, start=self.codebooks)
+
+    def save(self, path: str) -> None:
+        """Write the codes and then the codebooks as Parquet, to a new folder. One without codebooks is incomplete."""
+        self.codes.write.parquet(f"{path}/codes")
+        model = [(list(self.codebooks.shape), self.codebooks.ravel().tolist(), self.scale)]
+        self.codes.sparkSession.createDataFrame(model, _CODEBOOKS).coalesce(1).write.parquet(f"{path}/codebooks")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        shape, components, scale = spark.read.schema(_CODEBOOKS).parquet(f"{path}/codebooks").first()
+        return cls(np.array(components, np.int64).reshape(shape), spark.read.parquet(f"{path}/codes"), scale)
+
 
 def compress_vectors(
-    embeddings: DataFrame, quantiser: Quantiser = Quantiser(), carry: Sequence[str] = ()
+    embeddings: DataFrame,
+    quantiser: Quantiser = Quantiser(),
+    carry: Sequence[str] = (),
+    start: np.ndarray | None = None,
 ) -> CompressedVectors:
     """Train codebooks on the table's ``embedding`` column, and give each row its code and its squared ``error``.
 
@@ -72,14 +104,18 @@ def compress_vectors(
     of the longest, and further to a multiple of ``parts``. Repeated rows all count and all get a code; null ids sort
     last, and equal ids by their vectors. Fewer rows than ``entries`` give smaller codebooks, and none empty ones.
     Components so large that a squared distance would not fit into 64 bits raise a ``ValueError``.
+
+    Training goes on from the codebooks ``start`` if they are given, and their shape replaces ``parts`` and ``entries``.
+    A vector that is longer than they allow for, or for which they have no entry, raises a ``ValueError`` too.
     """
     spark = embeddings.sparkSession
     ship_library(spark)
     usable = embeddings.where(_is_finite(F.col("embedding")))
     vectors = usable.select(F.struct("vec_id", *carry).alias("given"), "embedding")
-    grid = _Grid.around(vectors, quantiser)
-    seeds = grid.points(_first_vectors(vectors, quantiser.entries))
-    codebooks = np.ascontiguousarray(seeds.swapaxes(0, 1), grid.distance)
+    grid = _Grid.around(vectors, quantiser, start)
+    if start is None:
+        start = grid.points(_first_vectors(vectors, quantiser.entries)).swapaxes(0, 1)
+    codebooks = np.ascontiguousarray(start, grid.distance)
 
     with Scratch(spark) as scratch:
         schema = f"{vectors.select('given').schema.toDDL()}, parts array<struct<key: binary, point: binary>>"
@@ -90,7 +126,7 @@ def compress_vectors(
             codebooks = _refined(codebooks, blocks, grid)
         encode = partial(_encode, spark.sparkContext.broadcast(codebooks), grid.coordinate)
         choices = blocks.mapInArrow(encode, "row long, part int, entry binary, error long")
-        entries = (F.max(F.when(F.col("part") == part, F.col("entry"))) for part in range(quantiser.parts))
+        entries = (F.max(F.when(F.col("part") == part, F.col("entry"))) for part in range(grid.parts))
         codes = choices.groupBy("row").agg(F.concat(*entries).alias("code"), F.sum("error").alias("error"))
         stored = keep_result(rows.join(codes, "row").select("given.*", "code", "error"))
     return CompressedVectors(codebooks.astype(np.int64), stored, quantiser.scale)
@@ -108,14 +144,19 @@ class _Grid:
     high: int
 
     @classmethod
-    def around(cls, vectors: DataFrame, quantiser: Quantiser) -> Self:
+    def around(cls, vectors: DataFrame, quantiser: Quantiser, codebooks: np.ndarray | None = None) -> Self:
         extent = F.max(F.size("embedding")), F.min(F.array_min("embedding")), F.max(F.array_max("embedding"))
         rows, length, least, greatest = (value or 0 for value in vectors.agg(F.count("*"), *extent).first())
-        width = max(math.ceil(length / quantiser.parts), 1)
+        parts, width = quantiser.parts, max(math.ceil(length / quantiser.parts), 1)
         low, high = quantiser.scale * min(least, 0), quantiser.scale * max(greatest, 0)
-        if high - low + 1 >= math.sqrt(2**63 / max(quantiser.parts, 3) / width):
+        if codebooks is not None:
+            parts, entries, width = codebooks.shape
+            if length > parts * width or (rows and not 1 <= entries <= 256):
+                raise ValueError(f"Codebooks of shape {codebooks.shape} cannot encode vectors of length {length}.")
+            low, high = min(low, int(codebooks.min(initial=0))), max(high, int(codebooks.max(initial=0)))
+        if high - low + 1 >= math.sqrt(2**63 / max(parts, 3) / width):
             raise ValueError(f"Components from {least} to {greatest} are too large for a scale of {quantiser.scale}.")
-        return cls(rows, quantiser.parts, width, quantiser.scale, math.floor(low), math.floor(high))
+        return cls(rows, parts, width, quantiser.scale, math.floor(low), math.floor(high))
 
     @property
     def coordinate(self) -> np.dtype:
