@@ -50,7 +50,7 @@ class Settlement:
     start: DataFrame
     # A row for each policy and ``file_no`` that had a change for it: the policy after that file, the ``offer`` that one
     # more match makes it, the ``patches`` that altered it, and whether that left it ``altered``, ``numbered`` (from a
-    # placeholder to a real number) or an ``exception``.
+    # placeholder to a real number) or an ``exception``. Its ``former_number`` is the one before that file.
     outcomes: DataFrame
     # The most that a file took. Includes the last pass, which alters nothing unless the limit was reached.
     passes: int
@@ -72,10 +72,15 @@ class Settlement:
         listed = self.outcomes.select("file_no", "policy_id", "feed", F.inline("patches"))
         return listed.select("file_no", "pass_no", "policy_id", "feed", "patch.*")
 
-    def altered_policies(self, *per: Column) -> DataFrame:
-        """The last version of each policy that was altered; with ``per``, the last for each value of that."""
+    def altered_policies(self) -> DataFrame:
+        """The last version of each policy that was altered."""
+        return self.alterations().drop("former_number")
+
+    def alterations(self, *per: Column) -> DataFrame:
+        """For each value of ``per``, the altered policies' last versions, and the ``former_number`` that they had."""
         by_policy = self.outcomes.where("altered").groupBy("policy_id", *per)
-        last = by_policy.agg(F.max_by(F.struct(*self.start.columns), "file_no").alias("last"))
+        former = F.min_by("former_number", "file_no").alias("former_number")
+        last = by_policy.agg(former, F.max_by(F.struct(*self.start.columns), "file_no").alias("last"))
         return last.select("last.*", *last.columns[1:-1])
 
     def versions(self, after: bool = False) -> DataFrame:
@@ -228,4 +233,5 @@ def _outcomes(sweeps: list[DataFrame], halts: list[DataFrame], fixed: list[str],
         "numbered": is_placeholder("original.policy_number") & is_real(),
         "exception": is_exception(feeds),
     }
-    return gathered.select("*", "current.*").withColumns(kinds).drop("original", "current")
+    spelled_out = gathered.selectExpr("*", "current.*", "original.policy_number AS former_number")
+    return spelled_out.withColumns(kinds).drop("original", "current")

@@ -16,9 +16,9 @@ from feedmend.operators.policies import match_key
 from feedmend.operators.skew import having_key, lookup
 
 
-def policy_handle(feeds: Feeds) -> Column:
+def policy_handle(feeds: Feeds, number: str = "policy_number") -> Column:
     """Null for a policy that nothing can reach."""
-    text = F.when(is_placeholder(), match_key(feeds)).otherwise(F.col("policy_number"))
+    text = F.when(is_placeholder(number), match_key(feeds)).otherwise(F.col(number))
     return F.when(text.isNotNull(), F.xxhash64(F.lower(text)))
 
 

@@ -31,7 +31,7 @@ from feedmend.plans.staging import seed_staging
 from feedmend.sources.layout import POSITION
 from feedmend.sources.tables import Tables, columns_of
 from feedmend.storage.scratch import Scratch
-from feedmend.storage.warehouse import PORTION, Transaction, Warehouse
+from feedmend.storage.warehouse import BUCKET, PORTION, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +88,7 @@ class ReconciledBatch:
     parsed: Mapping[Feed, DataFrame]
     canonical: Mapping[Feed, DataFrame]
     rows: DataFrame
+    store: PolicyStore
     settlement: Settlement
     scratch: Scratch
 
@@ -175,7 +176,7 @@ class PolicyBook:
         storing = partial(scratch.keep, prepared), lambda: scratch.keep(store.reachable_from(listed))
         rows, policies = run_together(self._spark, storing)
         settlement = settle(rows, policies, self._today, scratch, batch.feeds)
-        return ReconciledBatch(batch, parsed, canonical, rows, settlement, scratch)
+        return ReconciledBatch(batch, parsed, canonical, rows, store, settlement, scratch)
 
     def _tidy_up(self, feeds: Feeds) -> PolicyStore:
         """Copy the input tables into a new warehouse, or merge the small parts that earlier files have left."""
@@ -200,8 +201,8 @@ class PolicyBook:
                 transaction.write_now(table, _gathered(by_commit), format=format)
 
         def write_policies() -> None:
-            altered = settlement.altered_policies(batch.commit_no).drop("feed")
-            transaction.write_now("policies", _gathered(altered), key=["policy_id"])
+            altered = done.store.placed(settlement.alterations(batch.commit_no))
+            transaction.write_now("policies", _gathered(altered, BUCKET), key=["policy_id"])
             patches = outbox.entries(self._warehouse, batch.named(settlement.patches), batch.commit_no)
             transaction.write_now(outbox.UNSENT, _gathered(patches))
             newest = done.rows.where(F.col("file_no").isin(*batch.commits))
@@ -225,9 +226,9 @@ class PolicyBook:
             log.info("Applied the files up to %s as version %d", last.name, self._warehouse.version)
 
 
-def _gathered(by_commit: DataFrame) -> DataFrame:
+def _gathered(by_commit: DataFrame, *folders: str) -> DataFrame:
     """Give each commit as many files as its rows fill, instead of a small one from every task."""
-    return by_commit.hint("rebalance", PORTION)
+    return by_commit.hint("rebalance", PORTION, *folders)
 
 
 def _proposals(feed: Feed, code_maps: DataFrame, done: ReconciledBatch) -> dict[str, DataFrame]:

@@ -2,18 +2,23 @@
 
 The bulk of the table lies in folders by the hash bucket of each policy's handle (``reach``): its number, or its key
 while the number is a placeholder. Buckets are added as the table grows, so what a small file reads does not grow with
-it. Versions that were stored since are read beside the bulk, until they are enough to lay the table out anew.
+it. Versions that were stored since lie beside the bulk, until they are enough to lay the table out anew. They are
+fewer, so each of their folders spans several buckets.
+
+A new number moves a policy to another bucket, and its new version is then stored under both. So a reader that can reach
+an outdated version always finds its successor too, and the outdated versions that it cannot reach do not matter.
 """
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.feeds import FEEDS, Feeds
 from feedmend.operators.policies import with_feed
 from feedmend.operators.reach import listed_handles, policy_handle, reachable
-from feedmend.sources.tables import Tables, columns_of, fingerprint
+from feedmend.sources.tables import SCHEMAS, Tables, columns_of, fingerprint
 from feedmend.storage.warehouse import BUCKET
 
 POLICIES_PER_BUCKET = 100_000
@@ -21,9 +26,13 @@ POLICIES_PER_BUCKET = 100_000
 MAX_BUCKETS = 1 << 16
 # The table is laid out anew when the newer versions take this share of the bulk's bytes.
 MAX_NEWER_SHARE = 0.125
+# The newer versions of so many buckets share a folder.
+BUCKETS_PER_SPAN = 16
 
 _TABLE = "policies"
 _UNREACHABLE = -1
+# Versions that other jobs have stored without a place. Every reader reads them.
+_UNPLACED = -2
 
 
 class PolicyStore:
@@ -34,12 +43,13 @@ class PolicyStore:
         # Which key is a policy's handle depends on its feed, and so on the carriers.
         known = tuple({feed.name: feed for feed in (*FEEDS, *feeds)}.values())
         keys = " ".join(f"{feed.name}.{feed.key_form.column}" for feed in known)
-        rule = f"buckets by rule {fingerprint(self._carriers.withColumn('last_file', F.lit(keys)))}"
+        handles = fingerprint(self._carriers.withColumn("last_file", F.lit(keys)))
+        rule = f"buckets in spans of {BUCKETS_PER_SPAN} by rule {handles}"
 
         (label, bulk), *newer = self._warehouse.sizes(_TABLE).items() or [("", 0)]
         if label.endswith(rule) and sum(size for _, size in newer) < MAX_NEWER_SHARE * bulk:
             self._buckets = int(label.split()[0])
-            self._warehouse.compact(_TABLE)
+            self._warehouse.compact(_TABLE, self._merged)
             return
         policies = (self._warehouse if _TABLE in self._warehouse else tables).read(_TABLE)
         self._buckets = min(math.ceil(policies.count() / POLICIES_PER_BUCKET) or 1, MAX_BUCKETS)
@@ -51,5 +61,28 @@ class PolicyStore:
     def reachable_from(self, rows: DataFrame) -> DataFrame:
         """The current policies that any of the rows can reach, with their ``feed``."""
         reached = listed_handles(rows, self._feeds).select(F.pmod("handle", F.lit(self._buckets))).distinct()
-        policies = self._warehouse.read(_TABLE, buckets=[bucket for (bucket,) in reached.collect()])
+        buckets = [bucket for (bucket,) in reached.collect()]
+        spans = {MAX_BUCKETS + bucket // BUCKETS_PER_SPAN for bucket in buckets}
+        policies = self._warehouse.read(_TABLE, buckets=[*buckets, *spans, _UNPLACED])
         return reachable(with_feed(policies, self._carriers, self._feeds), rows, self._feeds)
+
+    def placed(self, alterations: DataFrame) -> DataFrame:
+        """New versions, given with their ``feed`` and ``former_number``, once for each folder that must hold them."""
+        spans = F.array_distinct(F.array(self._span("former_number"), self._span("policy_number")))
+        return alterations.withColumn(BUCKET, F.explode(spans)).drop("feed", "former_number")
+
+    def _span(self, number: str) -> Column:
+        """Spans are numbered after the last possible bucket."""
+        bucket = F.pmod(policy_handle(self._feeds, number), F.lit(self._buckets))
+        return F.coalesce(MAX_BUCKETS + F.floor(bucket / BUCKETS_PER_SPAN), F.lit(_UNREACHABLE))
+
+    def _merged(self, labels: list[str]) -> DataFrame:
+        """Each policy's last version among some newer parts, in every folder that has held one of them."""
+        paths, schema = self._warehouse.parts(_TABLE), f"{SCHEMAS[_TABLE]}, {BUCKET} bigint"
+        parts = (self._warehouse.spark.read.schema(schema).parquet(paths[label]) for label in labels)
+        versions = reduce(DataFrame.unionByName, (part.withColumn("turn", F.lit(i)) for i, part in enumerate(parts)))
+        last = versions.groupBy("policy_id").agg(
+            F.max_by(F.struct(*columns_of(_TABLE)), "turn").alias("version"),
+            F.collect_set(F.coalesce(BUCKET, F.lit(_UNPLACED))).alias("spans"),
+        )
+        return last.select("version.*", F.explode("spans").alias(BUCKET)).hint("rebalance", BUCKET)

@@ -8,7 +8,7 @@ that stops halfway leaves no trace that a reader could see. One job at a time ma
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -111,11 +111,11 @@ class Warehouse:
             transaction.replace(table, rows, **layout)
         return self.read(table)
 
-    def compact(self, table: str) -> None:
+    def compact(self, table: str, merge: Callable[[list[str]], DataFrame] | None = None) -> None:
         """Merge the newest parts of a table that grows by appends or upserts, without changing its content.
 
         Afterwards each part is larger than all newer ones together. So the number of parts stays logarithmic, and a
-        large part is not rewritten until as much again has been added.
+        large part is not rewritten until as much again has been added. ``merge`` reads the parts with some labels.
         """
         parts = self.sizes(table)
         sizes = list(parts.values())
@@ -123,8 +123,9 @@ class Warehouse:
         if first is not None:
             labels = list(parts)[first:]
             layout = {name: self._tables[table][name] for name in ("format", "key", "partition_by")}
+            rows = merge(labels) if merge else self.read(table, labels)
             with self.transaction() as transaction:
-                transaction.writes.append(Write(table, _new_label(), self.read(table, labels), labels, **layout))
+                transaction.writes.append(Write(table, _new_label(), rows, labels, **layout))
 
 
 class Transaction:
@@ -212,14 +213,15 @@ class Write:
         """Write the rows to a new folder and return the parts that this made."""
         folder = OwnFolder(warehouse.spark, f"{warehouse.root}/{self.table}", self.label)
         rows = self.rows.withColumn(PORTION, F.col(self.split_by)) if self.split_by else self.rows
+        buckets = [BUCKET] if BUCKET in rows.columns else []
         if PORTION in rows.columns:
-            self._save(rows, folder, [PORTION])
+            self._save(rows, folder, [PORTION, *buckets])
             if not (names := sorted(name for name in folder.names() if name.startswith(f"{PORTION}="))):
                 folder.discard()
             return {unquote(name.partition("=")[2]): f"{folder.name}/{name}" for name in names}
         observation = Observation()
         rows = rows.observe(observation, F.count("*").alias("rows")) if self.skip_empty else rows
-        self._save(rows, folder, [BUCKET] if BUCKET in rows.columns else self.partition_by)
+        self._save(rows, folder, buckets or self.partition_by)
         if self.skip_empty and not observation.get["rows"]:
             folder.discard()
             return {}

@@ -62,7 +62,7 @@ def test_a_file_reads_only_the_buckets_that_it_can_reach(spark, given, warehouse
     given(**samples.archive(hazel_file(1, ("NEW", 7, "6/30/2023"), ("H2", 2, "12/31/9999"))))
     updated = update.update_hazel_policies(spark, folder, warehouse).where(f"status != '{PENDING}'")
     assert tuples(updated, "policy_id", "policy_number", "status") == [(1, "NEW", TERMINATED), (2, "H2", ACTIVE)]
-    buckets = [path for scans in scanned for path in scans if "/bucket=" in path]
+    buckets = [path for scans in scanned for path in scans if "/bucket=" in path and "/part=" not in path]
     assert 0 < len(buckets) <= 4
     assert sum(scans.total() for scans in scanned) < len(policies) / 3
 
