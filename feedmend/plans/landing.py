@@ -68,8 +68,7 @@ def search_landing_files(
     Each comes with its ``recency`` in its feed, its number of such lines and the first of them. ``newest`` and
     ``oldest`` narrow the range of recency. Empty files have a rank too, and unreadable documents are searched whole.
     """
-    tables = Tables(spark, data_dir, warehouse)
-    ImportedFiles(tables.warehouse).add(tables.read("landing_files"))
+    tables = _with_archive(Tables(spark, data_dir, warehouse))
     hits = files_containing(tables.warehouse.read(LINES).where(feed_has(feeds)), text)
     in_range = F.col("recency") >= newest if oldest is None else F.col("recency").between(newest, oldest)
     with Scratch(spark) as scratch:
@@ -85,8 +84,7 @@ def trace_pending_policies(spark: SparkSession, data_dir: str, warehouse: str |
     letters, digits and hyphens, in any case; one with other characters never is. The last file is that with the
     greatest sort key, then id. A policy without a mention has counts of 0 and no place.
     """
-    tables = Tables(spark, data_dir, warehouse)
-    ImportedFiles(tables.warehouse).add(tables.read("landing_files"))
+    tables = _with_archive(Tables(spark, data_dir, warehouse))
     pending = tables.read("policies").where((F.col("status") == PENDING) & is_real())
     wanted = pending.select("policy_id", "policy_number", as_token("policy_number"))
     mentions = mentions_of(wanted, tables.warehouse.read(LINES), sort_key(F.col("file_path")))
@@ -111,3 +109,10 @@ def read_xml_documents(spark: SparkSession, data_dir: str, warehouse: str | None
         unreadable = scratch.keep(records.where("element IS NULL").select("file_id"))
         transaction.replace("unreadable_documents", files.join(unreadable, "file_id", "left_semi"))
     return tables.warehouse.read("document_policies")
+
+
+def _with_archive(tables: Tables) -> Tables:
+    """Import what is new in ``landing_files``. An archive that is filled from landing folders needs no such table."""
+    if tables.is_given("landing_files") or FILES not in tables.warehouse:
+        ImportedFiles(tables.warehouse).add(tables.read("landing_files"))
+    return tables

@@ -2,6 +2,7 @@
 
 import re
 
+from feedmend.cli import main
 from feedmend.operators.search import ranked_by_recency
 from feedmend.plans import landing
 from feedmend.storage.scratch import Scratch
@@ -33,7 +34,7 @@ def test_pending_policies_are_traced_as_by_brute_force(spark, sample_dir, wareho
     assert_scalable(traced)
 
 
-def test_searches_reach_what_no_update_reads(spark, given, warehouse):
+def test_searches_reach_what_no_update_reads(spark, given, warehouse, tmp_path):
     # The files are made up. The second is cut off, the third is empty, and the last has a name that no rule accepts.
     contents = [
         ("Moorland/a", "<Feed><Note>M1</Note><Note/><Note>M1 m1 XM2</Note></Feed>"),
@@ -60,6 +61,10 @@ def test_searches_reach_what_no_update_reads(spark, given, warehouse):
     assert tuples(traced, "policy_id", "hit_files", "hit_lines", "file_id", "line_no") == expected
     assert Warehouse(spark, warehouse).version == 1
 
+    output, without_tables = str(tmp_path / "hits"), ["--data", str(tmp_path), "--warehouse", warehouse]
+    assert main(["run", "search_landing_files", "--text", "XM2", "--output", output, *without_tables]) == 0
+    assert tuples(spark.read.parquet(output), "file_id", "first_line_no") == [(0, 3)]
+
 
 def test_empty_tables_give_no_hits(spark, given, warehouse):
     for job in (landing.search_landing_files, landing.trace_pending_policies):
