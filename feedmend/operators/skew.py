@@ -55,10 +55,10 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how
 def counted_lookup(rows: DataFrame, table: DataFrame, key: str, total: int, limit: int = MAX_COMMON_KEYS) -> DataFrame:
     """An inner ``lookup`` in a table of narrow rows that has each key's ``count`` of rows, out of this ``total``.
 
-    Fewer than ``limit`` keys can each have over one in ``limit`` of the total. These are broadcast, so their rows stay
-    where they are, and no key that is shuffled has more than that share. Both sides are evaluated more than once.
+    A key is common if it has over ``SALTS`` rows and over one in ``limit`` of the total, which fewer than ``limit``
+    keys can. These are broadcast, so that their rows stay where they are. Both sides are evaluated more than once.
     """
-    is_common = F.col("count") > total // limit
+    is_common = F.col("count") > max(total // limit, SALTS)
     common, rare = table.where(is_common).drop("count"), table.where(~is_common).drop("count")
     others = rows.join(F.broadcast(common.select(key)), key, "left_anti")
     return rows.join(F.broadcast(common), key).unionByName(others.join(rare, key))

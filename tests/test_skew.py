@@ -35,7 +35,7 @@ def largest_share(rows) -> float:
     return max(map(partitions.count, set(partitions))) / len(partitions)
 
 
-@pytest.mark.parametrize("limit", [2, ROWS + 1], ids=["only the hot key is common", "all keys are common"])
+@pytest.mark.parametrize("limit", [2, ROWS + 1])
 def test_a_counted_lookup_leaves_the_rows_of_common_keys_where_they_are(rows, limit):
     table = rows.groupBy("key").count().where("key != 3").selectExpr("*", "key + 1 AS value")
     found = counted_lookup(rows, table, "key", ROWS, limit)
