@@ -183,7 +183,7 @@ class PolicyBook:
         seed_staging(self._tables)
         for table in ("ledger", outbox.UNSENT):
             self._warehouse.compact(table)
-        return PolicyStore(self._tables, feeds)
+        return PolicyStore(self._tables, feeds).tidied()
 
     def _read(self, feed: Feed, batch: Batch, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The parsed lines and the canonical rows of the feed's files."""

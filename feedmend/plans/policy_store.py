@@ -10,7 +10,8 @@ an outdated version always finds its successor too, and the outdated versions th
 """
 
 import math
-from functools import reduce
+from functools import cached_property, reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from feedmend.feeds import FEEDS, Feeds
 from feedmend.operators.policies import with_feed
 from feedmend.operators.reach import listed_handles, policy_handle, reachable
 from feedmend.sources.tables import SCHEMAS, Tables, columns_of, fingerprint
-from feedmend.storage.warehouse import BUCKET
+from feedmend.storage.warehouse import BUCKET, Transaction
 
 POLICIES_PER_BUCKET = 100_000
 # Bucket numbers are named in a scan's filter. Beyond so many, buckets grow instead.
@@ -31,46 +32,86 @@ BUCKETS_PER_SPAN = 16
 
 _TABLE = "policies"
 _UNREACHABLE = -1
-# Versions that other jobs have stored without a place. Every reader reads them.
+# Versions that were stored without a place, as while the carriers were different. Every reader reads them.
 _UNPLACED = -2
 
 
 class PolicyStore:
-    """Opening the store copies the input table into a new warehouse, and lays the table out if that is due."""
+    """A warehouse's policies, or the input table as long as it has none. Only ``tidied`` commits anything."""
 
-    def __init__(self, tables: Tables, feeds: Feeds):
-        self._warehouse, self._carriers, self._feeds = tables.warehouse, tables.read("carriers"), feeds
-        # Which key is a policy's handle depends on its feed, and so on the carriers.
-        known = tuple({feed.name: feed for feed in (*FEEDS, *feeds)}.values())
-        keys = " ".join(f"{feed.name}.{feed.key_form.column}" for feed in known)
-        handles = fingerprint(self._carriers.withColumn("last_file", F.lit(keys)))
-        rule = f"buckets in spans of {BUCKETS_PER_SPAN} by rule {handles}"
+    def __init__(self, tables: Tables, feeds: Feeds = FEEDS):
+        self._tables, self._warehouse, self._carriers = tables, tables.warehouse, tables.read("carriers")
+        self._feeds, self._known_feeds = feeds, tuple({feed.name: feed for feed in (*FEEDS, *feeds)}.values())
 
-        (label, bulk), *newer = self._warehouse.sizes(_TABLE).items() or [("", 0)]
-        if label.endswith(rule) and sum(size for _, size in newer) < MAX_NEWER_SHARE * bulk:
-            self._buckets = int(label.split()[0])
+    def tidied(self) -> Self:
+        """Copy the input table into a new warehouse, lay the table out if that is due, or merge its newest parts."""
+        bulk, *newer = self._warehouse.sizes(_TABLE).values() or [0]
+        if self._buckets and sum(newer) < MAX_NEWER_SHARE * bulk:
             self._warehouse.compact(_TABLE, self._merged)
-            return
-        policies = (self._warehouse if _TABLE in self._warehouse else tables).read(_TABLE)
-        self._buckets = min(math.ceil(policies.count() / POLICIES_PER_BUCKET) or 1, MAX_BUCKETS)
-        bucket = F.coalesce(F.pmod(policy_handle(known), F.lit(self._buckets)), F.lit(_UNREACHABLE)).alias(BUCKET)
-        placed = with_feed(policies, self._carriers, known).select(*columns_of(_TABLE), bucket)
-        # Rebalancing gathers a bucket in one task, and still splits that of a stand-in number over many.
-        self._warehouse.publish(_TABLE, placed.hint("rebalance", BUCKET), label=f"{self._buckets} {rule}")
+        else:
+            policies = self.everything()
+            with self._warehouse.transaction() as transaction:
+                self.replace(transaction, policies, policies.count())
+        return self
 
-    def reachable_from(self, rows: DataFrame) -> DataFrame:
-        """The current policies that any of the rows can reach, with their ``feed``."""
+    def everything(self) -> DataFrame:
+        return (self._warehouse if _TABLE in self._warehouse else self._tables).read(_TABLE)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """What lies in the folders that the rows can reach, with its ``feed``; all policies if they are not laid out.
+
+        Those that the rows can reach are current. The others may be outdated, but nothing matches them.
+        """
+        if not self._buckets:
+            return with_feed(self.everything(), self._carriers, self._feeds)
         reached = listed_handles(rows, self._feeds).select(F.pmod("handle", F.lit(self._buckets))).distinct()
-        buckets = [bucket for (bucket,) in reached.collect()]
+        buckets = [bucket for (bucket,) in reached.collect()] if self._buckets > 1 else [0]
         spans = {MAX_BUCKETS + bucket // BUCKETS_PER_SPAN for bucket in buckets}
         policies = self._warehouse.read(_TABLE, buckets=[*buckets, *spans, _UNPLACED])
-        return reachable(with_feed(policies, self._carriers, self._feeds), rows, self._feeds)
+        return with_feed(policies, self._carriers, self._feeds)
+
+    def reachable_from(self, rows: DataFrame) -> DataFrame:
+        """The current policies that any of the rows can reach, with their ``feed``."""
+        return reachable(self.near(rows), rows, self._feeds)
+
+    def replace(self, transaction: Transaction, policies: DataFrame, count: int) -> None:
+        """Make ``count`` policies the whole table, in as many buckets as they call for."""
+        buckets, feeds = min(math.ceil(count / POLICIES_PER_BUCKET) or 1, MAX_BUCKETS), self._known_feeds
+        bucket = F.coalesce(F.pmod(policy_handle(feeds), F.lit(buckets)), F.lit(_UNREACHABLE)).alias(BUCKET)
+        placed = with_feed(policies, self._carriers, feeds).select(*columns_of(_TABLE), bucket)
+        # Rebalancing gathers a bucket in one task, and still splits that of a stand-in number over many.
+        transaction.replace(_TABLE, placed.hint("rebalance", BUCKET), label=f"{buckets} {self._rule}")
+
+    def alter(self, transaction: Transaction, alterations: DataFrame) -> None:
+        """Store new versions, given with their ``feed`` and ``former_number``. A stored table is not rewritten."""
+        versions = alterations.select(*columns_of(_TABLE))
+        if self._buckets:
+            placed = self.placed(alterations).select(*columns_of(_TABLE), BUCKET)
+            transaction.upsert(_TABLE, placed.hint("rebalance", BUCKET), key=["policy_id"])
+        elif _TABLE in self._warehouse:
+            transaction.upsert(_TABLE, versions, key=["policy_id"])
+        else:
+            unaltered = self.everything().join(versions, "policy_id", "left_anti")
+            transaction.replace(_TABLE, unaltered.unionByName(versions))
 
     def placed(self, alterations: DataFrame) -> DataFrame:
         """New versions, given with their ``feed`` and ``former_number``, once for each folder that must hold them."""
         spans = F.array_distinct(F.array(self._span("former_number"), self._span("policy_number")))
         return alterations.withColumn(BUCKET, F.explode(spans)).drop("feed", "former_number")
 
+    @cached_property
+    def _rule(self) -> str:
+        """Which key is a policy's handle depends on its feed, and so on the carriers."""
+        keys = " ".join(f"{feed.name}.{feed.key_form.column}" for feed in self._known_feeds)
+        handles = fingerprint(self._carriers.withColumn("last_file", F.lit(keys)))
+        return f"buckets in spans of {BUCKETS_PER_SPAN} by rule {handles}"
+
+    @property
+    def _buckets(self) -> int:
+        """As the label of the bulk says; 0 unless that is laid out by the present rule."""
+        count, _, rule = next(iter(self._warehouse.parts(_TABLE)), "").partition(" ")
+        return int(count) if rule and rule == self._rule else 0
+
     def _span(self, number: str) -> Column:
         """Spans are numbered after the last possible bucket."""
         bucket = F.pmod(policy_handle(self._feeds, number), F.lit(self._buckets))

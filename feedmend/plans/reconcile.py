@@ -24,7 +24,8 @@ from feedmend.operators.fixpoint import Settlement, settle
 from feedmend.operators.matching import IDENTITY, Matching, match, prepare_rows
 from feedmend.operators.policies import with_feed
 from feedmend.plans import outbox
-from feedmend.sources.tables import Tables, columns_of, fingerprint
+from feedmend.plans.policy_store import PolicyStore
+from feedmend.sources.tables import Tables, fingerprint
 from feedmend.storage.scratch import Scratch, keep_result
 from feedmend.storage.warehouse import Transaction
 
@@ -47,9 +48,17 @@ def match_staged(tables: Tables, feeds: Feeds = FEEDS) -> Matching:
     return match(prepared_rows(tables, feeds), policies_with_feed(tables, feeds), feeds)
 
 
+def match_within_reach(tables: Tables, feeds: Feeds = FEEDS) -> Matching:
+    """The matches of ``match_staged``, without reading the buckets of stored policies that no staged row can reach."""
+    if not tables.is_stored("policies"):
+        return match_staged(tables, feeds)
+    policies = PolicyStore(tables, feeds).near(tables.read("staged_rows").where(feed_has(feeds)))
+    return match(prepared_rows(tables, feeds), policies, feeds)
+
+
 def match_candidates(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every staged row and policy that match, with the tier and the translated status, which is null if unmapped."""
-    return match_staged(Tables(spark, data_dir, warehouse)).pairs()
+    return match_within_reach(Tables(spark, data_dir, warehouse)).pairs()
 
 
 def reconcile_two_tier(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -75,7 +84,7 @@ def reconcile_settled(spark: SparkSession, data_dir: str, warehouse: str | None
 def reconcile_feed(tables: Tables, feed: Feed) -> DataFrame:
     """Which of a feed's policies must change, and to what. Matches with an unmapped status are stored as rejects."""
     with Scratch(tables.spark) as scratch, tables.warehouse.transaction() as transaction:
-        matching = match_staged(tables, (feed,)).stored(scratch)
+        matching = match_within_reach(tables, (feed,)).stored(scratch)
         transaction.put("rejected_matches", feed.name, matching.rejects())
         transaction.put("proposed_changes", feed.name, list_changes(with_offers(matching), (feed,)))
     changes = tables.warehouse.read("proposed_changes", [feed.name])
@@ -86,7 +95,7 @@ def reconcile_run_counts(spark: SparkSession, data_dir: str, warehouse: str | No
     """A dry run: per feed, how many changes there are, and how many would be reported or blocked as pending."""
     tables = Tables(spark, data_dir, warehouse)
     staged = tables.read("staged_rows").groupBy("feed").agg(F.count("*").alias("staged"))
-    changes = list_changes(with_offers(match_staged(tables)))
+    changes = list_changes(with_offers(match_within_reach(tables)))
     counts = changes.groupBy("feed").agg(
         F.count("*").alias("changes"),
         F.count_if(F.col("tier") == IDENTITY).alias("by_identity"),
@@ -100,7 +109,7 @@ def status_patches(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, today: date = BUSINESS_DATE
 ) -> DataFrame:
     """All feeds' changes as sparse patches, each with the date that belongs to its new status."""
-    return list_patches(with_offers(match_staged(Tables(spark, data_dir, warehouse))), today)
+    return list_patches(with_offers(match_within_reach(Tables(spark, data_dir, warehouse))), today)
 
 
 def apply_status_patches(
@@ -116,15 +125,24 @@ def apply_status_patches(
     applied = tables.warehouse.state.get("patched from")
     if not applied or applied != fingerprint(*sources, policies):
         with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
-            patches = scratch.keep(list_patches(with_offers(match_staged(tables)), today))
+            patches = scratch.keep(list_patches(with_offers(match_within_reach(tables)), today))
             patched = apply_patches(policies, patches)
             transaction.replace("status_patches", patches)
-            transaction.replace("policies", patched)
+            if tables.is_stored("policies"):
+                _store_patched(tables, transaction, patches)
+            else:
+                transaction.replace("policies", patched)
             transaction.state["patched from"] = fingerprint(*sources, patched)
             outbox.post(transaction, "staged_rows", patches.selectExpr("*", "1L AS pass_no"))
     return tables.warehouse.read("policies").select("policy_id", *PATCHED_FIELDS)
 
 
+def _store_patched(tables: Tables, transaction: Transaction, patches: DataFrame) -> None:
+    store = PolicyStore(tables).tidied()
+    concerned = store.near(tables.read("staged_rows")).join(patches, "policy_id", "left_semi")
+    store.alter(transaction, apply_patches(concerned.withColumn("former_number", F.col("policy_number")), patches))
+
+
 def policy_change_log(
     spark: SparkSession,
     data_dir: str,
@@ -140,7 +158,7 @@ def policy_change_log(
     tables = Tables(spark, data_dir, warehouse)
     run_id = run_id or f"{today}-{fingerprint(*map(tables.read, (*_PATCH_SOURCES, 'policies')))}"
     if run_id not in tables.warehouse.parts("policy_change_log"):
-        changes = field_changes(accept_offers(with_offers(match_staged(tables)), today))
+        changes = field_changes(accept_offers(with_offers(match_within_reach(tables)), today))
         with tables.warehouse.transaction() as transaction:
             transaction.put("policy_change_log", run_id, changes.withColumn("run_id", F.lit(run_id)))
     return tables.warehouse.read("policy_change_log", [run_id]).drop("run_id")
@@ -154,9 +172,10 @@ def reconcile_to_fixpoint(
     The passes used, and whether their limit was reached, are logged and kept in the version's state.
     """
     tables = Tables(spark, data_dir, warehouse)
+    store = PolicyStore(tables).tidied() if tables.is_stored("policies") else PolicyStore(tables)
     with Scratch(spark) as scratch, tables.warehouse.transaction() as transaction:
-        settlement = settle_staged(scratch.keep(prepared_rows(tables)), policies_with_feed(tables), today, scratch)
-        store_settlement(tables, transaction, settlement, "staged_rows")
+        rows = scratch.keep(prepared_rows(tables))
+        store_settlement(store, transaction, settle_staged(rows, store.near(rows), today, scratch), "staged_rows")
     return tables.warehouse.read("policies").select("policy_id", *PATCHED_FIELDS)
 
 
@@ -167,7 +186,7 @@ def exception_report(
     tables = Tables(spark, data_dir, warehouse)
     with Scratch(spark) as scratch:
         rows = scratch.keep(prepared_rows(tables))
-        settlement = settle_staged(rows, policies_with_feed(tables), today, scratch)
+        settlement = settle_staged(rows, PolicyStore(tables).near(rows), today, scratch)
         exceptions = keep_result(list_exceptions(settlement.outcomes.where("exception"), rows))
     tables.warehouse.publish("exception_reports", exceptions.hint("rebalance", "feed"), format="csv", split_by="feed")
     return exceptions
@@ -180,13 +199,8 @@ def settle_staged(rows: DataFrame, policies: DataFrame, today: date, scratch: Sc
     return settlement
 
 
-def store_settlement(tables: Tables, transaction: Transaction, settlement: Settlement, source: str) -> None:
+def store_settlement(store: PolicyStore, transaction: Transaction, settlement: Settlement, source: str) -> None:
     """Write the settled policies, their patches for the CRM, and how many passes it took."""
-    altered = settlement.altered_policies().select(*columns_of("policies"))
-    if "policies" in tables.warehouse:
-        transaction.upsert("policies", altered, key=["policy_id"])
-    else:
-        unaltered = tables.read("policies").join(altered, "policy_id", "left_anti")
-        transaction.replace("policies", unaltered.unionByName(altered))
+    store.alter(transaction, settlement.alterations())
     outbox.post(transaction, source, settlement.patches)
     transaction.state["reconciliation"] = {"passes": settlement.passes, "limit_reached": settlement.limit_reached}

@@ -3,14 +3,15 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmend.feeds import FEEDS, feed_has
 from feedmend.functions.dates import BUSINESS_DATE
 from feedmend.operators.matching import match, prepare_rows
-from feedmend.operators.policies import with_feed
 from feedmend.operators.refresh import merge_export, surviving_patches
 from feedmend.plans import outbox
 from feedmend.plans.policy_book import PolicyBook
+from feedmend.plans.policy_store import PolicyStore
 from feedmend.plans.reconcile import settle_staged, store_settlement
 from feedmend.plans.update import raise_failures, update_feeds
 from feedmend.sources.tables import Tables, columns_of, fingerprint
@@ -54,17 +55,18 @@ def refresh_policies(tables: Tables) -> None:
     """Publish the merge of ``policy_export`` with the stored policies, and keep it as the base of the next refresh.
 
     Cursors and ledger stay, as do unsent patches where the export does not override them. New and conflicting policies
-    are listed in ``refresh_findings``.
+    are listed in ``refresh_findings``. The merge is written in buckets, so the next update need not write it again.
     """
     store, export = tables.warehouse, tables.read("policy_export")
     identity = fingerprint(export)
     if store.state.get("merged export") == identity:
         return
-    ours = (store if "policies" in store else tables).read("policies")
+    ours = PolicyStore(tables)
     with Scratch(tables.spark) as scratch, store.transaction() as transaction:
-        merged = scratch.keep(merge_export(export, crm_policies(tables), ours))
+        merging = merge_export(export, crm_policies(tables), ours.everything())
+        merged, counts = scratch.keep_and_measure(merging, policies=F.count("*"))
         findings = merged.where("is_new OR conflicts > 0")
-        transaction.replace("policies", merged.select(*columns_of("policies")))
+        ours.replace(transaction, merged, counts["policies"])
         transaction.replace(FINDINGS, findings.select("policy_id", "is_new", "conflicts"))
         transaction.replace(LAST_EXPORT, export)
         if outbox.UNSENT in store:
@@ -77,9 +79,10 @@ def _reconcile_next_rows(tables: Tables, today: date) -> None:
     identity = fingerprint(staged, tables.read("code_maps"))
     if store.state.get("reconciled next rows") == identity:
         return
-    policies = with_feed(store.read("policies"), tables.read("carriers"))
+    ours = PolicyStore(tables)
     with Scratch(tables.spark) as scratch, store.transaction() as transaction:
         rows = scratch.keep(prepare_rows(staged.select(*columns_of("staged_rows")), tables.read("code_maps")))
+        policies = ours.near(rows)
         transaction.replace("rejected_matches", match(rows, policies).rejects(), split_by="feed")
-        store_settlement(tables, transaction, settle_staged(rows, policies, today, scratch), "next_staged_rows")
+        store_settlement(ours, transaction, settle_staged(rows, policies, today, scratch), "next_staged_rows")
         transaction.state["reconciled next rows"] = identity

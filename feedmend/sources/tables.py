@@ -83,8 +83,12 @@ class Tables:
     def is_given(self, table: str) -> bool:
         return Folder(self.spark, self.folder).holds(f"{table}.parquet")
 
+    def is_stored(self, table: str) -> bool:
+        """Whether a named warehouse holds the table, which is then read in place of the input."""
+        return bool(self._warehouse_root) and table in self.warehouse
+
     def read(self, table: str) -> DataFrame:
-        if self._warehouse_root and table in self.warehouse:
+        if self.is_stored(table):
             return self.warehouse.read(table).select(*columns_of(table))
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 

@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmend.feeds import HAZEL
-from feedmend.plans import policy_store
+from feedmend.plans import policy_store, reconcile, refresh
 from feedmend.plans.policy_store import PolicyStore
 from feedmend.sources.tables import SCHEMAS, Tables
-from tests import samples
+from tests import brute_force, samples
 from tests.samples import ACTIVE, DECLINED, PENDING
-from tests.support import assert_same_rows, read_tables, rows_scanned
+from tests.support import assert_same_rows, dicts, read_tables, rows_scanned, tuples
 
 POLICIES = 1_000
 
@@ -23,7 +23,7 @@ class Book:
         self.reopen()
 
     def reopen(self) -> None:
-        self.store = PolicyStore(self.tables, (HAZEL,))
+        self.store = PolicyStore(self.tables, (HAZEL,)).tidied()
 
     def alter(self, numbers: dict[int, str], status: str, placed: bool = True) -> None:
         rows = []
@@ -43,7 +43,16 @@ class Book:
         listed = keyless.withColumn("policy_number", F.explode(F.lit(list(numbers))))
         found = self.store.reachable_from(listed).drop("feed")
         assert_same_rows(found, [policy for policy in self.current.values() if policy["policy_number"] in numbers])
-        return sum(rows for path, rows in rows_scanned(found).items() if "/policies/" in path)
+        return stored_policies_in(rows_scanned(found))
+
+    def catch_up(self) -> None:
+        """See what other jobs have committed, without tidying up after them."""
+        self.tables = Tables(self.tables.spark, self.tables.folder, self.tables.warehouse.root)
+        self.store = PolicyStore(self.tables, (HAZEL,))
+
+
+def stored_policies_in(scans: dict[str, int]) -> int:
+    return sum(rows for path, rows in scans.items() if "/policies/" in path)
 
 
 @pytest.fixture
@@ -75,3 +84,49 @@ def test_a_policy_that_moves_is_found_only_under_its_last_number(book):
     book.look_up(*outdated, "E")
     book.look_up(*numbers, "I")
     assert_same_rows(book.tables.read("policies"), book.current.values())
+
+
+@pytest.mark.parametrize("job", [reconcile.reconcile_to_fixpoint, reconcile.apply_status_patches])
+def test_staged_rows_read_their_buckets_and_store_only_what_they_alter(spark, book, given, warehouse, scanned, job):
+    staged = samples.staged("Hazel", [("H7", None, "12/31/9999"), ("NEW", "K0", "12/31/9999")])
+    data = read_tables(given(staged_rows=staged))
+    settled, _, _ = brute_force.settle(data, data["staged_rows"], brute_force.with_feed(data))
+    book.current = {policy["policy_id"]: policy for policy in settled}
+
+    assert_same_rows(job(spark, book.tables.folder, warehouse), settled)
+    assert 0 < max(map(stored_policies_in, scanned)) < POLICIES / 2
+    book.catch_up()
+    _, newer = book.tables.warehouse.parts("policies").values()
+    assert set(tuples(spark.read.parquet(newer).where("bucket > 0"), "policy_number")) == {("H7",), ("NEW",)}
+    assert book.look_up("H7", "NEW") < 120
+
+
+def test_a_reconciliation_that_alters_nothing_leaves_the_table_readable(spark, book, warehouse):
+    assert_same_rows(reconcile.apply_status_patches(spark, book.tables.folder, warehouse), book.current.values())
+    book.catch_up()
+    book.alter({1: "A"}, ACTIVE)
+    book.reopen()
+    assert book.look_up("A", "H1") < 120
+
+
+def test_a_dry_run_skips_buckets_and_matches_no_outdated_version(spark, book, given, warehouse):
+    book.alter({1: "A", 2: "B"}, PENDING)
+    book.alter({1: "C", 2: "B"}, DECLINED)
+    folder = given(staged_rows=samples.staged("Hazel", [(n, None, "12/31/9999") for n in ("H1", "H2", "H3", "C")]))
+    patches = reconcile.status_patches(spark, folder, warehouse)
+    assert tuples(patches, "policy_id", "policy_number", "status") == [(1, "C", ACTIVE), (3, "H3", ACTIVE)]
+
+    pairs, of_all = reconcile.match_candidates(spark, folder, warehouse), reconcile.match_staged(book.tables).pairs()
+    assert_same_rows(pairs, dicts(of_all))
+    assert 0 < 5 * stored_policies_in(rows_scanned(pairs)) < stored_policies_in(rows_scanned(of_all))
+    assert Tables(spark, folder, warehouse).warehouse.version == book.tables.warehouse.version
+
+
+def test_a_refresh_leaves_the_table_laid_out(book, given):
+    book.current[POLICIES] = book.current.pop(7) | {"policy_id": POLICIES}
+    given(policy_export=list(book.current.values()))
+    refresh.refresh_policies(book.tables)
+    refreshed = book.tables.warehouse.version
+    book.reopen()
+    assert book.tables.warehouse.version == refreshed
+    assert book.look_up("H7") < 120
