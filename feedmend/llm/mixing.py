@@ -6,8 +6,10 @@ independently, those extra copies would miss the target by far wherever sizes va
 
 A source is dealt into blocks of bounded size, however large it is. Each block's flight leaves at most two documents
 open. These are pooled into new blocks, level by level, until the source has two left to land (Chauvet, 2009).
+To balance the *cells* of a source too, such as its languages, each cell is flown out before the cells are pooled.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import count
 
@@ -20,14 +22,16 @@ from feedmend.llm import cube
 from feedmend.llm.arrays import changes, mix
 from feedmend.llm.corpus import map_chunks, map_groups, partition_count, row_key, whole_text
 from feedmend.llm.words import Words
-from feedmend.operators.skew import number_in_blocks, pair_join
+from feedmend.operators.skew import number_in_blocks, pair_join, with_group_totals
 from feedmend.storage.scratch import Scratch, keep_result
 
 BLOCK_DOCUMENTS = 4096
 
-_SIZED = "doc_id long, text_hash long, source string, size long"
+_SIZED = "doc_id long, text_hash long, source string, cell long, size long"
 _ROW_BYTES = 100
 _PARTITION_BYTES = 64 << 20
+# Identical rows are numbered within stretches of the input of 2 to this power rows.
+_STRETCH_BITS = 16
 
 
 def cyclic_weights(documents: DataFrame, pattern: list[float]) -> DataFrame:
@@ -49,6 +53,7 @@ def plan_mix(
     whole_documents: bool = False,
     seed: int = 0,
     block_documents: int = BLOCK_DOCUMENTS,
+    balance_by: Sequence[str] = (),
 ) -> DataFrame:
     """Decide how often the mix takes each document, given one ``weight`` for each ``source``.
 
@@ -60,6 +65,9 @@ def plan_mix(
     target to the word. With ``whole_documents`` it is drawn instead, and the source misses by less than that document.
     Either way a source's copies are within two of their expected number, and no document gives over ``max_repeats``.
 
+    ``balance_by`` names columns, such as the language, whose shares each source is to keep. For every combination of
+    their values, null included, words and copies then miss what is expected by less than two of its documents.
+
     Null is a source like any other, and a source without a positive weight gives nothing. Null and empty texts have
     size 0. Repeated rows and rows with a null id are drawn like all others. The draws depend on ``seed`` and the rows'
     content alone, not on their order or partitioning.
@@ -68,32 +76,22 @@ def plan_mix(
         raise ValueError("A block must have room for what two blocks leave open.")
     spark = documents.sparkSession
     source, text = F.col("source").cast("string"), whole_text().alias("text")
-    named = documents.select(row_key(documents).alias("key"), source, text)
+    # A hash skips nulls, so the places of the nulls are hashed too.
+    cell = F.xxhash64(F.lit(0), *balance_by, *map(F.isnull, balance_by)).alias("cell")
+    named = documents.select(row_key(documents).alias("key"), source, cell, text)
     with Scratch(spark) as scratch:
-        counted = map_chunks(named.select("key.*", "source", "text"), _with_sizes, _SIZED)
+        counted = map_chunks(named.select("key.*", "source", "cell", "text"), _with_sizes, _SIZED)
+        counted = counted.withColumn("stretch", F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS))
         sized, corpus = scratch.keep_and_measure(counted, words=F.sum("size"), documents=F.count("*"))
         sizes = sized.groupBy(_stratum()).agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
         given = weights.groupBy(_stratum()).agg(F.max("weight").alias("weight"))
         weighed = sizes.join(given, "stratum", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
         sources = _with_targets(scratch.keep(weighed), share * (corpus["words"] or 0), max_repeats)
 
-        rows, left, levels = _dealt(sized, sources, block_documents, seed), corpus["documents"], []
-        for level in count():
-            partitions = partition_count(spark, left * _ROW_BYTES, _PARTITION_BYTES)
-            blocks = rows.repartition(partitions, "source_hash", "block")
-            in_order = blocks.sortWithinPartitions("source_hash", "block", "draw", "doc_id")
-            decide = partial(_decide, level=level, whole_documents=whole_documents)
-            flown = map_groups(in_order, ["source_hash", "block"], decide, in_order.schema.toNullable().toDDL())
-            waits = F.expr("blocks > 1 AND chance > 0 AND chance < 1")
-            stored, counts = scratch.keep_and_measure(flown, left=F.count_if(waits))
-            levels.append(stored.where(~waits))
-            if not (left := counts["left"]):
-                break
-            fewer = F.ceil(F.col("blocks") / (block_documents // 2))
-            rows = stored.where(waits).withColumns({"blocks": fewer, "block": F.col("block") % fewer})
-
+        rows = _dealt(_drawn(sized, seed), sources, block_documents)
+        decided = _decided(rows, corpus["documents"], block_documents, bool(balance_by), whole_documents, scratch)
         return keep_result(
-            reduce(DataFrame.union, levels).selectExpr(
+            decided.selectExpr(
                 *("doc_id", "text_hash", "source", "size", "source_size", "target"),
                 "copies + floor(chance) AS copies",
                 "copies * size + bigint(rint(chance * size)) AS taken",
@@ -125,7 +123,8 @@ def _stratum() -> Column:
 
 
 def _with_sizes(chunk: pa.RecordBatch) -> dict:
-    return {name: chunk[name] for name in ("doc_id", "text_hash", "source")} | {"size": Words(chunk["text"]).counts}
+    given = {name: chunk[name] for name in ("doc_id", "text_hash", "source", "cell")}
+    return given | {"size": Words(chunk["text"]).counts}
 
 
 def _with_targets(sources: DataFrame, words: float, max_repeats: int) -> DataFrame:
@@ -142,7 +141,20 @@ def _with_targets(sources: DataFrame, words: float, max_repeats: int) -> DataFra
         is_full, full = is_full | (fair_share > limit), now_full
 
 
-def _dealt(sized: DataFrame, sources: DataFrame, block_documents: int, seed: int) -> DataFrame:
+def _drawn(sized: DataFrame, seed: int) -> DataFrame:
+    """Give each row a ``draw`` of its own, so that not even identical rows gather in one block.
+
+    If there are any, they are numbered. It makes no difference which of them gets which number.
+    """
+    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
+    drawn = drawn.withColumn("content", F.xxhash64("draw", "source", "cell"))
+    if not drawn.groupBy("content").count().where("count > 1").isEmpty():
+        numbered = number_in_blocks(drawn, "content", ["stretch"], "draw", "turn")
+        drawn = numbered.withColumn("draw", F.expr("if(turn > 1, xxhash64(draw, turn), draw)"))
+    return drawn.drop("content", "stretch", "turn")
+
+
+def _dealt(drawn: DataFrame, sources: DataFrame, block_documents: int) -> DataFrame:
     """Give each row its sure ``copies``, its ``chance`` of one more, and a ``block`` among its source's ``blocks``."""
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     terms = sources.select(
@@ -151,17 +163,48 @@ def _dealt(sized: DataFrame, sources: DataFrame, block_documents: int, seed: int
         (rate - F.floor(rate)).alias("chance"),
         F.ceil(F.col("documents") / block_documents).alias("blocks"),
     )
-    drawn = sized.select("*", _stratum(), F.xxhash64(F.lit(seed), "doc_id", "text_hash").alias("draw"))
-    placed = pair_join(drawn, terms, ["stratum"], salt_by="draw").drop("stratum")
-    return placed.withColumns({"source_hash": F.xxhash64("source"), "block": F.pmod("draw", "blocks")})
+    placed = pair_join(drawn.select("*", _stratum()), terms, ["stratum"], salt_by="draw").drop("stratum")
+    return placed.withColumns({"pool": F.xxhash64("source"), "block": F.pmod("draw", "blocks")})
+
+
+def _redealt(rows: DataFrame, pool: Column, block_documents: int) -> DataFrame:
+    """Give each row a new ``block`` among the ``blocks`` of another ``pool``."""
+    pooled = rows.drop("blocks").withColumn("pool", pool)
+    counted = with_group_totals(pooled, ["pool"], salt_by="draw", blocks=F.ceil(F.count("*") / block_documents))
+    return counted.withColumn("block", F.pmod("draw", "blocks"))
+
+
+def _decided(
+    rows: DataFrame, left: int, block_documents: int, by_cell: bool, whole_documents: bool, scratch: Scratch
+) -> DataFrame:
+    """Fly the ``left`` rows level by level, each cell on its own first if ``by_cell``, and land every source."""
+    if by_cell:
+        rows = _redealt(scratch.keep(rows), F.xxhash64("source", "cell"), block_documents)
+    levels, is_open, is_split = [], F.expr("chance > 0 AND chance < 1"), F.col("blocks") > 1
+    for level in count():
+        partitions = partition_count(rows.sparkSession, left * _ROW_BYTES, _PARTITION_BYTES)
+        blocks = rows.repartition(partitions, "pool", "block")
+        in_order = blocks.sortWithinPartitions("pool", "block", "draw", "doc_id", "cell")
+        decide = partial(_decide, level=level, lands=not by_cell, whole_documents=whole_documents)
+        flown = map_groups(in_order, ["pool", "block"], decide, in_order.schema.toNullable().toDDL())
+        waits = is_open if by_cell else is_open & is_split
+        stored, counts = scratch.keep_and_measure(flown, left=F.count_if(waits), split=F.count_if(is_open & is_split))
+        levels.append(stored.where(~waits))
+        if not (left := counts["left"]):
+            return reduce(DataFrame.unionByName, levels)
+        if counts["split"]:
+            fewer = F.ceil(F.col("blocks") / (block_documents // 2))
+            rows = stored.where(waits).withColumns({"blocks": fewer, "block": F.col("block") % fewer})
+        else:
+            rows, by_cell = _redealt(stored.where(waits), F.xxhash64("source"), block_documents), False
 
 
-def _decide(blocks: pa.RecordBatch, level: int, whole_documents: bool) -> dict:
-    """Fly every block, and land those that are the only one of their source."""
-    groups = np.cumsum(changes(blocks["source_hash"].to_numpy(), blocks["block"].to_numpy()))
+def _decide(blocks: pa.RecordBatch, level: int, lands: bool, whole_documents: bool) -> dict:
+    """Fly every block and, if the level ``lands``, land those that are the only one of their pool."""
+    groups = np.cumsum(changes(blocks["pool"].to_numpy(), blocks["block"].to_numpy()))
     sizes, draws = blocks["size"].to_numpy(), mix(blocks["draw"].to_numpy() ^ level)
     chances = cube.fly(groups, sizes, blocks["chance"].to_numpy(), draws)
-    last = np.flatnonzero(cube.is_open(chances) & (blocks["blocks"].to_numpy() == 1))
+    last = np.flatnonzero(cube.is_open(chances) & (blocks["blocks"].to_numpy() == 1) & lands)
     chances[last] = cube.land(groups[last], sizes[last], chances[last], draws[last])
     if whole_documents:
         chances[last] = cube.uniform(~draws[last]) < chances[last]

@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedmend.llm import cube
+from feedmend.llm import cube, mixing
 from feedmend.llm.arrays import mix
-from feedmend.llm.corpus import CHUNK_BYTES
+from feedmend.llm.corpus import CHUNK_BYTES, map_groups
 from feedmend.llm.jobs import source_mix
 from feedmend.llm.mixing import cyclic_weights, mixed_documents, plan_mix
 from tests.llm.corpora import bag, odd_rows, prose, split
@@ -78,6 +78,40 @@ def test_several_levels_of_blocks_balance_and_do_not_depend_on_the_partitioning(
     assert bag(planned(documents(spark, rows), block_documents=12, seed=1).collect()) != bag(plan)
 
 
+def test_identical_rows_spread_over_blocks_however_they_are_partitioned(spark, monkeypatch):
+    largest = []
+
+    def measure_and_map(rows, keys, *arguments):
+        largest.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return map_groups(rows, keys, *arguments)
+
+    rows = uneven_rows(1_000) + [(None, prose(0, 30), "hot")] * 500
+    plan = planned(documents(spark, rows), block_documents=64).collect()
+    assert_balanced(plan, rows)
+    monkeypatch.setattr(mixing, "map_groups", measure_and_map)
+    assert bag(planned(documents(spark, rows[::-1]).repartition(5), block_documents=64).collect()) == bag(plan)
+    assert max(largest) < 2 * 64
+
+
+def test_each_source_keeps_the_shares_of_its_languages(spark):
+    rows, languages = uneven_rows(3_000), ["en", "en", "en", "en", "fr", "de", None]
+    given = documents(spark, rows).withColumn("lang", F.lit(languages)[(F.col("doc_id") % 7).cast("int")])
+
+    def worst_miss(plan) -> float:
+        """Of copies, or of words in units of the cell's longest document."""
+        cells, misses = defaultdict(list), []
+        for row in plan:
+            cells[row.source, row.target / row.source_size, languages[row.doc_id % 7]].append(row)
+        for (_, rate, _), members in cells.items():
+            misses.append(sum(row.copies - rate for row in members))
+            misses.append(sum(row.taken - rate * row.size for row in members) / max(row.size for row in members))
+        return max(map(abs, misses))
+
+    plan = planned(given, block_documents=64, balance_by=["lang"]).collect()
+    assert_balanced(plan, rows)
+    assert worst_miss(plan) < 2 < worst_miss(planned(given).collect())
+
+
 def test_odd_rows_are_planned_and_the_mix_holds_what_was_planned(spark):
     rows = [(*row, source) for row, source in zip(odd_rows() * 2, cycle(["a", None, "b", "b"]))]
     rows += [(20, "", "wordless"), (21, None, "wordless"), (22, "long\ttext " * (CHUNK_BYTES // 9), "c")]
