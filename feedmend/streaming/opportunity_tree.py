@@ -7,7 +7,8 @@ are remembered, because a late insert with a lower event id can still move a row
 
 A state also points to the ``top`` of its family, where the walk up from it ends, and knows its ``depth`` below that. So
 one join finds all that can descend from a batch's ids, however deep, and a batch scans the states three times in all.
-Rows that lead into a cycle have neither, and count as one family.
+Rows that lead into a cycle have neither, and count as one family. A family is walked only if the batch alters a row of
+it that has children, so repeated events and events on leaves are cheap also in a family of millions.
 """
 
 from functools import partial
@@ -79,20 +80,35 @@ def _merged(states: DataFrame) -> DataFrame:
 def _revised(stored: DataFrame, news: DataFrame, scratch: Scratch) -> DataFrame:
     """The states that a batch alters. They are among its own ids and the deeper members of their families."""
     known = stored.select(ID, "entry", "deleted", F.struct(*_STATE).alias("old"))
-    paired = news.join(known.join(news, ID, "left_semi").select(ID, "old"), ID, "left")
+    touched, counts = scratch.keep_and_measure(_touched(known, news), spreading=F.count_if("spreads"))
+    region = touched.drop("spreads")
+    if counts["spreading"]:
+        below = _deeper_members(known, touched.where("spreads")).join(touched, ID, "left_anti")
+        region = region.unionByName(scratch.keep(below.select(*region.columns)))
+
+    parents = region.selectExpr(f"entry.parent_id AS {ID}")
+    above = scratch.keep(having_key(stored, parents, [ID]).join(region, ID, "left_anti").drop("entry", "deleted"))
+    return _placed(region, above, scratch).where(~F.col("old").eqNullSafe(F.struct(*_STATE))).drop("old")
+
+
+def _touched(known: DataFrame, news: DataFrame) -> DataFrame:
+    """A batch's ids, merged with their ``old`` states. One ``spreads`` if that alters it and it has stored children."""
+    mentions = known.select("old", F.posexplode(F.array(ID, "entry.parent_id")).alias("as_parent", ID))
+    wanted = lookup(mentions.dropna(subset=ID), news.select(ID), [ID], "left_semi").groupBy(ID)
+    found = wanted.agg(F.expr("max(old) FILTER (WHERE as_parent = 0) AS old"), F.max("as_parent").alias("as_parent"))
     merged = "least(entry, old.entry) AS entry", "deleted OR coalesce(old.deleted, false) AS deleted"
-    touched = scratch.keep(paired.selectExpr(ID, *merged, "old"))
+    paired = news.join(found, ID, "left").selectExpr(ID, *merged, "old", "as_parent")
+    spreads = F.expr("as_parent <=> 1 AND NOT (entry <=> old.entry AND deleted <=> old.deleted)")
+    return paired.withColumn("spreads", spreads).drop("as_parent")
 
+
+def _deeper_members(known: DataFrame, altered: DataFrame) -> DataFrame:
+    """The rows that lie deeper in their family than an altered one, and so may descend from it."""
     # An id that was unknown so far is the top of the rows that have been waiting below it.
-    by_family = touched.groupBy(F.expr(f"struct(nvl2(old, old.top, {ID}) AS top) AS family"))
+    by_family = altered.groupBy(F.expr(f"struct(nvl2(old, old.top, {ID}) AS top) AS family"))
     families = by_family.agg(F.expr("min(nvl2(old, old.depth, 0)) AS shallowest"))
     members = lookup(known.withColumn("family", F.struct("old.top")), families, ["family"], "inner")
-    below = members.where("old.top IS NULL OR old.depth > shallowest").join(touched, ID, "left_anti")
-    region = touched.unionByName(scratch.keep(below.select(*touched.columns)))
-
-    parents = region.selectExpr(f"entry.parent_id AS {ID}")
-    above = scratch.keep(having_key(stored, parents, [ID]).join(region, ID, "left_anti").drop("entry", "deleted"))
-    return _placed(region, above, scratch).where(~F.col("old").eqNullSafe(F.struct(*_STATE))).drop("old")
+    return members.where("old.top IS NULL OR old.depth > shallowest")
 
 
 def _placed(region: DataFrame, above: DataFrame, scratch: Scratch) -> DataFrame:

@@ -103,6 +103,21 @@ def test_a_delete_a_thousand_levels_deep_scans_the_states_three_times(spark, giv
     assert len(scanned) < 30
 
 
+def test_repeated_events_and_those_on_leaves_do_not_walk_a_large_family(spark, given, warehouse, written):
+    def after(*events):
+        fields = ("event_id", "event_type", "opportunity_id", "parent_id")
+        folder = given(opportunity_events=[dict(zip(fields, event, strict=False)) for event in events])
+        written.clear()
+        return {i for (i,) in tuples(JOBS["stream_maintain_children"](spark, folder, warehouse), "opportunity_id")}
+
+    crowd = dict.fromkeys(range(100, 2_100), 2)
+    parents = {1: None, 2: 1, 3: 1, 4: 1, 5: 4} | crowd
+    given(opportunities=[{"opportunity_id": i, "parent_id": parent} for i, parent in parents.items()])
+    assert after((1, "delete", 4)) == {1, 2, 3, *crowd}
+    assert after((1, "delete", 4), (2, "delete", 3), (3, "insert", 6, 5), (4, "insert", 7, 100)) == {1, 2, 7, *crowd}
+    assert max(table.rows for table in written) < 10
+
+
 def test_files_are_reconciled_once_each_in_order_of_arrival(spark, run_in_portions, tangled_dir, warehouse):
     data = read_tables(tangled_dir)
     accepted = brute_force.accepted(data)
