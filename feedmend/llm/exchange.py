@@ -1,8 +1,8 @@
 """Send packed records to any number of buckets, in blocks that stay large however many buckets there are.
 
 A task that cut its records into one block per bucket would, in a large corpus, put two or three records into each. So
-no task cuts them into more than ``FAN_OUT`` blocks. With more buckets than that, a block stands for a range of buckets,
-and the tasks that receive it cut it finer for another shuffle. Three shuffles serve over a hundred million buckets.
+with very many buckets, a task cuts at most ``FAN_OUT`` blocks. Each stands for a range of buckets, and the tasks that
+receive it cut it finer for another shuffle. Three shuffles serve over a hundred million buckets.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.llm.arrays import equal_runs
+from feedmend.llm.arrays import equal_runs, slices_up_to
 
 BLOCKS = "range int, block binary"
 FAN_OUT = 512
@@ -26,6 +26,8 @@ MAX_PARTITIONS = 1 << 16
 # Records are gathered up to the first size before they are cut into blocks, and are handed over in the second.
 _BUFFER_BYTES = 16 << 20
 _PORTION_BYTES = 32 << 20
+# Blocks leave a task in batches of this size, so that only so much of the buffer is copied at a time.
+_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -38,21 +40,22 @@ class Exchange:
 
     @property
     def widths(self) -> list[int]:
-        """For each shuffle, how many buckets make up one range."""
+        """For each shuffle, how many buckets make up one range.
+
+        A second shuffle doubles what lies on disk, so it is put off until blocks would get very small. The first of
+        several uses over half of its fan-out: a task then receives a small part of what each sender has, however much.
+        """
         widths = [1]
-        while widths[0] * self.fan_out < self.buckets:
-            widths.insert(0, widths[0] * self.fan_out)
+        if self.buckets <= self.fan_out**1.5:
+            return widths
+        while (excess := -(-self.buckets // (widths[0] * self.fan_out))) > 1:
+            widths.insert(0, widths[0] * min(1 << (excess - 1).bit_length(), self.fan_out))
         return widths
 
     def pack(self, records: Iterable[np.ndarray], shuffle: int = 0) -> Iterator[pa.RecordBatch]:
         """``BLOCKS``. A block holds its records' first bytes, then their second bytes, and so on, to compress well."""
-        for buffered in _joined((some.view(np.uint8) for some in records), _BUFFER_BYTES):
-            ranges = (buffered.view(self.record)["bucket"] // self.widths[shuffle]).astype(np.int64)
-            keys = np.sort(ranges << 32 | np.arange(len(ranges)))
-            rows = buffered.reshape(-1, self.record.itemsize).take(keys & 0xFFFFFFFF, axis=0)
-            firsts, counts = equal_runs(keys >> 32)
-            blocks = [rows[first : first + count].T.copy().tobytes() for first, count in zip(firsts, counts)]
-            yield pa.record_batch({"range": (keys[firsts] >> 32).astype(np.int32), "block": pa.array(blocks)})
+        rows = (some.view(np.uint8).reshape(-1, self.record.itemsize) for some in records)
+        return chain.from_iterable(map(partial(self._blocks, shuffle), self._joined(rows, _BUFFER_BYTES)))
 
     def deliver(self, blocks: DataFrame) -> DataFrame:
         """Shuffle what ``pack`` has made until all blocks of a bucket stand together in one partition."""
@@ -73,22 +76,33 @@ class Exchange:
         rows = chain.from_iterable(zip(batch["range"].to_pylist(), batch["block"]) for batch in batches)
         for _, blocks in groupby(rows, itemgetter(0)):
             planes = (np.frombuffer(block.as_buffer(), np.uint8) for _, block in blocks)
-            records = (some.reshape(self.record.itemsize, -1).T.ravel() for some in planes)
-            yield (portion.view(self.record) for portion in _joined(records, _PORTION_BYTES))
+            yield self._joined((some.reshape(self.record.itemsize, -1).T for some in planes), _PORTION_BYTES)
 
     def _refine(self, shuffle: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portions in self.unpack(batches):
-            yield from self.pack(portions, shuffle)
-
-
-def _joined(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """The bytes of consecutive pieces, whenever they reach ``size`` and at the end."""
-    waiting, total = [], 0
-    for piece in pieces:
-        waiting.append(piece)
-        total += len(piece)
-        if total >= size:
-            yield np.concatenate(waiting)
-            waiting, total = [], 0
-    if total:
-        yield np.concatenate(waiting)
+            yield from chain.from_iterable(map(partial(self._blocks, shuffle), portions))
+
+    def _blocks(self, shuffle: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ranges = (records["bucket"] // self.widths[shuffle]).astype(np.min_scalar_type(self.buckets))
+        order = np.argsort(ranges, kind="stable")
+        firsts, counts = equal_runs(ranges[order])
+        rows = records.view(np.uint8).reshape(-1, self.record.itemsize)
+        for some in slices_up_to(counts * self.record.itemsize, _BATCH_BYTES):
+            runs = zip(firsts[some].tolist(), counts[some].tolist())
+            blocks = pa.array([rows.take(order[first : first + n], axis=0).T.copy().tobytes() for first, n in runs])
+            yield pa.record_batch({"range": ranges[order[firsts[some]]].astype(np.int32), "block": blocks})
+
+    def _joined(self, pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+        """Records that come as rows of bytes, in arrays of at most ``size`` bytes. No piece is held beside its copy."""
+        shape = max(size // self.record.itemsize, 1), self.record.itemsize
+        buffer, filled = np.empty(shape, np.uint8), 0
+        for piece in pieces:
+            while len(piece):
+                count = min(len(piece), len(buffer) - filled)
+                buffer[filled : filled + count] = piece[:count]
+                piece, filled = piece[count:], filled + count
+                if filled == len(buffer):
+                    yield buffer.ravel().view(self.record)
+                    buffer, filled = np.empty(shape, np.uint8), 0
+        if filled:
+            yield buffer[:filled].ravel().view(self.record)

@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedmend.llm.arrays import changes, equal_runs, mix
-from feedmend.llm.corpus import text_chunks
+from feedmend.llm.corpus import prepare_workers, releasing_memory, text_chunks
 from feedmend.llm.exchange import BLOCKS, FAN_OUT, Exchange
 from feedmend.llm.words import Words
-from feedmend.workers import ship_library
 
 # Stretches are cut at every so many words of their source, so that copies ask for the same pieces of it.
 PIECE_WINDOWS = 128
@@ -31,15 +30,18 @@ def recurring_stretches(texts: DataFrame, width: int, buckets: int) -> DataFrame
     Every window of ``width`` words that a document shares with an earlier one lies, wherever it stands in the
     document, within an occurrence of one of these stretches.
     """
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     by_window, by_document = Exchange(_WINDOW, buckets, FAN_OUT), Exchange(_ECHO, buckets, FAN_OUT)
 
+    @releasing_memory
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return by_window.pack(_windows(chunk, width, buckets) for chunk in text_chunks(batches))
 
+    @releasing_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return by_document.pack(echoes for bucket in by_window.unpack(batches) for echoes in _echoes(bucket, buckets))
 
+    @releasing_memory
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_stretches(np.concatenate(list(bucket)), width) for bucket in by_document.unpack(batches))
 
@@ -81,12 +83,10 @@ def _echoes(portions: Iterable[np.ndarray], buckets: int) -> Iterator[np.ndarray
 
     Only each window's earliest holder so far is remembered, so a window with countless holders needs no more memory.
     """
-    earliest = np.empty(0, _WINDOW)
+    windows, echoed = np.empty(0, _WINDOW), []
     for portion in portions:
-        windows = np.concatenate([earliest, portion]) if len(earliest) else portion
-        order = np.argsort(windows["fingerprint"])
-        _, holders = equal_runs(windows["fingerprint"][order])
-        order = order[np.repeat(holders > 1, holders)]
+        windows = np.concatenate([np.delete(windows, echoed), portion]) if len(windows) else portion
+        order = _repeats(windows["fingerprint"])
         order = order[np.lexsort([windows[name][order] for name in ("place", "doc_id", "fingerprint")])]
         shared = windows.take(order)
         sources = shared.take(np.repeat(*equal_runs(shared["fingerprint"])))
@@ -97,7 +97,14 @@ def _echoes(portions: Iterable[np.ndarray], buckets: int) -> Iterator[np.ndarray
         echoes["bucket"] = mix(shared["doc_id"]) % buckets
         later = np.flatnonzero(shared["doc_id"] > sources["doc_id"])
         yield echoes.take(later)
-        earliest = windows.take(np.delete(np.arange(len(windows)), order[later]))
+        echoed = order[later]
+
+
+def _repeats(values: np.ndarray) -> np.ndarray:
+    """The indexes of the values that occur more than once."""
+    order = np.argsort(values)
+    opens = changes(values[order])
+    return order[~(opens & np.roll(opens, -1))]
 
 
 def _stretches(echoes: np.ndarray, width: int) -> pa.RecordBatch:

@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.llm.arrays import merge_spans, offsets_of, slices_up_to
-from feedmend.llm.corpus import arrow_schema, map_chunks, partition_count, prompt_shuffle_cleanup, text_bytes, texts_of
+from feedmend.llm.corpus import (
+    arrow_schema,
+    map_chunks,
+    partition_count,
+    prompt_shuffle_cleanup,
+    release_memory,
+    text_bytes,
+    texts_of,
+)
 from feedmend.llm.exchange import MAX_PARTITIONS
 from feedmend.llm.recurrences import recurring_stretches
 from feedmend.llm.words import Words
@@ -56,6 +64,7 @@ def remove_repeated_passages(
     layout = arrow_schema(_RESULT)
 
     def clean_shard(rows: pa.Table, their_passages: pa.Table) -> pa.Table:
+        release_memory()
         doc_ids, originals = rows["doc_id"].to_pylist(), rows["text"].cast(pa.large_binary()).to_pylist()
         matches = _locate(doc_ids, originals, _automata(their_passages, automaton_bytes))
         return pa.Table.from_pylist(list(map(_without_matches, doc_ids, originals, matches)), layout)
