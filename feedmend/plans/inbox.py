@@ -64,7 +64,8 @@ class ImportedInbox(Inbox):
     Files with equal sort keys all count, lowest id first. A commit can fall between them, so the cursor has an id too.
     """
 
-    files_per_batch = 256
+    # A batch takes dozens of jobs and may read all policies. This only bounds the names that the driver holds.
+    files_per_batch = 1 << 16
     commits_each_file = False
 
     def parsed(self, feed: Feed, deliveries: Sequence[Delivery]) -> DataFrame:

@@ -11,9 +11,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial, reduce
-from itertools import groupby, pairwise
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.concurrency import run_together
@@ -39,6 +40,8 @@ LEDGER_SCHEMA = (
     "file_path string, feed string, staged bigint, altered bigint, numbered bigint, exceptions bigint, passes int, "
     "limit_reached boolean"
 )
+# The names of up to this many files stand in a batch's plans. More are stored as a table, and joined.
+MAX_INLINE_FILES = 32
 
 
 class FeedError(RuntimeError):
@@ -60,24 +63,41 @@ class Batch:
             for number, delivery in enumerate(deliveries, start=1)
             if commits_each_file or number == len(deliveries) or deliveries[number].feed is not delivery.feed
         }
-        self._names = F.lit([delivery.name for delivery in deliveries])
+        self._listing: DataFrame | None = None
+
+    def store_names(self, spark: SparkSession, scratch: Scratch) -> None:
+        """Keep many names out of the plans, where each row would search them. They last as long as ``scratch``."""
+        if len(self.deliveries) > MAX_INLINE_FILES:
+            names = [delivery.name for delivery in self.deliveries]
+            listing = spark.createDataFrame(pa.table({"file_path": names, "file_no": range(1, len(names) + 1)}))
+            self._listing = F.broadcast(scratch.keep(listing.coalesce(1)))
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``file_no`` to rows that have a ``file_path``."""
+        if self._listing is not None:
+            return self._joined(rows, "file_path", "file_no")
         return rows.withColumn("file_no", F.array_position(self._names, F.col("file_path")))
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Add ``file_path`` to rows that have a ``file_no``."""
-        return rows.withColumn("file_path", self.by_file(self._names))
+        if self._listing is not None:
+            return self._joined(rows, "file_no", "file_path")
+        return rows.withColumn("file_path", F.element_at(self._names, F.col("file_no").cast("int")))
 
-    @staticmethod
-    def by_file(values: Column) -> Column:
-        return F.element_at(values, F.col("file_no").cast("int"))
+    def by_commit(self, value_for: Callable[[int], int | str]) -> Column:
+        """The value for the number of the commit that covers a row's ``file_no``."""
+        return F.coalesce(*(F.when(F.col("file_no") <= number, value_for(number)) for number in self.commits))
 
     @cached_property
     def commit_no(self) -> Column:
-        numbers = [last for before, last in pairwise([0, *self.commits]) for _ in range(before, last)]
-        return self.by_file(F.lit(numbers)).alias(PORTION)
+        return self.by_commit(lambda number: number).alias(PORTION)
+
+    @cached_property
+    def _names(self) -> Column:
+        return F.lit([delivery.name for delivery in self.deliveries])
+
+    def _joined(self, rows: DataFrame, key: str, added: str) -> DataFrame:
+        return rows.join(self._listing, key, "left").selectExpr(*rows.columns, added)
 
 
 @dataclass(frozen=True)
@@ -154,6 +174,7 @@ class PolicyBook:
         batch = Batch(deliveries, self.inbox.commits_each_file)
         try:
             with Scratch(self._spark) as scratch:
+                batch.store_names(self._spark, scratch)
                 results = self._write_results(self._reconcile(batch, scratch))
         except FeedError:
             raise
@@ -258,7 +279,7 @@ def _ledger(done: ReconciledBatch) -> dict[str, DataFrame]:
     counts = {name: F.count_if(name) for name in ("staged", "altered", "numbered")}
     counts |= {"exceptions": F.count_if("exception"), **pass_counts()}
     totals = events.groupBy("file_no").agg(*(value.alias(name) for name, value in counts.items()))
-    feed = batch.by_file(F.lit([delivery.feed.name for delivery in batch.deliveries]))
+    feed = batch.by_commit(lambda number: batch.commits[number].feed.name)
     return {"ledger": batch.named(totals).select("file_path", feed.alias("feed"), *counts)}
 
 

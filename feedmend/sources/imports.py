@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from feedmend.storage.scratch import Scratch
 from feedmend.storage.warehouse import Warehouse
 
 FILES, LINES, QUARANTINE = "imported_files", "imported_lines", "quarantined_files"
+# Up to this many files are named in the scan's filter. More are picked by a join.
+MAX_NAMED_IDS = 100
 
 
 class ImportedFiles:
@@ -53,12 +56,20 @@ class ImportedFiles:
         A document's records and their fields are those found at any depth, and ``line_no`` counts those of a kind.
         """
         table = _records_of(feed) if _sends_documents(feed) else LINES
-        rows = self._warehouse.read(table).where(F.col("file_id").isin(*file_ids)).withColumn("file_path", name)
+        rows = _of_files(self._warehouse.read(table), file_ids).withColumn("file_path", name)
         if _sends_documents(feed):
             return feed.layout.as_parsed(rows)
         return feed.layout.parse(rows.select(*POSITION, "line"))
 
 
+def _of_files(rows: DataFrame, file_ids: Sequence[int]) -> DataFrame:
+    if len(file_ids) <= MAX_NAMED_IDS:
+        return rows.where(F.col("file_id").isin(*file_ids))
+    wanted = rows.sparkSession.createDataFrame(pa.table({"file_id": file_ids}))
+    in_range = rows.where(F.col("file_id").between(min(file_ids), max(file_ids)))
+    return in_range.join(F.broadcast(wanted), "file_id", "left_semi")
+
+
 def _sends_documents(feed: Feed) -> bool:
     return isinstance(feed.layout, XmlElements)
 

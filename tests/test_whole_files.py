@@ -174,3 +174,25 @@ def test_first_means_first_in_document_order_and_the_last_party_wins(spark, give
     folder = given(landing_files=[{"file_id": 1, "file_path": "a", "feed": "Moorland", "content": content}])
     found = tuples(landing.read_xml_documents(spark, folder), "policy_no", "policy_number", "plan_name", "last_name")
     assert found == [(1, "R1", None, None), (2, " 2 ", None, None), (3, None, None, "L&TE")]
+
+
+def test_hundreds_of_raw_files_are_reconciled_at_once_and_in_their_order(spark, given, warehouse):
+    def document(number: str, status: str) -> str:
+        """Made up."""
+        fields = samples.xml_children(PolNumber=number, PolicyStatus=status, Jurisdiction="ZZ", EffDate="2021-02-01")
+        party = samples.moorland_party("p", LastName="SAMPLE", BirthDate="1950-03-07")
+        return f'<Policy>{fields}<Life><Coverage><LifeParticipant PartyID="p"/></Coverage></Life>{party}</Policy>'
+
+    # Each policy is declined by one file and issued by a later one, which has a lower id.
+    contents = [document(f"M{i}", status) for status in ("Declined", "Issued") for i in range(300)]
+    files = [
+        {"file_id": 1_000 - i, "file_path": f"Moorland/{i:03d}", "feed": "Moorland", "content": content}
+        for i, content in enumerate(contents)
+    ]
+    policies = [samples.policy(i, "Moorland", f"M{i}", None, PENDING) for i in range(300)]
+    updated = landing.update_from_landing_files(spark, given(**samples.crm(policies), landing_files=files), warehouse)
+    assert tuples(updated, "status") == [(ACTIVE,)] * 300
+    stored = Warehouse(spark, warehouse)
+    expected = [(f"{file['file_path']}#{file['file_id']}", "Moorland", 1, 1) for file in files]
+    assert tuples(stored.read("ledger"), "file_path", "feed", "staged", "altered") == expected
+    assert list(stored.parts("ledger")) == ["Moorland/599#401"]
