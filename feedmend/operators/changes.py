@@ -18,7 +18,7 @@ from feedmend.functions.statuses import by_tenure, is_pending, is_replaced
 from feedmend.operators.evaluation import for_value
 from feedmend.operators.matching import IDENTITY, LINK, PREFIX, Matching, bare_number, number_link
 from feedmend.operators.policies import compare_status
-from feedmend.operators.skew import grid_join, having_key, lacking_key, lookup
+from feedmend.operators.skew import grid_join, having_key, lacking_key, lookup, sieved
 from feedmend.sources.layout import POSITION
 
 # The policy columns that a feed may write.
@@ -149,7 +149,10 @@ def exceptions_with_records(offered: DataFrame, rows: DataFrame, records: DataFr
     report = changes.selectExpr(*POSITION, "policy_id", "policy_number AS new_number", "status AS new_status")
     if feed.evidence is Evidence.NONE:
         return report
-    related = having_key(_evidence(rows, (feed,), "file_path"), changes, ["file_path", "feed_number"])
+    number = ["file_path", "feed_number"]
+    evidence = sieved(_evidence(rows, (feed,), "file_path"), changes, number)
+    records = sieved(records, evidence.select(*POSITION).union(report.select(*POSITION)), POSITION)
+    related = having_key(evidence, changes, number)
     others = records.join(lacking_key(related, report, POSITION), list(POSITION), "left_semi")
     return lookup(report, records, POSITION, "inner").unionByName(others, allowMissingColumns=True)
 

@@ -19,28 +19,29 @@ from feedmend.functions.numbers import real_number
 from feedmend.operators.contraction import contracted
 from feedmend.operators.graphs import connected_components
 from feedmend.operators.policies import match_key
-from feedmend.operators.skew import lookup
+from feedmend.operators.skew import lookup, sieved
 from feedmend.storage.scratch import Scratch
 
 
 def row_anchor(feeds: Feeds) -> Column:
-    return F.xxhash64(F.coalesce("identity_key", _stem(feeds))).alias("anchor")
+    return F.xxhash64(F.coalesce("identity_key", number_stem(feeds))).alias("anchor")
 
 
 def policy_anchor(feeds: Feeds) -> Column:
     """Without a key a policy keeps its number for good, so that can stand in."""
-    return F.xxhash64(F.coalesce(match_key(feeds), _stem(feeds))).alias("anchor")
+    return F.xxhash64(F.coalesce(match_key(feeds), number_stem(feeds))).alias("anchor")
 
 
 def find_circles(rows: DataFrame, policies: DataFrame, feeds: Feeds, scratch: Scratch) -> DataFrame:
     """``(anchor, circle)``, naming a circle after its lowest anchor. Most anchors are alone, and are not listed."""
 
     def ties(table: DataFrame, anchor: Column) -> DataFrame:
-        return table.where(real_number().isNotNull()).select(anchor, F.xxhash64(_stem(feeds)).alias("number"))
+        return table.where(real_number().isNotNull()).select(anchor, F.xxhash64(number_stem(feeds)).alias("number"))
 
     tied = ties(rows, row_anchor(feeds)).union(ties(policies, policy_anchor(feeds)))
     spans = tied.groupBy("number").agg(F.min("anchor").alias("low"), F.max("anchor").alias("last"))
-    shared = lookup(tied, spans.where("last > low"), ["number"], "inner").where("anchor > low")
+    spans = spans.where("last > low")
+    shared = lookup(sieved(tied, spans, ["number"]), spans, ["number"], "inner").where("anchor > low")
     circles = connected_components(contracted(shared.selectExpr("anchor AS high", "low")), scratch)
     return scratch.keep(circles.toDF("anchor", "circle"))
 
@@ -54,7 +55,7 @@ def least_in_circle(marks: DataFrame, circles: DataFrame, column: str) -> DataFr
 
 
 @cache
-def _stem(feeds: Feeds) -> Column:
+def number_stem(feeds: Feeds) -> Column:
     """A real number without any feed's prefix."""
     prefixes = "|".join(re.escape(feed.number_prefix) for feed in feeds if feed.number_prefix)
     return F.regexp_replace(real_number(), f"^(?:{prefixes})++", "") if prefixes else real_number()

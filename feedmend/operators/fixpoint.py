@@ -29,9 +29,10 @@ from feedmend.functions.numbers import is_placeholder, is_real, real_number
 from feedmend.functions.statuses import is_replaced
 from feedmend.operators.changes import PATCHED_FIELDS, answer, is_exception, patched_values, with_offers_by_file
 from feedmend.operators.closure import find_circles, least_in_circle, policy_anchor, row_anchor
+from feedmend.operators.disputes import in_dispute
 from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.matching import match
-from feedmend.operators.skew import lookup
+from feedmend.operators.skew import lookup, sieved, sieved_apart
 from feedmend.storage.scratch import Scratch
 
 MAX_PASSES = 10
@@ -122,7 +123,8 @@ def settle(
         waiting = policies.select("*", policy_anchor(feeds), no_halt)
         for sweep_no in count():
             is_due = F.isnull("halt") | (_files_ahead() <= lookahead)
-            visited = _sweep(rows.where(is_due), waiting, today, feeds, max_passes).select(*fixed, "visits", "relink")
+            sides = (rows.where(is_due), waiting) if sweep_no else in_dispute(rows, waiting, feeds, scratch)
+            visited = _sweep(*sides, today, feeds, max_passes).select(*fixed, "visits", "relink")
             sweep, found = scratch.keep_and_measure(visited, relinks=F.count("relink"))
             sweeps.append(sweep.select(*fixed, F.lit(sweep_no).alias("sweep_no"), F.inline("visits")))
             if not found["relinks"] and lookahead >= files_left:
@@ -130,6 +132,9 @@ def settle(
             circles = halts[-1] if halts else closure.result()
             halted = scratch.keep(least_in_circle(_possible_halts(sweep, rows.where(~is_due)), circles, "halt"))
             halts.append(halted.withColumn("sweep_no", F.lit(sweep_no)))
+            if not sweep_no:
+                # Most circles are done by now, and need not be shuffled to find that out.
+                rows, waiting, sweep = (sieved(table, halted, ["anchor"]) for table in (rows, waiting, sweep))
             storing = start(partial(scratch.keep, _at_halt(waiting, sweep, halted)))
             rows, left = scratch.keep_and_measure(_from_halt(rows, halted), files=F.max(_files_ahead()))
             waiting, files_left = storing.result(), left["files"]
@@ -153,7 +158,8 @@ def pass_counts(max_passes: int = MAX_PASSES) -> dict[str, Column]:
 
 def _sweep(rows: DataFrame, policies: DataFrame, today: date, feeds: Feeds, max_passes: int) -> DataFrame:
     """The policies that some files have a change for, with these ``visits`` and the moment of the first ``relink``."""
-    offered = with_offers_by_file(match(rows, policies, feeds)).withColumn("given", patched_values())
+    offered = with_offers_by_file(match(rows, policies, feeds)).where("feed IS NOT NULL")
+    offered = offered.withColumn("given", patched_values())
     types = (offered.schema[name].dataType for name in ("offers", "given"))
     visited = evaluate_once(offered, visits=_visits(today, feeds, max_passes, *types)).where("array_size(visits) > 0")
     return visited.withColumn("relink", _first_relink())
@@ -215,11 +221,13 @@ def _at_halt(policies: DataFrame, sweep: DataFrame, halted: DataFrame) -> DataFr
 
 def _outcomes(sweeps: list[DataFrame], halts: list[DataFrame], fixed: list[str], feeds: Feeds) -> DataFrame:
     """Gather, for each policy and file, the visits that did not lie beyond a halt."""
-    visits = reduce(DataFrame.unionByName, sweeps)
     if halts:
+        near_halts, final = sieved_apart(sweeps[0], halts[0], ["anchor"])
+        visits = reduce(DataFrame.unionByName, sweeps[1:], near_halts)
         visits = lookup(visits, reduce(DataFrame.unionByName, halts), ["sweep_no", "anchor"])
+        visits = visits.unionByName(final, allowMissingColumns=True)
     else:
-        visits = visits.withColumn("halt", F.lit(None).cast(_MOMENT))
+        visits = sweeps[0].withColumn("halt", F.lit(None).cast(_MOMENT))
     by_file = visits.where("halt IS NULL OR file_no <= halt.file_no").groupBy("policy_id", "file_no")
     gathered = by_file.agg(
         *(F.first(name).alias(name) for name in fixed),

@@ -10,7 +10,8 @@ million rows of work, not their product; only ``Matching.pairs`` spells the matc
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from feedmend.functions.statuses import by_tenure, is_replaced
 from feedmend.functions.text import without_prefix
 from feedmend.operators.codes import translate_statuses
 from feedmend.operators.policies import match_key
-from feedmend.operators.skew import having_key, lacking_key, lookup, pair_join, with_group_totals
+from feedmend.operators.skew import having_key, lacking_key, lookup, pair_join, sieved_apart, with_group_totals
 from feedmend.storage.scratch import Scratch
 
 EXACT, PREFIX, IDENTITY = "exact", "prefix", "identity"
@@ -48,15 +49,24 @@ def prepare_rows(
     if "is_staged" not in rows.columns:
         rows = rows.withColumn("is_staged", F.lit(True))
     gives_dates = F.isnotnull("issued_date") | ~feed_has(feeds, lambda feed: feed.dates_need_issue_date)
+    number = [*file, "policy_number"]
+    hashed = rows.withColumn("listing", F.xxhash64(*number))
+    # A file lists most numbers once. Such a row has all this in itself, and is not shuffled.
+    grouped, single = sieved_apart(hashed, hashed.groupBy("listing").count().where("count > 1"), ["listing"])
+    dates = F.struct("issued_date", "term_date")
+    own = {"repeated": F.lit(False), "last_line_no": F.col("line_no"), "dates": F.when(gives_dates, dates)}
+    is_listed = reduce(and_, map(F.isnotnull, number))
+    single = single.withColumns({name: F.when(is_listed, value) for name, value in own.items()})
     counted = with_group_totals(
-        rows,
-        [*file, "policy_number"],
+        grouped,
+        number,
         salt_by="line_no",
         repeated=F.expr("count_if(is_staged) > 1"),
         last_line_no=F.expr("max(line_no) FILTER (WHERE is_staged)"),
-        dates=F.max_by(F.struct("issued_date", "term_date"), F.when(gives_dates, F.col("line_no"))),
+        dates=F.max_by(dates, F.when(gives_dates, F.col("line_no"))),
     )
-    return translate_statuses(counted.where("is_staged").drop("is_staged"), code_maps, feeds)
+    staged = counted.unionByName(single).where("is_staged").drop("is_staged", "listing")
+    return translate_statuses(staged, code_maps, feeds)
 
 
 @dataclass(frozen=True)
@@ -110,11 +120,13 @@ def match(rows: DataFrame, policies: DataFrame, feeds: Feeds = FEEDS, within: Se
 
     if any(feed.resolves_ambiguity for feed in feeds):
         # Only a number that a file lists sends its holders to the identity tier.
-        doubting = rows.where(feed_has(feeds, lambda feed: feed.resolves_ambiguity))
+        resolves = F.coalesce(feed_has(feeds, lambda feed: feed.resolves_ambiguity), F.lit(False))
+        doubting, holders = rows.where(resolves), policies.where(resolves).withColumn("number", real_number())
         files = F.collect_set("file_no") if "file_no" in rows.columns else F.array().cast("array<bigint>")
         listed = doubting.withColumnRenamed("policy_number", "number").groupBy(*number).agg(files.alias("doubted_in"))
         doubted = lookup(standings.where(F.col("standing") == _AMBIGUOUS).drop("standing"), listed, number, "inner")
-        policies = lookup(policies.withColumn("number", real_number()), doubted, number, scatter_by="policy_id")
+        holders = lookup(holders, doubted, number, scatter_by="policy_id")
+        policies = holders.unionByName(policies.where(~resolves), allowMissingColumns=True)
     else:
         policies = policies.withColumn("doubted_in", F.lit(None).cast("array<bigint>"))
     linked_policies = policies.withColumn("link", _policy_link(feeds))

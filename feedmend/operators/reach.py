@@ -13,7 +13,7 @@ from feedmend.feeds import Feeds
 from feedmend.functions.numbers import is_placeholder
 from feedmend.operators.matching import bare_number
 from feedmend.operators.policies import match_key
-from feedmend.operators.skew import having_key, lookup
+from feedmend.operators.skew import having_key, lookup, sieved
 
 
 def policy_handle(feeds: Feeds, number: str = "policy_number") -> Column:
@@ -30,7 +30,13 @@ def listed_handles(rows: DataFrame, feeds: Feeds) -> DataFrame:
 
 def reachable(policies: DataFrame, rows: DataFrame, feeds: Feeds) -> DataFrame:
     """The policies, which carry their ``feed``, that any of the rows can reach."""
-    return having_key(_findable(policies, feeds), listed_handles(rows, feeds), ["handle"]).drop("handle")
+    likely = _findable(possibly_reachable(policies, rows, feeds), feeds)
+    return having_key(likely, listed_handles(rows, feeds), ["handle"]).drop("handle")
+
+
+def possibly_reachable(policies: DataFrame, rows: DataFrame, feeds: Feeds) -> DataFrame:
+    """The ``reachable`` policies and some others, found without shuffling any."""
+    return sieved(_findable(policies, feeds), listed_handles(rows, feeds), ["handle"]).drop("handle")
 
 
 def reachable_by_file(versions: DataFrame, rows: DataFrame, feeds: Feeds) -> DataFrame:
@@ -39,7 +45,8 @@ def reachable_by_file(versions: DataFrame, rows: DataFrame, feeds: Feeds) -> Dat
     A version of a policy stands for the files from its ``since`` up to, but without, its ``until``, by ``file_no``.
     """
     listers = listed_handles(rows, feeds).groupBy("handle").agg(F.collect_set(F.struct("file_no", "file_path")))
-    listed = lookup(_findable(versions, feeds), listers.toDF("handle", "files"), ["handle"], "inner")
+    likely = _findable(possibly_reachable(versions, rows, feeds), feeds)
+    listed = lookup(likely, listers.toDF("handle", "files"), ["handle"], "inner")
     served = F.filter("files", lambda file: (F.col("since") <= file.file_no) & (file.file_no < F.col("until")))
     return listed.select(*versions.drop("since", "until").columns, F.explode(served["file_path"]).alias("file_path"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmend.feeds import FEEDS, feed_has
 from feedmend.functions.dates import BUSINESS_DATE
 from feedmend.operators.matching import match, prepare_rows
+from feedmend.operators.reach import possibly_reachable
 from feedmend.operators.refresh import merge_export, surviving_patches
 from feedmend.plans import outbox
 from feedmend.plans.policy_book import PolicyBook
@@ -82,7 +83,7 @@ def _reconcile_next_rows(tables: Tables, today: date) -> None:
     ours = PolicyStore(tables)
     with Scratch(tables.spark) as scratch, store.transaction() as transaction:
         rows = scratch.keep(prepare_rows(staged.select(*columns_of("staged_rows")), tables.read("code_maps")))
-        policies = ours.near(rows)
+        policies = scratch.keep(possibly_reachable(ours.near(rows), rows, FEEDS))
         transaction.replace("rejected_matches", match(rows, policies).rejects(), split_by="feed")
         store_settlement(ours, transaction, settle_staged(rows, policies, today, scratch), "next_staged_rows")
         transaction.state["reconciled next rows"] = identity

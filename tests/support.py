@@ -86,6 +86,24 @@ def rows_scanned(rows: DataFrame) -> Counter:
     return scanned
 
 
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """Compute ``rows``, and count the rows of all its shuffles that carry a column."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    total, nodes = 0, [execution.executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        nodes += map(children.apply, range(children.size()))
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "ShuffleExchangeExec" and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows.collect()]
 
