@@ -21,7 +21,7 @@ from feedmend.operators import cases
 from feedmend.operators.deliveries import list_backlog
 from feedmend.operators.incomplete import UNMATCHED, look_up_incomplete, proposal_report
 from feedmend.operators.matching import bare_number
-from feedmend.operators.skew import lacking_key, lookup, with_group_totals, with_group_totals
+from feedmend.operators.skew import lacking_key, lookup, sieved, with_group_totals
 from feedmend.operators.staging import canonical_rows
 from feedmend.plans.policy_book import PolicyBook, ReconciledBatch
 from feedmend.plans.reconcile import policies_with_feed
@@ -69,7 +69,7 @@ def open_alder_review_cases(spark: SparkSession, data_dir: str, warehouse: str |
     """
     tables = Tables(spark, data_dir, warehouse)
     with _taking_up(tables, ALDER, "alder cases") as waiting:
-        wanted = _unmatched_alder_records(tables, waiting.records, waiting.rows, waiting.policies)
+        wanted = _unmatched_alder_records(tables, waiting.records, waiting.rows, waiting.policies, waiting.scratch)
         return _open_cases(tables, waiting.transaction, ALDER, wanted).drop("details")
 
 
@@ -175,11 +175,17 @@ def _incomplete_outcomes(tables: Tables, rows: DataFrame, policies: DataFrame) -
 
 
 def _unmatched_alder_records(
-    tables: Tables, records: DataFrame, rows: DataFrame, policies: DataFrame, within: Sequence[str] = ()
+    tables: Tables,
+    records: DataFrame,
+    rows: DataFrame,
+    policies: DataFrame,
+    scratch: Scratch,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     unmatched = cases.unmatched_in_file(ALDER, rows, policies, tables.read("code_maps"), within)
-    fields = ALDER.layout.fields
-    single = cases.without_copies(records.join(unmatched, list(POSITION), "left_semi"), fields)
+    positions, fields = scratch.keep(unmatched.select(*POSITION)), ALDER.layout.fields
+    wanted = sieved(records, positions, POSITION).join(positions, list(POSITION), "left_semi")
+    single = cases.without_copies(wanted, fields)
     return single.withColumn("details", cases.json_details(fields))
 
 
@@ -201,10 +207,10 @@ def _batch_cases(
     """The cases that a batch of files opens, by table. Each file is judged against its own view of the policies."""
     code_maps, within, wanted = tables.read("code_maps"), ["file_path"], {}
     if (rows := done.canonical.get(ALDER)) is not None:
-        after = done.scratch.keep(done.policies_by_file(rows, after=True))
-        wanted[ALDER, "alder"] = _unmatched_alder_records(tables, done.records(ALDER), rows, after, within)
+        records, after = done.records(ALDER), _left_by_each_file(ALDER, done)
+        wanted[ALDER, "alder"] = _unmatched_alder_records(tables, records, rows, after, done.scratch, within)
     if (rows := done.canonical.get(MOORLAND)) is not None:
-        after = done.scratch.keep(done.policies_by_file(rows, after=True))
+        after = _left_by_each_file(MOORLAND, done)
         incomplete = done.incomplete_outcomes(MOORLAND, code_maps).where(F.col("outcome") == UNMATCHED)
         orphans = _moorland_orphans(tables, rows, after, _holders_by_file(tables, done, after), within)
         for source, positions in {"incomplete": incomplete, "moorland": orphans}.items():
@@ -230,6 +236,14 @@ def _batch_cases(
     return {RUN_CASES: shown, "review_cases": _as_stored(new)}
 
 
+def _left_by_each_file(feed: Feed, done: ReconciledBatch) -> DataFrame:
+    """The policies that each of the feed's files can reach, as it leaves them, with only what decides a match."""
+    policies = done.policies_by_file(done.canonical[feed], after=True)
+    key = F.when(is_placeholder() | F.lit(feed.resolves_ambiguity), F.col(feed.key_form.column))
+    columns = "file_path", "policy_id", "feed", "policy_number", "status", key.alias(feed.key_form.column)
+    return done.scratch.keep(policies.select(*columns))
+
+
 def _holders_by_file(tables: Tables, done: ReconciledBatch, reached: DataFrame) -> DataFrame:
     """The numbers held after each file. Any placeholder holds a prefixed one, although only keys reach placeholders."""
     held = reached.select("file_path", "policy_number")

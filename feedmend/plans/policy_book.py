@@ -8,7 +8,7 @@ number of Spark jobs does not grow with the number of files. Only the commits fo
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial, reduce
 from itertools import groupby
@@ -23,7 +23,7 @@ from feedmend.operators.changes import exceptions_with_records
 from feedmend.operators.fixpoint import Settlement, pass_counts, settle
 from feedmend.operators.incomplete import look_up_incomplete, proposal_report
 from feedmend.operators.matching import prepare_rows
-from feedmend.operators.reach import reachable_by_file
+from feedmend.operators.reach import possibly_reachable, reachable_by_file
 from feedmend.operators.staging import canonical_rows, faulty_lines
 from feedmend.plans import outbox
 from feedmend.plans.inbox import Delivery, Inbox
@@ -117,7 +117,8 @@ class ReconciledBatch:
 
     def policies_by_file(self, rows: DataFrame, after: bool = False) -> DataFrame:
         """For each file, the policies that these rows of it can reach, as it finds them or, ``after``, leaves them."""
-        return reachable_by_file(self.settlement.versions(after), self.batch.numbered(rows), self.batch.feeds)
+        nearby = replace(self.settlement, start=possibly_reachable(self.settlement.start, rows, self.batch.feeds))
+        return reachable_by_file(nearby.versions(after), self.batch.numbered(rows), self.batch.feeds)
 
     def incomplete_outcomes(self, feed: Feed, code_maps: DataFrame) -> DataFrame:
         """What the records that are not staged find among the policies, before their own file is applied."""

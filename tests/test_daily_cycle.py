@@ -10,10 +10,11 @@ from feedmend.operators.changes import PATCHED_FIELDS
 from feedmend.plans import cases, outbox, reconcile, refresh, staging, update
 from feedmend.sources.tables import Tables
 from feedmend.storage.files import Folder
+from feedmend.storage.scratch import Scratch
 from feedmend.storage.warehouse import Warehouse
 from tests import brute_force, samples
 from tests.samples import ACTIVE, DECLINED, PENDING, REPLACED, TODAY
-from tests.support import assert_same_rows, read_tables, tuples
+from tests.support import assert_same_rows, read_tables, rows_shuffled, settings, tuples
 from tests.test_fixpoint import domino
 
 NEXT_WEEK = date(2024, 2, 8)
@@ -201,3 +202,19 @@ def test_case_jobs_take_up_each_file_once_wherever_the_update_stands(spark, give
     assert job(spark, folder, warehouse).isEmpty()
     given(**samples.archive({second: [samples.moorland_policy(PolNumber="M2")]}))
     assert tuples(job(spark, folder, warehouse), "file_path") == [(second,)]
+
+
+def test_only_records_that_may_get_a_case_are_shuffled_whole(spark, given, monkeypatch):
+    policies = [samples.policy(i, "Alder", f"N{i}", None, ACTIVE) for i in range(300)]
+    folder = given(**samples.crm(policies), **alder_file(TODAY, *(f"N{i}" for i in range(301))))
+    keep, shuffled = Scratch.keep, []
+
+    def measure(scratch, rows, *arguments):
+        if "description" in rows.columns:
+            shuffled.append(rows_shuffled(rows, "insured_last"))
+        return keep(scratch, rows, *arguments)
+
+    monkeypatch.setattr(Scratch, "keep", measure)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert tuples(cases.update_and_open_cases(spark, folder), "policy_number") == [("N300",)]
+    assert 0 < sum(shuffled) < 10
