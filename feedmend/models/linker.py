@@ -21,7 +21,7 @@ from feedmend.functions.numbers import is_real
 from feedmend.models.holdout import is_held_out
 from feedmend.operators.evaluation import evaluate_once
 from feedmend.operators.policies import key_fields
-from feedmend.operators.skew import grid_join, lookup
+from feedmend.operators.skew import grid_join, lookup, sieved
 
 KEY = ["feed", "identity_key"]
 NO_SLIP = 0
@@ -107,14 +107,11 @@ def all_candidates(rows: DataFrame, policies: DataFrame, slips: list[int]) -> Da
     An entry also holds the number of those policies (``rivals``) and nearly always the ``id`` of one. A key that a
     policy holds exactly has no slip to explain, and looks no further.
     """
-    by_signature = _signatures(policies.select(*KEY, "policy_id"), slips).groupBy("signature")
-    ids = F.min("policy_id").alias("lowest"), F.max("policy_id").alias("highest"), F.bit_xor("policy_id").alias("mixed")
-    blocks = by_signature.agg(F.count("*").alias("rivals"), *ids)
-
     sides = rows.selectExpr(*KEY, "false AS held").union(policies.selectExpr(*KEY, "true"))
     keys = sides.groupBy(*KEY).agg(F.expr("bool_or(held) AS held"), F.expr("bool_or(NOT held) AS listed"))
     probes = _signatures(keys.where("listed"), slips).where(~F.col("held") | (F.col("slip") == NO_SLIP))
 
+    blocks = _probed_blocks(_signatures(policies.select(*KEY, "policy_id"), slips), probes)
     block = F.struct("slip", "rivals", "mixed", "lowest", "highest")
     met = lookup(probes, blocks, ["signature"], "inner").groupBy(*KEY).agg(F.collect_list(block).alias("blocks"))
     nothing = F.array().cast(f"array<{_ENTRY}>")
@@ -122,6 +119,14 @@ def all_candidates(rows: DataFrame, policies: DataFrame, slips: list[int]) -> Da
     return met.select(*KEY, F.filter(explained, lambda entry: entry.rivals > 0).alias("found"))
 
 
+def _probed_blocks(members: DataFrame, probes: DataFrame) -> DataFrame:
+    """Sum up the policies under each signature. Most are never asked for, and are dropped before they travel on."""
+    sides = members.select("signature", "policy_id").unionByName(probes.select("signature"), allowMissingColumns=True)
+    ids = F.min("policy_id").alias("lowest"), F.max("policy_id").alias("highest"), F.bit_xor("policy_id").alias("mixed")
+    counts = F.count("policy_id").alias("rivals"), F.bool_or(F.isnull("policy_id")).alias("probed")
+    return sides.groupBy("signature").agg(*counts, *ids).where("probed AND rivals > 0").drop("probed")
+
+
 def _without_smaller_slips(done: Column, block: Column) -> Column:
     """A slip's block also holds the policies of the slips within it, which sort before it. Take those out.
 
@@ -140,8 +145,9 @@ def _representatives(chosen: DataFrame, policies: DataFrame, slips: list[int]) -
     """For each key and its ``score``, the lowest id of the policies that differ from it in exactly its ``slip``."""
     wanted = chosen.select(*KEY, "score", F.col("slip").alias("wanted"))
     probes = _signatures(wanted, slips).where("slip = wanted")
-    holders = _signatures(policies.groupBy(*KEY).agg(F.min("policy_id").alias("policy_id")), slips)
-    members = holders.selectExpr("signature", "identity_key AS true_key", "policy_id")
+    holders = sieved(_signatures(policies.select(*KEY, "policy_id"), slips), probes, ["signature"])
+    by_key = holders.groupBy("signature", F.col("identity_key").alias("true_key"))
+    members = by_key.agg(F.min("policy_id").alias("policy_id"))
     met = grid_join(probes, members, ["signature"], salt_by=("identity_key", "policy_id"))
     return _with_true_slip(met).where("true_slip = wanted").groupBy(*KEY, "score").agg(F.min("policy_id"))
 
