@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.llm.arrays import changes, equal_runs, offsets_of, ranges
-from feedmend.llm.corpus import map_chunks, prompt_shuffle_cleanup, text_chunks
+from feedmend.llm.corpus import map_chunks, prepare_workers, prompt_shuffle_cleanup, releasing_memory, text_chunks
 from feedmend.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
 from feedmend.operators.skew import lookup
 from feedmend.storage.scratch import Scratch, keep_result
-from feedmend.workers import ship_library
 
 # The usual parameters k1 and b.
 SATURATION = 1.2
@@ -99,7 +98,7 @@ def describe_corpus(texts: DataFrame) -> tuple[Broadcast, DataFrame]:
     null without such a term. ``rare_terms`` completes the statistics for this text.
     """
     spark = texts.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     keyed = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     with Scratch(spark) as scratch, prompt_shuffle_cleanup(spark):
         counted = texts.select("text").mapInArrow(_count_partition, "term long, total int, holders long")
@@ -133,6 +132,7 @@ def _commonest(shared: DataFrame) -> DataFrame:
     return shared.where(band > next(left_out, 0))
 
 
+@releasing_memory
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of each term's holders, and of the ``_TOTALS``, which have no term."""
 

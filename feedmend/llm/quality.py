@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.llm.arrays import slices_up_to
-from feedmend.llm.corpus import CHUNK_BYTES, map_chunks, texts_of, whole_text
+from feedmend.llm.corpus import CHUNK_BYTES, map_chunks, prepare_workers, texts_of, whole_text
 from feedmend.llm.discriminant import Moments, QuadraticDiscriminant
 from feedmend.llm.text_statistics import STATISTICS, text_statistics
-from feedmend.workers import ship_library
 
 MIN_SCORE = 0.3
 
@@ -59,7 +58,7 @@ def _describe(chunk: pa.RecordBatch) -> dict:
 
 
 def _score(documents: DataFrame, model: QuadraticDiscriminant) -> Column:
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:
