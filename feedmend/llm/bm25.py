@@ -116,7 +116,9 @@ def describe_corpus(texts: DataFrame) -> tuple[Broadcast, DataFrame]:
         found = lookup(probes, shared.withColumnRenamed("term", "rare"), ["rare"], scatter_by="row")
         placed = found.withColumn("holders", F.coalesce("holders", "known")).where("holders > 1")
         weight = F.col("pull") * F.log((statistics.documents + 1) / (F.col("holders") + 0.5))
-        described = placed.groupBy("row").agg(
+        # The join has scattered each text's terms, so gathering them before the shuffle would make a set of each.
+        by_text = placed.repartition("row").groupBy("row")
+        described = by_text.agg(
             F.max(F.struct(weight, "term", "holders")).alias("best"),
             F.expr("collect_set(struct(term, holders)) FILTER (WHERE rare IS NOT NULL) AS rare_terms"),
         )
@@ -158,7 +160,11 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _possible_keywords(statistics: Broadcast, chunk: pa.RecordBatch) -> dict:
-    """Each text's weightiest common terms, with their ``known`` holders, and all its other terms, with 1."""
+    """Each text's weightiest common terms, with their ``known`` holders, and all its other terms, with 1.
+
+    A row that the chunk repeats is listed once, since the terms of all its copies go to one task.
+    """
+    chunk = chunk.take(np.unique(chunk["row"].to_numpy(), return_index=True)[1])
     postings, greatest = Postings(chunk["text"]), np.zeros(chunk.num_rows)
     holders = statistics.value.holders_of(postings.terms[postings.starts])
     pulls = statistics.value.saturated(postings) * np.minimum(postings.frequencies, 2)

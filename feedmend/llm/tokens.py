@@ -1,8 +1,10 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
+import codecs
 import os
 import re
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from feedmend.llm.arrays import binary_array, equal_runs, offsets_of
+from feedmend.llm.piece_memory import PieceMemory
 from feedmend.llm.words import utf8_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -20,11 +23,17 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Ids leave the operators as bytes in this layout, which both numpy and Spark's checksums read directly.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_PIECES = 700_000
+_REMEMBERED_PIECES = 2_000_000
 _LONGEST_REMEMBERED_BYTES = 48
 _PIECES_PER_STRING = 64
 _STRINGS_PER_CALL = 16
 
+# The characters that stand for the bytes 0 to 255 in a byte-level vocabulary.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+# The byte-level pattern leaves such a piece whole: these are Latin, Greek or Cyrillic letters in any recent Unicode.
+_ONE_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u045f]+$"
+
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
     """Send a tokenizer's file, by default the one in ``$TOKENIZER_DIR``, to the executors."""
@@ -59,7 +68,11 @@ class Encoder:
         self._token_bytes = np.zeros(self.id_limit, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._piecewise = _is_plain_byte_level(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._memory = PieceMemory()
+        # If the zero byte merges with nothing, it can keep words apart in a string that goes straight to the model.
+        parts_words = self._piecewise and sum(_ALPHABET[0] in token for token in vocabulary) == 1
+        model = self._tokenizer.model
+        self._bare_model = Tokenizer(model) if parts_words and not model.ignore_merges else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, each text followed by ``end_id``, and the texts' offsets in them."""
@@ -76,7 +89,7 @@ class Encoder:
         return np.insert(np.concatenate(ids), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._call(texts.to_pylist(), is_pretokenized=False)
+        return _call(self._tokenizer, texts.to_pylist(), is_pretokenized=False)
 
     def _encode_by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, byte_offsets = utf8_of(texts)
@@ -84,41 +97,56 @@ class Encoder:
         splits[byte_offsets] = True
         cuts = np.flatnonzero(splits)
         pieces = binary_array(cuts, data).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(encoded, None))
-        new_data, new_offsets = utf8_of(pieces.dictionary.take(new))
-        encoded[new] = self._encode_pieces(new_data, new_offsets).to_numpy(zero_copy_only=False)
-        short = new[np.diff(new_offsets) <= _LONGEST_REMEMBERED_BYTES]
-        self._remember(distinct[short], encoded[short])
-        id_bytes, piece_offsets = utf8_of(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        known = self._memory.recall(pieces.dictionary)
+        new = pieces.dictionary.filter(known.is_null())
+        encoded = self._encode_new(new)
+        short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED_BYTES)
+        self._memory.add(new.filter(short), encoded.filter(short), _REMEMBERED_PIECES)
+        id_bytes, piece_offsets = utf8_of(pc.replace_with_mask(known, known.is_null(), encoded).take(pieces.indices))
         return id_bytes.view(ID_TYPE), piece_offsets[np.searchsorted(cuts, byte_offsets)] // ID_TYPE.itemsize
 
-    def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """Encode many pieces per call, and tell their ids apart by the number of bytes that each token spells.
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as bytes."""
+        if self._bare_model is None:
+            return self._encode_pieces(*utf8_of(pieces))
+        is_word = pc.match_substring_regex(pieces.cast(pa.string()), _ONE_WORD)
+        encoded = pa.nulls(len(pieces), pa.binary())
+        for some, encode in ((is_word, self._encode_words), (pc.invert(is_word), self._encode_pieces)):
+            encoded = pc.replace_with_mask(encoded, some, encode(*utf8_of(pieces.filter(some))))
+        return encoded
+
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Encode pieces that need no splitting, on which the tokenizer would spend nearly as long as on merging."""
+        bounds = offsets + np.arange(len(offsets))
+        spelled, _ = codecs.charmap_decode(np.insert(data, offsets[1:], 0).tobytes(), "strict", _ALPHABET)
+        strings = [spelled[start:end] for start, end in pairwise([*bounds[:-1:_PIECES_PER_STRING], bounds[-1]])]
+        ids = _ids_of(self._bare_model, strings)
+        return self._by_piece(ids[ids != self._bare_model.token_to_id(_ALPHABET[0])], offsets)
 
-        Pieces are handed over as one string wherever the pattern is sure to split between them.
-        """
+    def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Encode any pieces. They are handed over as one string wherever the pattern is sure to split between them."""
         apart = ~_sure_splits(data)[offsets]
         apart[::_PIECES_PER_STRING] = True
         strings = binary_array(offsets[apart], data).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        calls = [strings[first : first + _STRINGS_PER_CALL] for first in range(0, len(strings), _STRINGS_PER_CALL)]
-        ids, _ = self._call(calls, is_pretokenized=True)
+        return self._by_piece(_ids_of(self._tokenizer, strings), offsets)
+
+    def _by_piece(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Tell the ids of consecutive pieces apart by the number of bytes that each token spells."""
         return binary_array(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
-    def _call(self, inputs: list, is_pretokenized: bool) -> tuple[np.ndarray, np.ndarray]:
-        parts = [np.empty(0, ID_TYPE)]
-        for one in inputs:
-            (encoding,) = self._tokenizer.encode_batch_fast([one], is_pretokenized, add_special_tokens=False)
-            parts.append(np.array(encoding.ids, ID_TYPE))
-        return np.concatenate(parts), np.cumsum(list(map(len, parts)))
 
-    def _remember(self, pieces: np.ndarray, encoded: np.ndarray) -> None:
-        """Frequent pieces turn up early, so a full memory gives up its newest entries."""
-        self._known.update(zip(pieces.tolist(), encoded.tolist()))
-        if len(self._known) > _REMEMBERED_PIECES:
-            for _ in range(len(self._known) - _REMEMBERED_PIECES * 3 // 4):
-                self._known.popitem()
+def _ids_of(tokenizer: Tokenizer, strings: list[str]) -> np.ndarray:
+    """The ids of all strings back to back. Each is encoded by itself, many per call."""
+    calls = [strings[first : first + _STRINGS_PER_CALL] for first in range(0, len(strings), _STRINGS_PER_CALL)]
+    return _call(tokenizer, calls, is_pretokenized=True)[0]
+
+
+def _call(tokenizer: Tokenizer, inputs: list, is_pretokenized: bool) -> tuple[np.ndarray, np.ndarray]:
+    parts = [np.empty(0, ID_TYPE)]
+    for one in inputs:
+        (encoding,) = tokenizer.encode_batch_fast([one], is_pretokenized, add_special_tokens=False)
+        parts.append(np.array(encoding.ids, ID_TYPE))
+    return np.concatenate(parts), np.cumsum(list(map(len, parts)))
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
@@ -140,7 +168,8 @@ def _sure_splits(data: np.ndarray) -> np.ndarray:
     """For each offset inside the data, whether the byte-level pattern splits there whatever stands further away.
 
     It does between an ASCII letter and another kind of ASCII character, and before a space or line feed that follows a
-    character which is surely no white space: visible ASCII, or two bytes from U+00C0 on.
+    character which is surely no white space: visible ASCII, or two bytes from U+00C0 on. It also does after such a line
+    feed if such a character follows.
     """
     letter = (data | 32) - np.uint8(97) < 26
     visible = data - np.uint8(33) < 94
@@ -148,4 +177,6 @@ def _sure_splits(data: np.ndarray) -> np.ndarray:
     following = data[1:]
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (letter[:-1] > letter[1:]) & (following < 128) | visible[:-1] & ((following == 32) | (following == 10))
+    opens_visible = visible[2:] | (data[2:] - np.uint8(0xC3) <= 0xDF - 0xC3)
+    cut[2:-1] |= visible[:-2] & (data[1:-1] == 10) & opens_visible
     return cut

@@ -16,6 +16,7 @@ LOWER_CASE_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b"
 # Words are hashed eight bytes at a time up to this length. The few longer ones are hashed one by one.
 _SHORT_WORD_BYTES = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_MIXED_SIZES = mix(np.arange(_SHORT_WORD_BYTES + 1))
 
 
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -26,6 +27,22 @@ def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def span_hashes(padded: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of some bytes, of which the last eight lie in no span."""
+    eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    sizes = ends - starts
+    hashes = mix(_MIXED_SIZES.take(sizes, mode="clip") ^ (eight_bytes_at[starts] & _LOW_BYTES.take(sizes, mode="clip")))
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = sizes[longer] - done
+        block = eight_bytes_at[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+        hashes[longer] = mix(hashes[longer] ^ block)
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(padded[starts[word] : ends[word]])
+    return hashes
+
+
 class Words:
     """Texts split at runs of ASCII white space: the space and U+0009 to U+000D.
 
@@ -66,18 +83,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, which is the same in every batch."""
-        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", self._padded, strides=(1,))
-        sizes = self.ends - self.starts
-        hashes = mix(mix(sizes) ^ (eight_bytes_at[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]))
-        longer = np.flatnonzero(sizes > 8)
-        for done in range(8, _SHORT_WORD_BYTES, 8):
-            left = sizes[longer] - done
-            block = eight_bytes_at[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = mix(hashes[longer] ^ block)
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self._padded[self.starts[word] : self.ends[word]])
-        return hashes
+        return span_hashes(self._padded, self.starts, self.ends)
 
     def window_starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every run of ``width`` words within one text, and how many such runs each text has."""

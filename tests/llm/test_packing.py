@@ -130,5 +130,12 @@ def test_copies_of_one_text_spread_over_the_partitions(spark):
     assert len(documents) >= 10 and max(map(len, documents.values())) < 0.15 * len(rows)
 
 
+def test_a_repeated_row_is_looked_up_once_and_described_each_time(spark):
+    statistics, routed = describe_corpus(texts_of(table(spark, [(7, "one two three")] * 50)))
+    assert [row.holders for row in routed.collect()] == [50] * 50
+    chunk = pa.record_batch({"row": [7] * 50, "text": ["one two three"] * 50})
+    assert len(bm25._possible_keywords(statistics, chunk)["term"]) == 3
+
+
 def test_empty_table(spark):
     assert pack_by_retrieval(table(spark, []), 1).collect() == []

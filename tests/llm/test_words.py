@@ -1,12 +1,16 @@
+import string
+import sys
 from functools import cache
-from itertools import pairwise
+from itertools import islice, pairwise, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from feedmend.llm import tokens
+from feedmend.llm import piece_memory, tokens
 from feedmend.llm.corpus import text_chunks, texts_of
 from feedmend.llm.words import Words
 from tests.llm.corpora import odd_rows, plain_tokenizer, prose, split, token_ids
@@ -58,6 +62,45 @@ def test_encoding_stays_right_when_the_memory_of_pieces_is_full(monkeypatch):
         assert encoder("byte_bpe_50k.json").encode(pa.array([text]), 1)[0].tolist() == token_ids(text, 1)
 
 
+def test_a_large_vocabulary_is_encoded_once_and_kept_without_an_object_per_word(monkeypatch):
+    words = map("".join, product(string.ascii_letters, repeat=4))
+    batches = [pa.array([" ".join(islice(words, 100_000))]) for _ in range(8)]
+    fresh, objects = tokens.Encoder(plain_tokenizer().to_str()), sys.getallocatedblocks()
+    expected = [fresh.encode(batch, 1)[0] for batch in batches]
+    assert sys.getallocatedblocks() - objects < 10_000
+    asked_again, ids_of = [], tokens._ids_of
+    monkeypatch.setattr(tokens, "_ids_of", lambda model, strings: asked_again.extend(strings) or ids_of(model, strings))
+    assert all(np.array_equal(fresh.encode(batch, 1)[0], ids) for batch, ids in zip(batches, expected))
+    assert not asked_again
+
+
+@pytest.mark.parametrize(
+    "name, value",
+    [("_hashes_of", lambda pieces: np.zeros(len(pieces), np.uint64)), ("_PIECE_BYTES", 300), ("_ID_BYTES", 300)],
+)
+def test_encoding_stays_right_when_hashes_collide_or_bytes_run_out(monkeypatch, name, value):
+    monkeypatch.setattr(piece_memory, name, value)
+    fresh = tokens.Encoder(plain_tokenizer().to_str())
+    for text in [prose(seed % 5, 10 + 20 * (seed % 4)) for seed in range(30)]:
+        assert fresh.encode(pa.array([text]), 1)[0].tolist() == token_ids(text, 1)
+
+
+def test_letters_and_line_feeds_are_split_as_the_tokenizer_splits_them():
+    texts = [f"a{c}s {c}{c} the{c}\n{c}\n\n{c} \n{c}" for c in map(chr, range(0x900))]
+    ids, offsets = encoder("byte_bpe_50k.json").encode(pa.array(texts), 1)
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [token_ids(text, 1) for text in texts]
+
+
+@pytest.mark.parametrize("merges, whole_words", [([("a", "Ā")], []), ([], ["Ġab"])])
+def test_tokenizers_that_merge_the_zero_byte_or_look_up_whole_words_keep_their_ids(merges, whole_words):
+    spellings = [*pre_tokenizers.ByteLevel.alphabet(), *map("".join, merges), *whole_words]
+    vocabulary = {spelling: number for number, spelling in enumerate(spellings)}
+    tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=bool(whole_words)))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    ids, _ = tokens.Encoder(tokenizer.to_str()).encode(pa.array(["a ab ba"]), 1)
+    assert ids.tolist() == [*tokenizer.encode("a ab ba").ids, 1]
+
+
 def test_chunks_are_bounded_and_do_not_depend_on_the_batches():
     rows = pa.record_batch({"text": [prose(seed, seed % 40) for seed in range(200)]})
     chunkings = [
